@@ -1,0 +1,133 @@
+"""Ways to choose the number of clusters. All candidate values of k share each scan of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.draws import DEFAULT_SEED, uniform
+from flockwise.functions.geometry import XY
+from flockwise.functions.numeric import exprs, literal, steady_mean, variance
+from flockwise.kernels.batches import sorted_by
+from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.lloyd import Rules
+from flockwise.kernels.nearest import nearest
+from flockwise.kernels.seeding import centres_for_each_k
+from flockwise.operators.estimates import score_blocks
+from flockwise.operators.groups import one_task_each
+from flockwise.operators.kmeans import Fit, fit_together
+from flockwise.operators.nearest import for_each_run, with_nearest
+from flockwise.operators.quick_fit import DEFAULT_TOLERANCE
+from flockwise.operators.summary import cloud_of, summarize
+from flockwise.plans.bounded import small_table
+from flockwise.plans.storage import cached
+
+_CENTRE_COLUMNS = "clust_id int, clust_x_val double, clust_y_val double, n bigint"
+_BASELINE_GRID = 48
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """Fits of one table for several values of k, and the summary that they started from."""
+
+    fits: dict[int, Fit]
+    cells: DataFrame
+
+
+def sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE) -> Sweep:
+    """Fit each k that the points have enough locations for. No cluster is empty, and the error falls with k."""
+    rules = Rules("refill", tolerance)
+    with cached(points, *XY) as rows:
+        cells = summarize(rows)
+        starts = centres_for_each_k(cloud_of(cells), ks, np.random.default_rng(seed))
+        fits = dict(zip(starts, fit_together(rows, list(starts.values()), rules), strict=True))
+        for smaller, k in zip(list(fits), list(fits)[1:], strict=False):
+            if fits[k].sse > fits[smaller].sse:
+                extended = np.concatenate([fits[smaller].model.coords, starts[k][smaller:]])
+                fits[k] = fit_together(rows, [extended], rules)[0]
+    return Sweep({k: replace(fit, points=points) for k, fit in fits.items()}, cells)
+
+
+def elbow_curve(points: DataFrame, max_k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per ``k`` and cluster: its centre, ``n`` and ``sse``, and the fit's ``total_sse``."""
+    fits = sweep(points, range(1, max_k + 1), seed).fits
+    rows = ({**centre, "k": k, "total_sse": fit.sse} for k, fit in fits.items() for centre in fit.centre_rows())
+    return small_table(points.sparkSession, rows, f"k int, {_CENTRE_COLUMNS}, sse double, total_sse double")
+
+
+def choose_k_by_silhouette(
+    points: DataFrame, ks: Sequence[int] = range(2, 7), seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, Fit | None]:
+    """Score each k by its estimated silhouette; the highest wins, and the lowest k on ties.
+
+    Returns one row per ``k`` and cluster, with the fit's ``silhouette`` and ``is_best``, and the winning fit.
+    """
+    swept = sweep(points, [k for k in ks if k > 1], seed)
+    fits, scores = swept.fits, {}
+    if fits:
+        per_k = swept.cells.withColumn("run", F.explode(F.lit(list(fits))))
+        labelled = with_nearest(per_k, {k: fit.model.coords for k, fit in fits.items()})
+        scored = score_blocks(labelled.withColumnRenamed("slot", "clust_id"), "run")
+        scores = dict(scored.select("run", "silhouette").collect())
+    best = max(fits, key=scores.get, default=None)
+    rows = (
+        {**centre, "k": k, "silhouette": scores[k], "is_best": k == best}
+        for k, fit in fits.items()
+        for centre in fit.centre_rows()
+    )
+    table = small_table(points.sparkSession, rows, f"k int, {_CENTRE_COLUMNS}, silhouette double, is_best boolean")
+    return table, fits.get(best)
+
+
+def gap_statistic(points: DataFrame, max_k: int = 8, n_baselines: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Compare the k-means error with that of as many uniform points over the same area (Tibshirani et al., 2001).
+
+    Returns one row per ``k``: ``sse``, its logarithm, the mean logarithm over the uniform baselines, their
+    difference ``gap`` and its ``std_error``. ``is_best`` marks the smallest k whose gap is within one standard
+    error of the next one's; if that is 1, the points show no clusters. A fit without any error has a null
+    gap and beats every smaller k.
+    """
+    fits = sweep(points, range(1, max_k + 1), seed).fits
+    ks = [k for k, fit in fits.items() if fit.sse > 0]
+    baselines = {row.k: row for row in _baseline_errors(points, ks, n_baselines, seed).collect()} if ks else {}
+    rows = [{"k": k, "sse": fit.sse} for k, fit in fits.items()]
+    for row in rows[: len(ks)]:
+        baseline, log_sse = baselines[row["k"]], np.log(row["sse"])
+        std_error = baseline.deviation * np.sqrt(1 + 1 / n_baselines)
+        row.update(log_sse=log_sse, uniform_log_sse=baseline.mean, gap=baseline.mean - log_sse, std_error=std_error)
+    enough = (
+        row
+        for row, following in zip(rows, rows[1:], strict=False)
+        if "gap" in following and row["gap"] >= following["gap"] - following["std_error"]
+    )
+    best = next(enough, rows[-1] if rows else None)
+    layout = "k int, sse double, log_sse double, uniform_log_sse double, gap double, std_error double, is_best boolean"
+    return small_table(points.sparkSession, ({**row, "is_best": row is best} for row in rows), layout)
+
+
+def _baseline_errors(points: DataFrame, ks: Sequence[int], n_baselines: int, seed: int) -> DataFrame:
+    """Per k, the mean and deviation of the log error over uniform copies of the table."""
+    ranges = points.agg(*exprs(*(f"array(min({name}), max({name}) - min({name}))" for name in XY))).first()
+    draws = for_each_run(points, n_baselines).selectExpr(
+        "run", *(f"{uniform(seed, f'baseline {name}', 'pk_col', 'run')} AS {name}" for name in XY)
+    )
+    placed = [f"({literal(low)} + {name} * {literal(width)})" for name, (low, width) in zip(XY, ranges, strict=True)]
+    means = (f"{steady_mean(value)} AS {name}" for value, name in zip(placed, XY, strict=True))
+    cells = draws.groupBy("run", *exprs(*(f"floor({name} * {_BASELINE_GRID}) AS {name}_cell" for name in XY))).agg(
+        *exprs(*means, "count(*) AS n", f"count(*) * {variance(*placed)} AS scatter")
+    )
+
+    def fit(block: pa.Table) -> pa.Table:
+        block = sorted_by(block, XY)
+        cloud, inside_cells = Cloud.of(block), block["scatter"].to_numpy().sum()
+        found = centres_for_each_k(cloud, ks, np.random.default_rng(seed), tries=1)
+        errors = [inside_cells + (cloud.n @ nearest(cloud.coords, found[k])[1] if k in found else 0) for k in ks]
+        return pa.table({"k": ks, "sse": errors})
+
+    errors = one_task_each(cells, "run").applyInArrow(fit, "k bigint, sse double")
+    return errors.groupBy("k").agg(*exprs("avg(ln(sse)) AS mean", "stddev_pop(ln(sse)) AS deviation"))

@@ -1,0 +1,139 @@
+"""One distributed pass of k-means.
+
+A point's *margin* is how much farther its second nearest centre is than its nearest. The point cannot
+change cluster until two centres have together moved by that much. A pass therefore merges the points
+whose margin reaches a chosen *gap* into a few weighted points per cluster, and keeps only the others,
+the *contested* ones, apart. While the centres stay within the gap, k-means takes exactly the same
+steps on this condensed table as on the whole one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from flockwise.functions.numeric import exprs, pick, steady_mean, steady_sum
+from flockwise.kernels.batches import coordinates, sorted_by
+from flockwise.kernels.cloud import Cloud
+from flockwise.operators.nearest import with_nearest
+from flockwise.plans.bounded import collect_if_small
+
+# Margins are counted in bands of equal width on a log scale. The end bands take whatever lies beyond.
+_BAND_WIDTH = 0.5
+_LAST_BAND = 64
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The centres that a table was condensed around, and the gap that it was condensed with."""
+
+    centres: np.ndarray
+    gap: float = 0.0
+
+    def covers(self, centres: np.ndarray) -> bool:
+        """Whether the condensed table still gives exact steps from ``centres``."""
+        return drift(self.centres, centres) < self.gap
+
+
+def drift(before: np.ndarray, after: np.ndarray) -> float:
+    """The most that any margin can have changed: the two longest moves of a centre, added."""
+    return float(np.sort(np.linalg.norm(after - before, axis=1))[-2:].sum())
+
+
+@dataclass(frozen=True)
+class Margins:
+    """How many rows had a margin below each of some gaps. It predicts what a gap will cost next time."""
+
+    gaps: np.ndarray
+    rows_below: np.ndarray
+
+    @classmethod
+    def of(cls, bands: np.ndarray, n_rows: np.ndarray) -> Margins:
+        counts = np.bincount(bands + _LAST_BAND, n_rows, 2 * _LAST_BAND + 1)
+        upper_edges = np.exp(np.arange(-_LAST_BAND, _LAST_BAND + 1) * _BAND_WIDTH)
+        return cls(np.append(0.0, upper_edges), np.append(0.0, counts.cumsum()))
+
+    @property
+    def n_rows(self) -> float:
+        return float(self.rows_below[-1])
+
+    def contested(self, gap: float) -> float:
+        return float(np.interp(gap, self.gaps, self.rows_below))
+
+    def widest_gap(self, n_contested: float) -> float:
+        return float(np.interp(n_contested, self.rows_below, self.gaps))
+
+
+@dataclass(frozen=True)
+class Tally:
+    """The condensed points of one run, with the labels that the pass gave them."""
+
+    cloud: Cloud
+    slots: np.ndarray
+    d2: np.ndarray
+    n_moved: int
+    margins: Margins
+
+
+def collect_condensed(
+    rows: DataFrame, reaches: Mapping[int, Reach], features: Sequence[str], max_contested: int
+) -> dict[int, Tally] | None:
+    """Run a pass and fetch its result, or ``None`` if the gaps left too many points contested."""
+    merged_at_most = (2 * _LAST_BAND + 1) * sum(len(reach.centres) for reach in reaches.values())
+    table = collect_if_small(_merge(rows, reaches, features), merged_at_most + max_contested)
+    if table is None:
+        return None
+    table = sorted_by(table, ["run", *features, "slot", "band", "n"])
+    run_of_row = table["run"].to_numpy()
+    tallies = {}
+    for no, reach in reaches.items():
+        first, end = run_of_row.searchsorted([no, no + 1])
+        tallies[no] = _tally(table[first:end], reach.centres, features)
+    return tallies
+
+
+def condensed(rows: DataFrame, reaches: Mapping[int, Reach], features: Sequence[str]) -> DataFrame:
+    """The result of a pass as a table of weighted points, for further passes to read instead of ``rows``."""
+    merged = _merge(rows, reaches, features).drop("slot")
+    placed = with_nearest(merged, {no: reach.centres for no, reach in reaches.items()}, features)
+    return placed.selectExpr("run", *features, "n", "weight", "greatest(sse - weight * d2, 0D) AS scatter")
+
+
+def _merge(rows: DataFrame, reaches: Mapping[int, Reach], features: Sequence[str]) -> DataFrame:
+    """``rows`` has ``run`` and the features, and may have ``n``, ``weight``, ``scatter`` and ``old_slot``."""
+    has = set(rows.columns).__contains__
+    n, weight = "n" if has("n") else "1L", "weight" if has("weight") else None
+    error = ("scatter + " if has("scatter") else "") + ("weight * d2" if weight else "d2")
+    gap = pick((reaches[no].gap if no in reaches else 0.0 for no in range(max(reaches) + 1)), "run")
+    band = f"coalesce(ceil(ln(margin) / {_BAND_WIDTH}D), {-_LAST_BAND})"
+    keys = exprs(
+        "run",
+        "slot",
+        f"int(least(greatest({band}, {-_LAST_BAND}), {_LAST_BAND})) AS band",
+        "margin < gap AS contested",
+        *(f"if(margin < gap, {name}, 0D) AS at_{name}" for name in features),
+    )
+    totals = exprs(
+        *(f"{steady_mean(name, weight)} AS {name}" for name in features),
+        f"sum({n}) AS n",
+        f"{steady_sum(weight) if weight else 'double(count(*))'} AS weight",
+        f"{steady_sum(error)} AS sse",
+        f"sum(if(slot <=> old_slot, 0L, {n})) AS n_moved" if has("old_slot") else f"sum({n}) AS n_moved",
+        "count(*) AS n_rows",
+    )
+    ranked = with_nearest(rows, {no: reach.centres for no, reach in reaches.items()}, features, runner_up=True)
+    merged = ranked.selectExpr("*", "sqrt(other_d2) - sqrt(d2) AS margin", f"{gap} AS gap").groupBy(*keys).agg(*totals)
+    return merged.drop("contested", *(f"at_{name}" for name in features))
+
+
+def _tally(table: pa.Table, centres: np.ndarray, features: Sequence[str]) -> Tally:
+    slots, weight, sse, n = (table[name].to_numpy() for name in ("slot", "weight", "sse", "n"))
+    coords = coordinates(table, features)
+    d2 = np.square(coords - centres[slots]).sum(axis=1)
+    cloud = Cloud(coords, n.astype(float), weight, np.maximum(sse - weight * d2, 0))
+    margins = Margins.of(table["band"].to_numpy(), table["n_rows"].to_numpy())
+    return Tally(cloud, slots, d2, int(table["n_moved"].to_numpy().sum()), margins)

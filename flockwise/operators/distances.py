@@ -1,0 +1,92 @@
+"""The mean distance from every location to every cluster, which the exact silhouette is made of.
+
+No pair of points ever becomes a row. Equal points are merged first, and each task sums the distances
+for one compact block of locations (see :mod:`flockwise.kernels.distance_sums`).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flockwise.functions.geometry import XY
+from flockwise.functions.numeric import exprs
+from flockwise.kernels.batches import encode, in_blocks, places, sorted_by
+from flockwise.kernels.distance_sums import exact_sums, split_by_label
+from flockwise.kernels.silhouette import sums_per_cluster
+from flockwise.operators.groups import one_task_each
+from flockwise.operators.points import usable
+from flockwise.operators.tiles import members_of, tile_work
+from flockwise.plans.bounded import collect_if_small
+from flockwise.plans.limits import BROADCAST_ROWS, TILE_ROWS, task_count
+from flockwise.plans.storage import materialize
+
+LOCATION = [*XY, "clust_id"]
+
+_LEAST_TARGETS_PER_TASK = 1_024
+
+
+def locations_of(labelled: DataFrame) -> DataFrame:
+    """The distinct usable coordinates of every cluster, with their row count ``n``."""
+    return usable(labelled).where("clust_id IS NOT NULL").groupBy(*LOCATION).agg(F.expr("count(*) AS n"))
+
+
+def mean_distances(locations: DataFrame) -> DataFrame:
+    """One row per location and cluster, its own included: ``other_clust_id``, its size ``other_n``, ``mean_dist``.
+
+    Few locations are broadcast to all tasks; beyond that, tasks exchange tiles with their neighbours.
+    """
+    spark = locations.sparkSession
+    locations = materialize(locations)
+    layout = _layout_of_sums(locations)
+    held = collect_if_small(locations, BROADCAST_ROWS.of(spark))
+    sums = _by_tiles(locations, layout) if held is None else _by_broadcast(locations, held, layout)
+    return sums.selectExpr(
+        *LOCATION, "n", "other_clust_id", "bigint(rint(other_n)) AS other_n", "total / rint(other_n) AS mean_dist"
+    )
+
+
+def _layout_of_sums(locations: DataFrame) -> StructType:
+    return locations.selectExpr("*", "clust_id AS other_clust_id", "0D AS other_n", "0D AS total").schema.toNullable()
+
+
+def _by_broadcast(locations: DataFrame, held: pa.Table, layout: StructType) -> DataFrame:
+    spark = locations.sparkSession
+    sources, block_rows = spark.sparkContext.broadcast(sorted_by(held, XY)), 4 * TILE_ROWS.of(spark)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for targets in in_blocks(batches, block_rows):
+            yield from _sums(targets, sources.value)
+
+    tasks = min(math.ceil((held.num_rows + 1) / _LEAST_TARGETS_PER_TASK), task_count(spark))
+    return locations.repartitionByRange(tasks, *XY).mapInArrow(measure, layout)
+
+
+def _by_tiles(locations: DataFrame, layout: StructType) -> DataFrame:
+    def measure(targets: pa.Table, sources: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_sums(members_of(targets), members_of(sources)))
+
+    targets, sources = (one_task_each(side, "tile", "part") for side in tile_work(locations))
+    return (
+        targets.cogroup(sources)
+        .applyInArrow(measure, layout)
+        .groupBy(*LOCATION, "n", "other_clust_id")
+        .agg(*exprs("sum(other_n) AS other_n", "sum(total) AS total"))
+    )
+
+
+def _sums(targets: pa.Table, sources: pa.Table) -> Iterator[pa.RecordBatch]:
+    codes, labels = encode(sources["clust_id"])
+    clusters = split_by_label(places(sources), sources["n"].to_numpy(), codes)
+    own = {name: targets[name].combine_chunks() for name in LOCATION}
+    own["n"] = targets["n"].combine_chunks().cast(pa.int64())
+    for code, totals in enumerate(sums_per_cluster(places(targets), clusters, exact_sums)):
+        other = labels.take(np.full(len(totals), code))
+        size = np.full(len(totals), clusters[code].weights.sum())
+        yield pa.record_batch({**own, "other_clust_id": other, "other_n": size, "total": totals})

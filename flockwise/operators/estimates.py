@@ -1,0 +1,91 @@
+"""Silhouette estimates for tables where the exact one costs more than the answer is worth.
+
+Nothing is sampled. Every point is counted into a fine grid of its cluster, and distances are measured
+to the cells of that grid. The error stays far below 0.01, and a rerun gives the same value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import XY, silhouette_of
+from flockwise.functions.numeric import exprs, steady_mean
+from flockwise.kernels.batches import encode, in_blocks, places, sorted_by
+from flockwise.kernels.distance_sums import split_by_label
+from flockwise.kernels.silhouette import mean_silhouette, own_and_next
+from flockwise.operators.distances import LOCATION
+from flockwise.operators.groups import one_task_each, split_by_size
+from flockwise.operators.silhouette import location_scores, silhouette_samples
+from flockwise.operators.summary import summarize
+from flockwise.plans.bounded import arrow_schema, collect_if_small
+from flockwise.plans.limits import BROADCAST_ROWS, task_count
+from flockwise.plans.storage import cached, materialize
+
+_TARGETS_AT_ONCE = 262_144
+
+
+def silhouette_estimate(labelled: DataFrame) -> DataFrame:
+    """One row: the exact counts ``n`` and ``k``, and the estimated mean ``silhouette`` (null if k is below 2)."""
+    with cached(labelled, *LOCATION) as rows:
+        cells = summarize(rows, ["clust_id"], squared=False).select(*LOCATION, "n")
+    held = collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))
+    spread_out = cells.repartition(task_count(labelled.sparkSession), *XY)
+    scores = location_scores(cells) if held is None else _score_against(spread_out, held)
+    counts = cells.agg(*exprs("coalesce(sum(n), 0) AS n", "count(DISTINCT clust_id) AS k"))
+    return counts.withColumn("silhouette", scores.agg(F.expr(steady_mean("s", "n"))).scalar())
+
+
+def silhouette_samples_estimate(labelled: DataFrame) -> DataFrame:
+    """Every point with estimates of its ``a``, ``b`` and ``s`` added. Fewer than two clusters give no rows.
+
+    The points are scored where they lie, without a shuffle. If there are so many clusters that their
+    grids cannot be broadcast, the exact values are computed instead.
+    """
+    labelled = materialize(labelled)
+    cells = summarize(labelled, ["clust_id"], squared=False)
+    held = collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))
+    return silhouette_samples(labelled) if held is None else _score_against(labelled, held)
+
+
+def silhouette_per_group(labelled: DataFrame, group: str) -> DataFrame:
+    """:func:`silhouette_estimate` for every group alone. Only the large groups are reduced to grids."""
+    small, large = split_by_size(labelled.select(group, *LOCATION), group)
+    blocks = small.selectExpr("*", "1L AS n")
+    if large is not None:
+        with cached(large) as rows:
+            blocks = blocks.unionByName(summarize(rows, [group, "clust_id"], squared=False).drop("scatter"))
+    return score_blocks(blocks, group)
+
+
+def score_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, n, k, silhouette)`` for labelled rows with a count ``n``, where each key has boundedly many."""
+    layout = blocks.selectExpr(*keys, "0L AS n", "0L AS k", "0D AS silhouette").schema.toNullable()
+    schema = arrow_schema(layout)
+
+    def score(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        block = sorted_by(block, LOCATION)
+        (codes, labels), n = encode(block["clust_id"]), block["n"].to_numpy()
+        values = [*key, n.sum(), len(labels), mean_silhouette(places(block), n, codes)]
+        return pa.table([[value] for value in values], schema=schema)
+
+    return one_task_each(blocks, *keys).applyInArrow(score, layout)
+
+
+def _score_against(targets: DataFrame, cells: pa.Table) -> DataFrame:
+    shared = targets.sparkSession.sparkContext.broadcast(sorted_by(cells, LOCATION))
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, labels = encode(shared.value["clust_id"])
+        clusters = split_by_label(places(shared.value), shared.value["n"].to_numpy(), codes)
+        for block in in_blocks(batches, _TARGETS_AT_ONCE):
+            a, b = own_and_next(places(block), pc.index_in(block["clust_id"], labels).to_numpy(), clusters)
+            yield from block.append_column("a", [a]).append_column("b", [b]).to_batches()
+
+    layout = targets.selectExpr("*", "0D AS a", "0D AS b").schema.toNullable()
+    measured = (targets if len(cells["clust_id"].unique()) > 1 else targets.where("false")).mapInArrow(measure, layout)
+    return measured.selectExpr("*", f"{silhouette_of('a', 'b')} AS s")

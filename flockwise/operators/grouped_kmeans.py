@@ -1,0 +1,198 @@
+"""K-means for every group of a table, when there are many groups of very uneven size.
+
+A group that fits one task is fitted there from start to finish, so millions of small groups cost a
+single shuffle. Larger groups go through the distributed loop, many of them sharing each scan. Which
+way a group takes depends on its own size only, so its result never depends on other groups.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flockwise.functions.draws import DEFAULT_SEED
+from flockwise.functions.geometry import CENTRE_XY, XY, fields, nearest_in
+from flockwise.functions.numeric import finite
+from flockwise.kernels.batches import places, sorted_by
+from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.lloyd import EMPTY_CLUSTER, Rules, Run
+from flockwise.kernels.nearest import nearest
+from flockwise.kernels.seeding import padded, spread_centres
+from flockwise.kernels.silhouette import mean_silhouette
+from flockwise.operators.centres import pack_centres
+from flockwise.operators.estimates import score_blocks
+from flockwise.operators.groups import one_task_each, split_by_size
+from flockwise.operators.iterate import run_to_end
+from flockwise.operators.summary import summarize
+from flockwise.plans.bounded import arrow_schema, small_table
+from flockwise.plans.joins import join_lookup
+from flockwise.plans.storage import cached, materialize
+
+_FIT_COLUMNS = (
+    "k int, status string, n_steps int, silhouette double, "
+    "centres array<struct<clust_id: int, clust_x_val: double, clust_y_val: double, n: bigint, sse: double>>"
+)
+# Fits of large groups that share the scans of one distributed loop.
+_FITS_PER_WAVE = 512
+
+
+def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``clust_id`` to every point by clustering its group alone until no centre moves.
+
+    ``wanted`` has one row per group, with its ``k``. A group gets ``min(k, distinct locations)`` clusters.
+    Its labels are null if it has no such row, or if its k is null or below 1.
+    """
+    rules = Rules(on_empty="refill")
+    wanted = wanted.where("k >= 1").selectExpr(group, "array(int(k)) AS ks")
+    small, large = split_by_size(points.drop("clust_id"), group)
+
+    def label(block: pa.Table, request: pa.Table) -> pa.Table:
+        labels = pa.nulls(block.num_rows, pa.int32())
+        if block.num_rows and request.num_rows:
+            block = sorted_by(block, XY)
+            cloud = Cloud.of(block)
+            run = _seeded_run(cloud, request["ks"][0][0].as_py(), rules, seed)
+            labels = pa.array(nearest(cloud.coords, run.previous)[0] + 1, pa.int32())
+        return block.append_column("clust_id", labels)
+
+    layout = small.selectExpr("*", "int(NULL) AS clust_id").schema
+    labelled = one_task_each(small, group).cogroup(one_task_each(wanted, group)).applyInArrow(label, layout)
+    if large is None:
+        return labelled
+    with cached(large, group, *XY) as rows:
+        cells = join_lookup(summarize(rows, [group]), wanted, [group])
+        fits = _fit_large_groups(rows, _fit_blocks(cells, group, rules, seed), group, rules)
+    return labelled.unionByName(_label(large, fits.select(group, "centres"), group))
+
+
+def choose_k_per_group(
+    points: DataFrame, group: str, ks: Sequence[int], seed: int = DEFAULT_SEED, tolerance: float = 1e-3
+) -> DataFrame:
+    """Fit every group with each k that it has enough locations for, and mark its best by silhouette.
+
+    Returns one row per group, ``k`` and cluster: the centre, its ``n``, the fit's estimated ``silhouette``
+    and ``is_best``. The lowest k wins a tie.
+    """
+    rules = Rules(on_empty="refill", tolerance=tolerance)
+    ks = F.lit([int(k) for k in ks])
+    small, large = split_by_size(points.select(group, *XY), group)
+    fits = _fit_blocks(small.withColumn("ks", ks), group, rules, seed, scored=True)
+    if large is not None:
+        with cached(large) as rows:
+            cells = summarize(rows, [group])
+            starts = _fit_blocks(cells.withColumn("ks", ks), group, rules, seed)
+            large_fits = _fit_large_groups(rows, starts, group, rules).drop("silhouette")
+        labelled_cells = _label(cells, large_fits.selectExpr(group, "k AS fit", "centres"), group)
+        scores = score_blocks(labelled_cells, group, "fit").selectExpr(group, "fit AS k", "silhouette")
+        fits = fits.unionByName(large_fits.join(scores, [group, "k"]))
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY silhouette DESC, k)"
+    return (
+        fits.where("size(filter(centres, centre -> centre.n > 0)) = k")
+        .selectExpr("*", f"{rank} = 1 AS is_best")
+        .selectExpr(group, "k", "inline(centres)", "silhouette", "is_best")
+        .drop("sse")
+    )
+
+
+def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> DataFrame:
+    """Fit every group from its own ``centres``, stopping it as soon as one of its clusters is empty.
+
+    Returns one row per group that has both points and centres: ``status`` (``converged`` or
+    ``empty_cluster``), ``n_steps``, ``n_points`` and ``sse``. A centre without finite coordinates counts
+    as an empty cluster from the start; such a group takes no step and has a null ``sse``.
+    """
+    rules = Rules(on_empty="stop")
+    is_complete = f"forall(centres, centre -> {finite(*fields('centre', CENTRE_XY))}) IS TRUE"
+    starts = pack_centres(centres, [group]).selectExpr("*", "size(centres) AS k", f"{is_complete} AS is_complete")
+    small, large = split_by_size(points.select(group, *XY), group)
+    layout = _fit_layout(points, group)
+    schema = arrow_schema(layout)
+
+    def fit(key: tuple[pa.Scalar], block: pa.Table, start: pa.Table) -> pa.Table:
+        rows = []
+        if block.num_rows and start.num_rows:
+            run = Run(_coords(start["centres"][0].as_py()), rules).finish(Cloud.of(sorted_by(block, XY)))
+            rows.append({group: key[0].as_py(), **_describe(run)})
+        return pa.Table.from_pylist(rows, schema)
+
+    complete = starts.where("is_complete")
+    fits = one_task_each(small, group).cogroup(one_task_each(complete, group)).applyInArrow(fit, layout)
+    every_point = small
+    if large is not None:
+        every_point = small.unionByName(large)
+        large_starts = complete.join(large.select(group).distinct(), group, "left_semi")
+        fits = fits.unionByName(_fit_large_groups(large, large_starts, group, rules))
+    sizes = every_point.groupBy(group).agg(F.expr("count(*) AS n_points")).join(starts, group, "left_semi")
+    return sizes.join(fits, group, "left").selectExpr(
+        group,
+        f"coalesce(status, '{EMPTY_CLUSTER}') AS status",
+        "coalesce(n_steps, 0) AS n_steps",
+        "n_points",
+        "aggregate(centres, 0D, (total, centre) -> total + centre.sse) AS sse",
+    )
+
+
+def _fit_blocks(blocks: DataFrame, group: str, rules: Rules, seed: int, scored: bool = False) -> DataFrame:
+    """Fit each bounded group inside one task, once for every k in its ``ks`` column."""
+    layout = _fit_layout(blocks, group)
+    schema = arrow_schema(layout)
+
+    def fit(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        ks, block = block["ks"][0].as_py(), sorted_by(block.drop_columns("ks"), XY)
+        cloud, rows = Cloud.of(block), []
+        for k in ks:
+            run = _seeded_run(cloud, k, rules, seed)
+            rows.append({group: key[0].as_py(), **_describe(run), "k": k})
+            if scored:
+                rows[-1]["silhouette"] = mean_silhouette(places(block), cloud.n, nearest(cloud.coords, run.previous)[0])
+        return pa.Table.from_pylist(rows, schema)
+
+    return one_task_each(blocks, group).applyInArrow(fit, layout)
+
+
+def _fit_large_groups(points: DataFrame, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
+    """Finish the fits in ``starts`` with the distributed loop. Only one wave of centres is held at a time."""
+    spark, layout = points.sparkSession, _fit_layout(points, group)
+    numbering_layout = points.selectExpr(group, "0 AS first_run", "0 AS last_run").schema
+    results = [small_table(spark, [], layout)]
+    for wave in batched(materialize(starts).orderBy(group, "k").toLocalIterator(), _FITS_PER_WAVE):
+        runs = {no: Run(padded(_coords(start.centres), start.k), rules) for no, start in enumerate(wave)}
+        spans = ((key, list(nos)) for key, nos in groupby(runs, lambda no, wave=wave: wave[no][group]))
+        numbering = [{group: key, "first_run": nos[0], "last_run": nos[-1]} for key, nos in spans]
+        numbered = points.join(F.broadcast(small_table(spark, numbering, numbering_layout)), group)
+        with cached(numbered, *XY, "first_run", "last_run") as rows:
+            run_to_end(rows.selectExpr(*XY, "explode(sequence(first_run, last_run)) AS run"), runs)
+        fits = ({group: start[group], **_describe(runs[no])} for no, start in enumerate(wave))
+        results.append(materialize(small_table(spark, fits, layout)))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _seeded_run(cloud: Cloud, k: int, rules: Rules, seed: int) -> Run:
+    return Run(spread_centres(cloud, k, np.random.default_rng(seed)), rules).finish(cloud)
+
+
+def _label(points: DataFrame, fits: DataFrame, group: str) -> DataFrame:
+    with_centres = join_lookup(points, fits, [group], "left", size="size(centres)")
+    return with_centres.selectExpr("*", f"{nearest_in('centres')}.clust_id AS clust_id").drop("centres")
+
+
+def _fit_layout(points: DataFrame, group: str) -> StructType:
+    return StructType([points.schema[group], *StructType.fromDDL(_FIT_COLUMNS)]).toNullable()
+
+
+def _coords(centres: Sequence) -> np.ndarray:
+    return np.array([[centre[name] for name in CENTRE_XY] for centre in centres])
+
+
+def _describe(run: Run) -> dict:
+    clusters = run.outcome
+    values = zip(clusters.coords.tolist(), clusters.n.tolist(), clusters.scatter.tolist(), strict=True)
+    centres = [(no, x, y, int(n), sse) for no, ((x, y), n, sse) in enumerate(values, 1)]
+    return {"k": len(centres), "status": run.status, "n_steps": run.n_steps, "centres": centres}

@@ -1,0 +1,62 @@
+"""Clusters within clusters, by splitting each in two."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.draws import DEFAULT_SEED
+from flockwise.functions.geometry import XY
+from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.lloyd import Rules, Run
+from flockwise.kernels.nearest import nearest
+from flockwise.kernels.seeding import best_centres, padded
+from flockwise.operators.iterate import run_to_end
+from flockwise.operators.nearest import with_nearest
+from flockwise.operators.summary import summary_cloud
+from flockwise.plans.storage import cached
+
+Splits = dict[int, np.ndarray]
+
+
+def cluster_hierarchy(points: DataFrame, depth: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``node_no``, the leaf that a point ends in when every node is split by 2-means, ``depth`` times.
+
+    The root is node 1, and node m splits into 2m and 2m + 1 unless all of its points coincide. The nodes
+    of one level share their scans. A point's node is recomputed from the splits above it, never stored.
+    """
+    rng, levels = np.random.default_rng(seed), []
+    with cached(points, *XY) as rows:
+        cloud = summary_cloud(rows)
+        frontier = {1: cloud} if len(cloud) else {}
+        while frontier and len(levels) < depth:
+            runs = {
+                node: Run(padded(best_centres(part, 2, rng, tries=3), 2), Rules(on_empty="refill"))
+                for node, part in frontier.items()
+            }
+            run_to_end(_descend(rows, levels).where(F.col("run").isin(*runs)), runs)
+            divided = {node: run for node, run in runs.items() if run.outcome.n.all()}
+            levels.append({node: run.previous for node, run in divided.items()})
+            frontier = {
+                2 * node + side: _side_of(frontier[node], run, side) for node, run in divided.items() for side in (0, 1)
+            }
+    return _descend(points, levels).withColumnRenamed("run", "node_no")
+
+
+def _descend(points: DataFrame, levels: list[Splits]) -> DataFrame:
+    """Add ``run``: the node that each point has reached."""
+    rows = points.selectExpr("*", "explode(array(1)) AS run")
+    for depth, splits in enumerate(filter(None, levels), 1):
+        every_node = {node: splits.get(node, np.zeros((1, len(XY)))) for node in range(2**depth)}
+        child = F.expr(f"if(run IN ({', '.join(map(str, splits))}), 2 * run + slot, run)")
+        # Passing through a generator keeps Spark from copying all earlier levels into each later one.
+        stepped = with_nearest(rows, every_node).withColumn("_child", child).drop("run", "slot", "d2")
+        rows = stepped.selectExpr("*", "explode(array(_child)) AS run").drop("_child")
+    return rows
+
+
+def _side_of(cloud: Cloud, run: Run, side: int) -> Cloud:
+    """The summary's points on one side of a split, or that side's mean if the summary is too coarse to have any."""
+    part = cloud.take(nearest(cloud.coords, run.previous)[0] == side)
+    return part if len(part) else run.outcome.take(np.array([side]))

@@ -1,0 +1,156 @@
+"""The k-means loop: exact Lloyd steps for any number of fits, in as few scans of the data as possible.
+
+Every pass takes one step for all unfinished fits. Once the centres slow down, a pass also condenses the
+data (see :mod:`flockwise.operators.condense`), and the long tail of steps runs on the thin band of
+points along the cluster borders: cached in Spark while it is large, in memory once it is small.
+"""
+
+from __future__ import annotations
+
+import logging
+import sys
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from flockwise.functions.geometry import XY
+from flockwise.functions.numeric import exprs, pick
+from flockwise.kernels.batches import coordinates
+from flockwise.kernels.lloyd import RUNNING, Run
+from flockwise.operators.condense import Margins, Reach, Tally, collect_condensed, condensed, drift
+from flockwise.operators.nearest import with_nearest
+from flockwise.plans.limits import CONTESTED_ROWS
+from flockwise.plans.storage import cached
+
+log = logging.getLogger(__name__)
+
+# A band is only worth cutting out if it holds at most this share of the rows that it replaces.
+_BAND_SHARE = 0.25
+# A cached band is made wide enough for this many steps at the present pace.
+_BAND_STEPS = 6
+
+Reaches = Mapping[int, Reach]
+
+
+def run_to_end(
+    points: DataFrame,
+    runs: Mapping[int, Run],
+    features: Sequence[str] = XY,
+    after_pass: Callable[[], None] | None = None,
+) -> None:
+    """Advance ``runs`` until their rules stop them.
+
+    ``points`` should be cached. It holds the features, the ``run`` that each row takes part in, and
+    optionally a ``weight`` and an ``old_slot`` that the first step's labels are compared with.
+    """
+    _Loop(points, runs, features, after_pass).advance(points, [])
+
+
+class _Loop:
+    def __init__(
+        self,
+        points: DataFrame,
+        runs: Mapping[int, Run],
+        features: Sequence[str],
+        after_pass: Callable[[], None] | None,
+    ) -> None:
+        self.points, self.runs, self.features, self.after_pass = points, runs, list(features), after_pass
+        self.max_contested = CONTESTED_ROWS.of(points.sparkSession)
+
+    def advance(self, rows: DataFrame, bounds: Sequence[Reaches]) -> None:
+        """Step on ``rows`` for as long as they are exact; ``bounds`` are the reaches they were condensed with."""
+        margins: dict[int, Margins] = {}
+        while active := {no: run for no, run in self.runs.items() if self._may_step(no, bounds)}:
+            active_rows = self._rows_of(rows, active)
+            if reaches := self._plan_cached_band(active, margins):
+                log.debug("caching the contested points of %d run(s)", len(active))
+                with cached(condensed(active_rows.drop("old_slot"), reaches, self.features)) as band:
+                    self.advance(band, [*bounds, reaches])
+                continue
+            reaches, tallies = self._take_pass(active_rows, active, margins)
+            for no, tally in tallies.items():
+                margins[no] = tally.margins
+                self._step_in_memory(no, tally, [*bounds, reaches])
+            self._refill({no: run for no, run in active.items() if run.wants_refill})
+            log.debug("pass done; steps so far: %s", {no: run.n_steps for no, run in active.items()})
+            if self.after_pass:
+                self.after_pass()
+
+    def _may_step(self, no: int, bounds: Sequence[Reaches]) -> bool:
+        run = self.runs[no]
+        in_reach = all(no in reaches and reaches[no].covers(run.centres) for reaches in bounds)
+        return run.status == RUNNING and not run.wants_refill and in_reach
+
+    def _rows_of(self, rows: DataFrame, runs: Mapping[int, Run]) -> DataFrame:
+        if len(self.runs) == 1:
+            return rows
+        return rows.where(f"{pick((no in runs for no in range(max(self.runs) + 1)), 'run')} > 0")
+
+    def _plan_cached_band(self, active: Mapping[int, Run], margins: Mapping[int, Margins]) -> Reaches | None:
+        """Reaches for a band that is far too large to fetch but much smaller than the rows, if there is one."""
+        if not margins:
+            return None
+        reaches = {
+            no: Reach(run.centres, max(_BAND_STEPS * drift(run.previous, run.centres), sys.float_info.min))
+            for no, run in active.items()
+        }
+        n_contested = sum(margins[no].contested(reach.gap) for no, reach in reaches.items())
+        n_rows = sum(margins[no].n_rows for no in active)
+        return reaches if 4 * self.max_contested < n_contested <= _BAND_SHARE * n_rows else None
+
+    def _take_pass(
+        self, rows: DataFrame, active: Mapping[int, Run], margins: Mapping[int, Margins]
+    ) -> tuple[Reaches, dict[int, Tally]]:
+        rows = self._with_old_slots(rows, active)
+        reaches = {no: Reach(run.centres, self._gap(run, margins.get(no), len(active))) for no, run in active.items()}
+        tallies = collect_condensed(rows, reaches, self.features, 2 * self.max_contested)
+        if tallies is None:
+            reaches = {no: Reach(run.centres) for no, run in active.items()}
+            tallies = collect_condensed(rows, reaches, self.features, 0)
+        return reaches, tallies
+
+    def _with_old_slots(self, rows: DataFrame, active: Mapping[int, Run]) -> DataFrame:
+        """Labels are never stored: the ones before a step are recomputed from the centres that gave them."""
+        if "old_slot" in rows.columns and all(run.previous is None for run in active.values()):
+            return rows
+        rows = rows.drop("old_slot")
+        if all(run.rules.tolerance for run in active.values()):
+            return rows
+        previous = {no: run.centres if run.previous is None else run.previous for no, run in active.items()}
+        return with_nearest(rows, previous, self.features).withColumnRenamed("slot", "old_slot").drop("d2")
+
+    def _gap(self, run: Run, margins: Margins | None, n_active: int) -> float:
+        """The widest gap whose contested points may be fetched, or 0 if it would not last for a step."""
+        if margins is None:
+            return 0.0
+        affordable = margins.widest_gap(min(self.max_contested / n_active, _BAND_SHARE * margins.n_rows))
+        pace = drift(run.previous, run.centres)
+        return min(affordable, 4 * _BAND_STEPS * pace) if affordable > pace / 4 else 0.0
+
+    def _step_in_memory(self, no: int, tally: Tally, bounds: Sequence[Reaches]) -> None:
+        run = self.runs[no]
+        had_labels = run.previous is not None or "old_slot" in self.points.columns
+        run.record(tally.cloud, tally.slots, tally.d2, tally.n_moved if had_labels else int(tally.cloud.n.sum()))
+        slots = tally.slots
+        while self._may_step(no, bounds):
+            slots = run.step(tally.cloud, slots)
+
+    def _refill(self, runs: Mapping[int, Run]) -> None:
+        """Offer each run the farthest member of every cluster that holds more than one location."""
+        if not runs:
+            return
+        centres = {no: run.previous for no, run in runs.items()}
+        is_divisible = " OR ".join(f"min({name}) < max({name})" for name in self.features)
+        members = (
+            with_nearest(self._rows_of(self.points, runs), centres, self.features)
+            .groupBy("run", "slot")
+            .agg(*exprs(f"max(struct(d2, {', '.join(self.features)})) AS member", f"{is_divisible} AS is_divisible"))
+            .where("is_divisible")
+            .selectExpr("run", "slot", "member.*")
+            .toArrow()
+            .sort_by("slot")
+        )
+        for no, run in runs.items():
+            own = members.take(np.flatnonzero(members["run"].to_numpy() == no))
+            run.refill(own["slot"].to_numpy(), coordinates(own, self.features))

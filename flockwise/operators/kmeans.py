@@ -1,0 +1,211 @@
+"""K-means over a table of points."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.draws import DEFAULT_SEED, random_label
+from flockwise.functions.geometry import XY, distance
+from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
+from flockwise.kernels.seeding import padded
+from flockwise.operators.assign import assign_nearest, label_usable
+from flockwise.operators.centres import Centres, centre_columns, centroids, require_k
+from flockwise.operators.iterate import run_to_end
+from flockwise.operators.nearest import for_each_run
+from flockwise.operators.points import Field, column_of, usable
+from flockwise.plans.bounded import small_table
+from flockwise.plans.storage import cached
+
+# Above this k it pays to check first whether the points even have that many locations.
+_UNCHECKED_K = 64
+
+
+@dataclass(frozen=True)
+class Fit:
+    """The outcome of k-means on ``points``."""
+
+    points: DataFrame
+    run: Run
+    ids: np.ndarray | None = None
+    features: Sequence[str] = XY
+
+    @property
+    def steps(self) -> int:
+        """How many steps were taken, the last one included."""
+        return self.run.n_steps
+
+    @property
+    def status(self) -> str:
+        """``converged``, ``max_iter`` or ``empty_cluster``."""
+        return self.run.status
+
+    @property
+    def model(self) -> Centres:
+        """The final centres, ready for :func:`flockwise.assign_nearest`."""
+        return Centres(self._ids, self._clusters.coords)
+
+    @property
+    def last_used(self) -> Centres:
+        """The centres that gave the points their labels in the last step."""
+        return Centres(self._ids, (self.run.centres if self.run.previous is None else self.run.previous)[self._slots])
+
+    @property
+    def n_points(self) -> int:
+        """How many points were clustered."""
+        return int(self._clusters.n.sum())
+
+    @property
+    def sse(self) -> float:
+        """The summed squared distance of the points to their centres."""
+        return float(np.sort(self._clusters.scatter).sum())
+
+    @property
+    def labelled(self) -> DataFrame:
+        """The points with the ``clust_id`` that the last step gave them."""
+        if self.run.previous is None and self.status == EMPTY_CLUSTER:
+            return self.points
+        return assign_nearest(self.points, self.last_used, self.features).drop("dist")
+
+    @property
+    def centres(self) -> DataFrame:
+        """One row per centre: its place, and its members' count ``n``, ``weight`` and squared error ``sse``."""
+        return small_table(self.points.sparkSession, self.centre_rows(), self.centre_schema)
+
+    @property
+    def trace(self) -> DataFrame:
+        """One row per step: the points that it moved, the centres left empty and the error before the move."""
+        first = self.steps - len(self.run.steps) + 1
+        rows = (
+            {"step_no": no, "n_moved": step.n_moved, "n_empty": (step.clusters.n == 0).sum(), "sse": step.sse.sum()}
+            for no, step in enumerate(self.run.steps, first)
+        )
+        return small_table(self.points.sparkSession, rows, "step_no int, n_moved bigint, n_empty bigint, sse double")
+
+    def with_centres(self) -> DataFrame:
+        """The labelled points with the coordinates of their final centre and their ``dist`` to it."""
+        places = centre_columns(self.features)
+        # The centres have passed the broadcast limit on their way into the fit.
+        joined = self.labelled.join(F.broadcast(self.centres.select("clust_id", *places)), "clust_id", "left")
+        return joined.withColumn("dist", F.expr(distance(self.features, places)))
+
+    @property
+    def centre_schema(self) -> str:
+        places = "".join(f"{name} double, " for name in centre_columns(self.features))
+        return f"clust_id int, {places}n bigint, weight double, sse double"
+
+    def centre_rows(self) -> list[dict]:
+        """The rows of :attr:`centres`."""
+        clusters, names = self._clusters, ["clust_id", *centre_columns(self.features), "n", "weight", "sse"]
+        columns = [self._ids, *clusters.coords.T, clusters.n.astype(np.int64), clusters.weight, clusters.scatter]
+        return [dict(zip(names, values, strict=True)) for values in zip(*columns, strict=True)]
+
+    @property
+    def _slots(self) -> np.ndarray:
+        """Given ids are all kept. Without them, only clusters with members count, numbered from 1."""
+        return np.flatnonzero(self.run.outcome.n) if self.ids is None else np.arange(len(self.ids))
+
+    @property
+    def _ids(self) -> np.ndarray:
+        return np.arange(1, len(self._slots) + 1) if self.ids is None else self.ids
+
+    @property
+    def _clusters(self) -> Cloud:
+        return self.run.outcome.take(self._slots)
+
+
+def random_partition(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give every point a ``clust_id`` drawn uniformly from 1 to ``k``, as a function of its key and the seed."""
+    require_k(k)
+    return points.withColumn("clust_id", F.expr(random_label(k, seed, "pk_col")))
+
+
+def kmeans(
+    points: DataFrame,
+    k: int | None = None,
+    seed: int = DEFAULT_SEED,
+    *,
+    init: Field | DataFrame | Centres | None = None,
+    max_iter: int | None = None,
+    on_empty: str = "keep",
+    weight: Field | None = None,
+    features: Sequence[str] = XY,
+) -> Fit:
+    """Run k-means until a step changes no label.
+
+    A step gives each point its nearest centre, with ties to the lowest id, and then moves each centre
+    to the mean of its members. The same seed gives the same fit however the rows are ordered or split.
+
+    Args:
+        points: rows with finite features, and with ``pk_col`` if the start is random.
+        k: the number of clusters; it may be left out when ``init`` is given.
+        seed: decides the random start.
+        init: ``None`` starts from random labels, a column from the labels in it, and centres from those.
+        max_iter: stop after this many steps at the latest.
+        on_empty: ``keep`` leaves a centre without members where it is, and ``stop`` ends the fit.
+            ``refill`` moves it into the widest cluster, so that ``min(k, distinct locations)`` clusters
+            result; they are then numbered from 1.
+        weight: a column of positive weights with which the points pull on their centre.
+        features: the coordinate columns.
+    """
+    rules = Rules(on_empty=on_empty, max_iter=max_iter)
+    if k is not None or init is None:
+        require_k(k)
+    if init is None:
+        if on_empty == "refill" and k > _UNCHECKED_K:
+            k = max(min(k, points.select(*features).distinct().count()), 1)
+        points = random_partition(points, k, seed)
+    elif not isinstance(init, DataFrame | Centres):
+        points = points.withColumn("clust_id", column_of(init))
+
+    weighted = points if weight is None else points.withColumn("weight", column_of(weight).cast("double"))
+    columns = [f"double({name}) AS {name}" for name in features] + ([] if weight is None else ["weight"])
+    if isinstance(init, DataFrame | Centres):
+        start = Centres.of(init, features)
+        with cached(weighted, *columns) as rows:
+            run = _run_from(rows, start.coords, rules, features)
+    else:
+        with cached(weighted, *columns, "clust_id") as rows:
+            start = Centres.of(centroids(rows, features=features), features)
+            if init is not None:
+                rows = rows.selectExpr("*", f"{start.slot_of('clust_id')} AS old_slot")
+            run = _run_from(rows, start.coords, rules, features, k)
+    return Fit(points, run, None if on_empty == "refill" else start.ids, features)
+
+
+def cluster_rows(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``clust_id`` to a table that has no key, keeping every row; it is null without finite coordinates.
+
+    The fit runs on the distinct locations, weighted by their rows, so copies always share a label.
+    """
+    locations = usable(rows).groupBy(*XY).count().selectExpr("*", "struct(x_val, y_val) AS pk_col")
+    fit = kmeans(locations, k, seed, on_empty="refill", weight="count")
+    return label_usable(rows, fit.last_used).drop("dist")
+
+
+def fit_together(
+    points: DataFrame, starts: Sequence[np.ndarray], rules: Rules, features: Sequence[str] = XY
+) -> list[Fit]:
+    """Fit the same points from each of several sets of centres. All fits share every scan."""
+    runs = {no: Run(start, rules) for no, start in enumerate(starts)}
+    if runs:
+        with cached(points, *features) as rows:
+            run_to_end(for_each_run(rows, len(runs)), runs, features)
+    return [Fit(points, run, features=features) for run in runs.values()]
+
+
+def _run_from(rows: DataFrame, start: np.ndarray, rules: Rules, features: Sequence[str], k: int | None = None) -> Run:
+    """``k`` is the number of clusters that were expected, which the start may fall short of."""
+    is_short = k is not None and len(start) < k
+    if is_short and rules.on_empty == "stop":
+        return Run(start, rules, status=EMPTY_CLUSTER)
+    if not len(start):
+        return Run(start, rules, status=CONVERGED)
+    run = Run(padded(start, k) if is_short and rules.on_empty == "refill" else start, rules)
+    run_to_end(for_each_run(rows, 1), {0: run}, features)
+    return run

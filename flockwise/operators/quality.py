@@ -1,0 +1,112 @@
+"""Ratings of a labelling that follow from sums per cluster, and so stay exact and linear at any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import CENTRE_XY, XY, distance, fields, silhouette_of, squared_distance
+from flockwise.functions.numeric import exprs, steady_mean, variance
+from flockwise.plans.joins import join_lookup
+from flockwise.plans.storage import materialize
+
+# Below this, a squared error or a distance between means counts as zero.
+_NEGLIGIBLE = 1e-9
+
+
+def cluster_moments(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the size ``n``, the mean, and ``variance``, the mean squared distance to it."""
+    means = (f"{steady_mean(name)} AS {centre}" for name, centre in zip(XY, CENTRE_XY, strict=True))
+    return labelled.groupBy(*keys).agg(*exprs("count(*) AS n", *means, f"{variance(*XY)} AS variance"))
+
+
+def silhouette_squared(labelled: DataFrame, group: str) -> DataFrame:
+    """Per group: ``n``, ``k`` and the mean silhouette on squared distances, null for a single cluster.
+
+    A point's mean squared distance to a cluster is its squared distance to the mean plus the variance.
+    """
+    labelled = materialize(labelled.select(group, "clust_id", *XY))
+    clusters = _clusters_per_group(cluster_moments(labelled, [group, "clust_id"]), group)
+    mean_d2 = f"{squared_distance(XY, fields('c', CENTRE_XY))} + c.variance"
+    return (
+        join_lookup(labelled, clusters, [group], size="size(clusters)")
+        .selectExpr(
+            group,
+            "bigint(size(clusters)) AS k",
+            f"array_min(transform(clusters, c -> if(c.clust_id = clust_id, {mean_d2}, NULL))) AS a",
+            f"array_min(transform(clusters, c -> if(c.clust_id = clust_id, NULL, {mean_d2}))) AS b",
+        )
+        .groupBy(group)
+        .agg(*exprs("count(*) AS n", "max(k) AS k", f"avg({silhouette_of('a', 'b')}) AS silhouette"))
+    )
+
+
+def validity_indices(labelled: DataFrame, group: str) -> DataFrame:
+    """Per group: ``n``, ``k``, ``calinski_harabasz`` (higher is better) and ``davies_bouldin`` (lower is better).
+
+    An index is null where it is undefined: for one cluster, without any scatter, or if two means coincide.
+    """
+    keys = [group, "clust_id"]
+    labelled = materialize(labelled.select(*keys, *XY))
+    clusters = (
+        join_lookup(labelled, cluster_moments(labelled, keys), keys)
+        .groupBy(*keys, "n", *CENTRE_XY, "variance")
+        .agg(F.expr(f"avg({distance(XY, CENTRE_XY)}) AS spread"))
+    )
+    one, other = fields("c", CENTRE_XY), fields("o", CENTRE_XY)
+    apart = distance(one, other)
+    ratio = f"if({apart} <= {_NEGLIGIBLE}, double('inf'), (c.spread + o.spread) / {apart})"
+    worst_ratio = f"array_max(transform(filter(clusters, o -> o.clust_id != c.clust_id), o -> {ratio}))"
+    return (
+        _clusters_per_group(clusters, group)
+        .selectExpr("*", f"bigint({_total('c.n')}) AS n", "bigint(size(clusters)) AS k")
+        .selectExpr("*", *(f"{_total(f'c.n * {mean}')} / n AS {name}" for mean, name in zip(one, XY, strict=True)))
+        .selectExpr(
+            "*",
+            f"{_total('c.n * c.variance')} AS inside",
+            f"{_total(f'c.n * {squared_distance(one, XY)}')} AS across",
+            f"{_total(worst_ratio)} / k AS likeness",
+        )
+        .selectExpr(
+            group,
+            "n",
+            "k",
+            f"if(k > 1 AND inside >= {_NEGLIGIBLE}, across / (k - 1) / (inside / (n - k)), NULL) AS calinski_harabasz",
+            "nullif(likeness, double('inf')) AS davies_bouldin",
+        )
+    )
+
+
+def label_agreement(rows: DataFrame, label: str, other_label: str) -> DataFrame:
+    """One row that compares two labellings: ``n``, ``rand_index``, ``adjusted_rand`` and ``purity``.
+
+    Pairs are counted from the table of label combinations. Purity credits each value of ``label`` with its
+    most frequent ``other_label``. A measure is null where it would divide by zero.
+    """
+    combinations = rows.groupBy(F.col(label).alias("one"), F.col(other_label).alias("other")).count()
+    margins = combinations.cube("one", "other").agg(
+        *exprs("grouping_id() AS level", "CAST(sum(count) AS decimal(16)) AS n", "max(count) AS top")
+    )
+    levels = {"in_both": 0, "in_one": 1, "in_other": 2, "pairs": 3}
+    pair_counts = (f"coalesce(sum(n * (n - 1)) FILTER (WHERE level = {no}), 0) AS {name}" for name, no in levels.items())
+    totals = margins.agg(
+        *exprs(*pair_counts, "coalesce(bigint(max(n)), 0) AS n", "sum(top) FILTER (WHERE level = 1) AS matched")
+    )
+    by_chance = "double(in_one) * try_divide(double(in_other), double(pairs))"
+    return totals.selectExpr(
+        "n",
+        "try_divide(double(pairs - in_one - in_other + 2 * in_both), double(pairs)) AS rand_index",
+        f"try_divide(double(in_both) - {by_chance}, double(in_one + in_other) / 2 - {by_chance}) AS adjusted_rand",
+        "try_divide(matched, n) AS purity",
+    )
+
+
+def _clusters_per_group(clusters: DataFrame, group: str) -> DataFrame:
+    described = ", ".join(name for name in clusters.columns if name != group)
+    return clusters.groupBy(group).agg(F.expr(f"sort_array(collect_list(struct({described}))) AS clusters"))
+
+
+def _total(term: str) -> str:
+    return f"aggregate(clusters, 0D, (total, c) -> total + {term})"

@@ -1,0 +1,92 @@
+"""Good k-means fits in two or three scans.
+
+The search for a good optimum runs on a bounded stand-in for the data. The whole table then only has
+to confirm or polish the result, so sizes and errors are exact for the centres that are returned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.draws import DEFAULT_SEED, uniform
+from flockwise.functions.geometry import XY
+from flockwise.functions.numeric import exprs, literal, steady_sum
+from flockwise.kernels.batches import sorted_by
+from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.lloyd import CONVERGED, Rules, Run
+from flockwise.kernels.seeding import best_centres, padded
+from flockwise.operators.assign import assign_nearest
+from flockwise.operators.centres import Centres, require_k
+from flockwise.operators.kmeans import Fit, fit_together
+from flockwise.operators.summary import summary_cloud
+from flockwise.plans.storage import cached, materialize
+
+DEFAULT_TOLERANCE = 1e-3
+
+_SEEDING_ROWS = 4_096
+_CENTRES_TO_TRY = 96
+
+
+def quick_fit(points: DataFrame, k: int, seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE) -> Fit:
+    """Fit ``min(k, distinct locations)`` clusters in the plane, none of them empty.
+
+    The fit ends when moving the centres to their means would gain no more than ``tolerance`` of the error.
+    """
+    require_k(k)
+    with cached(points, *XY) as rows:
+        run = _polish(rows, summary_cloud(rows), k, Rules("refill", tolerance), seed, XY)
+    return Fit(points, run)
+
+
+def fit_features(
+    points: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE
+) -> Fit:
+    """Like :func:`quick_fit`, over any number of features. ``points`` needs a ``pk_col``.
+
+    Grids do not work in many dimensions, so the start comes from a repeatable sample. The fit then runs
+    on all rows until a further step from the clusters' means would gain no more than ``tolerance``.
+    """
+    require_k(k)
+    size = max(_SEEDING_ROWS, 16 * k)
+    with cached(points, *features, f"{uniform(seed, 'seeding', 'pk_col')} AS draw") as rows:
+        drawn = rows.where(f"draw < {literal(2 * size / max(rows.count(), 1))}").orderBy("draw").limit(size)
+        cloud = Cloud.of(sorted_by(drawn.toArrow(), features), features)
+        run = _polish(rows, cloud, k, Rules("refill", tolerance, look_ahead=True), seed, features)
+    return Fit(points, run, features=features)
+
+
+def spread_start_centres(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Choose ``min(k, distinct locations)`` of the points as starting centres that need little improving.
+
+    Returns centres with the chosen ``pk_col``, and the count ``n`` and error ``sse`` of their nearest points.
+    Each is the member nearest to a well-placed mean, which at most doubles that mean's error.
+    """
+    require_k(k)
+    with cached(points, "pk_col", *XY) as rows:
+        means = starting_centres(summary_cloud(rows), k, seed)
+        chosen = materialize(
+            assign_nearest(rows, Centres(np.arange(1, len(means) + 1), means))
+            .groupBy("clust_id")
+            .agg(F.expr("min(struct(dist, pk_col, x_val AS clust_x_val, y_val AS clust_y_val)) AS member"))
+            .select("clust_id", "member.*")
+            .drop("dist")
+        )
+    errors = exprs("count(*) AS n", f"{steady_sum('dist * dist')} AS sse")
+    return chosen.join(assign_nearest(points, chosen).groupBy("clust_id").agg(*errors), "clust_id")
+
+
+def starting_centres(cloud: Cloud, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` well-placed centres. A small k gets many tries, since one misplaced centre then costs most."""
+    if not len(cloud):
+        return cloud.coords
+    return best_centres(cloud, k, np.random.default_rng(seed), tries=min(max(_CENTRES_TO_TRY // k, 1), 12))
+
+
+def _polish(rows: DataFrame, cloud: Cloud, k: int, rules: Rules, seed: int, features: Sequence[str]) -> Run:
+    if not len(cloud):
+        return Run(cloud.coords, rules, status=CONVERGED)
+    return fit_together(rows, [padded(starting_centres(cloud, k, seed), k)], rules, features)[0].run

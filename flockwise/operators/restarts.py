@@ -1,0 +1,93 @@
+"""Several k-means fits from different random labels: keeping the best, or letting them vote."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from flockwise.functions.draws import DEFAULT_SEED, random_label
+from flockwise.functions.geometry import XY
+from flockwise.kernels.lloyd import Rules
+from flockwise.kernels.seeding import improve, padded
+from flockwise.operators.assign import assign_nearest
+from flockwise.operators.centres import Centres, centroids, require_k
+from flockwise.operators.comparing import overlaps
+from flockwise.operators.kmeans import Fit, fit_together
+from flockwise.operators.nearest import for_each_run
+from flockwise.operators.quick_fit import DEFAULT_TOLERANCE
+from flockwise.operators.summary import summary_cloud
+from flockwise.plans.bounded import small_table
+from flockwise.plans.storage import cached
+
+
+def restarts(
+    points: DataFrame, k: int, n_runs: int, seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE
+) -> list[Fit]:
+    """``n_runs`` fits with ``min(k, distinct locations)`` clusters, each from its own uniformly random labels.
+
+    The first, large moves are made on a summary of the points and the last ones on the points themselves.
+    """
+    require_k(k)
+    with cached(points, "pk_col", *XY) as rows:
+        cloud = summary_cloud(rows)
+        if not len(cloud):
+            return []
+        label = f"run * {k} + {random_label(k, seed, 'pk_col', 'run')} - 1 AS clust_id"
+        means = Centres.of(centroids(for_each_run(rows, n_runs).selectExpr(*XY, label)))
+        starts = [improve(cloud, padded(means.coords[means.ids // k == run], k)) for run in range(n_runs)]
+        return [replace(fit, points=points) for fit in fit_together(rows, starts, Rules("refill", tolerance))]
+
+
+def best_of_restarts(
+    points: DataFrame, k: int, n_runs: int = 5, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, Fit | None]:
+    """Fit several times and keep the least error; the first run wins a tie.
+
+    Returns one row per ``run_no`` and cluster, with the run's ``total_sse`` and ``is_best``, and the best fit.
+    """
+    fits = restarts(points, k, n_runs, seed)
+    best = min(fits, key=lambda fit: fit.sse, default=None)
+    rows = (
+        {**centre, "run_no": no, "total_sse": fit.sse, "is_best": fit is best}
+        for no, fit in enumerate(fits, 1)
+        for centre in fit.centre_rows()
+    )
+    layout = "run_no int, clust_id int, clust_x_val double, clust_y_val double, n bigint, total_sse double"
+    return small_table(points.sparkSession, rows, f"{layout}, is_best boolean"), best
+
+
+def consensus_clusters(points: DataFrame, k: int, n_runs: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the ``clust_id`` that most runs give a point, and ``agreement``, the share of the runs that do.
+
+    Each run numbers its clusters arbitrarily, so they are first renumbered after the clusters of the best
+    run that they overlap most. The vote itself is a projection; the lowest id wins a tie.
+    """
+    fits = restarts(points, k, n_runs, seed)
+    if not fits:
+        return points.selectExpr("*", "int(NULL) AS clust_id", "double(NULL) AS agreement")
+    models = [fit.model.coords for fit in fits]
+    shared = overlaps(points, min(fits, key=lambda fit: fit.sse).model.coords, models)
+    voted, ballots = points, [f"_vote_{run}" for run in range(n_runs)]
+    for ballot, coords, counts in zip(ballots, models, shared, strict=True):
+        order = _matching_slots(counts)
+        renumbered = Centres(np.arange(1, len(order) + 1), coords[order])
+        voted = assign_nearest(voted, renumbered).withColumnRenamed("clust_id", ballot)
+    tallies = "transform(array_distinct(_votes), id -> struct(size(array_remove(_votes, id)) AS against, id))"
+    return (
+        voted.selectExpr("*", f"array({', '.join(ballots)}) AS _votes")
+        .selectExpr("*", f"array_min({tallies}) AS _winner")
+        .selectExpr("*", "_winner.id AS clust_id", f"({n_runs} - _winner.against) / {n_runs} AS agreement")
+        .drop("dist", "_votes", "_winner", *ballots)
+    )
+
+
+def _matching_slots(counts: np.ndarray) -> np.ndarray:
+    """For each row of a square table of overlaps, a column of its own; the largest overlaps are served first."""
+    counts, order = counts.copy(), np.zeros(len(counts), dtype=np.int64)
+    for _ in order:
+        row, column = np.unravel_index(counts.argmax(), counts.shape)
+        order[row] = column
+        counts[row, :] = counts[:, column] = -1
+    return order

@@ -1,0 +1,114 @@
+"""The exact silhouette of labelled points in the plane (Rousseeuw, 1987), and its parts.
+
+For a point, ``a`` is its mean Euclidean distance to its own cluster, ``b`` is its least mean distance to
+another cluster, and ``s`` is ``(b - a) / max(a, b)``, or 0 if both are 0.
+
+By default a point counts as a member of its own cluster in ``a``, so a lone member scores 1. With
+``include_self=False`` it does not, and a lone member scores 0, as in most other tools.
+
+Labels may have any atomic type. Rows without a label or a finite coordinate are left out. Use
+:func:`flockwise.as_labelled` for a table whose columns have other names.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import silhouette_of
+from flockwise.functions.numeric import exprs, steady_mean
+from flockwise.operators.distances import LOCATION, locations_of, mean_distances
+from flockwise.plans.joins import join_lookup
+from flockwise.plans.ordering import exact_median
+from flockwise.plans.storage import materialize
+
+# Values this close count as equal, so that rounding decides no tie.
+_TIE = 1e-9
+_IS_OWN = "other_clust_id = clust_id"
+
+
+def cohesion(labelled: DataFrame, include_self: bool = True) -> DataFrame:
+    """``(pk_col, clust_id, a)`` for every point."""
+    own = mean_distances(locations_of(labelled)).where(_IS_OWN)
+    per_location = own.selectExpr(*LOCATION, f"coalesce({_own_distance(include_self)}, 0D) AS a")
+    return join_lookup(labelled, per_location, LOCATION).select("pk_col", "clust_id", "a")
+
+
+def separation(labelled: DataFrame) -> DataFrame:
+    """``(pk_col, other_clust_id, mean_dist)`` for every point and every cluster but its own."""
+    others = mean_distances(locations_of(labelled)).where(f"NOT {_IS_OWN}").drop("n", "other_n")
+    return join_lookup(labelled, others, LOCATION).select("pk_col", "other_clust_id", "mean_dist")
+
+
+def neighbor_cluster(labelled: DataFrame) -> DataFrame:
+    """``(pk_col, other_clust_id, b)``: each point's next best cluster by mean distance, the lowest on ties."""
+    per_location = (
+        mean_distances(locations_of(labelled))
+        .where(f"NOT {_IS_OWN}")
+        .selectExpr("*", f"min(mean_dist) OVER (PARTITION BY {', '.join(LOCATION)}) AS b")
+        .where(f"mean_dist <= b + {_TIE}")
+        .groupBy(*LOCATION, "b")
+        .agg(F.expr("min(other_clust_id) AS other_clust_id"))
+    )
+    return join_lookup(labelled, per_location, LOCATION).select("pk_col", "other_clust_id", "b")
+
+
+def silhouette_samples(labelled: DataFrame, include_self: bool = True) -> DataFrame:
+    """Every point with its ``a``, ``b`` and ``s`` added. Fewer than two clusters give no rows."""
+    scores = location_scores(locations_of(labelled), include_self).drop("n")
+    return join_lookup(labelled, scores, LOCATION).select(*labelled.columns, "a", "b", "s")
+
+
+def silhouette_score(labelled: DataFrame, include_self: bool = True) -> DataFrame:
+    """One row: ``k``, the number of distinct labels on any row, and ``silhouette``, the mean ``s``.
+
+    The mean is null if fewer than two clusters have points.
+    """
+    mean = location_scores(locations_of(labelled), include_self).agg(F.expr(steady_mean("s", "n")))
+    return labelled.agg(F.expr("count(DISTINCT clust_id) AS k")).withColumn("silhouette", mean.scalar())
+
+
+def silhouette_by_cluster(labelled: DataFrame, include_self: bool = True) -> DataFrame:
+    """Per cluster: its size, how many members lie closer to another cluster, and the spread of their ``s``."""
+    scores = materialize(location_scores(locations_of(labelled), include_self))
+    totals = scores.groupBy("clust_id").agg(
+        *exprs(
+            "sum(n) AS n",
+            f"sum(if(s < -{_TIE}, n, 0)) AS n_negative",
+            f"{steady_mean('s', 'n')} AS mean_s",
+            "min(s) AS min_s",
+            "max(s) AS max_s",
+        )
+    )
+    with_median = totals.join(exact_median(scores, "clust_id", "s", "n"), "clust_id")
+    return with_median.selectExpr("clust_id", "n", "n_negative", "mean_s", "min_s", "median AS median_s", "max_s")
+
+
+def cluster_medoids(labelled: DataFrame) -> DataFrame:
+    """Per cluster, the member with the least ``mean_dist`` to all ``n`` members; the lowest key on ties."""
+    own = materialize(mean_distances(locations_of(labelled)).where(_IS_OWN))
+    least = own.groupBy("clust_id").agg(F.expr("min(mean_dist) AS least"))
+    best = join_lookup(own, least, ["clust_id"]).where(f"mean_dist <= least + {_TIE}")
+    return (
+        join_lookup(labelled, best.selectExpr(*LOCATION, "mean_dist", "other_n AS n"), LOCATION)
+        .groupBy("clust_id")
+        .agg(F.expr("min(struct(pk_col, x_val, y_val, mean_dist, n)) AS medoid"))
+        .select("clust_id", "medoid.*")
+    )
+
+
+def location_scores(locations: DataFrame, include_self: bool = True) -> DataFrame:
+    """The locations that have a neighbouring cluster, with their ``a``, ``b`` and ``s``."""
+    a, b = f"max(if({_IS_OWN}, {_own_distance(include_self)}, NULL))", f"min(if({_IS_OWN}, NULL, mean_dist))"
+    return (
+        mean_distances(locations)
+        .groupBy(*LOCATION, "n")
+        .agg(*exprs(f"{a} AS a", f"{b} AS b"))
+        .where("b IS NOT NULL")
+        .selectExpr(*LOCATION, "n", "coalesce(a, 0D) AS a", "b", f"coalesce({silhouette_of('a', 'b')}, 0D) AS s")
+    )
+
+
+def _own_distance(include_self: bool) -> str:
+    """Null for a lone member that may not count itself."""
+    return "mean_dist" if include_self else "try_divide(mean_dist * other_n, other_n - 1)"

@@ -1,0 +1,193 @@
+"""Distance sums for more locations than fit one executor, in about linear time.
+
+The locations are sorted along a Z-order curve and cut into *tiles* of bounded size, each inside one cell
+of a quadtree. A tile is *near* a cell if it overlaps that cell or one of the eight around it. A tile
+reads the locations of the tiles whose cell it is near. All others reach it through the largest cell
+that it is not near, in the form of a fixed grid of weighted nodes, which is exact to rounding.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import XY, z_order
+from flockwise.functions.numeric import exprs, literal
+from flockwise.kernels.batches import encode, in_blocks, places
+from flockwise.kernels.distance_sums import NODES, node_weights, split_by_label
+from flockwise.plans.limits import TILE_ROWS, task_count
+from flockwise.plans.storage import materialize
+
+_DEPTH = 30
+_CELL = ["level", "i", "j"]
+# A task reads about this many full tiles at most. A tile with more partners is spread over several tasks.
+_TILES_PER_TASK = 24
+
+
+@dataclass(frozen=True)
+class _Root:
+    """The square at level 0. Its side is a power of two, so the corners of all cells are exact numbers."""
+
+    corner: complex
+    side: float
+
+    @classmethod
+    def around(cls, locations: DataFrame) -> _Root:
+        x_min, y_min, x_max, y_max = locations.agg(*exprs(*(f"{f}({v})" for f in ("min", "max") for v in XY))).first()
+        half = 2.0 ** math.frexp(max(x_max - x_min, y_max - y_min))[1]
+        return cls(complex(math.floor(x_min / half), math.floor(y_min / half)) * half, 2 * half)
+
+    def square(self, level: int, i: int, j: int) -> tuple[complex, float]:
+        """The middle of a cell and half of its side."""
+        side = self.side / 2**level
+        return self.corner + complex(i + 0.5, j + 0.5) * side, side / 2
+
+
+def tile_work(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pair targets with the sources that stand for all of ``locations``.
+
+    ``locations`` has ``x_val``, ``y_val``, ``clust_id`` and ``n``. Both results have ``tile``, ``part`` and
+    an array ``members`` of such rows. Summed over its parts, every tile sees every location exactly once.
+    """
+    root = _Root.around(locations)
+    tiles = materialize(_cut_tiles(locations, root))
+    stand_ins = materialize(_stand_ins(tiles, root))
+    tile_index, stand_in_index = materialize(tiles.drop("members")), materialize(stand_ins.drop("members"))
+    part_rows = _TILES_PER_TASK * max(TILE_ROWS.of(locations.sparkSession), 16 * len(NODES))
+    earlier_rows = "sum(size) OVER (PARTITION BY tile ORDER BY patch) - size"
+    pairs = materialize(
+        _pairs(tile_index, stand_in_index).selectExpr("tile", "patch", f"({earlier_rows}) DIV {part_rows} AS part")
+    )
+    targets = pairs.select("tile", "part").distinct().join(tiles.selectExpr("patch AS tile", "members"), "tile")
+
+    # A cell near the root is read by most tiles, so each patch is copied for every few of its readers.
+    readers = pairs.selectExpr("*", "pmod(hash(tile), 1024) AS lane")
+    patches = tiles.unionByName(stand_ins).select("patch", "members")
+    copies = patches.join(readers.select("patch", "lane").distinct(), "patch")
+    return targets, readers.join(copies, ["patch", "lane"]).select("tile", "part", "members")
+
+
+def members_of(table: pa.Table) -> pa.Table:
+    """The rows packed into the ``members`` arrays of ``table``."""
+    return pa.Table.from_struct_array(table["members"].combine_chunks().flatten())
+
+
+def _cut_tiles(locations: DataFrame, root: _Root) -> DataFrame:
+    spark = locations.sparkSession
+    tile_rows, unit = TILE_ROWS.of(spark), literal(root.side / 2**_DEPTH)
+    indices = [
+        f"least(floor(({name} - {literal(start)}) / {unit}), {2**_DEPTH - 1}) AS {index}"
+        for name, start, index in zip(XY, (root.corner.real, root.corner.imag), "ij", strict=True)
+    ]
+    on_curve = (
+        locations.selectExpr("struct(x_val, y_val, clust_id, double(n) AS n) AS member", *indices)
+        .selectExpr("*", f"{z_order('i', 'j')} AS z")
+        .repartitionByRange(task_count(spark), "z", "member.x_val", "member.y_val")
+        .sortWithinPartitions("z", "member.x_val", "member.y_val")
+    )
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, 32 * tile_rows):
+            for first, end, level in _runs(block["z"].to_numpy(), tile_rows):
+                i, j = (block[index][first].as_py() >> (_DEPTH - level) for index in "ij")
+                members = pa.ListArray.from_arrays([0, end - first], block["member"][first:end].combine_chunks())
+                yield pa.record_batch({"level": [level], "i": [i], "j": [j], "members": members})
+
+    layout = on_curve.selectExpr("z AS level", "i", "j", "array(member) AS members").schema
+    tiles = on_curve.mapInArrow(cut, layout)
+    return tiles.selectExpr("*", "size(members) AS size", "monotonically_increasing_id() AS patch")
+
+
+def _runs(z: np.ndarray, tile_rows: int) -> Iterator[tuple[int, int, int]]:
+    """Cut sorted curve positions into short runs, each with the level of the smallest cell that holds it."""
+    pending = [(0, len(z))]
+    while pending:
+        first, end = pending.pop()
+        free_levels = (int(z[first] ^ z[end - 1]).bit_length() + 1) // 2
+        if end - first <= tile_rows or not free_levels:
+            for start in range(first, end, tile_rows):
+                yield start, min(start + tile_rows, end), _DEPTH - free_levels
+        else:
+            quadrants = z[first:end] >> (2 * free_levels - 2)
+            cuts = [first, *(first + 1 + np.flatnonzero(np.diff(quadrants))).tolist(), end]
+            pending += zip(cuts[:-1], cuts[1:], strict=True)
+
+
+def _stand_ins(tiles: DataFrame, root: _Root) -> DataFrame:
+    """For every cell at or above a tile, and every label in it, the weighted nodes of all locations below."""
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                tile = pa.Table.from_batches([batch[row : row + 1]])
+                yield from _nodes_above(members_of(tile), *(tile[name][0].as_py() for name in _CELL), root)
+
+    layout = tiles.selectExpr(*_CELL, "inline(members)").schema
+    return (
+        tiles.mapInArrow(spread, layout)
+        .groupBy(*_CELL, "clust_id", *XY)
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*_CELL, "clust_id")
+        .agg(F.expr("collect_list(struct(x_val, y_val, clust_id, n)) AS members"))
+        .selectExpr(*_CELL, "members", "size(members) AS size", "-1 - monotonically_increasing_id() AS patch")
+    )
+
+
+def _nodes_above(members: pa.Table, level: int, i: int, j: int, root: _Root) -> Iterator[pa.RecordBatch]:
+    codes, labels = encode(members["clust_id"])
+    # At levels 0 and 1 all cells touch, so no tile ever reads their nodes.
+    cells = np.array([(level - up, i >> up, j >> up) for up in range(level - 1)], dtype=np.int64).reshape(-1, 3)
+    for code, (points, weights) in enumerate(split_by_label(places(members), members["n"].to_numpy(), codes)):
+        nodes, loads = np.empty((len(cells), len(NODES)), dtype=complex), np.empty((len(cells), len(NODES)))
+        for no, cell in enumerate(cells.tolist()):
+            middle, half = root.square(*cell)
+            points, weights = middle + half * NODES, node_weights((points - middle) / half, weights)
+            nodes[no], loads[no] = points, weights
+        label = labels.take(np.full(nodes.size, code))
+        columns = [*cells.repeat(len(NODES), axis=0).T, nodes.real.ravel(), nodes.imag.ravel(), label, loads.ravel()]
+        yield pa.record_batch(columns, names=[*_CELL, *members.column_names])
+
+
+def _pairs(tiles: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """``(tile, patch, size)`` for every tile or stand-in that a tile must read. Only ids are joined here."""
+    cells = tiles.selectExpr(_ancestors("0")).distinct()
+    readers = tiles.selectExpr("patch AS tile", "struct(level, i, j) AS own", *_CELL)
+    around = [f"explode(sequence({index} - 1, {index} + 1)) AS {index}" for index in "ij"]
+
+    near_and_larger = (
+        readers.selectExpr("tile", "own", _ancestors("0")).selectExpr("tile", "own", "level", *around).join(cells, _CELL)
+    )
+    near_and_smaller = (
+        readers.selectExpr("tile", "own", "level", *around)
+        .join(cells.where("level > 0").selectExpr("struct(level, i, j) AS cell", _ancestors("1")), _CELL)
+        .selectExpr("tile", "own", "cell.*")
+        .where(_IS_NEAR)
+    )
+    near = near_and_larger.unionByName(near_and_smaller)
+    children = [f"explode(sequence(2 * {index}, 2 * {index} + 1)) AS {index}" for index in "ij"]
+    far = near.selectExpr("tile", "own", "level + 1 AS level", *children).where(f"NOT ({_IS_NEAR})")
+    return near.join(tiles, _CELL).unionByName(far.join(stand_ins, _CELL)).select("tile", "patch", "size")
+
+
+def _ancestors(first: str) -> str:
+    cell = "struct(level - up AS level, shiftright(i, up) AS i, shiftright(j, up) AS j)"
+    return f"inline(transform(sequence({first}, int(level)), up -> {cell}))"
+
+
+def _overlap(index: str) -> str:
+    def at_full_depth(value: str, level: str) -> str:
+        return f"shiftleft({value}, int({_DEPTH} - {level}))"
+
+    return (
+        f"{at_full_depth(f'own.{index}', 'own.level')} < {at_full_depth(f'{index} + 2', 'level')} AND "
+        f"{at_full_depth(f'own.{index} + 1', 'own.level')} > {at_full_depth(f'{index} - 1', 'level')}"
+    )
+
+
+_IS_NEAR = f"{_overlap('i')} AND {_overlap('j')}"

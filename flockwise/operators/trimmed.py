@@ -1,0 +1,106 @@
+"""Trimmed k-means: the points farthest from their centre are flagged and do not pull on it."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import XY
+from flockwise.functions.numeric import exprs, pick, steady_mean
+from flockwise.kernels.batches import sorted_by
+from flockwise.kernels.cloud import Cloud
+from flockwise.operators.centres import Centres
+from flockwise.operators.nearest import for_each_run, with_nearest
+from flockwise.plans.ordering import with_offset
+from flockwise.plans.storage import cached
+
+_BINS = 4_096
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """The last outlier in descending order of distance and key. The key only matters inside a tie."""
+
+    d2: float = math.inf
+    pk: object = None
+
+    def is_outlier(self) -> Column:
+        limit = F.expr(pick([self.d2], "run"))
+        if self.pk is None:
+            return F.col("d2") >= limit
+        return (F.col("d2") > limit) | ((F.col("d2") == limit) & (F.col("pk_col") >= self.pk))
+
+
+def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float = 0.05) -> DataFrame:
+    """Add ``clust_id`` and ``is_outlier`` by k-means from ``centres`` (Cuesta-Albertos et al., 1997).
+
+    Every step marks the farthest ``share`` of all points afresh, the highest key first on ties, and moves
+    each centre to the mean of its unmarked members. It ends when a step changes no label and no mark.
+    """
+    if not 0 <= share < 1:
+        raise ValueError(f"share must be at least 0 and below 1, not {share}")
+    start = Centres.of(centres)
+    points = points.drop("clust_id") if len(start) else points.drop("clust_id").where("false")
+    coords, cut = start.coords, _Cut()
+    with cached(points, "pk_col", *XY) as rows:
+        n, farthest = _measured(rows, coords).agg(*exprs("count(*)", "max(d2)")).first()
+        n_outliers, window, marks = math.floor(n * Fraction(str(share))), (0.0, farthest), None
+        while n:
+            cut, bins, is_kept = _trim(_measured(rows, coords), n_outliers, *window)
+            old_marks, marks = marks, _fingerprints(bins, is_kept, len(start))
+            if np.array_equal(marks, old_marks):
+                break
+            means = Cloud.of(bins).take(is_kept).merge(bins["slot"].to_numpy()[is_kept], coords).coords
+            # No distance changes by more than the longest move of a centre, so neither does the cut.
+            reach, move = math.sqrt(min(cut.d2, farthest)), np.linalg.norm(means - coords, axis=1).max()
+            coords, window = means, (max(reach - move, 0.0) ** 2, (reach + move) ** 2)
+    labels = {"clust_id": F.expr(start.id_at("slot")), "is_outlier": cut.is_outlier()}
+    return _measured(points, coords).withColumns(labels).drop("run", "slot", "d2")
+
+
+def _measured(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    return with_nearest(for_each_run(points, 1), {0: centres})
+
+
+def _trim(measured: DataFrame, n_outliers: int, low: float, high: float) -> tuple[_Cut, pa.Table, np.ndarray]:
+    """Find the exact cut without sorting, by zooming a histogram in on the bin that it runs through.
+
+    Returns the cut, totals per cluster and bin, and which of those rows lie inside the cut.
+    """
+    while True:
+        scale = _BINS / (high - low) if high > low else 0.0
+        place = f"floor((d2 - {pick([low], 'run')}) * {pick([scale], 'run')})"
+        bins = _totals(measured, F.expr(f"least(greatest({place}, -1), {_BINS})"))
+        if not n_outliers:
+            return _Cut(), bins, np.ones(bins.num_rows, dtype=bool)
+        bin_of_row, n = bins["bin"].to_numpy(), bins["n"].to_numpy()
+        last_bin = bin_of_row[::-1][n[::-1].cumsum().searchsorted(n_outliers)]
+        in_last, n_beyond = bin_of_row == last_bin, n[bin_of_row > last_bin].sum()
+        low, high = bins["least_d2"].to_numpy()[in_last].min(), bins["most_d2"].to_numpy()[in_last].max()
+        n_spared = int(n_beyond + n[in_last].sum() - n_outliers)
+        if not n_spared:
+            return _Cut(low), bins, bin_of_row < last_bin
+        if low == high:
+            tied = measured.where(F.col("d2") == float(low)).select("pk_col")
+            cut = _Cut(low, with_offset(tied, ["pk_col"]).where(F.col("offset") == n_spared).first().pk_col)
+            bins = _totals(measured, cut.is_outlier().cast("bigint"))
+            return cut, bins, bins["bin"].to_numpy() == 0
+
+
+def _totals(measured: DataFrame, place: Column) -> pa.Table:
+    means = (f"{steady_mean(name)} AS {name}" for name in XY)
+    totals = exprs("count(*) AS n", "min(d2) AS least_d2", "max(d2) AS most_d2", "bit_xor(xxhash64(pk_col)) AS keys", *means)
+    return sorted_by(measured.groupBy(place.alias("bin"), "slot").agg(*totals).toArrow(), ["bin", "slot"])
+
+
+def _fingerprints(bins: pa.Table, is_kept: np.ndarray, k: int) -> np.ndarray:
+    """A hash of the keys that each cluster keeps and of those that it marks; it changes if any point does."""
+    marks = np.zeros((k, 2), dtype=np.int64)
+    np.bitwise_xor.at(marks, (bins["slot"].to_numpy(), is_kept.astype(np.int64)), bins["keys"].to_numpy())
+    return marks

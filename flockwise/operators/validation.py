@@ -1,0 +1,70 @@
+"""Checks that a clustering holds beyond the rows that it was fitted on."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from itertools import batched
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import CENTRE_XY, XY
+from flockwise.functions.numeric import exprs
+from flockwise.kernels.lloyd import Run
+from flockwise.operators.assign import assign_nearest
+from flockwise.operators.centres import Centres
+from flockwise.operators.comparing import overlaps
+from flockwise.operators.iterate import run_to_end
+from flockwise.plans.bounded import small_table
+from flockwise.plans.storage import cached
+
+_PERIODS_PER_WAVE = 64
+
+
+def cluster_stability(points: DataFrame, centres: DataFrame | Centres, period: str) -> DataFrame:
+    """Refit on each period alone, and measure how much of each cluster of the overall fit survives.
+
+    All fits start from ``centres`` and then label all points. Returns one row per period and cluster:
+    ``n_both`` and ``n_either`` count the points that both fits, or at least one, put there, and ``jaccard``
+    is their ratio.
+    """
+    spark, start = points.sparkSession, Centres.of(centres)
+    numbering_layout = points.selectExpr(period, "0 AS own_run").schema
+    overall, results = Run(start.coords), []
+    with cached(points, period, *XY) as rows:
+        periods = rows.select(period).dropna().distinct().toLocalIterator() if len(start) else ()
+        for wave in batched(periods, _PERIODS_PER_WAVE):
+            runs = {no: Run(start.coords) for no in range(1, len(wave) + 1)}
+            numbering = [{period: value, "own_run": no} for no, (value,) in zip(runs, wave, strict=True)]
+            numbered = rows.join(F.broadcast(small_table(spark, numbering, numbering_layout)), period, "left")
+            in_runs = numbered.selectExpr(*XY, "explode(array(0, own_run)) AS run").where("run IS NOT NULL")
+            run_to_end(in_runs, {0: overall, **runs})
+            shared = overlaps(rows, overall.centres, [run.centres for run in runs.values()])
+            for (value,), counts in zip(wave, shared, strict=True):
+                both = counts.diagonal()
+                either = counts.sum(axis=0) + counts.sum(axis=1) - both
+                results += (
+                    {period: value, "clust_id": label, "n_both": n_both, "n_either": n_either}
+                    for label, n_both, n_either in zip(start.ids, both, either, strict=True)
+                )
+    layout = points.selectExpr(period, "0 AS clust_id", "0L AS n_both", "0L AS n_either").schema
+    return small_table(spark, results, layout).selectExpr("*", "try_divide(n_both, n_either) AS jaccard")
+
+
+def hold_out_latest(points: DataFrame, time: str, span: timedelta) -> DataFrame:
+    """Add ``is_test``: whether the row is less than ``span`` older than the latest one."""
+    micros = F.unix_micros(time)
+    latest = points.agg(F.max(micros)).first()[0] or 0
+    return points.withColumn("is_test", micros > latest - span // timedelta(microseconds=1))
+
+
+def holdout_error(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Per centre of ``model``: the count and mean squared distance of its training and its test points."""
+    measures = exprs(
+        "count_if(NOT is_test) AS n_train",
+        "avg(dist * dist) FILTER (WHERE NOT is_test) AS mse_train",
+        "count_if(is_test) AS n_test",
+        "avg(dist * dist) FILTER (WHERE is_test) AS mse_test",
+    )
+    errors = assign_nearest(points, model).groupBy("clust_id").agg(*measures)
+    return model.select("clust_id", *CENTRE_XY).join(errors, "clust_id", "left").fillna(0, ["n_train", "n_test"])
