@@ -19,6 +19,7 @@ from flockwise.operators.comparing import align_cluster_ids, centre_drift, clust
 from flockwise.operators.describing import (
     cluster_outliers,
     cluster_profiles,
+    explained_variance,
     learn_cluster_names,
     name_clusters,
     radius_quantiles,
@@ -42,6 +43,7 @@ from flockwise.operators.quality import label_agreement, silhouette_squared, val
 from flockwise.operators.quick_fit import fit_features, quick_fit, spread_start_centres
 from flockwise.operators.restarts import best_of_restarts, consensus_clusters
 from flockwise.operators.silhouette import (
+    cluster_distances,
     cluster_medoids,
     cohesion,
     neighbor_cluster,
@@ -103,6 +105,7 @@ __all__ = [
     "choose_k_by_silhouette",
     "choose_k_per_group",
     "cluster_and_score",
+    "cluster_distances",
     "cluster_hierarchy",
     "cluster_medoids",
     "cluster_migration",
@@ -122,6 +125,7 @@ __all__ = [
     "density_grid",
     "elbow_curve",
     "empty_clusters",
+    "explained_variance",
     "fit_features",
     "gap_statistic",
     "generate_points",

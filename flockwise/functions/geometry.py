@@ -15,7 +15,7 @@ def fields(struct: str, names: Sequence[str]) -> list[str]:
 
 def squared_distance(one: Sequence[str], other: Sequence[str]) -> str:
     """The squared Euclidean distance between two lists of coordinates."""
-    return "(" + " + ".join(f"pow({a} - {b}, 2D)" for a, b in zip(one, other, strict=True)) + ")"
+    return "(" + " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(one, other, strict=True)) + ")"
 
 
 def distance(one: Sequence[str], other: Sequence[str]) -> str:

@@ -32,6 +32,11 @@ def pick(values: Iterable[float], index: str) -> str:
     return f"array({', '.join(map(literal, values))})[{index}]"
 
 
+def computed_once(value: str) -> str:
+    """``value`` behind a generator, which keeps Spark from copying a long expression into later filters."""
+    return f"explode(array({value}))"
+
+
 def finite(*values: str) -> str:
     """True if no value is NaN or infinite, null if one is null. Parquet scans can push it down."""
     largest = literal(sys.float_info.max)

@@ -38,7 +38,7 @@ def demo_install_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install a demonstration table as large as ``labelled_points`` in a new namespace, cluster it and score it."""
     namespace = fresh_namespace(spark, "demo")
     scale = math.ceil(read_table(spark, data_dir, "labelled_points").count() / DEMO_ROWS)
-    demo = spark.table(fw.install_demo(spark, namespace, scale))
+    demo = fw.install_demo(spark, namespace, scale)
     labelled, score = fw.cluster_and_score(demo, "id", "x_val", "y_val", 3, table_in(namespace, "demo_clusters"))
     return _with_score(labelled, score.select("silhouette"))
 
@@ -74,7 +74,7 @@ def sheet_import_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     points, quarantine, clusters = (table_in(namespace, name) for name in ("points", "rejected_lines", "clusters"))
     fw.write_exports(read_table(spark, data_dir, "sheet_lines"), folder)
     fw.import_sheets(fw.read_exports(spark, folder), points, quarantine)
-    fw.cluster_table(spark.table(points), "id", "x_val", "y_val", 3, clusters)
+    fw.cluster_table(points, "id", "x_val", "y_val", 3, clusters)
     return spark.table(clusters)
 
 
@@ -137,8 +137,13 @@ def learn_cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("person_id", "clust_id", "given_name", "learned_name", "confidence")
 
 
+def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster people into six groups by their traits, and show how much of each other measure the groups explain."""
+    return fw.explained_variance(_fit_traits(spark, data_dir, 6).labelled, inputs.PERSONAL_MEASURES)
+
+
 def _fit_traits(spark: SparkSession, data_dir: str, k: int) -> fw.Fit:
-    people = read_table(spark, data_dir, "people").selectExpr("person_id", "person_id AS pk_col", "known_group", "traits")
+    people = read_table(spark, data_dir, "people").selectExpr("*", "person_id AS pk_col")
     n_traits = 8
     return fw.fit_features(*fw.unpack_vectors(fw.complete_vectors(people, "traits", n_traits), n_traits), k)
 

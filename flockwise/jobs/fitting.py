@@ -20,7 +20,8 @@ def kmeans_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow k-means on all sightings from the current centres: moves, empty clusters and error at every step."""
-    return fw.kmeans(inputs.sightings(spark, data_dir), init=inputs.centre_set(spark, data_dir, "current")).trace
+    centres = inputs.centre_set(spark, data_dir, "current")
+    return fw.kmeans(inputs.sightings(spark, data_dir), init=centres, count_moves=True).trace
 
 
 def kmeans_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from flockwise.functions.geometry import XY
 from flockwise.operators.points import usable
 from flockwise.sources.dataset import read_table
 
+PERSONAL_MEASURES = ("age", "height_cm", "weight_kg", "daily_steps")
+
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``points`` with finite coordinates. Its primary key becomes ``pk_col``."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import flockwise as fw
+from flockwise.jobs import inputs
 from flockwise.sources.catalog import fresh_namespace, fresh_table, save_table, table_in
 from flockwise.sources.dataset import read_table
 
@@ -39,4 +40,4 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each measure of ``people``, the rows that a clustering would lose and the scale of the rest."""
-    return fw.profile_columns(read_table(spark, data_dir, "people"), ["age", "height_cm", "weight_kg", "daily_steps"])
+    return fw.profile_columns(read_table(spark, data_dir, "people"), inputs.PERSONAL_MEASURES)

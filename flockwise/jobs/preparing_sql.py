@@ -6,7 +6,7 @@ _CELL = '("(?:[^"]|"")*"|[^",]*)'
 SHEET_IMPORT = f"""
 WITH cut AS (
     SELECT file_name, line_no, regexp_extract(raw_line, '^{_CELL},{_CELL},{_CELL},{_CELL}$', ['i', 'x', 'y']) AS raw,
-        [trim(regexp_replace(cell, '^"(.*)"$', '\\1'), ' ') FOR cell IN [raw.i, raw.x, raw.y]] AS cells
+        [trim(regexp_replace(cell, '^"(.*)"$', '\\1'), ' ') FOR cell IN [raw['i'], raw['x'], raw['y']]] AS cells
     FROM sheet_lines WHERE line_no != 1
 ), typed AS (
     SELECT file_name, line_no, try_cast(cells[1] AS BIGINT) AS id,

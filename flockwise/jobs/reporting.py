@@ -57,6 +57,11 @@ def cluster_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.cluster_medoids(inputs.labelled_points(spark, data_dir))
 
 
+def cluster_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart every two hand-labelled clusters lie on average, to find those that should be merged."""
+    return fw.cluster_distances(inputs.labelled_points(spark, data_dir))
+
+
 def cluster_radius_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radii around each current centre that hold half, 90% and 99% of its sightings."""
     centres = inputs.centre_set(spark, data_dir, "current")

@@ -57,3 +57,11 @@ WITH best AS (
 SELECT clust_id, pk_col, x_val, y_val, mean_dist, other_n AS n FROM best
 QUALIFY pk_col = min(pk_col) OVER (PARTITION BY clust_id)
 """
+
+CLUSTER_DISTANCES = f"""
+WITH means AS (SELECT clust_id, other_clust_id, avg(mean_dist) AS mean_dist FROM ({mean_distances()}) GROUP BY ALL),
+own AS (FROM means WHERE clust_id = other_clust_id)
+SELECT m.*, if(m.mean_dist = 0, 1, (a.mean_dist + b.mean_dist) / 2 / m.mean_dist) AS overlap
+FROM means m JOIN own a ON a.clust_id = m.clust_id JOIN own b ON b.clust_id = m.other_clust_id
+WHERE m.clust_id < m.other_clust_id
+"""

@@ -20,6 +20,11 @@ def places(table: pa.Table) -> np.ndarray:
     return table["x_val"].to_numpy() + 1j * table["y_val"].to_numpy()
 
 
+def counts(table: pa.Table) -> np.ndarray:
+    """How many points each row stands for: its ``n``, or 1 if there is no such column."""
+    return table["n"].to_numpy().astype(float) if "n" in table.column_names else np.ones(table.num_rows)
+
+
 def sorted_by(table: pa.Table, columns: Sequence[str]) -> pa.Table:
     """Sort a block, so that what is computed from it does not depend on how its rows arrived."""
     return table.sort_by([(name, "ascending") for name in columns])
@@ -27,7 +32,7 @@ def sorted_by(table: pa.Table, columns: Sequence[str]) -> pa.Table:
 
 def encode(labels: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct labels from 0. Returns each row's number and the label of each number."""
-    encoded = labels.combine_chunks().dictionary_encode()
+    encoded = labels.combine_chunks().dictionary_encode(null_encoding="encode")
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
@@ -42,3 +47,24 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
             held, count = [], 0
     if count:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Gather batches that are sorted by ``keys`` into tables that split no group, each with its groups' sizes."""
+    rest = None
+    for block in in_blocks(batches, rows):
+        block = block if rest is None else pa.concat_tables([rest, block]).combine_chunks()
+        is_first = np.any([np.diff(encode(block[key])[0], prepend=-1) != 0 for key in keys], axis=0)
+        starts = np.flatnonzero(is_first)
+        if len(starts) > 1:
+            yield block[: starts[-1]], np.diff(starts)
+        rest = block[starts[-1] :]
+    if rest is not None:
+        yield rest, np.array([rest.num_rows])
+
+
+def first_rows(block: pa.Table, sizes: np.ndarray) -> pa.Table:
+    """The first row of every group of a block."""
+    return block.take(sizes.cumsum() - sizes)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from flockwise.functions.geometry import XY
-from flockwise.kernels.batches import coordinates
+from flockwise.kernels.batches import coordinates, counts
 
 
 @dataclass
@@ -28,7 +28,7 @@ class Cloud:
     @classmethod
     def of(cls, table: pa.Table, features: Sequence[str] = XY) -> Cloud:
         """Read a block. Without an ``n`` column each row counts once."""
-        n = table["n"].to_numpy().astype(float) if "n" in table.column_names else np.ones(table.num_rows)
+        n = counts(table)
         return cls(coordinates(table, features), n, n, np.zeros(table.num_rows))
 
     def __len__(self) -> int:
@@ -51,7 +51,8 @@ class Cloud:
             shift = np.bincount(slots, self.weight * offsets, k) / divisor
             means[:, axis] += shift
             error = error + self.weight * np.square(offsets - shift[slots])
-        return Cloud(means, np.bincount(slots, self.n, k), weight, np.bincount(slots, error, k))
+        n = weight if self.n is self.weight else np.bincount(slots, self.n, k)
+        return Cloud(means, n, weight, np.bincount(slots, error, k))
 
     def coarsen(self, limit: int) -> Cloud:
         """At most ``limit`` points, found by cutting the parts with the most scatter in two, over and over."""

@@ -1,6 +1,6 @@
 """Sums of Euclidean distances between blocks of points in the plane, without visiting every pair.
 
-Points are complex numbers. Both methods take targets and a list of weighted clusters, and return one
+Points are complex numbers. The two main methods take targets and a list of weighted clusters, and return one
 row per cluster with every target's weighted sum of distances to it.
 """
 
@@ -20,7 +20,6 @@ NODES = (_LINE[:, None] + 1j * _LINE).ravel()
 
 _DIRECTIONS = 24
 _PAIRS_AT_ONCE = 32_768
-_SOURCES_AT_ONCE = 4_096
 
 
 class Members(NamedTuple):
@@ -49,21 +48,19 @@ def exact_sums(targets: np.ndarray, clusters: Sequence[Members]) -> np.ndarray:
     while pending:
         rows, sources, weights = pending.pop()
         block = targets[rows]
-        if min(len(rows), len(sources)) <= len(NODES):
-            sums[rows] += _near_sums(block, sources, weights)
-            continue
         low, high = complex(block.real.min(), block.imag.min()), complex(block.real.max(), block.imag.max())
         middle, half = (low + high) / 2, (high - low) / 2
         lower = block.real < middle.real if half.real >= half.imag else block.imag < middle.imag
+        if min(len(rows), len(sources)) <= len(NODES) or not lower.any():
+            inside, (outside, outside_weights) = _split_at(sources, weights, middle, 1.125 * abs(half))
+            sums[rows] += direct_sums(block, *inside) + _far_sums(block - middle, outside - middle, outside_weights)
+            continue
         radius = max(half.real, half.imag)
-        is_far = np.abs(sources - middle) > 3 * radius
-        far, near = np.flatnonzero(is_far), np.flatnonzero(~is_far)
-        if not lower.any():
-            lower[::2] = True
-        elif len(far) > len(NODES):
-            at_nodes = _far_sums(NODES * radius, sources[far] - middle, weights.take(far, axis=0))
+        near, (far, far_weights) = _split_at(sources, weights, middle, 3 * radius)
+        if len(far) > len(NODES):
+            at_nodes = _far_sums(NODES * radius, far - middle, far_weights)
             sums[rows] += _interpolate(at_nodes, (block - middle) / radius)
-            sources, weights = sources[near], weights.take(near, axis=0)
+            sources, weights = near
         pending += [(rows[lower], sources, weights), (rows[~lower], sources, weights)]
     return sums.T
 
@@ -75,7 +72,7 @@ def rough_sums(targets: np.ndarray, clusters: Sequence[Members]) -> np.ndarray:
     one direction a sum of distances follows from running totals.
     """
     if sum(len(cluster.points) for cluster in clusters) <= 48 * _DIRECTIONS:
-        return _near_sums(targets, *_stacked(clusters)).T
+        return direct_sums(targets, *_stacked(clusters)).T
     sums = np.zeros((len(clusters), len(targets)))
     for turn in np.exp(1j * np.pi * (np.arange(_DIRECTIONS) + 0.25) / _DIRECTIONS):
         spots = _shadows(targets, turn)
@@ -87,6 +84,29 @@ def rough_sums(targets: np.ndarray, clusters: Sequence[Members]) -> np.ndarray:
     return sums * (np.pi / 2 / _DIRECTIONS)
 
 
+def direct_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For few targets or few sources: one row per target, with a sum for each column of ``weights``."""
+    sums = np.zeros((len(targets), weights.shape[1]))
+    for rows, columns in _slabs(len(targets), len(sources)):
+        sums[rows] += np.abs(targets[rows, None] - sources[columns]) @ weights[columns]
+    return sums
+
+
+def vector_sums(targets: np.ndarray, cluster: Members) -> np.ndarray:
+    """Sums for points with many features, one per row, by matrix products."""
+    sums, sources = np.zeros(len(targets)), cluster.points
+    target_lengths, source_lengths = np.square(targets).sum(axis=1), np.square(sources).sum(axis=1)
+    left = np.column_stack([-2 * targets, target_lengths, np.ones(len(targets))])
+    right = np.vstack([sources.T, np.ones(len(sources)), source_lengths])
+    for rows, columns in _slabs(len(targets), len(sources), width=256):
+        d2 = left[rows] @ right[:, columns]
+        # The expanded square cancels for vectors that nearly coincide, so those are measured directly.
+        close = np.divmod(np.flatnonzero(d2 < 1e-4 * source_lengths[columns]), d2.shape[1])
+        d2[close] = np.square(targets[rows][close[0]] - sources[columns][close[1]]).sum(axis=1)
+        sums[rows] += np.sqrt(d2, out=d2) @ cluster.weights[columns]
+    return sums
+
+
 def node_weights(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weights on ``NODES`` that look, from afar, like the weighted ``points`` of the square from -1 to 1."""
     return ((_basis(points.real).T * weights) @ _basis(points.imag)).ravel()
@@ -99,29 +119,30 @@ def _stacked(clusters: Sequence[Members]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([cluster.points for cluster in clusters]), weights
 
 
-def _near_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(targets), weights.shape[1]))
-    for rows, columns in _slabs(len(targets), len(sources)):
-        sums[rows] += np.abs(targets[rows, None] - sources[columns]) @ weights[columns]
-    return sums
+def _split_at(sources: np.ndarray, weights: np.ndarray, middle: complex, radius: float) -> list[Members]:
+    """The sources inside a circle, and those outside."""
+    is_outside = np.abs(sources - middle) > radius
+    sides = np.flatnonzero(~is_outside), np.flatnonzero(is_outside)
+    return [Members(sources[rows], weights.take(rows, axis=0)) for rows in sides]
 
 
-def _far_sums(nodes: np.ndarray, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _far_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
     # Expanding the square turns it into a matrix product, and loses nothing while the two sides are apart.
-    left = np.column_stack([-2 * nodes.real, -2 * nodes.imag, np.abs(nodes) ** 2, np.ones(len(nodes))])
+    left = np.column_stack([-2 * targets.real, -2 * targets.imag, np.abs(targets) ** 2, np.ones(len(targets))])
     right = np.array([sources.real, sources.imag, np.ones(len(sources)), np.abs(sources) ** 2])
-    sums = np.zeros((len(nodes), weights.shape[1]))
-    for rows, columns in _slabs(len(nodes), len(sources)):
+    sums = np.zeros((len(targets), weights.shape[1]))
+    for rows, columns in _slabs(len(targets), len(sources)):
         d2 = left[rows] @ right[:, columns]
         sums[rows] += np.sqrt(d2, out=d2) @ weights[columns]
     return sums
 
 
-def _slabs(n_targets: int, n_sources: int) -> Iterator[tuple[slice, slice]]:
-    for start in range(0, n_sources, _SOURCES_AT_ONCE):
-        height = _PAIRS_AT_ONCE // min(n_sources - start, _SOURCES_AT_ONCE)
+def _slabs(n_targets: int, n_sources: int, width: int = 4_096) -> Iterator[tuple[slice, slice]]:
+    """Cut a table of distances into pieces that fit the processor's cache."""
+    for start in range(0, n_sources, width):
+        height = _PAIRS_AT_ONCE // min(n_sources - start, width)
         for first in range(0, n_targets, height):
-            yield slice(first, first + height), slice(start, start + _SOURCES_AT_ONCE)
+            yield slice(first, first + height), slice(start, start + width)
 
 
 def _basis(values: np.ndarray) -> np.ndarray:

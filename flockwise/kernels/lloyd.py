@@ -11,6 +11,8 @@ from flockwise.kernels.nearest import nearest
 
 RUNNING, CONVERGED, EMPTY_CLUSTER, MAX_ITER = "running", "converged", "empty_cluster", "max_iter"
 
+_ROUNDING = 1e-13
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -24,12 +26,14 @@ class Rules:
         look_ahead: apply ``tolerance`` to a whole further step from the clusters' means instead. That
             is the right test when the labels are the result, not the centres.
         max_iter: the most steps to take.
+        count_moves: count the points that every step moves, which makes a scan nearly twice as costly.
     """
 
     on_empty: str = "keep"
     tolerance: float = 0.0
     look_ahead: bool = False
     max_iter: int | None = None
+    count_moves: bool = False
 
     def __post_init__(self) -> None:
         if self.on_empty not in ("keep", "refill", "stop"):
@@ -47,14 +51,21 @@ class Step:
     clusters: Cloud
     n_moved: int | None
 
+    def leaves_centres_in_place(self) -> bool:
+        """Whether the new means equal the centres, up to the rounding of sums that were grouped differently."""
+        radii = np.sqrt(self.sse / np.where(self.clusters.weight > 0, self.clusters.weight, 1.0))
+        scale = np.abs(self.centres) + np.nan_to_num(radii, posinf=0)[:, None]
+        return bool((np.abs(self.clusters.coords - self.centres) <= _ROUNDING * scale).all())
+
 
 @dataclass
 class Run:
-    """A fit in progress. ``previous`` holds the centres that gave the points their current labels."""
+    """A fit in progress. The centres ``previous`` gave the points their labels, making clusters of ``sizes``."""
 
     centres: np.ndarray
     rules: Rules = Rules()
     previous: np.ndarray | None = None
+    sizes: np.ndarray | None = None
     n_steps: int = 0
     status: str = RUNNING
     wants_refill: bool = False
@@ -76,11 +87,15 @@ class Run:
         return clusters
 
     def record(self, cloud: Cloud, slots: np.ndarray, d2: np.ndarray, n_moved: int | None) -> None:
-        """Take one step, given every point's nearest current centre and squared distance to it."""
+        """Take one step, given each point's nearest centre, its squared distance, and the moves if they were counted."""
         clusters = cloud.merge(slots, self.centres)
         sse = np.bincount(slots, cloud.scatter + cloud.weight * d2, len(self.centres))
-        self.steps.append(Step(self.centres, sse, clusters, n_moved))
-        self.previous, self.centres, self.n_steps = self.centres, clusters.coords, self.n_steps + 1
+        step = Step(self.centres, sse, clusters, n_moved)
+        if n_moved is None and np.array_equal(clusters.n, self.sizes) and step.leaves_centres_in_place():
+            step.n_moved = 0
+        self.steps.append(step)
+        self.previous, self.centres, self.sizes = self.centres, clusters.coords, clusters.n
+        self.n_steps += 1
         if self.rules.on_empty == "keep" or clusters.n.all():
             self._judge(may_converge=True)
         elif self.rules.on_empty == "stop":
@@ -127,11 +142,8 @@ class Run:
         step = self.last
         if step.n_moved == 0 or not self.rules.tolerance:
             return step.n_moved == 0
-        shift = step.clusters.coords - step.centres
-        if (np.abs(shift) <= 4 * np.spacing(np.abs(step.centres))).all():
-            return True
-        gain = step.clusters.weight @ np.square(shift).sum(axis=1)
-        return not self.rules.look_ahead and gain <= self.rules.tolerance * step.sse.sum()
+        gain = step.clusters.weight @ np.square(step.clusters.coords - step.centres).sum(axis=1)
+        return gain <= (0 if self.rules.look_ahead else self.rules.tolerance * step.sse.sum())
 
     def _last_step_was_needless(self) -> bool:
         if not self.rules.look_ahead or len(self.steps) < 2:

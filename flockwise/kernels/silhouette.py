@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from flockwise.kernels.distance_sums import Members, rough_sums, split_by_label
+from flockwise.kernels.distance_sums import Members, direct_sums, rough_sums, split_by_label
+from flockwise.kernels.many_fits import Groups
 
 Method = Callable[[np.ndarray, Sequence[Members]], np.ndarray]
 
 _CLUSTERS_AT_ONCE = 32
+_MOST_POINTS_MEASURED_DIRECTLY = 2_048
 
 
 def sums_per_cluster(targets: np.ndarray, clusters: Sequence[Members], method: Method) -> Iterator[np.ndarray]:
@@ -29,9 +31,26 @@ def own_and_next(targets: np.ndarray, labels: np.ndarray, clusters: Sequence[Mem
     return own, other
 
 
-def mean_silhouette(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> float | None:
-    """Estimate the weighted mean silhouette, for labels numbered from 0. ``None`` for a single cluster."""
-    if not labels.any():
-        return None
-    a, b = own_and_next(points, labels, split_by_label(points, weights, labels))
-    return float(weights @ ((b - a) / np.where(a == b, 1.0, np.maximum(a, b))) / weights.sum())
+def mean_silhouettes(groups: Groups, labellings: np.ndarray) -> np.ndarray:
+    """Estimate every group's mean silhouette under each row of labels; NaN where it has a single cluster.
+
+    Within a group, labels are numbered from 0 without gaps.
+    """
+    points, (a, b) = groups.x + 1j * groups.y, np.zeros((2, *labellings.shape))
+    for rows in map(groups.rows_of, range(len(groups))):
+        a[:, rows], b[:, rows] = _within_group(points[rows], groups.n[rows], labellings[:, rows])
+    b[np.isinf(b)] = np.nan
+    scores = (b - a) / np.where(a == b, 1.0, np.maximum(a, b))
+    return np.array([groups.total(groups.n * row) for row in scores]) / groups.total(groups.n)
+
+
+def _within_group(points: np.ndarray, weights: np.ndarray, labellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if len(points) > _MOST_POINTS_MEASURED_DIRECTLY:
+        found = [own_and_next(points, labels, split_by_label(points, weights, labels)) for labels in labellings]
+        return tuple(np.swapaxes(found, 0, 1))
+    is_member = labellings[:, None, :] == np.arange(labellings.max() + 1)[:, None]
+    loads = is_member * weights
+    sizes = loads.sum(axis=2, keepdims=True)
+    sums = direct_sums(points, points, loads.reshape(-1, len(points)).T).T.reshape(loads.shape)
+    means = np.divide(sums, sizes, out=np.full(sums.shape, np.inf), where=sizes > 0)
+    return np.where(is_member, means, 0).sum(axis=1), np.where(is_member, np.inf, means).min(axis=1)

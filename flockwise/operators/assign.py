@@ -1,4 +1,4 @@
-"""Labelling points with given centres. Every function here also accepts a stream of points."""
+"""Labelling points with given centres. The points may be a stream, as long as the centres can be broadcast."""
 
 from __future__ import annotations
 
@@ -29,14 +29,15 @@ def assign_nearest(points: DataFrame, centres: DataFrame | Centres, features: Se
     except TooManyCentresError:
         return _assign_in_turns(points, centres, features)
     ranked = with_nearest(points if len(held) else points.where("false"), held.coords, features)
-    return ranked.selectExpr("*", f"{held.id_at('slot')} AS clust_id", "sqrt(d2) AS dist").drop("slot", "d2")
+    return ranked.selectExpr("*", f"{held.id_at('_slot')} AS clust_id", "sqrt(_d2) AS dist").drop("_slot", "_d2")
 
 
 def label_usable(rows: DataFrame, centres: Centres) -> DataFrame:
     """Like :func:`assign_nearest`, but every row is kept: one that cannot be labelled gets nulls."""
     can_label = finite(*XY) if len(centres) else "false"
-    labels = [f"if({can_label}, {centres.id_at('slot')}, NULL) AS clust_id", f"if({can_label}, sqrt(d2), NULL) AS dist"]
-    return with_nearest(rows.drop("clust_id", "dist"), centres.coords).selectExpr("*", *labels).drop("slot", "d2")
+    found = {"clust_id": centres.id_at("_slot"), "dist": "sqrt(_d2)"}
+    labels = (f"if({can_label}, {value}, NULL) AS {name}" for name, value in found.items())
+    return with_nearest(rows.drop("clust_id", "dist"), centres.coords).selectExpr("*", *labels).drop("_slot", "_d2")
 
 
 def borderline_points(points: DataFrame, centres: DataFrame | Centres, ratio: float = 0.9) -> DataFrame:
@@ -47,9 +48,9 @@ def borderline_points(points: DataFrame, centres: DataFrame | Centres, ratio: fl
     held = Centres.of(centres)
     points = points.drop("clust_id", "dist")
     ranked = with_nearest(points if len(held) > 1 else points.where("false"), held.coords, runner_up=True)
-    first = [f"{held.id_at('slot')} AS clust_id", "sqrt(d2) AS dist"]
-    second = [f"{held.id_at('other_slot')} AS other_clust_id", "sqrt(other_d2) AS other_dist"]
-    both = ranked.selectExpr("*", *first, *second).drop("slot", "d2", "other_slot", "other_d2")
+    first = [f"{held.id_at('_slot')} AS clust_id", "sqrt(_d2) AS dist"]
+    second = [f"{held.id_at('_other_slot')} AS other_clust_id", "sqrt(_other_d2) AS other_dist"]
+    both = ranked.selectExpr("*", *first, *second).drop("_slot", "_d2", "_other_slot", "_other_d2")
     return both.where(F.col("dist") >= ratio * F.col("other_dist"))
 
 
@@ -61,6 +62,7 @@ def _assign_in_turns(points: DataFrame, centres: DataFrame, features: Sequence[s
     for turn in range(math.ceil(numbered.count() / limit)):
         held = Centres.of(numbered.where(f"offset DIV {limit} = {turn}"), features)
         if len(held):
-            better = F.expr(f"least(_best, struct(d2, {held.id_at('slot')} AS clust_id))")
-            best = materialize(with_nearest(best, held.coords, features).withColumn("_best", better).drop("slot", "d2"))
+            better = F.expr(f"least(_best, struct(_d2 AS d2, {held.id_at('_slot')} AS clust_id))")
+            compared = with_nearest(best, held.coords, features).withColumn("_best", better)
+            best = materialize(compared.drop("_slot", "_d2"))
     return best.selectExpr("*", "_best.clust_id", "sqrt(_best.d2) AS dist").drop("_best")

@@ -70,10 +70,10 @@ def choose_k_by_silhouette(
     swept = sweep(points, [k for k in ks if k > 1], seed)
     fits, scores = swept.fits, {}
     if fits:
-        per_k = swept.cells.withColumn("run", F.explode(F.lit(list(fits))))
+        per_k = swept.cells.withColumn("_run", F.explode(F.lit(list(fits))))
         labelled = with_nearest(per_k, {k: fit.model.coords for k, fit in fits.items()})
-        scored = score_blocks(labelled.withColumnRenamed("slot", "clust_id"), "run")
-        scores = dict(scored.select("run", "silhouette").collect())
+        scored = score_blocks(labelled.withColumnRenamed("_slot", "clust_id"), "_run")
+        scores = dict(scored.select("_run", "silhouette").collect())
     best = max(fits, key=scores.get, default=None)
     rows = (
         {**centre, "k": k, "silhouette": scores[k], "is_best": k == best}
@@ -114,11 +114,11 @@ def _baseline_errors(points: DataFrame, ks: Sequence[int], n_baselines: int, see
     """Per k, the mean and deviation of the log error over uniform copies of the table."""
     ranges = points.agg(*exprs(*(f"array(min({name}), max({name}) - min({name}))" for name in XY))).first()
     draws = for_each_run(points, n_baselines).selectExpr(
-        "run", *(f"{uniform(seed, f'baseline {name}', 'pk_col', 'run')} AS {name}" for name in XY)
+        "_run", *(f"{uniform(seed, f'baseline {name}', 'pk_col', '_run')} AS {name}" for name in XY)
     )
     placed = [f"({literal(low)} + {name} * {literal(width)})" for name, (low, width) in zip(XY, ranges, strict=True)]
     means = (f"{steady_mean(value)} AS {name}" for value, name in zip(placed, XY, strict=True))
-    cells = draws.groupBy("run", *exprs(*(f"floor({name} * {_BASELINE_GRID}) AS {name}_cell" for name in XY))).agg(
+    cells = draws.groupBy("_run", *exprs(*(f"floor({name} * {_BASELINE_GRID}) AS {name}_cell" for name in XY))).agg(
         *exprs(*means, "count(*) AS n", f"count(*) * {variance(*placed)} AS scatter")
     )
 
@@ -129,5 +129,5 @@ def _baseline_errors(points: DataFrame, ks: Sequence[int], n_baselines: int, see
         errors = [inside_cells + (cloud.n @ nearest(cloud.coords, found[k])[1] if k in found else 0) for k in ks]
         return pa.table({"k": ks, "sse": errors})
 
-    errors = one_task_each(cells, "run").applyInArrow(fit, "k bigint, sse double")
+    errors = one_task_each(cells, "_run").applyInArrow(fit, "k bigint, sse double")
     return errors.groupBy("k").agg(*exprs("avg(ln(sse)) AS mean", "stddev_pop(ln(sse)) AS deviation"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,9 @@ from flockwise.kernels.batches import coordinates
 from flockwise.kernels.nearest import nearest
 from flockwise.operators.assign import assign_nearest
 from flockwise.operators.centres import Centres
-from flockwise.operators.groups import one_task_each
+from flockwise.operators.groups import map_groups
 from flockwise.operators.nearest import for_each_run, with_nearest
 from flockwise.operators.quality import cluster_moments
-from flockwise.plans.bounded import arrow_schema
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,18 +47,19 @@ def align_cluster_ids(old: DataFrame, new: DataFrame, group: str) -> DataFrame:
         side.where(finite(*CENTRE_XY)).selectExpr(group, "clust_id", *CENTRE_XY, f"{is_new} AS is_new")
         for side, is_new in ((old, False), (new, True))
     )
-    layout = new.selectExpr(group, "clust_id", "clust_id AS old_clust_id", "0D AS dist").schema.toNullable()
-    schema = arrow_schema(layout)
 
-    def pair(centres: pa.Table) -> pa.Table:
-        centres = centres.sort_by([("is_new", "ascending"), ("clust_id", "ascending")])
-        coords, n_old = coordinates(centres, CENTRE_XY), centres["is_new"].combine_chunks().false_count
-        partners, d2 = _closest_pairs(coords[:n_old], coords[n_old:])
-        old_ids = centres["clust_id"].take(pa.array(partners, mask=partners < 0))
-        own = centres[n_old:].select([group, "clust_id"]).columns
-        return pa.table([*own, old_ids, pa.array(np.sqrt(d2), mask=partners < 0)], schema=schema)
+    def pair(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        coords, is_new = coordinates(block, CENTRE_XY), block["is_new"].to_numpy()
+        partners = np.full(block.num_rows, -1)
+        for first, end in pairwise([0, *sizes.cumsum()]):
+            middle = end - np.count_nonzero(is_new[first:end])
+            _pair_closest(coords, np.arange(first, middle), np.arange(middle, end), partners)
+        old_ids = block["clust_id"].take(pa.array(partners, mask=partners < 0))
+        distances = pa.array(np.linalg.norm(coords - coords[partners], axis=1), mask=partners < 0)
+        yield block.append_column("old_clust_id", old_ids).append_column("dist", distances).filter(is_new)
 
-    return one_task_each(old.union(new), group).applyInArrow(pair, layout)
+    layout = new.selectExpr(group, "clust_id", "clust_id AS old_clust_id", "0D AS dist").schema
+    return map_groups(old.union(new), [group], ["is_new", "clust_id"], pair, layout)
 
 
 def cluster_migration(points: DataFrame, old: DataFrame | Centres, new: DataFrame | Centres) -> DataFrame:
@@ -90,21 +91,20 @@ def centre_drift(labelled: DataFrame, cluster: Sequence[str], period: str) -> Da
 
 def overlaps(points: DataFrame, centres: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
     """``counts[m, i, j]``: the points nearest to centre i, and to centre j of the m-th other set of equal size."""
-    labelled = with_nearest(points.select(*XY), centres).selectExpr(*XY, "slot AS own_slot")
+    labelled = with_nearest(points.select(*XY), centres).selectExpr(*XY, "_slot AS own_slot")
     labelled_twice = with_nearest(for_each_run(labelled, len(others)), dict(enumerate(others)))
-    *place, n = (column.to_numpy() for column in labelled_twice.groupBy("run", "own_slot", "slot").count().toArrow())
+    combinations = labelled_twice.groupBy("_run", "own_slot", "_slot").count().toArrow()
+    *place, n = (column.to_numpy() for column in combinations.columns)
     counts = np.zeros((len(others), len(centres), len(centres)), dtype=np.int64)
     counts[tuple(place)] = n
     return counts
 
 
-def _closest_pairs(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each new centre's partner, or -1. Two centres that are each other's nearest pair up in any greedy order."""
-    partners, d2 = np.full(len(new), -1), np.zeros(len(new))
-    free_old, free_new = np.arange(len(old)), np.arange(len(new))
-    while len(free_old) and len(free_new):
-        wish, wish_d2 = nearest(new[free_new], old[free_old])
-        is_mutual = nearest(old[free_old], new[free_new])[0][wish] == np.arange(len(free_new))
-        partners[free_new[is_mutual]], d2[free_new[is_mutual]] = free_old[wish[is_mutual]], wish_d2[is_mutual]
-        free_old, free_new = np.delete(free_old, wish[is_mutual]), free_new[~is_mutual]
-    return partners, d2
+def _pair_closest(coords: np.ndarray, old: np.ndarray, new: np.ndarray, partners: np.ndarray) -> None:
+    """Enter each new row's old partner. Two centres that are each other's nearest pair up in any greedy order."""
+    while len(old) and len(new):
+        wish = nearest(coords[new], coords[old])[0]
+        wish_back = nearest(coords[old], coords[new])[0]
+        is_mutual = wish_back[wish] == np.arange(len(new))
+        partners[new[is_mutual]] = old[wish[is_mutual]]
+        old, new = old[wish[wish_back] != np.arange(len(old))], new[~is_mutual]

@@ -22,9 +22,9 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.operators.nearest import with_nearest
 from flockwise.plans.bounded import collect_if_small
 
-# Margins are counted in bands of equal width on a log scale. The end bands take whatever lies beyond.
-_BAND_WIDTH = 0.5
-_LAST_BAND = 64
+# Margins are counted in bins of equal width on a log scale. The end bins take whatever lies beyond.
+_BIN_WIDTH = 0.5
+_LAST_BIN = 64
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,9 @@ class Margins:
     rows_below: np.ndarray
 
     @classmethod
-    def of(cls, bands: np.ndarray, n_rows: np.ndarray) -> Margins:
-        counts = np.bincount(bands + _LAST_BAND, n_rows, 2 * _LAST_BAND + 1)
-        upper_edges = np.exp(np.arange(-_LAST_BAND, _LAST_BAND + 1) * _BAND_WIDTH)
+    def of(cls, bins: np.ndarray, n_rows: np.ndarray) -> Margins:
+        counts = np.bincount(bins + _LAST_BIN, n_rows, 2 * _LAST_BIN + 1)
+        upper_edges = np.exp(np.arange(-_LAST_BIN, _LAST_BIN + 1) * _BIN_WIDTH)
         return cls(np.append(0.0, upper_edges), np.append(0.0, counts.cumsum()))
 
     @property
@@ -75,7 +75,7 @@ class Tally:
     cloud: Cloud
     slots: np.ndarray
     d2: np.ndarray
-    n_moved: int
+    n_moved: int | None
     margins: Margins
 
 
@@ -83,12 +83,12 @@ def collect_condensed(
     rows: DataFrame, reaches: Mapping[int, Reach], features: Sequence[str], max_contested: int
 ) -> dict[int, Tally] | None:
     """Run a pass and fetch its result, or ``None`` if the gaps left too many points contested."""
-    merged_at_most = (2 * _LAST_BAND + 1) * sum(len(reach.centres) for reach in reaches.values())
+    merged_at_most = (2 * _LAST_BIN + 1) * sum(len(reach.centres) for reach in reaches.values())
     table = collect_if_small(_merge(rows, reaches, features), merged_at_most + max_contested)
     if table is None:
         return None
-    table = sorted_by(table, ["run", *features, "slot", "band", "n"])
-    run_of_row = table["run"].to_numpy()
+    table = sorted_by(table, ["_run", *features, "_slot", "_bin", "_n"])
+    run_of_row = table["_run"].to_numpy()
     tallies = {}
     for no, reach in reaches.items():
         first, end = run_of_row.searchsorted([no, no + 1])
@@ -98,42 +98,46 @@ def collect_condensed(
 
 def condensed(rows: DataFrame, reaches: Mapping[int, Reach], features: Sequence[str]) -> DataFrame:
     """The result of a pass as a table of weighted points, for further passes to read instead of ``rows``."""
-    merged = _merge(rows, reaches, features).drop("slot")
+    merged = _merge(rows, reaches, features).drop("_slot")
     placed = with_nearest(merged, {no: reach.centres for no, reach in reaches.items()}, features)
-    return placed.selectExpr("run", *features, "n", "weight", "greatest(sse - weight * d2, 0D) AS scatter")
+    return placed.selectExpr("_run", *features, "_n", "_weight", "greatest(_sse - _weight * _d2, 0D) AS _scatter")
 
 
 def _merge(rows: DataFrame, reaches: Mapping[int, Reach], features: Sequence[str]) -> DataFrame:
-    """``rows`` has ``run`` and the features, and may have ``n``, ``weight``, ``scatter`` and ``old_slot``."""
-    has = set(rows.columns).__contains__
-    n, weight = "n" if has("n") else "1L", "weight" if has("weight") else None
-    error = ("scatter + " if has("scatter") else "") + ("weight * d2" if weight else "d2")
-    gap = pick((reaches[no].gap if no in reaches else 0.0 for no in range(max(reaches) + 1)), "run")
-    band = f"coalesce(ceil(ln(margin) / {_BAND_WIDTH}D), {-_LAST_BAND})"
+    """``rows`` has ``_run`` and the features, and may have ``_n``, ``_weight``, ``_scatter`` and ``_old_slot``."""
+    columns = rows.columns
+    n = "_n" if "_n" in columns else "1L"
+    weight = "_weight" if "_weight" in columns else None
+    error = ("_scatter + " if "_scatter" in columns else "") + ("_weight * _d2" if weight else "_d2")
+    gap = pick((reaches[no].gap if no in reaches else 0.0 for no in range(max(reaches) + 1)), "_run")
     keys = exprs(
-        "run",
-        "slot",
-        f"int(least(greatest({band}, {-_LAST_BAND}), {_LAST_BAND})) AS band",
-        "margin < gap AS contested",
-        *(f"if(margin < gap, {name}, 0D) AS at_{name}" for name in features),
+        "_run",
+        "_slot",
+        f"int(least(greatest(ceil(ln(_margin) / {_BIN_WIDTH}D), {-_LAST_BIN}), {_LAST_BIN})) AS _bin",
+        "_margin < _gap AS _is_contested",
+        *(f"if(_margin < _gap, {name}, 0D) AS _at_{name}" for name in features),
     )
     totals = exprs(
         *(f"{steady_mean(name, weight)} AS {name}" for name in features),
-        f"sum({n}) AS n",
-        f"{steady_sum(weight) if weight else 'double(count(*))'} AS weight",
-        f"{steady_sum(error)} AS sse",
-        f"sum(if(slot <=> old_slot, 0L, {n})) AS n_moved" if has("old_slot") else f"sum({n}) AS n_moved",
-        "count(*) AS n_rows",
+        f"sum({n}) AS _n",
+        f"{steady_sum(weight) if weight else 'double(count(*))'} AS _weight",
+        f"{steady_sum(error)} AS _sse",
+        "count(*) AS _n_rows",
+        *([f"sum(if(_slot <=> _old_slot, 0L, {n})) AS _n_moved"] if "_old_slot" in columns else []),
+    )
+    return (
+        with_nearest(rows, {no: reach.centres for no, reach in reaches.items()}, features, runner_up=True)
+        .selectExpr("*", "sqrt(_other_d2) - sqrt(_d2) AS _margin", f"{gap} AS _gap")
+        .groupBy(*keys)
+        .agg(*totals)
     )
-    ranked = with_nearest(rows, {no: reach.centres for no, reach in reaches.items()}, features, runner_up=True)
-    merged = ranked.selectExpr("*", "sqrt(other_d2) - sqrt(d2) AS margin", f"{gap} AS gap").groupBy(*keys).agg(*totals)
-    return merged.drop("contested", *(f"at_{name}" for name in features))
 
 
 def _tally(table: pa.Table, centres: np.ndarray, features: Sequence[str]) -> Tally:
-    slots, weight, sse, n = (table[name].to_numpy() for name in ("slot", "weight", "sse", "n"))
+    slots, weight, sse, n = (table[name].to_numpy() for name in ("_slot", "_weight", "_sse", "_n"))
     coords = coordinates(table, features)
     d2 = np.square(coords - centres[slots]).sum(axis=1)
     cloud = Cloud(coords, n.astype(float), weight, np.maximum(sse - weight * d2, 0))
-    margins = Margins.of(table["band"].to_numpy(), table["n_rows"].to_numpy())
-    return Tally(cloud, slots, d2, int(table["n_moved"].to_numpy().sum()), margins)
+    margins = Margins.of(table["_bin"].to_numpy(), table["_n_rows"].to_numpy())
+    n_moved = int(table["_n_moved"].to_numpy().sum()) if "_n_moved" in table.column_names else None
+    return Tally(cloud, slots, d2, n_moved, margins)

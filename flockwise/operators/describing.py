@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY, distance
-from flockwise.functions.numeric import exprs, literal
+from flockwise.functions.numeric import exprs, finite, literal, steady_mean, variance
+from flockwise.operators.points import column_of
 from flockwise.operators.quality import cluster_moments
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import materialize
@@ -62,6 +63,26 @@ def radius_quantiles(assigned: DataFrame, percents: Sequence[int] = (50, 90, 99)
     return assigned.groupBy("clust_id").agg(F.expr("count(*) AS n"), radii).selectExpr("clust_id", "n", *named)
 
 
+def explained_variance(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column with finite values: their count ``n``, and the ``share`` of their variance that lies between clusters.
+
+    The columns with the highest share are what sets the clusters apart. A constant column has a null share.
+    """
+    values = labelled.select("clust_id", *(column_of(name).cast("double").alias(name) for name in columns))
+    clusters = (
+        values.unpivot("clust_id", None, "column_name", "value")
+        .where(f"clust_id IS NOT NULL AND {finite('value')}")
+        .groupBy("column_name", "clust_id")
+        .agg(*exprs("count(*) AS n", f"{steady_mean('value')} AS mean", f"{variance('value')} AS variance"))
+    )
+    across = "(sum(n * shift * shift) - pow(sum(n * shift), 2) / sum(n))"
+    return (
+        clusters.selectExpr("*", "mean - max_by(mean, n) OVER (PARTITION BY column_name) AS shift")
+        .groupBy("column_name")
+        .agg(*exprs("sum(n) AS n", f"try_divide({across}, {across} + sum(n * variance)) AS share"))
+    )
+
+
 def name_clusters(labelled: DataFrame, names: Mapping[int, str] | DataFrame, default: str) -> DataFrame:
     """Add ``legend``: the cluster's name, or ``default`` if it has none.
 

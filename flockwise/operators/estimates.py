@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY, silhouette_of
 from flockwise.functions.numeric import exprs, steady_mean
-from flockwise.kernels.batches import encode, in_blocks, places, sorted_by
+from flockwise.kernels.batches import encode, first_rows, in_blocks, places, sorted_by
 from flockwise.kernels.distance_sums import split_by_label
-from flockwise.kernels.silhouette import mean_silhouette, own_and_next
+from flockwise.kernels.many_fits import Groups
+from flockwise.kernels.silhouette import mean_silhouettes, own_and_next
 from flockwise.operators.distances import LOCATION
-from flockwise.operators.groups import one_task_each, split_by_size
+from flockwise.operators.groups import map_groups, split_by_size
 from flockwise.operators.silhouette import location_scores, silhouette_samples
 from flockwise.operators.summary import summarize
-from flockwise.plans.bounded import arrow_schema, collect_if_small
+from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS, task_count
 from flockwise.plans.storage import cached, materialize
 
@@ -64,16 +66,20 @@ def silhouette_per_group(labelled: DataFrame, group: str) -> DataFrame:
 
 def score_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
     """``(*keys, n, k, silhouette)`` for labelled rows with a count ``n``, where each key has boundedly many."""
-    layout = blocks.selectExpr(*keys, "0L AS n", "0L AS k", "0D AS silhouette").schema.toNullable()
-    schema = arrow_schema(layout)
 
-    def score(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block = sorted_by(block, LOCATION)
-        (codes, labels), n = encode(block["clust_id"]), block["n"].to_numpy()
-        values = [*key, n.sum(), len(labels), mean_silhouette(places(block), n, codes)]
-        return pa.table([[value] for value in values], schema=schema)
-
-    return one_task_each(blocks, *keys).applyInArrow(score, layout)
+    def score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        groups = Groups.of(block, sizes)
+        labels_so_far = (np.diff(encode(block["clust_id"])[0], prepend=0) != 0).cumsum()
+        slots = labels_so_far - groups.per_point(labels_so_far[groups.starts])
+        yield (
+            first_rows(block.select(keys), sizes)
+            .append_column("n", [groups.total(groups.n)])
+            .append_column("k", [slots[sizes.cumsum() - 1] + 1])
+            .append_column("silhouette", pa.array(mean_silhouettes(groups, slots[None])[0], from_pandas=True))
+        )
+
+    layout = blocks.selectExpr(*keys, "0L AS n", "0L AS k", "0D AS silhouette").schema
+    return map_groups(blocks, keys, ["clust_id", *XY], score, layout)
 
 
 def _score_against(targets: DataFrame, cells: pa.Table) -> DataFrame:

@@ -1,0 +1,59 @@
+"""K-means over a sequence of periods, in which older points fade."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.geometry import XY
+from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.nearest import nearest
+from flockwise.operators.condense import Margins, Reach, collect_condensed, drift
+from flockwise.plans.limits import CONTESTED_ROWS
+
+_MOST_PERIODS_PER_PASS = 16
+
+
+def follow_periods(
+    points: DataFrame, period: str, centres: np.ndarray, weights: np.ndarray, decay: float
+) -> Iterator[tuple[object, Cloud]]:
+    """For each period in ascending order: the centres and weights after it, and the points ``n`` that each took.
+
+    A period multiplies all weights by ``decay``, and then moves every centre to the weighted mean of its old
+    place and its new points. ``points`` should be cached. Once the centres move slowly, one pass condenses
+    several periods at a time (see :mod:`flockwise.operators.condense`).
+    """
+    pending = sorted(value for (value,) in points.select(period).distinct().collect())
+    max_contested = CONTESTED_ROWS.of(points.sparkSession)
+    gap, n_periods = 0.0, 1
+    while pending:
+        reach, ahead = Reach(centres, gap), pending[:n_periods]
+        reaches = dict.fromkeys(range(len(ahead)), reach)
+        tallies = collect_condensed(_numbered(points, period, ahead), reaches, XY, 2 * max_contested) or {}
+        gap, n_periods = 0.0, 1
+        for no, tally in tallies.items():
+            if no and not reach.covers(centres):
+                break
+            arrived = tally.cloud.merge(nearest(tally.cloud.coords, centres)[0] if no else tally.slots, centres)
+            weights = weights * decay + arrived.n
+            pull = arrived.n / np.where(arrived.n > 0, weights, 1.0)
+            moved = centres + pull[:, None] * (arrived.coords - centres)
+            gap, n_periods = _plan_next_pass(tally.margins, drift(centres, moved), max_contested)
+            centres = moved
+            yield pending.pop(0), Cloud(centres, arrived.n, weights, arrived.scatter)
+
+
+def _numbered(points: DataFrame, period: str, periods: Sequence) -> DataFrame:
+    """The rows of some consecutive periods, with each period's position among them as ``_run``."""
+    position = F.array_position(F.lit(list(periods)), F.col(period)) - 1
+    return points.where(F.col(period).between(periods[0], periods[-1])).select(*XY, position.cast("int").alias("_run"))
+
+
+def _plan_next_pass(margins: Margins, pace: float, max_contested: int) -> tuple[float, int]:
+    """A gap that should last for a while at this pace, and how many periods can be fetched with it."""
+    gap = min(_MOST_PERIODS_PER_PASS * pace / 2, margins.widest_gap(margins.n_rows / 4))
+    n_periods = min(int(max_contested / max(margins.contested(gap), 1)), _MOST_PERIODS_PER_PASS)
+    return (gap, n_periods) if n_periods > 1 and gap > pace else (0.0, 1)

@@ -3,41 +3,43 @@
 A group that fits one task is fitted there from start to finish, so millions of small groups cost a
 single shuffle. Larger groups go through the distributed loop, many of them sharing each scan. Which
 way a group takes depends on its own size only, so its result never depends on other groups.
+
+Both ways describe their fits in one layout, with a row per group, ``k`` and cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockwise.functions.draws import DEFAULT_SEED
-from flockwise.functions.geometry import CENTRE_XY, XY, fields, nearest_in
-from flockwise.functions.numeric import finite
-from flockwise.kernels.batches import places, sorted_by
-from flockwise.kernels.cloud import Cloud
-from flockwise.kernels.lloyd import EMPTY_CLUSTER, Rules, Run
-from flockwise.kernels.nearest import nearest
-from flockwise.kernels.seeding import padded, spread_centres
-from flockwise.kernels.silhouette import mean_silhouette
+from flockwise.functions.geometry import CENTRE_XY, XY, nearest_in
+from flockwise.functions.numeric import exprs, finite
+from flockwise.kernels.batches import coordinates, first_rows
+from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
+from flockwise.kernels.many_fits import GroupFits, Groups, fit_groups, seed_groups
+from flockwise.kernels.seeding import padded
+from flockwise.kernels.silhouette import mean_silhouettes
 from flockwise.operators.centres import pack_centres
 from flockwise.operators.estimates import score_blocks
-from flockwise.operators.groups import one_task_each, split_by_size
+from flockwise.operators.groups import map_groups, split_by_size, spread
 from flockwise.operators.iterate import run_to_end
+from flockwise.operators.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.summary import summarize
-from flockwise.plans.bounded import arrow_schema, small_table
+from flockwise.plans.bounded import small_table
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import cached, materialize
 
 _FIT_COLUMNS = (
-    "k int, status string, n_steps int, silhouette double, "
-    "centres array<struct<clust_id: int, clust_x_val: double, clust_y_val: double, n: bigint, sse: double>>"
+    "k int, clust_id int, clust_x_val double, clust_y_val double, n bigint, sse double, "
+    "n_steps int, ended_empty boolean, silhouette double"
 )
 # Fits of large groups that share the scans of one distributed loop.
 _FITS_PER_WAVE = 512
@@ -49,56 +51,63 @@ def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int
     ``wanted`` has one row per group, with its ``k``. A group gets ``min(k, distinct locations)`` clusters.
     Its labels are null if it has no such row, or if its k is null or below 1.
     """
-    rules = Rules(on_empty="refill")
-    wanted = wanted.where("k >= 1").selectExpr(group, "array(int(k)) AS ks")
+    rules, wanted = Rules(on_empty="refill"), wanted.where("k >= 1").selectExpr(group, "k AS _k")
     small, large = split_by_size(points.drop("clust_id"), group)
 
-    def label(block: pa.Table, request: pa.Table) -> pa.Table:
-        labels = pa.nulls(block.num_rows, pa.int32())
-        if block.num_rows and request.num_rows:
-            block = sorted_by(block, XY)
-            cloud = Cloud.of(block)
-            run = _seeded_run(cloud, request["ks"][0][0].as_py(), rules, seed)
-            labels = pa.array(nearest(cloud.coords, run.previous)[0] + 1, pa.int32())
-        return block.append_column("clust_id", labels)
-
-    layout = small.selectExpr("*", "int(NULL) AS clust_id").schema
-    labelled = one_task_each(small, group).cogroup(one_task_each(wanted, group)).applyInArrow(label, layout)
+    def label(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        groups, labels = Groups.of(block, sizes), np.zeros(block.num_rows, dtype=np.int32)
+        for chosen, fits in _fit_seeded(groups, _wanted_ks(block, groups), rules, seed):
+            labels[groups.per_point(chosen)] = fits.slots + 1
+        yield block.append_column("clust_id", pa.array(labels, mask=labels == 0))
+
+    def start(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        for chosen, fits in _fit_seeded(groups, _wanted_ks(block, groups), rules, seed):
+            yield _fit_rows(keys.filter(chosen), fits)
+
+    layout = small.selectExpr("*", "0 AS clust_id").schema
+    labelled = map_groups(spread(small, [group]).join(wanted, group, "left"), [group], XY, label, layout)
     if large is None:
         return labelled
     with cached(large, group, *XY) as rows:
         cells = join_lookup(summarize(rows, [group]), wanted, [group])
-        fits = _fit_large_groups(rows, _fit_blocks(cells, group, rules, seed), group, rules)
-    return labelled.unionByName(_label(large, fits.select(group, "centres"), group))
+        ks = cells.groupBy(group).agg(F.expr("int(least(max(_k), sum(n))) AS k"))
+        starts = map_groups(cells, [group], XY, start, _fit_layout(rows, group)).drop("k").join(ks, group)
+        fits = _fit_large_groups(rows, starts, group, rules)
+    return labelled.unionByName(_label(large, pack_centres(fits, [group]), group))
 
 
 def choose_k_per_group(
-    points: DataFrame, group: str, ks: Sequence[int], seed: int = DEFAULT_SEED, tolerance: float = 1e-3
+    points: DataFrame, group: str, ks: Sequence[int], seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Fit every group with each k that it has enough locations for, and mark its best by silhouette.
 
     Returns one row per group, ``k`` and cluster: the centre, its ``n``, the fit's estimated ``silhouette``
     and ``is_best``. The lowest k wins a tie.
     """
-    rules = Rules(on_empty="refill", tolerance=tolerance)
-    ks = F.lit([int(k) for k in ks])
+    rules, layout = Rules(on_empty="refill", tolerance=tolerance), _fit_layout(points, group)
     small, large = split_by_size(points.select(group, *XY), group)
-    fits = _fit_blocks(small.withColumn("ks", ks), group, rules, seed, scored=True)
+
+    def fit_and_score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        n_locations = groups.n_locations()
+        results = [found for k in ks for found in _fit_seeded(groups, k * (n_locations >= k), rules, seed)]
+        labellings = np.zeros((len(ks), block.num_rows), dtype=np.int32)
+        for labels, (chosen, fits) in zip(labellings, results, strict=False):
+            labels[groups.per_point(chosen)] = fits.slots
+        for scores, (chosen, fits) in zip(mean_silhouettes(groups, labellings), results, strict=False):
+            yield _fit_rows(keys.filter(chosen), fits, scores[chosen])
+
+    fits = map_groups(small, [group], XY, fit_and_score, layout)
     if large is not None:
         with cached(large) as rows:
             cells = summarize(rows, [group])
-            starts = _fit_blocks(cells.withColumn("ks", ks), group, rules, seed)
-            large_fits = _fit_large_groups(rows, starts, group, rules).drop("silhouette")
-        labelled_cells = _label(cells, large_fits.selectExpr(group, "k AS fit", "centres"), group)
-        scores = score_blocks(labelled_cells, group, "fit").selectExpr(group, "fit AS k", "silhouette")
-        fits = fits.unionByName(large_fits.join(scores, [group, "k"]))
-    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY silhouette DESC, k)"
-    return (
-        fits.where("size(filter(centres, centre -> centre.n > 0)) = k")
-        .selectExpr("*", f"{rank} = 1 AS is_best")
-        .selectExpr(group, "k", "inline(centres)", "silhouette", "is_best")
-        .drop("sse")
-    )
+            large_fits = _fit_large_groups(rows, map_groups(cells, [group], XY, fit_and_score, layout), group, rules)
+        centres = pack_centres(large_fits.withColumnRenamed("k", "fit"), [group, "fit"])
+        scores = score_blocks(_label(cells, centres, group), group, "fit").selectExpr(group, "fit AS k", "silhouette")
+        fits = fits.unionByName(large_fits.drop("silhouette").join(scores, [group, "k"]))
+    is_best = f"k = first(k) OVER (PARTITION BY {group} ORDER BY silhouette DESC, k) AS is_best"
+    return fits.selectExpr(group, "k", "clust_id", *CENTRE_XY, "n", "silhouette", is_best)
 
 
 def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> DataFrame:
@@ -109,77 +118,66 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
     as an empty cluster from the start; such a group takes no step and has a null ``sse``.
     """
     rules = Rules(on_empty="stop")
-    is_complete = f"forall(centres, centre -> {finite(*fields('centre', CENTRE_XY))}) IS TRUE"
-    starts = pack_centres(centres, [group]).selectExpr("*", "size(centres) AS k", f"{is_complete} AS is_complete")
+    is_complete = f"bool_and({finite(*CENTRE_XY)} IS TRUE) OVER (PARTITION BY {group}) AS is_complete"
+    centres = centres.selectExpr(group, "clust_id", *CENTRE_XY, is_complete)
     small, large = split_by_size(points.select(group, *XY), group)
-    layout = _fit_layout(points, group)
-    schema = arrow_schema(layout)
-
-    def fit(key: tuple[pa.Scalar], block: pa.Table, start: pa.Table) -> pa.Table:
-        rows = []
-        if block.num_rows and start.num_rows:
-            run = Run(_coords(start["centres"][0].as_py()), rules).finish(Cloud.of(sorted_by(block, XY)))
-            rows.append({group: key[0].as_py(), **_describe(run)})
-        return pa.Table.from_pylist(rows, schema)
-
-    complete = starts.where("is_complete")
-    fits = one_task_each(small, group).cogroup(one_task_each(complete, group)).applyInArrow(fit, layout)
-    every_point = small
+
+    def fit(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        rows, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        is_centre = block["clust_id"].is_valid().to_numpy()
+        ks = rows.total(is_centre.astype(np.int64))
+        for k in np.unique(ks[(ks > 0) & (ks < sizes)]):
+            chosen = (ks == k) & (ks < sizes)
+            start = coordinates(block.filter(rows.per_point(chosen) & is_centre)).reshape(-1, k, 2)
+            groups = Groups.of(block.filter(rows.per_point(chosen) & ~is_centre), sizes[chosen] - k)
+            yield _fit_rows(keys.filter(chosen), fit_groups(groups, start, rules))
+
+    starts = centres.where("is_complete")
+    centre_rows = starts.selectExpr(group, "clust_id", "clust_x_val AS x_val", "clust_y_val AS y_val")
+    together = small.unionByName(centre_rows, allowMissingColumns=True)
+    fits = map_groups(together, [group], ["clust_id", *XY], fit, _fit_layout(points, group))
     if large is not None:
-        every_point = small.unionByName(large)
-        large_starts = complete.join(large.select(group).distinct(), group, "left_semi")
-        fits = fits.unionByName(_fit_large_groups(large, large_starts, group, rules))
-    sizes = every_point.groupBy(group).agg(F.expr("count(*) AS n_points")).join(starts, group, "left_semi")
-    return sizes.join(fits, group, "left").selectExpr(
-        group,
-        f"coalesce(status, '{EMPTY_CLUSTER}') AS status",
-        "coalesce(n_steps, 0) AS n_steps",
-        "n_points",
-        "aggregate(centres, 0D, (total, centre) -> total + centre.sse) AS sse",
-    )
+        large_starts = starts.join(large.select(group).distinct(), group, "left_semi")
+        counted = large_starts.selectExpr("*", f"int(count(*) OVER (PARTITION BY {group})) AS k")
+        fits = fits.unionByName(_fit_large_groups(large, counted, group, rules))
 
+    status = f"if(bool_or(ended_empty), '{EMPTY_CLUSTER}', '{CONVERGED}') AS status"
+    fitted = fits.groupBy(group).agg(*exprs(status, "max(n_steps) AS n_steps", "sum(n) AS n_points", "sum(sse) AS sse"))
+    sizes = (small if large is None else small.union(large)).groupBy(group).count()
+    never_started = sizes.join(centres.where("NOT is_complete"), group, "left_semi")
+    return fitted.union(never_started.selectExpr(group, f"'{EMPTY_CLUSTER}'", "0", "count", "NULL"))
 
-def _fit_blocks(blocks: DataFrame, group: str, rules: Rules, seed: int, scored: bool = False) -> DataFrame:
-    """Fit each bounded group inside one task, once for every k in its ``ks`` column."""
-    layout = _fit_layout(blocks, group)
-    schema = arrow_schema(layout)
 
-    def fit(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        ks, block = block["ks"][0].as_py(), sorted_by(block.drop_columns("ks"), XY)
-        cloud, rows = Cloud.of(block), []
-        for k in ks:
-            run = _seeded_run(cloud, k, rules, seed)
-            rows.append({group: key[0].as_py(), **_describe(run), "k": k})
-            if scored:
-                rows[-1]["silhouette"] = mean_silhouette(places(block), cloud.n, nearest(cloud.coords, run.previous)[0])
-        return pa.Table.from_pylist(rows, schema)
+def _fit_large_groups(points: DataFrame, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
+    """Finish the fits in ``starts`` with the distributed loop. Only one wave of centres is held at a time."""
+    packed = materialize(pack_centres(starts, [group, "k"])).orderBy(group, "k")
+    waves = (_fit_wave(points, wave, group, rules) for wave in batched(packed.toLocalIterator(), _FITS_PER_WAVE))
+    return reduce(DataFrame.union, waves, small_table(points.sparkSession, [], _fit_layout(points, group)))
+
+
+def _fit_wave(points: DataFrame, starts: Sequence[Row], group: str, rules: Rules) -> DataFrame:
+    spark = points.sparkSession
+    runs = {no: Run(padded(np.array(start.centres)[:, 1:], start.k), rules) for no, start in enumerate(starts)}
+    spans = ((key, list(nos)) for key, nos in groupby(runs, lambda no: starts[no][group]))
+    numbering = small_table(
+        spark,
+        ({group: key, "first_run": nos[0], "last_run": nos[-1]} for key, nos in spans),
+        points.selectExpr(group, "0 AS first_run", "0 AS last_run").schema,
+    )
+    with cached(points.join(F.broadcast(numbering), group), *XY, "first_run", "last_run") as rows:
+        run_to_end(rows.selectExpr(*XY, "explode(sequence(first_run, last_run)) AS _run"), runs)
 
-    return one_task_each(blocks, group).applyInArrow(fit, layout)
+    def describe(start: Row, run: Run) -> list[dict]:
+        fits = GroupFits.blank(1, start.k)
+        fits.enter(0, run)
+        return _fit_rows(pa.table({group: [start[group]]}), fits).to_pylist()
 
+    rows = (row for no, start in enumerate(starts) for row in describe(start, runs[no]))
+    return materialize(small_table(spark, rows, _fit_layout(points, group)))
 
-def _fit_large_groups(points: DataFrame, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
-    """Finish the fits in ``starts`` with the distributed loop. Only one wave of centres is held at a time."""
-    spark, layout = points.sparkSession, _fit_layout(points, group)
-    numbering_layout = points.selectExpr(group, "0 AS first_run", "0 AS last_run").schema
-    results = [small_table(spark, [], layout)]
-    for wave in batched(materialize(starts).orderBy(group, "k").toLocalIterator(), _FITS_PER_WAVE):
-        runs = {no: Run(padded(_coords(start.centres), start.k), rules) for no, start in enumerate(wave)}
-        spans = ((key, list(nos)) for key, nos in groupby(runs, lambda no, wave=wave: wave[no][group]))
-        numbering = [{group: key, "first_run": nos[0], "last_run": nos[-1]} for key, nos in spans]
-        numbered = points.join(F.broadcast(small_table(spark, numbering, numbering_layout)), group)
-        with cached(numbered, *XY, "first_run", "last_run") as rows:
-            run_to_end(rows.selectExpr(*XY, "explode(sequence(first_run, last_run)) AS run"), runs)
-        fits = ({group: start[group], **_describe(runs[no])} for no, start in enumerate(wave))
-        results.append(materialize(small_table(spark, fits, layout)))
-    return reduce(DataFrame.unionByName, results)
-
-
-def _seeded_run(cloud: Cloud, k: int, rules: Rules, seed: int) -> Run:
-    return Run(spread_centres(cloud, k, np.random.default_rng(seed)), rules).finish(cloud)
-
-
-def _label(points: DataFrame, fits: DataFrame, group: str) -> DataFrame:
-    with_centres = join_lookup(points, fits, [group], "left", size="size(centres)")
+
+def _label(points: DataFrame, packed_centres: DataFrame, group: str) -> DataFrame:
+    with_centres = join_lookup(points, packed_centres, [group], "left", size="size(centres)")
     return with_centres.selectExpr("*", f"{nearest_in('centres')}.clust_id AS clust_id").drop("centres")
 
 
@@ -187,12 +185,29 @@ def _fit_layout(points: DataFrame, group: str) -> StructType:
     return StructType([points.schema[group], *StructType.fromDDL(_FIT_COLUMNS)]).toNullable()
 
 
-def _coords(centres: Sequence) -> np.ndarray:
-    return np.array([[centre[name] for name in CENTRE_XY] for centre in centres])
-
-
-def _describe(run: Run) -> dict:
-    clusters = run.outcome
-    values = zip(clusters.coords.tolist(), clusters.n.tolist(), clusters.scatter.tolist(), strict=True)
-    centres = [(no, x, y, int(n), sse) for no, ((x, y), n, sse) in enumerate(values, 1)]
-    return {"k": len(centres), "status": run.status, "n_steps": run.n_steps, "centres": centres}
+def _wanted_ks(block: pa.Table, groups: Groups) -> np.ndarray:
+    return np.minimum(block["_k"].take(groups.starts).fill_null(0).to_numpy(), groups.n_locations())
+
+
+def _fit_seeded(groups: Groups, ks: np.ndarray, rules: Rules, seed: int) -> Iterator[tuple[np.ndarray, GroupFits]]:
+    """For each positive value in ``ks``, which has one per group: the groups that have it, and their fits."""
+    for k in np.unique(ks[ks > 0]):
+        chosen = groups.where(ks == k)
+        yield ks == k, fit_groups(chosen, seed_groups(chosen, k, seed), rules)
+
+
+def _fit_rows(keys: pa.Table, fits: GroupFits, silhouettes: np.ndarray | None = None) -> pa.Table:
+    k = fits.n.shape[1]
+    owner, slot = np.divmod(np.arange(fits.n.size), k)
+    columns = {
+        **{name: keys[name].take(owner) for name in keys.column_names},
+        "k": np.full(len(slot), k),
+        "clust_id": slot + 1,
+        **dict(zip(CENTRE_XY, fits.centres.reshape(-1, 2).T, strict=True)),
+        "n": fits.n.ravel().astype(np.int64),
+        "sse": fits.sse.ravel(),
+        "n_steps": fits.n_steps[owner],
+        "ended_empty": fits.ended_empty[owner],
+        "silhouette": pa.nulls(len(slot)) if silhouettes is None else pa.array(silhouettes[owner], from_pandas=True),
+    }
+    return pa.table(columns)

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.types import StructType
 
+from flockwise.kernels.batches import whole_groups
+from flockwise.plans.bounded import arrow_schema
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.limits import GROUP_ROWS, task_count
 from flockwise.plans.storage import materialize
 
+_ROWS_PER_BLOCK = 32_768
+
 
 def split_by_size(points: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and those of the larger groups if there are any."""
@@ -19,7 +28,35 @@ def split_by_size(points: DataFrame, group: str) -> tuple[DataFrame, DataFrame |
     return marked.where("_is_large IS NULL").drop("_is_large"), marked.where("_is_large").drop("_is_large")
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[pa.Table, np.ndarray], Iterable[pa.Table]],
+    layout: StructType,
+) -> DataFrame:
+    """Apply ``function`` to blocks of whole groups, each of bounded size and sorted by ``order``.
+
+    It receives a block and the sizes of the groups in it, and yields tables with the columns of ``layout``.
+    ``applyInArrow`` would cost a call per group, which for small groups is far more than their work.
+    """
+    layout = layout.toNullable()
+    schema = arrow_schema(layout)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, sizes in whole_groups(batches, keys, _ROWS_PER_BLOCK):
+            for result in function(block, sizes):
+                yield from result.select(schema.names).cast(schema).to_batches()
+
+    return spread(rows, keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, layout)
+
+
 def one_task_each(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows of bounded groups for a Python function, spread over all cores however few bytes they are."""
+    """Group rows whose groups are bounded but costly, for ``applyInArrow`` or ``cogroup``."""
     # Fresh column ids let two tables with a common ancestor be cogrouped.
-    return rows.toDF(*rows.columns).repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    return spread(rows.toDF(*rows.columns), keys).groupBy(*keys)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` over all cores. A join on the keys, and a second call, then need no further shuffle."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.draws import DEFAULT_SEED
 from flockwise.functions.geometry import XY
+from flockwise.functions.numeric import computed_once
 from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import Rules, Run
 from flockwise.kernels.nearest import nearest
@@ -35,24 +36,22 @@ def cluster_hierarchy(points: DataFrame, depth: int = 3, seed: int = DEFAULT_SEE
                 node: Run(padded(best_centres(part, 2, rng, tries=3), 2), Rules(on_empty="refill"))
                 for node, part in frontier.items()
             }
-            run_to_end(_descend(rows, levels).where(F.col("run").isin(*runs)), runs)
+            run_to_end(_descend(rows, levels).where(F.col("_run").isin(*runs)), runs)
             divided = {node: run for node, run in runs.items() if run.outcome.n.all()}
             levels.append({node: run.previous for node, run in divided.items()})
             frontier = {
                 2 * node + side: _side_of(frontier[node], run, side) for node, run in divided.items() for side in (0, 1)
             }
-    return _descend(points, levels).withColumnRenamed("run", "node_no")
+    return _descend(points, levels).withColumnRenamed("_run", "node_no")
 
 
 def _descend(points: DataFrame, levels: list[Splits]) -> DataFrame:
-    """Add ``run``: the node that each point has reached."""
-    rows = points.selectExpr("*", "explode(array(1)) AS run")
+    """Add ``_run``: the node that each point has reached."""
+    rows = points.selectExpr("*", f"{computed_once('1')} AS _run")
     for depth, splits in enumerate(filter(None, levels), 1):
         every_node = {node: splits.get(node, np.zeros((1, len(XY)))) for node in range(2**depth)}
-        child = F.expr(f"if(run IN ({', '.join(map(str, splits))}), 2 * run + slot, run)")
-        # Passing through a generator keeps Spark from copying all earlier levels into each later one.
-        stepped = with_nearest(rows, every_node).withColumn("_child", child).drop("run", "slot", "d2")
-        rows = stepped.selectExpr("*", "explode(array(_child)) AS run").drop("_child")
+        child = f"if(_run IN ({', '.join(map(str, splits))}), 2 * _run + _slot, _run)"
+        rows = with_nearest(rows, every_node).withColumn("_run", F.expr(computed_once(child))).drop("_slot", "_d2")
     return rows
 
 

@@ -25,7 +25,7 @@ from flockwise.plans.storage import cached
 
 log = logging.getLogger(__name__)
 
-# A band is only worth cutting out if it holds at most this share of the rows that it replaces.
+# A band is only worth caching if it holds at most this share of the rows that it replaces.
 _BAND_SHARE = 0.25
 # A cached band is made wide enough for this many steps at the present pace.
 _BAND_STEPS = 6
@@ -41,8 +41,8 @@ def run_to_end(
 ) -> None:
     """Advance ``runs`` until their rules stop them.
 
-    ``points`` should be cached. It holds the features, the ``run`` that each row takes part in, and
-    optionally a ``weight`` and an ``old_slot`` that the first step's labels are compared with.
+    ``points`` should be cached. It holds the features, the ``_run`` that each row takes part in, and
+    optionally a ``_weight`` and an ``_old_slot`` that the first step's labels are compared with.
     """
     _Loop(points, runs, features, after_pass).advance(points, [])
 
@@ -65,7 +65,7 @@ class _Loop:
             active_rows = self._rows_of(rows, active)
             if reaches := self._plan_cached_band(active, margins):
                 log.debug("caching the contested points of %d run(s)", len(active))
-                with cached(condensed(active_rows.drop("old_slot"), reaches, self.features)) as band:
+                with cached(condensed(active_rows.drop("_old_slot"), reaches, self.features)) as band:
                     self.advance(band, [*bounds, reaches])
                 continue
             reaches, tallies = self._take_pass(active_rows, active, margins)
@@ -85,7 +85,7 @@ class _Loop:
     def _rows_of(self, rows: DataFrame, runs: Mapping[int, Run]) -> DataFrame:
         if len(self.runs) == 1:
             return rows
-        return rows.where(f"{pick((no in runs for no in range(max(self.runs) + 1)), 'run')} > 0")
+        return rows.where(f"{pick((no in runs for no in range(max(self.runs) + 1)), '_run')} > 0")
 
     def _plan_cached_band(self, active: Mapping[int, Run], margins: Mapping[int, Margins]) -> Reaches | None:
         """Reaches for a band that is far too large to fetch but much smaller than the rows, if there is one."""
@@ -112,25 +112,25 @@ class _Loop:
 
     def _with_old_slots(self, rows: DataFrame, active: Mapping[int, Run]) -> DataFrame:
         """Labels are never stored: the ones before a step are recomputed from the centres that gave them."""
-        if "old_slot" in rows.columns and all(run.previous is None for run in active.values()):
+        if "_old_slot" in rows.columns and all(run.previous is None for run in active.values()):
             return rows
-        rows = rows.drop("old_slot")
-        if all(run.rules.tolerance for run in active.values()):
+        rows = rows.drop("_old_slot")
+        if not any(run.rules.count_moves for run in active.values()):
             return rows
         previous = {no: run.centres if run.previous is None else run.previous for no, run in active.items()}
-        return with_nearest(rows, previous, self.features).withColumnRenamed("slot", "old_slot").drop("d2")
+        return with_nearest(rows, previous, self.features).withColumnRenamed("_slot", "_old_slot").drop("_d2")
 
     def _gap(self, run: Run, margins: Margins | None, n_active: int) -> float:
         """The widest gap whose contested points may be fetched, or 0 if it would not last for a step."""
         if margins is None:
             return 0.0
-        affordable = margins.widest_gap(min(self.max_contested / n_active, _BAND_SHARE * margins.n_rows))
+        affordable = margins.widest_gap(min(self.max_contested / n_active, margins.n_rows / 2))
         pace = drift(run.previous, run.centres)
         return min(affordable, 4 * _BAND_STEPS * pace) if affordable > pace / 4 else 0.0
 
     def _step_in_memory(self, no: int, tally: Tally, bounds: Sequence[Reaches]) -> None:
         run = self.runs[no]
-        had_labels = run.previous is not None or "old_slot" in self.points.columns
+        had_labels = run.previous is not None or "_old_slot" in self.points.columns
         run.record(tally.cloud, tally.slots, tally.d2, tally.n_moved if had_labels else int(tally.cloud.n.sum()))
         slots = tally.slots
         while self._may_step(no, bounds):
@@ -144,13 +144,13 @@ class _Loop:
         is_divisible = " OR ".join(f"min({name}) < max({name})" for name in self.features)
         members = (
             with_nearest(self._rows_of(self.points, runs), centres, self.features)
-            .groupBy("run", "slot")
-            .agg(*exprs(f"max(struct(d2, {', '.join(self.features)})) AS member", f"{is_divisible} AS is_divisible"))
+            .groupBy("_run", "_slot")
+            .agg(*exprs(f"max(struct(_d2, {', '.join(self.features)})) AS member", f"{is_divisible} AS is_divisible"))
             .where("is_divisible")
-            .selectExpr("run", "slot", "member.*")
+            .selectExpr("_run", "_slot", "member.*")
             .toArrow()
-            .sort_by("slot")
+            .sort_by("_slot")
         )
         for no, run in runs.items():
-            own = members.take(np.flatnonzero(members["run"].to_numpy() == no))
-            run.refill(own["slot"].to_numpy(), coordinates(own, self.features))
+            own = members.take(np.flatnonzero(members["_run"].to_numpy() == no))
+            run.refill(own["_slot"].to_numpy(), coordinates(own, self.features))

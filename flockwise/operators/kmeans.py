@@ -135,6 +135,7 @@ def kmeans(
     on_empty: str = "keep",
     weight: Field | None = None,
     features: Sequence[str] = XY,
+    count_moves: bool = False,
 ) -> Fit:
     """Run k-means until a step changes no label.
 
@@ -152,8 +153,9 @@ def kmeans(
             result; they are then numbered from 1.
         weight: a column of positive weights with which the points pull on their centre.
         features: the coordinate columns.
+        count_moves: fill in ``n_moved`` for every step of the fit's ``trace``, at some extra cost.
     """
-    rules = Rules(on_empty=on_empty, max_iter=max_iter)
+    rules = Rules(on_empty=on_empty, max_iter=max_iter, count_moves=count_moves)
     if k is not None or init is None:
         require_k(k)
     if init is None:
@@ -163,8 +165,8 @@ def kmeans(
     elif not isinstance(init, DataFrame | Centres):
         points = points.withColumn("clust_id", column_of(init))
 
-    weighted = points if weight is None else points.withColumn("weight", column_of(weight).cast("double"))
-    columns = [f"double({name}) AS {name}" for name in features] + ([] if weight is None else ["weight"])
+    weighted = points if weight is None else points.withColumn("_weight", column_of(weight).cast("double"))
+    columns = [f"double({name}) AS {name}" for name in features] + ([] if weight is None else ["_weight"])
     if isinstance(init, DataFrame | Centres):
         start = Centres.of(init, features)
         with cached(weighted, *columns) as rows:
@@ -173,7 +175,7 @@ def kmeans(
         with cached(weighted, *columns, "clust_id") as rows:
             start = Centres.of(centroids(rows, features=features), features)
             if init is not None:
-                rows = rows.selectExpr("*", f"{start.slot_of('clust_id')} AS old_slot")
+                rows = rows.selectExpr("*", f"{start.slot_of('clust_id')} AS _old_slot")
             run = _run_from(rows, start.coords, rules, features, k)
     return Fit(points, run, None if on_empty == "refill" else start.ids, features)
 

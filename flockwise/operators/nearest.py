@@ -1,26 +1,31 @@
-"""The nearest centre of every row, as a projection: no join and no shuffle."""
+"""The nearest centre of every row, as a projection: no join and no shuffle.
+
+Working columns start with an underscore, so that they cannot collide with the caller's.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY, squared_distance
-from flockwise.functions.numeric import literal, pick
+from flockwise.functions.numeric import computed_once, literal, pick
+from flockwise.kernels.batches import coordinates, in_blocks
 from flockwise.kernels.nearest import nearest_few
 
 # Beyond this many coordinates per set, the generated method grows too long for the JVM to compile.
 _INLINE_COORDINATES = 24
 _INLINE_RUNS = 128
+_ROWS_PER_SEARCH = 131_072
 
 
 def for_each_run(points: DataFrame, n_runs: int) -> DataFrame:
-    """Repeat every point with ``run`` from 0 upward, so that several fits can share one scan."""
-    return points.selectExpr("*", f"explode(sequence(0, {n_runs - 1})) AS run")
+    """Repeat every point with ``_run`` from 0 upward, so that several fits can share one scan."""
+    return points.selectExpr("*", f"explode(sequence(0, {n_runs - 1})) AS _run")
 
 
 def with_nearest(
@@ -30,10 +35,10 @@ def with_nearest(
     *,
     runner_up: bool = False,
 ) -> DataFrame:
-    """Add ``slot``, the position of the nearest centre, and ``d2``, the squared distance to it.
+    """Add ``_slot``, the position of the nearest centre, and ``_d2``, the squared distance to it.
 
-    Ties go to the lowest slot. ``runner_up`` adds ``other_slot`` and ``other_d2`` for the second nearest.
-    A mapping of centres gives each value of the ``run`` column its own set.
+    Ties go to the lowest slot. ``runner_up`` adds ``_other_slot`` and ``_other_d2`` for the second nearest.
+    A mapping of centres gives each value of the ``_run`` column its own set.
 
     A few centres are compared in generated code. Many are searched with pruning, in Arrow batches.
     """
@@ -41,42 +46,44 @@ def with_nearest(
     sets = dict(centres) if by_run else {0: centres}
     k = max(2, *map(len, sets.values()))
     if k * len(features) > _INLINE_COORDINATES or max(sets) >= _INLINE_RUNS:
-        return _by_search(points, sets, features, F.col("run") if by_run else F.lit(0), runner_up)
+        return _search(points, sets, features, F.col("_run") if by_run else F.lit(0), runner_up)
 
+    # Shorter sets are filled up with centres at infinity.
     table = np.full((k, len(features), max(sets) + 1), np.inf)
     for run, coords in sets.items():
         table[: len(coords), :, run] = coords
-    distances = (
-        squared_distance(features, [pick(values, "run") if by_run else literal(values[0]) for values in centre])
-        for centre in table
-    )
-    found = ["int(array_position(_d2s, array_min(_d2s))) - 1 AS slot", "array_min(_d2s) AS d2"]
-    if runner_up:
-        found.append("sort_array(_d2s)[1] AS other_d2")
-    ranked = points.selectExpr("*", f"array({', '.join(distances)}) AS _d2s").selectExpr("*", *found)
+    places = [[pick(values, "_run") if by_run else literal(values[0]) for values in centre] for centre in table]
+    return _compare(points, [squared_distance(features, place) for place in places], runner_up)
+
+
+def _compare(points: DataFrame, distances: Sequence[str], runner_up: bool) -> DataFrame:
+    first = ["int(array_position(_d2s, array_min(_d2s))) - 1 AS _slot", "array_min(_d2s) AS _d2"]
+    ranked = points.selectExpr("*", f"array({', '.join(distances)}) AS _d2s").selectExpr("*", *first)
     if runner_up:
-        after_a_tie = f"slot + array_position(slice(_d2s, slot + 2, {k}), d2)"
-        other_slot = f"if(other_d2 = d2, {after_a_tie}, array_position(_d2s, other_d2) - 1)"
-        ranked = ranked.selectExpr("*", f"int({other_slot}) AS other_slot")
+        others = ", ".join(f"if(_slot = {slot}, NULL, _d2s[{slot}])" for slot in range(len(distances)))
+        after_a_tie = f"_slot + array_position(slice(_d2s, _slot + 2, {len(distances)}), _d2)"
+        other_slot = f"int(if(_other_d2 = _d2, {after_a_tie}, array_position(_d2s, _other_d2) - 1)) AS _other_slot"
+        ranked = ranked.selectExpr("*", f"{computed_once(f'least({others})')} AS _other_d2").selectExpr("*", other_slot)
     return ranked.drop("_d2s")
 
 
-def _by_search(
-    points: DataFrame, sets: Mapping[int, np.ndarray], features: Sequence[str], run: F.Column, runner_up: bool
+def _search(
+    points: DataFrame, sets: Mapping[int, np.ndarray], features: Sequence[str], run: Column, runner_up: bool
 ) -> DataFrame:
-    prefixes = ["", "other_"] if runner_up else [""]
-    names = [f"{prefix}{name}" for name in ("slot", "d2") for prefix in prefixes]
-    schema = ", ".join(f"{name} {'double' if name.endswith('d2') else 'int'}" for name in names)
-
-    @F.arrow_udf(schema)
-    def search(runs: pa.Array, *axes: pa.Array) -> pa.Array:
-        runs, coords = runs.to_numpy(), np.array([axis.to_numpy(zero_copy_only=False) for axis in axes], dtype=float)
-        slots = np.zeros((len(prefixes), len(runs)), dtype=np.int32)
-        d2 = np.full(slots.shape, np.inf)
-        complete = np.isfinite(coords).all(axis=0)
-        for no in sets.keys() & set(np.unique(runs).tolist()):
-            rows = np.flatnonzero((runs == no) & complete)
-            slots[:, rows], d2[:, rows] = nearest_few(coords.take(rows, axis=1).T, sets[no], len(prefixes))
-        return pa.StructArray.from_arrays([*slots, *d2], names=names)
+    ranks = ["_", "_other_"] if runner_up else ["_"]
+    types = {rank + name: data_type for name, data_type in (("slot", "int"), ("d2", "double")) for rank in ranks}
+
+    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, data_type in types.items()))
+    def search(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        named = (pa.record_batch(list(columns), names=["_run", *features]) for columns in batches)
+        for block in in_blocks(named, _ROWS_PER_SEARCH):
+            runs, coords = block["_run"].to_numpy(), coordinates(block, features)
+            slots = np.zeros((len(ranks), len(runs)), dtype=np.int32)
+            d2 = np.full(slots.shape, np.inf)
+            is_complete = np.isfinite(coords).all(axis=1)
+            for no in sets.keys() & set(np.unique(runs[is_complete]).tolist()):
+                rows = np.flatnonzero((runs == no) & is_complete)
+                slots[:, rows], d2[:, rows] = nearest_few(coords.T.take(rows, axis=1).T, sets[no], len(ranks))
+            yield pa.StructArray.from_arrays([*slots, *d2], names=list(types))
 
     return points.withColumn("_found", search(run, *features)).selectExpr("*", "_found.*").drop("_found")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flockwise.functions.draws import DEFAULT_SEED, random_label
 from flockwise.functions.geometry import XY
 from flockwise.kernels.lloyd import Rules
+from flockwise.kernels.nearest import nearest
 from flockwise.kernels.seeding import improve, padded
-from flockwise.operators.assign import assign_nearest
 from flockwise.operators.centres import Centres, centroids, require_k
 from flockwise.operators.comparing import overlaps
 from flockwise.operators.kmeans import Fit, fit_together
@@ -34,7 +36,7 @@ def restarts(
         cloud = summary_cloud(rows)
         if not len(cloud):
             return []
-        label = f"run * {k} + {random_label(k, seed, 'pk_col', 'run')} - 1 AS clust_id"
+        label = f"_run * {k} + {random_label(k, seed, 'pk_col', '_run')} - 1 AS clust_id"
         means = Centres.of(centroids(for_each_run(rows, n_runs).selectExpr(*XY, label)))
         starts = [improve(cloud, padded(means.coords[means.ids // k == run], k)) for run in range(n_runs)]
         return [replace(fit, points=points) for fit in fit_together(rows, starts, Rules("refill", tolerance))]
@@ -69,18 +71,17 @@ def consensus_clusters(points: DataFrame, k: int, n_runs: int = 10, seed: int =
         return points.selectExpr("*", "int(NULL) AS clust_id", "double(NULL) AS agreement")
     models = [fit.model.coords for fit in fits]
     shared = overlaps(points, min(fits, key=lambda fit: fit.sse).model.coords, models)
-    voted, ballots = points, [f"_vote_{run}" for run in range(n_runs)]
-    for ballot, coords, counts in zip(ballots, models, shared, strict=True):
-        order = _matching_slots(counts)
-        renumbered = Centres(np.arange(1, len(order) + 1), coords[order])
-        voted = assign_nearest(voted, renumbered).withColumnRenamed("clust_id", ballot)
-    tallies = "transform(array_distinct(_votes), id -> struct(size(array_remove(_votes, id)) AS against, id))"
-    return (
-        voted.selectExpr("*", f"array({', '.join(ballots)}) AS _votes")
-        .selectExpr("*", f"array_min({tallies}) AS _winner")
-        .selectExpr("*", "_winner.id AS clust_id", f"({n_runs} - _winner.against) / {n_runs} AS agreement")
-        .drop("dist", "_votes", "_winner", *ballots)
-    )
+    voters = [centres[_matching_slots(counts)] for centres, counts in zip(models, shared, strict=True)]
+
+    @F.arrow_udf("clust_id int, agreement double")
+    def vote(x: pa.Array, y: pa.Array) -> pa.Array:
+        coords, votes = np.array([x, y], dtype=float).T, np.zeros((len(voters[0]), len(x)))
+        for centres in voters:
+            votes[nearest(coords, centres)[0], np.arange(len(x))] += 1
+        winner, agreement = (votes.argmax(axis=0) + 1).astype(np.int32), votes.max(axis=0) / n_runs
+        return pa.StructArray.from_arrays([winner, agreement], names=["clust_id", "agreement"])
+
+    return points.drop("clust_id").withColumn("_vote", vote(*XY)).selectExpr("*", "_vote.*").drop("_vote")
 
 
 def _matching_slots(counts: np.ndarray) -> np.ndarray:

@@ -97,6 +97,27 @@ def cluster_medoids(labelled: DataFrame) -> DataFrame:
     )
 
 
+def cluster_distances(labelled: DataFrame) -> DataFrame:
+    """For every two clusters, the ``mean_dist`` between their members and their ``overlap``.
+
+    The overlap is the mean distance within the two, divided by that between them. It is near 0 for clusters
+    that lie far apart, and 1 for two that cover the same ground and could be merged.
+    """
+    between = materialize(
+        mean_distances(locations_of(labelled))
+        .where("clust_id <= other_clust_id")
+        .groupBy("clust_id", "other_clust_id")
+        .agg(F.expr(f"{steady_mean('mean_dist', 'n')} AS mean_dist"))
+    )
+    within, overlap = between.where(_IS_OWN), "coalesce(try_divide((own + other) / 2, mean_dist), 1D) AS overlap"
+    return (
+        between.where(f"NOT {_IS_OWN}")
+        .join(within.selectExpr("clust_id", "mean_dist AS own"), "clust_id")
+        .join(within.selectExpr("other_clust_id", "mean_dist AS other"), "other_clust_id")
+        .selectExpr("clust_id", "other_clust_id", "mean_dist", overlap)
+    )
+
+
 def location_scores(locations: DataFrame, include_self: bool = True) -> DataFrame:
     """The locations that have a neighbouring cluster, with their ``a``, ``b`` and ``s``."""
     a, b = f"max(if({_IS_OWN}, {_own_distance(include_self)}, NULL))", f"min(if({_IS_OWN}, NULL, mean_dist))"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.functions.geometry import XY
+from flockwise.functions.geometry import XY, distance
 from flockwise.functions.numeric import exprs, steady_mean, variance
 from flockwise.kernels.batches import sorted_by
 from flockwise.kernels.cloud import Cloud
@@ -22,8 +22,9 @@ from flockwise.plans.storage import cached, materialize
 # Cells per side. Each pass adds at most about one such grid per group, which bounds the summary's size.
 _GRID = 256
 _MAX_PASSES = 8
-# Once no cell holds more than this share of the error, cells are small against the distances between them.
-_LARGEST_SHARE = 1 / 256
+_PRECISION = 1 / 256
+# At most this far have a cell's rows been moved, all together, by putting them at its mean.
+_SHIFT = "sqrt(n * scatter)"
 
 
 def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True) -> DataFrame:
@@ -34,23 +35,19 @@ def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True
     """
     group = list(by) or ["_all"]
     keys = [*group, "cell"]
-    error = "scatter" if squared else "sqrt(n * scatter)"
+    error = "scatter" if squared else _SHIFT
     rows = points.selectExpr(*(by or ["0 AS _all"]), *XY, "0L AS cell")
     coarse, finished = _boxes(rows, keys).selectExpr("*", "1D AS share"), None
     for _ in range(_MAX_PASSES):
         rows = _subdivide(rows, coarse, keys)
-        cells = _cells(rows, keys)
+        cells = _cells(rows.where("has_moved"), keys)
         cells = materialize(cells if finished is None else cells.unionByName(finished))
-        uneven = (
-            cells.groupBy(*group)
-            .agg(*exprs(f"sum({error}) AS total", f"max({error}) AS largest"))
-            .where(f"largest > total * {_LARGEST_SHARE}D")
-        )
+        uneven = _too_coarse_for_squares(cells, group) if squared else _too_coarse_for_distances(cells, group)
         if uneven.isEmpty():
             break
         shares = join_lookup(cells, uneven, group, "left").selectExpr("*", f"coalesce({error} / total, 0D) AS share")
         # Cells well under the limit are split too, or they would cross it as soon as the total falls.
-        is_coarse = F.col("share") > _LARGEST_SHARE / 8
+        is_coarse = F.col("share") > _PRECISION / 8
         coarse, finished = shares.where(is_coarse), shares.where(~is_coarse).select(*cells.columns)
     return cells.select(*by, *XY, "n", "scatter")
 
@@ -73,6 +70,28 @@ def point_summary(points: DataFrame, size: int = 5_000) -> DataFrame:
     return small_table(points.sparkSession, rows, "x_val double, y_val double, weight double")
 
 
+def _too_coarse_for_squares(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups with one dominant cell. If the error is spread over many, a few centres cost far more than it."""
+    errors = cells.groupBy(*group).agg(*exprs("sum(scatter) AS total", "max(scatter) AS largest"))
+    return errors.where(f"largest > total * {_PRECISION}D")
+
+
+def _too_coarse_for_distances(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups where a sum of distances could be off by too much of the smallest such sum.
+
+    Seen from afar, the shifts within a cell cancel. What remains for any one viewpoint is of the order of
+    the geometric mean of the largest cell's shift and all of them.
+    """
+    in_group = f"OVER (PARTITION BY {', '.join(group)})"
+    middle = [f"sum(n * {name}) {in_group} / sum(n) {in_group}" for name in XY]
+    return (
+        cells.selectExpr("*", f"n * {distance(XY, middle)} AS spread")
+        .groupBy(*group)
+        .agg(*exprs(f"sum({_SHIFT}) AS total", f"max({_SHIFT}) AS largest", "sum(spread) AS spread"))
+        .where(f"sqrt(largest * total) > spread * {_PRECISION}D")
+    )
+
+
 def _boxes(rows: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
     bounds = (f"{end}({name}) AS {name}_{end}" for name in XY for end in ("min", "max"))
     return rows.groupBy(*keys).agg(*exprs("count(*) AS n", *bounds, *more))
@@ -94,4 +113,5 @@ def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str]) -> DataF
     )
     places = (f"least(floor(try_divide({name} - {name}_min, {name}_width) * side), side - 1)" for name in XY)
     cell = f"if(16 * n <= side * side, xxhash64(cell, x_val, y_val), xxhash64(cell, {', '.join(places)}))"
-    return join_lookup(rows, boxes, keys).withColumn("cell", F.expr(cell)).select(*keys, *XY)
+    moved = join_lookup(rows, boxes, keys, "left").withColumn("cell", F.expr(f"if(side IS NULL, cell, {cell})"))
+    return moved.selectExpr(*keys, *XY, "side IS NOT NULL AS has_moved")

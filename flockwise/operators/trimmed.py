@@ -31,10 +31,10 @@ class _Cut:
     pk: object = None
 
     def is_outlier(self) -> Column:
-        limit = F.expr(pick([self.d2], "run"))
+        limit = F.expr(pick([self.d2], "_run"))
         if self.pk is None:
-            return F.col("d2") >= limit
-        return (F.col("d2") > limit) | ((F.col("d2") == limit) & (F.col("pk_col") >= self.pk))
+            return F.col("_d2") >= limit
+        return (F.col("_d2") > limit) | ((F.col("_d2") == limit) & (F.col("pk_col") >= self.pk))
 
 
 def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float = 0.05) -> DataFrame:
@@ -49,19 +49,19 @@ def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float
     points = points.drop("clust_id") if len(start) else points.drop("clust_id").where("false")
     coords, cut = start.coords, _Cut()
     with cached(points, "pk_col", *XY) as rows:
-        n, farthest = _measured(rows, coords).agg(*exprs("count(*)", "max(d2)")).first()
+        n, farthest = _measured(rows, coords).agg(*exprs("count(*)", "max(_d2)")).first()
         n_outliers, window, marks = math.floor(n * Fraction(str(share))), (0.0, farthest), None
         while n:
             cut, bins, is_kept = _trim(_measured(rows, coords), n_outliers, *window)
             old_marks, marks = marks, _fingerprints(bins, is_kept, len(start))
             if np.array_equal(marks, old_marks):
                 break
-            means = Cloud.of(bins).take(is_kept).merge(bins["slot"].to_numpy()[is_kept], coords).coords
+            means = Cloud.of(bins).take(is_kept).merge(bins["_slot"].to_numpy()[is_kept], coords).coords
             # No distance changes by more than the longest move of a centre, so neither does the cut.
             reach, move = math.sqrt(min(cut.d2, farthest)), np.linalg.norm(means - coords, axis=1).max()
             coords, window = means, (max(reach - move, 0.0) ** 2, (reach + move) ** 2)
-    labels = {"clust_id": F.expr(start.id_at("slot")), "is_outlier": cut.is_outlier()}
-    return _measured(points, coords).withColumns(labels).drop("run", "slot", "d2")
+    labels = {"clust_id": F.expr(start.id_at("_slot")), "is_outlier": cut.is_outlier()}
+    return _measured(points, coords).withColumns(labels).drop("_run", "_slot", "_d2")
 
 
 def _measured(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -75,7 +75,7 @@ def _trim(measured: DataFrame, n_outliers: int, low: float, high: float) -> tupl
     """
     while True:
         scale = _BINS / (high - low) if high > low else 0.0
-        place = f"floor((d2 - {pick([low], 'run')}) * {pick([scale], 'run')})"
+        place = f"floor((_d2 - {pick([low], '_run')}) * {pick([scale], '_run')})"
         bins = _totals(measured, F.expr(f"least(greatest({place}, -1), {_BINS})"))
         if not n_outliers:
             return _Cut(), bins, np.ones(bins.num_rows, dtype=bool)
@@ -87,7 +87,7 @@ def _trim(measured: DataFrame, n_outliers: int, low: float, high: float) -> tupl
         if not n_spared:
             return _Cut(low), bins, bin_of_row < last_bin
         if low == high:
-            tied = measured.where(F.col("d2") == float(low)).select("pk_col")
+            tied = measured.where(F.col("_d2") == float(low)).select("pk_col")
             cut = _Cut(low, with_offset(tied, ["pk_col"]).where(F.col("offset") == n_spared).first().pk_col)
             bins = _totals(measured, cut.is_outlier().cast("bigint"))
             return cut, bins, bins["bin"].to_numpy() == 0
@@ -95,12 +95,12 @@ def _trim(measured: DataFrame, n_outliers: int, low: float, high: float) -> tupl
 
 def _totals(measured: DataFrame, place: Column) -> pa.Table:
     means = (f"{steady_mean(name)} AS {name}" for name in XY)
-    totals = exprs("count(*) AS n", "min(d2) AS least_d2", "max(d2) AS most_d2", "bit_xor(xxhash64(pk_col)) AS keys", *means)
-    return sorted_by(measured.groupBy(place.alias("bin"), "slot").agg(*totals).toArrow(), ["bin", "slot"])
+    totals = exprs("count(*) AS n", "min(_d2) AS least_d2", "max(_d2) AS most_d2", "bit_xor(xxhash64(pk_col)) AS keys", *means)
+    return sorted_by(measured.groupBy(place.alias("bin"), "_slot").agg(*totals).toArrow(), ["bin", "_slot"])
 
 
 def _fingerprints(bins: pa.Table, is_kept: np.ndarray, k: int) -> np.ndarray:
     """A hash of the keys that each cluster keeps and of those that it marks; it changes if any point does."""
     marks = np.zeros((k, 2), dtype=np.int64)
-    np.bitwise_xor.at(marks, (bins["slot"].to_numpy(), is_kept.astype(np.int64)), bins["keys"].to_numpy())
+    np.bitwise_xor.at(marks, (bins["_slot"].to_numpy(), is_kept.astype(np.int64)), bins["keys"].to_numpy())
     return marks

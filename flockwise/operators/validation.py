@@ -37,7 +37,7 @@ def cluster_stability(points: DataFrame, centres: DataFrame | Centres, period: s
             runs = {no: Run(start.coords) for no in range(1, len(wave) + 1)}
             numbering = [{period: value, "own_run": no} for no, (value,) in zip(runs, wave, strict=True)]
             numbered = rows.join(F.broadcast(small_table(spark, numbering, numbering_layout)), period, "left")
-            in_runs = numbered.selectExpr(*XY, "explode(array(0, own_run)) AS run").where("run IS NOT NULL")
+            in_runs = numbered.selectExpr(*XY, "explode(array(0, own_run)) AS _run").where("_run IS NOT NULL")
             run_to_end(in_runs, {0: overall, **runs})
             shared = overlaps(rows, overall.centres, [run.centres for run in runs.values()])
             for (value,), counts in zip(wave, shared, strict=True):

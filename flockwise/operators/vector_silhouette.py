@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import silhouette_of
 from flockwise.functions.numeric import exprs, steady_mean
-from flockwise.kernels.batches import encode, sorted_by
+from flockwise.kernels.batches import encode
+from flockwise.kernels.distance_sums import split_by_label, vector_sums
 from flockwise.operators.groups import one_task_each
 from flockwise.plans.bounded import arrow_schema
 from flockwise.plans.limits import TILE_ROWS, task_count
 from flockwise.plans.storage import materialize
 
-_PAIRS_AT_ONCE = 1 << 20
-
 
 def vector_silhouette(labelled: DataFrame) -> DataFrame:
     """Per ``clust_id``: its size ``n`` and its members' mean ``silhouette``, null if there is no other cluster.
@@ -34,7 +33,7 @@ def vector_silhouette(labelled: DataFrame) -> DataFrame:
     spark = labelled.sparkSession
     counted = labelled.where("clust_id IS NOT NULL").groupBy("vector", "clust_id").agg(F.expr("count(*) AS n"))
     vectors = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
-    n_blocks = math.ceil(max(vectors.count() / TILE_ROWS.of(spark), math.sqrt(task_count(spark))))
+    n_blocks = math.ceil(max(vectors.count() / TILE_ROWS.of(spark), math.sqrt(2 * task_count(spark))))
     own_block, every_block = f"int(pmod(xxhash64(id), {n_blocks}))", f"explode(sequence(0, {n_blocks - 1}))"
     targets = vectors.selectExpr("*", f"{own_block} AS row", f"{every_block} AS column")
     sources = vectors.selectExpr("*", f"{every_block} AS row", f"{own_block} AS column")
@@ -60,22 +59,14 @@ def vector_silhouette(labelled: DataFrame) -> DataFrame:
 def _block_sums(targets: pa.Table, sources: pa.Table, schema: pa.Schema) -> pa.Table:
     if not targets.num_rows or not sources.num_rows:
         return schema.empty_table()
-    sources = sorted_by(sources, ["clust_id"])
-    (codes, labels), weights = encode(sources["clust_id"]), sources["n"].to_numpy()
-    starts = codes.searchsorted(np.arange(len(labels)))
-    left, right = (side["vector"].combine_chunks().flatten().to_numpy().reshape(side.num_rows, -1) for side in (targets, sources))
-    slabs = np.array_split(left, min(math.ceil(len(left) * len(right) / _PAIRS_AT_ONCE), len(left)))
-    totals = np.concatenate([np.add.reduceat(_distances(slab, right) * weights, starts, axis=1) for slab in slabs])
-    target, other = np.divmod(np.arange(totals.size), len(labels))
+    codes, labels = encode(sources["clust_id"])
+    left, clusters = _matrix(targets), split_by_label(_matrix(sources), sources["n"].to_numpy(), codes)
+    totals = np.concatenate([vector_sums(left, cluster) for cluster in clusters])
+    other, target = np.divmod(np.arange(len(totals)), len(left))
+    sizes = np.array([int(cluster.weights.sum()) for cluster in clusters])
     own = targets.select(["id", "clust_id", "n"]).take(target).columns
-    return pa.table([*own, labels.take(other), np.add.reduceat(weights, starts)[other], totals.ravel()], schema=schema)
+    return pa.table([*own, labels.take(other), sizes[other], totals], schema=schema)
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    lengths = np.einsum("ij,ij->i", left, left)[:, None] + np.einsum("ij,ij->i", right, right)
-    d2 = lengths - 2 * (left @ right.T)
-    # The expanded square cancels for vectors that nearly coincide, so those are measured directly.
-    is_close = d2 < 1e-4 * lengths
-    for row in np.flatnonzero(is_close.any(axis=1)):
-        d2[row, is_close[row]] = np.square(right[is_close[row]] - left[row]).sum(axis=1)
-    return np.sqrt(d2, out=d2)
+def _matrix(block: pa.Table) -> np.ndarray:
+    return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)

@@ -9,6 +9,7 @@ from flockwise.functions.geometry import CENTRE_XY, nearest_in
 from flockwise.functions.numeric import exprs, finite
 from flockwise.operators.centres import pack_centres
 from flockwise.plans.joins import Lookup, join_lookup
+from flockwise.plans.ordering import with_offset
 from flockwise.plans.storage import materialize
 
 # A group with more versions than this has its history cut into eras of about this many.
@@ -54,9 +55,8 @@ class CentreHistory:
         self._group, self._keys, self._calendars = group, [group], None
         if not calendars.isEmpty():
             self._keys, self._calendars = [group, "_era"], materialize(calendars)
-            next_start = F.lead("valid_from").over(Window.partitionBy(group).orderBy("valid_from"))
             last_era = f"if(valid_to IS NULL, coalesce(_eras - 1, 0), {_era_of('valid_to')})"
-            dated = join_lookup(versions.withColumn("valid_to", next_start), self._calendars, [group], "left")
+            dated = join_lookup(_with_end(versions, group), self._calendars, [group], "left")
             versions = dated.selectExpr("*", f"explode(sequence({_era_of('valid_from')}, {last_era})) AS _era")
         history = exprs("collect_list(struct(valid_from, centres)) AS _history", "sum(size(centres) + 1) AS _size")
         self._histories = Lookup(versions.groupBy(*self._keys).agg(*history), self._keys, size="_size")
@@ -74,6 +74,13 @@ class CentreHistory:
         )
 
 
+def _with_end(versions: DataFrame, group: str) -> DataFrame:
+    """Add ``valid_to``, the start of the next version. A window would put a group's whole history in one task."""
+    numbered = with_offset(versions, [group, "valid_from"])
+    following = numbered.selectExpr(group, "offset - 1 AS offset", "valid_from AS valid_to")
+    return numbered.join(following, [group, "offset"], "left")
+
+
 def _era_of(time: str) -> str:
     """Eras split the time between a group's first and last version evenly; a group without any has era 0."""
     share = f"(unix_seconds({time}) - _first) / (_last - _first + 1)"

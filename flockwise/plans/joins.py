@@ -53,10 +53,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         .orderBy(F.desc("_parts"), *on)
         .limit(_SALTED_KEYS)
     )
-    # The salt hashes the row's content, so a task that is run again sends each row the same way.
+    # The salt depends on a row's content and partition but not on row order, so a rerun task deals alike.
     dealt = (
         rows.join(F.broadcast(hot), on, "left")
-        .selectExpr("*", "pmod(hash(*), coalesce(_parts, 1)) AS _salt")
+        .selectExpr("*", "pmod(hash(*, spark_partition_id()), coalesce(_parts, 1)) AS _salt")
         .drop("_parts")
     )
     copied = (

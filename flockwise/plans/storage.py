@@ -16,15 +16,14 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
 
-    It is the one named by ``spark.checkpoint.dir``. Only a session on a single machine may go without
-    that setting; it gets a temporary folder.
+    It is the one named by ``spark.checkpoint.dir``. Without that setting a cluster falls back on its
+    warehouse, and only a session on a single machine gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="flockwise-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/flockwise-work"
+        folder = tempfile.mkdtemp(prefix="flockwise-") if context.master.startswith("local") else in_warehouse
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

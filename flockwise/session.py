@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Let Spark delete a checkpoint once no DataFrame needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code, but not within the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,7 +9,8 @@ from flockwise.kernels.lloyd import CONVERGED, RUNNING, Rules, Run
 from flockwise.plans.bounded import small_table
 from flockwise.sources.versions import list_versions, write_version
 
-_PROGRESS = "is_done boolean, centres array<array<double>>, previous array<array<double>>"
+_ARRAYS = ("centres", "previous", "sizes")
+_PROGRESS = "is_done boolean, centres array<array<double>>, previous array<array<double>>, sizes array<double>"
 
 
 def save_model(centres: DataFrame, folder: str) -> int:
@@ -29,7 +30,7 @@ def load_model(spark: SparkSession, folder: str, version: int | None = None) ->
 
 def save_progress(spark: SparkSession, run: Run, folder: str) -> None:
     """Store all that a fit needs to go on. Labels follow from the previous centres, so they are not stored."""
-    state = {"is_done": run.status == CONVERGED, "centres": run.centres.tolist(), "previous": run.previous.tolist()}
+    state = {"is_done": run.status == CONVERGED, **{name: getattr(run, name).tolist() for name in _ARRAYS}}
     write_version(small_table(spark, [state], _PROGRESS), folder, run.n_steps, "step")
 
 
@@ -40,4 +41,5 @@ def load_progress(spark: SparkSession, folder: str, rules: Rules) -> Run | None:
         return None
     (state,) = spark.read.schema(_PROGRESS).parquet(versions[-1].path).collect()
     status = CONVERGED if state.is_done else RUNNING
-    return Run(np.array(state.centres), rules, np.array(state.previous), versions[-1].number, status)
+    arrays = {name: np.array(state[name]) for name in _ARRAYS}
+    return Run(**arrays, rules=rules, n_steps=versions[-1].number, status=status)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flockwise.functions.geometry import CENTRE_XY, XY
-from flockwise.functions.numeric import exprs, steady_sum
 from flockwise.functions.utc import utc_day
 from flockwise.kernels.batches import coordinates
 from flockwise.operators.centres import Centres
-from flockwise.operators.nearest import for_each_run, with_nearest
+from flockwise.operators.fading import follow_periods
 from flockwise.operators.points import usable
 from flockwise.plans.bounded import small_table
 from flockwise.plans.storage import cached
@@ -55,7 +54,8 @@ class DailyCentres(LiveTable):
         archive = f"{self.folder}/points"
         points.write.mode("append").partitionBy("load_day").parquet(archive)
         pending = self.spark.read.schema(points.schema).parquet(archive).where(F.col("load_day") >= first_day)
-        with cached(pending.distinct().sortWithinPartitions("load_day"), "load_day", *XY) as rows:
+        # As text, the day is no part of the generated code, so all days share one compiled scan.
+        with cached(pending.distinct().sortWithinPartitions("load_day"), "string(load_day) AS day", *XY) as rows:
             days = list(self._follow(rows, *self._state_before(first_day)))
         self._history.upsert(small_table(self.spark, days, _HISTORY).hint("rebalance"), batch_no)
 
@@ -63,18 +63,11 @@ class DailyCentres(LiveTable):
         earlier = self.read().where(F.col("load_day") < day)
         state = earlier.orderBy(F.desc("load_day"), "clust_id").limit(len(self._start)).toArrow()
         if not state.num_rows:
-            return self._start.coords.copy(), np.zeros(len(self._start))
+            return self._start.coords, np.zeros(len(self._start))
         return coordinates(state, CENTRE_XY), state["weight"].to_numpy()
 
-    def _follow(self, points: DataFrame, coords: np.ndarray, weights: np.ndarray) -> Iterator[dict]:
-        totals = exprs("count(*) AS n", *(f"{steady_sum(name)} AS {name}" for name in XY))
-        for (day,) in sorted(points.select("load_day").distinct().collect()):
-            of_day = for_each_run(points.where(F.col("load_day") == day), 1)
-            found = with_nearest(of_day, {0: coords}).groupBy("slot").agg(*totals).toArrow()
-            slots, n = found["slot"].to_numpy(), np.zeros(len(coords), dtype=np.int64)
-            n[slots] = found["n"].to_numpy()
-            faded = weights * self._decay
-            weights = faded + n
-            coords[slots] = (faded[slots, None] * coords[slots] + coordinates(found)) / weights[slots, None]
-            for label, count, (x, y), weight in zip(self._start.ids, n, coords.tolist(), weights, strict=True):
-                yield {"load_day": day, "clust_id": label, "n": count, "clust_x_val": x, "clust_y_val": y, "weight": weight}
+    def _follow(self, points: DataFrame, centres: np.ndarray, weights: np.ndarray) -> Iterator[dict]:
+        for day, state in follow_periods(points, "day", centres, weights, self._decay):
+            for label, n, weight, place in zip(self._start.ids, state.n, state.weight, state.coords, strict=True):
+                centre = dict(zip(CENTRE_XY, place, strict=True))
+                yield {"load_day": date.fromisoformat(day), "clust_id": label, "n": int(n), "weight": weight, **centre}

@@ -34,9 +34,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def relabel_table(table: KeyedTable) -> None:
     """Give every usable row of a labelled table the cluster whose mean is nearest. Only rows that move are written."""
     rows = table.read()
-    points = usable(rows).withColumn("_old_clust_id", F.col("clust_id"))
-    moved = assign_nearest(points, centroids(points)).where("NOT clust_id <=> _old_clust_id")
-    table.upsert(moved.select(*rows.columns))
+    points = usable(rows).selectExpr(*XY, "struct(*) AS stored")
+    moved = assign_nearest(points, centroids(usable(rows))).where("NOT clust_id <=> stored.clust_id")
+    table.upsert(moved.select(F.col("stored").withField("clust_id", F.col("clust_id")).alias("row")).select("row.*"))
 
 
 def refit_after_changes(labelled: DataFrame, changes: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def run_sql(folder: str, sql: str):
     with duckdb.connect() as connection:
         for name in ALL_SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 @pytest.mark.parametrize(("job", "sql"), CASES)

@@ -169,6 +169,16 @@ def test_learn_cluster_names(tables):
         assert_close(members["confidence"], votes[winner] / votes.total() if votes else math.nan)
 
 
+def test_explained_variance(tables):
+    labels, expected = tables.run(clustering.kmeans_many_features, "person_id"), []
+    for name in ("age", "daily_steps", "height_cm", "weight_kg"):
+        people = tables.usable("people", [name]).astype({name: float}).merge(labels, on="person_id")
+        if len(people):
+            cluster_means = people.groupby("clust_id")[name].transform("mean")
+            expected.append((name, len(people), cluster_means.var() / people[name].var()))
+    assert_rows(tables.run(clustering.explained_variance, "column_name"), expected)
+
+
 class Request:
     """A request with its names looked up by hand."""
 
