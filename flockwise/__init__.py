@@ -14,7 +14,6 @@ from flockwise.operators.charts import (
     density_grid,
     unclustered_series,
 )
-from flockwise.operators.choosing_k import choose_k_by_silhouette, elbow_curve, gap_statistic
 from flockwise.operators.comparing import align_cluster_ids, centre_drift, cluster_migration, snapshot_diff
 from flockwise.operators.describing import (
     cluster_outliers,
@@ -24,10 +23,14 @@ from flockwise.operators.describing import (
     name_clusters,
     radius_quantiles,
 )
-from flockwise.operators.estimates import silhouette_estimate, silhouette_per_group, silhouette_samples_estimate
-from flockwise.operators.grouped_kmeans import choose_k_per_group, kmeans_per_group, kmeans_until_empty
-from flockwise.operators.hierarchy import cluster_hierarchy
-from flockwise.operators.kmeans import Fit, cluster_rows, kmeans, random_partition
+from flockwise.operators.fitting.choosing_k import choose_k_by_silhouette, elbow_curve, gap_statistic
+from flockwise.operators.fitting.hierarchy import cluster_hierarchy
+from flockwise.operators.fitting.kmeans import Fit, cluster_rows, kmeans, random_partition
+from flockwise.operators.fitting.per_group import choose_k_per_group, kmeans_per_group, kmeans_until_empty
+from flockwise.operators.fitting.quick_fit import fit_features, quick_fit, spread_start_centres
+from flockwise.operators.fitting.restarts import best_of_restarts, consensus_clusters
+from flockwise.operators.fitting.trimmed import kmeans_trimmed
+from flockwise.operators.fitting.validation import cluster_stability, hold_out_latest, holdout_error
 from flockwise.operators.points import (
     BadKeyError,
     as_labelled,
@@ -39,10 +42,9 @@ from flockwise.operators.points import (
     unpack_vectors,
     usable,
 )
-from flockwise.operators.quality import label_agreement, silhouette_squared, validity_indices
-from flockwise.operators.quick_fit import fit_features, quick_fit, spread_start_centres
-from flockwise.operators.restarts import best_of_restarts, consensus_clusters
-from flockwise.operators.silhouette import (
+from flockwise.operators.scoring.estimates import silhouette_estimate, silhouette_per_group, silhouette_samples_estimate
+from flockwise.operators.scoring.indices import label_agreement, silhouette_squared, validity_indices
+from flockwise.operators.scoring.silhouette import (
     cluster_distances,
     cluster_medoids,
     cohesion,
@@ -52,10 +54,8 @@ from flockwise.operators.silhouette import (
     silhouette_samples,
     silhouette_score,
 )
+from flockwise.operators.scoring.vectors import vector_silhouette
 from flockwise.operators.summary import point_summary
-from flockwise.operators.trimmed import kmeans_trimmed
-from flockwise.operators.validation import cluster_stability, hold_out_latest, holdout_error
-from flockwise.operators.vector_silhouette import vector_silhouette
 from flockwise.operators.versions import assign_as_of, last_change, latest_versions
 from flockwise.sources.catalog import save_clusters
 from flockwise.sources.generator import demo_boxes, generate_points

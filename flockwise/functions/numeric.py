@@ -47,7 +47,7 @@ def steady_sum(value: str) -> str:
     """A sum of doubles that does not depend on the order of the rows.
 
     The whole part, the leading bits of the fraction and the remainder are summed separately. Each of
-    the three has so few significant bits that adding them rounds nothing at everyday magnitudes, and
+    the three has so few significant bits that adding them is exact at everyday magnitudes, and
     at extreme ones the result is still as accurate as ``sum``.
     """
     whole = f"rint({value})"

@@ -15,10 +15,9 @@ from flockwise.sources.catalog import fresh_table
 
 def choose_k_by_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster ``points`` with k from 2 to 6, score each fit, and store the labelled points of the best."""
-    with cached(inputs.points(spark, data_dir)) as points:
-        fits, best = fw.choose_k_by_silhouette(points, range(2, 7))
-        if best is not None:
-            fw.save_clusters(best.labelled, fresh_table(spark, "best_k_clusters"))
+    fits, best = fw.choose_k_by_silhouette(inputs.points(spark, data_dir), range(2, 7))
+    if best is not None:
+        fw.save_clusters(best.labelled, fresh_table(spark, "best_k_clusters"))
     return fits
 
 

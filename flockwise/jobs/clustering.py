@@ -89,14 +89,15 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     balance, order_value = F.col("c_acctbal") / 100, F.col("order_value") / 5000
     points = materialize(fw.prepare_points(customers, "c_custkey", balance, order_value, check_key=False))
     labelled = fw.kmeans(points, 3, on_empty="refill").labelled
-    return _with_score(labelled, fw.silhouette_score(labelled).select("silhouette")).withColumnRenamed("pk_col", "c_custkey")
+    score = fw.silhouette_score(labelled).select("silhouette")
+    return _with_score(labelled, score).withColumnRenamed("pk_col", "c_custkey")
 
 
 def cluster_keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label ``events``, which has no key, by hour and value. Every row stays; those that lack either get no label."""
     coordinates = ["double(hour(ts)) AS x_val", f"if({finite('value')}, value, NULL) AS y_val"]
-    events = read_table(spark, data_dir, "events").selectExpr("event_id", "user_id", "event_type", "props", *coordinates)
-    return fw.cluster_rows(events, 3)
+    events = read_table(spark, data_dir, "events")
+    return fw.cluster_rows(events.selectExpr("event_id", "user_id", "event_type", "props", *coordinates), 3)
 
 
 def cluster_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +106,9 @@ def cluster_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = fw.prepare_points(people, "person_id", "height_cm", "daily_steps", check_key=False)
     points = fw.standardize(measured.selectExpr("*", "x_val AS height_cm", "y_val AS daily_steps"))
     labelled = fw.kmeans(points, 3, on_empty="refill").labelled
-    centres = fw.centroids(labelled, features=["height_cm", "daily_steps"])
-    return join_lookup(labelled, centres, ["clust_id"], "left").selectExpr(
-        "pk_col AS person_id", *XY, "clust_id", "clust_height_cm AS centre_height_cm", "clust_daily_steps AS centre_daily_steps"
-    )
+    means = (F.avg(name).alias(f"centre_{name}") for name in ("height_cm", "daily_steps"))
+    with_centres = join_lookup(labelled, labelled.groupBy("clust_id").agg(*means), ["clust_id"], "left")
+    return with_centres.selectExpr("pk_col AS person_id", *XY, "clust_id", "centre_height_cm", "centre_daily_steps")
 
 
 def kmeans_per_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ class Run:
         return clusters
 
     def record(self, cloud: Cloud, slots: np.ndarray, d2: np.ndarray, n_moved: int | None) -> None:
-        """Take one step, given each point's nearest centre, its squared distance, and the moves if they were counted."""
+        """Take one step, given each point's nearest centre, its squared distance, and the moves if counted."""
         clusters = cloud.merge(slots, self.centres)
         sse = np.bincount(slots, cloud.scatter + cloud.weight * d2, len(self.centres))
         step = Step(self.centres, sse, clusters, n_moved)

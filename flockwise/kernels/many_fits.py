@@ -142,7 +142,8 @@ def _step_together(groups: Groups, centres: np.ndarray, tolerance: float) -> Gro
         cloud = Cloud(np.array([groups.x, groups.y]).T, groups.n, groups.n, np.zeros(len(slots)))
         cluster_of_point = groups.per_point(np.arange(len(running)) * k) + slots
         clusters = cloud.merge(cluster_of_point, centres.reshape(-1, 2))
-        means, n, scatter = clusters.coords.reshape(-1, k, 2), clusters.n.reshape(-1, k), clusters.scatter.reshape(-1, k)
+        means = clusters.coords.reshape(centres.shape)
+        n, scatter = clusters.n.reshape(-1, k), clusters.scatter.reshape(-1, k)
         goes_on = n.all(axis=1) & np.logical_or.reduceat(slots != old_slots, groups.starts)
         if tolerance:
             sse = np.bincount(cluster_of_point, groups.n * d2, n.size).reshape(-1, k)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY
-from flockwise.functions.numeric import exprs, finite, steady_mean
+from flockwise.functions.numeric import exprs, finite, steady_mean, variance
 from flockwise.kernels.batches import coordinates
 from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS
@@ -63,7 +63,7 @@ class Centres:
 
     @property
     def _id_array(self) -> str:
-        return f"CAST(array({', '.join(str(int(value)) for value in self.ids)}) AS array<int>)"
+        return f"from_json('{self.ids.astype(int).tolist()}', 'array<int>')"
 
 
 def centroids(labelled: DataFrame, k: int | None = None, features: Sequence[str] = XY) -> DataFrame:
@@ -81,6 +81,12 @@ def centroids(labelled: DataFrame, k: int | None = None, features: Sequence[str]
     return expected.join(found, "clust_id", "left").selectExpr("clust_id", *columns, "coalesce(n, 0) AS n")
 
 
+def cluster_moments(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the size ``n``, the mean, and ``variance``, the mean squared distance to it."""
+    means = (f"{steady_mean(name)} AS {centre}" for name, centre in zip(XY, CENTRE_XY, strict=True))
+    return labelled.groupBy(*keys).agg(*exprs("count(*) AS n", *means, f"{variance(*XY)} AS variance"))
+
+
 def empty_clusters(labelled: DataFrame, k: int, groups: DataFrame | None = None) -> DataFrame:
     """The ids from 1 to ``k`` without members; with ``groups``, separately for each of its key rows."""
     keys = [] if groups is None else groups.columns

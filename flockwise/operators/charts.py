@@ -71,12 +71,12 @@ def cluster_report(labelled: DataFrame) -> DataFrame:
     )
 
 
-def density_grid(labelled: DataFrame, axis_range: tuple[float, float] = AXIS_RANGE, cell_size: float = 1.0) -> DataFrame:
+def density_grid(labelled: DataFrame, axes: tuple[float, float] = AXIS_RANGE, cell_size: float = 1.0) -> DataFrame:
     """Count the points on the chart per square cell, with the cell's most frequent label and its count.
 
     The upper edge of the chart belongs to the last cell, and the lowest label wins a tie.
     """
-    low, high = axis_range
+    low, high = axes
     last = math.ceil((high - low) / cell_size) - 1
     on_chart = " AND ".join(f"{name} >= {literal(low)} AND {name} <= {literal(high)}" for name in XY)
     cell_x, cell_y = (f"int(least(floor(({name} - {literal(low)}) / {literal(cell_size)}), {last}))" for name in XY)

@@ -15,10 +15,9 @@ from flockwise.functions.numeric import exprs, finite
 from flockwise.kernels.batches import coordinates
 from flockwise.kernels.nearest import nearest
 from flockwise.operators.assign import assign_nearest
-from flockwise.operators.centres import Centres
+from flockwise.operators.centres import Centres, cluster_moments
 from flockwise.operators.groups import map_groups
 from flockwise.operators.nearest import for_each_run, with_nearest
-from flockwise.operators.quality import cluster_moments
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -84,7 +83,8 @@ def centre_drift(labelled: DataFrame, cluster: Sequence[str], period: str) -> Da
     return (
         cluster_moments(labelled, [*cluster, period])
         .withColumn("_earlier", earlier)
-        .selectExpr("*", f"_earlier.{period} AS prev_{period}", f"{distance(CENTRE_XY, fields('_earlier', CENTRE_XY))} AS moved")
+        .withColumn(f"prev_{period}", F.col("_earlier")[period])
+        .withColumn("moved", F.expr(distance(CENTRE_XY, fields("_earlier", CENTRE_XY))))
         .drop("variance", "_earlier")
     )
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY, distance
 from flockwise.functions.numeric import exprs, finite, literal, steady_mean, variance
+from flockwise.operators.centres import cluster_moments
 from flockwise.operators.points import column_of
-from flockwise.operators.quality import cluster_moments
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import materialize
 
@@ -107,6 +107,9 @@ def learn_cluster_names(labelled: DataFrame, known: str) -> DataFrame:
         .groupBy("clust_id", "given_name")
         .count()
         .groupBy("clust_id")
-        .agg(*exprs("min(struct(-count, given_name)).given_name AS learned_name", "max(count) / sum(count) AS confidence"))
+        .agg(
+            F.expr("min_by(given_name, struct(-count, given_name)) AS learned_name"),
+            F.expr("max(count) / sum(count) AS confidence"),
+        )
     )
     return join_lookup(named, winners, ["clust_id"], "left")

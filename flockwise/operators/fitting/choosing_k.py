@@ -18,11 +18,11 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import Rules
 from flockwise.kernels.nearest import nearest
 from flockwise.kernels.seeding import centres_for_each_k
-from flockwise.operators.estimates import score_blocks
+from flockwise.operators.fitting.kmeans import Fit, fit_together
+from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.groups import one_task_each
-from flockwise.operators.kmeans import Fit, fit_together
 from flockwise.operators.nearest import for_each_run, with_nearest
-from flockwise.operators.quick_fit import DEFAULT_TOLERANCE
+from flockwise.operators.scoring.estimates import score_blocks
 from flockwise.operators.summary import cloud_of, summarize
 from flockwise.plans.bounded import small_table
 from flockwise.plans.storage import cached
@@ -39,9 +39,9 @@ class Sweep:
     cells: DataFrame
 
 
-def sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE) -> Sweep:
+def sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED) -> Sweep:
     """Fit each k that the points have enough locations for. No cluster is empty, and the error falls with k."""
-    rules = Rules("refill", tolerance)
+    rules = Rules("refill", DEFAULT_TOLERANCE)
     with cached(points, *XY) as rows:
         cells = summarize(rows)
         starts = centres_for_each_k(cloud_of(cells), ks, np.random.default_rng(seed))

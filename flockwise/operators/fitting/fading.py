@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.geometry import XY
 from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.nearest import nearest
-from flockwise.operators.condense import Margins, Reach, collect_condensed, drift
+from flockwise.operators.fitting.condense import Margins, Reach, collect_condensed, drift
 from flockwise.plans.limits import CONTESTED_ROWS
 
 _MOST_PERIODS_PER_PASS = 16
@@ -24,7 +24,7 @@ def follow_periods(
 
     A period multiplies all weights by ``decay``, and then moves every centre to the weighted mean of its old
     place and its new points. ``points`` should be cached. Once the centres move slowly, one pass condenses
-    several periods at a time (see :mod:`flockwise.operators.condense`).
+    several periods at a time (see :mod:`flockwise.operators.fitting.condense`).
     """
     pending = sorted(value for (value,) in points.select(period).distinct().collect())
     max_contested = CONTESTED_ROWS.of(points.sparkSession)

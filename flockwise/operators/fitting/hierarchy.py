@@ -13,7 +13,7 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import Rules, Run
 from flockwise.kernels.nearest import nearest
 from flockwise.kernels.seeding import best_centres, padded
-from flockwise.operators.iterate import run_to_end
+from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import with_nearest
 from flockwise.operators.summary import summary_cloud
 from flockwise.plans.storage import cached

@@ -1,7 +1,7 @@
 """The k-means loop: exact Lloyd steps for any number of fits, in as few scans of the data as possible.
 
 Every pass takes one step for all unfinished fits. Once the centres slow down, a pass also condenses the
-data (see :mod:`flockwise.operators.condense`), and the long tail of steps runs on the thin band of
+data (see :mod:`flockwise.operators.fitting.condense`), and the long tail of steps runs on the thin band of
 points along the cluster borders: cached in Spark while it is large, in memory once it is small.
 """
 
@@ -18,7 +18,7 @@ from flockwise.functions.geometry import XY
 from flockwise.functions.numeric import exprs, pick
 from flockwise.kernels.batches import coordinates
 from flockwise.kernels.lloyd import RUNNING, Run
-from flockwise.operators.condense import Margins, Reach, Tally, collect_condensed, condensed, drift
+from flockwise.operators.fitting.condense import Margins, Reach, Tally, collect_condensed, condensed, drift
 from flockwise.operators.nearest import with_nearest
 from flockwise.plans.limits import CONTESTED_ROWS
 from flockwise.plans.storage import cached

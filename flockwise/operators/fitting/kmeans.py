@@ -16,10 +16,11 @@ from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
 from flockwise.kernels.seeding import padded
 from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres, centre_columns, centroids, require_k
-from flockwise.operators.iterate import run_to_end
+from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import for_each_run
 from flockwise.operators.points import Field, column_of, usable
 from flockwise.plans.bounded import small_table
+from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import cached
 
 # Above this k it pays to check first whether the points even have that many locations.
@@ -75,7 +76,9 @@ class Fit:
     @property
     def centres(self) -> DataFrame:
         """One row per centre: its place, and its members' count ``n``, ``weight`` and squared error ``sse``."""
-        return small_table(self.points.sparkSession, self.centre_rows(), self.centre_schema)
+        places = ", ".join(f"{name} double" for name in centre_columns(self.features))
+        layout = f"clust_id int, {places}, n bigint, weight double, sse double"
+        return small_table(self.points.sparkSession, self.centre_rows(), layout)
 
     @property
     def trace(self) -> DataFrame:
@@ -90,15 +93,9 @@ class Fit:
     def with_centres(self) -> DataFrame:
         """The labelled points with the coordinates of their final centre and their ``dist`` to it."""
         places = centre_columns(self.features)
-        # The centres have passed the broadcast limit on their way into the fit.
-        joined = self.labelled.join(F.broadcast(self.centres.select("clust_id", *places)), "clust_id", "left")
+        joined = join_lookup(self.labelled, self.centres.select("clust_id", *places), ["clust_id"], "left")
         return joined.withColumn("dist", F.expr(distance(self.features, places)))
 
-    @property
-    def centre_schema(self) -> str:
-        places = "".join(f"{name} double, " for name in centre_columns(self.features))
-        return f"clust_id int, {places}n bigint, weight double, sse double"
-
     def centre_rows(self) -> list[dict]:
         """The rows of :attr:`centres`."""
         clusters, names = self._clusters, ["clust_id", *centre_columns(self.features), "n", "weight", "sse"]
@@ -193,11 +190,10 @@ def cluster_rows(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame
 def fit_together(
     points: DataFrame, starts: Sequence[np.ndarray], rules: Rules, features: Sequence[str] = XY
 ) -> list[Fit]:
-    """Fit the same points from each of several sets of centres. All fits share every scan."""
+    """Fit the same cached points from each of several sets of centres. All fits share every scan."""
     runs = {no: Run(start, rules) for no, start in enumerate(starts)}
     if runs:
-        with cached(points, *features) as rows:
-            run_to_end(for_each_run(rows, len(runs)), runs, features)
+        run_to_end(for_each_run(points, len(runs)), runs, features)
     return [Fit(points, run, features=features) for run in runs.values()]
 
 

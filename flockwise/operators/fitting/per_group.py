@@ -28,10 +28,10 @@ from flockwise.kernels.many_fits import GroupFits, Groups, fit_groups, seed_grou
 from flockwise.kernels.seeding import padded
 from flockwise.kernels.silhouette import mean_silhouettes
 from flockwise.operators.centres import pack_centres
-from flockwise.operators.estimates import score_blocks
+from flockwise.operators.fitting.iterate import run_to_end
+from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.groups import map_groups, split_by_size, spread
-from flockwise.operators.iterate import run_to_end
-from flockwise.operators.quick_fit import DEFAULT_TOLERANCE
+from flockwise.operators.scoring.estimates import score_blocks
 from flockwise.operators.summary import summarize
 from flockwise.plans.bounded import small_table
 from flockwise.plans.joins import join_lookup

@@ -20,8 +20,8 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import CONVERGED, Rules, Run
 from flockwise.kernels.seeding import best_centres, padded
 from flockwise.operators.assign import assign_nearest
-from flockwise.operators.centres import Centres, require_k
-from flockwise.operators.kmeans import Fit, fit_together
+from flockwise.operators.centres import require_k
+from flockwise.operators.fitting.kmeans import Fit, fit_together
 from flockwise.operators.summary import summary_cloud
 from flockwise.plans.storage import cached, materialize
 
@@ -29,6 +29,7 @@ DEFAULT_TOLERANCE = 1e-3
 
 _SEEDING_ROWS = 4_096
 _CENTRES_TO_TRY = 96
+_MOST_TRIES = 16
 
 
 def quick_fit(points: DataFrame, k: int, seed: int = DEFAULT_SEED, tolerance: float = DEFAULT_TOLERANCE) -> Fit:
@@ -38,7 +39,7 @@ def quick_fit(points: DataFrame, k: int, seed: int = DEFAULT_SEED, tolerance: fl
     """
     require_k(k)
     with cached(points, *XY) as rows:
-        run = _polish(rows, summary_cloud(rows), k, Rules("refill", tolerance), seed, XY)
+        run = _search_and_polish(rows, summary_cloud(rows), k, Rules("refill", tolerance), seed, XY)
     return Fit(points, run)
 
 
@@ -55,7 +56,7 @@ def fit_features(
     with cached(points, *features, f"{uniform(seed, 'seeding', 'pk_col')} AS draw") as rows:
         drawn = rows.where(f"draw < {literal(2 * size / max(rows.count(), 1))}").orderBy("draw").limit(size)
         cloud = Cloud.of(sorted_by(drawn.toArrow(), features), features)
-        run = _polish(rows, cloud, k, Rules("refill", tolerance, look_ahead=True), seed, features)
+        run = _search_and_polish(rows, cloud, k, Rules("refill", tolerance, look_ahead=True), seed, features)
     return Fit(points, run, features=features)
 
 
@@ -65,28 +66,20 @@ def spread_start_centres(points: DataFrame, k: int, seed: int = DEFAULT_SEED) ->
     Returns centres with the chosen ``pk_col``, and the count ``n`` and error ``sse`` of their nearest points.
     Each is the member nearest to a well-placed mean, which at most doubles that mean's error.
     """
-    require_k(k)
-    with cached(points, "pk_col", *XY) as rows:
-        means = starting_centres(summary_cloud(rows), k, seed)
-        chosen = materialize(
-            assign_nearest(rows, Centres(np.arange(1, len(means) + 1), means))
-            .groupBy("clust_id")
-            .agg(F.expr("min(struct(dist, pk_col, x_val AS clust_x_val, y_val AS clust_y_val)) AS member"))
-            .select("clust_id", "member.*")
-            .drop("dist")
-        )
+    chosen = materialize(
+        assign_nearest(points, quick_fit(points, k, seed, tolerance=0.05).model)
+        .groupBy("clust_id")
+        .agg(F.expr("min(struct(dist, pk_col, x_val AS clust_x_val, y_val AS clust_y_val)) AS member"))
+        .select("clust_id", "member.*")
+        .drop("dist")
+    )
     errors = exprs("count(*) AS n", f"{steady_sum('dist * dist')} AS sse")
     return chosen.join(assign_nearest(points, chosen).groupBy("clust_id").agg(*errors), "clust_id")
 
 
-def starting_centres(cloud: Cloud, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` well-placed centres. A small k gets many tries, since one misplaced centre then costs most."""
-    if not len(cloud):
-        return cloud.coords
-    return best_centres(cloud, k, np.random.default_rng(seed), tries=min(max(_CENTRES_TO_TRY // k, 1), 12))
-
-
-def _polish(rows: DataFrame, cloud: Cloud, k: int, rules: Rules, seed: int, features: Sequence[str]) -> Run:
+def _search_and_polish(rows: DataFrame, cloud: Cloud, k: int, rules: Rules, seed: int, features: Sequence[str]) -> Run:
     if not len(cloud):
         return Run(cloud.coords, rules, status=CONVERGED)
-    return fit_together(rows, [padded(starting_centres(cloud, k, seed), k)], rules, features)[0].run
+    # A small k gets many tries, since that is when one misplaced centre costs most.
+    start = best_centres(cloud, k, np.random.default_rng(seed), tries=min(max(_CENTRES_TO_TRY // k, 1), _MOST_TRIES))
+    return fit_together(rows, [padded(start, k)], rules, features)[0].run

@@ -16,9 +16,9 @@ from flockwise.kernels.nearest import nearest
 from flockwise.kernels.seeding import improve, padded
 from flockwise.operators.centres import Centres, centroids, require_k
 from flockwise.operators.comparing import overlaps
-from flockwise.operators.kmeans import Fit, fit_together
+from flockwise.operators.fitting.kmeans import Fit, fit_together
+from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.nearest import for_each_run
-from flockwise.operators.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.summary import summary_cloud
 from flockwise.plans.bounded import small_table
 from flockwise.plans.storage import cached

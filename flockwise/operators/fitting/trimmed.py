@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,11 +17,17 @@ from flockwise.functions.numeric import exprs, pick, steady_mean
 from flockwise.kernels.batches import sorted_by
 from flockwise.kernels.cloud import Cloud
 from flockwise.operators.centres import Centres
+from flockwise.operators.fitting.condense import Reach, drift
 from flockwise.operators.nearest import for_each_run, with_nearest
+from flockwise.plans.limits import CONTESTED_ROWS
 from flockwise.plans.ordering import with_offset
-from flockwise.plans.storage import cached
+from flockwise.plans.storage import cached, materialize
+
+log = logging.getLogger(__name__)
 
 _BINS = 4_096
+# Points are set aside if they cannot change within this many steps at the present pace.
+_BAND_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,15 @@ class _Cut:
         return (F.col("_d2") > limit) | ((F.col("_d2") == limit) & (F.col("pk_col") >= self.pk))
 
 
+@dataclass(frozen=True)
+class _WorkingSet:
+    """The points that steps must still read. The totals of all others hold while the centres stay in ``reach``."""
+
+    points: DataFrame
+    settled: tuple[pa.Table, ...] = ()
+    reach: Reach | None = None
+
+
 def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float = 0.05) -> DataFrame:
     """Add ``clust_id`` and ``is_outlier`` by k-means from ``centres`` (Cuesta-Albertos et al., 1997).
 
@@ -47,56 +63,82 @@ def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float
         raise ValueError(f"share must be at least 0 and below 1, not {share}")
     start = Centres.of(centres)
     points = points.drop("clust_id") if len(start) else points.drop("clust_id").where("false")
-    coords, cut = start.coords, _Cut()
     with cached(points, "pk_col", *XY) as rows:
-        n, farthest = _measured(rows, coords).agg(*exprs("count(*)", "max(_d2)")).first()
-        n_outliers, window, marks = math.floor(n * Fraction(str(share))), (0.0, farthest), None
-        while n:
-            cut, bins, is_kept = _trim(_measured(rows, coords), n_outliers, *window)
-            old_marks, marks = marks, _fingerprints(bins, is_kept, len(start))
-            if np.array_equal(marks, old_marks):
-                break
-            means = Cloud.of(bins).take(is_kept).merge(bins["_slot"].to_numpy()[is_kept], coords).coords
-            # No distance changes by more than the longest move of a centre, so neither does the cut.
-            reach, move = math.sqrt(min(cut.d2, farthest)), np.linalg.norm(means - coords, axis=1).max()
-            coords, window = means, (max(reach - move, 0.0) ** 2, (reach + move) ** 2)
+        coords, cut = _fit(rows, start.coords, Fraction(str(share)))
     labels = {"clust_id": F.expr(start.id_at("_slot")), "is_outlier": cut.is_outlier()}
     return _measured(points, coords).withColumns(labels).drop("_run", "_slot", "_d2")
 
 
+def _fit(points: DataFrame, centres: np.ndarray, share: Fraction) -> tuple[np.ndarray, _Cut]:
+    """The centres and the cut of the last step."""
+    n, farthest = _measured(points, centres).agg(*exprs("count(*)", "max(_d2)")).first()
+    is_large = n > 20 * CONTESTED_ROWS.of(points.sparkSession)
+    working, cut, window, marks = _WorkingSet(points), _Cut(), (0.0, farthest), None
+    while n:
+        cut, bins, is_kept = _trim(working, centres, math.floor(n * share), *window)
+        old_marks, marks = marks, _fingerprints(bins, is_kept, len(centres))
+        if np.array_equal(marks, old_marks):
+            break
+        means = Cloud.of(bins).take(is_kept).merge(bins["_slot"].to_numpy()[is_kept], centres).coords
+        # No distance changes by more than the centres move, so neither does the cut.
+        radius, pace = math.sqrt(min(cut.d2, farthest)), drift(centres, means)
+        centres, window = means, (max(radius - pace, 0.0) ** 2, (radius + pace) ** 2)
+        if working.reach is None or not working.reach.covers(centres):
+            is_slow = 0 < _BAND_STEPS * pace < radius / 10
+            reach = Reach(centres, _BAND_STEPS * pace)
+            working = _settle(points, reach, radius) if is_large and is_slow else _WorkingSet(points)
+    return centres, cut
+
+
 def _measured(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return with_nearest(for_each_run(points, 1), {0: centres})
 
 
-def _trim(measured: DataFrame, n_outliers: int, low: float, high: float) -> tuple[_Cut, pa.Table, np.ndarray]:
+def _settle(points: DataFrame, reach: Reach, radius: float) -> _WorkingSet:
+    """Total up the points that are too far from both a border and the cut to change within ``reach``."""
+    log.debug("setting the settled points aside")
+    ranked = with_nearest(points, reach.centres, runner_up=True)
+    beyond_cut = F.sqrt("_d2") - radius
+    is_settled = (F.sqrt("_other_d2") - F.sqrt("_d2") > reach.gap) & (F.abs(beyond_cut) > 2 * reach.gap)
+    totals = _totals(ranked.where(is_settled), F.when(beyond_cut > 0, _BINS + 1).otherwise(-2))
+    return _WorkingSet(materialize(ranked.where(~is_settled).select(*points.columns)), (totals,), reach)
+
+
+def _trim(
+    working: _WorkingSet, centres: np.ndarray, n_outliers: int, low: float, high: float
+) -> tuple[_Cut, pa.Table, np.ndarray]:
     """Find the exact cut without sorting, by zooming a histogram in on the bin that it runs through.
 
     Returns the cut, totals per cluster and bin, and which of those rows lie inside the cut.
     """
+    measured = _measured(working.points, centres)
     while True:
         scale = _BINS / (high - low) if high > low else 0.0
         place = f"floor((_d2 - {pick([low], '_run')}) * {pick([scale], '_run')})"
-        bins = _totals(measured, F.expr(f"least(greatest({place}, -1), {_BINS})"))
+        bins = _totals(measured, F.expr(f"least(greatest({place}, -1), {_BINS})"), *working.settled)
         if not n_outliers:
             return _Cut(), bins, np.ones(bins.num_rows, dtype=bool)
         bin_of_row, n = bins["bin"].to_numpy(), bins["n"].to_numpy()
         last_bin = bin_of_row[::-1][n[::-1].cumsum().searchsorted(n_outliers)]
         in_last, n_beyond = bin_of_row == last_bin, n[bin_of_row > last_bin].sum()
-        low, high = bins["least_d2"].to_numpy()[in_last].min(), bins["most_d2"].to_numpy()[in_last].max()
+        low, high = bins["least"].to_numpy()[in_last].min(), bins["most"].to_numpy()[in_last].max()
         n_spared = int(n_beyond + n[in_last].sum() - n_outliers)
         if not n_spared:
             return _Cut(low), bins, bin_of_row < last_bin
         if low == high:
             tied = measured.where(F.col("_d2") == float(low)).select("pk_col")
             cut = _Cut(low, with_offset(tied, ["pk_col"]).where(F.col("offset") == n_spared).first().pk_col)
-            bins = _totals(measured, cut.is_outlier().cast("bigint"))
-            return cut, bins, bins["bin"].to_numpy() == 0
+            bins = _totals(measured, cut.is_outlier(), *working.settled)
+            return cut, bins, bins["bin"].to_numpy() <= 0
 
 
-def _totals(measured: DataFrame, place: Column) -> pa.Table:
+def _totals(measured: DataFrame, place: Column, *known: pa.Table) -> pa.Table:
+    """One row per bin and cluster, so their number does not grow with the points."""
     means = (f"{steady_mean(name)} AS {name}" for name in XY)
-    totals = exprs("count(*) AS n", "min(_d2) AS least_d2", "max(_d2) AS most_d2", "bit_xor(xxhash64(pk_col)) AS keys", *means)
-    return sorted_by(measured.groupBy(place.alias("bin"), "_slot").agg(*totals).toArrow(), ["bin", "_slot"])
+    extremes = ["min(_d2) AS least", "max(_d2) AS most"]
+    totals = exprs("count(*) AS n", *means, *extremes, "bit_xor(xxhash64(pk_col)) AS keys")
+    found = measured.groupBy(place.cast("bigint").alias("bin"), "_slot").agg(*totals).toArrow()
+    return sorted_by(pa.concat_tables([found, *known], promote_options="default"), ["bin", "_slot"])
 
 
 def _fingerprints(bins: pa.Table, is_kept: np.ndarray, k: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from flockwise.kernels.lloyd import Run
 from flockwise.operators.assign import assign_nearest
 from flockwise.operators.centres import Centres
 from flockwise.operators.comparing import overlaps
-from flockwise.operators.iterate import run_to_end
+from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.plans.bounded import small_table
 from flockwise.plans.storage import cached
 

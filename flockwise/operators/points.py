@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flockwise.functions.geometry import XY
 from flockwise.functions.numeric import exprs, finite, literal, steady_mean, variance
@@ -56,9 +57,15 @@ def as_labelled(
 
 def require_key(table: DataFrame, pk: Field) -> None:
     """Raise :class:`BadKeyError` unless ``pk`` tells all rows apart."""
-    offender = table.groupBy(column_of(pk).alias("key")).count().where("key IS NULL OR count > 1").first()
-    if offender is not None:
-        raise BadKeyError(f"the key value {offender['key']!r} occurs on {offender['count']} row(s)")
+    keys = table.select(column_of(pk).alias("key"))
+    if isinstance(keys.schema["key"].dataType, IntegralType):
+        # Sixty-four neighbouring ids share one word of bits, which shrinks the shuffle of dense keys as much.
+        bucket, distinct = "shiftright(bigint(key), 6)", "bit_count(bit_or(shiftleft(1L, int(key & 63))))"
+    else:
+        bucket, distinct = "key", "least(count(key), 1)"
+    surplus = keys.groupBy(F.expr(bucket)).agg(F.expr(f"count(*) - coalesce({distinct}, 0) AS n"))
+    if n_bad := surplus.agg(F.sum("n")).first()[0]:
+        raise BadKeyError(f"the key is null or repeated on {n_bad} row(s); key_violations lists them")
 
 
 def key_violations(table: DataFrame, key: str, row_id: str, x: Field, y: Field) -> DataFrame:
@@ -67,13 +74,13 @@ def key_violations(table: DataFrame, key: str, row_id: str, x: Field, y: Field)
     ``n_points`` counts the distinct complete coordinate pairs under a value. Above 1 its rows disagree,
     so dropping duplicates would not mend the key.
     """
-    rows = table.select(*(column_of(field).alias(name) for field, name in zip((key, row_id, x, y), "kixy")))
-    places = rows.groupBy("k", "x", "y").agg(*exprs("count(*) AS n", "min(i) AS i"))
+    rows = table.select(*map(column_of, (key, row_id, x, y))).toDF("key", "id", "x", "y")
+    places = rows.groupBy("key", "x", "y").agg(*exprs("count(*) AS n", "min(id) AS id"))
     return (
-        places.groupBy("k")
-        .agg(*exprs("min(i) AS i", "sum(n) AS n_rows", "count_if(x IS NOT NULL AND y IS NOT NULL) AS n_points"))
-        .where("k IS NULL OR n_rows > 1")
-        .selectExpr("i", "k", "if(k IS NULL, 'missing', 'repeated')", "n_rows", "n_points")
+        places.groupBy("key")
+        .agg(*exprs("min(id) AS id", "sum(n) AS n_rows", "count_if(x IS NOT NULL AND y IS NOT NULL) AS n_points"))
+        .where("key IS NULL OR n_rows > 1")
+        .selectExpr("id", "key", "if(key IS NULL, 'missing', 'repeated')", "n_rows", "n_points")
         .toDF(f"first_{row_id}", key, "problem", "n_rows", "n_points")
     )
 

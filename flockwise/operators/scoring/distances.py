@@ -22,7 +22,7 @@ from flockwise.kernels.distance_sums import exact_sums, split_by_label
 from flockwise.kernels.silhouette import sums_per_cluster
 from flockwise.operators.groups import one_task_each
 from flockwise.operators.points import usable
-from flockwise.operators.tiles import members_of, tile_work
+from flockwise.operators.scoring.tiles import members_of, tile_work
 from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS, TILE_ROWS, task_count
 from flockwise.plans.storage import materialize

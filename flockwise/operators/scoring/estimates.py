@@ -20,9 +20,9 @@ from flockwise.kernels.batches import encode, first_rows, in_blocks, places, sor
 from flockwise.kernels.distance_sums import split_by_label
 from flockwise.kernels.many_fits import Groups
 from flockwise.kernels.silhouette import mean_silhouettes, own_and_next
-from flockwise.operators.distances import LOCATION
 from flockwise.operators.groups import map_groups, split_by_size
-from flockwise.operators.silhouette import location_scores, silhouette_samples
+from flockwise.operators.scoring.distances import LOCATION
+from flockwise.operators.scoring.silhouette import location_scores, silhouette_samples
 from flockwise.operators.summary import summarize
 from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS, task_count

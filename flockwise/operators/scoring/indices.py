@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY, distance, fields, silhouette_of, squared_distance
-from flockwise.functions.numeric import exprs, steady_mean, variance
+from flockwise.functions.numeric import exprs
+from flockwise.operators.centres import cluster_moments
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import materialize
 
@@ -16,12 +15,6 @@ from flockwise.plans.storage import materialize
 _NEGLIGIBLE = 1e-9
 
 
-def cluster_moments(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: the size ``n``, the mean, and ``variance``, the mean squared distance to it."""
-    means = (f"{steady_mean(name)} AS {centre}" for name, centre in zip(XY, CENTRE_XY, strict=True))
-    return labelled.groupBy(*keys).agg(*exprs("count(*) AS n", *means, f"{variance(*XY)} AS variance"))
-
-
 def silhouette_squared(labelled: DataFrame, group: str) -> DataFrame:
     """Per group: ``n``, ``k`` and the mean silhouette on squared distances, null for a single cluster.
 
@@ -89,8 +82,9 @@ def label_agreement(rows: DataFrame, label: str, other_label: str) -> DataFrame:
     margins = combinations.cube("one", "other").agg(
         *exprs("grouping_id() AS level", "CAST(sum(count) AS decimal(16)) AS n", "max(count) AS top")
     )
+    # Ordered pairs of rows that agree in both labels, in one, in the other, and all of them.
     levels = {"in_both": 0, "in_one": 1, "in_other": 2, "pairs": 3}
-    pair_counts = (f"coalesce(sum(n * (n - 1)) FILTER (WHERE level = {no}), 0) AS {name}" for name, no in levels.items())
+    pair_counts = (f"sum(n * (n - 1)) FILTER (WHERE level = {level}) AS {name}" for name, level in levels.items())
     totals = margins.agg(
         *exprs(*pair_counts, "coalesce(bigint(max(n)), 0) AS n", "sum(top) FILTER (WHERE level = 1) AS matched")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import silhouette_of
 from flockwise.functions.numeric import exprs, steady_mean
-from flockwise.operators.distances import LOCATION, locations_of, mean_distances
+from flockwise.operators.scoring.distances import LOCATION, locations_of, mean_distances
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.ordering import exact_median
 from flockwise.plans.storage import materialize

@@ -156,38 +156,41 @@ def _nodes_above(members: pa.Table, level: int, i: int, j: int, root: _Root) ->
 
 def _pairs(tiles: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """``(tile, patch, size)`` for every tile or stand-in that a tile must read. Only ids are joined here."""
-    cells = tiles.selectExpr(_ancestors("0")).distinct()
+    cells = tiles.selectExpr(_ancestors(0)).distinct()
     readers = tiles.selectExpr("patch AS tile", "struct(level, i, j) AS own", *_CELL)
     around = [f"explode(sequence({index} - 1, {index} + 1)) AS {index}" for index in "ij"]
 
     near_and_larger = (
-        readers.selectExpr("tile", "own", _ancestors("0")).selectExpr("tile", "own", "level", *around).join(cells, _CELL)
+        readers.selectExpr("tile", "own", _ancestors(0))
+        .selectExpr("tile", "own", "level", *around)
+        .join(cells, _CELL)
     )
     near_and_smaller = (
         readers.selectExpr("tile", "own", "level", *around)
-        .join(cells.where("level > 0").selectExpr("struct(level, i, j) AS cell", _ancestors("1")), _CELL)
+        .join(cells.where("level > 0").selectExpr("struct(level, i, j) AS cell", _ancestors(1)), _CELL)
         .selectExpr("tile", "own", "cell.*")
-        .where(_IS_NEAR)
+        .where(_is_near())
     )
     near = near_and_larger.unionByName(near_and_smaller)
     children = [f"explode(sequence(2 * {index}, 2 * {index} + 1)) AS {index}" for index in "ij"]
-    far = near.selectExpr("tile", "own", "level + 1 AS level", *children).where(f"NOT ({_IS_NEAR})")
+    far = near.selectExpr("tile", "own", "level + 1 AS level", *children).where(f"NOT ({_is_near()})")
     return near.join(tiles, _CELL).unionByName(far.join(stand_ins, _CELL)).select("tile", "patch", "size")
 
 
-def _ancestors(first: str) -> str:
+def _ancestors(first: int) -> str:
+    """One row for each cell above the row's own, starting ``first`` levels up."""
     cell = "struct(level - up AS level, shiftright(i, up) AS i, shiftright(j, up) AS j)"
     return f"inline(transform(sequence({first}, int(level)), up -> {cell}))"
 
 
-def _overlap(index: str) -> str:
-    def at_full_depth(value: str, level: str) -> str:
-        return f"shiftleft({value}, int({_DEPTH} - {level}))"
+def _is_near() -> str:
+    """Whether the tile's ``own`` cell overlaps the three by three block around the row's cell."""
 
-    return (
-        f"{at_full_depth(f'own.{index}', 'own.level')} < {at_full_depth(f'{index} + 2', 'level')} AND "
-        f"{at_full_depth(f'own.{index} + 1', 'own.level')} > {at_full_depth(f'{index} - 1', 'level')}"
-    )
+    def edge(index: str, level: str) -> str:
+        return f"shiftleft({index}, int({_DEPTH} - {level}))"
 
-
-_IS_NEAR = f"{_overlap('i')} AND {_overlap('j')}"
+    return " AND ".join(
+        f"{edge(f'own.{index}', 'own.level')} < {edge(f'{index} + 2', 'level')} AND "
+        f"{edge(f'own.{index} + 1', 'own.level')} > {edge(f'{index} - 1', 'level')}"
+        for index in "ij"
+    )

@@ -49,7 +49,8 @@ class CentreHistory:
         calendars = (
             versions.selectExpr(group, "unix_seconds(valid_from) AS start")
             .groupBy(group)
-            .agg(*exprs("min(start) AS _first", "max(start) AS _last", f"ceil(count(*) / {_VERSIONS_PER_ERA}) AS _eras"))
+            .agg(*exprs("min(start) AS _first", "max(start) AS _last", "count(*) AS n"))
+            .selectExpr(group, "_first", "_last", f"ceil(n / {_VERSIONS_PER_ERA}) AS _eras")
             .where("_eras > 1")
         )
         self._group, self._keys, self._calendars = group, [group], None

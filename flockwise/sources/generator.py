@@ -35,7 +35,8 @@ def generate_points(boxes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     A box with a missing or infinite field, a negative width or no rows is skipped. Large boxes are cut into
     chunks, so they are drawn by many tasks.
     """
-    valid = boxes.where(f"n_rows >= 1 AND x_width >= 0 AND y_width >= 0 AND {finite('x_min', 'x_width', 'y_min', 'y_width')}")
+    complete = boxes.where(finite("x_min", "x_width", "y_min", "y_width"))
+    valid = complete.where("n_rows >= 1 AND x_width >= 0 AND y_width >= 0")
     first_ids = f"explode(sequence(offset + 1, offset + n_rows, {_ROWS_PER_CHUNK}L)) AS first_id"
     ids = f"explode(sequence(first_id, least(first_id + {_ROWS_PER_CHUNK - 1}, offset + n_rows))) AS id"
     places = (f"{axis}_min + {uniform(seed, axis, 'id')} * {axis}_width AS {axis}_val" for axis in "xy")

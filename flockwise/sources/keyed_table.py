@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flockwise.plans.limits import BROADCAST_ROWS
+from flockwise.plans.storage import materialize
 from flockwise.sources.versions import Version, list_versions, write_version
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -40,6 +42,16 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         return self._overlay([self._load(version) for version in current])
 
+    def with_stored(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """Add ``stored`` to ``rows``, which have one row per key: the table's row for that key, or null.
+
+        For few rows the table is scanned but not shuffled. ``among`` can rule out parts of it unread.
+        """
+        rows, current = materialize(rows), self.read().where(among)
+        if rows.count() <= BROADCAST_ROWS.of(self.spark):
+            current = current.join(F.broadcast(rows.select(*self.keys)), self.keys, "left_semi")
+        return rows.join(current.selectExpr(*self.keys, "struct(*) AS stored"), self.keys, "left")
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert ``rows``, one per key, in place of any with the same key. Returns whether it wrote."""
         current = self._current()
@@ -74,9 +86,10 @@ class KeyedTable:
         whole, *changes = layers
         if not changes:
             return whole
-        newest = changes[0]
-        if len(changes) > 1:
-            numbered = reduce(DataFrame.unionByName, (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(changes)))
-            newest = numbered.groupBy(*self.keys).agg(F.max_by(F.struct(*whole.columns), "_no").alias("_row")).select("_row.*")
-        changed_keys = reduce(DataFrame.union, (rows.select(*self.keys) for rows in changes))
-        return whole.join(changed_keys, self.keys, "left_anti").select(*whole.columns).unionByName(newest)
+        numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(changes))
+        all_changes = reduce(DataFrame.unionByName, numbered)
+        unchanged = whole.join(all_changes, self.keys, "left_anti").select(*whole.columns)
+        if len(changes) == 1:
+            return unchanged.unionByName(changes[0])
+        newest = all_changes.groupBy(*self.keys).agg(F.max_by(F.struct(*whole.columns), "_no").alias("_row"))
+        return unchanged.unionByName(newest.select("_row.*"))

@@ -56,10 +56,10 @@ class SheetImport:
         """Every line with its parsed values and its ``status``: ``loaded``, ``replaced`` or ``rejected``."""
         columns = ["file_name", "line_no", "status", "id", *XY]
         repeated = self._last_lines().where("n > 1").select("id", "last")
-        is_last = "last IS NULL OR (file_name = last.file_name AND line_no = last.line_no)"
-        good = join_lookup(self.lines.where("id IS NOT NULL"), repeated, ["id"], "left")
+        status = F.expr("if(file_name != last.file_name OR line_no != last.line_no, 'replaced', 'loaded')")
+        good = join_lookup(self.lines.where("id IS NOT NULL"), repeated, ["id"], "left").withColumn("status", status)
         bad = self.lines.where("id IS NULL").withColumn("status", F.lit("rejected"))
-        return good.withColumn("status", F.expr(f"if({is_last}, 'loaded', 'replaced')")).select(*columns).union(bad.select(*columns))
+        return good.select(*columns).union(bad.select(*columns))
 
     def _last_lines(self) -> DataFrame:
         totals = exprs("max(struct(file_name, line_no, x_val, y_val)) AS last", "count(*) AS n")
@@ -83,7 +83,8 @@ def parse_sheets(lines: DataFrame) -> SheetImport:
     )
     is_good = f"id IS NOT NULL AND {finite(*XY)} IS NOT FALSE"
     values = (f"if({is_good}, {name}, NULL) AS {name}" for name in ("id", *XY))
-    return SheetImport(materialize(parsed.selectExpr("file_name", "line_no", *values, f"if({is_good}, NULL, raw_line) AS raw_line")))
+    text_if_bad = f"if({is_good}, NULL, raw_line) AS raw_line"
+    return SheetImport(materialize(parsed.selectExpr("file_name", "line_no", *values, text_if_bad)))
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("file_name", file_name)
         .withColumn("last_line_no", F.sum("n").over(in_file))
     )
-    return join_lookup(lines, pieces, piece).selectExpr("file_name", "last_line_no - (last_id - id) AS line_no", "raw_line")
+    line_no = "last_line_no - (last_id - id) AS line_no"
+    return join_lookup(lines, pieces, piece).selectExpr("file_name", line_no, "raw_line")
 
 
 def write_exports(lines: DataFrame, folder: str) -> None:
@@ -115,7 +117,7 @@ def write_exports(lines: DataFrame, folder: str) -> None:
     Every export starts with the standard header, and a large one is written in parts by many tasks. A line
     break inside a cell becomes a tab, so that each row stays one line.
     """
-    headers = lines.select("file_name").distinct().select("*", F.lit(None).alias("line_no"), F.lit(HEADER).alias("raw_line"))
+    headers = lines.select("file_name").distinct().withColumns({"line_no": F.lit(None), "raw_line": F.lit(HEADER)})
     body = lines.where("line_no != 1").select("file_name", "line_no", F.regexp_replace("raw_line", _NOT_WRITABLE, "\t"))
     (
         headers.union(body)

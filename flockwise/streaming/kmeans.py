@@ -14,7 +14,7 @@ from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.utc import utc_day
 from flockwise.kernels.batches import coordinates
 from flockwise.operators.centres import Centres
-from flockwise.operators.fading import follow_periods
+from flockwise.operators.fitting.fading import follow_periods
 from flockwise.operators.points import usable
 from flockwise.plans.bounded import small_table
 from flockwise.plans.storage import cached

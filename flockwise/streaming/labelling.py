@@ -5,7 +5,7 @@ A sighting has ``position_id``, coordinates, ``seen_at`` and ``loaded_at``. Rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,7 +27,7 @@ class LabelledSightings(LiveTable):
 
     def __init__(self, centres: DataFrame, folder: str) -> None:
         super().__init__(centres.sparkSession, folder)
-        self._centres = centres
+        self._centres, self._path = centres, f"{folder}/sightings"
 
     def read(self) -> DataFrame:
         return self._stored("labelled").drop(*XY)
@@ -40,10 +40,10 @@ class LabelledSightings(LiveTable):
         sightings = feed.select("position_id", "site_id", "seen_at", *XY).dropDuplicates(["position_id"])
         labelled = label_usable(sightings, Centres.of(self._centres))
         sorted_out = labelled.selectExpr("*", "if(clust_id IS NULL, 'aside', 'labelled') AS outcome")
-        return sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/sightings")
+        return sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", self._path)
 
     def _stored(self, outcome: str) -> DataFrame:
-        rows = self.spark.read.schema(_LABELLED).parquet(f"{self.folder}/sightings")
+        rows = self.spark.read.schema(_LABELLED).parquet(self._path)
         return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
@@ -68,15 +68,16 @@ class LatestClusters(LiveTable):
         return labelled.select("person_id", "seen_at", "position_id", "clust_id").writeStream.foreachBatch(self._merge)
 
     def _merge(self, sightings: DataFrame, batch_no: int) -> None:
+        # Spark applies the limit on the rank before the shuffle, so a busy person floods no task.
+        latest_first = Window.partitionBy("person_id").orderBy(F.desc("seen_at"), F.desc("position_id"))
         updates = (
             sightings.distinct()
-            .selectExpr("*", "row_number() OVER (PARTITION BY person_id ORDER BY seen_at DESC, position_id DESC) AS age")
+            .withColumn("age", F.row_number().over(latest_first))
             .where("age <= 2")
             .groupBy("person_id")
             .agg(F.expr("sort_array(collect_list(struct(seen_at, position_id, clust_id)), false) AS recent"))
         )
         if self._people.latest_version() is not None:
-            stored = self._people.read().withColumnRenamed("recent", "stored")
-            last_two = "slice(sort_array(array_union(recent, coalesce(stored, recent)), false), 1, 2) AS recent"
-            updates = updates.join(stored, "person_id", "left").selectExpr("person_id", last_two)
+            last_two = "slice(sort_array(array_union(recent, coalesce(stored.recent, recent)), false), 1, 2) AS recent"
+            updates = self._people.with_stored(updates).selectExpr("person_id", last_two)
         self._people.upsert(updates, batch_no)

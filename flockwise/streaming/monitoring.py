@@ -74,9 +74,8 @@ class DriftAlerts(LiveTable):
             )
             if self._days.latest_version() is not None:
                 first_day = sightings.selectExpr(utc_day("min(seen_at)")).first()[0]
-                stored = self._days.read().where(F.col("seen_day") >= first_day).toDF("site_id", "seen_day", "old_n", "old_dist")
-                sums = ["n + coalesce(old_n, 0) AS n", "total_dist + coalesce(old_dist, 0) AS total_dist"]
-                days = days.join(stored, self._days.keys, "left").selectExpr(*self._days.keys, *sums)
+                sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n", "total_dist"))
+                days = self._days.with_stored(days, F.col("seen_day") >= first_day).selectExpr(*self._days.keys, *sums)
             upsert_updates(days, self._days, batch_no)
 
 
@@ -94,8 +93,8 @@ class RunningCentroids(LiveTable):
         self._totals = KeyedTable(self.spark, f"{folder}/totals", ["clust_id"])
 
     def read(self) -> DataFrame:
-        every_centre = self._centres.select("clust_id").join(self._totals.read(), "clust_id", "left")
-        return every_centre.selectExpr("clust_id", "coalesce(n, 0) AS n", "clust_x_val AS mean_x", "clust_y_val AS mean_y")
+        totals = self._totals.read().selectExpr("clust_id", "n", "clust_x_val AS mean_x", "clust_y_val AS mean_y")
+        return self._centres.select("clust_id").join(totals, "clust_id", "left").fillna(0, ["n"])
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         labelled = label_usable(latest_changes(feed), Centres.of(self._centres))

@@ -8,11 +8,11 @@ from flockwise.functions.draws import DEFAULT_SEED
 from flockwise.functions.geometry import XY
 from flockwise.kernels.lloyd import CONVERGED, Rules, Run
 from flockwise.operators.centres import Centres, require_k
-from flockwise.operators.iterate import run_to_end
-from flockwise.operators.kmeans import Fit, kmeans
+from flockwise.operators.fitting.iterate import run_to_end
+from flockwise.operators.fitting.kmeans import Fit, kmeans
 from flockwise.operators.nearest import for_each_run
 from flockwise.operators.points import Field, Source, as_labelled, prepare_points, table_of
-from flockwise.operators.silhouette import silhouette_score
+from flockwise.operators.scoring.silhouette import silhouette_score
 from flockwise.plans.storage import cached
 from flockwise.sources.catalog import is_taken, save_clusters, save_table, table_in
 from flockwise.sources.generator import demo_boxes, generate_points
@@ -37,8 +37,8 @@ def cluster_table(source: Source, pk: Field, x: Field, y: Field, k: int, table:
     if is_taken(rows.sparkSession, table):
         return False
     require_k(k)
-    with cached(prepare_points(rows, pk, x, y)) as points:
-        return save_clusters(kmeans(points, k, seed, on_empty="refill").labelled, table)
+    fit = kmeans(prepare_points(rows, pk, x, y), k, seed, on_empty="refill")
+    return save_clusters(fit.labelled, table)
 
 
 def score_table(

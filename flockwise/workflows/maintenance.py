@@ -13,7 +13,7 @@ from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.numeric import finite
 from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres, centroids
-from flockwise.operators.kmeans import kmeans
+from flockwise.operators.fitting.kmeans import kmeans
 from flockwise.operators.points import usable
 from flockwise.plans.storage import materialize
 from flockwise.sources.keyed_table import KeyedTable
@@ -69,22 +69,18 @@ class StoredClustering:
         """Store the usable rows of ``labelled``, and the means of their clusters as the centres."""
         stored = cls(labelled.sparkSession, folder)
         no_stamp = "CAST(NULL AS struct<changed_at: timestamp, change_id: bigint>) AS stamp"
-        rows = usable(labelled).selectExpr("pk_col", *XY, "clust_id", no_stamp, "true AS is_live", "true AS is_original")
+        flags = ["true AS is_live", "true AS is_original"]
+        rows = usable(labelled).selectExpr("pk_col", *XY, "clust_id", no_stamp, *flags)
         save_model(centroids(rows), stored._model_folder)
         stored._rows.replace(rows)
         return stored
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what the table holds for their key."""
-        current = self._rows.read()
-        newer = (
-            latest_changes(changes)
-            .join(current.selectExpr("pk_col", "stamp AS stored_stamp", "is_original"), "pk_col", "left")
-            .where("stored_stamp IS NULL OR stamp > stored_stamp")
-            .fillna(False, ["is_original"])
-        )
-        centres = Centres.of(load_model(self._spark, self._model_folder))
-        self._rows.upsert(label_usable(newer, centres).select(*current.columns))
+        newer = self._rows.with_stored(latest_changes(changes)).where("stored.stamp IS NULL OR stamp > stored.stamp")
+        labelled = label_usable(newer, Centres.of(load_model(self._spark, self._model_folder)))
+        is_original = "stored.is_original IS TRUE AS is_original"
+        self._rows.upsert(labelled.selectExpr("pk_col", *XY, "clust_id", "stamp", "is_live", is_original))
 
     def read(self) -> DataFrame:
         """The labelled points, with their ``origin``: ``kept``, ``updated`` or ``inserted``."""

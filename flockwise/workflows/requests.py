@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
 from flockwise.functions.draws import DEFAULT_SEED
-from flockwise.operators.kmeans import kmeans
+from flockwise.operators.fitting.kmeans import kmeans
 from flockwise.operators.points import BadKeyError, column_of, prepare_points, require_key
 from flockwise.plans.bounded import small_table
 from flockwise.sources.catalog import is_taken, save_table, table_in

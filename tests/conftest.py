@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 
-from flockwise.plans import limits as limit_settings
 from flockwise.session import local_session
+from tests.support.settings import lowered_limits
 
 
 def pytest_addoption(parser):
@@ -20,7 +22,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(cores=4, memory="6g", settings=settings)
+    session = local_session(cores=8, memory="8g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -29,13 +31,5 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def limits(spark):
     """Lower size limits for one test, so that a small table takes the plans meant for huge ones."""
-    changed = []
-
-    def lower(**rows: int) -> None:
-        for name, value in rows.items():
-            changed.append(getattr(limit_settings, name.upper()).key)
-            spark.conf.set(changed[-1], value)
-
-    yield lower
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as stack:
+        yield lambda **rows: stack.enter_context(lowered_limits(spark, **rows))

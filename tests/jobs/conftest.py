@@ -9,26 +9,33 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.support.checks import CENTRE_XY, XY, fetch, xy
+from flockwise.cli import JOBS
+from tests.support.checks import CENTRE_XY, XY, xy
 from tests.support.odd_tables import centre_sets, job_requests, odd_tables, write_tables
+from tests.support.settings import lowered_limits
 
 
 class Tables:
     """A folder of tables, read with pandas for expected values and with Spark for the job under test."""
 
-    def __init__(self, spark, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    def __init__(self, folder: str, results: dict[Callable, Future]) -> None:
+        self.folder, self._results = folder, results
 
-    def run(self, job, *order: str) -> pd.DataFrame:
-        result = fetch(job(self.spark, self.folder), *order)
-        assert self.spark._jsparkSession.sharedState().cacheManager().isEmpty(), "the job left a cache behind"
-        return result
+    def result_of(self, job: Callable) -> pa.Table:
+        return self._results[job].result()
+
+    def run(self, job: Callable, *order: str) -> pd.DataFrame:
+        return self.result_of(job).to_pandas().sort_values(list(order)).reset_index(drop=True)
 
     def read(self, name: str) -> pd.DataFrame:
         table = pd.read_parquet(f"{self.folder}/{name}.parquet")
@@ -70,8 +77,16 @@ def folder(data_set, spark, tmp_path_factory) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / data_set)
 
 
-@pytest.fixture
-def tables(data_set, folder, spark, limits) -> Tables:
-    if data_set == "odd":
-        limits(broadcast_rows=48, group_rows=64, tile_rows=16)
-    return Tables(spark, folder)
+@pytest.fixture(scope="session")
+def tables(request, data_set, folder, spark) -> Tables:
+    """Run the jobs that the selected tests name. They run side by side, which also shows that they share no state."""
+    names = {name for item in request.session.items for name in re.findall(r"\w+", item.name.removeprefix("test_"))}
+    limits = {"broadcast_rows": 48, "group_rows": 64, "tile_rows": 16} if data_set == "odd" else {}
+    with lowered_limits(spark, **limits), ThreadPoolExecutor(5) as pool:
+        results = {job: pool.submit(_run, job, spark, folder) for name, job in JOBS.items() if name in names}
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty(), "a job left a cache behind"
+    return Tables(folder, results)
+
+
+def _run(job: Callable, spark, folder: str) -> pa.Table:
+    return job(spark, folder).toArrow()

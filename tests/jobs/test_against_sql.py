@@ -29,4 +29,4 @@ def run_sql(folder: str, sql: str):
 
 @pytest.mark.parametrize(("job", "sql"), CASES)
 def test_job_matches_its_sql(tables, job, sql):
-    assert_same_table(job(tables.spark, tables.folder).toArrow(), run_sql(tables.folder, sql))
+    assert_same_table(tables.result_of(job), run_sql(tables.folder, sql))

@@ -90,8 +90,8 @@ def test_cluster_table_resume(tables):
 
 def test_sheet_import_and_cluster(tables):
     result = tables.run(clustering.sheet_import_and_cluster, "pk_col")
-    lines = run_sql(tables.folder, f"SELECT id AS pk_col, * FROM ({preparing_sql.SHEET_IMPORT}) WHERE status = 'loaded'")
-    assert_same_points(result, lines.to_pandas().dropna(subset=XY).sort_values("pk_col"))
+    loaded = run_sql(tables.folder, preparing_sql.SHEET_IMPORT).to_pandas().query("status == 'loaded'")
+    assert_same_points(result, loaded.dropna(subset=XY).rename(columns={"id": "pk_col"}).sort_values("pk_col"))
     assert_standstill(xy(result), result["clust_id"], 3)
 
 
@@ -121,7 +121,9 @@ def test_cluster_standardized(tables):
     people = people_as_points(tables, "height_cm", "daily_steps")
     original = people[XY].astype(float)
     assert result["person_id"].tolist() == people["pk_col"].tolist()
-    assert_close(xy(result), ((original - original.mean()) / original.std(ddof=0)).fillna(0))
+    # Measuring from the minimum keeps a constant column exactly constant.
+    shifted = original - original.min()
+    assert_close(xy(result), ((shifted - shifted.mean()) / shifted.std(ddof=0)).fillna(0))
     assert_standstill(xy(result), result["clust_id"], 3)
     centres = original.groupby(result["clust_id"]).transform("mean")
     assert_close(result[["centre_height_cm", "centre_daily_steps"]], centres)
@@ -169,13 +171,13 @@ def test_learn_cluster_names(tables):
         assert_close(members["confidence"], votes[winner] / votes.total() if votes else math.nan)
 
 
-def test_explained_variance(tables):
-    labels, expected = tables.run(clustering.kmeans_many_features, "person_id"), []
+def test_explained_variance(spark, tables):
+    labels, expected = clustering.kmeans_many_features(spark, tables.folder).toArrow().to_pandas(), []
     for name in ("age", "daily_steps", "height_cm", "weight_kg"):
         people = tables.usable("people", [name]).astype({name: float}).merge(labels, on="person_id")
         if len(people):
-            cluster_means = people.groupby("clust_id")[name].transform("mean")
-            expected.append((name, len(people), cluster_means.var() / people[name].var()))
+            values, cluster_means = people[name], people.groupby("clust_id")[name].transform("mean")
+            expected.append((name, len(people), cluster_means.var() / values.var() if values.nunique() > 1 else None))
     assert_rows(tables.run(clustering.explained_variance, "column_name"), expected)
 
 

@@ -48,7 +48,7 @@ SHEET_LINES = [
     "١٨,1,2,other digits",
     "19,\t1,2,tab",
     "20,.,e1,no digits",
-    "﻿21,1,2,byte order mark",
+    "\ufeff21,1,2,byte order mark",
     '22,60,61,"line\nbreak"',
     "id,x_val,y_val,remark",
     "",
@@ -108,8 +108,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def person(no: int) -> tuple:
         badge = rng.choice([None, "", "GUEST", "GUEST", "guest ", f"B{no}"])
         height = maybe(rng.choice([Decimal(0), *(Decimal(rng.randint(1200, 1900)) / 10 for _ in range(9))]))
-        measures = maybe(rng.randint(8, 60)), height, maybe(rng.choice([NAN, 40.5, 70.0])), maybe(rng.randint(0, 20_000))
-        return no, badge, hot(9), *measures, vector(8), rng.choice([None, "", " ", "Staff", " staff", "Élèves", "pupils"])
+        age, weight, steps = rng.randint(8, 60), rng.choice([NAN, 40.5, 70.0]), rng.randint(0, 20_000)
+        group = rng.choice([None, "", " ", "Staff", " staff", "Élèves", "pupils"])
+        return no, badge, hot(9), maybe(age), height, maybe(weight), maybe(steps), vector(8), group
 
     def event(no: int) -> tuple:
         return no // 2, maybe(time().replace(tzinfo=None)), maybe(no % 7), "view", place()[0], maybe("{}")
@@ -117,7 +118,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def any_centre() -> tuple:
         return (None, 1.0) if rng.random() < 0.04 else (rng.uniform(0, 100), rng.uniform(0, 100))
 
-    histories = {1: [START + timedelta(hours=5 * no) for no in range(1, 40)], 2: [START], 3: [START + timedelta(days=2)]}
+    histories = {1: [START + timedelta(hours=5 * no) for no in range(1, 40)]}
+    histories |= {2: [START], 3: [START + timedelta(days=2)]}
     histories |= {site: [START - timedelta(days=1), START + timedelta(days=1)] for site in (4, 5, 6, 7, 10, 11)}
     site_centres = [
         (site, start, label, *any_centre())
@@ -128,7 +130,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     site_centres += [(8, START + timedelta(days=day), 1, zero, 5.0) for day, zero in enumerate((0.0, -0.0))]
     site_centres += [(8, START + timedelta(days=day), 2, NAN, None) for day in (0, 1)]
 
-    segments = [None, "", "a", "A", "a ", "é", "é"]
+    segments = [None, "", "a", "A", "a ", "é", "e\N{COMBINING ACUTE ACCENT}"]
     labelled = [(no, *place(), rng.choice([None, -1, 1, 1, 2, 4]), rng.choice(segments)) for no in range(1, 120)]
     sheets = {
         "b sheet+1%.csv": SHEET_LINES,
@@ -144,7 +146,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "people": [person(no) for no in range(1, 65)],
         "sites": [(site, None, k) for site, k in enumerate([3, 1, 0, None, 400, 2, -1, 4], 1)] + [(99, "unused", 2)],
         "site_centres": site_centres,
-        "sheet_lines": [(name, no, line) for name, lines in sheets.items() for no, line in enumerate(["1,1,1,", *lines], 1)],
+        "sheet_lines": [
+            (name, no, line) for name, lines in sheets.items() for no, line in enumerate(["1,1,1,", *lines], 1)
+        ],
         "boxes": [
             (7, 300, 10.0, 20.0, -5.0, 1.0),
             (3, 5, 1.0, 0.0, 2.0, 0.0),
@@ -186,7 +190,7 @@ def job_requests() -> list[tuple]:
         ("cluster", "points", "id", "x_val + 1", "y_val", None, "expression", 2),
         ("cluster", "points", "id", "x_val", "y_val", None, "a`; DROP TABLE b --", 2),
         ("cluster", "points", "id", "x_val", "y_val", None, "ends_in_newline\n", 2),
-        ("cluster", "labelled_points", "pK_col", "x_val", "y_val", None, "kelvin_sign", 2),
+        ("cluster", "labelled_points", "p\N{KELVIN SIGN}_col", "x_val", "y_val", None, "kelvin_sign", 2),
         ("cluster", "people", "person_id", "traits", "age", None, "not_numeric", 2),
         ("cluster", "points", "id", "x_val", "y_val", None, "no_k", None),
         ("Cluster", "points", "id", "x_val", "y_val", None, "other_job", 2),

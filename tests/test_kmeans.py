@@ -123,6 +123,16 @@ def test_quick_fit_sees_the_groups_behind_an_extreme_outlier(spark):
     assert centres["sse"].sum() < 20 * len(places)
 
 
+def test_trimming_gives_the_same_result_once_settled_points_are_set_aside(spark, limits, caplog):
+    limits(contested_rows=10)
+    caplog.set_level(logging.DEBUG, "flockwise")
+    places = blobs(3_000, [(0, 0), (9, 0), (4, 8)])[0]
+    result = fetch(fw.kmeans_trimmed(points_at(spark, places).checkpoint(), centres_at(spark, places[:3])), "pk_col")
+    labels, is_outlier = brute_force.trimmed(places, np.arange(3_000), places[:3], 150)
+    assert "setting the settled points aside" in caplog.text
+    assert_rows(result[["clust_id", "is_outlier"]], list(zip(labels + 1, is_outlier, strict=True)))
+
+
 def test_trimming_breaks_ties_by_the_highest_key(spark):
     places = [0] * 6 + [9] * 4
     trimmed = fw.kmeans_trimmed(points_at(spark, places), centres_at(spark, [1]), share=0.2)

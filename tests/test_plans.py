@@ -18,6 +18,7 @@ from flockwise.plans.ordering import exact_median, with_offset
 from flockwise.plans.storage import fresh_folder, materialize
 from tests.support.frames import centres_at, frame
 from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.settings import changed_settings
 
 
 def plan_of(rows, capsys, mode: str = "formatted") -> str:
@@ -27,9 +28,8 @@ def plan_of(rows, capsys, mode: str = "formatted") -> str:
 
 @pytest.fixture
 def unmerged_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
 
 
 @pytest.fixture
@@ -80,7 +80,8 @@ def test_offsets_run_through_all_partitions(spark, unmerged_partitions):
 
 
 def test_median_of_counted_values(spark, unmerged_partitions):
-    rows = frame(spark, [(1, 1.0, 2), (1, 4.0, 1), (1, 9.0, 1), (2, 5.0, 1), (3, 0.0, 1), (3, 2.0, 5)], "g int, v double, n int")
+    counted = [(1, 1.0, 2), (1, 4.0, 1), (1, 9.0, 1), (2, 5.0, 1), (3, 0.0, 1), (3, 2.0, 5)]
+    rows = frame(spark, counted, "g int, v double, n int")
     assert sorted(exact_median(rows, "g", "v", "n").collect()) == [(1, 2.5), (2, 5.0), (3, 2.0)]
 
 

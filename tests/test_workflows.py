@@ -11,6 +11,7 @@ from flockwise.sources.catalog import fresh_namespace, fresh_table
 from flockwise.sources.versions import list_versions
 from tests.support import brute_force
 from tests.support.frames import blobs, centres_at, frame, labels_of, points_at
+from tests.support.settings import changed_settings
 
 CHANGES = "change_id bigint, pk_col bigint, is_delete boolean, x_val double, y_val double, changed_at timestamp"
 
@@ -24,11 +25,20 @@ def test_prepare_points_casts_and_drops_incomplete_rows(spark):
 @pytest.mark.parametrize(("keys", "k"), [([1, 1], 2), ([1, None], 2), ([1, 2], 0)])
 def test_a_refused_call_writes_nothing(spark, keys, k):
     source, table = frame(spark, zip(keys, [1.0, None], strict=True), "id int, v double"), fresh_table(spark, "t")
-    with pytest.raises(ValueError, match="key value|at least 1"):
+    with pytest.raises(ValueError, match="null or repeated on 1 row|at least 1"):
         fw.cluster_table(source, "id", "v", "v", k, table)
     assert not spark.catalog.tableExists(table)
 
 
+@pytest.mark.parametrize("data_type", ["bigint", "string"])
+def test_distinct_keys_pass_and_one_copy_fails(spark, data_type):
+    keys = [*range(-130, 130), -(2**63), 2**63 - 1]
+    source = frame(spark, zip(keys), "v bigint").selectExpr("v", f"CAST(v AS {data_type}) AS id")
+    assert fw.prepare_points(source, "id", "v", "v").count() == len(keys)
+    with pytest.raises(fw.BadKeyError):
+        fw.prepare_points(source.union(source.where("v = -1")), "id", "v", "v")
+
+
 def test_an_existing_result_is_scored_and_never_refitted(spark, caplog):
     namespace = fresh_namespace(spark, "demo")
     demo, table = fw.install_demo(spark, namespace), f"{namespace}.clusters"
@@ -95,11 +105,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
     (tmp_path / "a b+c.csv").write_text("\r\n".join(["id,x_val,y_val,remark", *lines]), encoding="utf-8-sig")
     (tmp_path / "later.csv").write_text("header\n2,5,,again\n")
     namespace = fresh_namespace(spark, "sheets")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    try:
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         fw.import_sheets(fw.read_exports(spark, str(tmp_path)), f"{namespace}.points", f"{namespace}.rejected")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     points, rejected = (sorted(spark.table(f"{namespace}.{name}").collect()) for name in ("points", "rejected"))
     assert rejected == [("a b+c.csv", no, f"broken {no}") for no in range(7, 400, 7)]
     assert points == [(2, 5, None)] + [(no, 1, 2) for no in range(3, 400) if no % 7]
@@ -134,6 +141,6 @@ def test_command_line_clusters_a_csv_file_and_scores_the_result(spark, tmp_path,
     cli.main(["score", table])
     cli.main(["jobs"])
     output = capsys.readouterr()
-    assert "refused: the key value 0 occurs on 2 row(s)" in output.err
+    assert "refused: the key is null or repeated on 1 row(s)" in output.err
     assert output.out.replace(" ", "").count("|2|1.0|") == 2
     assert "silhouette_score" in output.out
