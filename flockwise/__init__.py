@@ -61,13 +61,14 @@ from flockwise.sources.catalog import save_clusters
 from flockwise.sources.generator import demo_boxes, generate_points
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.models import load_model, save_model
-from flockwise.sources.sheets import parse_sheets, read_exports, write_exports
+from flockwise.sources.sheets import parse_sheets, read_exports
 from flockwise.streaming.feeds import backfill, read_feed
 from flockwise.streaming.kmeans import DailyCentres
 from flockwise.streaming.labelling import LabelledSightings, LatestClusters
 from flockwise.streaming.monitoring import DriftAlerts, HourlyCounts, RunningCentroids
 from flockwise.workflows.clustering import (
     cluster_and_score,
+    cluster_exports,
     cluster_table,
     cluster_table_resumably,
     import_sheets,
@@ -106,6 +107,7 @@ __all__ = [
     "choose_k_per_group",
     "cluster_and_score",
     "cluster_distances",
+    "cluster_exports",
     "cluster_hierarchy",
     "cluster_medoids",
     "cluster_migration",
@@ -178,5 +180,4 @@ __all__ = [
     "usable",
     "validity_indices",
     "vector_silhouette",
-    "write_exports",
 ]

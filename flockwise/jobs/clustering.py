@@ -68,16 +68,6 @@ def run_cluster_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.run_cluster_requests(requests, sources, fresh_namespace(spark, "requests"))
 
 
-def sheet_import_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the spreadsheet exports as files, import that folder, and cluster the imported table into three."""
-    folder, namespace = fresh_folder(spark, "exports"), fresh_namespace(spark, "sheets")
-    points, quarantine, clusters = (table_in(namespace, name) for name in ("points", "rejected_lines", "clusters"))
-    fw.write_exports(read_table(spark, data_dir, "sheet_lines"), folder)
-    fw.import_sheets(fw.read_exports(spark, folder), points, quarantine)
-    fw.cluster_table(points, "id", "x_val", "y_val", 3, clusters)
-    return spark.table(clusters)
-
-
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split customers into three segments by balance and average order value, with the split's silhouette.
 

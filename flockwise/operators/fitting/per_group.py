@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +41,8 @@ _FIT_COLUMNS = (
     "k int, clust_id int, clust_x_val double, clust_y_val double, n bigint, sse double, "
     "n_steps int, ended_empty boolean, silhouette double"
 )
-# Fits of large groups that share the scans of one distributed loop.
-_FITS_PER_WAVE = 512
+# The fits of large groups share the scans of one distributed loop, until they have this many centres together.
+_CENTRES_PER_WAVE = 4_096
 
 
 def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -151,10 +151,22 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
 def _fit_large_groups(points: DataFrame, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
     """Finish the fits in ``starts`` with the distributed loop. Only one wave of centres is held at a time."""
     packed = materialize(pack_centres(starts, [group, "k"])).orderBy(group, "k")
-    waves = (_fit_wave(points, wave, group, rules) for wave in batched(packed.toLocalIterator(), _FITS_PER_WAVE))
+    waves = (_fit_wave(points, wave, group, rules) for wave in _in_waves(packed.toLocalIterator()))
     return reduce(DataFrame.union, waves, small_table(points.sparkSession, [], _fit_layout(points, group)))
 
 
+def _in_waves(starts: Iterator[Row]) -> Iterator[list[Row]]:
+    wave, n_centres = [], 0
+    for start in starts:
+        wave.append(start)
+        n_centres += start.k
+        if n_centres >= _CENTRES_PER_WAVE:
+            yield wave
+            wave, n_centres = [], 0
+    if wave:
+        yield wave
+
+
 def _fit_wave(points: DataFrame, starts: Sequence[Row], group: str, rules: Rules) -> DataFrame:
     spark = points.sparkSession
     runs = {no: Run(padded(np.array(start.centres)[:, 1:], start.k), rules) for no, start in enumerate(starts)}

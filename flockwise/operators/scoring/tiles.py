@@ -4,6 +4,7 @@ The locations are sorted along a Z-order curve and cut into *tiles* of bounded s
 of a quadtree. A tile is *near* a cell if it overlaps that cell or one of the eight around it. A tile
 reads the locations of the tiles whose cell it is near. All others reach it through the largest cell
 that it is not near, in the form of a fixed grid of weighted nodes, which is exact to rounding.
+A *patch* is either kind of source: a tile, or the *stand-in* nodes of one label in one cell.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from flockwise.functions.geometry import XY, z_order
 from flockwise.functions.numeric import exprs, literal
 from flockwise.kernels.batches import encode, in_blocks, places
 from flockwise.kernels.distance_sums import NODES, node_weights, split_by_label
+from flockwise.plans.joins import salted_join
 from flockwise.plans.limits import TILE_ROWS, task_count
 from flockwise.plans.storage import materialize
 
@@ -28,6 +30,7 @@ _DEPTH = 30
 _CELL = ["level", "i", "j"]
 # A task reads about this many full tiles at most. A tile with more partners is spread over several tasks.
 _TILES_PER_TASK = 24
+_READERS_PER_COPY = 64
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,9 @@ def tile_work(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     targets = pairs.select("tile", "part").distinct().join(tiles.selectExpr("patch AS tile", "members"), "tile")
 
-    # A cell near the root is read by most tiles, so each patch is copied for every few of its readers.
-    readers = pairs.selectExpr("*", "pmod(hash(tile), 1024) AS lane")
+    # A cell near the root is read by most tiles, which makes its patches hot keys.
     patches = tiles.unionByName(stand_ins).select("patch", "members")
-    copies = patches.join(readers.select("patch", "lane").distinct(), "patch")
-    return targets, readers.join(copies, ["patch", "lane"]).select("tile", "part", "members")
+    return targets, salted_join(pairs, patches, ["patch"], "inner", _READERS_PER_COPY).drop("patch")
 
 
 def members_of(table: pa.Table) -> pa.Table:

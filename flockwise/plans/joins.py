@@ -30,7 +30,7 @@ class Lookup:
         """Join ``rows``, which may have very many per key. ``how`` is ``inner`` or one of the left joins."""
         if self._is_small:
             return rows.join(F.broadcast(self._rows), self._on, how)
-        return salted_join(rows, self._rows, self._on, how)
+        return salted_join(rows, self._rows, self._on, how, GROUP_ROWS.of(rows.sparkSession))
 
 
 def join_lookup(
@@ -40,15 +40,15 @@ def join_lookup(
     return Lookup(lookup, on, size).attach_to(rows, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, rows_per_part: int) -> DataFrame:
     """A shuffle join that deals the rows of every frequent key out over several tasks.
 
-    Each such key is cut into parts of about the group limit, and only its lookup rows are copied.
+    Each such key is cut into parts of about ``rows_per_part``, and only its lookup rows are copied.
     """
     spark, on = rows.sparkSession, list(on)
     hot = materialize(
         rows.groupBy(*on)
-        .agg(F.expr(f"int(least(ceil(count(*) / {GROUP_ROWS.of(spark)}), {4 * task_count(spark)})) AS _parts"))
+        .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_part}), {4 * task_count(spark)})) AS _parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"), *on)
         .limit(_SALTED_KEYS)

@@ -16,16 +16,11 @@ from flockwise.functions.numeric import exprs, finite
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import materialize
 
-HEADER = "id,x_val,y_val,remark"
-
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _ID = r"[0-9]{1,18}+"
 _NUMBER_OR_EMPTY = r"(?:[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)?+"
 _ANY_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# Line breaks, and a leading byte order mark, which a reader would strip at the start of a part.
-_NOT_WRITABLE = r"[\r\n]|\A\uFEFF"
-
 
 def _cell(content: str) -> str:
     """A cell, quoted or not, with optional spaces around its content."""
@@ -88,52 +83,19 @@ def parse_sheets(lines: DataFrame) -> SheetImport:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of exports as ``(file_name, line_no, raw_line)``. A large file is read by many tasks.
+    """Read all files under ``folder`` as ``(file_name, line_no, raw_line)``, with the file's path as its name.
 
-    An export is a text file, or a subfolder ``export=<name>`` whose files are its parts in order of name.
+    A large file is read in pieces by many tasks. Their line counts then give each piece its first number.
     """
-    # Ids rise by one from line to line inside each piece of a file that a task reads.
     piece = ["file_path", "file_block_start"]
     text = spark.read.schema("raw_line string").text(folder, recursiveFileLookup=True)
+    # Within a piece, this id rises by one from line to line.
     lines = materialize(text.selectExpr("raw_line", *fields("_metadata", piece), "monotonically_increasing_id() AS id"))
-
-    path = F.url_decode(F.expr("replace(file_path, '+', '%2B')"))
-    subfolder = F.nullif(F.regexp_extract(path, "/export=([^/]*)/[^/]*$", 1), F.lit(""))
-    file_name = F.coalesce(_from_folder_name(subfolder), F.substring_index(path, "/", -1))
-    in_file = Window.partitionBy("file_name").orderBy(*piece)
     pieces = (
         lines.groupBy(*piece)
         .agg(*exprs("count(*) AS n", "max(id) AS last_id"))
-        .withColumn("file_name", file_name)
-        .withColumn("last_line_no", F.sum("n").over(in_file))
+        .withColumn("last_line_no", F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start")))
+        .withColumn("file_name", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
     )
     line_no = "last_line_no - (last_id - id) AS line_no"
     return join_lookup(lines, pieces, piece).selectExpr("file_name", line_no, "raw_line")
-
-
-def write_exports(lines: DataFrame, folder: str) -> None:
-    """Lay ``(file_name, line_no, raw_line)`` rows out as text files in a new folder, for :func:`read_exports`.
-
-    Every export starts with the standard header, and a large one is written in parts by many tasks. A line
-    break inside a cell becomes a tab, so that each row stays one line.
-    """
-    headers = lines.select("file_name").distinct().withColumns({"line_no": F.lit(None), "raw_line": F.lit(HEADER)})
-    body = lines.where("line_no != 1").select("file_name", "line_no", F.regexp_replace("raw_line", _NOT_WRITABLE, "\t"))
-    (
-        headers.union(body)
-        .withColumn("export", _to_folder_name(F.col("file_name")))
-        .repartitionByRange("export", "line_no")
-        .sortWithinPartitions("export", "line_no")
-        .select("export", "raw_line")
-        .write.partitionBy("export")
-        .text(folder)
-    )
-
-
-def _to_folder_name(file_name: Column) -> Column:
-    """Any name as characters that every file system keeps. The final mark lets even an empty name through."""
-    return F.concat(F.translate(F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A")), "%", "~"), F.lit("~"))
-
-
-def _from_folder_name(folder_name: Column) -> Column:
-    return F.url_decode(F.translate(F.rtrim(folder_name, F.lit("~")), "~", "%"))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flockwise.kernels.batches import in_blocks
 from flockwise.sources.keyed_table import KeyedTable
 
 # A feed may repeat a row after any delay, so its keys are remembered for good: on disk, not on the heap.
@@ -17,6 +21,7 @@ _STATE_SETTINGS = {
     # Keeping a count of the keys would cost a second lookup for every row.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ROWS_THINNED_AT_ONCE = 262_144
 
 
 class LiveTable(ABC):
@@ -53,6 +58,19 @@ class LiveTable(ABC):
         self.start(feed, availableNow=True).awaitTermination()
 
 
+def drop_copies(feed: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of every ``key``, however much later a copy comes.
+
+    A stream's ``dropDuplicates`` shuffles all copies of a key to one task, so each task thins out its own first.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _ROWS_THINNED_AT_ONCE):
+            yield from block.take(np.unique(block[key].to_numpy(), return_index=True)[1]).to_batches()
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([key])
+
+
 def upsert_updates(updates: DataFrame, table: KeyedTable, batch_no: int) -> None:
     """Store the rows that a stateful micro-batch changed, once however often the batch is run."""
     if not table.upsert(updates, batch_no):

@@ -21,6 +21,7 @@ from flockwise.plans.storage import cached
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.streaming.base import LiveTable
 
+_ARCHIVE = "position_id bigint, x_val double, y_val double, batch_no bigint, load_day date"
 _HISTORY = "load_day date, clust_id int, n bigint, clust_x_val double, clust_y_val double, weight double"
 
 
@@ -30,13 +31,13 @@ class DailyCentres(LiveTable):
     Each day multiplies all weights by ``decay``, and then moves every centre to the weighted mean of its
     old place and its new points.
 
-    A micro-batch starts from the stored centres of the day before its earliest row. On a feed in order of
-    arrival that only redoes the day that is still open, and no day is ever applied on top of itself.
+    A micro-batch starts from the stored centres of the day before its earliest new row. On a feed in order
+    of arrival that only redoes the day that is still open, and no day is ever applied on top of itself.
     """
 
     def __init__(self, centres: DataFrame, folder: str, decay: float = 0.5) -> None:
         super().__init__(centres.sparkSession, folder)
-        self._start, self._decay = Centres.of(centres), decay
+        self._start, self._decay, self._archive = Centres.of(centres), decay, f"{folder}/points"
         self._history = KeyedTable(self.spark, f"{folder}/centres", ["load_day", "clust_id"])
 
     def read(self) -> DataFrame:
@@ -47,18 +48,32 @@ class DailyCentres(LiveTable):
         return points.writeStream.foreachBatch(self._apply)
 
     def _apply(self, points: DataFrame, batch_no: int) -> None:
-        first_day = points.agg(F.min("load_day")).first()[0]
-        if first_day is None or not len(self._start) or self._history.has_version(batch_no):
+        if not len(self._start) or self._history.has_version(batch_no):
+            return
+        first_day = self._first_changed_day(points, batch_no)
+        if first_day is None:
             return
         # Copies share their day and are merged on reading, which also makes it safe to append a batch twice.
-        archive = f"{self.folder}/points"
-        points.write.mode("append").partitionBy("load_day").parquet(archive)
-        pending = self.spark.read.schema(points.schema).parquet(archive).where(F.col("load_day") >= first_day)
+        news = points.where(F.col("load_day") >= first_day).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        news.write.mode("append").partitionBy("load_day").parquet(self._archive)
+        pending = self._archived_since(first_day).drop("batch_no").distinct().sortWithinPartitions("load_day")
         # As text, the day is no part of the generated code, so all days share one compiled scan.
-        with cached(pending.distinct().sortWithinPartitions("load_day"), "string(load_day) AS day", *XY) as rows:
+        with cached(pending, "string(load_day) AS day", *XY) as rows:
             days = list(self._follow(rows, *self._state_before(first_day)))
         self._history.upsert(small_table(self.spark, days, _HISTORY).hint("rebalance"), batch_no)
 
+    def _first_changed_day(self, points: DataFrame, batch_no: int) -> date | None:
+        """The earliest day to redo. A late copy of a known row must not reopen the day that it first came."""
+        first_day, open_day = points.agg(F.min("load_day")).first()[0], self.read().agg(F.max("load_day")).first()[0]
+        if first_day is None or open_day is None or first_day >= open_day:
+            return first_day
+        key = ["load_day", "position_id"]
+        known = self._archived_since(first_day).where(F.col("batch_no") < batch_no).select(*key)
+        return points.select(*key).distinct().join(known.distinct(), key, "left_anti").agg(F.min("load_day")).first()[0]
+
+    def _archived_since(self, day: date) -> DataFrame:
+        return self.spark.read.schema(_ARCHIVE).parquet(self._archive).where(F.col("load_day") >= day)
+
     def _state_before(self, day: date) -> tuple[np.ndarray, np.ndarray]:
         earlier = self.read().where(F.col("load_day") < day)
         state = earlier.orderBy(F.desc("load_day"), "clust_id").limit(len(self._start)).toArrow()

@@ -14,7 +14,7 @@ from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres
 from flockwise.operators.points import usable
 from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable
+from flockwise.streaming.base import LiveTable, drop_copies
 
 _LABELLED = (
     "position_id bigint, site_id bigint, seen_at timestamp, x_val double, y_val double, "
@@ -37,7 +37,7 @@ class LabelledSightings(LiveTable):
         return self._stored("aside").drop("clust_id", "dist")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        sightings = feed.select("position_id", "site_id", "seen_at", *XY).dropDuplicates(["position_id"])
+        sightings = drop_copies(feed.select("position_id", "site_id", "seen_at", *XY), "position_id")
         labelled = label_usable(sightings, Centres.of(self._centres))
         sorted_out = labelled.selectExpr("*", "if(clust_id IS NULL, 'aside', 'labelled') AS outcome")
         return sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", self._path)

@@ -18,7 +18,7 @@ from flockwise.operators.points import usable
 from flockwise.operators.versions import CentreHistory
 from flockwise.plans.storage import cached
 from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable, upsert_updates
+from flockwise.streaming.base import LiveTable, drop_copies, upsert_updates
 from flockwise.workflows.maintenance import latest_changes
 
 
@@ -107,7 +107,7 @@ class RunningCentroids(LiveTable):
 
 
 def _each_once(feed: DataFrame, *columns: str) -> DataFrame:
-    return usable(feed).selectExpr("position_id", *XY, *columns).dropDuplicates(["position_id"])
+    return drop_copies(usable(feed).selectExpr("position_id", *XY, *columns), "position_id")
 
 
 def _keep_up_to_date(figures: DataFrame, table: KeyedTable) -> DataStreamWriter:

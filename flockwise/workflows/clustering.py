@@ -17,7 +17,7 @@ from flockwise.plans.storage import cached
 from flockwise.sources.catalog import is_taken, save_clusters, save_table, table_in
 from flockwise.sources.generator import demo_boxes, generate_points
 from flockwise.sources.models import load_progress, save_progress
-from flockwise.sources.sheets import SheetImport, parse_sheets
+from flockwise.sources.sheets import SheetImport, parse_sheets, read_exports
 
 
 def cluster_table(source: Source, pk: Field, x: Field, y: Field, k: int, table: str, seed: int = DEFAULT_SEED) -> bool:
@@ -92,3 +92,14 @@ def import_sheets(lines: DataFrame, table: str, quarantine: str) -> SheetImport:
     save_table(parsed.rejected, quarantine)
     save_table(parsed.points, table)
     return parsed
+
+
+def cluster_exports(spark: SparkSession, folder: str, k: int, namespace: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Go from a folder of spreadsheet exports to a stored clustering, and read that back.
+
+    It writes the tables ``points``, ``rejected_lines`` and ``clusters`` into ``namespace``.
+    """
+    points, quarantine, clusters = (table_in(namespace, name) for name in ("points", "rejected_lines", "clusters"))
+    import_sheets(read_exports(spark, folder), points, quarantine)
+    cluster_table(points, "id", "x_val", "y_val", k, clusters, seed)
+    return spark.table(clusters)

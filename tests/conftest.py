@@ -16,13 +16,15 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        # A task gets two attempts, as it would get several on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(cores=8, memory="8g", settings=settings)
+    session = local_session(memory="8g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

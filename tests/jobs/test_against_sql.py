@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from importlib import import_module
 
-import duckdb
 import pytest
 
 from tests.support.checks import assert_same_table
-from tests.support.odd_tables import ALL_SCHEMAS
+from tests.support.sql import run_sql
 
 MODULES = ["preparing", "clustering", "assigning", "scoring", "reporting", "maintaining", "streaming"]
 
@@ -20,13 +19,6 @@ CASES = [
 ]
 
 
-def run_sql(folder: str, sql: str):
-    with duckdb.connect() as connection:
-        for name in ALL_SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table()
-
-
 @pytest.mark.parametrize(("job", "sql"), CASES)
 def test_job_matches_its_sql(tables, job, sql):
     assert_same_table(tables.result_of(job), run_sql(tables.folder, sql))

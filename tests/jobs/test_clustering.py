@@ -7,8 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-from flockwise.jobs import assigning, clustering, preparing, preparing_sql, scoring
-from tests.jobs.test_against_sql import run_sql
+from flockwise.jobs import assigning, clustering, preparing, scoring
 from tests.support import brute_force
 from tests.support.checks import (
     XY,
@@ -88,13 +87,6 @@ def test_cluster_table_resume(tables):
     assert (result["n_steps"] == len(fit.trace)).all()
 
 
-def test_sheet_import_and_cluster(tables):
-    result = tables.run(clustering.sheet_import_and_cluster, "pk_col")
-    loaded = run_sql(tables.folder, preparing_sql.SHEET_IMPORT).to_pandas().query("status == 'loaded'")
-    assert_same_points(result, loaded.dropna(subset=XY).rename(columns={"id": "pk_col"}).sort_values("pk_col"))
-    assert_standstill(xy(result), result["clust_id"], 3)
-
-
 def test_customer_segments(tables):
     result = tables.run(clustering.customer_segments, "c_custkey").rename(columns={"c_custkey": "pk_col"})
     spending = tables.usable("orders", ["o_totalprice"]).groupby("o_custkey")["o_totalprice"].mean() / 5000

@@ -5,8 +5,12 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 import flockwise as fw
+from flockwise.kernels.lloyd import Run
+from flockwise.operators.fitting.iterate import run_to_end
+from flockwise.operators.nearest import for_each_run
 from flockwise.sources.generator import DEMO_BOXES
 from tests.support import brute_force
 from tests.support.checks import assert_centres_fit, assert_close, assert_rows, assert_standstill, fetch
@@ -95,6 +99,21 @@ def test_a_fit_does_not_depend_on_order_or_partitioning(spark):
     assert one.centre_rows() == other.centre_rows()
 
 
+def test_a_fit_survives_failing_tasks_and_the_loss_of_its_cache(spark):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+
+    places = blobs(600, [(0, 0), (9, 0), (4, 8)])[0]
+    points, run = points_at(spark, places).coalesce(2), Run(places[:3])
+    unreliable = points.mapInArrow(fail_the_first_attempt, points.schema).cache()
+    run_to_end(for_each_run(unreliable, 1), {0: run}, after_pass=spark.catalog.clearCache)
+    expected = brute_force.lloyd(places, places[:3])
+    assert run.n_steps == len(expected.trace)
+    assert_close(run.centres, expected.centres)
+
+
 def test_another_seed_gives_unrelated_labels(spark):
     points = points_at(spark, range(3_000))
     one, other = (np.array(labels_of(fw.random_partition(points, 3, seed))) for seed in (1, 2))

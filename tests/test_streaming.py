@@ -9,10 +9,11 @@ import pytest
 import flockwise as fw
 from flockwise.jobs import inputs, streaming, streaming_sql
 from flockwise.sources.dataset import SCHEMAS, read_table
-from tests.jobs.test_against_sql import run_sql
+from flockwise.sources.versions import list_versions
 from tests.support.checks import assert_same_table
 from tests.support.frames import centres_at, frame
 from tests.support.odd_tables import START, odd_tables, write_tables
+from tests.support.sql import run_sql
 
 SIGHTINGS = "position_id bigint, site_id bigint, x_val double, y_val double, seen_at timestamp"
 
@@ -74,3 +75,12 @@ def test_unusable_sightings_are_set_aside_and_the_session_is_left_as_it_was(spar
     assert job.read().select("position_id", "dist").collect() == [(1, 5.0)]
     assert job.set_aside().select("position_id").collect() == [(2,)]
     assert spark.conf.getAll == settings
+
+
+def test_a_late_copy_reopens_no_day(spark, tmp_path):
+    rows = [(no, 1, 8 * no, 0, START + timedelta(days=no)) for no in range(3)]
+    job = fw.DailyCentres(centres_at(spark, [0]), str(tmp_path / "job"))
+    for delivery in (rows[:2], [rows[0], rows[2]]):
+        job.catch_up(deliver(frame(spark, delivery, SIGHTINGS.replace("seen_at", "loaded_at")), tmp_path / "feed"))
+    last_write = list_versions(spark, str(tmp_path / "job" / "centres"))[-1]
+    assert spark.read.parquet(last_write.path).select("load_day", "weight").collect() == [(rows[2][-1].date(), 1.75)]

@@ -106,17 +106,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
     (tmp_path / "later.csv").write_text("header\n2,5,,again\n")
     namespace = fresh_namespace(spark, "sheets")
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        fw.import_sheets(fw.read_exports(spark, str(tmp_path)), f"{namespace}.points", f"{namespace}.rejected")
-    points, rejected = (sorted(spark.table(f"{namespace}.{name}").collect()) for name in ("points", "rejected"))
-    assert rejected == [("a b+c.csv", no, f"broken {no}") for no in range(7, 400, 7)]
+        clusters = fw.cluster_exports(spark, str(tmp_path), 3, namespace)
+    points, rejected = (sorted(spark.table(f"{namespace}.{name}").collect()) for name in ("points", "rejected_lines"))
+    assert rejected == [(f"file:{tmp_path}/a b+c.csv", no, f"broken {no}") for no in range(7, 400, 7)]
     assert points == [(2, 5, None)] + [(no, 1, 2) for no in range(3, 400) if no % 7]
-
-
-def test_exports_survive_being_written_and_read(spark, tmp_path):
-    texts = ["id,x_val,y_val,remark", '1,2,3,"é, x"', "", " "]
-    lines = [(name, no, text) for name in ("", "a/b *~%41+é.csv", "_x") for no, text in enumerate(texts, 1)]
-    fw.write_exports(frame(spark, lines, "file_name string, line_no bigint, raw_line string"), str(tmp_path / "out"))
-    assert sorted(fw.read_exports(spark, str(tmp_path / "out")).collect()) == sorted(lines)
+    assert sorted(clusters.collect()) == [(*point, 1) for point in points[1:]]
 
 
 def test_series_show_one_y_per_x_in_drawing_order(spark):
