@@ -1,6 +1,6 @@
 """Builders of Spark SQL expressions.
 
-Each function takes and returns SQL text, for ``selectExpr``, ``where`` and ``expr``. Only names and
-numbers that the library itself chose go in: a caller's columns are first renamed through ``Column``
-objects, so a name taken from data is never parsed as SQL.
+Each function takes and returns SQL text, for ``selectExpr``, ``where`` and ``expr``. A long expression
+crosses to the JVM in one call that way, where ``Column`` operators would take a call each. Names that come
+from data, such as those in a request, never go in: they are first renamed through ``Column`` objects.
 """

@@ -23,12 +23,6 @@ def distance(one: Sequence[str], other: Sequence[str]) -> str:
     return f"sqrt{squared_distance(one, other)}"
 
 
-def nearest_in(centres: str) -> str:
-    """``struct<d2, clust_id>`` for the row's nearest centre in an array; ties go to the lowest id."""
-    d2 = squared_distance(XY, fields("centre", CENTRE_XY))
-    return f"array_min(transform({centres}, centre -> named_struct('d2', {d2}, 'clust_id', centre.clust_id)))"
-
-
 def z_order(column: str, row: str) -> str:
     """The place of a grid cell along the Z-order curve, for indices below 2**31."""
     # Reading binary digits in base 4 moves every bit to an even position.

@@ -46,8 +46,8 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consensus_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let ten randomly started fits of four clusters vote on each of ``points``, with the share that agree."""
-    return fw.consensus_clusters(inputs.points(spark, data_dir), k=4, n_runs=10)
+    """Let 15 randomly started fits of three clusters vote on each of ``points``, with the share that agree."""
+    return fw.consensus_clusters(inputs.points(spark, data_dir), k=3, n_runs=15)
 
 
 def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:

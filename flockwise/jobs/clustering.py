@@ -12,7 +12,7 @@ import flockwise as fw
 from flockwise.functions.geometry import XY
 from flockwise.functions.numeric import finite, steady_mean
 from flockwise.jobs import inputs
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import join_lookup, with_constants
 from flockwise.plans.storage import fresh_folder, materialize
 from flockwise.sources.catalog import fresh_namespace, fresh_table, save_table, table_in
 from flockwise.sources.dataset import read_table
@@ -31,7 +31,7 @@ def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster people by age and height into a new table; every stored row comes back with the table's score."""
     people, table = read_table(spark, data_dir, "people"), fresh_table(spark, "people_clusters")
-    return _with_score(*fw.cluster_and_score(people, "person_id", "age", "height_cm", 3, table))
+    return with_constants(*fw.cluster_and_score(people, "person_id", "age", "height_cm", 3, table))
 
 
 def demo_install_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def demo_install_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
     scale = math.ceil(read_table(spark, data_dir, "labelled_points").count() / DEMO_ROWS)
     demo = fw.install_demo(spark, namespace, scale)
     labelled, score = fw.cluster_and_score(demo, "id", "x_val", "y_val", 3, table_in(namespace, "demo_clusters"))
-    return _with_score(labelled, score.select("silhouette"))
+    return with_constants(labelled, score.select("silhouette"))
 
 
 def save_clusters_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     points = materialize(fw.prepare_points(customers, "c_custkey", balance, order_value, check_key=False))
     labelled = fw.kmeans(points, 3, on_empty="refill").labelled
     score = fw.silhouette_score(labelled).select("silhouette")
-    return _with_score(labelled, score).withColumnRenamed("pk_col", "c_custkey")
+    return with_constants(labelled, score).withColumnRenamed("pk_col", "c_custkey")
 
 
 def cluster_keep_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +136,3 @@ def _fit_traits(spark: SparkSession, data_dir: str, k: int) -> fw.Fit:
     people = read_table(spark, data_dir, "people").selectExpr("*", "person_id AS pk_col")
     n_traits = 8
     return fw.fit_features(*fw.unpack_vectors(fw.complete_vectors(people, "traits", n_traits), n_traits), k)
-
-
-def _with_score(labelled: DataFrame, score: DataFrame) -> DataFrame:
-    """Repeat the one row of ``score`` on every labelled row."""
-    row = score.first()
-    return labelled.withColumns({field.name: F.lit(row[field.name]).cast(field.dataType) for field in score.schema})

@@ -12,6 +12,7 @@ from flockwise.kernels.nearest import nearest
 RUNNING, CONVERGED, EMPTY_CLUSTER, MAX_ITER = "running", "converged", "empty_cluster", "max_iter"
 
 _ROUNDING = 1e-13
+_LONGEST_CIRCLE = 8
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ class Run:
         self.previous, self.centres, self.sizes = self.centres, clusters.coords, clusters.n
         self.n_steps += 1
         if self.rules.on_empty == "keep" or clusters.n.all():
-            self._judge(may_converge=True)
+            self._stop_if_done(may_converge=True)
         elif self.rules.on_empty == "stop":
             self.status = EMPTY_CLUSTER
         else:
@@ -117,7 +118,7 @@ class Run:
         self.centres = self.centres.copy()
         self.centres[empty] = members[widest[: len(empty)]]
         self.wants_refill = False
-        self._judge(may_converge=not len(empty) or np.array_equal(self.centres, self.previous))
+        self._stop_if_done(may_converge=not len(empty))
 
     def finish(self, cloud: Cloud) -> Run:
         """Step to the end over a cloud that holds all of the fit's data."""
@@ -128,8 +129,8 @@ class Run:
                 self.refill(*_farthest_members(cloud.coords, slots, self.previous))
         return self
 
-    def _judge(self, may_converge: bool) -> None:
-        if may_converge and self._is_still():
+    def _stop_if_done(self, may_converge: bool) -> None:
+        if (may_converge and self._is_still()) or self._is_circling():
             self.status = CONVERGED
         elif may_converge and self._last_step_was_needless():
             self.steps.pop()
@@ -145,6 +146,10 @@ class Run:
         gain = step.clusters.weight @ np.square(step.clusters.coords - step.centres).sum(axis=1)
         return gain <= (0 if self.rules.look_ahead else self.rules.tolerance * step.sse.sum())
 
+    def _is_circling(self) -> bool:
+        """Exact steps never return to earlier centres, but points a rounding error apart can trade places forever."""
+        return any(np.array_equal(step.centres, self.last.centres) for step in self.steps[-_LONGEST_CIRCLE:-1])
+
     def _last_step_was_needless(self) -> bool:
         if not self.rules.look_ahead or len(self.steps) < 2:
             return False

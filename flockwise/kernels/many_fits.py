@@ -16,6 +16,8 @@ from flockwise.kernels.seeding import padded, spread_centres
 
 # With more centres than this, fitting one group at a time with a pruned search is quicker.
 _MOST_CENTRES_TOGETHER = 16
+# A group that needs more steps than this, or a refill, is fitted again on its own.
+_MOST_STEPS_TOGETHER = 1_000
 _SEEDING_TRIALS = 3
 
 
@@ -123,7 +125,8 @@ def fit_groups(groups: Groups, centres: np.ndarray, rules: Rules) -> GroupFits:
         fits, alone = GroupFits.blank(n_groups, k, len(groups.n)), range(n_groups)
     else:
         fits = _step_together(groups, centres, rules.tolerance)
-        alone = np.flatnonzero(fits.ended_empty) if rules.on_empty == "refill" else ()
+        needs_refill = fits.ended_empty & (rules.on_empty == "refill")
+        alone = np.flatnonzero(needs_refill | (fits.n_steps == _MOST_STEPS_TOGETHER))
     for group in alone:
         cloud = groups.cloud_of(group)
         run = Run(centres[group], rules).finish(cloud)
@@ -137,7 +140,7 @@ def _step_together(groups: Groups, centres: np.ndarray, tolerance: float) -> Gro
     n_groups, k, _ = centres.shape
     fits = GroupFits.blank(n_groups, k, len(groups.n))
     running, rows, old_slots = np.arange(n_groups), np.arange(len(groups.n)), -1
-    while len(running):
+    while len(running) and fits.n_steps.max() < _MOST_STEPS_TOGETHER:
         slots, d2 = _nearest(groups, centres)
         cloud = Cloud(np.array([groups.x, groups.y]).T, groups.n, groups.n, np.zeros(len(slots)))
         cluster_of_point = groups.per_point(np.arange(len(running)) * k) + slots

@@ -2,5 +2,6 @@
 
 They share three layouts. *Points* have ``pk_col``, ``x_val`` and ``y_val``. *Labelled* points add
 ``clust_id``. *Centres* have ``clust_id``, ``clust_x_val`` and ``clust_y_val``. Unless it says otherwise,
-an operator expects finite coordinates, as :func:`flockwise.prepare_points` delivers them.
+an operator expects finite coordinates, as :func:`flockwise.prepare_points` delivers them. Arguments that
+name further columns, such as ``group`` or ``features``, take plain identifiers.
 """

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.functions.geometry import XY
+from flockwise.functions.geometry import CENTRE_XY, XY, fields, squared_distance
 from flockwise.functions.numeric import finite
 from flockwise.operators.centres import Centres, TooManyCentresError
 from flockwise.operators.nearest import with_nearest
@@ -40,6 +40,14 @@ def label_usable(rows: DataFrame, centres: Centres) -> DataFrame:
     return with_nearest(rows.drop("clust_id", "dist"), centres.coords).selectExpr("*", *labels).drop("_slot", "_d2")
 
 
+def assign_from_array(points: DataFrame, centres: str) -> DataFrame:
+    """Add ``clust_id`` and ``dist`` when each row has its own array of centres, ordered by id; nulls if it has none."""
+    to_centre = squared_distance(XY, fields("centre", CENTRE_XY))
+    label = f"get({centres}, int(array_position(_d2s, array_min(_d2s))) - 1).clust_id AS clust_id"
+    measured = points.selectExpr("*", f"transform({centres}, centre -> {to_centre}) AS _d2s")
+    return measured.selectExpr("*", label, "sqrt(array_min(_d2s)) AS dist").drop("_d2s")
+
+
 def borderline_points(points: DataFrame, centres: DataFrame | Centres, ratio: float = 0.9) -> DataFrame:
     """The points whose nearest centre is at least ``ratio`` times as far away as the second nearest.
 

@@ -143,7 +143,7 @@ def kmeans(
         points: rows with finite features, and with ``pk_col`` if the start is random.
         k: the number of clusters; it may be left out when ``init`` is given.
         seed: decides the random start.
-        init: ``None`` starts from random labels, a column from the labels in it, and centres from those.
+        init: ``None`` starts from random labels, a column from its integer labels, and centres from those.
         max_iter: stop after this many steps at the latest.
         on_empty: ``keep`` leaves a centre without members where it is, and ``stop`` ends the fit.
             ``refill`` moves it into the widest cluster, so that ``min(k, distinct locations)`` clusters

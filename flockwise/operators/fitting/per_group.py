@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockwise.functions.draws import DEFAULT_SEED
-from flockwise.functions.geometry import CENTRE_XY, XY, nearest_in
+from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.numeric import exprs, finite
 from flockwise.kernels.batches import coordinates, first_rows
 from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
 from flockwise.kernels.many_fits import GroupFits, Groups, fit_groups, seed_groups
 from flockwise.kernels.seeding import padded
 from flockwise.kernels.silhouette import mean_silhouettes
+from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
@@ -190,7 +191,7 @@ def _fit_wave(points: DataFrame, starts: Sequence[Row], group: str, rules: Rules
 
 def _label(points: DataFrame, packed_centres: DataFrame, group: str) -> DataFrame:
     with_centres = join_lookup(points, packed_centres, [group], "left", size="size(centres)")
-    return with_centres.selectExpr("*", f"{nearest_in('centres')}.clust_id AS clust_id").drop("centres")
+    return assign_from_array(with_centres, "centres").drop("centres", "dist")
 
 
 def _fit_layout(points: DataFrame, group: str) -> StructType:

@@ -16,12 +16,13 @@ from flockwise.functions.numeric import exprs, steady_mean, variance
 from flockwise.kernels.batches import sorted_by
 from flockwise.kernels.cloud import Cloud
 from flockwise.plans.bounded import small_table
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import join_lookup, with_constants
 from flockwise.plans.storage import cached, materialize
 
 # Cells per side. Each pass adds at most about one such grid per group, which bounds the summary's size.
 _GRID = 256
 _MAX_PASSES = 8
+# Refining stops once the error of the summary is below about this share of what it is used to measure.
 _PRECISION = 1 / 256
 # At most this far have a cell's rows been moved, all together, by putting them at its mean.
 _SHIFT = "sqrt(n * scatter)"
@@ -33,19 +34,17 @@ def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True
     ``squared`` tunes the cells for sums of squared distances, as in k-means; otherwise they suit sums
     of plain distances, as in the silhouette. ``points`` is read at least twice and should be cached.
     """
-    group = list(by) or ["_all"]
-    keys = [*group, "cell"]
     error = "scatter" if squared else _SHIFT
-    rows = points.selectExpr(*(by or ["0 AS _all"]), *XY, "0L AS cell")
-    coarse, finished = _boxes(rows, keys).selectExpr("*", "1D AS share"), None
+    rows, keys, finished = points.select(*by, *XY), list(by), None
+    coarse = _boxes(rows, keys).selectExpr("*", "1D AS share")
     for _ in range(_MAX_PASSES):
-        rows = _subdivide(rows, coarse, keys)
+        rows, keys = _subdivide(rows, coarse, keys), [*by, "cell"]
         cells = _cells(rows.where("has_moved"), keys)
         cells = materialize(cells if finished is None else cells.unionByName(finished))
-        uneven = _too_coarse_for_squares(cells, group) if squared else _too_coarse_for_distances(cells, group)
+        uneven = _too_coarse_for_squares(cells, by) if squared else _too_coarse_for_distances(cells, by)
         if uneven.isEmpty():
             break
-        shares = join_lookup(cells, uneven, group, "left").selectExpr("*", f"coalesce({error} / total, 0D) AS share")
+        shares = _attach(cells, uneven, by).selectExpr("*", f"coalesce({error} / total, 0D) AS share")
         # Cells well under the limit are split too, or they would cross it as soon as the total falls.
         is_coarse = F.col("share") > _PRECISION / 8
         coarse, finished = shares.where(is_coarse), shares.where(~is_coarse).select(*cells.columns)
@@ -82,7 +81,7 @@ def _too_coarse_for_distances(cells: DataFrame, group: Sequence[str]) -> DataFra
     Seen from afar, the shifts within a cell cancel. What remains for any one viewpoint is of the order of
     the geometric mean of the largest cell's shift and all of them.
     """
-    in_group = f"OVER (PARTITION BY {', '.join(group)})"
+    in_group = f"OVER (PARTITION BY {', '.join(group)})" if group else "OVER ()"
     middle = [f"sum(n * {name}) {in_group} / sum(n) {in_group}" for name in XY]
     return (
         cells.selectExpr("*", f"n * {distance(XY, middle)} AS spread")
@@ -111,7 +110,16 @@ def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str]) -> DataF
         *(f"{name}_min" for name in XY),
         *(f"{name}_max - {name}_min AS {name}_width" for name in XY),
     )
-    places = (f"least(floor(try_divide({name} - {name}_min, {name}_width) * side), side - 1)" for name in XY)
-    cell = f"if(16 * n <= side * side, xxhash64(cell, x_val, y_val), xxhash64(cell, {', '.join(places)}))"
-    moved = join_lookup(rows, boxes, keys, "left").withColumn("cell", F.expr(f"if(side IS NULL, cell, {cell})"))
-    return moved.selectExpr(*keys, *XY, "side IS NOT NULL AS has_moved")
+    parent = "cell" if "cell" in keys else "0L"
+    on_grid = ", ".join(f"least(floor(try_divide({name} - {name}_min, {name}_width) * side), side - 1)" for name in XY)
+    cell = (
+        f"CASE WHEN side IS NULL THEN {parent} "
+        f"WHEN 16 * n <= side * side THEN xxhash64({parent}, x_val, y_val) "
+        f"ELSE xxhash64({parent}, {on_grid}) END"
+    )
+    moved = _attach(rows, boxes, keys).withColumns({"cell": F.expr(cell), "has_moved": F.expr("side IS NOT NULL")})
+    return moved.drop(*boxes.columns[len(keys) :])
+
+
+def _attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_lookup(rows, figures, keys, "left") if keys else with_constants(rows, figures)

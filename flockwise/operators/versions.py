@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockwise.functions.geometry import CENTRE_XY, nearest_in
+from flockwise.functions.geometry import CENTRE_XY
 from flockwise.functions.numeric import exprs, finite
+from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
 from flockwise.plans.joins import Lookup, join_lookup
 from flockwise.plans.ordering import with_offset
@@ -59,20 +60,18 @@ class CentreHistory:
             last_era = f"if(valid_to IS NULL, coalesce(_eras - 1, 0), {_era_of('valid_to')})"
             dated = join_lookup(_with_end(versions, group), self._calendars, [group], "left")
             versions = dated.selectExpr("*", f"explode(sequence({_era_of('valid_from')}, {last_era})) AS _era")
-        history = exprs("collect_list(struct(valid_from, centres)) AS _history", "sum(size(centres) + 1) AS _size")
-        self._histories = Lookup(versions.groupBy(*self._keys).agg(*history), self._keys, size="_size")
+        history = F.expr("sort_array(collect_list(struct(valid_from, centres))) AS _history")
+        histories = versions.groupBy(*self._keys).agg(history, F.expr("sum(size(centres) + 1) AS _size"))
+        self._histories = Lookup(histories, self._keys, size="_size")
 
     def assign(self, points: DataFrame, time: str) -> DataFrame:
-        columns = points.drop("valid_from", "clust_id", "dist").columns
+        rows = points = points.drop("valid_from", "clust_id", "dist")
         if self._calendars is not None:
-            points = join_lookup(points, self._calendars, [self._group], "left")
-            points = points.selectExpr("*", f"{_era_of(time)} AS _era")
-        return (
-            self._histories.attach_to(points, "left")
-            .withColumn("_version", F.expr(f"array_max(filter(_history, version -> version.valid_from <= {time}))"))
-            .withColumn("_nearest", F.expr(nearest_in("_version.centres")))
-            .select(*columns, "_version.valid_from", "_nearest.clust_id", F.expr("sqrt(_nearest.d2) AS dist"))
-        )
+            rows = join_lookup(rows, self._calendars, [self._group], "left").selectExpr("*", f"{_era_of(time)} AS _era")
+        in_force = F.expr(f"get(_history, size(filter(_history.valid_from, start -> start <= {time})) - 1)")
+        rows = self._histories.attach_to(rows, "left").withColumn("_version", in_force)
+        labelled = assign_from_array(rows, "_version.centres")
+        return labelled.select(*points.columns, "_version.valid_from", "clust_id", "dist")
 
 
 def _with_end(versions: DataFrame, group: str) -> DataFrame:

@@ -40,6 +40,12 @@ def join_lookup(
     return Lookup(lookup, on, size).attach_to(rows, how)
 
 
+def with_constants(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Repeat the single row of ``totals`` on every row, as literals and so without a join."""
+    (values,) = totals.collect()
+    return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in totals.schema})
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, rows_per_part: int) -> DataFrame:
     """A shuffle join that deals the rows of every frequent key out over several tasks.
 
