@@ -30,7 +30,8 @@ def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster people by age and height into a new table; every stored row comes back with the table's score."""
-    people, table = read_table(spark, data_dir, "people"), fresh_table(spark, "people_clusters")
+    people = read_table(spark, data_dir, "people")
+    table = fresh_table(spark, "people_clusters")
     return with_constants(*fw.cluster_and_score(people, "person_id", "age", "height_cm", 3, table))
 
 
@@ -45,7 +46,8 @@ def demo_install_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_clusters_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save two labellings of ``points`` under one name. The first stays, and each save reports whether it wrote."""
-    points, table = inputs.points(spark, data_dir), fresh_table(spark, "saved_clusters")
+    points = inputs.points(spark, data_dir)
+    table = fresh_table(spark, "saved_clusters")
     first, second = (
         fw.save_clusters(fw.assign_nearest(points, inputs.centre_set(spark, data_dir, name)).drop("dist"), table)
         for name in ("rough", "current")
@@ -55,8 +57,10 @@ def save_clusters_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_table_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster ``points`` from the rough centres in two sittings: stop after two steps, then finish from the save."""
-    points, centres = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir, "rough")
-    table, progress = fresh_table(spark, "resumed_clusters"), fresh_folder(spark, "progress")
+    points = inputs.points(spark, data_dir)
+    centres = inputs.centre_set(spark, data_dir, "rough")
+    table = fresh_table(spark, "resumed_clusters")
+    progress = fresh_folder(spark, "progress")
     fw.cluster_table_resumably(points, centres, table, progress, stop_after=2)
     fit = fw.cluster_table_resumably(points, centres, table, progress)
     return spark.table(table).withColumn("n_steps", F.lit(fit.steps))
@@ -76,7 +80,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").where(finite("o_totalprice"))
     spending = orders.groupBy("o_custkey").agg(F.expr(f"{steady_mean('o_totalprice')} AS order_value"))
     customers = read_table(spark, data_dir, "customer").join(spending, F.expr("c_custkey = o_custkey"))
-    balance, order_value = F.col("c_acctbal") / 100, F.col("order_value") / 5000
+    balance = F.col("c_acctbal") / 100
+    order_value = F.col("order_value") / 5000
     points = materialize(fw.prepare_points(customers, "c_custkey", balance, order_value, check_key=False))
     labelled = fw.kmeans(points, 3, on_empty="refill").labelled
     score = fw.silhouette_score(labelled).select("silhouette")
@@ -103,7 +108,8 @@ def cluster_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster every site's sightings with the site's own k into one table; sites with a bad k go into another."""
-    namespace, sites = fresh_namespace(spark, "sites"), read_table(spark, data_dir, "sites")
+    namespace = fresh_namespace(spark, "sites")
+    sites = read_table(spark, data_dir, "sites")
     skipped = table_in(namespace, "sites_with_invalid_k")
     if n_skipped := save_table(sites.where("k IS NULL OR k < 1"), skipped).count():
         log.warning("%d site(s) have no valid k and stay unlabelled; see %s", n_skipped, skipped)

@@ -48,7 +48,8 @@ def exact_sums(targets: np.ndarray, clusters: Sequence[Members]) -> np.ndarray:
     while pending:
         rows, sources, weights = pending.pop()
         block = targets[rows]
-        low, high = complex(block.real.min(), block.imag.min()), complex(block.real.max(), block.imag.max())
+        low = complex(block.real.min(), block.imag.min())
+        high = complex(block.real.max(), block.imag.max())
         middle, half = (low + high) / 2, (high - low) / 2
         lower = block.real < middle.real if half.real >= half.imag else block.imag < middle.imag
         if min(len(rows), len(sources)) <= len(NODES) or not lower.any():
@@ -95,7 +96,8 @@ def direct_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray) -
 def vector_sums(targets: np.ndarray, cluster: Members) -> np.ndarray:
     """Sums for points with many features, one per row, by matrix products."""
     sums, sources = np.zeros(len(targets)), cluster.points
-    target_lengths, source_lengths = np.square(targets).sum(axis=1), np.square(sources).sum(axis=1)
+    target_lengths = np.square(targets).sum(axis=1)
+    source_lengths = np.square(sources).sum(axis=1)
     left = np.column_stack([-2 * targets, target_lengths, np.ones(len(targets))])
     right = np.vstack([sources.T, np.ones(len(sources)), source_lengths])
     for rows, columns in _slabs(len(targets), len(sources), width=256):

@@ -12,7 +12,8 @@ Point = list[float]
 def convex_hull(points: np.ndarray) -> np.ndarray:
     """The corners, counter-clockwise from the one with the lowest x and then y (Andrew, 1979)."""
     points = points.take(np.lexsort((points[:, 1], points[:, 0])), axis=0)
-    lower, upper = _chain(points, points[:, 1]), _chain(points[::-1], -points[::-1, 1])
+    lower = _chain(points, points[:, 1])
+    upper = _chain(points[::-1], -points[::-1, 1])
     return np.array(lower[:-1] + upper[:-1] or lower)
 
 
@@ -30,7 +31,8 @@ def _chain(points: np.ndarray, heights: np.ndarray) -> list[Point]:
 
 
 def _turns_left(a: Point, b: Point, c: Point) -> bool:
-    one, other = (b[0] - a[0]) * (c[1] - a[1]), (b[1] - a[1]) * (c[0] - a[0])
+    one = (b[0] - a[0]) * (c[1] - a[1])
+    other = (b[1] - a[1]) * (c[0] - a[0])
     if abs(one - other) > 1e-14 * (abs(one) + abs(other)):
         return one > other
     # Too close to call in floating point, so decide exactly.

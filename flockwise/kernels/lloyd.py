@@ -9,7 +9,10 @@ import numpy as np
 from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.nearest import nearest
 
-RUNNING, CONVERGED, EMPTY_CLUSTER, MAX_ITER = "running", "converged", "empty_cluster", "max_iter"
+RUNNING = "running"
+CONVERGED = "converged"
+EMPTY_CLUSTER = "empty_cluster"
+MAX_ITER = "max_iter"
 
 _ROUNDING = 1e-13
 _LONGEST_CIRCLE = 8
@@ -95,7 +98,9 @@ class Run:
         if n_moved is None and np.array_equal(clusters.n, self.sizes) and step.leaves_centres_in_place():
             step.n_moved = 0
         self.steps.append(step)
-        self.previous, self.centres, self.sizes = self.centres, clusters.coords, clusters.n
+        self.previous = self.centres
+        self.centres = clusters.coords
+        self.sizes = clusters.n
         self.n_steps += 1
         if self.rules.on_empty == "keep" or clusters.n.all():
             self._stop_if_done(may_converge=True)
@@ -134,7 +139,8 @@ class Run:
             self.status = CONVERGED
         elif may_converge and self._last_step_was_needless():
             self.steps.pop()
-            self.centres, self.previous = self.last.clusters.coords, self.last.centres
+            self.centres = self.last.clusters.coords
+            self.previous = self.last.centres
             self.n_steps, self.status = self.n_steps - 1, CONVERGED
         elif self.rules.max_iter is not None and self.n_steps >= self.rules.max_iter:
             self.status = MAX_ITER

@@ -82,13 +82,17 @@ class GroupFits:
 
     @classmethod
     def blank(cls, n_groups: int, k: int, n_points: int = 0) -> GroupFits:
-        counts, flags = np.zeros(n_groups, dtype=np.int32), np.zeros(n_groups, dtype=bool)
+        counts = np.zeros(n_groups, dtype=np.int32)
+        flags = np.zeros(n_groups, dtype=bool)
         return cls(np.zeros((n_groups, k, 2)), *np.zeros((2, n_groups, k)), counts, flags, np.zeros(n_points, np.int32))
 
     def enter(self, group: int, run: Run) -> None:
         outcome = run.outcome
-        self.centres[group], self.n[group], self.sse[group] = outcome.coords, outcome.n, outcome.scatter
-        self.n_steps[group], self.ended_empty[group] = run.n_steps, run.status == EMPTY_CLUSTER
+        self.centres[group] = outcome.coords
+        self.n[group] = outcome.n
+        self.sse[group] = outcome.scatter
+        self.n_steps[group] = run.n_steps
+        self.ended_empty[group] = run.status == EMPTY_CLUSTER
 
 
 def seed_groups(groups: Groups, k: int, seed: int) -> np.ndarray:
@@ -122,7 +126,8 @@ def fit_groups(groups: Groups, centres: np.ndarray, rules: Rules) -> GroupFits:
     """Run every group from its row of ``centres``, under rules that stop at an empty cluster or refill it."""
     n_groups, k, _ = centres.shape
     if k > _MOST_CENTRES_TOGETHER:
-        fits, alone = GroupFits.blank(n_groups, k, len(groups.n)), range(n_groups)
+        fits = GroupFits.blank(n_groups, k, len(groups.n))
+        alone = range(n_groups)
     else:
         fits = _step_together(groups, centres, rules.tolerance)
         needs_refill = fits.ended_empty & (rules.on_empty == "refill")
@@ -139,14 +144,17 @@ def _step_together(groups: Groups, centres: np.ndarray, tolerance: float) -> Gro
     """Groups drop out as they converge or lose a cluster."""
     n_groups, k, _ = centres.shape
     fits = GroupFits.blank(n_groups, k, len(groups.n))
-    running, rows, old_slots = np.arange(n_groups), np.arange(len(groups.n)), -1
+    running = np.arange(n_groups)
+    rows = np.arange(len(groups.n))
+    old_slots = -1
     while len(running) and fits.n_steps.max() < _MOST_STEPS_TOGETHER:
         slots, d2 = _nearest(groups, centres)
         cloud = Cloud(np.array([groups.x, groups.y]).T, groups.n, groups.n, np.zeros(len(slots)))
         cluster_of_point = groups.per_point(np.arange(len(running)) * k) + slots
         clusters = cloud.merge(cluster_of_point, centres.reshape(-1, 2))
         means = clusters.coords.reshape(centres.shape)
-        n, scatter = clusters.n.reshape(-1, k), clusters.scatter.reshape(-1, k)
+        n = clusters.n.reshape(-1, k)
+        scatter = clusters.scatter.reshape(-1, k)
         goes_on = n.all(axis=1) & np.logical_or.reduceat(slots != old_slots, groups.starts)
         if tolerance:
             sse = np.bincount(cluster_of_point, groups.n * d2, n.size).reshape(-1, k)
@@ -154,17 +162,22 @@ def _step_together(groups: Groups, centres: np.ndarray, tolerance: float) -> Gro
             fits.centres[running], fits.sse[running] = centres, sse
         else:
             fits.centres[running], fits.sse[running] = means, scatter
-        fits.n[running], fits.ended_empty[running], fits.slots[rows] = n, ~n.all(axis=1), slots
+        fits.n[running] = n
+        fits.ended_empty[running] = ~n.all(axis=1)
+        fits.slots[rows] = slots
         fits.n_steps[running] += 1
 
         stays = groups.per_point(goes_on)
-        groups, centres, running = groups.where(goes_on), means[goes_on], running[goes_on]
+        groups = groups.where(goes_on)
+        centres = means[goes_on]
+        running = running[goes_on]
         rows, old_slots = rows[stays], slots[stays]
     return fits
 
 
 def _nearest(groups: Groups, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    slots, least = np.zeros(len(groups.n), dtype=np.int32), groups.squared_distances(centres[:, 0])
+    slots = np.zeros(len(groups.n), dtype=np.int32)
+    least = groups.squared_distances(centres[:, 0])
     for slot in range(1, centres.shape[1]):
         d2 = groups.squared_distances(centres[:, slot])
         np.putmask(slots, d2 < least, slot)

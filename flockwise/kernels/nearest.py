@@ -51,7 +51,8 @@ def nearest_few(points: np.ndarray, centres: np.ndarray, count: int) -> tuple[np
         measured = squared_distances(_take(centres, candidates), block)
         for rank in range(min(count, len(candidates))):
             best = (measured.argmin(axis=0), np.arange(len(rows)))
-            slots[rank, rows], d2[rank, rows] = candidates[best[0]], measured[best]
+            slots[rank, rows] = candidates[best[0]]
+            d2[rank, rows] = measured[best]
             measured[best] = np.inf
     return slots, d2
 

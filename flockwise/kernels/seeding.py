@@ -29,7 +29,8 @@ def spread_centres(cloud: Cloud, k: int, rng: np.random.Generator, given: np.nda
         candidates = cloud.coords[_draw(cloud.weight * d2, 2 + int(math.log(k)), rng)]
         outcomes = np.minimum(d2, squared_distances(candidates, cloud.coords))
         best = (outcomes * cloud.weight).sum(axis=1).argmin()
-        centres, d2 = np.concatenate([centres, candidates[best : best + 1]]), outcomes[best]
+        centres = np.concatenate([centres, candidates[best : best + 1]])
+        d2 = outcomes[best]
     return centres
 
 

@@ -23,9 +23,11 @@ def sums_per_cluster(targets: np.ndarray, clusters: Sequence[Members], method: M
 
 def own_and_next(targets: np.ndarray, labels: np.ndarray, clusters: Sequence[Members]) -> tuple[np.ndarray, np.ndarray]:
     """Estimate each target's mean distance to its own cluster, and the least to another (infinite if none)."""
-    own, other = np.zeros(len(targets)), np.full(len(targets), np.inf)
+    own = np.zeros(len(targets))
+    other = np.full(len(targets), np.inf)
     for label, sums in enumerate(sums_per_cluster(targets, clusters, rough_sums)):
-        means, is_own = sums / clusters[label].weights.sum(), labels == label
+        means = sums / clusters[label].weights.sum()
+        is_own = labels == label
         np.copyto(own, means, where=is_own)
         np.minimum(other, means, out=other, where=~is_own)
     return own, other
@@ -36,7 +38,8 @@ def mean_silhouettes(groups: Groups, labellings: np.ndarray) -> np.ndarray:
 
     Within a group, labels are numbered from 0 without gaps.
     """
-    points, (a, b) = groups.x + 1j * groups.y, np.zeros((2, *labellings.shape))
+    points = groups.x + 1j * groups.y
+    a, b = np.zeros((2, *labellings.shape))
     for rows in map(groups.rows_of, range(len(groups))):
         a[:, rows], b[:, rows] = _within_group(points[rows], groups.n[rows], labellings[:, rows])
     b[np.isinf(b)] = np.nan

@@ -43,7 +43,8 @@ class Centres:
         """Fetch the centres whose coordinates are all finite, after checking how many there are."""
         if isinstance(centres, Centres):
             return centres
-        columns, limit = centre_columns(features), BROADCAST_ROWS.of(centres.sparkSession)
+        columns = centre_columns(features)
+        limit = BROADCAST_ROWS.of(centres.sparkSession)
         table = collect_if_small(centres.where(finite(*columns)).selectExpr("clust_id", *columns), limit)
         if table is None:
             raise TooManyCentresError(f"more than {limit} centres; see {BROADCAST_ROWS.key}")

@@ -22,7 +22,8 @@ from flockwise.plans.ordering import with_offset
 from flockwise.plans.storage import materialize
 
 # The standard report: its two chart titles, its legends and the range of its axes.
-CLUSTERED_CHART, UNCLUSTERED_CHART = "Clustered", "Unclustered"
+CLUSTERED_CHART = "Clustered"
+UNCLUSTERED_CHART = "Unclustered"
 CLUSTER_LEGENDS = ("Teachers", "Girls", "Boys")
 UNCLUSTERED_LEGEND = "People"
 AXIS_RANGE = (0, 100)

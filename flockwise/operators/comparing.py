@@ -48,7 +48,8 @@ def align_cluster_ids(old: DataFrame, new: DataFrame, group: str) -> DataFrame:
     )
 
     def pair(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        coords, is_new = coordinates(block, CENTRE_XY), block["is_new"].to_numpy()
+        coords = coordinates(block, CENTRE_XY)
+        is_new = block["is_new"].to_numpy()
         partners = np.full(block.num_rows, -1)
         for first, end in pairwise([0, *sizes.cumsum()]):
             middle = end - np.count_nonzero(is_new[first:end])
@@ -107,4 +108,5 @@ def _pair_closest(coords: np.ndarray, old: np.ndarray, new: np.ndarray, partners
         wish_back = nearest(coords[old], coords[new])[0]
         is_mutual = wish_back[wish] == np.arange(len(new))
         partners[new[is_mutual]] = old[wish[is_mutual]]
-        old, new = old[wish[wish_back] != np.arange(len(old))], new[~is_mutual]
+        old = old[wish[wish_back] != np.arange(len(old))]
+        new = new[~is_mutual]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,9 @@ def sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED) -> Swe
         cells = summarize(rows)
         starts = centres_for_each_k(cloud_of(cells), ks, np.random.default_rng(seed))
         fits = dict(zip(starts, fit_together(rows, list(starts.values()), rules), strict=True))
-        for smaller, k in zip(list(fits), list(fits)[1:], strict=False):
+        if not all(np.isfinite(fit.sse) for fit in fits.values()):
+            raise ValueError("some coordinates are too large to square")
+        for smaller, k in pairwise(fits):
             if fits[k].sse > fits[smaller].sse:
                 extended = np.concatenate([fits[smaller].model.coords, starts[k][smaller:]])
                 fits[k] = fit_together(rows, [extended], rules)[0]
@@ -102,7 +105,7 @@ def gap_statistic(points: DataFrame, max_k: int = 8, n_baselines: int = 8, seed:
         row.update(log_sse=log_sse, uniform_log_sse=baseline.mean, gap=baseline.mean - log_sse, std_error=std_error)
     enough = (
         row
-        for row, following in zip(rows, rows[1:], strict=False)
+        for row, following in pairwise(rows)
         if "gap" in following and row["gap"] >= following["gap"] - following["std_error"]
     )
     best = next(enough, rows[-1] if rows else None)
@@ -124,7 +127,8 @@ def _baseline_errors(points: DataFrame, ks: Sequence[int], n_baselines: int, see
 
     def fit(block: pa.Table) -> pa.Table:
         block = sorted_by(block, XY)
-        cloud, inside_cells = Cloud.of(block), block["scatter"].to_numpy().sum()
+        cloud = Cloud.of(block)
+        inside_cells = block["scatter"].to_numpy().sum()
         found = centres_for_each_k(cloud, ks, np.random.default_rng(seed), tries=1)
         errors = [inside_cells + (cloud.n @ nearest(cloud.coords, found[k])[1] if k in found else 0) for k in ks]
         return pa.table({"k": ks, "sse": errors})

@@ -55,7 +55,10 @@ class _Loop:
         features: Sequence[str],
         after_pass: Callable[[], None] | None,
     ) -> None:
-        self.points, self.runs, self.features, self.after_pass = points, runs, list(features), after_pass
+        self.points = points
+        self.runs = runs
+        self.features = list(features)
+        self.after_pass = after_pass
         self.max_contested = CONTESTED_ROWS.of(points.sparkSession)
 
     def advance(self, rows: DataFrame, bounds: Sequence[Reaches]) -> None:

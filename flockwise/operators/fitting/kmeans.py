@@ -98,7 +98,8 @@ class Fit:
 
     def centre_rows(self) -> list[dict]:
         """The rows of :attr:`centres`."""
-        clusters, names = self._clusters, ["clust_id", *centre_columns(self.features), "n", "weight", "sse"]
+        clusters = self._clusters
+        names = ["clust_id", *centre_columns(self.features), "n", "weight", "sse"]
         columns = [self._ids, *clusters.coords.T, clusters.n.astype(np.int64), clusters.weight, clusters.scatter]
         return [dict(zip(names, values, strict=True)) for values in zip(*columns, strict=True)]
 

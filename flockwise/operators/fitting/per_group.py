@@ -3,47 +3,33 @@
 A group that fits one task is fitted there from start to finish, so millions of small groups cost a
 single shuffle. Larger groups go through the distributed loop, many of them sharing each scan. Which
 way a group takes depends on its own size only, so its result never depends on other groups.
-
-Both ways describe their fits in one layout, with a row per group, ``k`` and cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flockwise.functions.draws import DEFAULT_SEED
 from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.numeric import exprs, finite
 from flockwise.kernels.batches import coordinates, first_rows
-from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
+from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules
 from flockwise.kernels.many_fits import GroupFits, Groups, fit_groups, seed_groups
-from flockwise.kernels.seeding import padded
 from flockwise.kernels.silhouette import mean_silhouettes
 from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
-from flockwise.operators.fitting.iterate import run_to_end
+from flockwise.operators.fitting.large_groups import fit_large_groups, fit_layout
 from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.groups import map_groups, split_by_size, spread
 from flockwise.operators.scoring.estimates import score_blocks
 from flockwise.operators.summary import summarize
-from flockwise.plans.bounded import small_table
 from flockwise.plans.joins import join_lookup
-from flockwise.plans.storage import cached, materialize
-
-_FIT_COLUMNS = (
-    "k int, clust_id int, clust_x_val double, clust_y_val double, n bigint, sse double, "
-    "n_steps int, ended_empty boolean, silhouette double"
-)
-# The fits of large groups share the scans of one distributed loop, until they have this many centres together.
-_CENTRES_PER_WAVE = 4_096
+from flockwise.plans.storage import cached
 
 
 def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -52,17 +38,20 @@ def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int
     ``wanted`` has one row per group, with its ``k``. A group gets ``min(k, distinct locations)`` clusters.
     Its labels are null if it has no such row, or if its k is null or below 1.
     """
-    rules, wanted = Rules(on_empty="refill"), wanted.where("k >= 1").selectExpr(group, "k AS _k")
+    rules = Rules(on_empty="refill")
+    wanted = wanted.where("k >= 1").selectExpr(group, "k AS _k")
     small, large = split_by_size(points.drop("clust_id"), group)
 
     def label(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        groups, labels = Groups.of(block, sizes), np.zeros(block.num_rows, dtype=np.int32)
+        groups = Groups.of(block, sizes)
+        labels = np.zeros(block.num_rows, dtype=np.int32)
         for chosen, fits in _fit_seeded(groups, _wanted_ks(block, groups), rules, seed):
             labels[groups.per_point(chosen)] = fits.slots + 1
         yield block.append_column("clust_id", pa.array(labels, mask=labels == 0))
 
     def start(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        groups = Groups.of(block, sizes)
+        keys = first_rows(block.select([group]), sizes)
         for chosen, fits in _fit_seeded(groups, _wanted_ks(block, groups), rules, seed):
             yield _fit_rows(keys.filter(chosen), fits)
 
@@ -70,11 +59,12 @@ def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int
     labelled = map_groups(spread(small, [group]).join(wanted, group, "left"), [group], XY, label, layout)
     if large is None:
         return labelled
+    # A large group starts from a fit of its summary, which is as small as any small group.
     with cached(large, group, *XY) as rows:
         cells = join_lookup(summarize(rows, [group]), wanted, [group])
         ks = cells.groupBy(group).agg(F.expr("int(least(max(_k), sum(n))) AS k"))
-        starts = map_groups(cells, [group], XY, start, _fit_layout(rows, group)).drop("k").join(ks, group)
-        fits = _fit_large_groups(rows, starts, group, rules)
+        starts = map_groups(cells, [group], XY, start, fit_layout(rows, group)).drop("k").join(ks, group)
+        fits = fit_large_groups(rows, starts, group, rules)
     return labelled.unionByName(_label(large, pack_centres(fits, [group]), group))
 
 
@@ -86,11 +76,13 @@ def choose_k_per_group(
     Returns one row per group, ``k`` and cluster: the centre, its ``n``, the fit's estimated ``silhouette``
     and ``is_best``. The lowest k wins a tie.
     """
-    rules, layout = Rules(on_empty="refill", tolerance=tolerance), _fit_layout(points, group)
+    rules = Rules(on_empty="refill", tolerance=tolerance)
+    layout = fit_layout(points, group)
     small, large = split_by_size(points.select(group, *XY), group)
 
     def fit_and_score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        groups = Groups.of(block, sizes)
+        keys = first_rows(block.select([group]), sizes)
         n_locations = groups.n_locations()
         results = [found for k in ks for found in _fit_seeded(groups, k * (n_locations >= k), rules, seed)]
         labellings = np.zeros((len(ks), block.num_rows), dtype=np.int32)
@@ -103,7 +95,7 @@ def choose_k_per_group(
     if large is not None:
         with cached(large) as rows:
             cells = summarize(rows, [group])
-            large_fits = _fit_large_groups(rows, map_groups(cells, [group], XY, fit_and_score, layout), group, rules)
+            large_fits = fit_large_groups(rows, map_groups(cells, [group], XY, fit_and_score, layout), group, rules)
         centres = pack_centres(large_fits.withColumnRenamed("k", "fit"), [group, "fit"])
         scores = score_blocks(_label(cells, centres, group), group, "fit").selectExpr(group, "fit AS k", "silhouette")
         fits = fits.unionByName(large_fits.drop("silhouette").join(scores, [group, "k"]))
@@ -124,7 +116,8 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
     small, large = split_by_size(points.select(group, *XY), group)
 
     def fit(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        rows, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        rows = Groups.of(block, sizes)
+        keys = first_rows(block.select([group]), sizes)
         is_centre = block["clust_id"].is_valid().to_numpy()
         ks = rows.total(is_centre.astype(np.int64))
         for k in np.unique(ks[(ks > 0) & (ks < sizes)]):
@@ -133,14 +126,15 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
             groups = Groups.of(block.filter(rows.per_point(chosen) & ~is_centre), sizes[chosen] - k)
             yield _fit_rows(keys.filter(chosen), fit_groups(groups, start, rules))
 
+    # A small group's centres travel with its points, as the rows that have a clust_id.
     starts = centres.where("is_complete")
     centre_rows = starts.selectExpr(group, "clust_id", "clust_x_val AS x_val", "clust_y_val AS y_val")
     together = small.unionByName(centre_rows, allowMissingColumns=True)
-    fits = map_groups(together, [group], ["clust_id", *XY], fit, _fit_layout(points, group))
+    fits = map_groups(together, [group], ["clust_id", *XY], fit, fit_layout(points, group))
     if large is not None:
         large_starts = starts.join(large.select(group).distinct(), group, "left_semi")
         counted = large_starts.selectExpr("*", f"int(count(*) OVER (PARTITION BY {group})) AS k")
-        fits = fits.unionByName(_fit_large_groups(large, counted, group, rules))
+        fits = fits.unionByName(fit_large_groups(large, counted, group, rules))
 
     status = f"if(bool_or(ended_empty), '{EMPTY_CLUSTER}', '{CONVERGED}') AS status"
     fitted = fits.groupBy(group).agg(*exprs(status, "max(n_steps) AS n_steps", "sum(n) AS n_points", "sum(sse) AS sse"))
@@ -149,55 +143,11 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
     return fitted.union(never_started.selectExpr(group, f"'{EMPTY_CLUSTER}'", "0", "count", "NULL"))
 
 
-def _fit_large_groups(points: DataFrame, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
-    """Finish the fits in ``starts`` with the distributed loop. Only one wave of centres is held at a time."""
-    packed = materialize(pack_centres(starts, [group, "k"])).orderBy(group, "k")
-    waves = (_fit_wave(points, wave, group, rules) for wave in _in_waves(packed.toLocalIterator()))
-    return reduce(DataFrame.union, waves, small_table(points.sparkSession, [], _fit_layout(points, group)))
-
-
-def _in_waves(starts: Iterator[Row]) -> Iterator[list[Row]]:
-    wave, n_centres = [], 0
-    for start in starts:
-        wave.append(start)
-        n_centres += start.k
-        if n_centres >= _CENTRES_PER_WAVE:
-            yield wave
-            wave, n_centres = [], 0
-    if wave:
-        yield wave
-
-
-def _fit_wave(points: DataFrame, starts: Sequence[Row], group: str, rules: Rules) -> DataFrame:
-    spark = points.sparkSession
-    runs = {no: Run(padded(np.array(start.centres)[:, 1:], start.k), rules) for no, start in enumerate(starts)}
-    spans = ((key, list(nos)) for key, nos in groupby(runs, lambda no: starts[no][group]))
-    numbering = small_table(
-        spark,
-        ({group: key, "first_run": nos[0], "last_run": nos[-1]} for key, nos in spans),
-        points.selectExpr(group, "0 AS first_run", "0 AS last_run").schema,
-    )
-    with cached(points.join(F.broadcast(numbering), group), *XY, "first_run", "last_run") as rows:
-        run_to_end(rows.selectExpr(*XY, "explode(sequence(first_run, last_run)) AS _run"), runs)
-
-    def describe(start: Row, run: Run) -> list[dict]:
-        fits = GroupFits.blank(1, start.k)
-        fits.enter(0, run)
-        return _fit_rows(pa.table({group: [start[group]]}), fits).to_pylist()
-
-    rows = (row for no, start in enumerate(starts) for row in describe(start, runs[no]))
-    return materialize(small_table(spark, rows, _fit_layout(points, group)))
-
-
 def _label(points: DataFrame, packed_centres: DataFrame, group: str) -> DataFrame:
     with_centres = join_lookup(points, packed_centres, [group], "left", size="size(centres)")
     return assign_from_array(with_centres, "centres").drop("centres", "dist")
 
 
-def _fit_layout(points: DataFrame, group: str) -> StructType:
-    return StructType([points.schema[group], *StructType.fromDDL(_FIT_COLUMNS)]).toNullable()
-
-
 def _wanted_ks(block: pa.Table, groups: Groups) -> np.ndarray:
     return np.minimum(block["_k"].take(groups.starts).fill_null(0).to_numpy(), groups.n_locations())
 

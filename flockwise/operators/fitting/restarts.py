@@ -75,10 +75,12 @@ def consensus_clusters(points: DataFrame, k: int, n_runs: int = 10, seed: int =
 
     @F.arrow_udf("clust_id int, agreement double")
     def vote(x: pa.Array, y: pa.Array) -> pa.Array:
-        coords, votes = np.array([x, y], dtype=float).T, np.zeros((len(voters[0]), len(x)))
+        coords = np.array([x, y], dtype=float).T
+        votes = np.zeros((len(voters[0]), len(x)))
         for centres in voters:
             votes[nearest(coords, centres)[0], np.arange(len(x))] += 1
-        winner, agreement = (votes.argmax(axis=0) + 1).astype(np.int32), votes.max(axis=0) / n_runs
+        winner = (votes.argmax(axis=0) + 1).astype(np.int32)
+        agreement = votes.max(axis=0) / n_runs
         return pa.StructArray.from_arrays([winner, agreement], names=["clust_id", "agreement"])
 
     return points.drop("clust_id").withColumn("_vote", vote(*XY)).selectExpr("*", "_vote.*").drop("_vote")

@@ -72,17 +72,25 @@ def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float
 def _fit(points: DataFrame, centres: np.ndarray, share: Fraction) -> tuple[np.ndarray, _Cut]:
     """The centres and the cut of the last step."""
     n, farthest = _measured(points, centres).agg(*exprs("count(*)", "max(_d2)")).first()
+    if n and math.isinf(farthest):
+        raise ValueError("some coordinates are too large to square")
     is_large = n > 20 * CONTESTED_ROWS.of(points.sparkSession)
-    working, cut, window, marks = _WorkingSet(points), _Cut(), (0.0, farthest), None
+    working = _WorkingSet(points)
+    cut = _Cut()
+    window = (0.0, farthest)
+    marks = None
     while n:
         cut, bins, is_kept = _trim(working, centres, math.floor(n * share), *window)
-        old_marks, marks = marks, _fingerprints(bins, is_kept, len(centres))
+        old_marks = marks
+        marks = _fingerprints(bins, is_kept, len(centres))
         if np.array_equal(marks, old_marks):
             break
         means = Cloud.of(bins).take(is_kept).merge(bins["_slot"].to_numpy()[is_kept], centres).coords
         # No distance changes by more than the centres move, so neither does the cut.
-        radius, pace = math.sqrt(min(cut.d2, farthest)), drift(centres, means)
-        centres, window = means, (max(radius - pace, 0.0) ** 2, (radius + pace) ** 2)
+        radius = math.sqrt(min(cut.d2, farthest))
+        pace = drift(centres, means)
+        centres = means
+        window = (max(radius - pace, 0.0) ** 2, (radius + pace) ** 2)
         if working.reach is None or not working.reach.covers(centres):
             is_slow = 0 < _BAND_STEPS * pace < radius / 10
             reach = Reach(centres, _BAND_STEPS * pace)
@@ -120,8 +128,10 @@ def _trim(
             return _Cut(), bins, np.ones(bins.num_rows, dtype=bool)
         bin_of_row, n = bins["bin"].to_numpy(), bins["n"].to_numpy()
         last_bin = bin_of_row[::-1][n[::-1].cumsum().searchsorted(n_outliers)]
-        in_last, n_beyond = bin_of_row == last_bin, n[bin_of_row > last_bin].sum()
-        low, high = bins["least"].to_numpy()[in_last].min(), bins["most"].to_numpy()[in_last].max()
+        in_last = bin_of_row == last_bin
+        n_beyond = n[bin_of_row > last_bin].sum()
+        low = bins["least"].to_numpy()[in_last].min()
+        high = bins["most"].to_numpy()[in_last].max()
         n_spared = int(n_beyond + n[in_last].sum() - n_outliers)
         if not n_spared:
             return _Cut(low), bins, bin_of_row < last_bin

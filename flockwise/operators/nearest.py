@@ -77,7 +77,8 @@ def _search(
     def search(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         named = (pa.record_batch(list(columns), names=["_run", *features]) for columns in batches)
         for block in in_blocks(named, _ROWS_PER_SEARCH):
-            runs, coords = block["_run"].to_numpy(), coordinates(block, features)
+            runs = block["_run"].to_numpy()
+            coords = coordinates(block, features)
             slots = np.zeros((len(ranks), len(runs)), dtype=np.int32)
             d2 = np.full(slots.shape, np.inf)
             is_complete = np.isfinite(coords).all(axis=1)

@@ -60,7 +60,8 @@ def require_key(table: DataFrame, pk: Field) -> None:
     keys = table.select(column_of(pk).alias("key"))
     if isinstance(keys.schema["key"].dataType, IntegralType):
         # Sixty-four neighbouring ids share one word of bits, which shrinks the shuffle of dense keys as much.
-        bucket, distinct = "shiftright(bigint(key), 6)", "bit_count(bit_or(shiftleft(1L, int(key & 63))))"
+        bucket = "shiftright(bigint(key), 6)"
+        distinct = "bit_count(bit_or(shiftleft(1L, int(key & 63))))"
     else:
         bucket, distinct = "key", "least(count(key), 1)"
     surplus = keys.groupBy(F.expr(bucket)).agg(F.expr(f"count(*) - coalesce({distinct}, 0) AS n"))

@@ -58,7 +58,8 @@ def _layout_of_sums(locations: DataFrame) -> StructType:
 
 def _by_broadcast(locations: DataFrame, held: pa.Table, layout: StructType) -> DataFrame:
     spark = locations.sparkSession
-    sources, block_rows = spark.sparkContext.broadcast(sorted_by(held, XY)), 4 * TILE_ROWS.of(spark)
+    sources = spark.sparkContext.broadcast(sorted_by(held, XY))
+    block_rows = 4 * TILE_ROWS.of(spark)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for targets in in_blocks(batches, block_rows):

@@ -29,13 +29,14 @@ from flockwise.plans.limits import BROADCAST_ROWS, task_count
 from flockwise.plans.storage import cached, materialize
 
 _TARGETS_AT_ONCE = 262_144
+# A fine grid is usually precise enough at once. A coarse one takes more passes to get there, but fewer cells.
+_GRIDS = (256, 64)
 
 
 def silhouette_estimate(labelled: DataFrame) -> DataFrame:
     """One row: the exact counts ``n`` and ``k``, and the estimated mean ``silhouette`` (null if k is below 2)."""
     with cached(labelled, *LOCATION) as rows:
-        cells = summarize(rows, ["clust_id"], squared=False).select(*LOCATION, "n")
-    held = collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))
+        cells, held = _summarize_clusters(rows)
     spread_out = cells.repartition(task_count(labelled.sparkSession), *XY)
     scores = location_scores(cells) if held is None else _score_against(spread_out, held)
     counts = cells.agg(*exprs("coalesce(sum(n), 0) AS n", "count(DISTINCT clust_id) AS k"))
@@ -49,8 +50,7 @@ def silhouette_samples_estimate(labelled: DataFrame) -> DataFrame:
     grids cannot be broadcast, the exact values are computed instead.
     """
     labelled = materialize(labelled)
-    cells = summarize(labelled, ["clust_id"], squared=False)
-    held = collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))
+    _, held = _summarize_clusters(labelled)
     return silhouette_samples(labelled) if held is None else _score_against(labelled, held)
 
 
@@ -82,6 +82,16 @@ def score_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
     return map_groups(blocks, keys, ["clust_id", *XY], score, layout)
 
 
+def _summarize_clusters(labelled: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """The cells of all clusters, and the same in memory if they may be broadcast."""
+    for grid in _GRIDS:
+        cells = summarize(labelled, ["clust_id"], squared=False, grid=grid).select(*LOCATION, "n")
+        held = collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))
+        if held is not None:
+            break
+    return cells, held
+
+
 def _score_against(targets: DataFrame, cells: pa.Table) -> DataFrame:
     shared = targets.sparkSession.sparkContext.broadcast(sorted_by(cells, LOCATION))
 

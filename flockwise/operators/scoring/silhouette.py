@@ -109,7 +109,8 @@ def cluster_distances(labelled: DataFrame) -> DataFrame:
         .groupBy("clust_id", "other_clust_id")
         .agg(F.expr(f"{steady_mean('mean_dist', 'n')} AS mean_dist"))
     )
-    within, overlap = between.where(_IS_OWN), "coalesce(try_divide((own + other) / 2, mean_dist), 1D) AS overlap"
+    within = between.where(_IS_OWN)
+    overlap = "coalesce(try_divide((own + other) / 2, mean_dist), 1D) AS overlap"
     return (
         between.where(f"NOT {_IS_OWN}")
         .join(within.selectExpr("clust_id", "mean_dist AS own"), "clust_id")
@@ -120,7 +121,8 @@ def cluster_distances(labelled: DataFrame) -> DataFrame:
 
 def location_scores(locations: DataFrame, include_self: bool = True) -> DataFrame:
     """The locations that have a neighbouring cluster, with their ``a``, ``b`` and ``s``."""
-    a, b = f"max(if({_IS_OWN}, {_own_distance(include_self)}, NULL))", f"min(if({_IS_OWN}, NULL, mean_dist))"
+    a = f"max(if({_IS_OWN}, {_own_distance(include_self)}, NULL))"
+    b = f"min(if({_IS_OWN}, NULL, mean_dist))"
     return (
         mean_distances(locations)
         .groupBy(*LOCATION, "n")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from flockwise.plans.joins import salted_join
 from flockwise.plans.limits import TILE_ROWS, task_count
 from flockwise.plans.storage import materialize
 
-_DEPTH = 30
+_MAX_DEPTH = 44
 _CELL = ["level", "i", "j"]
 # A task reads about this many full tiles at most. A tile with more partners is spread over several tasks.
 _TILES_PER_TASK = 24
@@ -41,10 +42,14 @@ class _Root:
     side: float
 
     @classmethod
-    def around(cls, locations: DataFrame) -> _Root:
-        x_min, y_min, x_max, y_max = locations.agg(*exprs(*(f"{f}({v})" for f in ("min", "max") for v in XY))).first()
-        half = 2.0 ** math.frexp(max(x_max - x_min, y_max - y_min))[1]
-        return cls(complex(math.floor(x_min / half), math.floor(y_min / half)) * half, 2 * half)
+    def around(cls, low: complex, high: complex) -> _Root:
+        half = 2.0 ** math.frexp(max((high - low).real, (high - low).imag))[1]
+        return cls(complex(math.floor(low.real / half), math.floor(low.imag / half)) * half, 2 * half)
+
+    @property
+    def depth(self) -> int:
+        """The deepest level whose cells are still far wider than the rounding of a coordinate."""
+        return max(_MAX_DEPTH - math.ceil(math.log2(1 + abs(self.corner) / self.side)), 0)
 
     def square(self, level: int, i: int, j: int) -> tuple[complex, float]:
         """The middle of a cell and half of its side."""
@@ -58,16 +63,20 @@ def tile_work(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``locations`` has ``x_val``, ``y_val``, ``clust_id`` and ``n``. Both results have ``tile``, ``part`` and
     an array ``members`` of such rows. Summed over its parts, every tile sees every location exactly once.
     """
-    root = _Root.around(locations)
-    tiles = materialize(_cut_tiles(locations, root))
+    extent = exprs("count(*)", "array(min(x_val), min(y_val))", "array(max(x_val), max(y_val))")
+    n_locations, low, high = locations.agg(*extent).first()
+    root = _Root.around(complex(*low), complex(*high))
+    tiles = materialize(_cut_tiles(locations, n_locations, root))
     stand_ins = materialize(_stand_ins(tiles, root))
-    tile_index, stand_in_index = materialize(tiles.drop("members")), materialize(stand_ins.drop("members"))
+    tile_index = materialize(tiles.drop("members"))
+    stand_in_index = materialize(stand_ins.drop("members"))
     part_rows = _TILES_PER_TASK * max(TILE_ROWS.of(locations.sparkSession), 16 * len(NODES))
     earlier_rows = "sum(size) OVER (PARTITION BY tile ORDER BY patch) - size"
     pairs = materialize(
         _pairs(tile_index, stand_in_index).selectExpr("tile", "patch", f"({earlier_rows}) DIV {part_rows} AS part")
     )
-    targets = pairs.select("tile", "part").distinct().join(tiles.selectExpr("patch AS tile", "members"), "tile")
+    tasks = pairs.select("tile", "part").distinct()
+    targets = tasks.join(tiles.selectExpr("patch AS tile", "members").hint("merge"), "tile")
 
     # A cell near the root is read by most tiles, which makes its patches hot keys.
     patches = tiles.unionByName(stand_ins).select("patch", "members")
@@ -79,45 +88,52 @@ def members_of(table: pa.Table) -> pa.Table:
     return pa.Table.from_struct_array(table["members"].combine_chunks().flatten())
 
 
-def _cut_tiles(locations: DataFrame, root: _Root) -> DataFrame:
+def _cut_tiles(locations: DataFrame, n_locations: int, root: _Root) -> DataFrame:
+    """One row per tile: its cell, its ``members``, their number ``size``, and a ``patch`` id."""
     spark = locations.sparkSession
-    tile_rows, unit = TILE_ROWS.of(spark), literal(root.side / 2**_DEPTH)
+    tile_rows = TILE_ROWS.of(spark)
+    unit = literal(root.side / 2**root.depth)
     indices = [
-        f"least(floor(({name} - {literal(start)}) / {unit}), {2**_DEPTH - 1}) AS {index}"
+        f"least(floor(({name} - {literal(start)}) / {unit}), {2**root.depth - 1}L) AS {index}"
         for name, start, index in zip(XY, (root.corner.real, root.corner.imag), "ij", strict=True)
     ]
+    # A position on the curve has too many bits for one number, so it comes in two halves.
+    half = 2 ** (_MAX_DEPTH // 2)
+    order = ["z_high", "z_low", "member.x_val", "member.y_val"]
     on_curve = (
         locations.selectExpr("struct(x_val, y_val, clust_id, double(n) AS n) AS member", *indices)
-        .selectExpr("*", f"{z_order('i', 'j')} AS z")
-        .repartitionByRange(task_count(spark), "z", "member.x_val", "member.y_val")
-        .sortWithinPartitions("z", "member.x_val", "member.y_val")
+        .withColumn("z_high", F.expr(z_order(f"i DIV {half}", f"j DIV {half}")))
+        .withColumn("z_low", F.expr(z_order(f"i % {half}", f"j % {half}")))
+        .repartitionByRange(min(math.ceil(n_locations / (4 * tile_rows)), task_count(spark)), *order)
+        .sortWithinPartitions(*order)
+        .select("i", "j", "member")
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, 32 * tile_rows):
-            for first, end, level in _runs(block["z"].to_numpy(), tile_rows):
-                i, j = (block[index][first].as_py() >> (_DEPTH - level) for index in "ij")
+            i, j = block["i"].to_numpy(), block["j"].to_numpy()
+            for first, end, up in _runs(i, j, tile_rows):
+                cell = {"level": [root.depth - up], "i": [i[first] >> up], "j": [j[first] >> up]}
                 members = pa.ListArray.from_arrays([0, end - first], block["member"][first:end].combine_chunks())
-                yield pa.record_batch({"level": [level], "i": [i], "j": [j], "members": members})
+                yield pa.record_batch({**cell, "members": members})
 
-    layout = on_curve.selectExpr("z AS level", "i", "j", "array(member) AS members").schema
+    layout = on_curve.selectExpr("i AS level", "i", "j", "array(member) AS members").schema
     tiles = on_curve.mapInArrow(cut, layout)
     return tiles.selectExpr("*", "size(members) AS size", "monotonically_increasing_id() AS patch")
 
 
-def _runs(z: np.ndarray, tile_rows: int) -> Iterator[tuple[int, int, int]]:
-    """Cut sorted curve positions into short runs, each with the level of the smallest cell that holds it."""
-    pending = [(0, len(z))]
+def _runs(i: np.ndarray, j: np.ndarray, tile_rows: int) -> Iterator[tuple[int, int, int]]:
+    """Cut cells in curve order into short runs. Each comes with how many levels up one cell holds all of it."""
+    pending = [(0, len(i))]
     while pending:
         first, end = pending.pop()
-        free_levels = (int(z[first] ^ z[end - 1]).bit_length() + 1) // 2
-        if end - first <= tile_rows or not free_levels:
+        up = int((i[first] ^ i[end - 1]) | (j[first] ^ j[end - 1])).bit_length()
+        if end - first <= tile_rows or not up:
             for start in range(first, end, tile_rows):
-                yield start, min(start + tile_rows, end), _DEPTH - free_levels
+                yield start, min(start + tile_rows, end), up
         else:
-            quadrants = z[first:end] >> (2 * free_levels - 2)
-            cuts = [first, *(first + 1 + np.flatnonzero(np.diff(quadrants))).tolist(), end]
-            pending += zip(cuts[:-1], cuts[1:], strict=True)
+            changes_quadrant = np.diff(i[first:end] >> (up - 1)) | np.diff(j[first:end] >> (up - 1))
+            pending += pairwise([first, *(first + 1 + np.flatnonzero(changes_quadrant)).tolist(), end])
 
 
 def _stand_ins(tiles: DataFrame, root: _Root) -> DataFrame:
@@ -145,7 +161,8 @@ def _nodes_above(members: pa.Table, level: int, i: int, j: int, root: _Root) ->
     # At levels 0 and 1 all cells touch, so no tile ever reads their nodes.
     cells = np.array([(level - up, i >> up, j >> up) for up in range(level - 1)], dtype=np.int64).reshape(-1, 3)
     for code, (points, weights) in enumerate(split_by_label(places(members), members["n"].to_numpy(), codes)):
-        nodes, loads = np.empty((len(cells), len(NODES)), dtype=complex), np.empty((len(cells), len(NODES)))
+        nodes = np.empty((len(cells), len(NODES)), dtype=complex)
+        loads = np.empty((len(cells), len(NODES)))
         for no, cell in enumerate(cells.tolist()):
             middle, half = root.square(*cell)
             points, weights = middle + half * NODES, node_weights((points - middle) / half, weights)
@@ -161,11 +178,13 @@ def _pairs(tiles: DataFrame, stand_ins: DataFrame) -> DataFrame:
     readers = tiles.selectExpr("patch AS tile", "struct(level, i, j) AS own", *_CELL)
     around = [f"explode(sequence({index} - 1, {index} + 1)) AS {index}" for index in "ij"]
 
+    # A cell at least as large as the tile's own is near if it touches the tile's ancestor of that size.
     near_and_larger = (
         readers.selectExpr("tile", "own", _ancestors(0))
         .selectExpr("tile", "own", "level", *around)
         .join(cells, _CELL)
     )
+    # A smaller cell can only be near if its ancestor of the tile's size touches the tile's cell.
     near_and_smaller = (
         readers.selectExpr("tile", "own", "level", *around)
         .join(cells.where("level > 0").selectExpr("struct(level, i, j) AS cell", _ancestors(1)), _CELL)
@@ -173,6 +192,7 @@ def _pairs(tiles: DataFrame, stand_ins: DataFrame) -> DataFrame:
         .where(_is_near())
     )
     near = near_and_larger.unionByName(near_and_smaller)
+    # The largest cells that are not near are children of those that are.
     children = [f"explode(sequence(2 * {index}, 2 * {index} + 1)) AS {index}" for index in "ij"]
     far = near.selectExpr("tile", "own", "level + 1 AS level", *children).where(f"NOT ({_is_near()})")
     return near.join(tiles, _CELL).unionByName(far.join(stand_ins, _CELL)).select("tile", "patch", "size")
@@ -188,7 +208,7 @@ def _is_near() -> str:
     """Whether the tile's ``own`` cell overlaps the three by three block around the row's cell."""
 
     def edge(index: str, level: str) -> str:
-        return f"shiftleft({index}, int({_DEPTH} - {level}))"
+        return f"shiftleft({index}, int({_MAX_DEPTH} - {level}))"
 
     return " AND ".join(
         f"{edge(f'own.{index}', 'own.level')} < {edge(f'{index} + 2', 'level')} AND "

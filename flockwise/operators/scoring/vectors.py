@@ -34,7 +34,8 @@ def vector_silhouette(labelled: DataFrame) -> DataFrame:
     counted = labelled.where("clust_id IS NOT NULL").groupBy("vector", "clust_id").agg(F.expr("count(*) AS n"))
     vectors = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
     n_blocks = math.ceil(max(vectors.count() / TILE_ROWS.of(spark), math.sqrt(2 * task_count(spark))))
-    own_block, every_block = f"int(pmod(xxhash64(id), {n_blocks}))", f"explode(sequence(0, {n_blocks - 1}))"
+    own_block = f"int(pmod(xxhash64(id), {n_blocks}))"
+    every_block = f"explode(sequence(0, {n_blocks - 1}))"
     targets = vectors.selectExpr("*", f"{own_block} AS row", f"{every_block} AS column")
     sources = vectors.selectExpr("*", f"{every_block} AS row", f"{own_block} AS column")
 
@@ -60,7 +61,8 @@ def _block_sums(targets: pa.Table, sources: pa.Table, schema: pa.Schema) -> pa.T
     if not targets.num_rows or not sources.num_rows:
         return schema.empty_table()
     codes, labels = encode(sources["clust_id"])
-    left, clusters = _matrix(targets), split_by_label(_matrix(sources), sources["n"].to_numpy(), codes)
+    left = _matrix(targets)
+    clusters = split_by_label(_matrix(sources), sources["n"].to_numpy(), codes)
     totals = np.concatenate([vector_sums(left, cluster) for cluster in clusters])
     other, target = np.divmod(np.arange(len(totals)), len(left))
     sizes = np.array([int(cluster.weights.sum()) for cluster in clusters])

@@ -19,8 +19,6 @@ from flockwise.plans.bounded import small_table
 from flockwise.plans.joins import join_lookup, with_constants
 from flockwise.plans.storage import cached, materialize
 
-# Cells per side. Each pass adds at most about one such grid per group, which bounds the summary's size.
-_GRID = 256
 _MAX_PASSES = 8
 # Refining stops once the error of the summary is below about this share of what it is used to measure.
 _PRECISION = 1 / 256
@@ -28,17 +26,18 @@ _PRECISION = 1 / 256
 _SHIFT = "sqrt(n * scatter)"
 
 
-def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True) -> DataFrame:
+def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True, grid: int = 256) -> DataFrame:
     """Per group, cells with their mean ``x_val`` and ``y_val``, row count ``n`` and squared error ``scatter``.
 
     ``squared`` tunes the cells for sums of squared distances, as in k-means; otherwise they suit sums
-    of plain distances, as in the silhouette. ``points`` is read at least twice and should be cached.
+    of plain distances, as in the silhouette. Each of the few passes adds at most about ``grid`` by ``grid``
+    cells per group, which bounds the size. ``points`` is read at least twice and should be cached.
     """
     error = "scatter" if squared else _SHIFT
     rows, keys, finished = points.select(*by, *XY), list(by), None
     coarse = _boxes(rows, keys).selectExpr("*", "1D AS share")
     for _ in range(_MAX_PASSES):
-        rows, keys = _subdivide(rows, coarse, keys), [*by, "cell"]
+        rows, keys = _subdivide(rows, coarse, keys, grid), [*by, "cell"]
         cells = _cells(rows.where("has_moved"), keys)
         cells = materialize(cells if finished is None else cells.unionByName(finished))
         uneven = _too_coarse_for_squares(cells, by) if squared else _too_coarse_for_distances(cells, by)
@@ -47,7 +46,8 @@ def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True
         shares = _attach(cells, uneven, by).selectExpr("*", f"coalesce({error} / total, 0D) AS share")
         # Cells well under the limit are split too, or they would cross it as soon as the total falls.
         is_coarse = F.col("share") > _PRECISION / 8
-        coarse, finished = shares.where(is_coarse), shares.where(~is_coarse).select(*cells.columns)
+        coarse = shares.where(is_coarse)
+        finished = shares.where(~is_coarse).select(*cells.columns)
     return cells.select(*by, *XY, "n", "scatter")
 
 
@@ -101,12 +101,12 @@ def _cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _boxes(rows, keys, *means, f"count(*) * {variance(*XY)} AS scatter")
 
 
-def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str], grid: int) -> DataFrame:
     """Move the rows of coarse cells into finer ones. A cell with few rows splits into their very locations."""
     boxes = coarse.selectExpr(
         *keys,
         "n",
-        f"ceil({_GRID} * sqrt(share)) AS side",
+        f"ceil({grid} * sqrt(share)) AS side",
         *(f"{name}_min" for name in XY),
         *(f"{name}_max - {name}_min AS {name}_width" for name in XY),
     )

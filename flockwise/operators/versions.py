@@ -54,9 +54,12 @@ class CentreHistory:
             .selectExpr(group, "_first", "_last", f"ceil(n / {_VERSIONS_PER_ERA}) AS _eras")
             .where("_eras > 1")
         )
-        self._group, self._keys, self._calendars = group, [group], None
+        self._group = group
+        self._keys = [group]
+        self._calendars = None
         if not calendars.isEmpty():
-            self._keys, self._calendars = [group, "_era"], materialize(calendars)
+            self._keys = [group, "_era"]
+            self._calendars = materialize(calendars)
             last_era = f"if(valid_to IS NULL, coalesce(_eras - 1, 0), {_era_of('valid_to')})"
             dated = join_lookup(_with_end(versions, group), self._calendars, [group], "left")
             versions = dated.selectExpr("*", f"explode(sequence({_era_of('valid_from')}, {last_era})) AS _era")

@@ -51,23 +51,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
 
     Each such key is cut into parts of about ``rows_per_part``, and only its lookup rows are copied.
     """
-    spark, on = rows.sparkSession, list(on)
-    hot = materialize(
-        rows.groupBy(*on)
+    spark = rows.sparkSession
+    if how in ("inner", "left_semi"):
+        # Spark would add this filter to the join's input only, and could then no longer share its shuffles.
+        rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in on))
+    # Hot keys are known by their hash, which has a fixed size and lets a null key be hot as well.
+    key = F.xxhash64(*on).alias("_key")
+    hot = F.broadcast(
+        rows.groupBy(key)
         .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_part}), {4 * task_count(spark)})) AS _parts"))
         .where("_parts > 1")
-        .orderBy(F.desc("_parts"), *on)
+        .orderBy(F.desc("_parts"), "_key")
         .limit(_SALTED_KEYS)
     )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.select("*", key).join(hot, "_key", "left").selectExpr("*", salt).drop("_key", "_parts")
+
     # The salt depends on a row's content and partition but not on row order, so a rerun task deals alike.
-    dealt = (
-        rows.join(F.broadcast(hot), on, "left")
-        .selectExpr("*", "pmod(hash(*, spark_partition_id()), coalesce(_parts, 1)) AS _salt")
-        .drop("_parts")
-    )
-    copied = (
-        lookup.join(F.broadcast(hot), on, "left")
-        .selectExpr("*", "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _salt")
-        .drop("_parts")
-    )
+    dealt = salted(rows, "pmod(hash(*, spark_partition_id()), coalesce(_parts, 1)) AS _salt")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _salt")
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -31,6 +31,9 @@ GROUP_ROWS = Limit("spark.flockwise.groupRows", 65_536)
 # Borderline points that a k-means pass may hand back so that further steps need no pass.
 CONTESTED_ROWS = Limit("spark.flockwise.contestedRows", 50_000)
 
+# Centres of large groups that are fitted together, sharing each scan.
+WAVE_CENTRES = Limit("spark.flockwise.waveCentres", 4_096)
+
 # Locations in one tile of the exact silhouette.
 TILE_ROWS = Limit("spark.flockwise.tileRows", 32_768)
 

@@ -40,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, but a filter on ``column`` then reads only its own part."""
+    folder = fresh_folder(rows.sparkSession, "parts")
+    rows.write.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
     """Keep ``rows``, or just the given expressions over them, cached inside the block.

@@ -24,7 +24,10 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16) -> None:
-        self.spark, self.folder, self.keys, self.compact_after = spark, folder, list(keys), compact_after
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.compact_after = compact_after
         self._schema: StructType | None = None
 
     def latest_version(self) -> int | None:

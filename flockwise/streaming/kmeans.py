@@ -37,7 +37,9 @@ class DailyCentres(LiveTable):
 
     def __init__(self, centres: DataFrame, folder: str, decay: float = 0.5) -> None:
         super().__init__(centres.sparkSession, folder)
-        self._start, self._decay, self._archive = Centres.of(centres), decay, f"{folder}/points"
+        self._start = Centres.of(centres)
+        self._decay = decay
+        self._archive = f"{folder}/points"
         self._history = KeyedTable(self.spark, f"{folder}/centres", ["load_day", "clust_id"])
 
     def read(self) -> DataFrame:
@@ -64,7 +66,8 @@ class DailyCentres(LiveTable):
 
     def _first_changed_day(self, points: DataFrame, batch_no: int) -> date | None:
         """The earliest day to redo. A late copy of a known row must not reopen the day that it first came."""
-        first_day, open_day = points.agg(F.min("load_day")).first()[0], self.read().agg(F.max("load_day")).first()[0]
+        first_day = points.agg(F.min("load_day")).first()[0]
+        open_day = self.read().agg(F.max("load_day")).first()[0]
         if first_day is None or open_day is None or first_day >= open_day:
             return first_day
         key = ["load_day", "position_id"]

@@ -66,7 +66,9 @@ def cluster_table_resumably(
     Progress is saved after every scan, so a job that dies repeats no finished step. The table is only
     written once the fit has converged. ``stop_after`` ends the call when that many steps are done in all.
     """
-    spark, start, rules = points.sparkSession, Centres.of(centres), Rules(max_iter=stop_after)
+    spark = points.sparkSession
+    start = Centres.of(centres)
+    rules = Rules(max_iter=stop_after)
     run = load_progress(spark, progress_folder, rules) or Run(start.coords, rules)
     if not len(start):
         run.status = CONVERGED

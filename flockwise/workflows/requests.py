@@ -22,7 +22,10 @@ from flockwise.plans.bounded import small_table
 from flockwise.sources.catalog import is_taken, save_table, table_in
 from flockwise.workflows.clustering import score_table
 
-DONE, EXISTS, INVALID, BAD_KEY = "done", "exists", "invalid", "bad_key"
+DONE = "done"
+EXISTS = "exists"
+INVALID = "invalid"
+BAD_KEY = "bad_key"
 
 _TABLE_NAME = re.compile(r"[A-Za-z0-9_]{1,100}")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -67,7 +70,8 @@ def run_score_requests(requests: DataFrame, sources: Mapping[str, DataFrame]) ->
 
     def serve(request: Row) -> dict:
         source = known.get(_fold(request.tbl_name))
-        columns, label = source and source.point_columns(request), source and source.column(request.clust_col)
+        columns = source and source.point_columns(request)
+        label = source and source.column(request.clust_col)
         if not (columns and label):
             return {"status": INVALID}
         pk, x, y = columns

@@ -188,3 +188,14 @@ def test_a_group_is_fitted_the_same_with_or_without_the_others(spark):
     chosen = "site IN ('site 0', 'site 3')"
     together = fw.kmeans_per_group(points, wanted, "site").where(chosen)
     assert labels_of(together) == labels_of(fw.kmeans_per_group(points.where(chosen).repartition(3), wanted, "site"))
+
+
+def test_large_groups_are_fitted_the_same_in_one_wave_or_several(spark, limits):
+    places = blobs(900, [(0, 0), (30, 0), (15, 25)])[0]
+    points = points_at(spark, places).selectExpr("*", "pk_col % 3 AS site")
+    wanted = points.selectExpr("site", "3 AS k").distinct()
+    limits(group_rows=100)
+    in_one_wave = labels_of(fw.kmeans_per_group(points, wanted, "site"))
+    limits(wave_centres=6)
+    assert labels_of(fw.kmeans_per_group(points, wanted, "site")) == in_one_wave
+    assert_standstill(places[::3], in_one_wave[::3], 3)

@@ -73,6 +73,15 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, limits, unmerged_p
     assert np.bincount(tasks).max() < 0.6 * len(tasks)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_finding_the_hot_keys_repeats_no_shuffle(spark, limits, capsys, how):
+    limits(broadcast_rows=10, group_rows=10)
+    rows = spark.range(900).selectExpr("id % 500 AS id", "nullif(id % 7, 3) AS key").distinct()
+    joined = join_lookup(rows, spark.range(50).toDF("key"), ["key"], how)
+    joined.collect()
+    assert re.search(r"ReusedExchange \[id#", plan_of(joined, capsys, "simple"))
+
+
 def test_offsets_run_through_all_partitions(spark, unmerged_partitions):
     rows = spark.range(500).selectExpr("(id * 7) % 500 AS key").selectExpr("key", "key % 3 AS size")
     offsets = [row.offset for row in sorted(with_offset(rows, ["key"], "size").collect())]

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 import flockwise as fw
+from flockwise.operators.scoring.distances import locations_of
+from flockwise.operators.scoring.tiles import tile_work
 from tests.support import brute_force
 from tests.support.checks import assert_close, fetch
 from tests.support.frames import blobs, frame, labels_of, points_at
@@ -59,9 +61,25 @@ def test_both_plans_match_all_pairs_to_rounding(spark, limits, broadcast_rows):
     assert_close(result[["a", "b", "s"]].T, brute_force.silhouette(places, labels), atol=1e-11, rtol=1e-11)
 
 
-def test_estimates_hold_beside_an_outlier_that_stretches_the_grid(spark):
+@pytest.mark.parametrize(("offset", "outlier"), [(0, -3e11), (1e7, 1e7)], ids=["extreme outlier", "far from origin"])
+def test_tiles_stay_exact_and_local_at_extreme_scales(spark, limits, offset, outlier):
+    limits(broadcast_rows=10, tile_rows=16)
+    places = offset + np.random.default_rng(1).uniform(0, 100, (1_500, 2))
+    places[0] = outlier
+    labels = np.append(2, places[1:, 0] > offset + 50)
+    labelled = points_at(spark, places, labels).checkpoint()
+
+    result = fetch(fw.silhouette_samples(labelled), "pk_col")
+    assert_close(result[["a", "b", "s"]].T, brute_force.silhouette(places, labels))
+    targets, sources = tile_work(locations_of(labelled))
+    assert sources.where("size(members) <= 16").count() < targets.count() ** 2 / 5
+
+
+@pytest.mark.parametrize(("outlier", "broadcast_rows"), [(5e4, 100_000), (0, 9_000)], ids=["stretched", "coarse"])
+def test_estimates_hold_on_a_grid_that_must_be_refined(spark, limits, outlier, broadcast_rows):
+    limits(broadcast_rows=broadcast_rows)
     places, labels = blobs(12_000, [(0, 0), (9, 0)])
-    places[0] = 5e4, 5e4
+    places[0] = outlier
     labelled = points_at(spark, places, labels).checkpoint()
     a, b, s = brute_force.silhouette(places, labels)
     assert_close(fetch(fw.silhouette_samples_estimate(labelled), "pk_col")[["a", "b"]].T, [a, b], rtol=0.01)
