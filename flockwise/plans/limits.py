@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -40,4 +42,8 @@ TILE_ROWS = Limit("spark.flockwise.tileRows", 32_768)
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost lies in computing, which adaptive execution would merge by size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = spark.sparkContext
+    # Spark's stock number of partitions is meant for a cluster; on one machine it is only overhead.
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flockwise.kernels.batches import in_blocks
+from flockwise.plans.limits import SHUFFLE_PARTITIONS, task_count
 from flockwise.sources.keyed_table import KeyedTable
 
 # A feed may repeat a row after any delay, so its keys are remembered for good: on disk, not on the heap.
@@ -44,10 +45,12 @@ class LiveTable(ABC):
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or restart the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         writer = self._writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+        # A stream copies the session's settings as it starts. Any that the caller chose are respected.
+        defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: task_count(self.spark)}
+        unset = [key for key in defaults if self.spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
+                self.spark.conf.set(key, defaults[key])
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
             for key in unset:
