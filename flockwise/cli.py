@@ -71,8 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    """A session that is already running is used as it is."""
+    return SparkSession.getActiveSession() or get_session()
+
+
 def _source(arguments: argparse.Namespace) -> DataFrame:
-    reader = get_session().read
+    reader = _session().read
     if arguments.format is None:
         return reader.table(arguments.source)
     return reader.load(arguments.source, arguments.format, header=True, inferSchema=True)
@@ -89,7 +94,7 @@ def _score(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](get_session(), arguments.data_dir)
+    result = JOBS[arguments.job](_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

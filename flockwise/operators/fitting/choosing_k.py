@@ -30,6 +30,9 @@ from flockwise.plans.storage import cached
 
 _CENTRE_COLUMNS = "clust_id int, clust_x_val double, clust_y_val double, n bigint"
 _BASELINE_GRID = 48
+# Two good fits of the same data differ by about this share of their error. On a huge table the baselines
+# hardly vary, and without this allowance such a difference would pass for a cluster.
+_FIT_NOISE = 0.005
 
 
 @dataclass(frozen=True)
@@ -100,19 +103,23 @@ def gap_statistic(points: DataFrame, max_k: int = 8, n_baselines: int = 8, seed:
     baselines = {row.k: row for row in _baseline_errors(points, ks, n_baselines, seed).collect()} if ks else {}
     rows = [{"k": k, "sse": fit.sse} for k, fit in fits.items()]
     for row in rows[: len(ks)]:
-        baseline, log_sse = baselines[row["k"]], np.log(row["sse"])
-        std_error = baseline.deviation * np.sqrt(1 + 1 / n_baselines)
-        row.update(log_sse=log_sse, uniform_log_sse=baseline.mean, gap=baseline.mean - log_sse, std_error=std_error)
-    enough = (
-        row
-        for row, following in pairwise(rows)
-        if "gap" in following and row["gap"] >= following["gap"] - following["std_error"]
-    )
-    best = next(enough, rows[-1] if rows else None)
+        baseline = baselines[row["k"]]
+        row["log_sse"] = np.log(row["sse"])
+        row["uniform_log_sse"] = baseline.mean
+        row["gap"] = baseline.mean - row["log_sse"]
+        row["std_error"] = np.hypot(baseline.deviation * np.sqrt(1 + 1 / n_baselines), _FIT_NOISE)
+    best = _smallest_sufficient(rows)
     layout = "k int, sse double, log_sse double, uniform_log_sse double, gap double, std_error double, is_best boolean"
     return small_table(points.sparkSession, ({**row, "is_best": row is best} for row in rows), layout)
 
 
+def _smallest_sufficient(rows: Sequence[dict]) -> dict | None:
+    for row, following in pairwise(rows):
+        if "gap" in following and row["gap"] >= following["gap"] - following["std_error"]:
+            return row
+    return rows[-1] if rows else None
+
+
 def _baseline_errors(points: DataFrame, ks: Sequence[int], n_baselines: int, seed: int) -> DataFrame:
     """Per k, the mean and deviation of the log error over uniform copies of the table."""
     ranges = points.agg(*exprs(*(f"array(min({name}), max({name}) - min({name}))" for name in XY))).first()

@@ -26,6 +26,8 @@ from flockwise.plans.storage import cached, materialize
 log = logging.getLogger(__name__)
 
 _BINS = 4_096
+# Points outside a histogram's range fall in bins -1 and _BINS. Settled points lie further out still.
+_SETTLED_MEMBERS, _SETTLED_OUTLIERS = -2, _BINS + 1
 # Points are set aside if they cannot change within this many steps at the present pace.
 _BAND_STEPS = 3
 
@@ -78,19 +80,21 @@ def _fit(points: DataFrame, centres: np.ndarray, share: Fraction) -> tuple[np.nd
     working = _WorkingSet(points)
     cut = _Cut()
     window = (0.0, farthest)
+    radius = 0.0
     marks = None
     while n:
         cut, bins, is_kept = _trim(working, centres, math.floor(n * share), *window)
-        old_marks = marks
-        marks = _fingerprints(bins, is_kept, len(centres))
+        old_marks, marks = marks, _fingerprints(bins, is_kept, len(centres))
         if np.array_equal(marks, old_marks):
             break
         means = Cloud.of(bins).take(is_kept).merge(bins["_slot"].to_numpy()[is_kept], centres).coords
-        # No distance changes by more than the centres move, so neither does the cut.
-        radius = math.sqrt(min(cut.d2, farthest))
         pace = drift(centres, means)
         centres = means
-        window = (max(radius - pace, 0.0) ** 2, (radius + pace) ** 2)
+
+        # The next histogram starts around this cut. A wrong guess only costs one more zoom.
+        old_radius, radius = radius, math.sqrt(cut.d2 if math.isfinite(cut.d2) else farthest)
+        leeway = min(pace, max(2 * abs(radius - old_radius), pace / 16))
+        window = (max(radius - leeway, 0.0) ** 2, (radius + leeway) ** 2)
         if working.reach is None or not working.reach.covers(centres):
             is_slow = 0 < _BAND_STEPS * pace < radius / 10
             reach = Reach(centres, _BAND_STEPS * pace)
@@ -103,12 +107,15 @@ def _measured(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _settle(points: DataFrame, reach: Reach, radius: float) -> _WorkingSet:
-    """Total up the points that are too far from both a border and the cut to change within ``reach``."""
+    """Total up the points that are too far from both a border and the cut to change within ``reach``.
+
+    No distance changes by more than the centres move, so the cut does not either.
+    """
     log.debug("setting the settled points aside")
     ranked = with_nearest(points, reach.centres, runner_up=True)
     beyond_cut = F.sqrt("_d2") - radius
     is_settled = (F.sqrt("_other_d2") - F.sqrt("_d2") > reach.gap) & (F.abs(beyond_cut) > 2 * reach.gap)
-    totals = _totals(ranked.where(is_settled), F.when(beyond_cut > 0, _BINS + 1).otherwise(-2))
+    totals = _totals(ranked.where(is_settled), F.when(beyond_cut > 0, _SETTLED_OUTLIERS).otherwise(_SETTLED_MEMBERS))
     return _WorkingSet(materialize(ranked.where(~is_settled).select(*points.columns)), (totals,), reach)
 
 

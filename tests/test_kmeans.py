@@ -170,6 +170,12 @@ def test_gap_statistic_finds_the_planted_number_of_groups(spark, places, best_k)
     assert fw.gap_statistic(points_at(spark, places), max_k=5).where("is_best").first().k == best_k
 
 
+def test_gap_statistic_finds_no_clusters_in_a_large_uniform_table(spark):
+    square = fw.generate_points(fw.demo_boxes(spark, scale=20_000).where("box_id = 4"))
+    points = fw.prepare_points(square, "id", "x_val", "y_val", check_key=False)
+    assert fw.gap_statistic(points, max_k=3).where("is_best").first().k == 1
+
+
 def test_consensus_is_unanimous_on_clear_groups_and_divided_on_a_ring(spark):
     places, planted = blobs(600, [(0, 0), (60, 0)])
     clear = fetch(fw.consensus_clusters(points_at(spark, places), 2, n_runs=5), "pk_col")

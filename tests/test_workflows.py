@@ -11,6 +11,7 @@ from flockwise.sources.catalog import fresh_namespace, fresh_table
 from flockwise.sources.versions import list_versions
 from tests.support import brute_force
 from tests.support.frames import blobs, centres_at, frame, labels_of, points_at
+from tests.support.odd_tables import write_tables
 from tests.support.settings import changed_settings
 
 CHANGES = "change_id bigint, pk_col bigint, is_delete boolean, x_val double, y_val double, changed_at timestamp"
@@ -126,6 +127,12 @@ def test_snapshot_diff_of_two_labellings(spark):
     assert fw.snapshot_diff(before, before).isEmpty()
 
 
+def test_command_line_runs_a_job_into_a_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"points": [(1, 0.0, 0.0), (2, None, 1.0)]})
+    cli.main(["run", "random_partition", data_dir, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).select("pk_col").collect() == [(1,)]
+
+
 def test_command_line_clusters_a_csv_file_and_scores_the_result(spark, tmp_path, capsys):
     (tmp_path / "in.csv").write_text("id,a,b\n1,0,0\n2,0,0\n3,9,9\n")
     table, source = fresh_table(spark, "t"), [str(tmp_path / "in.csv"), "--format=csv", "--x=a", "--y=b"]
