@@ -25,7 +25,7 @@ from flockwise.operators.describing import (
 )
 from flockwise.operators.fitting.choosing_k import choose_k_by_silhouette, elbow_curve, gap_statistic
 from flockwise.operators.fitting.hierarchy import cluster_hierarchy
-from flockwise.operators.fitting.kmeans import Fit, cluster_rows, kmeans, random_partition
+from flockwise.operators.fitting.kmeans import Fit, cluster_points, cluster_rows, kmeans, random_partition
 from flockwise.operators.fitting.per_group import choose_k_per_group, kmeans_per_group, kmeans_until_empty
 from flockwise.operators.fitting.quick_fit import fit_features, quick_fit, spread_start_centres
 from flockwise.operators.fitting.restarts import best_of_restarts, consensus_clusters
@@ -113,6 +113,7 @@ __all__ = [
     "cluster_migration",
     "cluster_outliers",
     "cluster_outlines",
+    "cluster_points",
     "cluster_profiles",
     "cluster_report",
     "cluster_rows",

@@ -83,7 +83,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     balance = F.col("c_acctbal") / 100
     order_value = F.col("order_value") / 5000
     points = materialize(fw.prepare_points(customers, "c_custkey", balance, order_value, check_key=False))
-    labelled = fw.kmeans(points, 3, on_empty="refill").labelled
+    labelled = fw.cluster_points(points, 3).labelled
     score = fw.silhouette_score(labelled).select("silhouette")
     return with_constants(labelled, score).withColumnRenamed("pk_col", "c_custkey")
 
@@ -100,7 +100,7 @@ def cluster_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     people = read_table(spark, data_dir, "people")
     measured = fw.prepare_points(people, "person_id", "height_cm", "daily_steps", check_key=False)
     points = fw.standardize(measured.selectExpr("*", "x_val AS height_cm", "y_val AS daily_steps"))
-    labelled = fw.kmeans(points, 3, on_empty="refill").labelled
+    labelled = fw.cluster_points(points, 3).labelled
     means = (F.avg(name).alias(f"centre_{name}") for name in ("height_cm", "daily_steps"))
     with_centres = join_lookup(labelled, labelled.groupBy("clust_id").agg(*means), ["clust_id"], "left")
     return with_centres.selectExpr("pk_col AS person_id", *XY, "clust_id", "centre_height_cm", "centre_daily_steps")

@@ -1,7 +1,8 @@
-"""Sums of Euclidean distances between blocks of points in the plane, without visiting every pair.
+"""Sums of Euclidean distances between blocks of points.
 
-Points are complex numbers. The two main methods take targets and a list of weighted clusters, and return one
-row per cluster with every target's weighted sum of distances to it.
+Points in the plane are complex numbers. :func:`exact_sums` and :func:`rough_sums` take targets and a list of
+weighted clusters, and return one row per cluster with every target's weighted sum of distances to it.
+Neither visits every pair.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ def exact_sums(targets: np.ndarray, clusters: Sequence[Members]) -> np.ndarray:
         middle, half = (low + high) / 2, (high - low) / 2
         lower = block.real < middle.real if half.real >= half.imag else block.imag < middle.imag
         if min(len(rows), len(sources)) <= len(NODES) or not lower.any():
+            # Only the sources right among the targets need the slower formula that cannot cancel.
             inside, (outside, outside_weights) = _split_at(sources, weights, middle, 1.125 * abs(half))
             sums[rows] += direct_sums(block, *inside) + _far_sums(block - middle, outside - middle, outside_weights)
             continue

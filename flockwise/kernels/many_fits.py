@@ -42,12 +42,15 @@ class Groups:
         return self.sizes.cumsum() - self.sizes
 
     def per_point(self, per_group: np.ndarray) -> np.ndarray:
+        """Repeat each group's value for all of its points."""
         return per_group.repeat(self.sizes)
 
     def total(self, per_point: np.ndarray) -> np.ndarray:
+        """Sum the points' values within each group."""
         return np.add.reduceat(per_point, self.starts)
 
     def where(self, keep: np.ndarray) -> Groups:
+        """The groups that ``keep`` marks."""
         rows = self.per_point(keep)
         return Groups(self.x[rows], self.y[rows], self.n[rows], self.sizes[keep])
 
@@ -81,12 +84,13 @@ class GroupFits:
     slots: np.ndarray
 
     @classmethod
-    def blank(cls, n_groups: int, k: int, n_points: int = 0) -> GroupFits:
+    def blank(cls, n_groups: int, k: int, n_points: int) -> GroupFits:
         counts = np.zeros(n_groups, dtype=np.int32)
         flags = np.zeros(n_groups, dtype=bool)
         return cls(np.zeros((n_groups, k, 2)), *np.zeros((2, n_groups, k)), counts, flags, np.zeros(n_points, np.int32))
 
     def enter(self, group: int, run: Run) -> None:
+        """Take over the result of a group that was fitted on its own."""
         outcome = run.outcome
         self.centres[group] = outcome.coords
         self.n[group] = outcome.n

@@ -62,9 +62,11 @@ class Margins:
         return float(self.rows_below[-1])
 
     def contested(self, gap: float) -> float:
+        """About how many rows ``gap`` would leave contested."""
         return float(np.interp(gap, self.gaps, self.rows_below))
 
     def widest_gap(self, n_contested: float) -> float:
+        """The widest gap that would leave no more than about ``n_contested`` rows contested."""
         return float(np.interp(n_contested, self.rows_below, self.gaps))
 
 

@@ -19,8 +19,10 @@ from flockwise.operators.centres import Centres, centre_columns, centroids, requ
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import for_each_run
 from flockwise.operators.points import Field, column_of, usable
+from flockwise.operators.summary import summary_cloud
 from flockwise.plans.bounded import small_table
 from flockwise.plans.joins import join_lookup
+from flockwise.plans.limits import LARGE_TABLE_ROWS
 from flockwise.plans.storage import cached
 
 # Above this k it pays to check first whether the points even have that many locations.
@@ -157,8 +159,6 @@ def kmeans(
     if k is not None or init is None:
         require_k(k)
     if init is None:
-        if on_empty == "refill" and k > _UNCHECKED_K:
-            k = max(min(k, points.select(*features).distinct().count()), 1)
         points = random_partition(points, k, seed)
     elif not isinstance(init, DataFrame | Centres):
         points = points.withColumn("clust_id", column_of(init))
@@ -178,6 +178,23 @@ def kmeans(
     return Fit(points, run, None if on_empty == "refill" else start.ids, features)
 
 
+def cluster_points(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Fit:
+    """The standard fit: from random labels to a standstill, with ``min(k, distinct locations)`` clusters.
+
+    On a large table the centres make their long first moves on a summary, which saves most of the scans.
+    Use :func:`kmeans` where every single step matters.
+    """
+    require_k(k)
+    if k > _UNCHECKED_K:
+        k = max(min(k, points.select(*XY).distinct().count()), 1)
+    rules = Rules(on_empty="refill")
+    with cached(random_partition(points, k, seed), *XY, "clust_id") as rows:
+        start = Centres.of(centroids(rows)).coords
+        if rows.count() > LARGE_TABLE_ROWS.of(points.sparkSession):
+            start = Run(padded(start, k), rules).finish(summary_cloud(rows)).centres
+        return Fit(points, _run_from(rows, start, rules, XY, k))
+
+
 def cluster_rows(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``clust_id`` to a table that has no key, keeping every row; it is null without finite coordinates.
 

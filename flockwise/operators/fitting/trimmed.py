@@ -19,7 +19,7 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.operators.centres import Centres
 from flockwise.operators.fitting.condense import Reach, drift
 from flockwise.operators.nearest import for_each_run, with_nearest
-from flockwise.plans.limits import CONTESTED_ROWS
+from flockwise.plans.limits import LARGE_TABLE_ROWS
 from flockwise.plans.ordering import with_offset
 from flockwise.plans.storage import cached, materialize
 
@@ -76,7 +76,7 @@ def _fit(points: DataFrame, centres: np.ndarray, share: Fraction) -> tuple[np.nd
     n, farthest = _measured(points, centres).agg(*exprs("count(*)", "max(_d2)")).first()
     if n and math.isinf(farthest):
         raise ValueError("some coordinates are too large to square")
-    is_large = n > 20 * CONTESTED_ROWS.of(points.sparkSession)
+    is_large = n > LARGE_TABLE_ROWS.of(points.sparkSession)
     working = _WorkingSet(points)
     cut = _Cut()
     window = (0.0, farthest)

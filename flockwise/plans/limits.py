@@ -33,6 +33,9 @@ GROUP_ROWS = Limit("spark.flockwise.groupRows", 65_536)
 # Borderline points that a k-means pass may hand back so that further steps need no pass.
 CONTESTED_ROWS = Limit("spark.flockwise.contestedRows", 50_000)
 
+# Rows above which scans cost more than jobs, so that a fit runs some extra jobs to save scans.
+LARGE_TABLE_ROWS = Limit("spark.flockwise.largeTableRows", 1_000_000)
+
 # Centres of large groups that are fitted together, sharing each scan.
 WAVE_CENTRES = Limit("spark.flockwise.waveCentres", 4_096)
 

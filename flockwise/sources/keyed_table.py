@@ -35,6 +35,7 @@ class KeyedTable:
         return max((version.number for version in self._current()), default=None)
 
     def has_version(self, version: int) -> bool:
+        """Whether the write with this number has already happened."""
         latest = self.latest_version()
         return latest is not None and latest >= version
 

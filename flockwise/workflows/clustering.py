@@ -9,7 +9,7 @@ from flockwise.functions.geometry import XY
 from flockwise.kernels.lloyd import CONVERGED, Rules, Run
 from flockwise.operators.centres import Centres, require_k
 from flockwise.operators.fitting.iterate import run_to_end
-from flockwise.operators.fitting.kmeans import Fit, kmeans
+from flockwise.operators.fitting.kmeans import Fit, cluster_points
 from flockwise.operators.nearest import for_each_run
 from flockwise.operators.points import Field, Source, as_labelled, prepare_points, table_of
 from flockwise.operators.scoring.silhouette import silhouette_score
@@ -37,7 +37,7 @@ def cluster_table(source: Source, pk: Field, x: Field, y: Field, k: int, table:
     if is_taken(rows.sparkSession, table):
         return False
     require_k(k)
-    fit = kmeans(prepare_points(rows, pk, x, y), k, seed, on_empty="refill")
+    fit = cluster_points(prepare_points(rows, pk, x, y), k, seed)
     return save_clusters(fit.labelled, table)
 
 

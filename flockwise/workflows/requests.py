@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
 from flockwise.functions.draws import DEFAULT_SEED
-from flockwise.operators.fitting.kmeans import kmeans
+from flockwise.operators.fitting.kmeans import cluster_points
 from flockwise.operators.points import BadKeyError, column_of, prepare_points, require_key
 from flockwise.plans.bounded import small_table
 from flockwise.sources.catalog import is_taken, save_table, table_in
@@ -53,7 +53,7 @@ def run_cluster_requests(
             return {"status": INVALID}
         if not source.is_key(columns[0]):
             return {"status": BAD_KEY}
-        fit = kmeans(prepare_points(source.rows, *columns, check_key=False), request.k, seed, on_empty="refill")
+        fit = cluster_points(prepare_points(source.rows, *columns, check_key=False), request.k, seed)
         save_table(fit.labelled, table_in(namespace, name))
         return {"status": DONE, "n_points": fit.n_points, "n_clusters": len(fit.model)}
 

@@ -24,6 +24,8 @@ from tests.support.checks import CENTRE_XY, XY, xy
 from tests.support.odd_tables import centre_sets, job_requests, odd_tables, write_tables
 from tests.support.settings import lowered_limits
 
+TINY_LIMITS = {"broadcast_rows": 48, "group_rows": 64, "tile_rows": 16, "large_table_rows": 48}
+
 
 class Tables:
     """A folder of tables, read with pandas for expected values and with Spark for the job under test."""
@@ -81,7 +83,7 @@ def folder(data_set, spark, tmp_path_factory) -> str:
 def tables(request, data_set, folder, spark) -> Tables:
     """Run the jobs that the selected tests name. They run side by side, which also shows that they share no state."""
     names = {name for item in request.session.items for name in re.findall(r"\w+", item.name.removeprefix("test_"))}
-    limits = {"broadcast_rows": 48, "group_rows": 64, "tile_rows": 16} if data_set == "odd" else {}
+    limits = TINY_LIMITS if data_set == "odd" else {}
     with lowered_limits(spark, **limits), ThreadPoolExecutor(5) as pool:
         results = {job: pool.submit(_run, job, spark, folder) for name, job in JOBS.items() if name in names}
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty(), "a job left a cache behind"

@@ -91,6 +91,16 @@ def test_steps_on_cached_and_fetched_bands_equal_plain_steps(spark, limits, capl
         assert_rows(fetch(fit.trace, "step_no"), [(no, *step) for no, step in enumerate(expected.trace, 1)])
 
 
+def test_a_large_table_reaches_a_standstill_in_fewer_steps(spark, limits):
+    places = np.random.default_rng(2).uniform(0, (110, 40), (20_000, 2))
+    points = points_at(spark, places).checkpoint()
+    plain = fw.cluster_points(points, 3)
+    limits(large_table_rows=1_000)
+    fit = fw.cluster_points(points, 3)
+    assert_standstill(places, labels_of(fit.labelled), 3)
+    assert fit.steps < plain.steps / 2
+
+
 def test_a_fit_does_not_depend_on_order_or_partitioning(spark):
     points = points_at(spark, blobs(3_000, [(0, 0), (20, 0), (10, 15)])[0]).checkpoint()
     one, other = (fw.kmeans(rows, 3) for rows in (points.coalesce(1), points.repartition(7, "y_val")))
@@ -143,7 +153,7 @@ def test_quick_fit_sees_the_groups_behind_an_extreme_outlier(spark):
 
 
 def test_trimming_gives_the_same_result_once_settled_points_are_set_aside(spark, limits, caplog):
-    limits(contested_rows=10)
+    limits(large_table_rows=10)
     caplog.set_level(logging.DEBUG, "flockwise")
     places = blobs(3_000, [(0, 0), (9, 0), (4, 8)])[0]
     result = fetch(fw.kmeans_trimmed(points_at(spark, places).checkpoint(), centres_at(spark, places[:3])), "pk_col")
