@@ -16,7 +16,7 @@ from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres, centroids
 from flockwise.operators.points import usable
 from flockwise.operators.versions import CentreHistory
-from flockwise.plans.storage import cached
+from flockwise.plans.storage import materialize
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.streaming.base import LiveTable, drop_copies, upsert_updates
 from flockwise.workflows.maintenance import latest_changes
@@ -65,18 +65,21 @@ class DriftAlerts(LiveTable):
 
     def _add(self, history: CentreHistory, batch: DataFrame, batch_no: int) -> None:
         """The join runs per micro-batch, where the busiest sites can be counted and salted."""
-        with cached(batch) as sightings:
-            days = (
-                history.assign(sightings, "seen_at")
-                .groupBy(*exprs("site_id", f"{utc_day('seen_at')} AS seen_day"))
-                .agg(*exprs("count(dist) AS n", "sum(dist) AS total_dist"))
-                .where("n > 0")
-            )
-            if self._days.latest_version() is not None:
-                first_day = sightings.selectExpr(utc_day("min(seen_at)")).first()[0]
-                sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n", "total_dist"))
-                days = self._days.with_stored(days, F.col("seen_day") >= first_day).selectExpr(*self._days.keys, *sums)
-            upsert_updates(days, self._days, batch_no)
+        # The batch is read several times, but the stateful step behind it must run once, even on a replay.
+        sightings = materialize(batch)
+        if self._days.has_version(batch_no):
+            return
+        days = (
+            history.assign(sightings, "seen_at")
+            .groupBy(*exprs("site_id", f"{utc_day('seen_at')} AS seen_day"))
+            .agg(*exprs("count(dist) AS n", "sum(dist) AS total_dist"))
+            .where("n > 0")
+        )
+        if self._days.latest_version() is not None:
+            first_day = sightings.selectExpr(utc_day("min(seen_at)")).first()[0]
+            sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n", "total_dist"))
+            days = self._days.with_stored(days, F.col("seen_day") >= first_day).selectExpr(*self._days.keys, *sums)
+        self._days.upsert(days, batch_no)
 
 
 class RunningCentroids(LiveTable):
