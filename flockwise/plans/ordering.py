@@ -17,15 +17,29 @@ def with_offset(rows: DataFrame, order: Sequence[str], count: str = "1") -> Data
     """Add ``offset``: the sum of ``count`` over all earlier rows. ``order`` must tell all rows apart.
 
     The table is cut into ranges. Their totals, one number per partition, give each range its start,
-    and a window inside each range does the rest.
+    and each range then counts on by itself.
     """
+    ranges = rows.repartitionByRange(*order)
+    if count == "1":
+        # The lower 33 bits of the id number the rows of a partition, which saves the window and its shuffle.
+        ranges = ranges.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
+        inside = f"_row % {2**33}"
+    else:
+        window = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+        inside = f"sum({count}) OVER ({window}) - {count}"
     # Range bounds come from a sample, so the cut is fixed before it is read twice.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     totals = dict(ranges.groupBy("_range").agg(F.expr(f"sum({count})")).collect())
     starts = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
     start = f"array({', '.join(f'{value}L' for value in starts)})[_range]"
-    inside = f"sum({count}) OVER (PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
-    return ranges.selectExpr("*", f"{start} + {inside} - {count} AS offset").drop("_range")
+    return ranges.selectExpr("*", f"{start} + {inside} AS offset").drop("_range", "_row")
+
+
+def with_rank(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0, without bringing a group into one task. ``group`` is never null."""
+    ranked = with_offset(rows, [group, *order])
+    firsts = ranked.groupBy(group).agg(F.min("offset").alias("_first"))
+    return join_lookup(ranked, firsts, [group]).withColumn(name, F.expr("offset - _first")).drop("offset", "_first")
 
 
 def exact_median(rows: DataFrame, group: str, value: str, count: str = "1") -> DataFrame:

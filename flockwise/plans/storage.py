@@ -1,50 +1,95 @@
-"""Where intermediate results live: in the cache for the length of a loop, or in the shared folder."""
+"""Where data lives: in the cache for a loop, in the shared folder for a job, or in the warehouse for good."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How to remove each checkpoint that this process has written. Nothing else can be released.
+_REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_MADE_IN_BLOCK: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives each of them.
+    """The folder for working data, which every executor can reach and which outlives each of them.
 
-    It is the one named by ``spark.checkpoint.dir``. Without that setting a cluster falls back on its
-    warehouse, and only a session on a single machine gets a temporary folder.
+    It is the one named by ``spark.checkpoint.dir``, or one in the warehouse if that is not set.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/flockwise-work"
-        folder = tempfile.mkdtemp(prefix="flockwise-") if context.master.startswith("local") else in_warehouse
+    folder = folder or f"{_warehouse(spark)}/flockwise-work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
+    """An unused path for working data, inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for a result. It lies in the warehouse, out of reach of whatever clears working data."""
+    return f"{_warehouse(spark)}/flockwise-results/{purpose}-{uuid.uuid4().hex}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``, and the path as that file system takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later reads agree and survive lost executors."""
+    """Compute ``rows`` once into the shared folder, so that later reads agree and survive lost executors.
+
+    The files go when they are passed to :func:`release`, and at the latest when the application ends.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return _tracked(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
     """Like :func:`materialize`, but a filter on ``column`` then reads only its own part."""
     folder = fresh_folder(rows.sparkSession, "parts")
     rows.write.partitionBy(column).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _tracked(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if remove := _REMOVERS.pop(table, None):
+            remove()
+
+
+@contextmanager
+def working_data() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that is materialized inside the block when it ends.
+
+    The block is given a function that exempts one such table, for a result that must outlive it.
+    """
+    made, outer = [], _MADE_IN_BLOCK.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        outer.append(table)
+        return table
+
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield keep
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        release(*made)
 
 
 @contextmanager
@@ -62,3 +107,15 @@ def cached(rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
         yield wanted
     finally:
         wanted.unpersist()
+
+
+def _tracked(table: DataFrame, own_folder: str) -> DataFrame:
+    files, folder = hadoop_path(table.sparkSession, own_folder)
+    files.deleteOnExit(folder)
+    _REMOVERS[table] = lambda: files.delete(folder, True) and files.cancelDeleteOnExit(folder)
+    _MADE_IN_BLOCK.get([]).append(table)
+    return table
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
