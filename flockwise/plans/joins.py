@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS, GROUP_ROWS, task_count
 from flockwise.plans.storage import materialize
 
 # Only the most frequent keys are salted. Any other holds less than this part of the rows and joins as usual.
 _SALTED_KEYS = 100_000
+# A fetched table becomes part of the plan, which should stay small.
+_FEW_ROWS = 10_000
 
 
 class Lookup:
@@ -40,6 +43,18 @@ def join_lookup(
     return Lookup(lookup, on, size).attach_to(rows, how)
 
 
+def join_few(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, for a lookup that nearly always has few rows, such as one per cluster.
+
+    Those are fetched once and never stored. A lookup that turns out larger is computed a second time.
+    """
+    spark = rows.sparkSession
+    held = collect_if_small(lookup, min(_FEW_ROWS, BROADCAST_ROWS.of(spark)))
+    if held is None:
+        return join_lookup(rows, lookup, on, how)
+    return rows.join(F.broadcast(spark.createDataFrame(held, lookup.schema)), list(on), how)
+
+
 def with_constants(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the single row of ``totals`` on every row, as literals and so without a join."""
     (values,) = totals.collect()
@@ -69,6 +84,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
         return side.select("*", key).join(hot, "_key", "left").selectExpr("*", salt).drop("_key", "_parts")
 
     # The salt depends on a row's content and partition but not on row order, so a rerun task deals alike.
-    dealt = salted(rows, "pmod(hash(*, spark_partition_id()), coalesce(_parts, 1)) AS _salt")
+    content = "string(struct(*))" if any("map<" in kind or "variant" in kind for _, kind in rows.dtypes) else "*"
+    dealt = salted(rows, f"pmod(hash({content}, spark_partition_id()), coalesce(_parts, 1)) AS _salt")
     copied = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _salt")
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
