@@ -54,8 +54,10 @@ class Network(NamedTuple):
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The logit of each window, and what :meth:`gradients` needs of the way there."""
         embedded = self.embedding[_padded(windows)]
-        patches = sliding_window_view(embedded, _KERNEL_CHARS, axis=1).swapaxes(2, 3).reshape(-1, len(self.kernel))
-        active = np.maximum(patches @ self.kernel + self.kernel_bias, 0).reshape(*windows.shape, _FILTERS)
+        # One small product per window keeps the linear algebra library from starting threads on busy cores.
+        patches = sliding_window_view(embedded, _KERNEL_CHARS, axis=1).swapaxes(2, 3).reshape(*windows.shape, len(self.kernel))
+        patches = np.ascontiguousarray(patches)
+        active = np.maximum(patches @ self.kernel + self.kernel_bias, 0)
         # The surroundings count by their strongest cue, and the value by its mean texture.
         in_value = (windows[:, _VALUE, None] > 0).astype(np.float32)
         in_value /= np.maximum(in_value.sum(axis=1, keepdims=True), 1)
@@ -72,15 +74,15 @@ class Network(NamedTuple):
         for region, places in ((0, _BEFORE), (2, _AFTER)):
             strongest = places[active[:, places].argmax(axis=1, keepdims=True)]
             np.put_along_axis(to_active, strongest, to_pooled[:, region : region + 1], axis=1)
-        to_sums = (to_active * (active > 0)).reshape(-1, _FILTERS)
+        to_sums = to_active * (active > 0)
         to_patches = (to_sums @ self.kernel.T).reshape(*windows.shape, _KERNEL_CHARS, _EMBEDDING)
         codes = _padded(windows)
         to_embedded = np.zeros((*codes.shape, _EMBEDDING), active.dtype)
         for shift in range(_KERNEL_CHARS):
             to_embedded[:, shift : shift + _WINDOW_CHARS] += to_patches[:, :, shift]
         by_code = [np.bincount(codes.ravel(), column, 128) for column in to_embedded.reshape(-1, _EMBEDDING).T]
-        output = (errors * pooled).sum(axis=0)
-        return Network(np.transpose(by_code), patches.T @ to_sums, to_sums.sum(axis=0), output, errors.sum(axis=(0, 1)))
+        kernel, output = (patches.mT @ to_sums).sum(axis=0), (errors * pooled).sum(axis=0)
+        return Network(np.transpose(by_code), kernel, to_sums.sum(axis=(0, 1)), output, errors.sum(axis=(0, 1)))
 
 
 @dataclass(frozen=True)

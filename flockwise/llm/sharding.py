@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from flockwise.functions.numeric import exprs, literal
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import join_few, join_lookup
 from flockwise.plans.ordering import with_offset, with_rank
 from flockwise.plans.storage import materialize, release, working_data
 
@@ -78,7 +78,7 @@ def _split(nodes: DataFrame, axes: Sequence[str], shares: Sequence[str], shard_b
     along = {f"along_{axis}": F.expr(f"if(widest = {no + 1}, {axis}, NULL)") for no, axis in enumerate(axes)}
     with working_data() as keep:
         widest = nodes.groupBy("shard").agg(*exprs(f"array_position({spans}, array_max({spans})) AS widest"))
-        lined_up = join_lookup(nodes, widest, ["shard"]).withColumns(along)
+        lined_up = join_few(nodes, widest, ["shard"]).withColumns(along)
         # Bytes are counted from the start of the table, so the error of one split is not handed on to the next.
         counted = with_offset(lined_up, ["shard", *along, "tie", "no"], "size")
         middle = F.expr("int((shard + beyond + 1) DIV 2)")
