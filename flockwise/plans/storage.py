@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LEAST_TASK_BYTES = 4 << 20
 
 # How to remove each checkpoint that this process has written. Nothing else can be released.
 _REMOVERS: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
@@ -52,9 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The files go when they are passed to :func:`release`, and at the latest when the application ends.
     """
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared_folder(spark)
     stored = rows.checkpoint()
-    return _tracked(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    # Small files are read several to a task, as those of any table are.
+    files, path = hadoop_path(spark, folder)
+    written = files.getContentSummary(path)
+    n_tasks = max(spark.sparkContext.defaultParallelism, written.getLength() // _LEAST_TASK_BYTES)
+    return _tracked(stored.coalesce(n_tasks) if written.getFileCount() > 2 * n_tasks else stored, folder)
 
 
 def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
