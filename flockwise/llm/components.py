@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.numeric import exprs
-from flockwise.kernels.batches import whole_groups
-from flockwise.llm.kernels.minhash import spanning_forest
-from flockwise.plans.limits import task_count
+from flockwise.kernels.batches import in_blocks, whole_groups
+from flockwise.llm.kernels.forest import PairTest, spanning_forest, unite
+from flockwise.plans.limits import GROUP_ROWS, task_count
 from flockwise.plans.storage import materialize, release
 
-PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(doc_id, component_id)`` for every document that ``links`` ``(doc_id, other_id)`` ties to a smaller id.
 
     In each pass every node hooks onto its smallest neighbour and jumps to that one's, so chains halve. The
-    number of edges never grows, and a hub meets only partial aggregates and joins that Spark can split.
+    number of edges never grows, and a hub meets only partial aggregates and joins that Spark can split. Links that
+    are counted to be no more than a task may hold of one group skip the passes, with the same result.
     """
     ordered = links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS parent")
     edges = materialize(ordered.where("node != parent").distinct())
+    if (n_edges := edges.count()) <= GROUP_ROWS.of(links.sparkSession):
+        united = edges.coalesce(1).mapInArrow(partial(_unite_all, n_edges), "doc_id bigint, component_id bigint")
+        return materialize(united)
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("low")))
         moved = materialize(
@@ -45,6 +48,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = moved
 
 
+def _unite_all(n_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in in_blocks(batches, n_edges + 1):
+        ids, ends = np.unique([edges["node"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
+        smallest = ids[unite(np.arange(len(ids)), *ends.reshape(2, -1))]
+        yield pa.record_batch({"doc_id": ids[ids != smallest], "component_id": smallest[ids != smallest]})
+
+
 @dataclass(frozen=True)
 class GroupLinker:
     """Finds which members of a group are connected, without a row for any pair.
@@ -74,19 +84,19 @@ class GroupLinker:
         if groups.where("n_parts > 1").isEmpty():
             return links
         known = connected_components(links)
-        crowded = placed.where("n_parts > 1").join(known, "doc_id", "left")
-        crowded = crowded.selectExpr("group", "doc_id", "weight", "coalesce(component_id, doc_id) AS component_id")
-        return known.toDF("doc_id", "other_id").union(self._forests(self._remaining_tiles(materialize(crowded))))
-
-    def _remaining_tiles(self, crowded: DataFrame) -> DataFrame:
-        """Tiles in which every member outside its group's main component meets all others of the group.
-
-        Documents that merely share a passage crowd groups too. They are ruled out first, in linear time.
-        """
-        undecided = materialize(crowded.join(self._layouts(crowded), "group", "left_semi"))
-        if not undecided.isEmpty():
-            loners = materialize(self.loners(undecided.select("doc_id").distinct()))
-            undecided = materialize(undecided.join(loners, "doc_id", "left_anti"))
+        links = known.toDF("doc_id", "other_id")
+        columns = "group", "doc_id", "weight", "coalesce(component_id, doc_id) AS component_id"
+        crowded = materialize(placed.where("n_parts > 1").join(known, "doc_id", "left").selectExpr(*columns))
+        if (divided := self._layouts(crowded)).isEmpty():
+            return links
+        # Documents that merely share a passage crowd groups too. They are ruled out first, in linear time.
+        undecided = materialize(crowded.join(divided, "group", "left_semi"))
+        loners = self.loners(undecided.select("doc_id").distinct())
+        undecided = materialize(undecided.join(loners, "doc_id", "left_anti"))
+        return links.union(self._forests(self._remaining_tiles(undecided)))
+
+    def _remaining_tiles(self, undecided: DataFrame) -> DataFrame:
+        """Tiles in which every member outside its group's main component meets all others of the group."""
         part = "if(component_id = main, n_loose + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_loose))"
         return (
             undecided.join(self._layouts(undecided), "group")

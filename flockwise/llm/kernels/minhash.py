@@ -7,7 +7,6 @@ sketches", WWW 2014.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -119,25 +118,3 @@ def set_fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def differing_bits(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The population count of the XOR of pairs of sketches, which are the columns of ``sketches``."""
     return sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int32) for word in sketches)
-
-
-def spanning_forest(
-    sizes: np.ndarray, roots: np.ndarray, are_linked: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """For rows in groups of ``sizes``, the first row that each reaches by links inside its group.
-
-    ``roots`` says what is known to be connected already. Rows that are connected are not tested again.
-    """
-    roots, rows, ends = roots.copy(), np.arange(len(roots)), np.repeat(sizes.cumsum(), sizes)
-    for gap in range(1, sizes.max()):
-        rows = rows[rows + gap < ends[rows]]
-        left = rows[roots[rows] != roots[rows + gap]]
-        if len(left):
-            left = left[are_linked(left, left + gap)]
-        while len(left):
-            first, second = roots[left], roots[left + gap]
-            np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-            while not np.array_equal(higher := roots[roots], roots):
-                roots = higher
-            left = left[roots[left] != roots[left + gap]]
-    return roots

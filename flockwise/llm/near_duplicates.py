@@ -47,12 +47,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), *, part
 
         buckets = distinct.selectExpr("explode(bands) AS group", "doc_id", "1 AS weight")
         by_sketch = GroupLinker(distinct.select("doc_id", "sketch"), partial(_sketch_test, minhash), loners, part_rows)
-        candidates = _with_roots(connected_components(by_sketch.links(buckets)))
-
-        facts = distinct.join(candidates, "doc_id").groupBy("doc_id", "component_id").agg(F.sum("n_shingles").alias("n"))
-        members = facts.selectExpr("component_id AS group", "doc_id", f"1 + n DIV {_SHINGLES_PER_ROW} AS weight")
+        candidates = _candidate_groups(connected_components(by_sketch.links(buckets)), distinct)
         by_sets = GroupLinker(materialize(_texts_of(texts, candidates)), partial(_set_test, minhash), loners, part_rows)
-        components = connected_components(by_sets.links(materialize(members)).union(copies))
+        components = connected_components(by_sets.links(candidates).union(copies))
 
         grouped = signatures.join(components, "doc_id", "left")
         columns = "coalesce(component_id, doc_id) AS component_id", "component_id IS NULL AS kept"
@@ -94,9 +91,11 @@ def _merge_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.join(firsts, ["high", "low"]).select("doc_id", "other_id"), distinct.drop("high", "low", "n")
 
 
-def _with_roots(components: DataFrame) -> DataFrame:
-    roots = components.selectExpr("component_id AS doc_id", "component_id").distinct()
-    return materialize(components.union(roots))
+def _candidate_groups(components: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``(group, doc_id, weight)`` for all documents that the sketches connect, the first of each included."""
+    members = components.selectExpr("component_id AS group", "explode(array(doc_id, component_id)) AS doc_id")
+    weight = F.expr(f"1 + sum(n_shingles) DIV {_SHINGLES_PER_ROW} AS weight")
+    return materialize(members.distinct().join(signatures, "doc_id").groupBy("group", "doc_id").agg(weight))
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
