@@ -91,4 +91,5 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "lang", "source", f"length({content}) + 16L AS size", f"crc32({content}) AS text_crc32"
     )
     placed = llm.assign_shards(metadata, "size", ["lang", "source", F.log2("size")], n_shards=40)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

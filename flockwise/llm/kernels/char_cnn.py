@@ -55,13 +55,14 @@ class Network(NamedTuple):
         """The logit of each window, and what :meth:`gradients` needs of the way there."""
         embedded = self.embedding[_padded(windows)]
         # One small product per window keeps the linear algebra library from starting threads on busy cores.
-        patches = sliding_window_view(embedded, _KERNEL_CHARS, axis=1).swapaxes(2, 3).reshape(*windows.shape, len(self.kernel))
-        patches = np.ascontiguousarray(patches)
+        patches = sliding_window_view(embedded, _KERNEL_CHARS, axis=1).swapaxes(2, 3)
+        patches = np.ascontiguousarray(patches).reshape(*windows.shape, len(self.kernel))
         active = np.maximum(patches @ self.kernel + self.kernel_bias, 0)
         # The surroundings count by their strongest cue, and the value by its mean texture.
         in_value = (windows[:, _VALUE, None] > 0).astype(np.float32)
         in_value /= np.maximum(in_value.sum(axis=1, keepdims=True), 1)
-        regions = active[:, _BEFORE].max(axis=1), (active[:, _VALUE] * in_value).sum(axis=1), active[:, _AFTER].max(axis=1)
+        texture = (active[:, _VALUE] * in_value).sum(axis=1)
+        regions = active[:, _BEFORE].max(axis=1), texture, active[:, _AFTER].max(axis=1)
         pooled = np.stack(regions, axis=1)
         return (pooled * self.output).sum(axis=(1, 2)) + self.output_bias, patches, active, in_value, pooled
 
@@ -110,7 +111,8 @@ def windows_of(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of windows that cover every value whole, and the number of windows of each finding."""
     rows, counts = [], []
     for _, before, value, after in findings:
-        before, after = before[-CONTEXT_CHARS:].rjust(CONTEXT_CHARS, "\0"), after[:_AFTER_CHARS].ljust(_AFTER_CHARS, "\0")
+        before = before[-CONTEXT_CHARS:].rjust(CONTEXT_CHARS, "\0")
+        after = after[:_AFTER_CHARS].ljust(_AFTER_CHARS, "\0")
         last = max(len(value) - _VALUE_CHARS, 0)
         starts = [*range(0, last, _VALUE_CHARS), last]
         rows += [before + value[start : start + _VALUE_CHARS].ljust(_VALUE_CHARS, "\0") + after for start in starts]

@@ -160,8 +160,9 @@ class _MergeOrder:
         while len(open_pairs):
             one, other = (left[open_pairs], left_step), (right[open_pairs], right_step)
             before, after = self._lasts[one], self._firsts[other]
-            joined = lattice.find(lattice.hashes[before] * lattice.powers[lattice.lengths[after]] + lattice.hashes[after])
-            across = np.where((before == lattice.no_piece) | (after == lattice.no_piece), -np.inf, lattice.scores[joined])
+            joined = lattice.hashes[before] * lattice.powers[lattice.lengths[after]] + lattice.hashes[after]
+            is_unknown = (before == lattice.no_piece) | (after == lattice.no_piece)
+            across = np.where(is_unknown, -np.inf, lattice.scores[lattice.find(joined)])
             # Of merges with equal scores the leftmost is made first.
             next_left, next_right = self._steps[one], self._steps[other]
             crosses = (across > next_left) & (across >= next_right)

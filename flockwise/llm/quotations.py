@@ -51,7 +51,8 @@ def link_quotations(messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|
         tree = with_rank(materialize(tree), "root", ["depth", "node"], "position")
 
         ids = numbers.select("node", "message_id")
-        tree = tree.join(ids.toDF("root", "conversation_id"), "root").join(ids.toDF("parent", "parent_id"), "parent", "left")
+        tree = tree.join(ids.toDF("root", "conversation_id"), "root")
+        tree = tree.join(ids.toDF("parent", "parent_id"), "parent", "left")
         columns = *given, "conversation_id", "parent_id", "depth", "position", "quote_depth", "text"
         placed = keep(materialize(parsed.join(tree, "row").select(*columns)))
     return placed.withColumn("chat_turn", F.format_string(turn_format, F.expr("coalesce(role, 'unknown')"), "text"))
@@ -79,7 +80,7 @@ def _roots(parents: DataFrame) -> DataFrame:
     reached = parents.selectExpr("node", "parent AS root", "1L AS depth")
     while True:
         above = reached.selectExpr("node AS root", "root AS higher", "depth AS further")
-        columns = "coalesce(higher, root) AS root", "depth + coalesce(further, 0) AS depth", "isnotnull(higher) AS moved"
+        columns = "coalesce(higher, root) AS root", "depth + coalesce(further, 0) AS depth", "further > 0 AS moved"
         jumped = materialize(reached.join(above, "root", "left").selectExpr("node", *columns))
         release(reached)
         if jumped.where("moved").isEmpty():

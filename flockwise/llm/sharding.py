@@ -40,7 +40,8 @@ def assign_shards(
     row = F.struct(*(rows[f"`{name.replace('`', '``')}`"] for name in rows.drop("shard", "slot").columns))
     packed = rows.select(row, F.greatest(size, F.lit(0)).cast("bigint"), *dimensions).toDF("row", "size", *axes)
     with working_data() as keep:
-        nodes = materialize(packed.selectExpr("*", "xxhash64(string(row)) AS tie", "monotonically_increasing_id() AS no"))
+        ties = "xxhash64(string(row)) AS tie", "monotonically_increasing_id() AS no"
+        nodes = materialize(packed.selectExpr("*", *ties))
         widths = [_width(axis, isinstance(nodes.schema[axis].dataType, (NumericType, TimestampType))) for axis in axes]
         total, *full_widths = nodes.selectExpr("coalesce(sum(size), 0)", *widths).first()
         n_shards = n_shards or max(-(-total // target_bytes), 1)

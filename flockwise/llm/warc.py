@@ -166,7 +166,8 @@ def _contents(record: bytes) -> dict:
         return ids | {"payload_bytes": size, "payload_digest": stated}
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     matches = None if stated is None else stated == digest
-    return ids | {"payload_bytes": len(payload), "payload_digest": digest, "digest_matches": matches, "payload": payload}
+    facts = {"payload_bytes": len(payload), "payload_digest": digest, "digest_matches": matches}
+    return ids | facts | {"payload": payload}
 
 
 def _number(text: str | None) -> int | None:

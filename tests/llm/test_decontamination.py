@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -52,10 +52,12 @@ def test_overlaps_equal_those_of_trying_every_alignment(spark):
         leak = edited(rng.choice(items), *rng.sample(range(30), rng.randint(0, 7)))
         leak = rng.choice([leak, leak.upper(), leak.replace(" ", "” — “"), leak.replace(" ", ",\n")])
         texts.append(f"{prose(rng.choice([0, 2, 9]), f'a{number}')} {leak} {prose(rng.choice([0, 9]), f'b{number}')}")
-    pairs = ((no, item_no, brute_force.overlap(text, item)) for no, text in enumerate(texts) for item_no, item in enumerate(items))
+    both = product(enumerate(texts), enumerate(items))
+    pairs = ((no, item_no, brute_force.overlap(text, item)) for (no, text), (item_no, item) in both)
     expected = [(no, item_no, *overlap) for no, item_no, overlap in pairs if overlap]
     assert 40 < len(expected) < 120
-    assert listed(llm.benchmark_overlaps(documents(spark, texts), frame(spark, enumerate(items), ITEMS)), "*") == expected
+    overlaps = llm.benchmark_overlaps(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert listed(overlaps, "*") == expected
 
 
 def test_a_passage_is_not_found_across_two_documents(spark):

@@ -23,7 +23,8 @@ def groups_of(result) -> dict[int, tuple[int, int]]:
 
 
 def test_sample_documents_are_grouped_as_by_all_pairs(spark):
-    assert groups_of(jobs.near_duplicates(spark, sample_folder())) == brute_force.near_duplicate_groups(sample_texts(), 4)
+    expected = brute_force.near_duplicate_groups(sample_texts(), 4)
+    assert groups_of(jobs.near_duplicates(spark, sample_folder())) == expected
 
 
 def test_threshold_is_exact_and_links_chain(spark):

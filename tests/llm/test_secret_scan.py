@@ -14,7 +14,16 @@ from flockwise.llm.kernels import char_cnn
 from flockwise.llm.kernels.secret_patterns import Finding
 from flockwise.llm.secret_examples import FINDINGS_SCHEMA
 from tests.llm import brute_force
-from tests.llm.corpus import awkward, by_id, documents, listed, prose, sample_folder, sample_texts, with_clashing_columns
+from tests.llm.corpus import (
+    awkward,
+    by_id,
+    documents,
+    listed,
+    prose,
+    sample_folder,
+    sample_texts,
+    with_clashing_columns,
+)
 from tests.support.frames import frame
 
 TOKEN = "ghp_Xq7Lm2Rt9VbN4kZc8WpJ3hYd6FsG1uEa5TiO"
@@ -67,7 +76,8 @@ def test_the_network_adds_what_the_rules_miss_and_spares_the_harmless(spark, mod
 
 def test_held_out_findings_meet_the_recall_and_are_calibrated(spark, model):
     rows = llm.starter_findings(spark, seed=1).collect()
-    labels, chances = np.array([row.is_secret for row in rows]), model.probabilities([Finding(*row[:4]) for row in rows])
+    labels = np.array([row.is_secret for row in rows])
+    chances = model.probabilities([Finding(*row[:4]) for row in rows])
     flagged = chances >= [model.threshold(row.kind) for row in rows]
     assert flagged[labels].mean() >= 0.98
     assert flagged[~labels].mean() < 0.01

@@ -50,7 +50,8 @@ def test_shards_are_the_leaves_of_a_tree_built_in_memory(spark):
 
 
 def test_rows_with_equal_metadata_are_spread_alike_however_they_are_partitioned(spark):
-    rows = spark.range(900).selectExpr("if(id < 300, 0, id) AS id", "5 AS size", "'hot' AS source", "double('nan') AS x")
+    columns = "if(id < 300, 0, id) AS id", "5 AS size", "'hot' AS source", "double('nan') AS x"
+    rows = spark.range(900).selectExpr(*columns)
     one, other = (
         fetch(llm.assign_shards(rows.repartition(parts), "size", ["source", "x"], n_shards=4), "shard", "slot")
         for parts in (1, 5)

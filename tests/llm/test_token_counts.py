@@ -9,7 +9,17 @@ from tokenizers import Tokenizer
 from flockwise import llm
 from flockwise.llm import jobs
 from flockwise.llm.kernels.splicing import SplicingEncoder
-from tests.llm.corpus import AWKWARD_ROWS, awkward, by_id, documents, in_order, listed, prose, sample_folder, sample_texts
+from tests.llm.corpus import (
+    AWKWARD_ROWS,
+    awkward,
+    by_id,
+    documents,
+    in_order,
+    listed,
+    prose,
+    sample_folder,
+    sample_texts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +43,8 @@ def test_sample_documents_have_the_counts_of_the_library(spark, file):
 @pytest.mark.parametrize(("chunk", "overlap"), [(2, 1), (50, 7), (150, 90)])
 def test_spliced_ids_equal_those_of_the_whole_text(name, chunk, overlap):
     rng, file = random.Random(0), jobs.tokenizer_file(name)
-    parts = [" ", " ", "  ", "\n", "\n\n", "'", "'ll", "l", "s", "the", "é", "😀", "漢字", "12", "!?", "<|endoftext|>", "<|"]
+    parts = [" ", " ", "  ", "\n", "\n\n", "'", "'ll", "l", "s", "the", "é", "😀", "漢字", "12", "!?"]
+    parts += ["<|endoftext|>", "<|"]
     texts = ["".join(rng.choices([*parts, "a" * 40, " " * 33], k=rng.randint(0, 300))) for _ in range(60)]
     encoder = SplicingEncoder(file.read_text(encoding="utf-8"), chunk, overlap)
     spliced = [np.concatenate([ids for ids, _ in encoder.runs(text)]).tolist() for text in texts]
@@ -50,7 +61,8 @@ def test_an_overlap_widens_only_where_no_boundary_is_in_it(spark, file):
 
 def test_awkward_rows(spark, file):
     ids, texts = zip(*((number, text or "") for number, text, *_ in AWKWARD_ROWS))
-    expected = zip(ids, map(len, map(str.encode, texts)), map(len, ids_by_library(file, list(texts))), ["mine"] * len(ids))
+    counts = map(len, ids_by_library(file, list(texts)))
+    expected = [(number, len(text.encode()), count, "mine") for number, text, count in zip(ids, texts, counts)]
     assert listed(llm.count_tokens(awkward(spark), file), "doc_id", "n_bytes", "n_tokens", "size") == in_order(expected)
 
 

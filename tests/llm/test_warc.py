@@ -37,8 +37,8 @@ def test_sample_pages_come_back_with_their_digests(spark):
     payloads = {page["page_id"]: (page["html"] or "").encode() for page in sample_rows("pages")}
     largest = {payload: number for number, payload in sorted(payloads.items())}
     expected = (
-        (number, len(body), digest_of(body), *(("response", None) if largest[body] == number else ("revisit", largest[body])))
-        for number, body in payloads.items()
+        (no, len(body), digest_of(body), *(("response", None) if largest[body] == no else ("revisit", largest[body])))
+        for no, body in payloads.items()
     )
     assert listed(jobs.web_archives(spark, sample_folder()).drop("digest_matches"), "*") == in_order(expected)
 
@@ -52,7 +52,8 @@ def test_awkward_pages(spark, tmp_path, limits, broadcast_rows):
     pages = with_clashing_columns(frame(spark, rows + [(5, "http://a/é", tricky)] * 2, PAGES))
     records = round_trip(pages.coalesce(2), tmp_path, archive_bytes=900)
     size = len(tricky.encode())
-    assert listed(records, "page_id", "record_type", "refers_to", "payload_bytes", "string(payload)", "digest_matches") == [
+    columns = "page_id", "record_type", "refers_to", "payload_bytes", "string(payload)", "digest_matches"
+    assert listed(records, *columns) == [
         (-3, "revisit", 5, size, None, None),
         (1, "revisit", 2, 0, None, None),
         (2, "response", None, 0, "", True),
@@ -71,7 +72,8 @@ def test_small_payloads_are_never_revisits(spark, tmp_path):
 
 
 def test_foreign_archives_keep_their_bytes_and_get_one_member_per_record(spark, tmp_path):
-    records = [record("warcinfo", b""), record("resource", random.Random(0).randbytes(3_000_000)), record("metadata", b"\n")]
+    large = random.Random(0).randbytes(3_000_000)
+    records = [record("warcinfo", b""), record("resource", large), record("metadata", b"\n")]
     whole = b"".join(records)
     (tmp_path / "one.warc.gz").write_bytes(gzip.compress(whole, 1))
     (tmp_path / "two.warc.gz").write_bytes(gzip.compress(whole[:99]) + gzip.compress(whole[99:], 1))
