@@ -34,9 +34,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a mark and count ``n_chars`` anew. All rows stay, and a null text stays null."""
-    redacted = llm.redact_secrets(docs, llm.train_secret_model(llm.starter_findings(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every secret with a mark and adjust ``n_chars`` by the change. All rows stay, and so do nulls."""
+    model, length = llm.train_secret_model(llm.starter_findings(spark)), F.expr("coalesce(length(text), 0)")
+    redacted = llm.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
