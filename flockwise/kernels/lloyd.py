@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -11,6 +11,7 @@ from flockwise.kernels.nearest import nearest
 
 RUNNING = "running"
 CONVERGED = "converged"
+CIRCLING = "circling"
 EMPTY_CLUSTER = "empty_cluster"
 MAX_ITER = "max_iter"
 
@@ -55,6 +56,11 @@ class Step:
     clusters: Cloud
     n_moved: int | None
 
+    def scaled(self, factor: float) -> Step:
+        coords, scatter = self.clusters.coords * factor, self.clusters.scatter * factor * factor
+        clusters = replace(self.clusters, coords=coords, scatter=scatter)
+        return Step(self.centres * factor, self.sse * factor * factor, clusters, self.n_moved)
+
     def leaves_centres_in_place(self) -> bool:
         """Whether the new means equal the centres, up to the rounding of sums that were grouped differently."""
         radii = np.sqrt(self.sse / np.where(self.clusters.weight > 0, self.clusters.weight, 1.0))
@@ -79,6 +85,11 @@ class Run:
     def last(self) -> Step:
         return self.steps[-1]
 
+    @property
+    def is_settled(self) -> bool:
+        """Whether further steps would bring nothing new."""
+        return self.status in (CONVERGED, CIRCLING)
+
     @property
     def outcome(self) -> Cloud:
         """The final centres, with the count, weight and squared error of their members."""
@@ -90,6 +101,12 @@ class Run:
             return Cloud(self.last.centres, clusters.n, clusters.weight, self.last.sse)
         return clusters
 
+    def scaled(self, factor: float) -> Run:
+        """The same finished run on points that are ``factor`` times as large. Its errors may be infinite."""
+        with np.errstate(over="ignore"):
+            steps = [step.scaled(factor) for step in self.steps]
+        return replace(self, centres=self.centres * factor, previous=self.previous * factor, steps=steps)
+
     def record(self, cloud: Cloud, slots: np.ndarray, d2: np.ndarray, n_moved: int | None) -> None:
         """Take one step, given each point's nearest centre, its squared distance, and the moves if counted."""
         clusters = cloud.merge(slots, self.centres)
@@ -135,8 +152,10 @@ class Run:
         return self
 
     def _stop_if_done(self, may_converge: bool) -> None:
-        if (may_converge and self._is_still()) or self._is_circling():
+        if may_converge and self._is_still():
             self.status = CONVERGED
+        elif self._is_circling():
+            self.status = CIRCLING
         elif may_converge and self._last_step_was_needless():
             self.steps.pop()
             self.centres = self.last.clusters.coords

@@ -12,7 +12,6 @@ from flockwise.kernels.batches import coordinates, counts
 from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import EMPTY_CLUSTER, Rules, Run
 from flockwise.kernels.nearest import nearest
-from flockwise.kernels.seeding import padded, spread_centres
 
 # With more centres than this, fitting one group at a time with a pruned search is quicker.
 _MOST_CENTRES_TOGETHER = 16
@@ -67,6 +66,18 @@ class Groups:
         is_new[self.starts] = True
         return self.total(is_new.astype(np.int64))
 
+    def on_grid(self, side: int) -> Groups:
+        """Each group's points merged by the cell of a grid over its bounding box, at the first of every cell."""
+        cells = self.per_point(np.arange(len(self)))
+        for halves in (self.x / 2, self.y / 2):
+            low, high = (self.per_point(end.reduceat(halves, self.starts)) for end in (np.minimum, np.maximum))
+            share = (halves - low) / np.where(high > low, high - low, 1.0)
+            cells = cells * side + np.minimum(share * side, side - 1).astype(np.int64)
+        occupied, firsts, members = np.unique(cells, return_index=True, return_inverse=True)
+        order = np.argsort(firsts)
+        rows, n = firsts[order], np.bincount(members, self.n)[order]
+        return Groups(self.x[rows], self.y[rows], n, np.bincount(occupied // side**2))
+
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
         """From every point to its group's row of ``centres``."""
         return np.square(self.x - self.per_point(centres[:, 0])) + np.square(self.y - self.per_point(centres[:, 1]))
@@ -100,13 +111,10 @@ class GroupFits:
 
 
 def seed_groups(groups: Groups, k: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ centres for groups that have at least ``k`` locations each.
+    """Greedy k-means++ centres for every group. They repeat in a group with fewer than ``k`` locations.
 
     A point's random draws depend only on its place within its group, so no group affects another.
     """
-    if k > _MOST_CENTRES_TOGETHER:
-        clouds = map(groups.cloud_of, range(len(groups)))
-        return np.array([padded(spread_centres(cloud, k, np.random.default_rng(seed)), k) for cloud in clouds])
     places = np.arange(len(groups.n)) - groups.per_point(groups.starts)
 
     def draw(odds: np.ndarray, *turn: int) -> np.ndarray:

@@ -66,10 +66,11 @@ def best_centres(
 def centres_for_each_k(
     cloud: Cloud, ks: Iterable[int], rng: np.random.Generator, tries: int = 3
 ) -> dict[int, np.ndarray]:
-    """Well-placed centres for each k, in ascending order, as far as the cloud has enough points."""
+    """Well-placed centres for each k, in ascending order. Where the cloud has too few points, they repeat."""
     found, centres = {}, None
-    for k in sorted(k for k in set(ks) if k <= len(cloud)):
-        found[k] = centres = best_centres(cloud, k, rng, tries, grown_from=centres)
+    for k in sorted(set(ks)):
+        centres = best_centres(cloud, k, rng, tries, grown_from=centres)
+        found[k] = padded(centres, k)
     return found
 
 

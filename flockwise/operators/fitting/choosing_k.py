@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -13,50 +13,57 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.draws import DEFAULT_SEED, uniform
 from flockwise.functions.geometry import XY
-from flockwise.functions.numeric import exprs, literal, steady_mean, variance
+from flockwise.functions.numeric import exprs, literal
 from flockwise.kernels.batches import sorted_by
 from flockwise.kernels.cloud import Cloud
+from flockwise.kernels.distance_sums import rough_sums
 from flockwise.kernels.lloyd import Rules
-from flockwise.kernels.nearest import nearest
 from flockwise.kernels.seeding import centres_for_each_k
 from flockwise.operators.fitting.kmeans import Fit, fit_together
+from flockwise.operators.fitting.large_groups import fit_large_groups
 from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.groups import one_task_each
 from flockwise.operators.nearest import for_each_run, with_nearest
+from flockwise.operators.points import count_locations, safe_scale, scaled
 from flockwise.operators.scoring.estimates import score_blocks
 from flockwise.operators.summary import cloud_of, summarize
-from flockwise.plans.bounded import small_table
+from flockwise.plans.bounded import arrow_schema, small_table
 from flockwise.plans.storage import cached
 
 _CENTRE_COLUMNS = "clust_id int, clust_x_val double, clust_y_val double, n bigint"
-_BASELINE_GRID = 48
-# Two good fits of the same data differ by about this share of their error. On a huge table the baselines
-# hardly vary, and without this allowance such a difference would pass for a cluster.
-_FIT_NOISE = 0.005
+_RULES = Rules("refill", DEFAULT_TOLERANCE)
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """Fits of one table for several values of k, and the summary that they started from."""
+    """Fits of one table for several values of k, and the summary that they started from.
 
-    fits: dict[int, Fit]
+    Both are of the points times ``scale``, which is 1 unless their squares would overflow.
+    """
+
+    points: DataFrame
+    scale: float
+    scaled_fits: dict[int, Fit]
     cells: DataFrame
 
+    @property
+    def fits(self) -> dict[int, Fit]:
+        """The fits in the units of the points."""
+        return {k: Fit(self.points, fit.run.scaled(1 / self.scale)) for k, fit in self.scaled_fits.items()}
+
 
 def sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED) -> Sweep:
     """Fit each k that the points have enough locations for. No cluster is empty, and the error falls with k."""
-    rules = Rules("refill", DEFAULT_TOLERANCE)
-    with cached(points, *XY) as rows:
-        cells = summarize(rows)
-        starts = centres_for_each_k(cloud_of(cells), ks, np.random.default_rng(seed))
-        fits = dict(zip(starts, fit_together(rows, list(starts.values()), rules), strict=True))
-        if not all(np.isfinite(fit.sse) for fit in fits.values()):
-            raise ValueError("some coordinates are too large to square")
+    with cached(points, *XY) as held:
+        rows = scaled(held, scale := safe_scale(held))
+        most, cells = count_locations(rows, max(ks, default=0)), summarize(rows)
+        starts = centres_for_each_k(cloud_of(cells), [k for k in ks if k <= most], np.random.default_rng(seed))
+        fits = dict(zip(starts, fit_together(rows, list(starts.values()), _RULES), strict=True))
         for smaller, k in pairwise(fits):
             if fits[k].sse > fits[smaller].sse:
                 extended = np.concatenate([fits[smaller].model.coords, starts[k][smaller:]])
-                fits[k] = fit_together(rows, [extended], rules)[0]
-    return Sweep({k: replace(fit, points=points) for k, fit in fits.items()}, cells)
+                fits[k] = fit_together(rows, [extended], _RULES)[0]
+    return Sweep(points, scale, fits, cells)
 
 
 def elbow_curve(points: DataFrame, max_k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -77,8 +84,8 @@ def choose_k_by_silhouette(
     fits, scores = swept.fits, {}
     if fits:
         per_k = swept.cells.withColumn("_run", F.explode(F.lit(list(fits))))
-        labelled = with_nearest(per_k, {k: fit.model.coords for k, fit in fits.items()})
-        scored = score_blocks(labelled.withColumnRenamed("_slot", "clust_id"), "_run")
+        labelled = with_nearest(per_k, {k: fit.model.coords for k, fit in swept.scaled_fits.items()})
+        scored = score_blocks(labelled.withColumnRenamed("_slot", "clust_id"), "_run", method=rough_sums)
         scores = dict(scored.select("_run", "silhouette").collect())
     best = max(fits, key=scores.get, default=None)
     rows = (
@@ -90,55 +97,58 @@ def choose_k_by_silhouette(
     return table, fits.get(best)
 
 
-def gap_statistic(points: DataFrame, max_k: int = 8, n_baselines: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+def gap_statistic(
+    points: DataFrame, max_k: int = 8, n_baselines: int = 8, seed: int = DEFAULT_SEED, *, least_gain: float = 0.005
+) -> DataFrame:
     """Compare the k-means error with that of as many uniform points over the same area (Tibshirani et al., 2001).
 
     Returns one row per ``k``: ``sse``, its logarithm, the mean logarithm over the uniform baselines, their
-    difference ``gap`` and its ``std_error``. ``is_best`` marks the smallest k whose gap is within one standard
-    error of the next one's; if that is 1, the points show no clusters. A fit without any error has a null
+    difference ``gap`` and its ``std_error``. ``is_best`` marks the smallest k from which the next gap gains no
+    more than its standard error; if that is 1, the points show no clusters. A fit without any error has a null
     gap and beats every smaller k.
+
+    A gain must also exceed ``least_gain``. Two good fits of the same data differ by about that share of their
+    error, and on a huge table, whose baselines hardly vary, such a difference would pass for a cluster.
     """
-    fits = sweep(points, range(1, max_k + 1), seed).fits
-    ks = [k for k, fit in fits.items() if fit.sse > 0]
-    baselines = {row.k: row for row in _baseline_errors(points, ks, n_baselines, seed).collect()} if ks else {}
-    rows = [{"k": k, "sse": fit.sse} for k, fit in fits.items()]
+    swept = sweep(points, range(1, max_k + 1), seed)
+    ks = [k for k, fit in swept.scaled_fits.items() if fit.sse > 0]
+    errors = _baseline_errors(scaled(points, swept.scale), ks, n_baselines, seed).collect() if ks else []
+    baselines, shrinking = {row.k: row for row in errors}, 2 * np.log(swept.scale)
+    rows = [{"k": k, "sse": fit.sse} for k, fit in swept.fits.items()]
     for row in rows[: len(ks)]:
         baseline = baselines[row["k"]]
-        row["log_sse"] = np.log(row["sse"])
-        row["uniform_log_sse"] = baseline.mean
-        row["gap"] = baseline.mean - row["log_sse"]
-        row["std_error"] = np.hypot(baseline.deviation * np.sqrt(1 + 1 / n_baselines), _FIT_NOISE)
-    best = _smallest_sufficient(rows)
+        row["log_sse"] = np.log(swept.scaled_fits[row["k"]].sse) - shrinking
+        row["uniform_log_sse"] = baseline.mean - shrinking
+        row["gap"] = row["uniform_log_sse"] - row["log_sse"]
+        row["std_error"] = baseline.deviation * np.sqrt(1 + 1 / n_baselines)
+    best = _smallest_sufficient(rows, least_gain)
     layout = "k int, sse double, log_sse double, uniform_log_sse double, gap double, std_error double, is_best boolean"
     return small_table(points.sparkSession, ({**row, "is_best": row is best} for row in rows), layout)
 
 
-def _smallest_sufficient(rows: Sequence[dict]) -> dict | None:
+def _smallest_sufficient(rows: Sequence[dict], least_gain: float) -> dict | None:
     for row, following in pairwise(rows):
-        if "gap" in following and row["gap"] >= following["gap"] - following["std_error"]:
+        if "gap" in following and row["gap"] >= following["gap"] - max(following["std_error"], least_gain):
             return row
     return rows[-1] if rows else None
 
 
 def _baseline_errors(points: DataFrame, ks: Sequence[int], n_baselines: int, seed: int) -> DataFrame:
-    """Per k, the mean and deviation of the log error over uniform copies of the table."""
+    """Per k, the mean and deviation of the log error over uniform copies of the table, fitted as the table is."""
     ranges = points.agg(*exprs(*(f"array(min({name}), max({name}) - min({name}))" for name in XY))).first()
-    draws = for_each_run(points, n_baselines).selectExpr(
-        "_run", *(f"{uniform(seed, f'baseline {name}', 'pk_col', '_run')} AS {name}" for name in XY)
-    )
-    placed = [f"({literal(low)} + {name} * {literal(width)})" for name, (low, width) in zip(XY, ranges, strict=True)]
-    means = (f"{steady_mean(value)} AS {name}" for value, name in zip(placed, XY, strict=True))
-    cells = draws.groupBy("_run", *exprs(*(f"floor({name} * {_BASELINE_GRID}) AS {name}_cell" for name in XY))).agg(
-        *exprs(*means, "count(*) AS n", f"count(*) * {variance(*placed)} AS scatter")
+    places = (
+        f"{literal(low)} + {uniform(seed, f'baseline {name}', 'pk_col', '_run')} * {literal(width)} AS {name}"
+        for name, (low, width) in zip(XY, ranges, strict=True)
     )
+    draws = for_each_run(points.select("pk_col"), n_baselines).selectExpr("_run AS baseline", *places)
 
-    def fit(block: pa.Table) -> pa.Table:
-        block = sorted_by(block, XY)
-        cloud = Cloud.of(block)
-        inside_cells = block["scatter"].to_numpy().sum()
-        found = centres_for_each_k(cloud, ks, np.random.default_rng(seed), tries=1)
-        errors = [inside_cells + (cloud.n @ nearest(cloud.coords, found[k])[1] if k in found else 0) for k in ks]
-        return pa.table({"k": ks, "sse": errors})
+    def start(cells: pa.Table) -> pa.Table:
+        found = centres_for_each_k(Cloud.of(sorted_by(cells, XY)), ks, np.random.default_rng(seed))
+        baseline = cells["baseline"][0].as_py()
+        rows = [(baseline, k, no, *centre) for k, centres in found.items() for no, centre in enumerate(centres, 1)]
+        return pa.table([list(column) for column in zip(*rows, strict=True)], schema=schema)
 
-    errors = one_task_each(cells, "_run").applyInArrow(fit, "k bigint, sse double")
+    schema = arrow_schema(layout := "baseline int, k int, clust_id int, clust_x_val double, clust_y_val double")
+    starts = one_task_each(summarize(draws, ["baseline"]), "baseline").applyInArrow(start, layout)
+    errors = fit_large_groups(draws, starts, "baseline", _RULES).groupBy("baseline", "k").agg(F.sum("sse").alias("sse"))
     return errors.groupBy("k").agg(*exprs("avg(ln(sse)) AS mean", "stddev_pop(ln(sse)) AS deviation"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,19 +15,16 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
 from flockwise.kernels.seeding import padded
 from flockwise.operators.assign import assign_nearest, label_usable
-from flockwise.operators.centres import Centres, centre_columns, centroids, require_k
+from flockwise.operators.centres import Centres, TooManyCentresError, centre_columns, centroids, require_k
+from flockwise.operators.fitting.centre_table import fit_centre_table
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import for_each_run
-from flockwise.operators.points import Field, column_of, usable
-from flockwise.operators.summary import summary_cloud
+from flockwise.operators.points import Field, column_of, count_locations, usable
 from flockwise.plans.bounded import small_table
-from flockwise.plans.joins import join_lookup
-from flockwise.plans.limits import LARGE_TABLE_ROWS
+from flockwise.plans.joins import join_few
+from flockwise.plans.limits import BROADCAST_ROWS
 from flockwise.plans.storage import cached
 
-# Above this k it pays to check first whether the points even have that many locations.
-_UNCHECKED_K = 64
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -45,7 +42,7 @@ class Fit:
 
     @property
     def status(self) -> str:
-        """``converged``, ``max_iter`` or ``empty_cluster``."""
+        """``converged``, ``max_iter``, ``empty_cluster``, or ``circling`` if rounding keeps points trading places."""
         return self.run.status
 
     @property
@@ -95,7 +92,7 @@ class Fit:
     def with_centres(self) -> DataFrame:
         """The labelled points with the coordinates of their final centre and their ``dist`` to it."""
         places = centre_columns(self.features)
-        joined = join_lookup(self.labelled, self.centres.select("clust_id", *places), ["clust_id"], "left")
+        joined = join_few(self.labelled, self.centres.select("clust_id", *places), ["clust_id"], "left")
         return joined.withColumn("dist", F.expr(distance(self.features, places)))
 
     def centre_rows(self) -> list[dict]:
@@ -181,18 +178,22 @@ def kmeans(
 def cluster_points(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Fit:
     """The standard fit: from random labels to a standstill, with ``min(k, distinct locations)`` clusters.
 
-    On a large table the centres make their long first moves on a summary, which saves most of the scans.
-    Use :func:`kmeans` where every single step matters.
+    A :class:`Fit` holds its centres in memory. :func:`cluster_labels` gives the same labels for any k.
     """
     require_k(k)
-    if k > _UNCHECKED_K:
-        k = max(min(k, points.select(*XY).distinct().count()), 1)
-    rules = Rules(on_empty="refill")
-    with cached(random_partition(points, k, seed), *XY, "clust_id") as rows:
-        start = Centres.of(centroids(rows)).coords
-        if rows.count() > LARGE_TABLE_ROWS.of(points.sparkSession):
-            start = Run(padded(start, k), rules).finish(summary_cloud(rows)).centres
-        return Fit(points, _run_from(rows, start, rules, XY, k))
+    k = max(count_locations(points, k), 1)
+    if k > BROADCAST_ROWS.of(points.sparkSession):
+        raise TooManyCentresError(f"{k} centres are too many to hold; see {BROADCAST_ROWS.key}")
+    return replace(kmeans(points, k, seed, on_empty="refill"), points=points)
+
+
+def cluster_labels(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The labelled points of :func:`cluster_points`. Centres too many to hold stay in a table."""
+    try:
+        return cluster_points(points, k, seed).labelled
+    except TooManyCentresError:
+        k = count_locations(points, k)
+        return assign_nearest(points, fit_centre_table(random_partition(points, k, seed), k)).drop("dist")
 
 
 def cluster_rows(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -25,7 +25,7 @@ from flockwise.plans.storage import cached, materialize, materialize_partitioned
 
 _FIT_COLUMNS = (
     "k int, clust_id int, clust_x_val double, clust_y_val double, n bigint, sse double, "
-    "n_steps int, ended_empty boolean, silhouette double"
+    "n_steps int, ended_empty boolean"
 )
 
 

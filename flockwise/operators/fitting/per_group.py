@@ -1,8 +1,8 @@
 """K-means for every group of a table, when there are many groups of very uneven size.
 
 A group that fits one task is fitted there from start to finish, so millions of small groups cost a
-single shuffle. Larger groups go through the distributed loop, many of them sharing each scan. Which
-way a group takes depends on its own size only, so its result never depends on other groups.
+single shuffle. Larger groups go through the distributed loop, many of them sharing each scan. Either way
+a group starts from a fit of the same grid cells, and its result never depends on other groups.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from flockwise.functions.numeric import exprs, finite
 from flockwise.kernels.batches import coordinates, first_rows
 from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules
 from flockwise.kernels.many_fits import GroupFits, Groups, fit_groups, seed_groups
-from flockwise.kernels.silhouette import mean_silhouettes
 from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
 from flockwise.operators.fitting.large_groups import fit_large_groups, fit_layout
@@ -28,8 +27,11 @@ from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.groups import map_groups, split_by_size, spread
 from flockwise.operators.scoring.estimates import score_blocks
 from flockwise.operators.summary import summarize
-from flockwise.plans.joins import join_lookup
-from flockwise.plans.storage import cached
+from flockwise.plans.joins import join_few, join_lookup
+from flockwise.plans.reuse import reusable
+from flockwise.plans.storage import cached, materialize
+
+_GRID = 128
 
 
 def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -49,22 +51,11 @@ def kmeans_per_group(points: DataFrame, wanted: DataFrame, group: str, seed: int
             labels[groups.per_point(chosen)] = fits.slots + 1
         yield block.append_column("clust_id", pa.array(labels, mask=labels == 0))
 
-    def start(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        groups = Groups.of(block, sizes)
-        keys = first_rows(block.select([group]), sizes)
-        for chosen, fits in _fit_seeded(groups, _wanted_ks(block, groups), rules, seed):
-            yield _fit_rows(keys.filter(chosen), fits)
-
     layout = small.selectExpr("*", "0 AS clust_id").schema
     labelled = map_groups(spread(small, [group]).join(wanted, group, "left"), [group], XY, label, layout)
     if large is None:
         return labelled
-    # A large group starts from a fit of its summary, which is as small as any small group.
-    with cached(large, group, *XY) as rows:
-        cells = join_lookup(summarize(rows, [group]), wanted, [group])
-        ks = cells.groupBy(group).agg(F.expr("int(least(max(_k), sum(n))) AS k"))
-        starts = map_groups(cells, [group], XY, start, fit_layout(rows, group)).drop("k").join(ks, group)
-        fits = fit_large_groups(rows, starts, group, rules)
+    fits = _fit_large(large, wanted, group, "least(_k, n_locations)", rules, seed)
     return labelled.unionByName(_label(large, pack_centres(fits, [group]), group))
 
 
@@ -77,28 +68,23 @@ def choose_k_per_group(
     and ``is_best``. The lowest k wins a tie.
     """
     rules = Rules(on_empty="refill", tolerance=tolerance)
-    layout = fit_layout(points, group)
-    small, large = split_by_size(points.select(group, *XY), group)
+    points = reusable(points.select(group, *XY))
+    small, large = split_by_size(points, group)
 
-    def fit_and_score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-        groups = Groups.of(block, sizes)
-        keys = first_rows(block.select([group]), sizes)
-        n_locations = groups.n_locations()
-        results = [found for k in ks for found in _fit_seeded(groups, k * (n_locations >= k), rules, seed)]
-        labellings = np.zeros((len(ks), block.num_rows), dtype=np.int32)
-        for labels, (chosen, fits) in zip(labellings, results, strict=False):
-            labels[groups.per_point(chosen)] = fits.slots
-        for scores, (chosen, fits) in zip(mean_silhouettes(groups, labellings), results, strict=False):
-            yield _fit_rows(keys.filter(chosen), fits, scores[chosen])
-
-    fits = map_groups(small, [group], XY, fit_and_score, layout)
+    def fit(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        for k in ks:
+            for chosen, fits in _fit_seeded(groups, k * (groups.n_locations() >= k), rules, seed):
+                yield _fit_rows(keys.filter(chosen), fits)
+
+    fits = map_groups(small, [group], XY, fit, fit_layout(points, group))
     if large is not None:
-        with cached(large) as rows:
-            cells = summarize(rows, [group])
-            large_fits = fit_large_groups(rows, map_groups(cells, [group], XY, fit_and_score, layout), group, rules)
-        centres = pack_centres(large_fits.withColumnRenamed("k", "fit"), [group, "fit"])
-        scores = score_blocks(_label(cells, centres, group), group, "fit").selectExpr(group, "fit AS k", "silhouette")
-        fits = fits.unionByName(large_fits.drop("silhouette").join(scores, [group, "k"]))
+        wanted = large.select(group).distinct().withColumn("_k", F.explode(F.lit(list(ks))))
+        fits = fits.unionByName(_fit_large(large, wanted, group, "if(_k <= n_locations, _k, 0)", rules, seed))
+    fits = materialize(fits)
+    centres = pack_centres(fits.withColumnRenamed("k", "fit"), [group, "fit"])
+    scores = score_blocks(_label(summarize(points, [group], grid=_GRID), centres, group), group, "fit")
+    fits = fits.join(scores.selectExpr(group, "fit AS k", "silhouette"), [group, "k"])
     is_best = f"k = first(k) OVER (PARTITION BY {group} ORDER BY silhouette DESC, k) AS is_best"
     return fits.selectExpr(group, "k", "clust_id", *CENTRE_XY, "n", "silhouette", is_best)
 
@@ -156,10 +142,46 @@ def _fit_seeded(groups: Groups, ks: np.ndarray, rules: Rules, seed: int) -> Iter
     """For each positive value in ``ks``, which has one per group: the groups that have it, and their fits."""
     for k in np.unique(ks[ks > 0]):
         chosen = groups.where(ks == k)
-        yield ks == k, fit_groups(chosen, seed_groups(chosen, k, seed), rules)
+        yield ks == k, fit_groups(chosen, _first_fits(chosen.on_grid(_GRID), k, rules, seed).centres, rules)
+
 
+def _first_fits(cells: Groups, k: int, rules: Rules, seed: int) -> GroupFits:
+    return fit_groups(cells, seed_groups(cells, k, seed), rules)
 
-def _fit_rows(keys: pa.Table, fits: GroupFits, silhouettes: np.ndarray | None = None) -> pa.Table:
+
+def _fit_large(points: DataFrame, wanted: DataFrame, group: str, possible_k: str, rules: Rules, seed: int) -> DataFrame:
+    """:func:`_fit_seeded` across tasks. ``possible_k`` is SQL over a wanted ``_k`` and ``n_locations``."""
+
+    def start(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+        cells, keys = Groups.of(block, sizes), first_rows(block, sizes)
+        ks = keys["k"].to_numpy()
+        for k in np.unique(ks[ks > 0]):
+            yield _fit_rows(keys.select([group]).filter(ks == k), _first_fits(cells.where(ks == k), k, rules, seed))
+
+    with cached(points, group, *XY) as rows:
+        cells = materialize(_on_grid(rows, group))
+        # The cells nearly always show that there are enough locations. Only the other groups are counted.
+        wanted = materialize(wanted.join(cells.groupBy(group).count(), group))
+        unsure = join_few(rows, wanted.where("count < _k").select(group).distinct(), [group])
+        counted = unsure.distinct().groupBy(group).agg(F.expr("count(*) AS n_locations"))
+        ks = wanted.join(counted, group, "left").withColumn("n_locations", F.coalesce("n_locations", "count"))
+        cells = join_few(cells, ks.selectExpr(group, f"int({possible_k}) AS k"), [group])
+        return fit_large_groups(rows, map_groups(cells, [group, "k"], XY, start, fit_layout(rows, group)), group, rules)
+
+
+def _on_grid(points: DataFrame, group: str) -> DataFrame:
+    """The very cells that :meth:`Groups.on_grid` makes inside a task."""
+    bounds = (f"{end}({name}) / 2 AS {name}_{end}" for name in XY for end in ("min", "max"))
+    shares = (f"coalesce(try_divide({name} / 2 - {name}_min, {name}_max - {name}_min), 0)" for name in XY)
+    return (
+        join_few(points, points.groupBy(group).agg(*exprs(*bounds)), [group])
+        .groupBy(group, *exprs(*(f"least(floor({share} * {_GRID}), {_GRID - 1})" for share in shares)))
+        .agg(*exprs("min(struct(x_val, y_val)) AS first", "count(*) AS n"))
+        .select(group, "first.*", "n")
+    )
+
+
+def _fit_rows(keys: pa.Table, fits: GroupFits) -> pa.Table:
     k = fits.n.shape[1]
     owner, slot = np.divmod(np.arange(fits.n.size), k)
     columns = {
@@ -171,6 +193,5 @@ def _fit_rows(keys: pa.Table, fits: GroupFits, silhouettes: np.ndarray | None =
         "sse": fits.sse.ravel(),
         "n_steps": fits.n_steps[owner],
         "ended_empty": fits.ended_empty[owner],
-        "silhouette": pa.nulls(len(slot)) if silhouettes is None else pa.array(silhouettes[owner], from_pandas=True),
     }
     return pa.table(columns)

@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.draws import DEFAULT_SEED, uniform
 from flockwise.functions.geometry import XY
-from flockwise.functions.numeric import exprs, literal, steady_sum
-from flockwise.kernels.batches import sorted_by
+from flockwise.functions.numeric import exprs, steady_mean, steady_sum
+from flockwise.kernels.batches import coordinates, sorted_by
 from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.lloyd import CONVERGED, Rules, Run
 from flockwise.kernels.seeding import best_centres, padded
 from flockwise.operators.assign import assign_nearest
 from flockwise.operators.centres import require_k
 from flockwise.operators.fitting.kmeans import Fit, fit_together
+from flockwise.operators.nearest import with_nearest
 from flockwise.operators.summary import summary_cloud
 from flockwise.plans.storage import cached, materialize
 
 DEFAULT_TOLERANCE = 1e-3
 
-_SEEDING_ROWS = 4_096
+_SEEDING_PASSES = 4
+_DRAWS_PER_CENTRE = 8
 _CENTRES_TO_TRY = 96
 _MOST_TRIES = 16
 
@@ -48,14 +50,12 @@ def fit_features(
 ) -> Fit:
     """Like :func:`quick_fit`, over any number of features. ``points`` needs a ``pk_col``.
 
-    Grids do not work in many dimensions, so the start comes from a repeatable sample. The fit then runs
-    on all rows until a further step from the clusters' means would gain no more than ``tolerance``.
+    Grids do not work in many dimensions, so the start comes from :func:`_spread_summary`. The fit then runs
+    until a further step from the clusters' means would gain no more than ``tolerance``.
     """
     require_k(k)
-    size = max(_SEEDING_ROWS, 16 * k)
-    with cached(points, *features, f"{uniform(seed, 'seeding', 'pk_col')} AS draw") as rows:
-        drawn = rows.where(f"draw < {literal(2 * size / max(rows.count(), 1))}").orderBy("draw").limit(size)
-        cloud = Cloud.of(sorted_by(drawn.toArrow(), features), features)
+    with cached(points, *features, "pk_col") as rows:
+        cloud = _spread_summary(rows, features, _DRAWS_PER_CENTRE * k, seed)
         run = _search_and_polish(rows, cloud, k, Rules("refill", tolerance, look_ahead=True), seed, features)
     return Fit(points, run, features=features)
 
@@ -77,6 +77,24 @@ def spread_start_centres(points: DataFrame, k: int, seed: int = DEFAULT_SEED) ->
     return chosen.join(assign_nearest(points, chosen).groupBy("clust_id").agg(*errors), "clust_id")
 
 
+def _spread_summary(rows: DataFrame, features: Sequence[str], n_draws: int, seed: int) -> Cloud:
+    """All rows, merged around candidates that were drawn from all of them (Bahmani et al., 2012).
+
+    Each pass deals the rows into ``n_draws`` lots and draws one of each, in proportion to its squared distance
+    from the candidates so far. So even a handful of remote rows gets a candidate.
+    """
+    candidates, measured = np.zeros((0, len(features))), rows.selectExpr("*", "1D AS _d2")
+    for turn in range(_SEEDING_PASSES):
+        lot = F.expr(f"floor({uniform(seed, f'lot {turn}', 'pk_col')} * {n_draws})")
+        wait = f"-log1p(-{uniform(seed, f'draw {turn}', 'pk_col')}) / _d2"
+        first = F.expr(f"min(if(_d2 > 0, struct({wait} AS _wait, {', '.join(features)}), NULL)) AS drawn")
+        drawn = measured.groupBy(lot).agg(first).where("drawn IS NOT NULL").select("drawn.*").toArrow()
+        candidates = np.concatenate([candidates, coordinates(sorted_by(drawn, features), features)])
+        measured = with_nearest(rows, candidates, features)
+    means = exprs(*(f"{steady_mean(name)} AS {name}" for name in features), "count(*) AS n")
+    return Cloud.of(sorted_by(measured.groupBy("_slot").agg(*means).toArrow(), features), features)
+
+
 def _search_and_polish(rows: DataFrame, cloud: Cloud, k: int, rules: Rules, seed: int, features: Sequence[str]) -> Run:
     if not len(cloud):
         return Run(cloud.coords, rules, status=CONVERGED)

@@ -19,6 +19,7 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.operators.centres import Centres
 from flockwise.operators.fitting.condense import Reach, drift
 from flockwise.operators.nearest import for_each_run, with_nearest
+from flockwise.operators.points import safe_scale, scaled
 from flockwise.plans.limits import LARGE_TABLE_ROWS
 from flockwise.plans.ordering import with_offset
 from flockwise.plans.storage import cached, materialize
@@ -66,16 +67,19 @@ def kmeans_trimmed(points: DataFrame, centres: DataFrame | Centres, share: float
     start = Centres.of(centres)
     points = points.drop("clust_id") if len(start) else points.drop("clust_id").where("false")
     with cached(points, "pk_col", *XY) as rows:
-        coords, cut = _fit(rows, start.coords, Fraction(str(share)))
+        scale = safe_scale(rows)
+        coords, cut = _fit(scaled(rows, scale), start.coords * scale, Fraction(str(share)))
     labels = {"clust_id": F.expr(start.id_at("_slot")), "is_outlier": cut.is_outlier()}
-    return _measured(points, coords).withColumns(labels).drop("_run", "_slot", "_d2")
+    labels |= {name: F.col("_given")[name] for name in XY}
+    measured = _measured(scaled(points.withColumn("_given", F.struct(*XY)), scale), coords)
+    return measured.withColumns(labels).drop("_given", "_run", "_slot", "_d2")
 
 
 def _fit(points: DataFrame, centres: np.ndarray, share: Fraction) -> tuple[np.ndarray, _Cut]:
     """The centres and the cut of the last step."""
     n, farthest = _measured(points, centres).agg(*exprs("count(*)", "max(_d2)")).first()
     if n and math.isinf(farthest):
-        raise ValueError("some coordinates are too large to square")
+        raise ValueError("all starting centres are too far from the points to measure")
     is_large = n > LARGE_TABLE_ROWS.of(points.sparkSession)
     working = _WorkingSet(points)
     cut = _Cut()

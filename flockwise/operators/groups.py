@@ -11,20 +11,20 @@ from pyspark.sql.types import StructType
 
 from flockwise.kernels.batches import whole_groups
 from flockwise.plans.bounded import arrow_schema
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import join_few
 from flockwise.plans.limits import GROUP_ROWS, task_count
-from flockwise.plans.storage import materialize
+from flockwise.plans.reuse import reusable
 
 _ROWS_PER_BLOCK = 32_768
 
 
 def split_by_size(points: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and those of the larger groups if there are any."""
-    points = materialize(points)
+    points = reusable(points)
     large = points.groupBy(group).count().where(f"count > {GROUP_ROWS.of(points.sparkSession)}").select(group)
     if large.isEmpty():
         return points, None
-    marked = join_lookup(points, large.selectExpr("*", "true AS _is_large"), [group], "left")
+    marked = join_few(points, large.selectExpr("*", "true AS _is_large"), [group], "left")
     return marked.where("_is_large IS NULL").drop("_is_large"), marked.where("_is_large").drop("_is_large")
 
 

@@ -81,10 +81,12 @@ def _search(
             coords = coordinates(block, features)
             slots = np.zeros((len(ranks), len(runs)), dtype=np.int32)
             d2 = np.full(slots.shape, np.inf)
-            is_complete = np.isfinite(coords).all(axis=1)
-            for no in sets.keys() & set(np.unique(runs[is_complete]).tolist()):
-                rows = np.flatnonzero((runs == no) & is_complete)
-                slots[:, rows], d2[:, rows] = nearest_few(coords.T.take(rows, axis=1).T, sets[no], len(ranks))
+            complete = np.flatnonzero(np.isfinite(coords).all(axis=1))
+            by_run = complete[np.argsort(runs[complete], kind="stable")]
+            numbers, firsts = np.unique(runs[by_run], return_index=True)
+            for no, rows in zip(numbers.tolist(), np.split(by_run, firsts)[1:], strict=True):
+                if no in sets:
+                    slots[:, rows], d2[:, rows] = nearest_few(coords.T.take(rows, axis=1).T, sets[no], len(ranks))
             yield pa.StructArray.from_arrays([*slots, *d2], names=list(types))
 
     return points.withColumn("_found", search(run, *features)).selectExpr("*", "_found.*").drop("_found")

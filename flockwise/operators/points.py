@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from flockwise.functions.numeric import exprs, finite, literal, steady_mean, var
 Source = DataFrame | str
 Field = Column | str
 
+_PROOF_ROWS = 10_000
+_SAFE_EXPONENT = 480
+
 
 class BadKeyError(ValueError):
     """The key column holds a null or a repeated value."""
@@ -69,6 +73,26 @@ def require_key(table: DataFrame, pk: Field) -> None:
         raise BadKeyError(f"the key is null or repeated on {n_bad} row(s); key_violations lists them")
 
 
+def count_locations(points: DataFrame, most: int) -> int:
+    """The number of distinct locations, or ``most`` if there are more."""
+    locations = points.select(*XY)
+    # A few rows nearly always prove that there are enough. Only otherwise is the whole table counted.
+    if most <= _PROOF_ROWS and len(set(locations.take(min(16 * most, _PROOF_ROWS)))) >= most:
+        return most
+    return min(locations.distinct().count(), most)
+
+
+def safe_scale(points: DataFrame) -> float:
+    """The power of two, usually 1, by which coordinates must shrink for sums of their squares to be finite."""
+    largest = points.selectExpr("coalesce(max(greatest(abs(x_val), abs(y_val))), 0D)").first()[0]
+    return 2.0 ** min(_SAFE_EXPONENT - math.frexp(largest)[1], 0)
+
+
+def scaled(points: DataFrame, factor: float) -> DataFrame:
+    """The points with both coordinates multiplied by ``factor``."""
+    return points if factor == 1 else points.withColumns({name: F.col(name) * factor for name in XY})
+
+
 def key_violations(table: DataFrame, key: str, row_id: str, x: Field, y: Field) -> DataFrame:
     """The values that keep ``key`` from being a key: ``missing`` for null and ``repeated`` for the others.
 

@@ -6,6 +6,7 @@ when an outlier has stretched the grid, those cells get a finer grid of their ow
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,12 @@ from flockwise.functions.geometry import XY, distance
 from flockwise.functions.numeric import exprs, steady_mean, variance
 from flockwise.kernels.batches import sorted_by
 from flockwise.kernels.cloud import Cloud
-from flockwise.plans.bounded import small_table
-from flockwise.plans.joins import join_lookup, with_constants
-from flockwise.plans.storage import cached, materialize
+from flockwise.plans.bounded import collect_if_small, small_table
+from flockwise.plans.joins import join_few, with_constants
+from flockwise.plans.ordering import with_offset
+from flockwise.plans.storage import cached, materialize, working_data
 
-_MAX_PASSES = 8
+_MOST_CELLS_HELD = 2_000_000
 # Refining stops once the error of the summary is below about this share of what it is used to measure.
 _PRECISION = 1 / 256
 # At most this far have a cell's rows been moved, all together, by putting them at its mean.
@@ -30,13 +32,13 @@ def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True
     """Per group, cells with their mean ``x_val`` and ``y_val``, row count ``n`` and squared error ``scatter``.
 
     ``squared`` tunes the cells for sums of squared distances, as in k-means; otherwise they suit sums
-    of plain distances, as in the silhouette. Each of the few passes adds at most about ``grid`` by ``grid``
-    cells per group, which bounds the size. ``points`` is read at least twice and should be cached.
+    of plain distances, as in the silhouette. Passes go on until the cells are precise enough, and each adds
+    at most about ``grid`` by ``grid`` cells per group. ``points`` is read at least twice and should be cached.
     """
     error = "scatter" if squared else _SHIFT
     rows, keys, finished = points.select(*by, *XY), list(by), None
     coarse = _boxes(rows, keys).selectExpr("*", "1D AS share")
-    for _ in range(_MAX_PASSES):
+    while True:
         rows, keys = _subdivide(rows, coarse, keys, grid), [*by, "cell"]
         cells = _cells(rows.where("has_moved"), keys)
         cells = materialize(cells if finished is None else cells.unionByName(finished))
@@ -53,12 +55,20 @@ def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True
 
 def summary_cloud(points: DataFrame) -> Cloud:
     """The summary of all points, in memory. Its size is bounded by the grid, not by the data."""
-    return cloud_of(summarize(points))
+    with working_data():
+        return cloud_of(summarize(points))
 
 
-def cloud_of(cells: DataFrame) -> Cloud:
-    """Fetch the summary of one group."""
-    return Cloud.of(sorted_by(cells.toArrow(), [*XY, "n"]))
+def cloud_of(cells: DataFrame, most: int = _MOST_CELLS_HELD) -> Cloud:
+    """Fetch the summary of one group. Of more than ``most`` cells, neighbours in rank are merged first."""
+    held = collect_if_small(cells, most)
+    if held is None:
+        side = math.isqrt(most)
+        per_cell = math.ceil(cells.count() / side**2)
+        strips = with_offset(cells, XY).selectExpr(*XY, "n", f"offset DIV {per_cell * side} AS strip")
+        merged = with_offset(strips, ["strip", "y_val", "x_val"]).groupBy(F.expr(f"offset DIV {per_cell}"))
+        held = merged.agg(*exprs(*(f"{steady_mean(name, 'n')} AS {name}" for name in XY), "sum(n) AS n")).toArrow()
+    return Cloud.of(sorted_by(held, [*XY, "n"]))
 
 
 def point_summary(points: DataFrame, size: int = 5_000) -> DataFrame:
@@ -102,24 +112,19 @@ def _cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str], grid: int) -> DataFrame:
-    """Move the rows of coarse cells into finer ones. A cell with few rows splits into their very locations."""
+    """Move the rows of coarse cells into finer ones. A cell with two locations always splits."""
     boxes = coarse.selectExpr(
         *keys,
-        "n",
         f"ceil({grid} * sqrt(share)) AS side",
         *(f"{name}_min" for name in XY),
         *(f"{name}_max - {name}_min AS {name}_width" for name in XY),
     )
     parent = "cell" if "cell" in keys else "0L"
     on_grid = ", ".join(f"least(floor(try_divide({name} - {name}_min, {name}_width) * side), side - 1)" for name in XY)
-    cell = (
-        f"CASE WHEN side IS NULL THEN {parent} "
-        f"WHEN 16 * n <= side * side THEN xxhash64({parent}, x_val, y_val) "
-        f"ELSE xxhash64({parent}, {on_grid}) END"
-    )
+    cell = f"if(side IS NULL, {parent}, xxhash64({parent}, {on_grid}))"
     moved = _attach(rows, boxes, keys).withColumns({"cell": F.expr(cell), "has_moved": F.expr("side IS NOT NULL")})
     return moved.drop(*boxes.columns[len(keys) :])
 
 
 def _attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_lookup(rows, figures, keys, "left") if keys else with_constants(rows, figures)
+    return join_few(rows, figures, keys, "left") if keys else with_constants(rows, figures)

@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from flockwise.kernels.lloyd import CONVERGED, RUNNING, Rules, Run
+from flockwise.kernels.lloyd import RUNNING, Rules, Run
 from flockwise.plans.bounded import small_table
 from flockwise.sources.versions import list_versions, write_version
 
 _ARRAYS = ("centres", "previous", "sizes")
-_PROGRESS = "is_done boolean, centres array<array<double>>, previous array<array<double>>, sizes array<double>"
+_PROGRESS = "status string, centres array<array<double>>, previous array<array<double>>, sizes array<double>"
 
 
 def save_model(centres: DataFrame, folder: str) -> int:
@@ -30,7 +30,8 @@ def load_model(spark: SparkSession, folder: str, version: int | None = None) ->
 
 def save_progress(spark: SparkSession, run: Run, folder: str) -> None:
     """Store all that a fit needs to go on. Labels follow from the previous centres, so they are not stored."""
-    state = {"is_done": run.status == CONVERGED, **{name: getattr(run, name).tolist() for name in _ARRAYS}}
+    state = {name: getattr(run, name).tolist() for name in _ARRAYS}
+    state["status"] = run.status if run.is_settled else RUNNING
     write_version(small_table(spark, [state], _PROGRESS), folder, run.n_steps, "step")
 
 
@@ -40,6 +41,5 @@ def load_progress(spark: SparkSession, folder: str, rules: Rules) -> Run | None:
     if not versions:
         return None
     (state,) = spark.read.schema(_PROGRESS).parquet(versions[-1].path).collect()
-    status = CONVERGED if state.is_done else RUNNING
     arrays = {name: np.array(state[name]) for name in _ARRAYS}
-    return Run(**arrays, rules=rules, n_steps=versions[-1].number, status=status)
+    return Run(**arrays, rules=rules, n_steps=versions[-1].number, status=state.status)

@@ -74,6 +74,13 @@ def test_a_refilled_run_never_gets_worse_and_ends_at_a_standstill(points, k):
     assert_standstill(points, np.unique(slots, return_inverse=True)[1] + 1, k)
 
 
+def test_a_run_that_returns_to_earlier_centres_says_so():
+    run, cloud = Run(np.array([[0.0, 0.0], [1.5, 0.0]])), cloud_of(np.array([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]))
+    for slots in ([0, 0, 1], [0, 1, 1], [0, 0, 1]):
+        run.record(cloud, np.array(slots), np.zeros(3), n_moved=1)
+    assert (run.status, run.is_settled) == ("circling", True)
+
+
 @repeatable
 @given(st.lists(lattices, min_size=1, max_size=5), st.integers(1, 20))
 def test_groups_fitted_together_each_reach_a_standstill(parts, k):

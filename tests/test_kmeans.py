@@ -11,6 +11,7 @@ import flockwise as fw
 from flockwise.kernels.lloyd import Run
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import for_each_run
+from flockwise.operators.summary import cloud_of
 from flockwise.sources.generator import DEMO_BOXES
 from tests.support import brute_force
 from tests.support.checks import assert_centres_fit, assert_close, assert_rows, assert_standstill, fetch
@@ -91,14 +92,52 @@ def test_steps_on_cached_and_fetched_bands_equal_plain_steps(spark, limits, capl
         assert_rows(fetch(fit.trace, "step_no"), [(no, *step) for no, step in enumerate(expected.trace, 1)])
 
 
-def test_a_large_table_reaches_a_standstill_in_fewer_steps(spark, limits):
+def test_size_limits_do_not_change_the_labels(spark, limits):
     places = np.random.default_rng(2).uniform(0, (110, 40), (20_000, 2))
     points = points_at(spark, places).checkpoint()
-    plain = fw.cluster_points(points, 3)
-    limits(large_table_rows=1_000)
-    fit = fw.cluster_points(points, 3)
-    assert_standstill(places, labels_of(fit.labelled), 3)
-    assert fit.steps < plain.steps / 2
+    labels = labels_of(fw.cluster_points(points, 7).labelled)
+    assert_standstill(places, labels, 7)
+    limits(large_table_rows=1_000, contested_rows=2_000, broadcast_rows=10)
+    assert labels_of(fw.cluster_points(points, 7).labelled) == labels
+
+
+def test_centres_too_many_to_hold_give_the_same_labels(spark, limits):
+    points = points_at(spark, blobs(14, [(0, 0), (90, 0)])[0])
+    labels = labels_of(fw.cluster_labels(points, 6))
+    limits(broadcast_rows=5)
+    with pytest.raises(ValueError, match="too many"):
+        fw.cluster_points(points, 6)
+    assert labels_of(fw.cluster_labels(points, 6)) == labels
+
+
+def test_outliers_of_many_magnitudes_cost_the_elbow_no_k(spark):
+    places = np.vstack([blobs(6_000, [(0, 0), (40, 0)])[0], [(10.0**power, 0) for power in range(6, 43, 4)]])
+    curve = fetch(fw.elbow_curve(points_at(spark, places).checkpoint()), "k", "clust_id")
+    for k in range(1, 11):
+        assert_centres_fit(places, curve[curve["k"] == k], k)
+
+
+def test_a_summary_too_large_to_fetch_is_merged_first(spark):
+    places = blobs(900, [(0, 0), (40, 0)])[0]
+    cloud = cloud_of(points_at(spark, places).selectExpr("x_val", "y_val", "2L AS n"), most=50)
+    assert 40 < len(cloud) <= 50
+    assert_close(cloud.n @ cloud.coords, 2 * places.sum(axis=0))
+
+
+def test_five_remote_rows_among_many_get_a_centre(spark):
+    features = "if(id < 5, 1e4, id % 5 * 10) + sin(id) AS a", "cos(id) AS b", "sin(2 * id) AS c"
+    fit = fw.fit_features(spark.range(200_005).selectExpr("id AS pk_col", *features), ["a", "b", "c"], 6)
+    assert sorted(centre["n"] for centre in fit.centre_rows()) == [5, *[40_000] * 5]
+
+
+def test_a_coordinate_too_large_to_square_gets_a_cluster_of_its_own(spark):
+    points = points_at(spark, [*THREE_PAIRS, 1e200])
+    table, best = fw.choose_k_by_silhouette(points, [2, 4])
+    assert sorted(table.where("k = 4").select("clust_x_val", "n").collect()) == [(1, 2), (11, 2), (31, 2), (1e200, 1)]
+    assert labels_of(best.labelled).count(labels_of(best.labelled)[-1]) == 1
+    trimmed = fetch(fw.kmeans_trimmed(points, centres_at(spark, [0, 10, 30]), share=0.15), "pk_col")
+    expected = zip([*THREE_PAIRS, 1e200], [1, 1, 2, 2, 3, 3, 1], [False] * 6 + [True], strict=True)
+    assert_rows(trimmed[["x_val", "clust_id", "is_outlier"]], list(expected))
 
 
 def test_a_fit_does_not_depend_on_order_or_partitioning(spark):
@@ -183,7 +222,9 @@ def test_gap_statistic_finds_the_planted_number_of_groups(spark, places, best_k)
 def test_gap_statistic_finds_no_clusters_in_a_large_uniform_table(spark):
     square = fw.generate_points(fw.demo_boxes(spark, scale=20_000).where("box_id = 4"))
     points = fw.prepare_points(square, "id", "x_val", "y_val", check_key=False)
-    assert fw.gap_statistic(points, max_k=3).where("is_best").first().k == 1
+    best = fw.gap_statistic(points, max_k=3).where("is_best").first()
+    assert best.k == 1
+    assert 0 < best.std_error < 0.003
 
 
 def test_consensus_is_unanimous_on_clear_groups_and_divided_on_a_ring(spark):
@@ -206,12 +247,14 @@ def test_a_group_is_fitted_the_same_with_or_without_the_others(spark):
     assert labels_of(together) == labels_of(fw.kmeans_per_group(points.where(chosen).repartition(3), wanted, "site"))
 
 
-def test_large_groups_are_fitted_the_same_in_one_wave_or_several(spark, limits):
+def test_groups_are_fitted_the_same_in_one_task_one_wave_or_several(spark, limits):
     places = blobs(900, [(0, 0), (30, 0), (15, 25)])[0]
     points = points_at(spark, places).selectExpr("*", "pk_col % 3 AS site")
     wanted = points.selectExpr("site", "3 AS k").distinct()
+    in_one_task = labels_of(fw.kmeans_per_group(points, wanted, "site"))
     limits(group_rows=100)
     in_one_wave = labels_of(fw.kmeans_per_group(points, wanted, "site"))
+    assert in_one_wave == in_one_task
     limits(wave_centres=6)
     assert labels_of(fw.kmeans_per_group(points, wanted, "site")) == in_one_wave
     assert_standstill(places[::3], in_one_wave[::3], 3)
