@@ -74,8 +74,6 @@ def rough_sums(targets: np.ndarray, clusters: Sequence[Members]) -> np.ndarray:
     The length of a line is pi / 2 times the mean length of its shadow over all directions, and along
     one direction a sum of distances follows from running totals.
     """
-    if sum(len(cluster.points) for cluster in clusters) <= 48 * _DIRECTIONS:
-        return direct_sums(targets, *_stacked(clusters)).T
     sums = np.zeros((len(clusters), len(targets)))
     for turn in np.exp(1j * np.pi * (np.arange(_DIRECTIONS) + 0.25) / _DIRECTIONS):
         spots = _shadows(targets, turn)
@@ -95,9 +93,14 @@ def direct_sums(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray) -
     return sums
 
 
-def vector_sums(targets: np.ndarray, cluster: Members) -> np.ndarray:
-    """Sums for points with many features, one per row, by matrix products."""
-    sums, sources = np.zeros(len(targets)), cluster.points
+def vector_sums(one: Sequence[Members], other: Sequence[Members]) -> tuple[np.ndarray, np.ndarray]:
+    """Sums in both directions between two blocks of clusters of vectors, from one table of distances.
+
+    Each result has a row for every vector of its block, cluster after cluster, and a column per opposite cluster.
+    """
+    (targets, target_weights), (sources, source_weights) = _stacked(one), _stacked(other)
+    target_labels, source_labels = target_weights.argmax(axis=1), source_weights.argmax(axis=1)
+    forth, back = np.zeros((len(targets), len(other))), np.zeros((len(sources), len(one)))
     target_lengths = np.square(targets).sum(axis=1)
     source_lengths = np.square(sources).sum(axis=1)
     left = np.column_stack([-2 * targets, target_lengths, np.ones(len(targets))])
@@ -107,8 +110,11 @@ def vector_sums(targets: np.ndarray, cluster: Members) -> np.ndarray:
         # The expanded square cancels for vectors that nearly coincide, so those are measured directly.
         close = np.divmod(np.flatnonzero(d2 < 1e-4 * source_lengths[columns]), d2.shape[1])
         d2[close] = np.square(targets[rows][close[0]] - sources[columns][close[1]]).sum(axis=1)
-        sums[rows] += np.sqrt(d2, out=d2) @ cluster.weights[columns]
-    return sums
+        distances = np.sqrt(d2, out=d2)
+        near, far = (slice(labels[0], labels[-1] + 1) for labels in (target_labels[rows], source_labels[columns]))
+        forth[rows, far] += distances @ source_weights[columns, far]
+        back[columns, near] += distances.T @ target_weights[rows, near]
+    return forth, back
 
 
 def node_weights(points: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from flockwise.kernels.distance_sums import Members, direct_sums, rough_sums, split_by_label
+from flockwise.kernels.distance_sums import Members, direct_sums, exact_sums, split_by_label
 from flockwise.kernels.many_fits import Groups
 
 Method = Callable[[np.ndarray, Sequence[Members]], np.ndarray]
@@ -21,11 +21,13 @@ def sums_per_cluster(targets: np.ndarray, clusters: Sequence[Members], method: M
         yield from method(targets, clusters[first : first + _CLUSTERS_AT_ONCE])
 
 
-def own_and_next(targets: np.ndarray, labels: np.ndarray, clusters: Sequence[Members]) -> tuple[np.ndarray, np.ndarray]:
-    """Estimate each target's mean distance to its own cluster, and the least to another (infinite if none)."""
+def own_and_next(
+    targets: np.ndarray, labels: np.ndarray, clusters: Sequence[Members], method: Method = exact_sums
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each target's mean distance to its own cluster, and the least to another (infinite if none)."""
     own = np.zeros(len(targets))
     other = np.full(len(targets), np.inf)
-    for label, sums in enumerate(sums_per_cluster(targets, clusters, rough_sums)):
+    for label, sums in enumerate(sums_per_cluster(targets, clusters, method)):
         means = sums / clusters[label].weights.sum()
         is_own = labels == label
         np.copyto(own, means, where=is_own)
@@ -33,24 +35,27 @@ def own_and_next(targets: np.ndarray, labels: np.ndarray, clusters: Sequence[Mem
     return own, other
 
 
-def mean_silhouettes(groups: Groups, labellings: np.ndarray) -> np.ndarray:
-    """Estimate every group's mean silhouette under each row of labels; NaN where it has a single cluster.
+def mean_silhouettes(groups: Groups, labellings: np.ndarray, method: Method = exact_sums) -> np.ndarray:
+    """Every group's mean silhouette under each row of labels; NaN where it has a single cluster.
 
     Within a group, labels are numbered from 0 without gaps.
     """
     points = groups.x + 1j * groups.y
     a, b = np.zeros((2, *labellings.shape))
     for rows in map(groups.rows_of, range(len(groups))):
-        a[:, rows], b[:, rows] = _within_group(points[rows], groups.n[rows], labellings[:, rows])
+        a[:, rows], b[:, rows] = _within_group(points[rows], groups.n[rows], labellings[:, rows], method)
     b[np.isinf(b)] = np.nan
     scores = (b - a) / np.where(a == b, 1.0, np.maximum(a, b))
     return np.array([groups.total(groups.n * row) for row in scores]) / groups.total(groups.n)
 
 
-def _within_group(points: np.ndarray, weights: np.ndarray, labellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if len(points) > _MOST_POINTS_MEASURED_DIRECTLY:
-        found = [own_and_next(points, labels, split_by_label(points, weights, labels)) for labels in labellings]
+def _within_group(
+    points: np.ndarray, weights: np.ndarray, labellings: np.ndarray, method: Method
+) -> tuple[np.ndarray, np.ndarray]:
+    if method is not exact_sums or len(points) > _MOST_POINTS_MEASURED_DIRECTLY:
+        found = [own_and_next(points, labels, split_by_label(points, weights, labels), method) for labels in labellings]
         return tuple(np.swapaxes(found, 0, 1))
+    # For few points, all pairs give the same exact sums sooner.
     is_member = labellings[:, None, :] == np.arange(labellings.max() + 1)[:, None]
     loads = is_member * weights
     sizes = loads.sum(axis=2, keepdims=True)

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +24,9 @@ from flockwise.kernels.silhouette import sums_per_cluster
 from flockwise.operators.groups import one_task_each
 from flockwise.operators.points import usable
 from flockwise.operators.scoring.tiles import members_of, tile_work
-from flockwise.plans.bounded import collect_if_small
+from flockwise.plans.bounded import arrow_schema, collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS, TILE_ROWS, task_count
-from flockwise.plans.storage import materialize
+from flockwise.plans.reuse import reusable
 
 LOCATION = [*XY, "clust_id"]
 
@@ -37,16 +38,17 @@ def locations_of(labelled: DataFrame) -> DataFrame:
     return usable(labelled).where("clust_id IS NOT NULL").groupBy(*LOCATION).agg(F.expr("count(*) AS n"))
 
 
-def mean_distances(locations: DataFrame) -> DataFrame:
+def mean_distances(locations: DataFrame, *, own_only: bool = False) -> DataFrame:
     """One row per location and cluster, its own included: ``other_clust_id``, its size ``other_n``, ``mean_dist``.
 
+    With ``own_only``, a location is measured against its own cluster alone and gets one row.
     Few locations are broadcast to all tasks; beyond that, tasks exchange tiles with their neighbours.
     """
     spark = locations.sparkSession
-    locations = materialize(locations)
+    locations = reusable(locations)
     layout = _layout_of_sums(locations)
     held = collect_if_small(locations, BROADCAST_ROWS.of(spark))
-    sums = _by_tiles(locations, layout) if held is None else _by_broadcast(locations, held, layout)
+    sums = _by_tiles(locations, layout, own_only) if held is None else _by_broadcast(locations, held, layout, own_only)
     return sums.selectExpr(
         *LOCATION, "n", "other_clust_id", "bigint(rint(other_n)) AS other_n", "total / rint(other_n) AS mean_dist"
     )
@@ -56,22 +58,25 @@ def _layout_of_sums(locations: DataFrame) -> StructType:
     return locations.selectExpr("*", "clust_id AS other_clust_id", "0D AS other_n", "0D AS total").schema.toNullable()
 
 
-def _by_broadcast(locations: DataFrame, held: pa.Table, layout: StructType) -> DataFrame:
+def _by_broadcast(locations: DataFrame, held: pa.Table, layout: StructType, own_only: bool) -> DataFrame:
     spark = locations.sparkSession
     sources = spark.sparkContext.broadcast(sorted_by(held, XY))
     block_rows = 4 * TILE_ROWS.of(spark)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for targets in in_blocks(batches, block_rows):
-            yield from _sums(targets, sources.value)
+            yield from _sums(targets, sources.value, own_only)
 
     tasks = min(math.ceil((held.num_rows + 1) / _LEAST_TARGETS_PER_TASK), task_count(spark))
     return locations.repartitionByRange(tasks, *XY).mapInArrow(measure, layout)
 
 
-def _by_tiles(locations: DataFrame, layout: StructType) -> DataFrame:
+def _by_tiles(locations: DataFrame, layout: StructType, own_only: bool) -> DataFrame:
+    schema = arrow_schema(layout)
+
     def measure(targets: pa.Table, sources: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_sums(members_of(targets), members_of(sources)))
+        sums = _sums(members_of(targets), members_of(sources), own_only)
+        return pa.Table.from_batches((batch.select(schema.names).cast(schema) for batch in sums), schema)
 
     targets, sources = (one_task_each(side, "tile", "part") for side in tile_work(locations))
     return (
@@ -82,12 +87,22 @@ def _by_tiles(locations: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
-def _sums(targets: pa.Table, sources: pa.Table) -> Iterator[pa.RecordBatch]:
+def _sums(targets: pa.Table, sources: pa.Table, own_only: bool) -> Iterator[pa.RecordBatch]:
     codes, labels = encode(sources["clust_id"])
-    clusters = split_by_label(places(sources), sources["n"].to_numpy(), codes)
+    clusters, spots = split_by_label(places(sources), sources["n"].to_numpy(), codes), places(targets)
     own = {name: targets[name].combine_chunks() for name in LOCATION}
-    own["n"] = targets["n"].combine_chunks().cast(pa.int64())
-    for code, totals in enumerate(sums_per_cluster(places(targets), clusters, exact_sums)):
-        other = labels.take(np.full(len(totals), code))
-        size = np.full(len(totals), clusters[code].weights.sum())
-        yield pa.record_batch({**own, "other_clust_id": other, "other_n": size, "total": totals})
+    own = pa.record_batch({**own, "n": targets["n"].combine_chunks().cast(pa.int64())})
+
+    def result(rows: pa.RecordBatch, code: int, totals: np.ndarray) -> pa.RecordBatch:
+        found = labels.take(np.full(len(totals), code)), np.full(len(totals), clusters[code].weights.sum()), totals
+        return pa.record_batch([*rows.columns, *found], [*rows.column_names, "other_clust_id", "other_n", "total"])
+
+    if not own_only:
+        yield from (result(own, *found) for found in enumerate(sums_per_cluster(spots, clusters, exact_sums)))
+        return
+    own_codes = pc.index_in(own["clust_id"], labels).fill_null(-1).to_numpy()
+    by_label = np.argsort(own_codes, kind="stable")
+    present, firsts = np.unique(own_codes[by_label], return_index=True)
+    for code, rows in zip(present, np.split(by_label, firsts)[1:], strict=True):
+        if code >= 0:
+            yield result(own.take(rows), code, exact_sums(spots[rows], [clusters[code]])[0])

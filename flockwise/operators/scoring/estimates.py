@@ -1,7 +1,7 @@
 """Silhouette estimates for tables where the exact one costs more than the answer is worth.
 
 Nothing is sampled. Every point is counted into a fine grid of its cluster, and distances are measured
-to the cells of that grid. The error stays far below 0.01, and a rerun gives the same value.
+exactly to the cells of that grid, at every size. The error stays far below 0.01, and a rerun gives the same value.
 """
 
 from __future__ import annotations
@@ -17,79 +17,72 @@ from pyspark.sql import functions as F
 from flockwise.functions.geometry import XY, silhouette_of
 from flockwise.functions.numeric import exprs, steady_mean
 from flockwise.kernels.batches import encode, first_rows, in_blocks, places, sorted_by
-from flockwise.kernels.distance_sums import split_by_label
+from flockwise.kernels.distance_sums import exact_sums, split_by_label
 from flockwise.kernels.many_fits import Groups
-from flockwise.kernels.silhouette import mean_silhouettes, own_and_next
-from flockwise.operators.groups import map_groups, split_by_size
+from flockwise.kernels.silhouette import Method, mean_silhouettes, own_and_next
+from flockwise.operators.groups import map_groups
 from flockwise.operators.scoring.distances import LOCATION
-from flockwise.operators.scoring.silhouette import location_scores, silhouette_samples
+from flockwise.operators.scoring.silhouette import location_scores
 from flockwise.operators.summary import summarize
 from flockwise.plans.bounded import collect_if_small
-from flockwise.plans.limits import BROADCAST_ROWS, task_count
-from flockwise.plans.storage import cached, materialize
+from flockwise.plans.joins import join_lookup
+from flockwise.plans.limits import BROADCAST_ROWS
+from flockwise.plans.reuse import reusable
+from flockwise.plans.storage import cached
 
 _TARGETS_AT_ONCE = 262_144
-# A fine grid is usually precise enough at once. A coarse one takes more passes to get there, but fewer cells.
-_GRIDS = (256, 64)
+_GRID = 128
 
 
 def silhouette_estimate(labelled: DataFrame) -> DataFrame:
     """One row: the exact counts ``n`` and ``k``, and the estimated mean ``silhouette`` (null if k is below 2)."""
-    with cached(labelled, *LOCATION) as rows:
-        cells, held = _summarize_clusters(rows)
-    spread_out = cells.repartition(task_count(labelled.sparkSession), *XY)
-    scores = location_scores(cells) if held is None else _score_against(spread_out, held)
+    cells = _cells_of(labelled)
     counts = cells.agg(*exprs("coalesce(sum(n), 0) AS n", "count(DISTINCT clust_id) AS k"))
-    return counts.withColumn("silhouette", scores.agg(F.expr(steady_mean("s", "n"))).scalar())
+    return counts.withColumn("silhouette", location_scores(cells).agg(F.expr(steady_mean("s", "n"))).scalar())
 
 
 def silhouette_samples_estimate(labelled: DataFrame) -> DataFrame:
     """Every point with estimates of its ``a``, ``b`` and ``s`` added. Fewer than two clusters give no rows.
 
-    The points are scored where they lie, without a shuffle. If there are so many clusters that their
-    grids cannot be broadcast, the exact values are computed instead.
+    The points are scored where they lie, without a shuffle. If there are too many cells to broadcast, the
+    points join them as locations without weight, which gives the same values.
     """
-    labelled = materialize(labelled)
-    _, held = _summarize_clusters(labelled)
-    return silhouette_samples(labelled) if held is None else _score_against(labelled, held)
+    labelled = reusable(labelled)
+    cells = _cells_of(labelled)
+    if (held := collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))) is not None:
+        return _score_against(labelled, held)
+    locations = cells.union(labelled.selectExpr(*LOCATION, "0L")).groupBy(*LOCATION).agg(F.sum("n").alias("n"))
+    scores = location_scores(locations).drop("n")
+    return join_lookup(labelled, scores, LOCATION).select(*labelled.columns, "a", "b", "s")
 
 
 def silhouette_per_group(labelled: DataFrame, group: str) -> DataFrame:
-    """:func:`silhouette_estimate` for every group alone. Only the large groups are reduced to grids."""
-    small, large = split_by_size(labelled.select(group, *LOCATION), group)
-    blocks = small.selectExpr("*", "1L AS n")
-    if large is not None:
-        with cached(large) as rows:
-            blocks = blocks.unionByName(summarize(rows, [group, "clust_id"], squared=False).drop("scatter"))
-    return score_blocks(blocks, group)
+    """:func:`silhouette_estimate` for every group alone."""
+    return score_blocks(_cells_of(labelled, group), group)
 
 
-def score_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
+def score_blocks(blocks: DataFrame, *keys: str, method: Method = exact_sums) -> DataFrame:
     """``(*keys, n, k, silhouette)`` for labelled rows with a count ``n``, where each key has boundedly many."""
 
     def score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
         groups = Groups.of(block, sizes)
         labels_so_far = (np.diff(encode(block["clust_id"])[0], prepend=0) != 0).cumsum()
         slots = labels_so_far - groups.per_point(labels_so_far[groups.starts])
+        silhouettes = mean_silhouettes(groups, slots[None], method)[0]
         yield (
             first_rows(block.select(keys), sizes)
             .append_column("n", [groups.total(groups.n)])
             .append_column("k", [slots[sizes.cumsum() - 1] + 1])
-            .append_column("silhouette", pa.array(mean_silhouettes(groups, slots[None])[0], from_pandas=True))
+            .append_column("silhouette", pa.array(silhouettes, from_pandas=True))
         )
 
     layout = blocks.selectExpr(*keys, "0L AS n", "0L AS k", "0D AS silhouette").schema
     return map_groups(blocks, keys, ["clust_id", *XY], score, layout)
 
 
-def _summarize_clusters(labelled: DataFrame) -> tuple[DataFrame, pa.Table | None]:
-    """The cells of all clusters, and the same in memory if they may be broadcast."""
-    for grid in _GRIDS:
-        cells = summarize(labelled, ["clust_id"], squared=False, grid=grid).select(*LOCATION, "n")
-        held = collect_if_small(cells, BROADCAST_ROWS.of(labelled.sparkSession))
-        if held is not None:
-            break
-    return cells, held
+def _cells_of(labelled: DataFrame, *group: str) -> DataFrame:
+    with cached(labelled, *group, *LOCATION) as rows:
+        return summarize(rows, [*group, "clust_id"], squared=False, grid=_GRID).select(*group, *LOCATION, "n")
 
 
 def _score_against(targets: DataFrame, cells: pa.Table) -> DataFrame:

@@ -9,7 +9,7 @@ from flockwise.functions.geometry import CENTRE_XY, XY, distance, fields, silhou
 from flockwise.functions.numeric import exprs
 from flockwise.operators.centres import cluster_moments
 from flockwise.plans.joins import join_lookup
-from flockwise.plans.storage import materialize
+from flockwise.plans.reuse import reusable
 
 # Below this, a squared error or a distance between means counts as zero.
 _NEGLIGIBLE = 1e-9
@@ -20,7 +20,7 @@ def silhouette_squared(labelled: DataFrame, group: str) -> DataFrame:
 
     A point's mean squared distance to a cluster is its squared distance to the mean plus the variance.
     """
-    labelled = materialize(labelled.select(group, "clust_id", *XY))
+    labelled = reusable(labelled.select(group, "clust_id", *XY))
     clusters = _clusters_per_group(cluster_moments(labelled, [group, "clust_id"]), group)
     mean_d2 = f"{squared_distance(XY, fields('c', CENTRE_XY))} + c.variance"
     return (
@@ -42,7 +42,7 @@ def validity_indices(labelled: DataFrame, group: str) -> DataFrame:
     An index is null where it is undefined: for one cluster, without any scatter, or if two means coincide.
     """
     keys = [group, "clust_id"]
-    labelled = materialize(labelled.select(*keys, *XY))
+    labelled = reusable(labelled.select(*keys, *XY))
     clusters = (
         join_lookup(labelled, cluster_moments(labelled, keys), keys)
         .groupBy(*keys, "n", *CENTRE_XY, "variance")

@@ -29,7 +29,7 @@ _IS_OWN = "other_clust_id = clust_id"
 
 def cohesion(labelled: DataFrame, include_self: bool = True) -> DataFrame:
     """``(pk_col, clust_id, a)`` for every point."""
-    own = mean_distances(locations_of(labelled)).where(_IS_OWN)
+    own = mean_distances(locations_of(labelled), own_only=True)
     per_location = own.selectExpr(*LOCATION, f"coalesce({_own_distance(include_self)}, 0D) AS a")
     return join_lookup(labelled, per_location, LOCATION).select("pk_col", "clust_id", "a")
 
@@ -86,7 +86,7 @@ def silhouette_by_cluster(labelled: DataFrame, include_self: bool = True) -> Dat
 
 def cluster_medoids(labelled: DataFrame) -> DataFrame:
     """Per cluster, the member with the least ``mean_dist`` to all ``n`` members; the lowest key on ties."""
-    own = materialize(mean_distances(locations_of(labelled)).where(_IS_OWN))
+    own = materialize(mean_distances(locations_of(labelled), own_only=True))
     least = own.groupBy("clust_id").agg(F.expr("min(mean_dist) AS least"))
     best = join_lookup(own, least, ["clust_id"]).where(f"mean_dist <= least + {_TIE}")
     return (

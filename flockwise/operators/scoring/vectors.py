@@ -1,13 +1,15 @@
 """The exact silhouette of labelled vectors with many features.
 
 In many dimensions all points are about equally far apart, so no summary can stand in for distant ones
-and the arithmetic is quadratic. It is laid out like a block matrix product: tasks receive blocks of
-bounded size, multiply them, and return one sum per point and cluster. No pair ever becomes a row.
+and the arithmetic is quadratic. It is laid out like a block matrix product: the vectors are packed once into
+blocks of bounded size, and each pair of blocks is multiplied once, which gives both of them one sum per point
+and cluster. No pair of points ever becomes a row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ from flockwise.functions.geometry import silhouette_of
 from flockwise.functions.numeric import exprs, steady_mean
 from flockwise.kernels.batches import encode
 from flockwise.kernels.distance_sums import split_by_label, vector_sums
-from flockwise.operators.groups import one_task_each
+from flockwise.operators.groups import spread
 from flockwise.plans.bounded import arrow_schema
+from flockwise.plans.joins import Lookup
 from flockwise.plans.limits import TILE_ROWS, task_count
-from flockwise.plans.storage import materialize
+from flockwise.plans.reuse import reusable
 
 
 def vector_silhouette(labelled: DataFrame) -> DataFrame:
@@ -30,24 +33,9 @@ def vector_silhouette(labelled: DataFrame) -> DataFrame:
     ``labelled`` has a ``vector`` of finite doubles, equally long on all rows. A point counts itself in its
     own cluster's mean distance.
     """
-    spark = labelled.sparkSession
-    counted = labelled.where("clust_id IS NOT NULL").groupBy("vector", "clust_id").agg(F.expr("count(*) AS n"))
-    vectors = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
-    n_blocks = math.ceil(max(vectors.count() / TILE_ROWS.of(spark), math.sqrt(2 * task_count(spark))))
-    own_block = f"int(pmod(xxhash64(id), {n_blocks}))"
-    every_block = f"explode(sequence(0, {n_blocks - 1}))"
-    targets = vectors.selectExpr("*", f"{own_block} AS row", f"{every_block} AS column")
-    sources = vectors.selectExpr("*", f"{every_block} AS row", f"{own_block} AS column")
-
-    layout = vectors.selectExpr("id", "clust_id", "n", "clust_id AS other", "n AS other_n", "0D AS total").schema
-    schema = arrow_schema(layout)
-    sums = (
-        one_task_each(targets, "row", "column")
-        .cogroup(one_task_each(sources, "row", "column"))
-        .applyInArrow(lambda left, right: _block_sums(left, right, schema), layout.toNullable())
-    )
     return (
-        sums.groupBy("id", "clust_id", "n", "other")
+        block_sums(labelled)
+        .groupBy("id", "clust_id", "n", "other")
         .agg(F.expr("sum(total) / sum(other_n) AS mean"))
         .groupBy("id", "clust_id", "n")
         .agg(*exprs("max(if(other = clust_id, mean, NULL)) AS a", "min(if(other = clust_id, NULL, mean)) AS b"))
@@ -57,18 +45,49 @@ def vector_silhouette(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _block_sums(targets: pa.Table, sources: pa.Table, schema: pa.Schema) -> pa.Table:
-    if not targets.num_rows or not sources.num_rows:
-        return schema.empty_table()
-    codes, labels = encode(sources["clust_id"])
-    left = _matrix(targets)
-    clusters = split_by_label(_matrix(sources), sources["n"].to_numpy(), codes)
-    totals = np.concatenate([vector_sums(left, cluster) for cluster in clusters])
-    other, target = np.divmod(np.arange(len(totals)), len(left))
-    sizes = np.array([int(cluster.weights.sum()) for cluster in clusters])
-    own = targets.select(["id", "clust_id", "n"]).take(target).columns
-    return pa.table([*own, labels.take(other), sizes[other], totals], schema=schema)
+def block_sums(labelled: DataFrame) -> DataFrame:
+    """Per distinct vector, block and cluster ``other`` in it: the ``total`` distance to its ``other_n`` members."""
+    spark = labelled.sparkSession
+    counted = reusable(labelled.where("clust_id IS NOT NULL").groupBy("vector", "clust_id").count())
+    n_blocks = math.ceil(max(counted.count() / TILE_ROWS.of(spark), math.sqrt(4 * task_count(spark))))
+    member = "struct(vector, clust_id, count AS n)"
+    packed = counted.groupBy(F.expr(f"pmod(xxhash64(vector, clust_id), {n_blocks}) AS block")).agg(
+        *exprs(f"collect_list({member}) AS members", "sum(size(vector) DIV 4 + 1) AS size")
+    )
+    blocks = Lookup(packed, ["block"], size="size")
+
+    # Only block numbers are dealt out. The vectors follow by broadcast if they are few, and by a join otherwise.
+    pairs = spark.range(n_blocks).selectExpr("id AS block", f"explode(sequence(id, {n_blocks - 1})) AS partner")
+    firsts = blocks.attach_to(spread(pairs, ["block", "partner"]))
+    both = blocks.attach_to(firsts.selectExpr("block AS first", "members AS first_members", "partner AS block"))
+    layout = counted.selectExpr("0L AS id", "clust_id", "0L AS n", "clust_id AS other", "0L AS other_n", "0D AS total")
+    schema = arrow_schema(layout.schema)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = _Block(batch["first"][row].as_py(), batch["first_members"][row].values)
+                other = _Block(batch["block"][row].as_py(), batch["members"][row].values)
+                forth, back = vector_sums(one.clusters, other.clusters)
+                yield one.rows_of(forth, other, schema)
+                if one.number != other.number:
+                    yield other.rows_of(back, one, schema)
+
+    return both.mapInArrow(measure, layout.schema.toNullable())
+
+
+class _Block:
+    """The vectors of one block, cluster after cluster."""
 
+    def __init__(self, number: int, members: pa.StructArray) -> None:
+        self.number, table = number, pa.Table.from_struct_array(members)
+        codes, self.labels = encode(table["clust_id"])
+        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        self.clusters = split_by_label(vectors, table["n"].to_numpy(), codes)
+        self.members = table.select(["clust_id", "n"]).take(np.argsort(codes, kind="stable")).to_batches()[0]
 
-def _matrix(block: pa.Table) -> np.ndarray:
-    return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
+    def rows_of(self, sums: np.ndarray, other: _Block, schema: pa.Schema) -> pa.RecordBatch:
+        member, cluster = np.divmod(np.arange(sums.size), sums.shape[1])
+        sizes = np.array([int(members.weights.sum()) for members in other.clusters])
+        own = (self.number << 32) + member, *self.members.take(member).columns
+        return pa.record_batch([*own, other.labels.take(cluster), sizes[cluster], sums.ravel()], schema=schema)

@@ -69,6 +69,15 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_set", names, scope="session")
 
 
+def pytest_collection_modifyitems(items):
+    """Only ``odd`` runs with tiny limits, so only there is anything to compare with the default ones."""
+    items[:] = [
+        item
+        for item in items
+        if "with_default_limits" not in item.fixturenames or item.callspec.params["data_set"] == "odd"
+    ]
+
+
 @pytest.fixture(scope="session")
 def folder(data_set, spark, tmp_path_factory) -> str:
     if data_set == "odd":
@@ -81,9 +90,17 @@ def folder(data_set, spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def tables(request, data_set, folder, spark) -> Tables:
+    return _run_selected(request, spark, folder, TINY_LIMITS if data_set == "odd" else {})
+
+
+@pytest.fixture(scope="session")
+def with_default_limits(request, folder, spark) -> Tables:
+    return _run_selected(request, spark, folder, {})
+
+
+def _run_selected(request, spark, folder: str, limits: dict[str, int]) -> Tables:
     """Run the jobs that the selected tests name. They run side by side, which also shows that they share no state."""
     names = {name for item in request.session.items for name in re.findall(r"\w+", item.name.removeprefix("test_"))}
-    limits = TINY_LIMITS if data_set == "odd" else {}
     with lowered_limits(spark, **limits), ThreadPoolExecutor(5) as pool:
         results = {job: pool.submit(_run, job, spark, folder) for name, job in JOBS.items() if name in names}
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty(), "a job left a cache behind"

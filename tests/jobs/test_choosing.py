@@ -60,7 +60,7 @@ def test_kmeans_best_of_restarts(tables):
 def test_consensus_clusters(tables):
     result = tables.run(choosing.consensus_clusters, "pk_col")
     assert_same_points(result, tables.points())
-    assert result["clust_id"].between(1, 4).all()
+    assert result["clust_id"].between(1, 3).all()
     assert result["agreement"].between(0.3, 1).all()
     assert (result.groupby(["x_val", "y_val"])[["clust_id", "agreement"]].nunique() == 1).all(axis=None)
 

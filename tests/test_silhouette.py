@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 import flockwise as fw
-from flockwise.operators.scoring.distances import locations_of
+from flockwise.operators.scoring.distances import locations_of, mean_distances
 from flockwise.operators.scoring.tiles import tile_work
+from flockwise.operators.scoring.vectors import block_sums
 from tests.support import brute_force
 from tests.support.checks import assert_close, fetch
 from tests.support.frames import blobs, frame, labels_of, points_at
@@ -75,7 +76,7 @@ def test_tiles_stay_exact_and_local_at_extreme_scales(spark, limits, offset, out
     assert sources.where("size(members) <= 16").count() < targets.count() ** 2 / 5
 
 
-@pytest.mark.parametrize(("outlier", "broadcast_rows"), [(5e4, 100_000), (0, 9_000)], ids=["stretched", "coarse"])
+@pytest.mark.parametrize(("outlier", "broadcast_rows"), [(5e4, 100_000), (0, 9_000)], ids=["stretched", "tiles"])
 def test_estimates_hold_on_a_grid_that_must_be_refined(spark, limits, outlier, broadcast_rows):
     limits(broadcast_rows=broadcast_rows)
     places, labels = blobs(12_000, [(0, 0), (9, 0)])
@@ -86,6 +87,23 @@ def test_estimates_hold_on_a_grid_that_must_be_refined(spark, limits, outlier, b
     assert_close(fw.silhouette_estimate(labelled).first(), (12_000, 2, s.mean()), atol=0.002)
 
 
+@pytest.mark.parametrize("broadcast_rows", [100_000, 100], ids=["broadcast", "tiles"])
+def test_own_distances_are_measured_once_per_location(spark, limits, broadcast_rows):
+    limits(broadcast_rows=broadcast_rows, tile_rows=64)
+    places, labels = blobs(600, [(0, 0), (9, 0), (300, 0)])
+    own = fetch(mean_distances(locations_of(points_at(spark, places, labels)), own_only=True), "x_val")
+    assert_close(own["mean_dist"], brute_force.silhouette(places, labels)[0][np.argsort(places[:, 0])])
+
+
+def test_every_vector_meets_every_other_exactly_once(spark, limits):
+    limits(tile_rows=8)
+    vectors = np.random.default_rng(0).normal(size=(70, 5))
+    rows = frame(spark, zip(vectors.tolist(), np.arange(70) % 3), "vector array<double>, clust_id int")
+    sums = fetch(block_sums(rows), "id").groupby("id")[["other_n", "total"]].sum()
+    assert sums["other_n"].tolist() == [70] * 70
+    assert_close(np.sort(sums["total"]), np.sort(np.sqrt(brute_force.squared(vectors, vectors)).sum(axis=1)))
+
+
 def test_coinciding_clusters_have_defined_ratings(spark):
     labelled = points_at(spark, [(0.1, 0.7)] * 4, [1, 1, 1, 2]).selectExpr("*", "1 AS site")
     assert fw.silhouette_squared(labelled, "site").collect() == [(1, 4, 2, 0.0)]
