@@ -9,12 +9,13 @@ from flockwise.functions.geometry import CENTRE_XY
 from flockwise.functions.numeric import exprs, finite
 from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
-from flockwise.plans.joins import Lookup, join_lookup
-from flockwise.plans.ordering import with_offset
-from flockwise.plans.storage import materialize
+from flockwise.plans.joins import Lookup
+from flockwise.plans.ordering import with_rank
+from flockwise.plans.reuse import reusable
 
-# A group with more versions than this has its history cut into eras of about this many.
 _VERSIONS_PER_ERA = 16
+# Start times in one node of the tree above the eras.
+_CHILDREN = 32
 
 
 def latest_versions(centres: DataFrame, group: str, count: int = 1) -> DataFrame:
@@ -42,49 +43,39 @@ def assign_as_of(points: DataFrame, centres: DataFrame, group: str, time: str) -
 class CentreHistory:
     """All versions, packed once for any number of :func:`assign_as_of` lookups.
 
-    A point only meets the few versions of its own era, however long the history of its group is.
+    A long history is cut into *eras* of equally many versions, however those bunch in time. A point finds its
+    era by descending a tree of start times, one join per level, and meets only the versions of that era.
     """
 
     def __init__(self, centres: DataFrame, group: str) -> None:
-        versions = pack_centres(centres, [group, "valid_from"], keep=finite(*CENTRE_XY))
-        calendars = (
-            versions.selectExpr(group, "unix_seconds(valid_from) AS start")
-            .groupBy(group)
-            .agg(*exprs("min(start) AS _first", "max(start) AS _last", "count(*) AS n"))
-            .selectExpr(group, "_first", "_last", f"ceil(n / {_VERSIONS_PER_ERA}) AS _eras")
-            .where("_eras > 1")
-        )
-        self._group = group
-        self._keys = [group]
-        self._calendars = None
-        if not calendars.isEmpty():
-            self._keys = [group, "_era"]
-            self._calendars = materialize(calendars)
-            last_era = f"if(valid_to IS NULL, coalesce(_eras - 1, 0), {_era_of('valid_to')})"
-            dated = join_lookup(_with_end(versions, group), self._calendars, [group], "left")
-            versions = dated.selectExpr("*", f"explode(sequence({_era_of('valid_from')}, {last_era})) AS _era")
-        history = F.expr("sort_array(collect_list(struct(valid_from, centres))) AS _history")
-        histories = versions.groupBy(*self._keys).agg(history, F.expr("sum(size(centres) + 1) AS _size"))
-        self._histories = Lookup(histories, self._keys, size="_size")
+        versions = reusable(pack_centres(centres, [group, "valid_from"], keep=finite(*CENTRE_XY)))
+        longest = versions.groupBy(group).count().selectExpr("coalesce(max(count), 0)").first()[0]
+        is_long = longest > _VERSIONS_PER_ERA
+        versions = with_rank(versions, group, ["valid_from"], "no") if is_long else versions.selectExpr("*", "0L AS no")
+
+        def packed(rows: DataFrame, span: int, entry: str, size: str) -> DataFrame:
+            totals = exprs(f"sort_array(collect_list({entry})) AS _entries", f"sum({size}) AS _size")
+            return rows.groupBy(group, F.expr(f"no DIV {span} AS _node")).agg(*totals)
+
+        self.eras = packed(versions, _VERSIONS_PER_ERA, "struct(valid_from, centres)", "size(centres) + 1")
+        self._leaves, self._levels = Lookup(self.eras, [group, "_node"], size="_size"), []
+        span = _VERSIONS_PER_ERA
+        while span < longest:
+            starts = packed(versions.where(f"no % {span} = 0"), span * _CHILDREN, "valid_from", "1")
+            self._levels.insert(0, Lookup(starts.where("_size > 1"), [group, "_node"], size="_size"))
+            span *= _CHILDREN
 
     def assign(self, points: DataFrame, time: str) -> DataFrame:
-        rows = points = points.drop("valid_from", "clust_id", "dist")
-        if self._calendars is not None:
-            rows = join_lookup(rows, self._calendars, [self._group], "left").selectExpr("*", f"{_era_of(time)} AS _era")
-        in_force = F.expr(f"get(_history, size(filter(_history.valid_from, start -> start <= {time})) - 1)")
-        rows = self._histories.attach_to(rows, "left").withColumn("_version", in_force)
+        points = points.drop("valid_from", "clust_id", "dist")
+        rows = points.selectExpr("*", "0L AS _node")
+        for level in self._levels:
+            child = F.expr(f"_node * {_CHILDREN} + greatest({_last_begun('_entries', time)}, 0)")
+            rows = level.attach_to(rows, "left").withColumn("_node", child).drop("_entries", "_size")
+        in_force = F.expr(f"get(_entries, {_last_begun('_entries.valid_from', time)})")
+        rows = self._leaves.attach_to(rows, "left").withColumn("_version", in_force)
         labelled = assign_from_array(rows, "_version.centres")
         return labelled.select(*points.columns, "_version.valid_from", "clust_id", "dist")
 
 
-def _with_end(versions: DataFrame, group: str) -> DataFrame:
-    """Add ``valid_to``, the start of the next version. A window would put a group's whole history in one task."""
-    numbered = with_offset(versions, [group, "valid_from"])
-    following = numbered.selectExpr(group, "offset - 1 AS offset", "valid_from AS valid_to")
-    return numbered.join(following, [group, "offset"], "left")
-
-
-def _era_of(time: str) -> str:
-    """Eras split the time between a group's first and last version evenly; a group without any has era 0."""
-    share = f"(unix_seconds({time}) - _first) / (_last - _first + 1)"
-    return f"greatest(least(floor({share} * _eras), _eras - 1), 0)"
+def _last_begun(starts: str, time: str) -> str:
+    return f"size(filter({starts}, start -> start <= {time})) - 1"
