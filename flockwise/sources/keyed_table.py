@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockwise.plans.limits import BROADCAST_ROWS
-from flockwise.plans.storage import materialize
+from flockwise.plans.storage import hadoop_path, materialize
 from flockwise.sources.versions import Version, list_versions, write_version
 
-_WHOLE, _CHANGES = "whole", "changes"
+# A version holds the whole table, one update, or all updates from the one whose number follows ``since``.
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
+_MOST_KEYS_NAMED = 256
+
+# Small pages without dictionaries, so that a filter on a sorted column lets Parquet skip nearly all of a file.
+SEEKABLE = {"parquet.page.row.count.limit": "2048", "parquet.enable.dictionary": "false"}
 
 
 class KeyedTable:
-    """An update stores only the changed rows, and a read takes the newest row of every key.
+    """An update stores only the changed rows, sorted by key, and a read takes the newest row of every key.
 
-    After ``compact_after`` updates the next one stores the whole table, which keeps reads short. Passing a
-    micro-batch's number as ``version`` makes a write safe to repeat: a version that exists is not written again.
+    After ``compact_after`` updates the next one is merged with the recent ones, which keeps reads short. Older
+    data is only rewritten once the updates on top of it reach half its size. Passing a micro-batch's number as
+    ``version`` makes a write safe to repeat: a version that exists is not written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16) -> None:
@@ -29,6 +36,13 @@ class KeyedTable:
         self.keys = list(keys)
         self.compact_after = compact_after
         self._schema: StructType | None = None
+        self._remembered: list[Version] | None = None
+
+    def for_sole_writer(self) -> KeyedTable:
+        """The same table for a job that alone writes to it, and so need not list its folder again."""
+        table = copy(self)
+        table._remembered = self._current()
+        return table
 
     def latest_version(self) -> int | None:
         """The number of the last write, or ``None`` before the first."""
@@ -39,6 +53,11 @@ class KeyedTable:
         latest = self.latest_version()
         return latest is not None and latest >= version
 
+    def superseded(self) -> list[str]:
+        """The folders that no later read needs. Their owner may delete them once earlier reads have ended."""
+        current = self._current()
+        return [version.path for version in list_versions(self.spark, self.folder) if version not in current]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         current = self._current()
@@ -49,21 +68,26 @@ class KeyedTable:
     def with_stored(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
         """Add ``stored`` to ``rows``, which have one row per key: the table's row for that key, or null.
 
-        For few rows the table is scanned but not shuffled. ``among`` can rule out parts of it unread.
+        The table is read as :func:`narrowing_to` says, and ``among``, a test on keys, can rule out more of it.
+        Before the first write, ``stored`` has the columns of ``rows``.
         """
-        rows, current = materialize(rows), self.read().where(among)
-        if rows.count() <= BROADCAST_ROWS.of(self.spark):
-            current = current.join(F.broadcast(rows.select(*self.keys)), self.keys, "left_semi")
-        return rows.join(current.selectExpr(*self.keys, "struct(*) AS stored"), self.keys, "left")
+        rows, current = materialize(rows), self._current()
+        if not current:
+            return rows.withColumn("stored", F.lit(None).cast(rows.schema.toNullable()))
+        narrow = narrowing_to(rows, self.keys)
+        found = self._overlay([narrow(self._load(version).where(among)) for version in current])
+        return rows.join(found.selectExpr(*self.keys, "struct(*) AS stored"), self.keys, "left")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert ``rows``, one per key, in place of any with the same key. Returns whether it wrote."""
         current = self._current()
-        if not current:
-            return self._write(rows, _WHOLE, version, current)
         if len(current) <= self.compact_after:
-            return self._write(rows, _CHANGES, version, current)
-        return self._write(self._overlay([*map(self._load, current), rows]), _WHOLE, version, current)
+            return self._write(rows, _CHANGES if current else _WHOLE, version, current)
+        sizes = [self._bytes_of(stored) for stored in current]
+        first = max(len(current) - 2, 0)
+        first = next((no for no in range(first) if sizes[no] <= 2 * sum(sizes[no + 1 :])), first)
+        kind = f"{_SINCE}{current[first].number}" if first else _WHOLE
+        return self._write(self._overlay([*map(self._load, current[first:]), rows]), kind, version, current)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make ``rows`` the whole content. Returns whether it wrote."""
@@ -73,14 +97,19 @@ class KeyedTable:
         following = current[-1].number + 1 if current else 0
         if number is not None and number < following:
             return False
-        write_version(rows, self.folder, following if number is None else number, kind)
+        number = following if number is None else number
+        written = write_version(rows.sortWithinPartitions(*self.keys), self.folder, number, kind, **SEEKABLE)
         self._schema = rows.schema if kind == _WHOLE else self._schema
+        if self._remembered is not None:
+            self._remembered = _needed([*current, written])
         return True
 
     def _current(self) -> list[Version]:
-        """The last whole version and the changes since."""
-        versions = list_versions(self.spark, self.folder)
-        return versions[max((no for no, version in enumerate(versions) if version.kind == _WHOLE), default=0) :]
+        return _needed(list_versions(self.spark, self.folder)) if self._remembered is None else self._remembered
+
+    def _bytes_of(self, version: Version) -> int:
+        files, path = hadoop_path(self.spark, version.path)
+        return files.getContentSummary(path).getLength()
 
     def _load(self, version: Version) -> DataFrame:
         self._schema = self._schema or self.spark.read.parquet(version.path).schema
@@ -97,3 +126,36 @@ class KeyedTable:
             return unchanged.unionByName(changes[0])
         newest = all_changes.groupBy(*self.keys).agg(F.max_by(F.struct(*whole.columns), "_no").alias("_row"))
         return unchanged.unionByName(newest.select("_row.*"))
+
+
+def narrowing_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that leaves a stored table at least those of its rows whose ``keys`` occur in ``rows``.
+
+    A few values of the first key are named in the scan, which then skips all other pages. More are named by
+    their range. Unless ``rows`` are too many to broadcast, nothing else of the table goes on to a shuffle.
+    """
+    key = F.col(keys[0])
+    n_rows, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    values = [value for (value,) in rows.select(key).distinct().collect()] if n_rows <= _MOST_KEYS_NAMED else []
+    is_wanted = _is_among(key, values) if values else key.between(low, high)
+    if n_rows > BROADCAST_ROWS.of(rows.sparkSession):
+        return lambda stored: stored.where(is_wanted)
+    wanted = F.broadcast(rows.select(*keys))
+    return lambda stored: stored.where(is_wanted).join(wanted, list(keys), "left_semi").select(*stored.columns)
+
+
+def _is_among(key: Column, values: Sequence) -> Column:
+    """A balanced tree of comparisons. Parquet would judge pages by only the ends of a long ``IN`` list."""
+    half = len(values) // 2
+    return _is_among(key, values[:half]) | _is_among(key, values[half:]) if half else key == values[0]
+
+
+def _needed(versions: Sequence[Version]) -> list[Version]:
+    """The versions that no later one has merged or replaced, oldest first."""
+    needed = []
+    for version in versions:
+        if version.kind != _CHANGES:
+            first = 0 if version.kind == _WHOLE else int(version.kind.removeprefix(_SINCE))
+            needed = [earlier for earlier in needed if earlier.number < first]
+        needed.append(version)
+    return needed

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockwise.plans.storage import hadoop_path
+
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -15,15 +17,17 @@ class Version:
     path: str
 
 
-def write_version(rows: DataFrame, folder: str, number: int, kind: str) -> None:
+def write_version(rows: DataFrame, folder: str, number: int, kind: str, **options: str) -> Version:
     """Add a version. Every attempt takes a new path, so nothing is overwritten and a failed one does no harm."""
-    rows.write.parquet(f"{folder}/{number:010d}-{kind}-{uuid.uuid4().hex}")
+    files, path = hadoop_path(rows.sparkSession, f"{folder}/{number:010d}-{kind}-{uuid.uuid4().hex}")
+    version = Version(number, kind, files.makeQualified(path).toString())
+    rows.write.options(**options).parquet(version.path)
+    return version
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The versions whose write finished, oldest first."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, markers = hadoop_path(spark, f"{folder}/*/_SUCCESS")
     versions = []
     for marker in file_system.globStatus(markers) or ():
         path = marker.getPath().getParent().toString()

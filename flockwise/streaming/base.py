@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flockwise.kernels.batches import in_blocks
 from flockwise.plans.limits import SHUFFLE_PARTITIONS, task_count
+from flockwise.plans.storage import working_data
 from flockwise.sources.keyed_table import KeyedTable
 
 # A feed may repeat a row after any delay, so its keys are remembered for good: on disk, not on the heap.
@@ -58,7 +59,8 @@ class LiveTable(ABC):
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(feed, availableNow=True).awaitTermination()
+        with working_data():
+            self.start(feed, availableNow=True).awaitTermination()
 
 
 def drop_copies(feed: DataFrame, key: str) -> DataFrame:
@@ -74,7 +76,18 @@ def drop_copies(feed: DataFrame, key: str) -> DataFrame:
     return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([key])
 
 
-def upsert_updates(updates: DataFrame, table: KeyedTable, batch_no: int) -> None:
+def each_batch(feed: DataFrame, apply: Callable[..., None], *tables: KeyedTable) -> DataStreamWriter:
+    """Call ``apply(*tables, batch, batch_no)`` for every micro-batch, and release its working data afterwards."""
+    own_tables = [table.for_sole_writer() for table in tables]
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with working_data():
+            apply(*own_tables, batch, batch_no)
+
+    return feed.writeStream.foreachBatch(run)
+
+
+def upsert_updates(table: KeyedTable, updates: DataFrame, batch_no: int) -> None:
     """Store the rows that a stateful micro-batch changed, once however often the batch is run."""
     if not table.upsert(updates, batch_no):
         # The rows are already stored, but the batch must still be computed for its state to be saved.

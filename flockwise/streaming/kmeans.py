@@ -13,14 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.utc import utc_day
 from flockwise.kernels.batches import coordinates
-from flockwise.operators.centres import Centres
+from flockwise.kernels.cloud import Cloud
+from flockwise.operators.assign import assign_nearest
+from flockwise.operators.centres import Centres, centroids
 from flockwise.operators.fitting.fading import follow_periods
 from flockwise.operators.points import usable
 from flockwise.plans.bounded import small_table
-from flockwise.plans.storage import cached
-from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable
+from flockwise.plans.storage import cached, materialize
+from flockwise.sources.keyed_table import SEEKABLE, KeyedTable, narrowing_to
+from flockwise.streaming.base import LiveTable, each_batch
 
+_KEY = ["position_id", "load_day"]
 _ARCHIVE = "position_id bigint, x_val double, y_val double, batch_no bigint, load_day date"
 _HISTORY = "load_day date, clust_id int, n bigint, clust_x_val double, clust_y_val double, weight double"
 
@@ -31,8 +34,8 @@ class DailyCentres(LiveTable):
     Each day multiplies all weights by ``decay``, and then moves every centre to the weighted mean of its
     old place and its new points.
 
-    A micro-batch starts from the stored centres of the day before its earliest new row. On a feed in order
-    of arrival that only redoes the day that is still open, and no day is ever applied on top of itself.
+    A day's points are labelled by the centres that the day began with, so a micro-batch adds only its own new
+    rows to the day that is still open. Only a new row for an earlier day has the days since then replayed.
     """
 
     def __init__(self, centres: DataFrame, folder: str, decay: float = 0.5) -> None:
@@ -47,45 +50,64 @@ class DailyCentres(LiveTable):
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         points = usable(feed).selectExpr("position_id", *XY, f"{utc_day('loaded_at')} AS load_day")
-        return points.writeStream.foreachBatch(self._apply)
+        return each_batch(points, self._apply, self._history)
 
-    def _apply(self, points: DataFrame, batch_no: int) -> None:
-        if not len(self._start) or self._history.has_version(batch_no):
+    def _apply(self, history: KeyedTable, batch: DataFrame, batch_no: int) -> None:
+        if not len(self._start) or history.has_version(batch_no):
             return
-        first_day = self._first_changed_day(points, batch_no)
+        stored = small_table(self.spark, [], _HISTORY) if history.latest_version() is None else history.read()
+        open_day = stored.agg(F.max("load_day")).first()[0]
+        news = self._unseen(materialize(batch.distinct()), open_day, batch_no)
+        first_day = news.agg(F.min("load_day")).first()[0]
         if first_day is None:
             return
-        # Copies share their day and are merged on reading, which also makes it safe to append a batch twice.
-        news = points.where(F.col("load_day") >= first_day).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        news.write.mode("append").partitionBy("load_day").parquet(self._archive)
-        pending = self._archived_since(first_day).drop("batch_no").distinct().sortWithinPartitions("load_day")
+        # A batch that runs again is appended again. Its copies are merged on reading.
+        archived = news.withColumn("batch_no", F.lit(batch_no).cast("bigint")).sortWithinPartitions(*_KEY[::-1])
+        archived.write.options(**SEEKABLE).mode("append").partitionBy("load_day").parquet(self._archive)
+
+        state, days = self._state(stored.where(F.col("load_day") < first_day)), []
+        if first_day == open_day:
+            state = self._topped_up(self._state(stored), state.coords, news.where(F.col("load_day") == open_day))
+            days, news = [(open_day.isoformat(), state)], news.where(F.col("load_day") > open_day)
+        elif open_day is not None and first_day < open_day:
+            news = self._archived().where(F.col("load_day") >= first_day).drop("batch_no").distinct()
         # As text, the day is no part of the generated code, so all days share one compiled scan.
-        with cached(pending, "string(load_day) AS day", *XY) as rows:
-            days = list(self._follow(rows, *self._state_before(first_day)))
-        self._history.upsert(small_table(self.spark, days, _HISTORY).hint("rebalance"), batch_no)
-
-    def _first_changed_day(self, points: DataFrame, batch_no: int) -> date | None:
-        """The earliest day to redo. A late copy of a known row must not reopen the day that it first came."""
-        first_day = points.agg(F.min("load_day")).first()[0]
-        open_day = self.read().agg(F.max("load_day")).first()[0]
-        if first_day is None or open_day is None or first_day >= open_day:
-            return first_day
-        key = ["load_day", "position_id"]
-        known = self._archived_since(first_day).where(F.col("batch_no") < batch_no).select(*key)
-        return points.select(*key).distinct().join(known.distinct(), key, "left_anti").agg(F.min("load_day")).first()[0]
-
-    def _archived_since(self, day: date) -> DataFrame:
-        return self.spark.read.schema(_ARCHIVE).parquet(self._archive).where(F.col("load_day") >= day)
-
-    def _state_before(self, day: date) -> tuple[np.ndarray, np.ndarray]:
-        earlier = self.read().where(F.col("load_day") < day)
-        state = earlier.orderBy(F.desc("load_day"), "clust_id").limit(len(self._start)).toArrow()
-        if not state.num_rows:
-            return self._start.coords, np.zeros(len(self._start))
-        return coordinates(state, CENTRE_XY), state["weight"].to_numpy()
-
-    def _follow(self, points: DataFrame, centres: np.ndarray, weights: np.ndarray) -> Iterator[dict]:
-        for day, state in follow_periods(points, "day", centres, weights, self._decay):
+        with cached(news.sortWithinPartitions("load_day"), "string(load_day) AS day", *XY) as rows:
+            days += follow_periods(rows, "day", state.coords, state.weight, self._decay)
+        history.upsert(small_table(self.spark, self._rows_of(days), _HISTORY).hint("rebalance"), batch_no)
+
+    def _unseen(self, points: DataFrame, open_day: date | None, batch_no: int) -> DataFrame:
+        """The points that no earlier batch held. Copies share their day, so only ids of the same days are read."""
+        if open_day is None:
+            return points
+        doubtful = points.where(F.col("load_day") <= open_day)
+        days = [day for (day,) in doubtful.select("load_day").distinct().collect()]
+        earlier = self._archived().where(F.col("load_day").isin(days) & (F.col("batch_no") < batch_no))
+        return materialize(points.join(narrowing_to(doubtful, _KEY)(earlier.select(*_KEY)), _KEY, "left_anti"))
+
+    def _archived(self) -> DataFrame:
+        return self.spark.read.schema(_ARCHIVE).parquet(self._archive)
+
+    def _state(self, days: DataFrame) -> Cloud:
+        """The centres, counts and weights after the last of ``days``."""
+        last = days.orderBy(F.desc("load_day"), "clust_id").limit(len(self._start)).toArrow()
+        zeros = np.zeros(len(self._start))
+        if not last.num_rows:
+            return Cloud(self._start.coords, zeros, zeros, zeros)
+        return Cloud(coordinates(last, CENTRE_XY), last["n"].to_numpy(), last["weight"].to_numpy(), zeros)
+
+    def _topped_up(self, state: Cloud, centres_at_dawn: np.ndarray, points: DataFrame) -> Cloud:
+        slots = Centres(np.arange(len(state)), centres_at_dawn)
+        added = centroids(assign_nearest(points, slots)).toArrow()
+        n, means = np.zeros(len(state)), state.coords.copy()
+        grown = added["clust_id"].to_numpy()
+        n[grown], means[grown] = added["n"].to_numpy(), coordinates(added, CENTRE_XY)
+        pull = n / np.where(n > 0, state.weight + n, 1.0)
+        moved = state.coords + pull[:, None] * (means - state.coords)
+        return Cloud(moved, state.n + n, state.weight + n, state.scatter)
+
+    def _rows_of(self, days: list[tuple[str, Cloud]]) -> Iterator[dict]:
+        for day, state in days:
             for label, n, weight, place in zip(self._start.ids, state.n, state.weight, state.coords, strict=True):
                 centre = dict(zip(CENTRE_XY, place, strict=True))
                 yield {"load_day": date.fromisoformat(day), "clust_id": label, "n": int(n), "weight": weight, **centre}

@@ -14,7 +14,7 @@ from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres
 from flockwise.operators.points import usable
 from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable, drop_copies
+from flockwise.streaming.base import LiveTable, drop_copies, each_batch
 
 _LABELLED = (
     "position_id bigint, site_id bigint, seen_at timestamp, x_val double, y_val double, "
@@ -65,9 +65,11 @@ class LatestClusters(LiveTable):
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         labelled = assign_nearest(usable(feed).where("person_id IS NOT NULL"), self._centres)
-        return labelled.select("person_id", "seen_at", "position_id", "clust_id").writeStream.foreachBatch(self._merge)
+        sightings = labelled.select("person_id", "seen_at", "position_id", "clust_id")
+        return each_batch(sightings, self._merge, self._people)
 
-    def _merge(self, sightings: DataFrame, batch_no: int) -> None:
+    @staticmethod
+    def _merge(people: KeyedTable, sightings: DataFrame, batch_no: int) -> None:
         # Spark applies the limit on the rank before the shuffle, so a busy person floods no task.
         latest_first = Window.partitionBy("person_id").orderBy(F.desc("seen_at"), F.desc("position_id"))
         updates = (
@@ -77,7 +79,7 @@ class LatestClusters(LiveTable):
             .groupBy("person_id")
             .agg(F.expr("sort_array(collect_list(struct(seen_at, position_id, clust_id)), false) AS recent"))
         )
-        if self._people.latest_version() is not None:
+        if people.latest_version() is not None:
             last_two = "slice(sort_array(array_union(recent, coalesce(stored.recent, recent)), false), 1, 2) AS recent"
-            updates = self._people.with_stored(updates).selectExpr("person_id", last_two)
-        self._people.upsert(updates, batch_no)
+            updates = people.with_stored(updates).selectExpr("person_id", last_two)
+        people.upsert(updates, batch_no)

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flockwise.functions.geometry import CENTRE_XY, XY
-from flockwise.functions.numeric import exprs, finite
+from flockwise.functions.numeric import exprs, finite, literal
 from flockwise.functions.utc import utc_day, utc_hour
 from flockwise.operators.assign import assign_nearest, label_usable
-from flockwise.operators.centres import Centres, centroids
+from flockwise.operators.centres import Centres
 from flockwise.operators.points import usable
 from flockwise.operators.versions import CentreHistory
 from flockwise.plans.storage import materialize
 from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable, drop_copies, upsert_updates
-from flockwise.workflows.maintenance import latest_changes
+from flockwise.streaming.base import LiveTable, drop_copies, each_batch, upsert_updates
+from flockwise.workflows.maintenance import IS_NEWER, latest_changes
 
 
 class HourlyCounts(LiveTable):
@@ -40,78 +40,101 @@ class HourlyCounts(LiveTable):
         )
         sightings = _each_once(feed, f"{utc_hour('seen_at')} AS hour_start", f"{is_late} AS is_late")
         hours = assign_nearest(sightings, self._centres).groupBy("hour_start", "clust_id").agg(*figures)
-        return _keep_up_to_date(hours, self._hours)
+        return each_batch(hours, upsert_updates, self._hours).outputMode("update")
 
 
 class DriftAlerts(LiveTable):
     """The sites and UTC days whose sightings lie far, on average, from the site's centres of that time.
 
-    The figures of all days are kept, and the alerts are a view of them; one that later rows disprove is gone.
+    A micro-batch adds to the figures of the days that it touches, and raises, updates or withdraws their alerts.
     """
 
     def __init__(self, site_centres: DataFrame, folder: str, min_points: int = 5, max_mean_dist: float = 12.0) -> None:
         super().__init__(site_centres.sparkSession, folder)
-        self._site_centres = site_centres
-        self._is_alert = (F.col("n") >= min_points) & (F.col("mean_dist") > max_mean_dist)
+        self._site_centres, self._min_points, self._max_mean_dist = site_centres, min_points, max_mean_dist
         self._days = KeyedTable(self.spark, f"{folder}/days", ["site_id", "seen_day"])
+        self._alerts = KeyedTable(self.spark, f"{folder}/alerts", ["site_id", "seen_day"])
 
     def read(self) -> DataFrame:
-        days = self._days.read().selectExpr("site_id", "seen_day", "n", "total_dist / n AS mean_dist")
-        return days.where(self._is_alert)
+        return self._alerts.read().where("is_open").drop("is_open")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        history = CentreHistory(self._site_centres, "site_id")
-        return _each_once(feed, "site_id", "seen_at").writeStream.foreachBatch(partial(self._add, history))
+        add = partial(self._add, CentreHistory(self._site_centres, "site_id"))
+        return each_batch(_each_once(feed, "site_id", "seen_at"), add, self._days, self._alerts)
 
-    def _add(self, history: CentreHistory, batch: DataFrame, batch_no: int) -> None:
+    def _add(
+        self, history: CentreHistory, days: KeyedTable, alerts: KeyedTable, batch: DataFrame, batch_no: int
+    ) -> None:
         """The join runs per micro-batch, where the busiest sites can be counted and salted."""
         # The batch is read several times, but the stateful step behind it must run once, even on a replay.
         sightings = materialize(batch)
-        if self._days.has_version(batch_no):
+        if days.has_version(batch_no):
             return
-        days = (
+        added = (
             history.assign(sightings, "seen_at")
             .groupBy(*exprs("site_id", f"{utc_day('seen_at')} AS seen_day"))
             .agg(*exprs("count(dist) AS n", "sum(dist) AS total_dist"))
             .where("n > 0")
         )
-        if self._days.latest_version() is not None:
-            first_day = sightings.selectExpr(utc_day("min(seen_at)")).first()[0]
-            sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n", "total_dist"))
-            days = self._days.with_stored(days, F.col("seen_day") >= first_day).selectExpr(*self._days.keys, *sums)
-        self._days.upsert(days, batch_no)
+        first_day = sightings.selectExpr(utc_day("min(seen_at)")).first()[0]
+        sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n", "total_dist"))
+        known = days.with_stored(added, F.col("seen_day") >= first_day)
+        touched = materialize(known.selectExpr(*days.keys, *sums, f"{self._is_alert('stored.')} AS was_open"))
+        judged = touched.selectExpr("*", "total_dist / n AS mean_dist", f"{self._is_alert('')} AS is_open")
+        # The figures are written last, so a replay that finds them missing computes the same alerts.
+        alerts.upsert(judged.where("is_open OR was_open").drop("total_dist", "was_open"), batch_no)
+        days.upsert(touched.drop("was_open"), batch_no)
+
+    def _is_alert(self, of: str) -> str:
+        return f"({of}n >= {int(self._min_points)} AND {of}total_dist / {of}n > {literal(self._max_mean_dist)})"
 
 
 class RunningCentroids(LiveTable):
     """Per fixed centre: the count ``n`` and mean of its points, while a change feed adds, moves and deletes them.
 
-    The stream's state holds the latest change of every key. The totals are summed from the current points
-    instead of being corrected by differences, so a point that left leaves no rounding error behind.
+    A micro-batch looks up only the keys that it changes, and corrects the totals by the difference. Totals are
+    whole multiples of powers of two, so they are exact and a point that left leaves no rounding error behind.
     """
 
     def __init__(self, centres: DataFrame, folder: str) -> None:
         super().__init__(centres.sparkSession, folder)
         self._centres = centres.where(finite(*CENTRE_XY))
         self._points = KeyedTable(self.spark, f"{folder}/points", ["pk_col"])
-        self._totals = KeyedTable(self.spark, f"{folder}/totals", ["clust_id"])
+        self._totals = KeyedTable(self.spark, f"{folder}/totals", ["clust_id", "axis", "unit"])
 
     def read(self) -> DataFrame:
-        totals = self._totals.read().selectExpr("clust_id", "n", "clust_x_val AS mean_x", "clust_y_val AS mean_y")
-        return self._centres.select("clust_id").join(totals, "clust_id", "left").fillna(0, ["n"])
+        totals = self._totals.read().selectExpr("*", "sum(n) OVER (PARTITION BY clust_id, axis) AS size")
+        means = (f"sum(if(axis = {no}, double(units) / size * unit, 0)) AS mean_{axis}" for no, axis in enumerate("xy"))
+        found = totals.groupBy("clust_id").agg(*exprs("max(size) AS n", *means))
+        return self._centres.select("clust_id").join(found, "clust_id", "left").fillna(0, ["n"])
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        labelled = label_usable(latest_changes(feed), Centres.of(self._centres))
-        points = labelled.selectExpr("pk_col", *XY, "if(is_live, clust_id, NULL) AS clust_id")
-        return points.writeStream.outputMode("update").foreachBatch(self._apply)
+        return each_batch(feed, partial(self._apply, Centres.of(self._centres)), self._points, self._totals)
 
-    def _apply(self, points: DataFrame, batch_no: int) -> None:
-        upsert_updates(points, self._points, batch_no)
-        self._totals.replace(centroids(self._points.read()), batch_no)
+    @staticmethod
+    def _apply(centres: Centres, points: KeyedTable, totals: KeyedTable, changes: DataFrame, batch_no: int) -> None:
+        if points.has_version(batch_no):
+            return
+        labelled = label_usable(latest_changes(changes), centres)
+        labelled = labelled.selectExpr("pk_col", *XY, "stamp", "if(is_live, clust_id, NULL) AS clust_id")
+        newer = materialize(points.with_stored(labelled).where(IS_NEWER))
+        terms = _exact_terms(newer, 1).union(_exact_terms(newer.select("stored.*"), -1))
+        if totals.latest_version() is not None:
+            terms = terms.unionByName(totals.read())
+        summed = terms.groupBy(*totals.keys).agg(*exprs("sum(n) AS n", "sum(units) AS units"))
+        # The points are written last, so a replay that finds the totals missing takes the same difference.
+        totals.replace(summed.where("n > 0"), batch_no)
+        points.upsert(newer.drop("stored"), batch_no)
+
+
+def _exact_terms(points: DataFrame, sign: int) -> DataFrame:
+    """Each coordinate of the labelled points as a whole number of ``units`` of a power of two."""
+    values = points.where("clust_id IS NOT NULL").selectExpr("clust_id", "posexplode(array(x_val, y_val)) AS (axis, v)")
+    # A double has 53 bits, and the smallest is two to the power of -1074.
+    scaled = values.selectExpr("*", "pow(2, greatest(floor(log2(abs(v))) - 54, -1074)) AS unit")
+    units = f"CAST({sign} * bigint(v / unit) AS decimal(38)) AS units"
+    return scaled.selectExpr("clust_id", "axis", "unit", f"{sign}L AS n", units)
 
 
 def _each_once(feed: DataFrame, *columns: str) -> DataFrame:
     return drop_copies(usable(feed).selectExpr("position_id", *XY, *columns), "position_id")
-
-
-def _keep_up_to_date(figures: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    return figures.writeStream.outputMode("update").foreachBatch(lambda rows, no: upsert_updates(rows, table, no))

@@ -15,10 +15,12 @@ from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres, centroids
 from flockwise.operators.fitting.kmeans import kmeans
 from flockwise.operators.points import usable
-from flockwise.plans.storage import materialize
+from flockwise.plans.storage import materialize, working_data
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.models import load_model, save_model
 
+IS_NEWER = "stored.stamp IS NULL OR stamp > stored.stamp"
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change that counts for every key, with its ``stamp`` and whether it leaves a point (``is_live``)."""
@@ -77,10 +79,11 @@ class StoredClustering:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what the table holds for their key."""
-        newer = self._rows.with_stored(latest_changes(changes)).where("stored.stamp IS NULL OR stamp > stored.stamp")
-        labelled = label_usable(newer, Centres.of(load_model(self._spark, self._model_folder)))
-        is_original = "stored.is_original IS TRUE AS is_original"
-        self._rows.upsert(labelled.selectExpr("pk_col", *XY, "clust_id", "stamp", "is_live", is_original))
+        with working_data():
+            newer = self._rows.with_stored(latest_changes(changes)).where(IS_NEWER)
+            labelled = label_usable(newer, Centres.of(load_model(self._spark, self._model_folder)))
+            is_original = "stored.is_original IS TRUE AS is_original"
+            self._rows.upsert(labelled.selectExpr("pk_col", *XY, "clust_id", "stamp", "is_live", is_original))
 
     def read(self) -> DataFrame:
         """The labelled points, with their ``origin``: ``kept``, ``updated`` or ``inserted``."""

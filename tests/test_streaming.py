@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 import flockwise as fw
 from flockwise.jobs import inputs, streaming, streaming_sql
+from flockwise.plans.storage import working_data
 from flockwise.sources.dataset import SCHEMAS, read_table
 from flockwise.sources.versions import list_versions
 from tests.support.checks import assert_same_table
 from tests.support.frames import centres_at, frame
 from tests.support.odd_tables import START, odd_tables, write_tables
+from tests.support.settings import changed_settings
 from tests.support.sql import run_sql
 
 SIGHTINGS = "position_id bigint, site_id bigint, x_val double, y_val double, seen_at timestamp"
@@ -67,6 +70,8 @@ def test_an_alert_is_withdrawn_when_late_rows_disprove_it(spark, tmp_path):
     assert alerts.read().collect() == [(1, START.date(), 2, 15.0)]
     alerts.catch_up(deliver(frame(spark, [(3, 1, 0, 0, START)], SIGHTINGS), tmp_path / "feed"))
     assert alerts.read().isEmpty()
+    stored = fw.KeyedTable(spark, str(tmp_path / "job" / "alerts"), ["site_id", "seen_day"]).read()
+    assert stored.select("n", "is_open").collect() == [(3, False)]
 
 
 def test_unusable_sightings_are_set_aside_and_the_session_is_left_as_it_was(spark, tmp_path):
@@ -84,3 +89,41 @@ def test_a_late_copy_reopens_no_day(spark, tmp_path):
         job.catch_up(deliver(frame(spark, delivery, SIGHTINGS.replace("seen_at", "loaded_at")), tmp_path / "feed"))
     last_write = list_versions(spark, str(tmp_path / "job" / "centres"))[-1]
     assert spark.read.parquet(last_write.path).select("load_day", "weight").collect() == [(rows[2][-1].date(), 1.75)]
+
+
+def test_a_huge_point_that_leaves_takes_all_of_its_weight_along(spark, tmp_path):
+    job = fw.RunningCentroids(centres_at(spark, [0]), str(tmp_path / "job"))
+    arrive = [(1, 1, False, 1e150, -1e30), (2, 2, False, 0.1, 5e-324), (3, 3, False, 0.0, 5e-324)]
+    for changes in (arrive, [(4, 1, True, None, None)]):
+        rows = frame(spark, [(*change, START, START) for change in changes], SCHEMAS["point_changes"])
+        job.catch_up(deliver(rows, tmp_path / "feed"))
+    assert job.read().collect() == [(1, 2, 0.05, 5e-324)]
+
+
+@pytest.mark.parametrize("job", [fw.LatestClusters, fw.RunningCentroids, fw.DailyCentres, fw.DriftAlerts])
+def test_a_batch_of_one_row_reads_little_of_a_large_store_and_leaves_no_working_data(spark, tmp_path, job):
+    def rows(first: int, end: int):
+        keys = [f"id % 400000 AS {name}" for name in ("person_id", "pk_col")] + ["id % 1000 AS site_id"]
+        times = [f"timestamp_seconds(id DIV 1000 * 86400) AS {name}" for name in ("seen_at", "changed_at")]
+        fixed = ["id AS position_id", "id AS change_id", "false AS is_delete", "timestamp_seconds(0) AS loaded_at"]
+        return spark.range(first, end).selectExpr(*keys, *times, *fixed, "sin(id) AS x_val", "cos(id) / 2 AS y_val")
+
+    def bytes_read() -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    centres = centres_at(spark, [0])
+    if job is fw.DriftAlerts:
+        sites = "explode(sequence(0L, 999L)) AS site_id"
+        centres = centres.selectExpr("*", sites, "timestamp_seconds(0) AS valid_from")
+    live, shared = job(centres, str(tmp_path / "job")), Path(spark.conf.get("spark.checkpoint.dir"))
+    # Hadoop does not count what is read in parallel ranges.
+    with changed_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}), working_data():
+        query = live.start(deliver(rows(0, 400_000), tmp_path / "feed"))
+        working_at_start = set(shared.glob("*/rdd-*"))
+        query.processAllAvailable()
+        stored, before = sum(file.stat().st_size for file in (tmp_path / "job").rglob("*.parquet")), bytes_read()
+        deliver(rows(400_007, 400_008).coalesce(1), tmp_path / "feed")
+        query.processAllAvailable()
+        query.stop()
+        assert 0 < bytes_read() - before < stored / 5
+        assert set(shared.glob("*/rdd-*")) <= working_at_start
