@@ -25,7 +25,14 @@ from flockwise.operators.describing import (
 )
 from flockwise.operators.fitting.choosing_k import choose_k_by_silhouette, elbow_curve, gap_statistic
 from flockwise.operators.fitting.hierarchy import cluster_hierarchy
-from flockwise.operators.fitting.kmeans import Fit, cluster_points, cluster_rows, kmeans, random_partition
+from flockwise.operators.fitting.kmeans import (
+    Fit,
+    cluster_labels,
+    cluster_points,
+    cluster_rows,
+    kmeans,
+    random_partition,
+)
 from flockwise.operators.fitting.per_group import choose_k_per_group, kmeans_per_group, kmeans_until_empty
 from flockwise.operators.fitting.quick_fit import fit_features, quick_fit, spread_start_centres
 from flockwise.operators.fitting.restarts import best_of_restarts, consensus_clusters
@@ -57,7 +64,7 @@ from flockwise.operators.scoring.silhouette import (
 from flockwise.operators.scoring.vectors import vector_silhouette
 from flockwise.operators.summary import point_summary
 from flockwise.operators.versions import assign_as_of, last_change, latest_versions
-from flockwise.sources.catalog import save_clusters
+from flockwise.sources.catalog import read_result, save_clusters
 from flockwise.sources.generator import demo_boxes, generate_points
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.models import load_model, save_model
@@ -109,6 +116,7 @@ __all__ = [
     "cluster_distances",
     "cluster_exports",
     "cluster_hierarchy",
+    "cluster_labels",
     "cluster_medoids",
     "cluster_migration",
     "cluster_outliers",
@@ -158,6 +166,7 @@ __all__ = [
     "random_partition",
     "read_exports",
     "read_feed",
+    "read_result",
     "refit_after_changes",
     "relabel_table",
     "run_cluster_requests",

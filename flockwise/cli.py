@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("source", help="a catalog table, or a path if --format is given")
+    source.add_argument("source", help="a catalog table, a stored result, or any path if --format is given")
     source.add_argument("--format", help="a Spark file format, such as parquet, csv or json")
     source.add_argument("--pk", default="pk_col", help="the key column")
     source.add_argument("--x", default="x_val", help="the first coordinate column")
@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
     cluster = commands.add_parser("cluster", parents=[source], help="cluster a table into a new one, and score it")
     cluster.add_argument("--k", type=int, required=True, help="the number of clusters")
-    cluster.add_argument("--into", required=True, help="the name of the result table")
+    cluster.add_argument("--into", required=True, help="the name of the result table, or a path with a slash in it")
     cluster.set_defaults(command=_cluster)
 
     score = commands.add_parser("score", parents=[source], help="print the silhouette of a labelled table")
@@ -77,10 +77,9 @@ def _session() -> SparkSession:
 
 
 def _source(arguments: argparse.Namespace) -> DataFrame:
-    reader = _session().read
     if arguments.format is None:
-        return reader.table(arguments.source)
-    return reader.load(arguments.source, arguments.format, header=True, inferSchema=True)
+        return fw.read_result(_session(), arguments.source)
+    return _session().read.load(arguments.source, arguments.format, header=True, inferSchema=True)
 
 
 def _cluster(arguments: argparse.Namespace) -> None:

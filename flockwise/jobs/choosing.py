@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 import flockwise as fw
 from flockwise.functions.utc import utc_week
 from flockwise.jobs import inputs
-from flockwise.plans.storage import cached, fresh_folder, materialize
+from flockwise.plans.reuse import reusable
+from flockwise.plans.storage import cached, result_folder
 from flockwise.sources.catalog import fresh_table
 
 
@@ -58,9 +59,9 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the proposed centres on all but the latest week, store them, and measure the stored model on both parts."""
-    sightings = materialize(inputs.sightings(spark, data_dir, "seen_at").drop("position_id"))
+    sightings = reusable(inputs.sightings(spark, data_dir, "seen_at").drop("position_id"))
     points = fw.hold_out_latest(sightings, "seen_at", timedelta(hours=168))
-    folder = fresh_folder(spark, "model")
+    folder = result_folder(spark, "model")
     fit = fw.kmeans(points.where("NOT is_test"), init=inputs.centre_set(spark, data_dir, "proposed"))
     fw.save_model(fit.centres, folder)
     return fw.holdout_error(points, fw.load_model(spark, folder))

@@ -12,8 +12,8 @@ import flockwise as fw
 from flockwise.functions.geometry import XY
 from flockwise.functions.numeric import finite, steady_mean
 from flockwise.jobs import inputs
-from flockwise.plans.joins import join_lookup, with_constants
-from flockwise.plans.storage import fresh_folder, materialize
+from flockwise.plans.joins import join_few, with_constants
+from flockwise.plans.storage import materialize, result_folder
 from flockwise.sources.catalog import fresh_namespace, fresh_table, save_table, table_in
 from flockwise.sources.dataset import read_table
 from flockwise.sources.generator import DEMO_ROWS
@@ -60,7 +60,7 @@ def cluster_table_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     points = inputs.points(spark, data_dir)
     centres = inputs.centre_set(spark, data_dir, "rough")
     table = fresh_table(spark, "resumed_clusters")
-    progress = fresh_folder(spark, "progress")
+    progress = result_folder(spark, "progress")
     fw.cluster_table_resumably(points, centres, table, progress, stop_after=2)
     fit = fw.cluster_table_resumably(points, centres, table, progress)
     return spark.table(table).withColumn("n_steps", F.lit(fit.steps))
@@ -102,7 +102,7 @@ def cluster_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     points = fw.standardize(measured.selectExpr("*", "x_val AS height_cm", "y_val AS daily_steps"))
     labelled = fw.cluster_points(points, 3).labelled
     means = (F.avg(name).alias(f"centre_{name}") for name in ("height_cm", "daily_steps"))
-    with_centres = join_lookup(labelled, labelled.groupBy("clust_id").agg(*means), ["clust_id"], "left")
+    with_centres = join_few(labelled, labelled.groupBy("clust_id").agg(*means), ["clust_id"], "left")
     return with_centres.selectExpr("pk_col AS person_id", *XY, "clust_id", "centre_height_cm", "centre_daily_steps")
 
 

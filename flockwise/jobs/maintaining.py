@@ -8,13 +8,13 @@ import flockwise as fw
 from flockwise.functions.geometry import CENTRE_XY
 from flockwise.functions.utc import utc_week
 from flockwise.jobs import inputs
-from flockwise.plans.storage import fresh_folder
+from flockwise.plans.storage import result_folder
 from flockwise.sources.dataset import read_table
 
 
 def relabel_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a stored copy of ``labelled_points`` by one k-means reassignment; every row's label before and after."""
-    table = fw.KeyedTable(spark, fresh_folder(spark, "relabelled"), ["pk_col"])
+    table = fw.KeyedTable(spark, result_folder(spark, "relabelled"), ["pk_col"])
     table.replace(read_table(spark, data_dir, "labelled_points"))
     before = table.read().selectExpr("pk_col", "clust_id AS old_clust_id")
     fw.relabel_table(table)
@@ -23,7 +23,7 @@ def relabel_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_point_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ``labelled_points`` and merge ``point_changes`` into it, twice, as a retried load would."""
-    stored = fw.StoredClustering.create(inputs.labelled_points(spark, data_dir), fresh_folder(spark, "merged"))
+    stored = fw.StoredClustering.create(inputs.labelled_points(spark, data_dir), result_folder(spark, "merged"))
     changes = read_table(spark, data_dir, "point_changes")
     stored.merge(changes)
     stored.merge(changes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from flockwise.kernels.batches import coordinates, encode, in_blocks
 from flockwise.kernels.hull import convex_hull
 from flockwise.operators.describing import name_clusters
 from flockwise.operators.points import usable
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import join_few
 from flockwise.plans.ordering import with_offset
-from flockwise.plans.storage import materialize
+from flockwise.plans.reuse import reusable
 
 # The standard report: its two chart titles, its legends and the range of its axes.
 CLUSTERED_CHART = "Clustered"
@@ -46,10 +46,16 @@ def unclustered_series(points: DataFrame, name: str = UNCLUSTERED_LEGEND) -> Dat
     return _one_y_per_x(points).select(F.lit(name).alias("legend"), *XY, "n").orderBy("x_val")
 
 
-def cluster_report(labelled: DataFrame) -> DataFrame:
+def cluster_report(
+    labelled: DataFrame,
+    names: Sequence[str] | Mapping[int, str] | DataFrame = CLUSTER_LEGENDS,
+    default: str = "Other",
+    unclustered_name: str = UNCLUSTERED_LEGEND,
+) -> DataFrame:
     """Both charts of the standard report from one scan, with ``seq`` numbering each in the order of drawing.
 
-    Clusters take the standard legends by id; ids beyond them take the first or the last.
+    A sequence of ``names`` is for the ids from 1, and ids beyond it take its first or last. Names by id are as
+    for :func:`flockwise.name_clusters`, with ``default`` for the rest.
     """
     charts = usable(labelled).selectExpr("*", "explode(array(true, false)) AS by_cluster")
     in_charts = charts.where("clust_id IS NOT NULL OR NOT by_cluster")
@@ -57,7 +63,11 @@ def cluster_report(labelled: DataFrame) -> DataFrame:
     # Null ids sort first, so the unclustered chart takes the lowest offsets.
     ordered = with_offset(series, ["clust_id", "x_val"])
     n_unclustered = ordered.where("clust_id IS NULL").count()
-    legend = F.element_at(F.lit(list(CLUSTER_LEGENDS)), F.expr(f"least(greatest(clust_id, 1), {len(CLUSTER_LEGENDS)})"))
+    if isinstance(names, Sequence):
+        place = F.expr(f"least(greatest(clust_id, 1), {len(names)})")
+        ordered = ordered.withColumn("legend", F.element_at(F.lit(list(names)), place))
+    else:
+        ordered = name_clusters(ordered, names, default)
 
     def by_chart(unclustered: object, clustered: object) -> Column:
         return F.when(F.isnull("clust_id"), unclustered).otherwise(clustered)
@@ -66,7 +76,7 @@ def cluster_report(labelled: DataFrame) -> DataFrame:
         by_chart(UNCLUSTERED_CHART, CLUSTERED_CHART).alias("chart"),
         (F.expr("offset + 1") - by_chart(0, n_unclustered)).alias("seq"),
         "clust_id",
-        by_chart(UNCLUSTERED_LEGEND, legend).alias("legend"),
+        by_chart(unclustered_name, F.col("legend")).alias("legend"),
         *XY,
         "n",
     )
@@ -97,12 +107,12 @@ def chart_sample(labelled: DataFrame, size: int = 200, seed: int = DEFAULT_SEED)
 
     Adds ``sample_no`` and ``weight``, the number of the cluster's points that each drawn one stands for.
     """
-    labelled = materialize(labelled)
+    labelled = reusable(labelled)
     sizes = labelled.groupBy("clust_id").agg(F.expr("count(*) AS _n"))
     # Only the lowest draws are ranked. The chance that fewer than ``size`` pass is below 1e-30.
     expected = size + 12 * math.sqrt(size) + 144
     return (
-        join_lookup(labelled, sizes, ["clust_id"])
+        join_few(labelled, sizes, ["clust_id"])
         .selectExpr("*", f"{uniform(seed, 'sample', 'pk_col')} AS _draw")
         .where(f"_draw * _n < {literal(expected)}")
         .selectExpr("*", "row_number() OVER (PARTITION BY clust_id ORDER BY _draw, pk_col) AS sample_no")

@@ -12,7 +12,7 @@ from flockwise.functions.numeric import exprs, finite, literal, steady_mean, var
 from flockwise.operators.centres import cluster_moments
 from flockwise.operators.points import column_of
 from flockwise.plans.joins import join_lookup
-from flockwise.plans.storage import materialize
+from flockwise.plans.reuse import reusable
 
 # The rank of an estimated quantile is off by about the inverse of this, as a share of the cluster.
 _QUANTILE_ACCURACY = 5_000
@@ -24,8 +24,8 @@ def cluster_profiles(labelled: DataFrame, members: DataFrame, member: str, trait
     ``n_members`` counts the distinct values of ``member``. ``mean_<trait>`` averages that column of
     ``members`` over them, each counted once per cluster.
     """
-    labelled = materialize(labelled.select("clust_id", member, *XY))
-    places = materialize(cluster_moments(labelled, ["clust_id"]))
+    labelled = reusable(labelled.select("clust_id", member, *XY))
+    places = reusable(cluster_moments(labelled, ["clust_id"]))
     visitors = (
         labelled.select("clust_id", member)
         .dropna()
@@ -45,7 +45,7 @@ def cluster_profiles(labelled: DataFrame, members: DataFrame, member: str, trait
 
 def cluster_outliers(labelled: DataFrame, cluster: Sequence[str] = ("clust_id",), radii: float = 3.0) -> DataFrame:
     """The points that lie over ``radii`` times their cluster's root mean square ``radius`` from its mean."""
-    labelled = materialize(labelled)
+    labelled = reusable(labelled)
     # By Markov's inequality, a cluster this small has no point that far out.
     clusters = cluster_moments(labelled, cluster).where(f"n > {literal(radii**2)}").drop("n")
     return (

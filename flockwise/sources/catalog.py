@@ -1,22 +1,24 @@
-"""Result tables in the session's catalog. A table is written once and never replaced."""
+"""Result tables, by their name in the catalog or, if that holds a slash, by their path. None is ever replaced."""
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from flockwise.plans.storage import shared_folder
+from flockwise.plans.storage import hadoop_path, result_folder
 
 log = logging.getLogger(__name__)
 
 
 def fresh_namespace(spark: SparkSession, purpose: str) -> str:
-    """Create an empty namespace whose tables live in the shared folder, and return its name."""
+    """Create an empty namespace whose tables live in the warehouse, and return its name."""
     name = f"{purpose}_{uuid.uuid4().hex}"
-    location = f"{shared_folder(spark)}/{name}".replace("\\", "\\\\").replace("'", "\\'")
+    location = result_folder(spark, purpose).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE NAMESPACE {_quoted(name)} LOCATION '{location}'")
     return name
 
@@ -32,13 +34,25 @@ def fresh_table(spark: SparkSession, name: str) -> str:
 
 
 def is_taken(spark: SparkSession, table: str) -> bool:
-    """Whether ``table`` exists; if so, the log says that it is being left alone."""
-    exists = spark.catalog.tableExists(table)
+    """Whether a finished result has this name or path; if so, the log says that it is being left alone.
+
+    Raises:
+        ValueError: if the result's folder exists but holds no finished write.
+    """
+    exists = _is_finished(spark, table) if _is_path(table) else _find_table(spark, table)
     if exists:
         log.warning("%s already exists and is left as it is", table)
     return exists
 
 
+def read_result(spark: SparkSession, table: str) -> DataFrame:
+    """The rows stored under a name or path, by this session or an earlier one."""
+    if _is_path(table):
+        return spark.read.parquet(table)
+    _find_table(spark, table)
+    return spark.table(table)
+
+
 def save_clusters(labelled: DataFrame, table: str) -> bool:
     """Store rows as a new table and return ``True``, or return ``False`` untouched if the name is taken."""
     if is_taken(labelled.sparkSession, table):
@@ -47,7 +61,7 @@ def save_clusters(labelled: DataFrame, table: str) -> bool:
         save_table(labelled, table)
     except AnalysisException as error:
         # Another job may have taken the name since the check.
-        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+        if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "PATH_ALREADY_EXISTS"):
             raise
         return False
     return True
@@ -55,8 +69,42 @@ def save_clusters(labelled: DataFrame, table: str) -> bool:
 
 def save_table(rows: DataFrame, table: str) -> DataFrame:
     """Store rows as a new table and read them back. The table only appears once all rows are written."""
-    rows.write.format("parquet").mode("errorifexists").saveAsTable(table)
-    return rows.sparkSession.table(table)
+    writer = rows.write.format("parquet").mode("errorifexists")
+    (writer.save if _is_path(table) else writer.saveAsTable)(table)
+    return read_result(rows.sparkSession, table)
+
+
+def _is_path(table: str) -> bool:
+    return "/" in table
+
+
+def _find_table(spark: SparkSession, table: str) -> bool:
+    """A catalog in memory forgets its tables, but their files stay in the warehouse. Those are entered again."""
+    if spark.catalog.tableExists(table):
+        return True
+    folder = _folder_in_warehouse(spark, table)
+    if folder is None or not _is_finished(spark, folder):
+        return False
+    spark.catalog.createTable(table, folder, "parquet")
+    return True
+
+
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    files, path = hadoop_path(spark, folder)
+    if files.exists(path) and not files.exists(path.suffix("/_SUCCESS")):
+        raise ValueError(f"{folder} exists but holds no finished result")
+    return files.exists(path)
+
+
+def _folder_in_warehouse(spark: SparkSession, table: str) -> str | None:
+    """Where Spark's own catalog would keep a table. Other catalogs remember their tables themselves."""
+    parts = re.fullmatch(r"(?:`?(\w+)`?\.)?`?(\w+)`?", table)
+    if not parts or spark.catalog.currentCatalog() != "spark_catalog":
+        return None
+    namespace = _quoted(parts[1] or spark.catalog.currentDatabase())
+    if not spark.catalog.databaseExists(namespace):
+        return None
+    return f"{unquote(spark.catalog.getDatabase(namespace).locationUri)}/{parts[2].lower()}"
 
 
 def _quoted(name: str) -> str:

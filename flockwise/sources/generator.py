@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.functions.draws import DEFAULT_SEED, uniform
 from flockwise.functions.numeric import finite
-from flockwise.plans.bounded import small_table
+from flockwise.plans.bounded import collect_if_small, small_table
 from flockwise.plans.limits import task_count
 from flockwise.plans.ordering import with_offset
 from flockwise.sources.dataset import SCHEMAS
@@ -21,6 +21,7 @@ DEMO_BOXES = (
 DEMO_ROWS = sum(box["n_rows"] for box in DEMO_BOXES)
 
 _ROWS_PER_CHUNK = 65_536
+_FEW_BOXES = 10_000
 
 
 def demo_boxes(spark: SparkSession, scale: int = 1) -> DataFrame:
@@ -41,9 +42,17 @@ def generate_points(boxes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     ids = f"explode(sequence(first_id, least(first_id + {_ROWS_PER_CHUNK - 1}, offset + n_rows))) AS id"
     places = (f"{axis}_min + {uniform(seed, axis, 'id')} * {axis}_width AS {axis}_val" for axis in "xy")
     return (
-        with_offset(valid, ["box_id"], "n_rows")
+        _with_rows_before(valid)
         .selectExpr("*", first_ids)
         .repartition(task_count(boxes.sparkSession), "first_id")
         .selectExpr("*", ids)
         .selectExpr("id", "box_id", *places)
     )
+
+
+def _with_rows_before(boxes: DataFrame) -> DataFrame:
+    held = collect_if_small(boxes, _FEW_BOXES)
+    if held is None:
+        return with_offset(boxes, ["box_id"], "n_rows")
+    n_rows = (held := held.sort_by("box_id"))["n_rows"].to_numpy()
+    return boxes.sparkSession.createDataFrame(held.append_column("offset", [n_rows.cumsum() - n_rows]))

@@ -9,12 +9,12 @@ from flockwise.functions.geometry import XY
 from flockwise.kernels.lloyd import CONVERGED, Rules, Run
 from flockwise.operators.centres import Centres, require_k
 from flockwise.operators.fitting.iterate import run_to_end
-from flockwise.operators.fitting.kmeans import Fit, cluster_points
+from flockwise.operators.fitting.kmeans import Fit, cluster_labels
 from flockwise.operators.nearest import for_each_run
 from flockwise.operators.points import Field, Source, as_labelled, prepare_points, table_of
 from flockwise.operators.scoring.silhouette import silhouette_score
-from flockwise.plans.storage import cached
-from flockwise.sources.catalog import is_taken, save_clusters, save_table, table_in
+from flockwise.plans.storage import cached, working_data
+from flockwise.sources.catalog import is_taken, read_result, save_clusters, save_table, table_in
 from flockwise.sources.generator import demo_boxes, generate_points
 from flockwise.sources.models import load_progress, save_progress
 from flockwise.sources.sheets import SheetImport, parse_sheets, read_exports
@@ -24,7 +24,8 @@ def cluster_table(source: Source, pk: Field, x: Field, y: Field, k: int, table:
     """Cluster ``source`` by two numeric columns and store ``(pk_col, x_val, y_val, clust_id)`` as ``table``.
 
     K-means starts from random labels, runs until no centre moves and gives ``min(k, distinct locations)``
-    clusters. Rows without two finite coordinates are dropped. If ``table`` exists, no work is done.
+    clusters. Rows without two finite coordinates are dropped. ``table`` is a name in the catalog or a path. If
+    it exists, even from an earlier session, no work is done.
 
     Returns:
         Whether the table was written.
@@ -37,8 +38,8 @@ def cluster_table(source: Source, pk: Field, x: Field, y: Field, k: int, table:
     if is_taken(rows.sparkSession, table):
         return False
     require_k(k)
-    fit = cluster_points(prepare_points(rows, pk, x, y), k, seed)
-    return save_clusters(fit.labelled, table)
+    with working_data():
+        return save_clusters(cluster_labels(prepare_points(rows, pk, x, y), k, seed), table)
 
 
 def score_table(
@@ -54,7 +55,7 @@ def cluster_and_score(
     """:func:`cluster_table`, then the stored rows and their score. An existing table is scored as it is."""
     rows = table_of(source)
     cluster_table(rows, pk, x, y, k, table, seed)
-    stored = rows.sparkSession.table(table)
+    stored = read_result(rows.sparkSession, table)
     return stored, score_table(stored)
 
 
@@ -76,7 +77,7 @@ def cluster_table_resumably(
         with cached(points, *XY) as rows:
             run_to_end(for_each_run(rows, 1), {0: run}, after_pass=lambda: save_progress(spark, run, progress_folder))
     fit = Fit(points, run, start.ids)
-    if fit.status == CONVERGED:
+    if run.is_settled:
         save_clusters(fit.labelled, table)
     return fit
 
@@ -96,12 +97,16 @@ def import_sheets(lines: DataFrame, table: str, quarantine: str) -> SheetImport:
     return parsed
 
 
-def cluster_exports(spark: SparkSession, folder: str, k: int, namespace: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_exports(
+    spark: SparkSession, folder: str, k: int, namespace: str, seed: int = DEFAULT_SEED, origins: DataFrame | None = None
+) -> DataFrame:
     """Go from a folder of spreadsheet exports to a stored clustering, and read that back.
 
-    It writes the tables ``points``, ``rejected_lines`` and ``clusters`` into ``namespace``.
+    It writes the tables ``points``, ``rejected_lines`` and ``clusters`` into ``namespace``. For ``origins``, see
+    :func:`flockwise.read_exports`.
     """
     points, quarantine, clusters = (table_in(namespace, name) for name in ("points", "rejected_lines", "clusters"))
-    import_sheets(read_exports(spark, folder), points, quarantine)
+    with working_data():
+        import_sheets(read_exports(spark, folder, origins), points, quarantine)
     cluster_table(points, "id", "x_val", "y_val", k, clusters, seed)
     return spark.table(clusters)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
 from flockwise.functions.draws import DEFAULT_SEED
-from flockwise.operators.fitting.kmeans import cluster_points
+from flockwise.operators.fitting.kmeans import cluster_labels
 from flockwise.operators.points import BadKeyError, column_of, prepare_points, require_key
 from flockwise.plans.bounded import small_table
+from flockwise.plans.storage import working_data
 from flockwise.sources.catalog import is_taken, save_table, table_in
 from flockwise.workflows.clustering import score_table
 
@@ -53,9 +54,11 @@ def run_cluster_requests(
             return {"status": INVALID}
         if not source.is_key(columns[0]):
             return {"status": BAD_KEY}
-        fit = cluster_points(prepare_points(source.rows, *columns, check_key=False), request.k, seed)
-        save_table(fit.labelled, table_in(namespace, name))
-        return {"status": DONE, "n_points": fit.n_points, "n_clusters": len(fit.model)}
+        with working_data():
+            labelled = cluster_labels(prepare_points(source.rows, *columns, check_key=False), request.k, seed)
+            stored = save_table(labelled, table_in(namespace, name))
+        n_points, n_clusters = stored.selectExpr("count(*)", "count(DISTINCT clust_id)").first()
+        return {"status": DONE, "n_points": n_points, "n_clusters": n_clusters}
 
     answers = ({"request_id": request.request_id, **serve(request)} for request in _in_order(requests))
     return small_table(spark, answers, "request_id bigint, status string, n_points bigint, n_clusters bigint")
@@ -78,7 +81,8 @@ def run_score_requests(requests: DataFrame, sources: Mapping[str, DataFrame]) ->
         if not source.is_key(pk):
             return {"status": BAD_KEY}
         cluster = label if isinstance(source.rows.schema[label].dataType, AtomicType) else F.to_json(column_of(label))
-        return {"status": DONE, **score_table(source.rows, pk, cluster, x, y).first().asDict()}
+        with working_data():
+            return {"status": DONE, **score_table(source.rows, pk, cluster, x, y).first().asDict()}
 
     answers = ({"request_id": request.request_id, **serve(request)} for request in _in_order(requests))
     return small_table(requests.sparkSession, answers, "request_id bigint, status string, k bigint, silhouette double")

@@ -15,7 +15,8 @@ from flockwise.functions.numeric import steady_sum
 from flockwise.jobs import assigning
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.ordering import exact_median, with_offset
-from flockwise.plans.storage import fresh_folder, materialize
+from flockwise.plans.reuse import reusable
+from flockwise.plans.storage import fresh_folder, materialize, release, result_folder, working_data
 from tests.support.frames import centres_at, frame
 from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.settings import changed_settings
@@ -107,3 +108,23 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     materialize(spark.range(3))
     assert set(Path(shared).glob("*/rdd-*")) - before
     assert fresh_folder(spark, "work").startswith(f"{shared}/work-")
+    assert shared not in result_folder(spark, "result")
+
+
+def test_working_data_is_released_but_for_what_is_kept(spark):
+    shared, callers = Path(spark.conf.get("spark.checkpoint.dir")), spark.range(2).checkpoint()
+    before = set(shared.glob("*/rdd-*"))
+    with working_data() as keep:
+        kept = keep(materialize(materialize(spark.range(3)).selectExpr("id + 1")))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert kept.count() == 3
+    release(kept, callers)
+    assert not set(shared.glob("*/rdd-*")) - before
+    assert callers.count() == 2
+
+
+def test_a_reusable_table_reads_its_source_once(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "source"))
+    distinct = reusable(spark.read.parquet(str(tmp_path / "source")).selectExpr("id % 7").distinct())
+    (tmp_path / "source").rename(tmp_path / "elsewhere")
+    assert (distinct.count(), len(distinct.collect())) == (7, 7)

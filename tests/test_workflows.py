@@ -1,17 +1,23 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import flockwise as fw
 from flockwise import cli
+from flockwise.jobs import choosing, clustering
 from flockwise.sources.catalog import fresh_namespace, fresh_table
+from flockwise.sources.dataset import SCHEMAS
 from flockwise.sources.versions import list_versions
 from tests.support import brute_force
 from tests.support.frames import blobs, centres_at, frame, labels_of, points_at
-from tests.support.odd_tables import write_tables
+from tests.support.odd_tables import START, write_tables
 from tests.support.settings import changed_settings
 
 CHANGES = "change_id bigint, pk_col bigint, is_delete boolean, x_val double, y_val double, changed_at timestamp"
@@ -93,6 +99,17 @@ def test_keyed_table_compacts_and_ignores_repeated_or_unfinished_writes(spark, t
     assert [version.number for version in list_versions(spark, str(tmp_path)) if version.kind == "whole"] == [0, 3]
 
 
+def test_small_updates_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = fw.KeyedTable(spark, str(tmp_path), ["key"], compact_after=2).for_sole_writer()
+    table.replace(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for key in range(5):
+        table.upsert(frame(spark, [(key, -1)], "key bigint, value bigint"))
+    reader = fw.KeyedTable(spark, str(tmp_path), ["key"])
+    assert (reader.read().count(), reader.read().where("value = -1").count()) == (20_000, 5)
+    assert [version.kind for version in list_versions(spark, str(tmp_path))].count("whole") == 1
+    assert len(reader.superseded()) == 4
+
+
 def test_models_keep_their_versions(spark, tmp_path):
     assert [fw.save_model(centres_at(spark, [place]), str(tmp_path)) for place in (0.1, 0.2)] == [1, 2]
     assert [fw.load_model(spark, str(tmp_path), version).first().clust_x_val for version in (1, None)] == [0.1, 0.2]
@@ -145,3 +162,69 @@ def test_command_line_clusters_a_csv_file_and_scores_the_result(spark, tmp_path,
     assert "refused: the key is null or repeated on 1 row(s)" in output.err
     assert output.out.replace(" ", "").count("|2|1.0|") == 2
     assert "silhouette_score" in output.out
+
+
+def test_a_second_process_finds_the_result_and_fits_nothing(tmp_path):
+    (tmp_path / "in.csv").write_text("id,a,b\n1,0,0\n2,0,0\n3,9,9\n")
+    command = [sys.executable, *"-m flockwise cluster in.csv --format=csv --pk=id --x=a --y=b --into=kept".split()]
+    env = {**os.environ, "PYTHONPATH": str(Path(fw.__file__).parents[1])}
+    # No fit would accept the second k.
+    first, second = (
+        subprocess.run([*command, f"--k={k}"], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+        for k in (2, 0)
+    )
+    assert "|2|1.0|" in first.stdout.replace(" ", ""), first.stderr
+    assert second.stdout == first.stdout, second.stderr
+    assert "kept already exists" in second.stderr
+
+
+def test_a_result_can_go_to_a_path_and_leaves_no_working_data(spark, tmp_path):
+    shared, points = Path(spark.conf.get("spark.checkpoint.dir")), points_at(spark, [0, 0, 9])
+    before, columns = set(shared.rglob("*")), ("pk_col", "x_val", "y_val")
+    assert [fw.cluster_table(points, *columns, 2, str(tmp_path / "result")) for _ in range(2)] == [True, False]
+    assert set(shared.rglob("*")) <= before
+    assert fw.score_table(fw.read_result(spark, str(tmp_path / "result"))).first() == (2, 1.0)
+    with pytest.raises(ValueError, match="no finished result"):
+        fw.cluster_table(points, *columns, 2, str(tmp_path))
+
+
+def test_a_request_for_very_many_clusters_is_served_like_any_other(spark, limits):
+    limits(broadcast_rows=2)
+    rows = [(no, "cluster", "t", "pk_col", "x_val", "y_val", None, f"r{no}", k) for no, k in enumerate([2**31 - 1, 2])]
+    requests, sources = frame(spark, rows, SCHEMAS["job_requests"]), {"t": points_at(spark, [0, 0, 5, 90])}
+    answers = fw.run_cluster_requests(requests, sources, fresh_namespace(spark, "requests"))
+    assert answers.collect() == [(0, "done", 4, 3), (1, "done", 4, 2)]
+
+
+def test_jobs_store_the_tables_that_they_promise(spark, tmp_path):
+    places = [0.0, 1.0, 50.0, 51.0, 52.0, 53.0, 54.0]
+    tables = {
+        "points": [(no, x, 0.0) for no, x in enumerate(places)],
+        "positions": [(no, 1, None, x, 0.0, 1, 1, START, START, None) for no, x in enumerate(places)],
+        "sites": [(1, "a", 2), (2, "b", 0), (3, "c", None)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+
+    def result_and_table(job, name: str):
+        known = set(spark.sql("SHOW NAMESPACES").collect())
+        result = job(spark, data_dir)
+        ((namespace,),) = set(spark.sql("SHOW NAMESPACES").collect()) - known
+        return result, spark.table(f"{namespace}.{name}")
+
+    winners = {
+        choosing.choose_k_by_silhouette: "best_k_clusters",
+        choosing.kmeans_best_of_restarts: "best_run_clusters",
+    }
+    for result, stored in (result_and_table(*winner) for winner in winners.items()):
+        sizes = sorted(stored.groupBy("clust_id").count().collect())
+        assert sizes == sorted(result.where("is_best").select("clust_id", "n").collect())
+        assert labels_of(stored, "x_val") == places
+    _, skipped = result_and_table(clustering.kmeans_per_site, "sites_with_invalid_k")
+    assert sorted(skipped.select("site_id").collect()) == [(2,), (3,)]
+
+
+def test_the_report_takes_the_legends_of_its_caller(spark):
+    labelled = points_at(spark, [0, 1], [1, 5])
+    for names, legends in ((["A", "B"], ["A", "B"]), ({5: "E"}, ["Rest", "E"])):
+        report = fw.cluster_report(labelled, names, default="Rest", unclustered_name="All")
+        assert [row.legend for row in sorted(report.collect())] == [*legends, "All", "All"]
