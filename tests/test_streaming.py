@@ -105,7 +105,8 @@ def test_a_batch_of_one_row_reads_little_of_a_large_store_and_leaves_no_working_
     def rows(first: int, end: int):
         keys = [f"id % 400000 AS {name}" for name in ("person_id", "pk_col")] + ["id % 1000 AS site_id"]
         times = [f"timestamp_seconds(id DIV 1000 * 86400) AS {name}" for name in ("seen_at", "changed_at")]
-        fixed = ["id AS position_id", "id AS change_id", "false AS is_delete", "timestamp_seconds(0) AS loaded_at"]
+        keys += ["xxhash64(id) AS position_id", "id AS change_id"]
+        fixed = ["false AS is_delete", "timestamp_seconds(0) AS loaded_at"]
         return spark.range(first, end).selectExpr(*keys, *times, *fixed, "sin(id) AS x_val", "cos(id) / 2 AS y_val")
 
     def bytes_read() -> int:
