@@ -20,8 +20,8 @@ _WINDOW_WORDS = 5
 _BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 _JUDGED_BY = "text", "lang", "source"
 
-# Ratios over fewer words than this scatter more, so their fences are moved out.
-_STEADY_WORDS = 50
+# Ratios that rest on fewer words or lines than this scatter more, so their fences are moved out.
+_STEADY_COUNT = 50
 
 
 @dataclass(frozen=True)
@@ -35,26 +35,29 @@ class Rule:
     ratio: str
     least_spread: float
     two_sided: bool = False
+    rests_on: str = "n_words"
 
 
 RULES = (
     Rule("word_length", "word_chars / n_words", 0.3, two_sided=True),
     Rule("symbols", "n_symbols / n_words", 0.02),
     Rule("capitals", "n_capitals / word_chars", 0.03),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.08),
+    Rule("doubled_words", "n_doubled / n_words", 0.05),
+    Rule("repeated_lines", "n_dup_lines / n_lines", 0.08, rests_on="n_lines"),
 )
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts over the whole text of each row of ``docs`` ``(doc_id, text, lang, source)``; null counts as empty.
 
-    ``n_dup_lines`` are lines with a word that equal an earlier line. ``n_repeat_words`` are words inside a window
-    of five that occurs twice or more. ``base_failed`` marks texts too short or repetitive to be judged further.
+    ``n_dup_lines`` are lines with a word that equal an earlier line, and ``n_doubled`` are words that equal the
+    one before. ``n_repeat_words`` are words inside a window of five that occurs twice or more. ``base_failed``
+    marks texts too short or repetitive to be judged further.
     """
     kept = ["doc_id", "lang", "source", "row_key"]
     texts = docs.select("doc_id", "lang", "source", row_key(*_JUDGED_BY), F.expr("coalesce(text, '') AS text"))
     window = ", ".join(f"words[i + {place}]" for place in range(_WINDOW_WORDS))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_capitals"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_capitals", "n_doubled"]
     # Each array gets a step of its own and is used twice, or Spark would compute it again for every element.
     return (
         texts.selectExpr(
@@ -68,6 +71,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
             "* EXCEPT (words, lines)",
             "bigint(size(words)) AS n_words",
             "bigint(length(array_join(words, ''))) AS word_chars",
+            "bigint(size(filter(words, (word, i) -> word = get(words, i - 1)))) AS n_doubled",
             "bigint(size(lines)) AS n_lines",
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"if(size(words) < {_WINDOW_WORDS}, array(), "
@@ -162,6 +166,6 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], fence: float, thresholds:
 def _is_outside(rule: Rule, fence: float) -> str:
     low, high = f"usual_{rule.name}.low", f"usual_{rule.name}.high"
     spread = f"greatest({high} - {low}, {literal(rule.least_spread)})"
-    margin = f"{literal(fence)} * {spread} * sqrt(greatest(1, {_STEADY_WORDS} / n_words))"
+    margin = f"{literal(fence)} * {spread} * sqrt(greatest(1, {_STEADY_COUNT} / {rule.rests_on}))"
     above = f"({rule.ratio}) > {high} + {margin}"
     return f"{above} OR ({rule.ratio}) < {low} - {margin}" if rule.two_sided else above

@@ -56,6 +56,20 @@ def test_thresholds_adapt_to_the_source_and_small_groups_borrow(spark):
     assert llm.filter_by_quality(documents(spark, tables(3), source="prose"), thresholds=thresholds).isEmpty()
 
 
+def test_each_rule_catches_its_kind_of_junk_and_spares_a_single_repeated_line(spark):
+    text = prose(200, "junk")
+    junk = {
+        "word_length": text.replace("a ", "a").replace("o ", "o").replace("u ", "u"),
+        "symbols": text.replace("a", "#"),
+        "capitals": text.upper(),
+        "doubled_words": " ".join(f"{word} {word}" for word in text.split()),
+        "repeated_lines": text.replace(" ", "\nmenu\n"),
+        None: f"menu\n{text}\nmenu",
+    }
+    judged = llm.judge_quality(documents(spark, [*junk.values(), *(prose(200, no) for no in range(40))]))
+    assert listed(judged.where("NOT kept"), "doc_id", "failed_rules") == [(no, [r]) for no, r in enumerate(junk) if r]
+
+
 def test_sketches_merge_exactly_and_keep_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1_800), np.zeros(200))
     rows = frame(spark, ((1, no % 3, value) for no, value in enumerate(values)), "g int, part int, v double")
