@@ -73,8 +73,9 @@ def choose_k_per_group(
 
     def fit(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
         groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
+        n_locations = groups.n_locations()
         for k in ks:
-            for chosen, fits in _fit_seeded(groups, k * (groups.n_locations() >= k), rules, seed):
+            for chosen, fits in _fit_seeded(groups, k * (n_locations >= k), rules, seed):
                 yield _fit_rows(keys.filter(chosen), fits)
 
     fits = map_groups(small, [group], XY, fit, fit_layout(points, group))

@@ -31,7 +31,6 @@ from flockwise.plans.reuse import reusable
 from flockwise.plans.storage import cached
 
 _TARGETS_AT_ONCE = 262_144
-_GRID = 128
 
 
 def silhouette_estimate(labelled: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def score_blocks(blocks: DataFrame, *keys: str, method: Method = exact_sums) ->
 
 def _cells_of(labelled: DataFrame, *group: str) -> DataFrame:
     with cached(labelled, *group, *LOCATION) as rows:
-        return summarize(rows, [*group, "clust_id"], squared=False, grid=_GRID).select(*group, *LOCATION, "n")
+        return summarize(rows, [*group, "clust_id"], squared=False).select(*group, *LOCATION, "n")
 
 
 def _score_against(targets: DataFrame, cells: pa.Table) -> DataFrame:
