@@ -37,6 +37,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for working data, which is removed when the block ends."""
+    files, path = hadoop_path(spark, folder := fresh_folder(spark, purpose))
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def result_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for a result. It lies in the warehouse, out of reach of whatever clears working data."""
     return f"{_warehouse(spark)}/flockwise-results/{purpose}-{uuid.uuid4().hex}"

@@ -17,6 +17,8 @@ from flockwise.sources.versions import Version, list_versions, write_version
 # A version holds the whole table, one update, or all updates from the one whose number follows ``since``.
 _WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
 _MOST_KEYS_NAMED = 256
+# Types whose values can be fetched and written into a filter unchanged.
+_EXACT_IN_PYTHON = ("tinyint", "smallint", "int", "bigint", "string", "date")
 
 # Small pages without dictionaries, so that a filter on a sorted column lets Parquet skip nearly all of a file.
 SEEKABLE = {"parquet.page.row.count.limit": "2048", "parquet.enable.dictionary": "false"}
@@ -138,6 +140,8 @@ def narrowing_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     n_rows, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
     values = [value for (value,) in rows.select(key).distinct().collect()] if n_rows <= _MOST_KEYS_NAMED else []
     is_wanted = _is_among(key, values) if values else key.between(low, high)
+    if dict(rows.dtypes)[keys[0]] not in _EXACT_IN_PYTHON:
+        is_wanted = F.lit(True)
     if n_rows > BROADCAST_ROWS.of(rows.sparkSession):
         return lambda stored: stored.where(is_wanted)
     wanted = F.broadcast(rows.select(*keys))

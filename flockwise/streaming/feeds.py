@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.plans.storage import fresh_folder, hadoop_path, result_folder
+from flockwise.plans.storage import hadoop_path, result_folder, temporary_folder
 from flockwise.streaming.base import LiveTable
 
 
@@ -24,15 +24,16 @@ def backfill(job_in: Callable[[str], LiveTable], history: DataFrame, arrival: st
     on the same folder for the next, just as a job that runs on a schedule is restarted from its checkpoint.
     """
     spark, micros = history.sparkSession, F.unix_micros(arrival)
-    work, folder = fresh_folder(spark, "backfill"), result_folder(spark, "live")
+    folder = result_folder(spark, "live")
     first, last = (value or 0 for value in history.agg(F.min(micros), F.max(micros)).first())
     delivery = F.least(F.floor((micros - first) / (last + 1 - first) * deliveries), F.lit(deliveries - 1))
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work}/waiting")
-    files, feed = hadoop_path(spark, f"{work}/feed")
-    for no in range(deliveries):
-        waiting = hadoop_path(spark, f"{work}/waiting/delivery={no}")[1]
-        if not (files.mkdirs(feed) and files.mkdirs(waiting) and files.rename(waiting, feed.suffix(f"/{no}"))):
-            raise OSError(f"could not deliver {waiting}")
-        job = job_in(folder)
-        job.catch_up(read_feed(spark, f"{work}/feed/*", history.schema))
+    with temporary_folder(spark, "backfill") as work:
+        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work}/waiting")
+        files, feed = hadoop_path(spark, f"{work}/feed")
+        for no in range(deliveries):
+            waiting = hadoop_path(spark, f"{work}/waiting/delivery={no}")[1]
+            if not (files.mkdirs(feed) and files.mkdirs(waiting) and files.rename(waiting, feed.suffix(f"/{no}"))):
+                raise OSError(f"could not deliver {waiting}")
+            job = job_in(folder)
+            job.catch_up(read_feed(spark, f"{work}/feed/*", history.schema))
     return job.read()
