@@ -10,18 +10,31 @@ from pyspark.sql import functions as F
 
 from flockwise import llm
 from flockwise.llm.secret_scan import KINDS, MODEL_KIND
-from flockwise.plans.storage import fresh_folder, result_folder
+from flockwise.plans.storage import hadoop_path, result_folder, temporary_folder, working_data
 from flockwise.sources.dataset import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+# Parquet's usual row group, which is the least that a task can read by itself.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, which defaults to the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. One in too few, too small files to give every core a part is dealt out first."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    files, path = hadoop_path(spark, f"{data_dir}/documents.parquet")
+    is_small = files.getContentSummary(path).getLength() < cores * _ROW_GROUP_BYTES
+    return docs.repartition(cores) if is_small else docs
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 80% of their four-word shingles, and mark the one to keep of each group."""
     return llm.near_duplicate_groups(read_table(spark, data_dir, "documents"), llm.MinHash(shingle_words=4))
@@ -30,13 +43,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against what is usual for its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = llm.judge_quality(read_table(spark, data_dir, "documents"))
+    judged = llm.judge_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("reasons"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a language model from four fifths of the documents, and score all of them with it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.expr("crc32(string(doc_id)) % 5 <=> 1")
     scores = llm.score_texts(docs, llm.train_language_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
@@ -44,14 +57,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that decoding gives its text back."""
-    encoded = llm.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = llm.encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return encoded.select("doc_id", "n_tokens", "round_trip", "token_ids")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document, with counts and a digest of those that the fixed rules find."""
     model = llm.train_secret_model(llm.starter_findings(spark))
-    scanned = llm.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    scanned = llm.scan_secrets(read_documents(spark, data_dir).select("doc_id", "text"), model)
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -66,15 +79,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the tokens of every document, and flag those that do not fit a context of 512."""
-    counted = llm.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    counted = llm.count_tokens(read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", "n_tokens > 512 AS over_limit", "n_chunks")
 
 
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and read every record back through the sidecar index."""
-    whole, seekable = fresh_folder(spark, "archives"), result_folder(spark, "archives")
-    llm.write_archives(read_table(spark, data_dir, "pages"), whole)
-    llm.normalise_archives(spark, whole, seekable)
+    seekable = result_folder(spark, "archives")
+    with temporary_folder(spark, "archives") as whole, working_data():
+        llm.write_archives(read_table(spark, data_dir, "pages"), whole)
+        llm.normalise_archives(spark, whole, seekable)
     records = llm.read_records(llm.read_index(spark, seekable), seekable)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "digest_matches")
 

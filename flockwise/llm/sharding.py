@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from flockwise.functions.numeric import exprs, literal
-from flockwise.plans.joins import join_few, join_lookup
+from flockwise.plans.joins import join_few
 from flockwise.plans.ordering import with_offset, with_rank
 from flockwise.plans.storage import materialize, release, working_data
 
@@ -41,14 +41,14 @@ def assign_shards(
     packed = rows.select(row, F.greatest(size, F.lit(0)).cast("bigint"), *dimensions).toDF("row", "size", *axes)
     with working_data() as keep:
         ties = "xxhash64(string(row)) AS tie", "monotonically_increasing_id() AS no"
-        nodes = materialize(packed.selectExpr("*", *ties))
+        nodes = materialize(packed.selectExpr("*", *ties, "0 AS shard"))
         widths = [_width(axis, isinstance(nodes.schema[axis].dataType, (NumericType, TimestampType))) for axis in axes]
         total, *full_widths = nodes.selectExpr("coalesce(sum(size), 0)", *widths).first()
         n_shards = n_shards or max(-(-total // target_bytes), 1)
         shares = [f"{width} / {literal(full or 1)}" for width, full in zip(widths, full_widths)]
 
         # A node is the run of shards from ``shard`` up to, but not including, ``beyond``.
-        nodes = nodes.withColumns({"shard": F.lit(0), "beyond": F.lit(n_shards)})
+        nodes = nodes.withColumn("beyond", F.lit(n_shards))
         for _ in range((n_shards - 1).bit_length()):
             parents, nodes = nodes, _split(nodes, axes, shares, total / n_shards)
             release(parents)
@@ -61,7 +61,7 @@ def write_shards(docs: DataFrame, plan: DataFrame, folder: str, key: str = "doc_
 
     ``key`` must name each row of ``plan`` once. Rows that it does not name get a null shard.
     """
-    placed = join_lookup(docs.drop("shard", "slot"), plan.select(key, "shard", "slot"), [key], "left")
+    placed = docs.drop("shard", "slot").join(plan.select(key, "shard", "slot"), key, "left")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -85,7 +85,8 @@ def write_archives(
                         break
             yield pa.record_batch({"archive": [name], "n_records": [n_records]})
 
-    return materialize(records.mapInArrow(write, _LISTING))
+    # In a fixed order, a task that runs again writes the very same files.
+    return materialize(records.sortWithinPartitions("page_id", "url", "digest").mapInArrow(write, _LISTING))
 
 
 def normalise_archives(spark: SparkSession, source: str, target: str, *, level: int = 4) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +77,17 @@ def awkward(spark) -> DataFrame:
     return with_clashing_columns(frame(spark, AWKWARD_ROWS, DOCUMENTS))
 
 
+def unreliable(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt fails after it has handed on all of them."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+
+    return rows.mapInArrow(fail_once, rows.schema)
+
+
 def listed(rows: DataFrame, *columns: str) -> list[tuple]:
     """The values of some columns, sorted with nulls last."""
     return in_order(map(tuple, rows.selectExpr(*columns).collect()))

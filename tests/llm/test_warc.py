@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from flockwise import llm
 from flockwise.llm import jobs
-from tests.llm.corpus import in_order, listed, prose, sample_folder, sample_rows, with_clashing_columns
+from tests.llm.corpus import in_order, listed, prose, sample_folder, sample_rows, unreliable, with_clashing_columns
 from tests.support.frames import frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -65,6 +65,12 @@ def test_awkward_pages(spark, tmp_path, limits, broadcast_rows):
     assert len(list((tmp_path / "whole files").glob("*.warc.gz"))) > 2
 
 
+def test_tasks_that_run_again_write_no_record_twice(spark, tmp_path):
+    pages = frame(spark, [(no, "u", prose(20, no % 150)) for no in range(200)], PAGES).coalesce(2)
+    records = round_trip(unreliable(pages), tmp_path, archive_bytes=20_000)
+    assert listed(records, "page_id", "refers_to") == [(no, no + 150 if no < 50 else None) for no in range(200)]
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     pages = frame(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     records = round_trip(pages, tmp_path, min_revisit_bytes=3)
