@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise import llm
-from flockwise.llm.jobs import PIECE_MODEL, tokenizer_file
+from flockwise.llm.jobs import PIECE_MODEL, read_documents, tokenizer_file
 from flockwise.plans.storage import result_folder, working_data
 from flockwise.sources.dataset import read_table
 
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage is written as Parquet under ``output_dir``, by default a new folder in the warehouse, and is read
     from there by the next.
     """
-    docs, output_dir = read_table(spark, sf_dir, "documents"), output_dir or result_folder(spark, "corpus")
+    docs, output_dir = read_documents(spark, sf_dir), output_dir or result_folder(spark, "corpus")
     for name, stage in STAGES:
         with working_data():
             stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
