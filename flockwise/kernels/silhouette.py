@@ -6,11 +6,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
+from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.distance_sums import Members, direct_sums, exact_sums, split_by_label
 from flockwise.kernels.many_fits import Groups
 
 Method = Callable[[np.ndarray, Sequence[Members]], np.ndarray]
 
+# A ring cell is about this many times narrower than its distance from the mean of its cluster.
+RING_CELLS = 12
+LEAST_RADIUS = 1e-300
+
 _CLUSTERS_AT_ONCE = 32
 _MOST_POINTS_MEASURED_DIRECTLY = 2_048
 
@@ -49,6 +54,25 @@ def mean_silhouettes(groups: Groups, labellings: np.ndarray, method: Method = ex
     return np.array([groups.total(groups.n * row) for row in scores]) / groups.total(groups.n)
 
 
+def ring_silhouettes(groups: Groups, slots: np.ndarray) -> np.ndarray:
+    """Estimate every group's mean silhouette from cells that lie in rings around the means of its clusters.
+
+    A cell is as wide as a small share of its distance from the mean. No point's mean distance to its cluster
+    is less than that distance, so the error is small at every scale and no cell ever needs refining.
+    """
+    k, points = slots.max() + 1, np.column_stack([groups.x, groups.y])
+    cloud = Cloud(points, groups.n, groups.n, np.zeros(len(points)))
+    labels, clusters = np.unique(groups.per_point(np.arange(len(groups))) * k + slots, return_inverse=True)
+    offsets = points - cloud.merge(clusters, np.zeros((len(labels), 2))).coords[clusters]
+    rings = np.rint(np.log(np.maximum(np.abs(offsets).max(axis=1), LEAST_RADIUS)))
+    places = np.rint(offsets / np.exp(rings)[:, None] * RING_CELLS).astype(np.int64)
+    keys = (clusters * 2_048 + rings.astype(np.int64)) * 65_536 + places @ [256, 1]
+    _, firsts, members = np.unique(keys, return_index=True, return_inverse=True)
+    cells = cloud.merge(members, np.zeros((len(firsts), 2)))
+    owners, cell_slots = np.divmod(labels[clusters[firsts]], k)
+    return mean_silhouettes(Groups(*cells.coords.T, cells.n, np.bincount(owners)), cell_slots[None])[0]
+
+
 def _within_group(
     points: np.ndarray, weights: np.ndarray, labellings: np.ndarray, method: Method
 ) -> tuple[np.ndarray, np.ndarray]:

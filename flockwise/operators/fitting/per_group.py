@@ -20,15 +20,14 @@ from flockwise.functions.numeric import exprs, finite
 from flockwise.kernels.batches import coordinates, first_rows
 from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules
 from flockwise.kernels.many_fits import GroupFits, Groups, fit_groups, seed_groups
+from flockwise.kernels.silhouette import ring_silhouettes
 from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
 from flockwise.operators.fitting.large_groups import fit_large_groups, fit_layout
 from flockwise.operators.fitting.quick_fit import DEFAULT_TOLERANCE
 from flockwise.operators.groups import map_groups, split_by_size, spread
-from flockwise.operators.scoring.estimates import score_blocks
-from flockwise.operators.summary import summarize
+from flockwise.operators.scoring.estimates import score_large_groups
 from flockwise.plans.joins import join_few, join_lookup
-from flockwise.plans.reuse import reusable
 from flockwise.plans.storage import cached, materialize
 
 _GRID = 128
@@ -68,24 +67,23 @@ def choose_k_per_group(
     and ``is_best``. The lowest k wins a tie.
     """
     rules = Rules(on_empty="refill", tolerance=tolerance)
-    points = reusable(points.select(group, *XY))
-    small, large = split_by_size(points, group)
+    small, large = split_by_size(points.select(group, *XY), group)
 
-    def fit(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+    def fit_and_score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
         groups, keys = Groups.of(block, sizes), first_rows(block.select([group]), sizes)
         n_locations = groups.n_locations()
         for k in ks:
             for chosen, fits in _fit_seeded(groups, k * (n_locations >= k), rules, seed):
-                yield _fit_rows(keys.filter(chosen), fits)
+                scores = pa.array(ring_silhouettes(groups.where(chosen), fits.slots).repeat(k), from_pandas=True)
+                yield _fit_rows(keys.filter(chosen), fits).append_column("silhouette", scores)
 
-    fits = map_groups(small, [group], XY, fit, fit_layout(points, group))
+    fits = map_groups(small, [group], XY, fit_and_score, fit_layout(points, group).add("silhouette", "double"))
     if large is not None:
         wanted = large.select(group).distinct().withColumn("_k", F.explode(F.lit(list(ks))))
-        fits = fits.unionByName(_fit_large(large, wanted, group, "if(_k <= n_locations, _k, 0)", rules, seed))
-    fits = materialize(fits)
-    centres = pack_centres(fits.withColumnRenamed("k", "fit"), [group, "fit"])
-    scores = score_blocks(_label(summarize(points, [group], grid=_GRID), centres, group), group, "fit")
-    fits = fits.join(scores.selectExpr(group, "fit AS k", "silhouette"), [group, "k"])
+        large_fits = _fit_large(large, wanted, group, "if(_k <= n_locations, _k, 0)", rules, seed)
+        centres = pack_centres(large_fits.withColumnRenamed("k", "fit"), [group, "fit"])
+        scores = score_large_groups(_label(large, centres, group), group, "fit")
+        fits = fits.unionByName(large_fits.join(scores.selectExpr(group, "fit AS k", "silhouette"), [group, "k"]))
     is_best = f"k = first(k) OVER (PARTITION BY {group} ORDER BY silhouette DESC, k) AS is_best"
     return fits.selectExpr(group, "k", "clust_id", *CENTRE_XY, "n", "silhouette", is_best)
 

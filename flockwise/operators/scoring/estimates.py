@@ -6,7 +6,7 @@ exactly to the cells of that grid, at every size. The error stays far below 0.01
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY, silhouette_of
-from flockwise.functions.numeric import exprs, steady_mean
+from flockwise.functions.numeric import exprs, literal, steady_mean
 from flockwise.kernels.batches import encode, first_rows, in_blocks, places, sorted_by
 from flockwise.kernels.distance_sums import exact_sums, split_by_label
 from flockwise.kernels.many_fits import Groups
-from flockwise.kernels.silhouette import Method, mean_silhouettes, own_and_next
-from flockwise.operators.groups import map_groups
+from flockwise.kernels.silhouette import (
+    LEAST_RADIUS,
+    RING_CELLS,
+    Method,
+    mean_silhouettes,
+    own_and_next,
+    ring_silhouettes,
+)
+from flockwise.operators.groups import map_groups, split_by_size
 from flockwise.operators.scoring.distances import LOCATION
 from flockwise.operators.scoring.silhouette import location_scores
 from flockwise.operators.summary import summarize
 from flockwise.plans.bounded import collect_if_small
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import join_few, join_lookup
 from flockwise.plans.limits import BROADCAST_ROWS
 from flockwise.plans.reuse import reusable
 from flockwise.plans.storage import cached
@@ -56,32 +63,55 @@ def silhouette_samples_estimate(labelled: DataFrame) -> DataFrame:
 
 
 def silhouette_per_group(labelled: DataFrame, group: str) -> DataFrame:
-    """:func:`silhouette_estimate` for every group alone."""
-    return score_blocks(_cells_of(labelled, group), group)
+    """Per group: the exact counts ``n`` and ``k``, and the ``silhouette`` that :func:`ring_silhouettes` estimates.
+
+    Small groups take one shuffle. Large ones are merged into the same cells where they lie.
+    """
+    small, large = split_by_size(labelled.select(group, *LOCATION), group)
+    scores = _score_groups(small, [group], ring_silhouettes)
+    return scores if large is None else scores.unionByName(score_large_groups(large, group))
+
+
+def score_large_groups(labelled: DataFrame, *keys: str) -> DataFrame:
+    """:func:`ring_silhouettes` for groups that no task could hold."""
+    cluster = [*keys, "clust_id"]
+    means = labelled.groupBy(*cluster).agg(*exprs(*(f"{steady_mean(name)} AS clust_{name}" for name in XY)))
+    dx, dy = (f"({name} - clust_{name})" for name in XY)
+    cells = (
+        join_few(labelled, means, cluster)
+        .selectExpr("*", f"rint(ln(greatest(abs{dx}, abs{dy}, {literal(LEAST_RADIUS)}))) AS ring")
+        .groupBy(*cluster, "ring", *exprs(*(f"rint({offset} / exp(ring) * {RING_CELLS})" for offset in (dx, dy))))
+        .agg(*exprs(*(f"{steady_mean(name)} AS {name}" for name in XY), "count(*) AS n"))
+    )
+    return score_blocks(cells.select(*keys, *LOCATION, "n"), *keys)
 
 
 def score_blocks(blocks: DataFrame, *keys: str, method: Method = exact_sums) -> DataFrame:
     """``(*keys, n, k, silhouette)`` for labelled rows with a count ``n``, where each key has boundedly many."""
+    return _score_groups(blocks, keys, lambda groups, slots: mean_silhouettes(groups, slots[None], method)[0])
+
 
+def _score_groups(
+    rows: DataFrame, keys: Sequence[str], estimate: Callable[[Groups, np.ndarray], np.ndarray]
+) -> DataFrame:
     def score(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
         groups = Groups.of(block, sizes)
         labels_so_far = (np.diff(encode(block["clust_id"])[0], prepend=0) != 0).cumsum()
         slots = labels_so_far - groups.per_point(labels_so_far[groups.starts])
-        silhouettes = mean_silhouettes(groups, slots[None], method)[0]
         yield (
             first_rows(block.select(keys), sizes)
             .append_column("n", [groups.total(groups.n)])
             .append_column("k", [slots[sizes.cumsum() - 1] + 1])
-            .append_column("silhouette", pa.array(silhouettes, from_pandas=True))
+            .append_column("silhouette", pa.array(estimate(groups, slots), from_pandas=True))
         )
 
-    layout = blocks.selectExpr(*keys, "0L AS n", "0L AS k", "0D AS silhouette").schema
-    return map_groups(blocks, keys, ["clust_id", *XY], score, layout)
+    layout = rows.selectExpr(*keys, "0L AS n", "0L AS k", "0D AS silhouette").schema
+    return map_groups(rows, keys, ["clust_id", *XY], score, layout)
 
 
-def _cells_of(labelled: DataFrame, *group: str) -> DataFrame:
-    with cached(labelled, *group, *LOCATION) as rows:
-        return summarize(rows, [*group, "clust_id"], squared=False).select(*group, *LOCATION, "n")
+def _cells_of(labelled: DataFrame) -> DataFrame:
+    with cached(labelled, *LOCATION) as rows:
+        return summarize(rows, ["clust_id"], squared=False).select(*LOCATION, "n")
 
 
 def _score_against(targets: DataFrame, cells: pa.Table) -> DataFrame:

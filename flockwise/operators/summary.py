@@ -45,7 +45,7 @@ def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True
         uneven = _too_coarse_for_squares(cells, by) if squared else _too_coarse_for_distances(cells, by)
         if uneven.isEmpty():
             break
-        shares = _attach(cells, uneven, by).selectExpr("*", f"coalesce({error} / total, 0D) AS share")
+        shares = _attach(cells, uneven, by).selectExpr("*", f"coalesce(nanvl({error} / total, 1D), 0D) AS share")
         # Cells well under the limit are split too, or they would cross it as soon as the total falls.
         is_coarse = F.col("share") > _PRECISION / 8
         coarse = shares.where(is_coarse)
@@ -117,10 +117,12 @@ def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str], grid: in
         *keys,
         f"ceil({grid} * sqrt(share)) AS side",
         *(f"{name}_min" for name in XY),
-        *(f"{name}_max - {name}_min AS {name}_width" for name in XY),
+        *(f"{name}_max / 2 - {name}_min / 2 AS {name}_half" for name in XY),
     )
     parent = "cell" if "cell" in keys else "0L"
-    on_grid = ", ".join(f"least(floor(try_divide({name} - {name}_min, {name}_width) * side), side - 1)" for name in XY)
+    # Halves keep even the widest box finite.
+    shares = (f"try_divide({name} / 2 - {name}_min / 2, {name}_half)" for name in XY)
+    on_grid = ", ".join(f"least(floor({share} * side), side - 1)" for share in shares)
     cell = f"if(side IS NULL, {parent}, xxhash64({parent}, {on_grid}))"
     moved = _attach(rows, boxes, keys).withColumns({"cell": F.expr(cell), "has_moved": F.expr("side IS NOT NULL")})
     return moved.drop(*boxes.columns[len(keys) :])

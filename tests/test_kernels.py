@@ -16,7 +16,7 @@ from flockwise.kernels.lloyd import Rules, Run
 from flockwise.kernels.many_fits import Groups, fit_groups, seed_groups
 from flockwise.kernels.nearest import nearest_few
 from flockwise.kernels.seeding import padded
-from flockwise.kernels.silhouette import mean_silhouettes
+from flockwise.kernels.silhouette import mean_silhouettes, ring_silhouettes
 from tests.support import brute_force
 from tests.support.checks import assert_close, assert_standstill, n_locations
 
@@ -55,6 +55,14 @@ def test_distance_sums_keep_their_error_bound(shape, method, error):
     assert_close(sums.T / np.bincount(labels), brute_force.mean_distances(points, points, labels), atol=0, rtol=error)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_ring_cells_estimate_the_silhouette_at_any_scale(shape):
+    points = SHAPES[shape]
+    labels = (points[:, 0] > np.median(points[:, 0]) - 0.01) ^ (np.arange(3_000) % 10 == 0)
+    estimate = ring_silhouettes(groups_of([points]), labels.astype(int))
+    assert_close(estimate, brute_force.mean_silhouette(points, labels.astype(int)), atol=0.002)
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_pruned_search_finds_the_same_two_centres_as_a_full_one(shape):
     points = SHAPES[shape]

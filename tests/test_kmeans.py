@@ -11,7 +11,7 @@ import flockwise as fw
 from flockwise.kernels.lloyd import Run
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import for_each_run
-from flockwise.operators.summary import cloud_of
+from flockwise.operators.summary import cloud_of, summarize
 from flockwise.sources.generator import DEMO_BOXES
 from tests.support import brute_force
 from tests.support.checks import assert_centres_fit, assert_close, assert_rows, assert_standstill, fetch
@@ -124,6 +124,12 @@ def test_a_summary_too_large_to_fetch_is_merged_first(spark):
     assert_close(cloud.n @ cloud.coords, 2 * places.sum(axis=0))
 
 
+@pytest.mark.parametrize("squared", [True, False])
+def test_refining_ends_even_on_the_largest_doubles(spark, squared):
+    cells = summarize(points_at(spark, [-1.7e308, 1.7e308, 1e160, 0, 1, 5e-324]), squared=squared)
+    assert cells.selectExpr("sum(n)", "count(*) > 2").first() == (6, True)
+
+
 def test_five_remote_rows_among_many_get_a_centre(spark):
     features = "if(id < 5, 1e4, id % 5 * 10) + sin(id) AS a", "cos(id) AS b", "sin(2 * id) AS c"
     fit = fw.fit_features(spark.range(200_005).selectExpr("id AS pk_col", *features), ["a", "b", "c"], 6)
