@@ -50,7 +50,7 @@ def edited(text: str, *places: int, mark: object = "") -> str:
 
 
 def documents(spark, texts, lang: str = "en", source: str = "web", first_id: int = 0) -> DataFrame:
-    rows = [(no, text, lang, source, text and len(text) or 0) for no, text in enumerate(texts, first_id)]
+    rows = [(no, text, lang, source, len(text or "")) for no, text in enumerate(texts, first_id)]
     return frame(spark, rows, DOCUMENTS)
 
 
