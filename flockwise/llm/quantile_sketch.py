@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.functions.numeric import literal
+from flockwise.functions.numeric import exprs, literal
 
 # Every quantile is within this share of a true one.
 RELATIVE_ERROR = 0.005
@@ -33,13 +33,13 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """``(*keys, n, *shares)`` from one sketch per ``keys``. The window holds buckets, never rows of the data."""
-    group = Window.partitionBy(*keys)
-    counted = sketches.withColumns(
-        {"so_far": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)}
-    )
-    middle = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)
-    picked = (
-        F.min(F.when(F.col("so_far") >= share * F.col("total"), middle)).alias(name) for name, share in shares.items()
-    )
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n"), *picked)
+    """``(*keys, n, *shares)`` from one sketch per ``keys``, whose buckets are bounded by the range of the values."""
+
+    def quantile(share: float) -> str:
+        walk = f"if(so_far.n >= greatest({literal(share)} * total, 1), so_far, struct(b.bucket, so_far.n + b.n AS n))"
+        bucket = f"aggregate(buckets, struct(0 AS bucket, 0L AS n), (so_far, b) -> {walk}).bucket"
+        return f"pow({literal(_GROWTH)}, {bucket}) * {literal(1 - RELATIVE_ERROR)}"
+
+    packed = exprs("sum(n) AS total", "sort_array(collect_list(struct(bucket, n))) AS buckets")
+    picked = (f"{quantile(share)} AS {name}" for name, share in shares.items())
+    return sketches.groupBy(*keys).agg(*packed).selectExpr(*keys, "total AS n", *picked)
