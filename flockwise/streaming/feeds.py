@@ -32,7 +32,9 @@ def backfill(job_in: Callable[[str], LiveTable], history: DataFrame, arrival: st
         files, feed = hadoop_path(spark, f"{work}/feed")
         for no in range(deliveries):
             waiting = hadoop_path(spark, f"{work}/waiting/delivery={no}")[1]
-            if not (files.mkdirs(feed) and files.mkdirs(waiting) and files.rename(waiting, feed.suffix(f"/{no}"))):
+            if not files.exists(waiting):
+                history.where("false").write.parquet(waiting.toString())
+            if not (files.mkdirs(feed) and files.rename(waiting, feed.suffix(f"/{no}"))):
                 raise OSError(f"could not deliver {waiting}")
             job = job_in(folder)
             job.catch_up(read_feed(spark, f"{work}/feed/*", history.schema))
