@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.functions.numeric import exprs
 from flockwise.llm.frames import annotate
 from flockwise.llm.kernels.arrays import text_blocks
 from flockwise.llm.kernels.quotes import parse_message, passage_keys
 from flockwise.plans.ordering import with_offset, with_rank
-from flockwise.plans.storage import materialize, release, working_data
+from flockwise.plans.storage import materialize, working_data
 
 _PARSED = "text string, quote_depth int, passages array<struct<level int, hash bigint, n_chars int>>"
 
@@ -44,8 +43,7 @@ def link_quotations(messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|
         numbers = with_offset(parsed.withColumn("content", F.xxhash64("role", "text", "passages")).select(order), order)
         numbers = numbers.selectExpr("row", "offset AS node", "message_id")
 
-        passages = parsed.select("row", "scope", "passages").join(numbers.select("row", "node"), "row")
-        parents = materialize(_parents(passages.selectExpr("node", "scope", "inline(passages)")))
+        parents = materialize(_parents(parsed, numbers))
         tree = numbers.select("row", "node").join(_roots(parents), "node", "left").join(parents, "node", "left")
         tree = tree.withColumns({"root": F.coalesce("root", "node"), "depth": F.expr("coalesce(depth, 0)")})
         tree = with_rank(materialize(tree), "root", ["depth", "node"], "position")
@@ -66,23 +64,26 @@ def _parse(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         yield own_texts, depths, keys
 
 
-def _parents(passages: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
     """``(node, parent)``. Each passage has one original, so a phrase that everybody writes multiplies nothing."""
-    passages = passages.selectExpr("node", "xxhash64(scope) AS scope", "hash", "level", "n_chars")
-    originals = materialize(passages.where("level = 0").groupBy("scope", "hash").agg(F.min("node").alias("parent")))
-    quoted = passages.where("level > 0").join(originals, ["scope", "hash"]).where("parent < node")
+
+    def passages(wanted: str) -> DataFrame:
+        chosen = parsed.selectExpr("row", "xxhash64(scope) AS scope", f"filter(passages, p -> {wanted}) AS passages")
+        return chosen.join(numbers, "row").selectExpr("node", "scope", "inline(passages)")
+
+    originals = materialize(passages("p.level = 0").groupBy("scope", "hash").agg(F.min("node").alias("parent")))
+    quoted = passages("p.level > 0").join(originals, ["scope", "hash"]).where("parent < node")
     votes = quoted.groupBy("node", "parent", "level").agg(F.sum("n_chars").alias("n_chars"))
-    return votes.groupBy("node").agg(*exprs("max(struct(-level, n_chars, parent)).parent AS parent"))
+    return votes.groupBy("node").agg(F.expr("max(struct(-level, n_chars, parent)).parent AS parent"))
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """``(node, root, depth)`` for every reply, by jumps that double in length with each pass."""
-    reached = parents.selectExpr("node", "parent AS root", "1L AS depth")
-    while True:
-        above = reached.selectExpr("node AS root", "root AS higher", "depth AS further")
-        columns = "coalesce(higher, root) AS root", "depth + coalesce(further, 0) AS depth", "further > 0 AS moved"
-        jumped = materialize(reached.join(above, "root", "left").selectExpr("node", *columns))
-        release(reached)
-        if jumped.where("moved").isEmpty():
-            return jumped.drop("moved")
-        reached = jumped
+    """``(node, root, depth)`` for every reply. Jumps double with each pass, and a reply stops once it arrives."""
+    climbing = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS has_arrived")
+    arrived = climbing.where("false")
+    jump = "node", "coalesce(higher, root)", "depth + coalesce(further, 0)", "at_top IS NOT FALSE"
+    while not climbing.isEmpty():
+        above = arrived.union(climbing).toDF("root", "higher", "further", "at_top")
+        jumped = materialize(climbing.join(above, "root", "left").selectExpr(*jump).toDF(*climbing.columns))
+        arrived, climbing = arrived.union(jumped.where("has_arrived")), jumped.where("NOT has_arrived")
+    return arrived.drop("has_arrived")
