@@ -7,11 +7,11 @@ agree from there on, and only the words at the end of a chunk can be changed by
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 # Words at the end of a chunk that the following text could lengthen or cut differently.
 _OPEN_WORDS = 3
@@ -20,10 +20,8 @@ _OPEN_WORDS = 3
 class _Chunk(NamedTuple):
     start: int
     end: int
-    ids: np.ndarray
-    # The word starts that no further text can move: their place in the text, and their first token.
-    cuts: np.ndarray
-    cut_tokens: np.ndarray
+    ids: list[int]
+    encoding: Encoding
 
 
 class SplicingEncoder:
@@ -37,7 +35,7 @@ class SplicingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._longest_added = max((len(token.content) for token in added), default=0)
+        self._margin = max((len(token.content) for token in added), default=0)
 
     def count(self, text: str) -> tuple[int, int, int]:
         """The numbers of tokens, of chunks, and of times that an overlap was widened."""
@@ -47,13 +45,13 @@ class SplicingEncoder:
         runs = [(len(ids), widenings) for ids, widenings in self.runs(text)]
         return sum(n for n, _ in runs), len(runs), sum(widenings for _, widenings in runs)
 
-    def runs(self, text: str) -> Iterator[tuple[np.ndarray, int]]:
+    def runs(self, text: str) -> Iterator[tuple[list[int], int]]:
         """The ids of the whole text in consecutive runs, each with the number of widenings at its end."""
         left, done = self._encode(text, 0, self._chunk_chars), 0
         seam, widenings = left.end - self._overlap_chars, 0
         while left.end < len(text):
             right = self._encode(text, seam, left.end + self._chunk_chars - self._overlap_chars)
-            if splice := _common_cut(left, right, done):
+            if splice := self._common_cut(left, right, done):
                 yield left.ids[done : splice[0]], widenings
                 left, done = right, splice[1]
                 seam, widenings = left.end - self._overlap_chars, 0
@@ -63,20 +61,26 @@ class SplicingEncoder:
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        firsts = np.flatnonzero(np.diff(encoding.word_ids)) + 1
-        offsets = encoding.offsets
-        cuts = start + np.array([offsets[token][0] for token in firsts.tolist()], np.int64)
-        # Either end of the chunk may have cut a special token in two.
-        inner = np.flatnonzero((cuts >= start + self._longest_added) & (cuts <= end - self._longest_added))
-        stable = inner[:-_OPEN_WORDS]
-        return _Chunk(start, end, np.array(encoding.ids, np.int32), cuts[stable], firsts[stable])
-
-
-def _common_cut(left: _Chunk, right: _Chunk, done: int) -> tuple[int, int] | None:
-    """The token numbers at the last stable cut of both chunks, if they also encode the word before it alike."""
-    _, in_left, in_right = np.intersect1d(left.cuts, right.cuts, return_indices=True)
-    if len(in_left) < 2:
-        return None
-    (left_from, left_to), (right_from, right_to) = left.cut_tokens[in_left[-2:]], right.cut_tokens[in_right[-2:]]
-    agree = left_to >= done and np.array_equal(left.ids[left_from:left_to], right.ids[right_from:right_to])
-    return (left_to, right_to) if agree else None
+        return _Chunk(start, end, encoding.ids, encoding)
+
+    def _common_cut(self, left: _Chunk, right: _Chunk, done: int) -> tuple[int, int] | None:
+        """The token numbers at the last stable cut of both chunks, if they also encode the word before it alike."""
+        in_left, in_right = (self._stable_cuts(chunk, right.start, left.end) for chunk in (left, right))
+        shared = sorted(in_left.keys() & in_right.keys())[-2:]
+        if len(shared) < 2:
+            return None
+        (left_from, left_to), (right_from, right_to) = map(in_left.get, shared), map(in_right.get, shared)
+        agree = left_to >= done and left.ids[left_from:left_to] == right.ids[right_from:right_to]
+        return (left_to, right_to) if agree else None
+
+    def _stable_cuts(self, chunk: _Chunk, start: int, end: int) -> dict[int, int]:
+        """The word starts in an overlap that no text outside it can move, each with the number of its token."""
+
+        def place(token: int) -> int:
+            return chunk.start + chunk.encoding.token_to_chars(token)[0]
+
+        # Either end of the overlap may have cut a special token in two.
+        tokens, word = range(1, len(chunk.ids)), chunk.encoding.token_to_word
+        first, beyond = (bisect(tokens, edge, key=place) for edge in (start + self._margin, end - self._margin))
+        firsts = [token for token in tokens[first:beyond] if word(token) != word(token - 1)]
+        return {place(token): token for token in firsts[:-_OPEN_WORDS]}

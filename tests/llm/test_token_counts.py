@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,7 +46,7 @@ def test_spliced_ids_equal_those_of_the_whole_text(name, chunk, overlap):
     parts += ["<|endoftext|>", "<|"]
     texts = ["".join(rng.choices([*parts, "a" * 40, " " * 33], k=rng.randint(0, 300))) for _ in range(60)]
     encoder = SplicingEncoder(file.read_text(encoding="utf-8"), chunk, overlap)
-    spliced = [np.concatenate([ids for ids, _ in encoder.runs(text)]).tolist() for text in texts]
+    spliced = [[token for ids, _ in encoder.runs(text) for token in ids] for text in texts]
     assert spliced == ids_by_library(file, texts)
 
 
