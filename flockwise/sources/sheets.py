@@ -88,7 +88,7 @@ def read_exports(spark: SparkSession, folder: str, origins: DataFrame | None = N
     A large file is read in pieces by many tasks. Their line counts then give each piece its first number.
 
     Exports may have been stored in parts, one file to a subfolder. ``origins`` ``(subfolder, file_name,
-    lines_before)`` then gives the lines their own export's name and numbers back.
+    lines_before)`` then gives the lines their own export's name and numbers back. Each header stays line 1.
     """
     piece = ["file_path", "file_block_start"]
     text = spark.read.schema("raw_line string").text(folder, recursiveFileLookup=True)
@@ -100,11 +100,11 @@ def read_exports(spark: SparkSession, folder: str, origins: DataFrame | None = N
         .withColumn("last_line_no", F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start")))
         .withColumn("file_name", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
     )
+    line_no = "last_line_no - (last_id - id)"
     if origins is not None:
         origins = origins.selectExpr("subfolder", "file_name AS origin", "lines_before")
-        own = {"file_name": "coalesce(origin, file_name)", "last_line_no": "last_line_no + coalesce(lines_before, 0)"}
         subfolder = F.expr("split_part(file_name, '/', -2)")
         pieces = pieces.withColumn("subfolder", subfolder).join(origins, "subfolder", "left")
-        pieces = pieces.withColumns({name: F.expr(value) for name, value in own.items()})
-    line_no = "last_line_no - (last_id - id) AS line_no"
-    return join_lookup(lines, pieces, piece).selectExpr("file_name", line_no, "raw_line")
+        pieces = pieces.withColumn("file_name", F.coalesce("origin", "file_name"))
+        line_no = f"{line_no} + if({line_no} = 1, 0, coalesce(lines_before, 0))"
+    return join_lookup(lines, pieces, piece).selectExpr("file_name", f"{line_no} AS line_no", "raw_line")
