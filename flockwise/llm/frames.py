@@ -43,8 +43,16 @@ def share[T](spark: SparkSession, model: T) -> Callable[[], T]:
     """
     arrays: list[pickle.PickleBuffer] = []
     rest = cloudpickle.dumps(model, buffer_callback=arrays.append)
-    shared = spark.sparkContext.broadcast((rest, [array.raw().tobytes() for array in arrays]))
-    return lambda: pickle.loads(shared.value[0], buffers=shared.value[1])
+    sizes = [array.raw().nbytes for array in arrays]
+    # Every executor keeps a broadcast on its disk as it is, and hash tables are mostly zeros.
+    shared = spark.sparkContext.broadcast([rest, *(pa.compress(array.raw(), "zstd", asbytes=True) for array in arrays)])
+
+    def load():
+        pickled, *packed = shared.value
+        buffers = [pa.decompress(data, size, "zstd", asbytes=True) for data, size in zip(packed, sizes, strict=True)]
+        return pickle.loads(pickled, buffers=buffers)
+
+    return load
 
 
 def row_key(*columns: str) -> Column:
