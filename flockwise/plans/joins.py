@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS, GROUP_ROWS, task_count
-from flockwise.plans.storage import materialize
+from flockwise.plans.storage import is_stored, materialize
 
 # Only the most frequent keys are salted. Any other holds less than this part of the rows and joins as usual.
 _SALTED_KEYS = 100_000
@@ -21,11 +21,11 @@ class Lookup:
     """A table with few rows per key, computed once and measured.
 
     A small one is broadcast, and a large one is joined by :func:`salted_join`. If rows hold arrays, ``size``
-    says how many rows each counts for.
+    says how many rows each counts for. A table that is stored already is read where it lies.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], size: str = "1") -> None:
-        self._rows, self._on = materialize(rows), list(on)
+        self._rows, self._on = rows if is_stored(rows) else materialize(rows), list(on)
         total = self._rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
         self._is_small = total <= BROADCAST_ROWS.of(rows.sparkSession)
 

@@ -82,6 +82,11 @@ def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
     return _tracked(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether :func:`materialize` returned this very table, and it has not been released."""
+    return table in _REMOVERS
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that :func:`materialize` returned. Any other table is left alone."""
     for table in tables:

@@ -123,6 +123,13 @@ def test_working_data_is_released_but_for_what_is_kept(spark):
     assert callers.count() == 2
 
 
+def test_a_stored_lookup_is_not_stored_again(spark):
+    shared, lookup = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(shared.glob("*/rdd-*"))
+    assert join_lookup(spark.range(9), lookup, ["id"]).count() == 3
+    assert not set(shared.glob("*/rdd-*")) - before
+
+
 def test_a_reusable_table_reads_its_source_once(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path / "source"))
     distinct = reusable(spark.read.parquet(str(tmp_path / "source")).selectExpr("id % 7").distinct())
