@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.numeric import exprs
 from flockwise.kernels.batches import in_blocks, whole_groups
 from flockwise.llm.kernels.forest import PairTest, spanning_forest, unite
+from flockwise.plans.joins import Lookup, join_lookup
 from flockwise.plans.limits import GROUP_ROWS, task_count
 from flockwise.plans.storage import materialize, release
 
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(doc_id, component_id)`` for every document that ``links`` ``(doc_id, other_id)`` ties to a smaller id.
 
     In each pass every node hooks onto its smallest neighbour and jumps to that one's, so chains halve. The
-    number of edges never grows, and a hub meets only partial aggregates and joins that Spark can split. Links that
+    number of edges never grows, and a hub meets only partial aggregates and salted or broadcast joins. Links that
     are counted to be no more than a task may hold of one group skip the passes, with the same result.
     """
     ordered = links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS parent")
@@ -32,9 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(united)
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("low")))
+        lookup = Lookup(lowest, ["node"])
+        hooked = lookup.attach_to(edges).selectExpr("parent AS node", "node AS child", "low AS own_low")
         moved = materialize(
-            edges.join(lowest, "node")
-            .join(lowest.toDF("parent", "next"), "parent", "left")
+            lookup.attach_to(hooked, "left")
+            .toDF("parent", "node", "low", "next")
             .selectExpr("parent", "if(parent = low, node, low) AS one", "coalesce(next, parent) AS other", "node")
             .where("one != other")
             .groupBy(*exprs("greatest(one, other) AS high", "least(one, other) AS low"))
@@ -77,7 +80,7 @@ class GroupLinker:
         """
         sizes = exprs("count(*) AS n", "min(doc_id) AS leader", f"{self._parts('sum(weight)')} AS n_parts")
         groups = materialize(members.groupBy("group").agg(*sizes).where("n > 1").drop("n"))
-        placed = materialize(members.join(groups, "group"))
+        placed = materialize(join_lookup(members, groups, ["group"]))
         parts = "if(doc_id = leader, sequence(0, n_parts - 1), array(pmod(hash(doc_id), n_parts)))"
         dealt = placed.selectExpr("group", "doc_id", f"explode({parts}) AS part")
         links = self._forests(dealt.selectExpr("xxhash64(group, part) AS tile", "doc_id", "doc_id AS component_id"))
@@ -90,7 +93,7 @@ class GroupLinker:
         if (divided := self._layouts(crowded)).isEmpty():
             return links
         # Documents that merely share a passage crowd groups too. They are ruled out first, in linear time.
-        undecided = materialize(crowded.join(divided, "group", "left_semi"))
+        undecided = materialize(join_lookup(crowded, divided, ["group"], "left_semi"))
         loners = self.loners(undecided.select("doc_id").distinct())
         undecided = materialize(undecided.join(loners, "doc_id", "left_anti"))
         return links.union(self._forests(self._remaining_tiles(undecided)))
@@ -99,7 +102,7 @@ class GroupLinker:
         """Tiles in which every member outside its group's main component meets all others of the group."""
         part = "if(component_id = main, n_loose + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_loose))"
         return (
-            undecided.join(self._layouts(undecided), "group")
+            join_lookup(undecided, self._layouts(undecided), ["group"])
             .selectExpr("*", f"{part} AS part")
             .selectExpr("*", "explode(sequence(0, n_loose + if(part < n_loose, n_main, 0) - 1)) AS other")
             .selectExpr("xxhash64(group, least(part, other), greatest(part, other)) AS tile", "doc_id", "component_id")

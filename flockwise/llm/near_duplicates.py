@@ -88,7 +88,8 @@ def _merge_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = [f"first({name}) AS {name}" for name in ("n_shingles", "bands", "sketch")]
     distinct = materialize(keyed.groupBy("high", "low").agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n", *shared)))
     firsts = distinct.where("n > 1").selectExpr("high", "low", "doc_id AS other_id")
-    return keyed.join(firsts, ["high", "low"]).select("doc_id", "other_id"), distinct.drop("high", "low", "n")
+    copies = join_lookup(keyed.select("high", "low", "doc_id"), firsts, ["high", "low"])
+    return copies.select("doc_id", "other_id"), distinct.drop("high", "low", "n")
 
 
 def _candidate_groups(components: DataFrame, signatures: DataFrame) -> DataFrame:

@@ -74,9 +74,9 @@ def test_no_rows_give_no_rows(spark):
     assert llm.drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("group_rows", [10, 10_000])
-def test_components_of_a_long_shuffled_path_and_a_hub(spark, limits, group_rows):
-    limits(group_rows=group_rows)
+@pytest.mark.parametrize(("group_rows", "broadcast_rows"), [(10, 10), (10, 10_000), (10_000, 10_000)])
+def test_components_of_a_long_shuffled_path_and_a_hub(spark, limits, group_rows, broadcast_rows):
+    limits(group_rows=group_rows, broadcast_rows=broadcast_rows)
     path = random.Random(0).sample(range(200), 200)
     links = [*zip(path, path[1:]), *((5_000, spoke) for spoke in range(1_000, 1_300)), (7_000, 7_000)]
     found = dict(connected_components(frame(spark, links, "doc_id bigint, other_id bigint")).collect())
