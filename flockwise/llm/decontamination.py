@@ -75,7 +75,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         .agg(F.min("item_id").alias("item_id"))
     )
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-    hits = _seeds_of(docs.select("doc_id", row_key("text"), "text"), seeds, bloom).join(tests, "seed")
+    # A passage that many documents hold makes its seeds hot.
+    likely = materialize(_seeds_of(docs.select("doc_id", row_key("text"), "text"), seeds, bloom))
+    hits = join_lookup(likely, tests, ["seed"], size="size(wanted)")
 
     unequal = " + ".join(f"if(around[{i}] = wanted[{i}], 0L, {1 << i}L)" for i in range(seeds.lead + seeds.window))
     changed = "bit_count(shiftright(unequal, i) & (shiftleft(1L, width) - 1))"
