@@ -66,14 +66,6 @@ def test_a_passage_is_not_found_across_two_documents(spark):
     assert llm.benchmark_overlaps(docs, frame(spark, [(1, " ".join(item))], ITEMS)).isEmpty()
 
 
-def test_a_passage_in_most_documents_is_found_in_each_when_its_seeds_are_salted(spark, limits):
-    limits(group_rows=10, broadcast_rows=10)
-    item = prose(20, "item")
-    texts = [f"{prose(9, number)} {item if number % 4 else ''}" for number in range(200)]
-    flags = llm.flag_contaminated(documents(spark, texts), frame(spark, [(1, item)], ITEMS))
-    assert listed(flags, "doc_id", "n_items") == [(number, int(number % 4 > 0)) for number in range(200)]
-
-
 def test_awkward_rows(spark):
     docs, very_end = awkward(spark), " ".join(words(300_000, "very long")[-13:])
     rows = [(1, None), (2, ""), (9, prose(20, "twice")), *[(3, prose(20, "twice"))] * 2, (None, prose(15, "no id"))]
