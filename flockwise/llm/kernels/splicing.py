@@ -7,15 +7,26 @@ agree from there on, and only the words at the end of a chunk can be changed by
 
 from __future__ import annotations
 
+import re
 from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Words at the end of a chunk that the following text could lengthen or cut differently.
 _OPEN_WORDS = 3
 
+# Byte-level words take a space only in front, never mix letters with punctuation, and look ahead only from white
+# space. So there is always a cut at these places, and neither side affects the other.
+_SURE_CUT = re.compile(r"(?=[ \n.,])(?:(?<=[A-Za-z])|(?<=[!-~])(?=[ \n]))")
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary spells the bytes that are not printable with the code points from 256 on.
+_STAND_INS = dict(zip(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), range(256, 512)))
+_REMEMBERED_TEXTS = 500_000
+_REMEMBERED_CHARS = 32
+
 
 class _Chunk(NamedTuple):
     start: int
@@ -24,6 +35,37 @@ class _Chunk(NamedTuple):
     encoding: Encoding
 
 
+class _ByteLevelCounts(dict[str, int]):
+    """The number of tokens of any text under a byte-level tokenizer. It remembers a bounded number of short ones."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, text: str) -> int:
+        if _ONE_WORD.fullmatch(text):
+            count = len(self._model.tokenize(text.encode().decode("latin-1").translate(_STAND_INS)))
+        else:
+            count = _count_at_once(self._tokenizer, text)
+        if len(self) >= _REMEMBERED_TEXTS:
+            self.clear()
+        if len(text) <= _REMEMBERED_CHARS:
+            self[text] = count
+        return count
+
+
+def _count_at_once(tokenizer: Tokenizer, text: str) -> int:
+    return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+
+def _has_sure_cuts(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer makes byte-level words, and no added token can span a sure cut or lie inside a word."""
+    words, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_byte_level = isinstance(words, ByteLevel) and words.use_regex and not words.add_prefix_space
+    looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
+    interferes = any(set(token.content) & set(" \n.,") or _ONE_WORD.fullmatch(token.content) for token in added)
+    return is_byte_level and tokenizer.normalizer is None and not looks_around and not interferes
+
+
 class SplicingEncoder:
     """A tokenizer that is given about ``chunk_chars`` at a time, or one word if that is longer."""
 
@@ -36,12 +78,15 @@ class SplicingEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._margin = max((len(token.content) for token in added), default=0)
+        self._counts = _ByteLevelCounts(self._tokenizer) if _has_sure_cuts(self._tokenizer) else None
 
     def count(self, text: str) -> tuple[int, int, int]:
         """The numbers of tokens, of chunks, and of times that an overlap was widened."""
         if len(text) <= self._chunk_chars:
-            # A single chunk has no seam, so its offsets are not needed.
-            return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]), 1, 0
+            # A single chunk has no seam and needs no offsets, so a word met before need not be encoded again.
+            if self._counts is None:
+                return _count_at_once(self._tokenizer, text), 1, 0
+            return sum(map(self._counts.__getitem__, _SURE_CUT.split(text))), 1, 0
         runs = [(len(ids), widenings) for ids, widenings in self.runs(text)]
         return sum(n for n, _ in runs), len(runs), sum(widenings for _, widenings in runs)
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from flockwise import llm
 from flockwise.llm import jobs
@@ -50,6 +50,18 @@ def test_spliced_ids_equal_those_of_the_whole_text(name, chunk, overlap):
     assert spliced == ids_by_library(file, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("added", [[], ["the the"], ["s."], ["hes"], [AddedToken("12", rstrip=True)]])
+def test_remembered_words_give_the_count_of_the_whole_text(name, added):
+    rng, library = random.Random(0), Tokenizer.from_file(str(jobs.tokenizer_file(name)))
+    library.add_tokens(added)
+    parts = [*"    \n\t\x1c\x85\xa0\u2028\0'sSéí×.,😀", "'ll", "the", "12", "!?", "<|endoftext|>", "<|", "a" * 40]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(2_000)]
+    encoder = SplicingEncoder(library.to_str(), 16_384, 256)
+    expected = [len(found) for found in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [encoder.count(text)[0] for text in texts] == expected
+
+
 def test_an_overlap_widens_only_where_no_boundary_is_in_it(spark, file):
     texts = [prose(2_000, 0), f"{prose(100, 1)} {'ab' * 5_000} {prose(5_000, 2)}", "x" * 30_000]
     counted = llm.count_tokens(documents(spark, texts), file, chunk_chars=1_000, overlap_chars=150)
