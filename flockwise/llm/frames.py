@@ -6,6 +6,7 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ def annotate(
 def share[T](spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of bounded size, and return the function by which a task gets it.
 
-    The model's classes travel with it, so executors need no copy of the package. Its arrays are read-only there.
+    The model's classes travel with it, so executors need no copy of the package.
     """
     arrays: list[pickle.PickleBuffer] = []
     rest = cloudpickle.dumps(model, buffer_callback=arrays.append)
@@ -49,8 +50,9 @@ def share[T](spark: SparkSession, model: T) -> Callable[[], T]:
 
     def load():
         pickled, *packed = shared.value
-        buffers = [pa.decompress(data, size, "zstd", asbytes=True) for data, size in zip(packed, sizes, strict=True)]
-        return pickle.loads(pickled, buffers=buffers)
+        unpacked = (pa.decompress(data, size, "zstd", asbytes=True) for data, size in zip(packed, sizes, strict=True))
+        # NumPy puts large arrays of its own on huge pages, where random look-ups are faster.
+        return pickle.loads(pickled, buffers=[np.frombuffer(data, np.uint8).copy() for data in unpacked])
 
     return load
 
