@@ -7,13 +7,17 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.plans.storage import hadoop_path, result_folder
+from flockwise.sources.publishing import publish
 
 log = logging.getLogger(__name__)
 
+_LAST_PART = re.compile(r"(?:^|(?<=\.))(?:\w+|`(?:[^`]|``)+`)$")
+_NAME_TAKEN = ("TABLE_OR_VIEW_ALREADY_EXISTS", "LOCATION_ALREADY_EXISTS")
+
 
 def fresh_namespace(spark: SparkSession, purpose: str) -> str:
     """Create an empty namespace whose tables live in the warehouse, and return its name."""
@@ -54,26 +58,55 @@ def read_result(spark: SparkSession, table: str) -> DataFrame:
 
 
 def save_clusters(labelled: DataFrame, table: str) -> bool:
-    """Store rows as a new table and return ``True``, or return ``False`` untouched if the name is taken."""
-    if is_taken(labelled.sparkSession, table):
-        return False
-    try:
-        save_table(labelled, table)
-    except AnalysisException as error:
-        # Another job may have taken the name since the check.
-        if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "PATH_ALREADY_EXISTS"):
-            raise
+    """Store rows as a new table and return ``True``, or return ``False`` untouched if the name is taken.
+
+    The rows are written under another name and get theirs only when complete. A failed save therefore leaves the
+    name free, and of two jobs that save at once exactly one succeeds.
+    """
+    spark = labelled.sparkSession
+    if is_taken(spark, table):
         return False
-    return True
+    write = labelled.write.mode("append").parquet
+    is_saved = publish(spark, table, write) if _is_path(table) else _enter(labelled, table)
+    if not is_saved:
+        log.warning("%s was written by another job meanwhile and is left as it is", table)
+    return is_saved
 
 
 def save_table(rows: DataFrame, table: str) -> DataFrame:
-    """Store rows as a new table and read them back. The table only appears once all rows are written."""
-    writer = rows.write.format("parquet").mode("errorifexists")
-    (writer.save if _is_path(table) else writer.saveAsTable)(table)
+    """Store rows as :func:`save_clusters` does and read them back.
+
+    Raises:
+        FileExistsError: if the name is taken.
+    """
+    if not save_clusters(rows, table):
+        raise FileExistsError(f"{table} already exists")
     return read_result(rows.sparkSession, table)
 
 
+def _enter(rows: DataFrame, table: str) -> bool:
+    """Write a table of a unique name in the same namespace, and let the catalog rename it."""
+    spark, last_part = rows.sparkSession, _LAST_PART.search(table)
+    staged = f"{table[: last_part.start()]}staged_{uuid.uuid4().hex}"
+    try:
+        rows.write.format("parquet").saveAsTable(staged)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:staged) RENAME TO {last_part[0]}", {"staged": staged})
+    except Exception as error:
+        _drop_staged(spark, staged)
+        if isinstance(error, PySparkException) and error.getCondition() in _NAME_TAKEN:
+            return False
+        raise
+    return True
+
+
+def _drop_staged(spark: SparkSession, staged: str) -> None:
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:staged)", {"staged": staged})
+    # A write that failed has made its folder, but no table yet.
+    if folder := _folder_in_warehouse(spark, staged):
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
 def _is_path(table: str) -> bool:
     return "/" in table
 
