@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,34 +9,40 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY, fields, squared_distance
 from flockwise.functions.numeric import finite
-from flockwise.operators.centres import Centres, TooManyCentresError
+from flockwise.operators.centres import Centres, TooManyCentresError, centres_as_points
 from flockwise.operators.nearest import with_nearest
-from flockwise.plans.limits import BROADCAST_ROWS
-from flockwise.plans.ordering import with_offset
-from flockwise.plans.storage import materialize
+from flockwise.operators.points import column_of
+from flockwise.operators.spatial.searches import nearest_label
+from flockwise.plans.joins import join_lookup
 
 
 def assign_nearest(points: DataFrame, centres: DataFrame | Centres, features: Sequence[str] = XY) -> DataFrame:
     """Add ``clust_id``, the nearest centre, and ``dist``, the Euclidean distance to it.
 
     Ties go to the lowest id. Centres without finite coordinates are ignored, and if that leaves none
-    the result has no rows. The answer is exact for any number of centres.
+    the result has no rows. The answer is exact for any number of centres: those too many to broadcast are joined
+    by spatial cell.
     """
     points = points.drop("clust_id", "dist")
     try:
         held = Centres.of(centres, features)
     except TooManyCentresError:
-        return _assign_in_turns(points, centres, features)
+        return _assign_by_cell(points, centres, features)
     ranked = with_nearest(points if len(held) else points.where("false"), held.coords, features)
     return ranked.selectExpr("*", f"{held.id_at('_slot')} AS clust_id", "sqrt(_d2) AS dist").drop("_slot", "_d2")
 
 
-def label_usable(rows: DataFrame, centres: Centres) -> DataFrame:
+def label_usable(rows: DataFrame, centres: DataFrame | Centres) -> DataFrame:
     """Like :func:`assign_nearest`, but every row is kept: one that cannot be labelled gets nulls."""
-    can_label = finite(*XY) if len(centres) else "false"
-    found = {"clust_id": centres.id_at("_slot"), "dist": "sqrt(_d2)"}
+    rows = rows.drop("clust_id", "dist")
+    try:
+        held = Centres.of(centres)
+    except TooManyCentresError:
+        return _assign_by_cell(rows, centres, XY)
+    can_label = finite(*XY) if len(held) else "false"
+    found = {"clust_id": held.id_at("_slot"), "dist": "sqrt(_d2)"}
     labels = (f"if({can_label}, {value}, NULL) AS {name}" for name, value in found.items())
-    return with_nearest(rows.drop("clust_id", "dist"), centres.coords).selectExpr("*", *labels).drop("_slot", "_d2")
+    return with_nearest(rows, held.coords).selectExpr("*", *labels).drop("_slot", "_d2")
 
 
 def assign_from_array(points: DataFrame, centres: str) -> DataFrame:
@@ -62,15 +67,8 @@ def borderline_points(points: DataFrame, centres: DataFrame | Centres, ratio: fl
     return both.where(F.col("dist") >= ratio * F.col("other_dist"))
 
 
-def _assign_in_turns(points: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Search one broadcast-sized share of the centres at a time, carrying each row's best so far."""
-    limit = BROADCAST_ROWS.of(points.sparkSession)
-    numbered = materialize(with_offset(centres, ["clust_id"]))
-    best = points.selectExpr("*", "CAST(NULL AS struct<d2: double, clust_id: int>) AS _best")
-    for turn in range(math.ceil(numbered.count() / limit)):
-        held = Centres.of(numbered.where(f"offset DIV {limit} = {turn}"), features)
-        if len(held):
-            better = F.expr(f"least(_best, struct(_d2 AS d2, {held.id_at('_slot')} AS clust_id))")
-            compared = with_nearest(best, held.coords, features).withColumn("_best", better)
-            best = materialize(compared.drop("_slot", "_d2"))
-    return best.selectExpr("*", "_best.clust_id", "sqrt(_best.d2) AS dist").drop("_best")
+def _assign_by_cell(rows: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each distinct location is searched for once, among only the centres around it."""
+    places = rows.where(finite(*features)).select(*features).distinct()
+    nearest = nearest_label(places, centres_as_points(centres, features), features)
+    return join_lookup(rows, nearest, features, "left").select(*map(column_of, rows.columns), "clust_id", "dist")

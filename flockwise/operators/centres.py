@@ -25,6 +25,12 @@ def centre_columns(features: Sequence[str] = XY) -> list[str]:
     return [f"clust_{name}" for name in features]
 
 
+def centres_as_points(centres: DataFrame, features: Sequence[str] = XY) -> DataFrame:
+    """The centres whose coordinates are all finite, as labelled points."""
+    columns = centre_columns(features)
+    return centres.where(finite(*columns)).select("clust_id", *columns).toDF("clust_id", *features)
+
+
 def require_k(k: int | None) -> None:
     """Refuse a number of clusters that is missing or below 1."""
     if k is None or k < 1:
