@@ -2,53 +2,114 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flockwise.functions.geometry import CENTRE_XY, XY
-from flockwise.functions.numeric import exprs, steady_mean, variance
-from flockwise.operators.assign import assign_nearest
-from flockwise.operators.centres import centroids
+from flockwise.functions.geometry import CENTRE_XY, XY, distance, squared_distance
+from flockwise.functions.numeric import exprs, finite, steady_mean, steady_sum
+from flockwise.kernels.lloyd import CIRCLING, CONVERGED
+from flockwise.operators.centres import centres_as_points, centroids
+from flockwise.operators.points import column_of
+from flockwise.operators.spatial.searches import nearest_label
+from flockwise.plans.joins import join_lookup
 from flockwise.plans.ordering import with_offset
 from flockwise.plans.storage import materialize, release, working_data
 
+# A sum over all points that tells one labelling from another, so that no labels need be joined to compare them.
+_MARK = "sum(CAST(xxhash64(x_val, y_val, int(clust_id)) AS decimal(19)) * CAST(n AS decimal(18)))"
+
+
+@dataclass(frozen=True)
+class TableFit:
+    """Like :class:`flockwise.Fit`, but the ``centres`` and the ``labels`` of all locations are stored tables."""
+
+    points: DataFrame
+    centres: DataFrame
+    labels: DataFrame
+    steps: int
+    status: str
+
+    @property
+    def labelled(self) -> DataFrame:
+        """The points with the ``clust_id`` that the last step gave them."""
+        points = self.points.drop("clust_id")
+        return join_lookup(points, self.labels, XY).select(*map(column_of, points.columns), "clust_id")
+
+    def with_centres(self) -> DataFrame:
+        """The labelled points with the coordinates of their final centre and their ``dist`` to it."""
+        joined = join_lookup(self.labelled, self.centres.select("clust_id", *CENTRE_XY), ["clust_id"], "left")
+        return joined.withColumn("dist", F.expr(distance(XY, CENTRE_XY)))
+
+
+def fit_from_centres(points: DataFrame, centres: DataFrame, *, has_labels: bool = False) -> TableFit:
+    """Centres keep their ids, and one without members stays put.
 
-def fit_centre_table(labelled: DataFrame, k: int) -> DataFrame:
-    """The ``k`` centres at which the points stand still, from their given labels. They need ``k`` locations."""
+    With ``has_labels``, the first step is compared with the points' own ``clust_id``.
+    """
+    given = points.selectExpr(*XY, "clust_id", "1L AS n").selectExpr(_MARK).first()[0] if has_labels else None
+    return _fit(points, centres.where(finite(*CENTRE_XY)).select("clust_id", *CENTRE_XY), lambda moved: moved, given)
+
+
+def fit_with_refills(labelled: DataFrame, k: int) -> TableFit:
+    """Exactly ``k`` clusters, starting from the points' labels. The points need ``k`` distinct locations."""
     means = with_offset(centroids(labelled), ["clust_id"]).select("offset", *CENTRE_XY)
     # Missing centres start as copies of the last, get no members and are refilled.
     slots = labelled.sparkSession.range(k)
     ids = slots.selectExpr("int(id + 1) AS clust_id", f"least(id, {means.count() - 1}) AS offset")
-    centres, labellings = materialize(ids.join(means, "offset").drop("offset")), set()
-    while True:
-        with working_data() as keep:
-            clusters = materialize(_clusters(assign_nearest(labelled.select(*XY), centres)))
-            labelling = clusters.selectExpr("bit_xor(mark)").first()[0]
-            if labelling in labellings:
-                return centres
-            labellings.add(labelling)
-            previous, centres = centres, keep(materialize(_moved(centres, clusters)))
-        release(previous)
-
-
-def _clusters(assigned: DataFrame) -> DataFrame:
-    """Per cluster: its mean, scatter and farthest member, and a ``mark`` that changes when its members do."""
-    mean = ", ".join(f"{steady_mean(name)} AS {name}" for name in XY)
-    return assigned.groupBy("clust_id").agg(
+    return _fit(labelled, join_lookup(ids, means, ["offset"]).drop("offset"), _refilled, None)
+
+
+def _fit(points: DataFrame, start: DataFrame, adjust: Callable[[DataFrame], DataFrame], given: object) -> TableFit:
+    with working_data() as keep:
+        locations = materialize(points.groupBy(*XY).agg(F.expr("count(*) AS n")))
+        centres, marks = materialize(start), [given]
+        while True:
+            with working_data() as keep_for_next:
+                labels = keep_for_next(materialize(nearest_label(locations, centres_as_points(centres))))
+                moved = keep_for_next(materialize(_moved(centres, labels)))
+            release(centres)
+            mark = moved.selectExpr("coalesce(sum(mark), 0)").first()[0]
+            # Exact steps never return to earlier labels, but points a rounding error apart can trade places forever.
+            if mark in marks:
+                break
+            marks.append(mark)
+            centres = materialize(adjust(moved).select("clust_id", *CENTRE_XY))
+            release(labels, moved)
+        final = keep(moved).selectExpr("clust_id", *CENTRE_XY, "n", "double(n) AS weight", "sse")
+        labels = keep(materialize(labels.select(*XY, "clust_id")))
+    return TableFit(points, final, labels, len(marks), CONVERGED if mark == marks[-1] else CIRCLING)
+
+
+def _moved(centres: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every centre at the mean of its members, with their number, their squared error and the farthest of them."""
+    clusters = labels.groupBy("clust_id").agg(
         *exprs(
-            f"struct({mean}) AS mean",
-            f"count(*) * {variance(*XY)} AS scatter",
-            "min(x_val) < max(x_val) OR min(y_val) < max(y_val) AS is_divisible",
-            "max(struct(dist, x_val, y_val)) AS farthest",
-            "xxhash64(clust_id, sum(CAST(xxhash64(x_val, y_val) AS decimal(20)))) AS mark",
+            *(f"{steady_mean(name, 'n')} AS {name}" for name in XY),
+            "sum(n) AS n",
+            f"{steady_sum('n * dist * dist')} AS error",
+            "if(count(*) > 1, max(struct(dist, x_val, y_val)), NULL) AS farthest",
+            f"{_MARK} AS mark",
         )
     )
+    return centres.join(clusters, "clust_id", "left").selectExpr(
+        "clust_id",
+        *(f"coalesce({name}, clust_{name}) AS clust_{name}" for name in XY),
+        "coalesce(n, 0) AS n",
+        f"if(farthest IS NULL, 0D, greatest(error - n * {squared_distance(XY, CENTRE_XY)}, 0D)) AS sse",
+        "farthest",
+        "mark",
+    )
 
 
-def _moved(centres: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Centres go to their means. Empty ones go to the farthest members of the widest clusters, one each."""
-    empty = with_offset(centres.select("clust_id").join(clusters, "clust_id", "left_anti"), ["clust_id"])
-    widest = clusters.where("is_divisible").selectExpr("-scatter AS rank", "clust_id", "farthest")
-    refills = empty.join(with_offset(widest, ["rank", "clust_id"]).select("offset", "farthest"), "offset")
-    places = (f"coalesce(farthest.{name}, mean.{name}, clust_{name}) AS clust_{name}" for name in XY)
-    known = centres.join(clusters.select("clust_id", "mean"), "clust_id", "left").join(refills, "clust_id", "left")
-    return known.selectExpr("clust_id", *places)
+def _refilled(moved: DataFrame) -> DataFrame:
+    """Empty centres go to the farthest members of the widest clusters, one each."""
+    if (empty := moved.where("n = 0").select("clust_id")).isEmpty():
+        return moved
+    widest = moved.where("farthest IS NOT NULL").selectExpr("-sse AS rank", "clust_id", "farthest AS refill")
+    offered = with_offset(widest, ["rank", "clust_id"]).select("offset", "refill")
+    refills = with_offset(empty, ["clust_id"]).join(offered, "offset")
+    places = (f"coalesce(refill.{name}, clust_{name}) AS clust_{name}" for name in XY)
+    return moved.join(refills, "clust_id", "left").selectExpr("clust_id", *places)

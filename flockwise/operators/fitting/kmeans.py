@@ -16,7 +16,7 @@ from flockwise.kernels.lloyd import CONVERGED, EMPTY_CLUSTER, Rules, Run
 from flockwise.kernels.seeding import padded
 from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres, TooManyCentresError, centre_columns, centroids, require_k
-from flockwise.operators.fitting.centre_table import fit_centre_table
+from flockwise.operators.fitting.centre_table import TableFit, fit_from_centres, fit_with_refills
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.nearest import for_each_run
 from flockwise.operators.points import Field, column_of, count_locations, usable
@@ -193,7 +193,21 @@ def cluster_labels(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataF
         return cluster_points(points, k, seed).labelled
     except TooManyCentresError:
         k = count_locations(points, k)
-        return assign_nearest(points, fit_centre_table(random_partition(points, k, seed), k)).drop("dist")
+        return fit_with_refills(random_partition(points, k, seed), k).labelled
+
+
+def kmeans_from(points: DataFrame, start: Field | DataFrame) -> Fit | TableFit:
+    """K-means from a column of labels or a table of centres, whose ids are kept, however many there are.
+
+    It is :func:`kmeans` with that ``init``. Centres too many to hold stay in a table, and give the same result.
+    """
+    try:
+        return kmeans(points, init=start)
+    except TooManyCentresError:
+        if isinstance(start, DataFrame):
+            return fit_from_centres(points, start)
+        labelled = points.withColumn("clust_id", column_of(start))
+        return fit_from_centres(labelled, centroids(labelled), has_labels=True)
 
 
 def cluster_rows(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:

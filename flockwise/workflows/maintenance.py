@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.numeric import finite
 from flockwise.operators.assign import assign_nearest, label_usable
-from flockwise.operators.centres import Centres, centroids
-from flockwise.operators.fitting.kmeans import kmeans
+from flockwise.operators.centres import centroids
+from flockwise.operators.fitting.kmeans import kmeans_from
 from flockwise.operators.points import usable
 from flockwise.plans.storage import materialize, working_data
 from flockwise.sources.keyed_table import KeyedTable
@@ -50,7 +50,7 @@ def refit_after_changes(labelled: DataFrame, changes: DataFrame) -> DataFrame:
     place = "CASE WHEN is_live THEN struct(x_val, y_val) WHEN is_live IS NULL THEN old END AS place"
     merged = old.join(latest_changes(changes), "pk_col", "full").selectExpr("old_clust_id", place)
     points = materialize(usable(merged.select("old_clust_id", "place.*")))
-    fit = kmeans(points, init=centroids(usable(labelled)))
+    fit = kmeans_from(points, centroids(usable(labelled)))
     stayed = fit.labelled.groupBy("clust_id").agg(F.expr("count_if(clust_id = old_clust_id) AS n_stayed"))
     return fit.centres.select("clust_id", *CENTRE_XY, "n").join(stayed, "clust_id", "left").fillna(0, ["n_stayed"])
 
@@ -81,7 +81,7 @@ class StoredClustering:
         """Apply the changes that are newer than what the table holds for their key."""
         with working_data():
             newer = self._rows.with_stored(latest_changes(changes)).where(IS_NEWER)
-            labelled = label_usable(newer, Centres.of(load_model(self._spark, self._model_folder)))
+            labelled = label_usable(newer, load_model(self._spark, self._model_folder))
             is_original = "stored.is_original IS TRUE AS is_original"
             self._rows.upsert(labelled.selectExpr("pk_col", *XY, "clust_id", "stamp", "is_live", is_original))
 
