@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import pickle
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 
@@ -81,6 +82,16 @@ class Run:
     wants_refill: bool = False
     steps: list[Step] = field(default_factory=list)
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Run:
+        state = pickle.loads(data)
+        steps = [Step(**{**step, "clusters": Cloud(**step["clusters"])}) for step in state["steps"]]
+        return cls(**{**state, "rules": Rules(**state["rules"]), "steps": steps})
+
+    def to_bytes(self) -> bytes:
+        """All that another task of the same job needs to go on. Only the latest steps are kept."""
+        return pickle.dumps(asdict(replace(self, steps=self.steps[-_LONGEST_CIRCLE:])))
+
     @property
     def last(self) -> Step:
         return self.steps[-1]

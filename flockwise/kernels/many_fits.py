@@ -135,13 +135,13 @@ def seed_groups(groups: Groups, k: int, seed: int) -> np.ndarray:
 
 
 def fit_groups(groups: Groups, centres: np.ndarray, rules: Rules) -> GroupFits:
-    """Run every group from its row of ``centres``, under rules that stop at an empty cluster or refill it."""
+    """Run every group from its row of ``centres``."""
     n_groups, k, _ = centres.shape
     if k > _MOST_CENTRES_TOGETHER:
         fits = GroupFits.blank(n_groups, k, len(groups.n))
         alone = range(n_groups)
     else:
-        fits = _step_together(groups, centres, rules.tolerance)
+        fits = _step_together(groups, centres, rules)
         needs_refill = fits.ended_empty & (rules.on_empty == "refill")
         alone = np.flatnonzero(needs_refill | (fits.n_steps == _MOST_STEPS_TOGETHER))
     for group in alone:
@@ -152,8 +152,8 @@ def fit_groups(groups: Groups, centres: np.ndarray, rules: Rules) -> GroupFits:
     return fits
 
 
-def _step_together(groups: Groups, centres: np.ndarray, tolerance: float) -> GroupFits:
-    """Groups drop out as they converge or lose a cluster."""
+def _step_together(groups: Groups, centres: np.ndarray, rules: Rules) -> GroupFits:
+    """Groups drop out as they converge, or as they lose a cluster if empty ones are not to be kept."""
     n_groups, k, _ = centres.shape
     fits = GroupFits.blank(n_groups, k, len(groups.n))
     running = np.arange(n_groups)
@@ -167,15 +167,16 @@ def _step_together(groups: Groups, centres: np.ndarray, tolerance: float) -> Gro
         means = clusters.coords.reshape(centres.shape)
         n = clusters.n.reshape(-1, k)
         scatter = clusters.scatter.reshape(-1, k)
-        goes_on = n.all(axis=1) & np.logical_or.reduceat(slots != old_slots, groups.starts)
-        if tolerance:
+        is_short = ~n.all(axis=1) & (rules.on_empty != "keep")
+        goes_on = ~is_short & np.logical_or.reduceat(slots != old_slots, groups.starts)
+        if rules.tolerance:
             sse = np.bincount(cluster_of_point, groups.n * d2, n.size).reshape(-1, k)
-            goes_on &= scatter.sum(axis=1) < (1 - tolerance) * sse.sum(axis=1)
+            goes_on &= scatter.sum(axis=1) < (1 - rules.tolerance) * sse.sum(axis=1)
             fits.centres[running], fits.sse[running] = centres, sse
         else:
             fits.centres[running], fits.sse[running] = means, scatter
         fits.n[running] = n
-        fits.ended_empty[running] = ~n.all(axis=1)
+        fits.ended_empty[running] = is_short
         fits.slots[rows] = slots
         fits.n_steps[running] += 1
 

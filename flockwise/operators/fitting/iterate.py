@@ -44,7 +44,9 @@ def run_to_end(
     ``points`` should be cached. It holds the features, the ``_run`` that each row takes part in, and
     optionally a ``_weight`` and an ``_old_slot`` that the first step's labels are compared with.
     """
-    _Loop(points, runs, features, after_pass).advance(points, [])
+    loop = _Loop(points, runs, features, after_pass)
+    loop.refill(runs)
+    loop.advance(points, [])
 
 
 class _Loop:
@@ -75,7 +77,7 @@ class _Loop:
             for no, tally in tallies.items():
                 margins[no] = tally.margins
                 self._step_in_memory(no, tally, [*bounds, reaches])
-            self._refill({no: run for no, run in active.items() if run.wants_refill})
+            self.refill(active)
             log.debug("pass done; steps so far: %s", {no: run.n_steps for no, run in active.items()})
             if self.after_pass:
                 self.after_pass()
@@ -139,9 +141,9 @@ class _Loop:
         while self._may_step(no, bounds):
             slots = run.step(tally.cloud, slots)
 
-    def _refill(self, runs: Mapping[int, Run]) -> None:
-        """Offer each run the farthest member of every cluster that holds more than one location."""
-        if not runs:
+    def refill(self, runs: Mapping[int, Run]) -> None:
+        """Offer each run that wants it the farthest member of every cluster that holds more than one location."""
+        if not (runs := {no: run for no, run in runs.items() if run.wants_refill}):
             return
         centres = {no: run.previous for no, run in runs.items()}
         is_divisible = " OR ".join(f"min({name}) < max({name})" for name in self.features)

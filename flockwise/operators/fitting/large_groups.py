@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from itertools import groupby
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.functions.geometry import CENTRE_XY, XY
-from flockwise.kernels.lloyd import EMPTY_CLUSTER, Rules, Run
-from flockwise.kernels.seeding import padded
-from flockwise.operators.centres import pack_centres
+from flockwise.functions.geometry import XY
+from flockwise.kernels.lloyd import EMPTY_CLUSTER, Rules
+from flockwise.operators.fitting.fit_table import IS_RUNNING, FitTable, run_of, state_of
 from flockwise.operators.fitting.iterate import run_to_end
-from flockwise.operators.fitting.kmeans import Fit
 from flockwise.plans.bounded import small_table
-from flockwise.plans.joins import join_lookup
-from flockwise.plans.limits import WAVE_CENTRES
-from flockwise.plans.ordering import with_offset
-from flockwise.plans.storage import cached, materialize, materialize_partitioned
+from flockwise.plans.limits import HELD_CENTRES
+from flockwise.plans.storage import cached
 
 _FIT_COLUMNS = (
     "k int, clust_id int, clust_x_val double, clust_y_val double, n bigint, sse double, "
@@ -37,45 +31,27 @@ def fit_layout(points: DataFrame, group: str) -> StructType:
 def fit_large_groups(points: DataFrame, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
     """Run one fit for each group and ``k`` in ``starts``, which holds up to k starting centres for it.
 
-    The fits run in waves of boundedly many centres, and those of a wave share every scan.
+    All fits share every scan, so the number of jobs does not depend on how many there are. They step in a table for
+    as long as they are too many to hold. The last few, which are those of the largest groups, are finished by the
+    loop that reads only the points near a border.
     """
-    spark = points.sparkSession
-    numbered = with_offset(materialize(pack_centres(starts, [group, "k"])), [group, "k"], "k")
-    starts = numbered.selectExpr("*", f"offset DIV {WAVE_CENTRES.of(spark)} AS wave")
-    waves = sorted(wave for (wave,) in starts.select("wave").distinct().collect())
-    if len(waves) > 1:
-        # Sorting the points out once spares every wave a scan of all the others.
-        waves_of_groups = starts.select(group, "wave").distinct()
-        points = materialize_partitioned(join_lookup(points, waves_of_groups, [group]), "wave")
-
-    results = [small_table(spark, [], fit_layout(points, group))]
-    for wave in waves:
-        rows = points.where(f"wave = {wave}") if len(waves) > 1 else points
-        results.append(_fit_wave(rows, sorted(starts.where(f"wave = {wave}").collect()), group, rules))
-    return reduce(DataFrame.union, results)
-
-
-def _fit_wave(points: DataFrame, starts: Sequence[Row], group: str, rules: Rules) -> DataFrame:
-    """``starts`` is sorted by group, so the runs of one group have consecutive numbers."""
-    spark = points.sparkSession
-    runs = {no: Run(_starting_centres(start), rules) for no, start in enumerate(starts)}
-    spans = ((key, list(nos)) for key, nos in groupby(runs, lambda no: starts[no][group]))
+    table = FitTable(starts, group, rules)
+    table.advance(points, until=HELD_CENTRES.of(points.sparkSession))
+    unfinished = table.fits.where(IS_RUNNING).toArrow().sort_by([(group, "ascending"), ("k", "ascending")])
+    finished = _finish(points, unfinished.to_pylist(), group, rules)
+    fits = table.fits.where(f"NOT {IS_RUNNING}").union(small_table(points.sparkSession, finished, table.layout))
+    return fits.selectExpr(group, "k", "inline(centres)", "n_steps", f"status = '{EMPTY_CLUSTER}' AS ended_empty")
+
+
+def _finish(points: DataFrame, fits: Sequence[dict], group: str, rules: Rules) -> list[dict]:
+    """``fits`` are sorted by group, so the runs of one group have consecutive numbers."""
+    runs = {no: run_of(fit, rules) for no, fit in enumerate(fits)}
+    spans = ((key, list(nos)) for key, nos in groupby(runs, lambda no: fits[no][group]))
     numbering = small_table(
-        spark,
+        points.sparkSession,
         ({group: key, "first_run": nos[0], "last_run": nos[-1]} for key, nos in spans),
         points.selectExpr(group, "0 AS first_run", "0 AS last_run").schema,
     )
     with cached(points.join(F.broadcast(numbering), group), *XY, "first_run", "last_run") as rows:
         run_to_end(rows.selectExpr(*XY, "explode(sequence(first_run, last_run)) AS _run"), runs)
-
-    def fit_rows() -> Iterator[dict]:
-        for start, run in zip(starts, runs.values(), strict=True):
-            about = {group: start[group], "k": start.k, "n_steps": run.n_steps}
-            for centre in Fit(points, run, ids=np.arange(1, start.k + 1)).centre_rows():
-                yield {**about, **centre, "ended_empty": run.status == EMPTY_CLUSTER}
-
-    return materialize(small_table(spark, fit_rows(), fit_layout(points, group)))
-
-
-def _starting_centres(start: Row) -> np.ndarray:
-    return padded(np.array([[centre[name] for name in CENTRE_XY] for centre in start.centres]), start.k)
+    return [fit | state_of(run) for fit, run in zip(fits, runs.values(), strict=True)]

@@ -1,7 +1,7 @@
 """K-means for every group of a table, when there are many groups of very uneven size.
 
 A group that fits one task is fitted there from start to finish, so millions of small groups cost a
-single shuffle. Larger groups go through the distributed loop, many of them sharing each scan. Either way
+single shuffle. Larger groups go through the distributed loop, all of them sharing each scan. Either way
 a group starts from a fit of the same grid cells, and its result never depends on other groups.
 """
 
@@ -95,10 +95,32 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
     ``empty_cluster``), ``n_steps``, ``n_points`` and ``sse``. A centre without finite coordinates counts
     as an empty cluster from the start; such a group takes no step and has a null ``sse``.
     """
-    rules = Rules(on_empty="stop")
     is_complete = f"bool_and({finite(*CENTRE_XY)} IS TRUE) OVER (PARTITION BY {group}) AS is_complete"
     centres = centres.selectExpr(group, "clust_id", *CENTRE_XY, is_complete)
     small, large = split_by_size(points.select(group, *XY), group)
+    fits = _fit_from(small, large, centres.where("is_complete"), group, Rules(on_empty="stop"))
+    status = f"if(bool_or(ended_empty), '{EMPTY_CLUSTER}', '{CONVERGED}') AS status"
+    fitted = fits.groupBy(group).agg(*exprs(status, "max(n_steps) AS n_steps", "sum(n) AS n_points", "sum(sse) AS sse"))
+    sizes = (small if large is None else small.union(large)).groupBy(group).count()
+    never_started = sizes.join(centres.where("NOT is_complete"), group, "left_semi")
+    return fitted.union(never_started.selectExpr(group, f"'{EMPTY_CLUSTER}'", "0", "count", "NULL"))
+
+
+def refit_per_group(points: DataFrame, centres: DataFrame, group: str) -> DataFrame:
+    """Fit every group from its own ``centres`` until none moves. Ids are kept, and an empty centre stays put.
+
+    Returns one row per centre with finite coordinates of each group that has points: its final place, its members'
+    ``n`` and ``sse``, and the group's ``n_steps``.
+    """
+    slot = f"row_number() OVER (PARTITION BY {group} ORDER BY clust_id) AS slot"
+    starts = materialize(centres.where(finite(*CENTRE_XY)).selectExpr(group, "clust_id", *CENTRE_XY, slot))
+    fits = _fit_from(*split_by_size(points.select(group, *XY), group), starts, group, Rules())
+    named = fits.withColumnRenamed("clust_id", "slot").join(starts.select(group, "slot", "clust_id"), [group, "slot"])
+    return named.select(group, "clust_id", *CENTRE_XY, "n", "sse", "n_steps")
+
+
+def _fit_from(small: DataFrame, large: DataFrame | None, starts: DataFrame, group: str, rules: Rules) -> DataFrame:
+    """The fits of the groups that have both points and ``starts``. Centres are numbered from 1 in order of id."""
 
     def fit(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
         rows = Groups.of(block, sizes)
@@ -112,20 +134,14 @@ def kmeans_until_empty(points: DataFrame, centres: DataFrame, group: str) -> Dat
             yield _fit_rows(keys.filter(chosen), fit_groups(groups, start, rules))
 
     # A small group's centres travel with its points, as the rows that have a clust_id.
-    starts = centres.where("is_complete")
     centre_rows = starts.selectExpr(group, "clust_id", "clust_x_val AS x_val", "clust_y_val AS y_val")
     together = small.unionByName(centre_rows, allowMissingColumns=True)
-    fits = map_groups(together, [group], ["clust_id", *XY], fit, fit_layout(points, group))
+    fits = map_groups(together, [group], ["clust_id", *XY], fit, fit_layout(small, group))
     if large is not None:
         large_starts = starts.join(large.select(group).distinct(), group, "left_semi")
         counted = large_starts.selectExpr("*", f"int(count(*) OVER (PARTITION BY {group})) AS k")
         fits = fits.unionByName(fit_large_groups(large, counted, group, rules))
-
-    status = f"if(bool_or(ended_empty), '{EMPTY_CLUSTER}', '{CONVERGED}') AS status"
-    fitted = fits.groupBy(group).agg(*exprs(status, "max(n_steps) AS n_steps", "sum(n) AS n_points", "sum(sse) AS sse"))
-    sizes = (small if large is None else small.union(large)).groupBy(group).count()
-    never_started = sizes.join(centres.where("NOT is_complete"), group, "left_semi")
-    return fitted.union(never_started.selectExpr(group, f"'{EMPTY_CLUSTER}'", "0", "count", "NULL"))
+    return fits
 
 
 def _label(points: DataFrame, packed_centres: DataFrame, group: str) -> DataFrame:

@@ -36,12 +36,15 @@ CONTESTED_ROWS = Limit("spark.flockwise.contestedRows", 50_000)
 # Rows above which scans cost more than jobs, so that a fit runs some extra jobs to save scans.
 LARGE_TABLE_ROWS = Limit("spark.flockwise.largeTableRows", 1_000_000)
 
-# Centres of large groups that are fitted together, sharing each scan.
-WAVE_CENTRES = Limit("spark.flockwise.waveCentres", 4_096)
+# Centres of the fits of large groups that the driver may hold at once. More are kept in a table.
+HELD_CENTRES = Limit("spark.flockwise.heldCentres", 4_096)
 
-# Locations in one tile of the exact silhouette.
+# Locations in one tile of the exact silhouette, or in one cell of a join by distance.
 TILE_ROWS = Limit("spark.flockwise.tileRows", 32_768)
 
+# Labels up to which the silhouette measures every point against every cluster. With more, most are ruled out first.
+FEW_LABELS = Limit("spark.flockwise.fewLabels", 32)
+
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost lies in computing, which adaptive execution would merge by size."""

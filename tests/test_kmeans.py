@@ -253,14 +253,14 @@ def test_a_group_is_fitted_the_same_with_or_without_the_others(spark):
     assert labels_of(together) == labels_of(fw.kmeans_per_group(points.where(chosen).repartition(3), wanted, "site"))
 
 
-def test_groups_are_fitted_the_same_in_one_task_one_wave_or_several(spark, limits):
+def test_groups_are_fitted_the_same_in_one_task_from_memory_or_from_a_table(spark, limits):
     places = blobs(900, [(0, 0), (30, 0), (15, 25)])[0]
     points = points_at(spark, places).selectExpr("*", "pk_col % 3 AS site")
     wanted = points.selectExpr("site", "3 AS k").distinct()
     in_one_task = labels_of(fw.kmeans_per_group(points, wanted, "site"))
     limits(group_rows=100)
-    in_one_wave = labels_of(fw.kmeans_per_group(points, wanted, "site"))
-    assert in_one_wave == in_one_task
-    limits(wave_centres=6)
-    assert labels_of(fw.kmeans_per_group(points, wanted, "site")) == in_one_wave
-    assert_standstill(places[::3], in_one_wave[::3], 3)
+    from_memory = labels_of(fw.kmeans_per_group(points, wanted, "site"))
+    assert from_memory == in_one_task
+    limits(held_centres=6)
+    assert labels_of(fw.kmeans_per_group(points, wanted, "site")) == from_memory
+    assert_standstill(places[::3], from_memory[::3], 3)
