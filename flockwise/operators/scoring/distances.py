@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,16 @@ from pyspark.sql.types import StructType
 
 from flockwise.functions.geometry import XY
 from flockwise.functions.numeric import exprs
-from flockwise.kernels.batches import encode, in_blocks, places, sorted_by
+from flockwise.kernels.batches import counts, encode, in_blocks, members_of, places, sorted_by
 from flockwise.kernels.distance_sums import exact_sums, split_by_label
+from flockwise.kernels.many_clusters import Clusters
+from flockwise.kernels.ragged import row_sums
 from flockwise.kernels.silhouette import sums_per_cluster
-from flockwise.operators.groups import one_task_each
+from flockwise.operators.groups import map_groups, one_task_each, split_by_size
 from flockwise.operators.points import usable
-from flockwise.operators.scoring.tiles import members_of, tile_work
+from flockwise.operators.scoring.tiles import tile_work
 from flockwise.plans.bounded import arrow_schema, collect_if_small
-from flockwise.plans.limits import BROADCAST_ROWS, TILE_ROWS, task_count
+from flockwise.plans.limits import BROADCAST_ROWS, FEW_LABELS, TILE_ROWS, task_count
 from flockwise.plans.reuse import reusable
 
 LOCATION = [*XY, "clust_id"]
@@ -42,20 +45,54 @@ def mean_distances(locations: DataFrame, *, own_only: bool = False) -> DataFrame
     """One row per location and cluster, its own included: ``other_clust_id``, its size ``other_n``, ``mean_dist``.
 
     With ``own_only``, a location is measured against its own cluster alone and gets one row.
-    Few locations are broadcast to all tasks; beyond that, tasks exchange tiles with their neighbours.
     """
-    spark = locations.sparkSession
-    locations = reusable(locations)
-    layout = _layout_of_sums(locations)
-    held = collect_if_small(locations, BROADCAST_ROWS.of(spark))
-    sums = _by_tiles(locations, layout, own_only) if held is None else _by_broadcast(locations, held, layout, own_only)
+    measured = Locations(locations)
+    return measured.to_own_cluster() if own_only else measured.to_all_clusters()
+
+
+class Locations:
+    """Locations whose number has been checked. A few are broadcast to all tasks; more are exchanged in parts."""
+
+    def __init__(self, locations: DataFrame) -> None:
+        self.rows = reusable(locations)
+        self._held = collect_if_small(self.rows, BROADCAST_ROWS.of(locations.sparkSession))
+        sums = self.rows.selectExpr("*", "clust_id AS other_clust_id", "0D AS other_n", "0D AS total")
+        self._layout = sums.schema.toNullable()
+
+    @cached_property
+    def have_many_labels(self) -> bool:
+        """Whether it pays to treat clusters one by one, rather than all at every location."""
+        few = FEW_LABELS.of(self.rows.sparkSession)
+        if self._held is None:
+            return self.rows.select("clust_id").distinct().limit(few + 1).count() > few
+        return pc.count_distinct(self._held["clust_id"]).as_py() > few
+
+    def to_all_clusters(self) -> DataFrame:
+        """See :func:`mean_distances`."""
+        if self._held is None:
+            return _as_means(_by_tiles(self.rows, self._layout, own_only=False))
+        return _as_means(_by_broadcast(self.rows, self._held, self._layout, own_only=False))
+
+    def to_own_cluster(self) -> DataFrame:
+        """One row per location. One whose ``n`` is 0 is a *visitor*: it is measured, but is no member."""
+        if self._held is not None and not self.have_many_labels:
+            return _as_means(_by_broadcast(self.rows, self._held, self._layout, own_only=True))
+        small, large = split_by_size(self.rows, "clust_id")
+        sums = map_groups(small, ["clust_id"], XY, _sums_within, self._layout)
+        return _as_means(sums if large is None else sums.unionByName(_by_tiles(large, self._layout, own_only=True)))
+
+
+def _as_means(sums: DataFrame) -> DataFrame:
     return sums.selectExpr(
         *LOCATION, "n", "other_clust_id", "bigint(rint(other_n)) AS other_n", "total / rint(other_n) AS mean_dist"
     )
 
 
-def _layout_of_sums(locations: DataFrame) -> StructType:
-    return locations.selectExpr("*", "clust_id AS other_clust_id", "0D AS other_n", "0D AS total").schema.toNullable()
+def _sums_within(block: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+    spots, n, codes = places(block), counts(block), np.arange(len(sizes)).repeat(sizes)
+    clusters = Clusters(spots[n > 0], n[n > 0], row_sums(n > 0, sizes))
+    found = block["clust_id"], clusters.totals[codes], clusters.distance_sums(spots, codes)
+    yield pa.table([*block.columns, *found], [*block.column_names, "other_clust_id", "other_n", "total"])
 
 
 def _by_broadcast(locations: DataFrame, held: pa.Table, layout: StructType, own_only: bool) -> DataFrame:
@@ -78,7 +115,7 @@ def _by_tiles(locations: DataFrame, layout: StructType, own_only: bool) -> DataF
         sums = _sums(members_of(targets), members_of(sources), own_only)
         return pa.Table.from_batches((batch.select(schema.names).cast(schema) for batch in sums), schema)
 
-    targets, sources = (one_task_each(side, "tile", "part") for side in tile_work(locations))
+    targets, sources = (one_task_each(side, "tile", "part") for side in tile_work(locations, by_label=own_only))
     return (
         targets.cogroup(sources)
         .applyInArrow(measure, layout)
@@ -88,6 +125,8 @@ def _by_tiles(locations: DataFrame, layout: StructType, own_only: bool) -> DataF
 
 
 def _sums(targets: pa.Table, sources: pa.Table, own_only: bool) -> Iterator[pa.RecordBatch]:
+    if not (sources := sources.filter(pc.not_equal(sources["n"], 0))).num_rows:
+        return
     codes, labels = encode(sources["clust_id"])
     clusters, spots = split_by_label(places(sources), sources["n"].to_numpy(), codes), places(targets)
     own = {name: targets[name].combine_chunks() for name in LOCATION}

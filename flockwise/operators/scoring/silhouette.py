@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.geometry import silhouette_of
 from flockwise.functions.numeric import exprs, steady_mean
 from flockwise.operators.scoring.distances import LOCATION, locations_of, mean_distances
+from flockwise.operators.scoring.pruning import deciding_distances
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.ordering import exact_median
 from flockwise.plans.storage import materialize
@@ -43,7 +44,7 @@ def separation(labelled: DataFrame) -> DataFrame:
 def neighbor_cluster(labelled: DataFrame) -> DataFrame:
     """``(pk_col, other_clust_id, b)``: each point's next best cluster by mean distance, the lowest on ties."""
     per_location = (
-        mean_distances(locations_of(labelled))
+        deciding_distances(locations_of(labelled), _TIE)
         .where(f"NOT {_IS_OWN}")
         .selectExpr("*", f"min(mean_dist) OVER (PARTITION BY {', '.join(LOCATION)}) AS b")
         .where(f"mean_dist <= b + {_TIE}")
@@ -124,7 +125,7 @@ def location_scores(locations: DataFrame, include_self: bool = True) -> DataFram
     a = f"max(if({_IS_OWN}, {_own_distance(include_self)}, NULL))"
     b = f"min(if({_IS_OWN}, NULL, mean_dist))"
     return (
-        mean_distances(locations)
+        deciding_distances(locations, _TIE)
         .groupBy(*LOCATION, "n")
         .agg(*exprs(f"{a} AS a", f"{b} AS b"))
         .where("b IS NOT NULL")

@@ -5,6 +5,7 @@ of a quadtree. A tile is *near* a cell if it overlaps that cell or one of the ei
 reads the locations of the tiles whose cell it is near. All others reach it through the largest cell
 that it is not near, in the form of a fixed grid of weighted nodes, which is exact to rounding.
 A *patch* is either kind of source: a tile, or the *stand-in* nodes of one label in one cell.
+Tiles meet only those of their own *layer*, which holds either all labels or a single one.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY, z_order
 from flockwise.functions.numeric import exprs, literal
-from flockwise.kernels.batches import encode, in_blocks, places
+from flockwise.kernels.batches import encode, in_blocks, members_of, places
 from flockwise.kernels.distance_sums import NODES, node_weights, split_by_label
 from flockwise.plans.joins import salted_join
 from flockwise.plans.limits import TILE_ROWS, task_count
 from flockwise.plans.storage import materialize
 
 _MAX_DEPTH = 44
-_CELL = ["level", "i", "j"]
+_CELL = ["layer", "level", "i", "j"]
 # A task reads about this many full tiles at most. A tile with more partners is spread over several tasks.
 _TILES_PER_TASK = 24
 _READERS_PER_COPY = 64
@@ -57,16 +58,17 @@ class _Root:
         return self.corner + complex(i + 0.5, j + 0.5) * side, side / 2
 
 
-def tile_work(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tile_work(locations: DataFrame, *, by_label: bool = False) -> tuple[DataFrame, DataFrame]:
     """Pair targets with the sources that stand for all of ``locations``.
 
     ``locations`` has ``x_val``, ``y_val``, ``clust_id`` and ``n``. Both results have ``tile``, ``part`` and
     an array ``members`` of such rows. Summed over its parts, every tile sees every location exactly once.
+    With ``by_label``, it needs to see only those of its own label.
     """
     extent = exprs("count(*)", "array(min(x_val), min(y_val))", "array(max(x_val), max(y_val))")
     n_locations, low, high = locations.agg(*extent).first()
     root = _Root.around(complex(*low), complex(*high))
-    tiles = materialize(_cut_tiles(locations, n_locations, root))
+    tiles = materialize(_cut_tiles(locations, n_locations, root, "xxhash64(clust_id)" if by_label else "0L"))
     stand_ins = materialize(_stand_ins(tiles, root))
     tile_index = materialize(tiles.drop("members"))
     stand_in_index = materialize(stand_ins.drop("members"))
@@ -83,12 +85,7 @@ def tile_work(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     return targets, salted_join(pairs, patches, ["patch"], "inner", _READERS_PER_COPY).drop("patch")
 
 
-def members_of(table: pa.Table) -> pa.Table:
-    """The rows packed into the ``members`` arrays of ``table``."""
-    return pa.Table.from_struct_array(table["members"].combine_chunks().flatten())
-
-
-def _cut_tiles(locations: DataFrame, n_locations: int, root: _Root) -> DataFrame:
+def _cut_tiles(locations: DataFrame, n_locations: int, root: _Root, layer: str) -> DataFrame:
     """One row per tile: its cell, its ``members``, their number ``size``, and a ``patch`` id."""
     spark = locations.sparkSession
     tile_rows = TILE_ROWS.of(spark)
@@ -99,32 +96,32 @@ def _cut_tiles(locations: DataFrame, n_locations: int, root: _Root) -> DataFrame
     ]
     # A position on the curve has too many bits for one number, so it comes in two halves.
     half = 2 ** (_MAX_DEPTH // 2)
-    order = ["z_high", "z_low", "member.x_val", "member.y_val"]
+    order = ["layer", "z_high", "z_low", "member.x_val", "member.y_val"]
     on_curve = (
-        locations.selectExpr("struct(x_val, y_val, clust_id, double(n) AS n) AS member", *indices)
+        locations.selectExpr("struct(x_val, y_val, clust_id, double(n) AS n) AS member", f"{layer} AS layer", *indices)
         .withColumn("z_high", F.expr(z_order(f"i DIV {half}", f"j DIV {half}")))
         .withColumn("z_low", F.expr(z_order(f"i % {half}", f"j % {half}")))
         .repartitionByRange(min(math.ceil(n_locations / (4 * tile_rows)), task_count(spark)), *order)
         .sortWithinPartitions(*order)
-        .select("i", "j", "member")
+        .select("layer", "i", "j", "member")
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, 32 * tile_rows):
-            i, j = block["i"].to_numpy(), block["j"].to_numpy()
-            for first, end, up in _runs(i, j, tile_rows):
-                cell = {"level": [root.depth - up], "i": [i[first] >> up], "j": [j[first] >> up]}
+            layers, i, j = (block[name].to_numpy() for name in ("layer", "i", "j"))
+            for first, end, up in _runs(layers, i, j, tile_rows):
+                cell = dict(zip(_CELL, ([layers[first]], [root.depth - up], [i[first] >> up], [j[first] >> up])))
                 members = pa.ListArray.from_arrays([0, end - first], block["member"][first:end].combine_chunks())
                 yield pa.record_batch({**cell, "members": members})
 
-    layout = on_curve.selectExpr("i AS level", "i", "j", "array(member) AS members").schema
+    layout = on_curve.selectExpr("layer", "i AS level", "i", "j", "array(member) AS members").schema
     tiles = on_curve.mapInArrow(cut, layout)
     return tiles.selectExpr("*", "size(members) AS size", "monotonically_increasing_id() AS patch")
 
 
-def _runs(i: np.ndarray, j: np.ndarray, tile_rows: int) -> Iterator[tuple[int, int, int]]:
+def _runs(layers: np.ndarray, i: np.ndarray, j: np.ndarray, tile_rows: int) -> Iterator[tuple[int, int, int]]:
     """Cut cells in curve order into short runs. Each comes with how many levels up one cell holds all of it."""
-    pending = [(0, len(i))]
+    pending = list(pairwise([0, *(1 + np.flatnonzero(layers[1:] != layers[:-1])).tolist(), len(layers)]))
     while pending:
         first, end = pending.pop()
         up = int((i[first] ^ i[end - 1]) | (j[first] ^ j[end - 1])).bit_length()
@@ -156,7 +153,7 @@ def _stand_ins(tiles: DataFrame, root: _Root) -> DataFrame:
     )
 
 
-def _nodes_above(members: pa.Table, level: int, i: int, j: int, root: _Root) -> Iterator[pa.RecordBatch]:
+def _nodes_above(members: pa.Table, layer: int, level: int, i: int, j: int, root: _Root) -> Iterator[pa.RecordBatch]:
     codes, labels = encode(members["clust_id"])
     # At levels 0 and 1 all cells touch, so no tile ever reads their nodes.
     cells = np.array([(level - up, i >> up, j >> up) for up in range(level - 1)], dtype=np.int64).reshape(-1, 3)
@@ -169,32 +166,32 @@ def _nodes_above(members: pa.Table, level: int, i: int, j: int, root: _Root) ->
             nodes[no], loads[no] = points, weights
         label = labels.take(np.full(nodes.size, code))
         columns = [*cells.repeat(len(NODES), axis=0).T, nodes.real.ravel(), nodes.imag.ravel(), label, loads.ravel()]
-        yield pa.record_batch(columns, names=[*_CELL, *members.column_names])
+        yield pa.record_batch([np.full(nodes.size, layer), *columns], names=[*_CELL, *members.column_names])
 
 
 def _pairs(tiles: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """``(tile, patch, size)`` for every tile or stand-in that a tile must read. Only ids are joined here."""
-    cells = tiles.selectExpr(_ancestors(0)).distinct()
+    cells = tiles.selectExpr("layer", _ancestors(0)).distinct()
     readers = tiles.selectExpr("patch AS tile", "struct(level, i, j) AS own", *_CELL)
     around = [f"explode(sequence({index} - 1, {index} + 1)) AS {index}" for index in "ij"]
 
     # A cell at least as large as the tile's own is near if it touches the tile's ancestor of that size.
     near_and_larger = (
-        readers.selectExpr("tile", "own", _ancestors(0))
-        .selectExpr("tile", "own", "level", *around)
+        readers.selectExpr("tile", "own", "layer", _ancestors(0))
+        .selectExpr("tile", "own", "layer", "level", *around)
         .join(cells, _CELL)
     )
     # A smaller cell can only be near if its ancestor of the tile's size touches the tile's cell.
     near_and_smaller = (
-        readers.selectExpr("tile", "own", "level", *around)
-        .join(cells.where("level > 0").selectExpr("struct(level, i, j) AS cell", _ancestors(1)), _CELL)
-        .selectExpr("tile", "own", "cell.*")
+        readers.selectExpr("tile", "own", "layer", "level", *around)
+        .join(cells.where("level > 0").selectExpr("layer", "struct(level, i, j) AS cell", _ancestors(1)), _CELL)
+        .selectExpr("tile", "own", "layer", "cell.*")
         .where(_is_near())
     )
     near = near_and_larger.unionByName(near_and_smaller)
     # The largest cells that are not near are children of those that are.
     children = [f"explode(sequence(2 * {index}, 2 * {index} + 1)) AS {index}" for index in "ij"]
-    far = near.selectExpr("tile", "own", "level + 1 AS level", *children).where(f"NOT ({_is_near()})")
+    far = near.selectExpr("tile", "own", "layer", "level + 1 AS level", *children).where(f"NOT ({_is_near()})")
     return near.join(tiles, _CELL).unionByName(far.join(stand_ins, _CELL)).select("tile", "patch", "size")
 
 

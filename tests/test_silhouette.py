@@ -5,6 +5,7 @@ import pytest
 
 import flockwise as fw
 from flockwise.operators.scoring.distances import locations_of, mean_distances
+from flockwise.operators.scoring.pruning import rivals_of
 from flockwise.operators.scoring.tiles import tile_work
 from flockwise.operators.scoring.vectors import block_sums
 from tests.support import brute_force
@@ -95,6 +96,48 @@ def test_own_distances_are_measured_once_per_location(spark, limits, broadcast_r
     assert_close(own["mean_dist"], brute_force.silhouette(places, labels)[0][np.argsort(places[:, 0])])
 
 
+def many_uneven_clusters() -> tuple[np.ndarray, np.ndarray]:
+    """Compact clusters, scattered ones, lone points of which many coincide, and two that are large and wide."""
+    rng = np.random.default_rng(3)
+    compact, compact_labels = blobs(600, rng.uniform(0, 100, (60, 2)), spread=1.5)
+    lone = np.vstack([rng.uniform(0, 100, (20, 2)), np.zeros((40, 2))])
+    places = np.vstack([compact, rng.integers(0, 100, (200, 2)), lone, blobs(700, [(150, 50)], spread=15)[0]])
+    labels = [compact_labels, rng.integers(100, 140, 200), np.arange(260, 200, -1), rng.integers(300, 302, 700)]
+    return places, np.concatenate(labels)
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"tile_rows": 32, "group_rows": 200, "broadcast_rows": 32}], ids=["one cell", "cells and visits"]
+)
+def test_many_labels_give_the_scores_and_neighbours_of_all_pairs(spark, limits, sizes):
+    limits(**sizes)
+    places, labels = many_uneven_clusters()
+    labelled = points_at(spark, places, labels).checkpoint()
+    result = fetch(fw.silhouette_samples(labelled), "pk_col")
+    assert_close(result[["a", "b", "s"]].T, brute_force.silhouette(places, labels), atol=1e-11, rtol=1e-11)
+
+    names, codes = np.unique(labels, return_inverse=True)
+    others = brute_force.mean_distances(places, places, codes)
+    others[np.arange(len(codes)), codes] = np.inf
+    lowest_tied = names[np.argmax(others <= others.min(axis=1, keepdims=True) + 1e-9, axis=1)]
+    assert labels_of(fw.neighbor_cluster(labelled), "other_clust_id") == lowest_tied.tolist()
+
+
+@pytest.mark.parametrize("k", [40, 400, 2_000])
+def test_rows_per_point_do_not_grow_with_the_number_of_labels(spark, limits, k):
+    limits(tile_rows=1_024)
+    places, labels = blobs(8_000, np.random.default_rng(k).uniform(0, 100, (k, 2)), spread=30 / k**0.5)
+    assert rivals_of(locations_of(points_at(spark, places, labels)).checkpoint(), 1e-9).count() < 1.3 * len(places)
+
+
+def test_many_text_labels_score_like_few_in_the_textbook_way(spark, limits):
+    places, labels = blobs(90, np.random.default_rng(0).uniform(0, 30, (30, 2)))
+    labelled = points_at(spark, places, labels).selectExpr("x_val", "y_val", "concat('é', clust_id) AS clust_id")
+    with_all_clusters = fw.silhouette_score(labelled, include_self=False).first()
+    limits(few_labels=1)
+    assert_close(fw.silhouette_score(labelled, include_self=False).first(), with_all_clusters)
+
+
 def test_every_vector_meets_every_other_exactly_once(spark, limits):
     limits(tile_rows=8)
     vectors = np.random.default_rng(0).normal(size=(70, 5))
