@@ -90,5 +90,9 @@ def each_batch(feed: DataFrame, apply: Callable[..., None], *tables: KeyedTable)
 def upsert_updates(table: KeyedTable, updates: DataFrame, batch_no: int) -> None:
     """Store the rows that a stateful micro-batch changed, once however often the batch is run."""
     if not table.upsert(updates, batch_no):
-        # The rows are already stored, but the batch must still be computed for its state to be saved.
-        updates.write.format("noop").mode("append").save()
+        run_for_state(updates)
+
+
+def run_for_state(batch: DataFrame) -> None:
+    """Compute a stateful micro-batch whose rows are already stored, since only that saves its state."""
+    batch.write.format("noop").mode("append").save()

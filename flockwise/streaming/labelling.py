@@ -5,7 +5,7 @@ A sighting has ``position_id``, coordinates, ``seen_at`` and ``loaded_at``. Rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,8 @@ from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import Centres
 from flockwise.operators.points import usable
 from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable, drop_copies, each_batch
+from flockwise.streaming.base import LiveTable, drop_copies, each_batch, upsert_updates
+from flockwise.streaming.keyed_state import newest_per_key
 
 _LABELLED = (
     "position_id bigint, site_id bigint, seen_at timestamp, x_val double, y_val double, "
@@ -50,8 +51,9 @@ class LabelledSightings(LiveTable):
 class LatestClusters(LiveTable):
     """Per ``person_id``: the latest sighting, its cluster, and the cluster of the sighting before.
 
-    Only each person's last two sightings are kept. A copy either equals one of them or is older than both,
-    so repeats need no memory of their own.
+    Only each person's last two sightings are kept, in Spark's state store. A copy either equals one of them or is
+    older than both, so repeats need no memory of their own. A micro-batch writes the people that it changes, and
+    reads nothing of the table.
     """
 
     def __init__(self, centres: DataFrame, folder: str) -> None:
@@ -65,21 +67,12 @@ class LatestClusters(LiveTable):
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         labelled = assign_nearest(usable(feed).where("person_id IS NOT NULL"), self._centres)
-        sightings = labelled.select("person_id", "seen_at", "position_id", "clust_id")
-        return each_batch(sightings, self._merge, self._people)
+        sightings = labelled.selectExpr("person_id", "unix_micros(seen_at) AS micros", "position_id", "clust_id")
+        changes = newest_per_key(sightings, "person_id", ["micros", "position_id"], keep=2)
+        return each_batch(changes, self._store, self._people)
 
     @staticmethod
-    def _merge(people: KeyedTable, sightings: DataFrame, batch_no: int) -> None:
-        # Spark applies the limit on the rank before the shuffle, so a busy person floods no task.
-        latest_first = Window.partitionBy("person_id").orderBy(F.desc("seen_at"), F.desc("position_id"))
-        updates = (
-            sightings.distinct()
-            .withColumn("age", F.row_number().over(latest_first))
-            .where("age <= 2")
-            .groupBy("person_id")
-            .agg(F.expr("sort_array(collect_list(struct(seen_at, position_id, clust_id)), false) AS recent"))
-        )
-        if people.latest_version() is not None:
-            last_two = "slice(sort_array(array_union(recent, coalesce(stored.recent, recent)), false), 1, 2) AS recent"
-            updates = people.with_stored(updates).selectExpr("person_id", last_two)
-        people.upsert(updates, batch_no)
+    def _store(people: KeyedTable, changes: DataFrame, batch_no: int) -> None:
+        sighting = "struct(timestamp_micros(micros) AS seen_at, position_id, clust_id)"
+        recent = F.expr(f"sort_array(collect_list({sighting}), false) AS recent")
+        upsert_updates(people, changes.where("change >= 0").groupBy("person_id").agg(recent), batch_no)

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.numeric import exprs, finite, literal
 from flockwise.functions.utc import utc_day, utc_hour
-from flockwise.operators.assign import assign_nearest, label_usable
+from flockwise.operators.assign import assign_nearest
 from flockwise.operators.centres import Centres
 from flockwise.operators.points import usable
 from flockwise.operators.versions import CentreHistory
 from flockwise.plans.storage import materialize
 from flockwise.sources.keyed_table import KeyedTable
-from flockwise.streaming.base import LiveTable, drop_copies, each_batch, upsert_updates
-from flockwise.workflows.maintenance import IS_NEWER, latest_changes
+from flockwise.streaming.base import LiveTable, drop_copies, each_batch, run_for_state, upsert_updates
+from flockwise.streaming.keyed_state import newest_per_key
 
 
 class HourlyCounts(LiveTable):
@@ -92,14 +92,14 @@ class DriftAlerts(LiveTable):
 class RunningCentroids(LiveTable):
     """Per fixed centre: the count ``n`` and mean of its points, while a change feed adds, moves and deletes them.
 
-    A micro-batch looks up only the keys that it changes, and corrects the totals by the difference. Totals are
-    whole multiples of powers of two, so they are exact and a point that left leaves no rounding error behind.
+    Each key's latest change is kept in Spark's state store. A micro-batch looks up only the keys that it names, and
+    corrects the totals by the difference. Totals are whole multiples of powers of two, so they are exact and a point
+    that left leaves no rounding error behind.
     """
 
     def __init__(self, centres: DataFrame, folder: str) -> None:
         super().__init__(centres.sparkSession, folder)
         self._centres = centres.where(finite(*CENTRE_XY))
-        self._points = KeyedTable(self.spark, f"{folder}/points", ["pk_col"])
         self._totals = KeyedTable(self.spark, f"{folder}/totals", ["clust_id", "axis", "unit"])
 
     def read(self) -> DataFrame:
@@ -109,31 +109,32 @@ class RunningCentroids(LiveTable):
         return self._centres.select("clust_id").join(found, "clust_id", "left").fillna(0, ["n"])
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return each_batch(feed, partial(self._apply, Centres.of(self._centres)), self._points, self._totals)
+        is_live = f"NOT is_delete AND {finite(*XY)} IS TRUE"
+        places = (f"if({is_live}, {name}, 0D) AS {name}" for name in XY)
+        stamp = "unix_micros(changed_at) AS micros", "change_id"
+        edits = feed.selectExpr("pk_col", *stamp, f"{is_live} AS is_live", *places)
+        changes = newest_per_key(edits, "pk_col", ["micros", "change_id"])
+        return each_batch(changes, partial(self._apply, Centres.of(self._centres)), self._totals)
 
     @staticmethod
-    def _apply(centres: Centres, points: KeyedTable, totals: KeyedTable, changes: DataFrame, batch_no: int) -> None:
-        if points.has_version(batch_no):
-            return
-        labelled = label_usable(latest_changes(changes), centres)
-        labelled = labelled.selectExpr("pk_col", *XY, "stamp", "if(is_live, clust_id, NULL) AS clust_id")
-        newer = materialize(points.with_stored(labelled).where(IS_NEWER))
-        terms = _exact_terms(newer, 1).union(_exact_terms(newer.select("stored.*"), -1))
+    def _apply(centres: Centres, totals: KeyedTable, changes: DataFrame, batch_no: int) -> None:
+        # Without centres the plan would drop the stateful step, which must run for its state to be saved.
+        points = (changes if len(centres) else materialize(changes)).where("is_live")
+        terms = _exact_terms(assign_nearest(points, centres))
         if totals.latest_version() is not None:
             terms = terms.unionByName(totals.read())
         summed = terms.groupBy(*totals.keys).agg(*exprs("sum(n) AS n", "sum(units) AS units"))
-        # The points are written last, so a replay that finds the totals missing takes the same difference.
-        totals.replace(summed.where("n > 0"), batch_no)
-        points.upsert(newer.drop("stored"), batch_no)
+        if not totals.replace(summed.where("n > 0"), batch_no):
+            run_for_state(changes)
 
 
-def _exact_terms(points: DataFrame, sign: int) -> DataFrame:
-    """Each coordinate of the labelled points as a whole number of ``units`` of a power of two."""
-    values = points.where("clust_id IS NOT NULL").selectExpr("clust_id", "posexplode(array(x_val, y_val)) AS (axis, v)")
+def _exact_terms(points: DataFrame) -> DataFrame:
+    """Each coordinate of the labelled points, times their ``change``, as a whole number of a power of two."""
+    values = points.selectExpr("clust_id", "change", "posexplode(array(x_val, y_val)) AS (axis, v)")
     # A double has 53 bits, and the smallest is two to the power of -1074.
     scaled = values.selectExpr("*", "pow(2, greatest(floor(log2(abs(v))) - 54, -1074)) AS unit")
-    units = f"CAST({sign} * bigint(v / unit) AS decimal(38)) AS units"
-    return scaled.selectExpr("clust_id", "axis", "unit", f"{sign}L AS n", units)
+    units = "CAST(change * bigint(v / unit) AS decimal(38)) AS units"
+    return scaled.selectExpr("clust_id", "axis", "unit", "bigint(change) AS n", units)
 
 
 def _each_once(feed: DataFrame, *columns: str) -> DataFrame:

@@ -12,6 +12,7 @@ from flockwise.jobs import inputs, streaming, streaming_sql
 from flockwise.plans.storage import working_data
 from flockwise.sources.dataset import SCHEMAS, read_table
 from flockwise.sources.versions import list_versions
+from flockwise.streaming.keyed_state import newest_per_key
 from tests.support.checks import assert_same_table
 from tests.support.frames import centres_at, frame
 from tests.support.odd_tables import START, odd_tables, write_tables
@@ -31,6 +32,10 @@ def deliver(rows, folder):
     return fw.read_feed(rows.sparkSession, str(folder), rows.schema)
 
 
+def bytes_read(spark) -> int:
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 def run_through_a_crash(job_in, history, folder):
     """Deliver three overlapping, unordered parts. The job dies after writing the second but before noting that."""
     parts = [history.where(f"pmod(hash(x_val, loaded_at), 4) IN ({no}, {no + 1})") for no in range(3)]
@@ -109,9 +114,6 @@ def test_a_batch_of_one_row_reads_little_of_a_large_store_and_leaves_no_working_
         fixed = ["false AS is_delete", "timestamp_seconds(0) AS loaded_at"]
         return spark.range(first, end).selectExpr(*keys, *times, *fixed, "sin(id) AS x_val", "cos(id) / 2 AS y_val")
 
-    def bytes_read() -> int:
-        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
-
     centres = centres_at(spark, [0])
     if job is fw.DriftAlerts:
         sites = "explode(sequence(0L, 999L)) AS site_id"
@@ -122,9 +124,53 @@ def test_a_batch_of_one_row_reads_little_of_a_large_store_and_leaves_no_working_
         query = live.start(deliver(rows(0, 400_000), tmp_path / "feed"))
         working_at_start = set(shared.glob("*/rdd-*"))
         query.processAllAvailable()
-        stored, before = sum(file.stat().st_size for file in (tmp_path / "job").rglob("*.parquet")), bytes_read()
+        files = (file for file in (tmp_path / "job").rglob("*") if file.suffix in (".parquet", ".sst"))
+        stored, before = sum(file.stat().st_size for file in files), bytes_read(spark)
         deliver(rows(400_007, 400_008).coalesce(1), tmp_path / "feed")
         query.processAllAvailable()
         query.stop()
-        assert 0 < bytes_read() - before < stored / 5
+        assert 0 < bytes_read(spark) - before < stored / 5
         assert set(shared.glob("*/rdd-*")) <= working_at_start
+
+
+@pytest.mark.parametrize("job", [fw.LatestClusters, fw.RunningCentroids])
+def test_a_thousand_scattered_keys_read_about_as_much_of_a_store_ten_times_as_large(spark, tmp_path, job):
+    def rows(n_keys: int, step: int, second: int):
+        keys = [f"id AS {name}" for name in ("person_id", "pk_col", "position_id", "change_id")]
+        times = [f"timestamp_seconds({second}) AS {name}" for name in ("seen_at", "changed_at")]
+        places = ["sin(id) AS x_val", "cos(id) AS y_val", "false AS is_delete"]
+        return spark.range(0, n_keys, step, 1).selectExpr(*keys, *times, *places)
+
+    def cost(n_keys: int) -> int:
+        folder = tmp_path / str(n_keys)
+        query = job(centres_at(spark, [0]), str(folder / "job")).start(deliver(rows(n_keys, 1, 0), folder / "feed"))
+        query.processAllAvailable()
+        before = bytes_read(spark)
+        deliver(rows(n_keys, n_keys // 1_000, 1), folder / "feed")
+        query.processAllAvailable()
+        query.stop()
+        (state,) = next(done for done in query.recentProgress if done.batchId == 1 and done.numInputRows).stateOperators
+        assert state.numRowsUpdated == 1_000
+        return bytes_read(spark) - before + state.customMetrics["rocksdbTotalBytesRead"]
+
+    with changed_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        assert cost(400_000) < 1.2 * cost(40_000)
+
+
+def test_keyed_state_reports_what_enters_leaves_and_stays(spark, tmp_path):
+    first = [("a", 1), ("a", 3), ("a", 3), ("b", 5), ("c", 7), ("c", 8)]
+    second = [("a", 2), ("a", 0), ("b", 5), ("c", 6), ("d", 2**62 + 1)]
+    batches = []
+    for rows in (first, second):
+        feed = deliver(frame(spark, rows, "name string, no bigint"), tmp_path / "feed")
+        writer = newest_per_key(feed, "name", ["no"], keep=2).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches[0] == [(*row, 1) for row in sorted(set(first))]
+    assert batches[1] == [("a", 1, -1), ("a", 2, 1), ("a", 3, 0), ("d", 2**62 + 1, 1)]
+
+
+@pytest.mark.parametrize(("job", "feed"), [(fw.LatestClusters, "positions"), (fw.RunningCentroids, "point_changes")])
+def test_without_usable_centres_a_keyed_stream_runs_and_stays_empty(spark, data_dir, job, feed):
+    centres = centres_at(spark, [(None, 1)])
+    assert fw.backfill(lambda folder: job(centres, folder), read_table(spark, data_dir, feed), "loaded_at").isEmpty()
