@@ -144,9 +144,13 @@ def unpack_vectors(vectors: DataFrame, size: int) -> tuple[DataFrame, list[str]]
     return vectors.selectExpr("*", *elements).drop("vector"), features
 
 
-def standardize(points: DataFrame, features: Sequence[str] = XY) -> DataFrame:
-    """Rescale each feature to mean 0 and population standard deviation 1. A constant one becomes 0."""
-    moments = points.selectExpr(*(f"array({steady_mean(name)}, sqrt({variance(name)}))" for name in features)).first()
+def standardize(points: DataFrame, features: Sequence[str] = XY, among: str = "true") -> DataFrame:
+    """Rescale each feature to mean 0 and population standard deviation 1. A constant one becomes 0.
+
+    The scale is that of the rows that pass the condition ``among``, and is applied to all.
+    """
+    measures = (f"array({steady_mean(name)}, sqrt({variance(name)}))" for name in features)
+    moments = points.where(among).selectExpr(*measures).first()
     scaled = {
         name: F.expr(f"({name} - {literal(mean)}) / {literal(deviation)}" if deviation else "0D")
         for name, (mean, deviation) in zip(features, moments, strict=True)
