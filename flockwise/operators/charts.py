@@ -46,6 +46,13 @@ def unclustered_series(points: DataFrame, name: str = UNCLUSTERED_LEGEND) -> Dat
     return _one_y_per_x(points).select(F.lit(name).alias("legend"), *XY, "n").orderBy("x_val")
 
 
+def mark_drawn(labelled: DataFrame) -> DataFrame:
+    """Add ``is_drawn``: whether a point is the one that :func:`clustered_series` shows for its cluster and x."""
+    series = usable(labelled).where("clust_id IS NOT NULL").groupBy("clust_id", "x_val")
+    shown = series.agg(F.min("pk_col").alias("pk_col")).selectExpr("pk_col", "true AS is_drawn")
+    return labelled.drop("is_drawn").join(shown, "pk_col", "left").fillna(False, ["is_drawn"])
+
+
 def cluster_report(
     labelled: DataFrame,
     names: Sequence[str] | Mapping[int, str] | DataFrame = CLUSTER_LEGENDS,

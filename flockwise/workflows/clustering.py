@@ -11,8 +11,18 @@ from flockwise.operators.centres import Centres, require_k
 from flockwise.operators.fitting.iterate import run_to_end
 from flockwise.operators.fitting.kmeans import Fit, cluster_labels
 from flockwise.operators.nearest import for_each_run
-from flockwise.operators.points import Field, Source, as_labelled, prepare_points, table_of
+from flockwise.operators.points import (
+    Field,
+    Source,
+    as_labelled,
+    complete_vectors,
+    prepare_points,
+    require_key,
+    table_of,
+)
+from flockwise.operators.reduction import PrincipalAxes, principal_axes
 from flockwise.operators.scoring.silhouette import silhouette_score
+from flockwise.operators.spatial.density import density_clusters
 from flockwise.plans.storage import cached, working_data
 from flockwise.sources.catalog import is_taken, read_result, save_clusters, save_table, table_in
 from flockwise.sources.generator import demo_boxes, generate_points
@@ -42,6 +52,40 @@ def cluster_table(source: Source, pk: Field, x: Field, y: Field, k: int, table:
         return save_clusters(cluster_labels(prepare_points(rows, pk, x, y), k, seed), table)
 
 
+def cluster_vector_table(
+    source: Source, pk: Field, vector: str, size: int, k: int, table: str, seed: int = DEFAULT_SEED
+) -> PrincipalAxes | None:
+    """Like :func:`cluster_table`, for a column of ``size`` features that is first reduced to two coordinates.
+
+    ``x_val`` and ``y_val`` are each vector's place along the two principal axes, so the result can be scored and
+    charted like any other. Rows without exactly ``size`` finite features are dropped.
+
+    Returns:
+        The axes, or ``None`` if the table exists.
+    """
+    rows = table_of(source)
+    if is_taken(rows.sparkSession, table):
+        return None
+    require_k(k)
+    require_key(rows, pk)
+    vectors = complete_vectors(rows, vector, size)
+    axes = principal_axes(vectors, size)
+    with working_data():
+        points = prepare_points(axes.project(vectors), pk, *XY, check_key=False)
+        return axes if save_clusters(cluster_labels(points, k, seed), table) else None
+
+
+def cluster_table_by_density(
+    source: Source, pk: Field, x: Field, y: Field, table: str, radius: float, min_points: int, min_share: float = 0.0
+) -> bool:
+    """Like :func:`cluster_table`, but by :func:`flockwise.density_clusters`. Noise is stored too, with no label."""
+    rows = table_of(source)
+    if is_taken(rows.sparkSession, table):
+        return False
+    with working_data():
+        return save_clusters(density_clusters(prepare_points(rows, pk, x, y), radius, min_points, min_share), table)
+
+
 def score_table(
     source: Source, pk: Field = "pk_col", cluster: Field = "clust_id", x: Field = "x_val", y: Field = "y_val"
 ) -> DataFrame:
@@ -64,8 +108,8 @@ def cluster_table_resumably(
 ) -> Fit:
     """K-means from ``centres`` into ``table``, picking up from whatever an earlier call saved.
 
-    Progress is saved after every scan, so a job that dies repeats no finished step. The table is only
-    written once the fit has converged. ``stop_after`` ends the call when that many steps are done in all.
+    Progress is saved after every scan, so a job that dies repeats no finished step, even if it dies while it
+    writes the table. ``stop_after`` ends the call when that many steps are done in all.
     """
     spark = points.sparkSession
     start = Centres.of(centres)
