@@ -12,6 +12,7 @@ from flockwise.operators.charts import (
     cluster_report,
     clustered_series,
     density_grid,
+    mark_drawn,
     unclustered_series,
 )
 from flockwise.operators.comparing import align_cluster_ids, centre_drift, cluster_migration, snapshot_diff
@@ -23,6 +24,8 @@ from flockwise.operators.describing import (
     name_clusters,
     radius_quantiles,
 )
+from flockwise.operators.filling import fill_gaps
+from flockwise.operators.fitting.centre_table import TableFit
 from flockwise.operators.fitting.choosing_k import choose_k_by_silhouette, elbow_curve, gap_statistic
 from flockwise.operators.fitting.hierarchy import cluster_hierarchy
 from flockwise.operators.fitting.kmeans import (
@@ -31,9 +34,15 @@ from flockwise.operators.fitting.kmeans import (
     cluster_points,
     cluster_rows,
     kmeans,
+    kmeans_from,
     random_partition,
 )
-from flockwise.operators.fitting.per_group import choose_k_per_group, kmeans_per_group, kmeans_until_empty
+from flockwise.operators.fitting.per_group import (
+    choose_k_per_group,
+    kmeans_per_group,
+    kmeans_until_empty,
+    refit_per_group,
+)
 from flockwise.operators.fitting.quick_fit import fit_features, quick_fit, spread_start_centres
 from flockwise.operators.fitting.restarts import best_of_restarts, consensus_clusters
 from flockwise.operators.fitting.trimmed import kmeans_trimmed
@@ -49,6 +58,7 @@ from flockwise.operators.points import (
     unpack_vectors,
     usable,
 )
+from flockwise.operators.reduction import PrincipalAxes, principal_axes
 from flockwise.operators.scoring.estimates import silhouette_estimate, silhouette_per_group, silhouette_samples_estimate
 from flockwise.operators.scoring.indices import label_agreement, silhouette_squared, validity_indices
 from flockwise.operators.scoring.silhouette import (
@@ -62,9 +72,12 @@ from flockwise.operators.scoring.silhouette import (
     silhouette_score,
 )
 from flockwise.operators.scoring.vectors import vector_silhouette
+from flockwise.operators.spatial.density import density_clusters
+from flockwise.operators.spatial.neighbors import neighbor_distance, review_labels
 from flockwise.operators.summary import point_summary
 from flockwise.operators.versions import assign_as_of, last_change, latest_versions
 from flockwise.sources.catalog import read_result, save_clusters
+from flockwise.sources.centre_store import CentreStore, ConcurrentUpdateError
 from flockwise.sources.generator import demo_boxes, generate_points
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.models import load_model, save_model
@@ -77,20 +90,28 @@ from flockwise.workflows.clustering import (
     cluster_and_score,
     cluster_exports,
     cluster_table,
+    cluster_table_by_density,
     cluster_table_resumably,
+    cluster_vector_table,
     import_sheets,
     install_demo,
     score_table,
 )
+from flockwise.workflows.drift import refit_drifted
 from flockwise.workflows.maintenance import StoredClustering, refit_after_changes, relabel_table
+from flockwise.workflows.reports import Report, publish_report, read_report
 from flockwise.workflows.requests import run_cluster_requests, run_score_requests
+from flockwise.workflows.series import ClusterSeries
 
 # Send the few functions that run inside tasks along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "BadKeyError",
+    "CentreStore",
     "Centres",
+    "ClusterSeries",
+    "ConcurrentUpdateError",
     "DailyCentres",
     "DriftAlerts",
     "Fit",
@@ -98,8 +119,11 @@ __all__ = [
     "KeyedTable",
     "LabelledSightings",
     "LatestClusters",
+    "PrincipalAxes",
+    "Report",
     "RunningCentroids",
     "StoredClustering",
+    "TableFit",
     "align_cluster_ids",
     "as_labelled",
     "assign_as_of",
@@ -127,16 +151,20 @@ __all__ = [
     "cluster_rows",
     "cluster_stability",
     "cluster_table",
+    "cluster_table_by_density",
     "cluster_table_resumably",
+    "cluster_vector_table",
     "clustered_series",
     "cohesion",
     "complete_vectors",
     "consensus_clusters",
     "demo_boxes",
+    "density_clusters",
     "density_grid",
     "elbow_curve",
     "empty_clusters",
     "explained_variance",
+    "fill_gaps",
     "fit_features",
     "gap_statistic",
     "generate_points",
@@ -146,6 +174,7 @@ __all__ = [
     "install_demo",
     "key_violations",
     "kmeans",
+    "kmeans_from",
     "kmeans_per_group",
     "kmeans_trimmed",
     "kmeans_until_empty",
@@ -155,20 +184,28 @@ __all__ = [
     "latest_versions",
     "learn_cluster_names",
     "load_model",
+    "mark_drawn",
     "name_clusters",
     "neighbor_cluster",
+    "neighbor_distance",
     "parse_sheets",
     "point_summary",
     "prepare_points",
+    "principal_axes",
     "profile_columns",
+    "publish_report",
     "quick_fit",
     "radius_quantiles",
     "random_partition",
     "read_exports",
     "read_feed",
+    "read_report",
     "read_result",
     "refit_after_changes",
+    "refit_drifted",
+    "refit_per_group",
     "relabel_table",
+    "review_labels",
     "run_cluster_requests",
     "run_score_requests",
     "save_clusters",

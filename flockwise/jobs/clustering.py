@@ -138,7 +138,48 @@ def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.explained_variance(_fit_traits(spark, data_dir, 6).labelled, inputs.PERSONAL_MEASURES)
 
 
+def reduce_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce people's traits to the two coordinates that vary most, and cluster those into a new table.
+
+    Every stored row comes back with ``kept_share``, the share of the traits' variance that the two coordinates keep.
+    """
+    people, table = read_table(spark, data_dir, "people"), fresh_table(spark, "trait_clusters")
+    axes = fw.cluster_vector_table(people, "person_id", "traits", inputs.N_TRAITS, 3, table)
+    return spark.table(table).withColumn("kept_share", F.lit(axes.kept_share()).cast("double"))
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find clusters of any shape in ``points``, set strays aside as noise, and store the result as a new table.
+
+    A core has a thousandth of all points, and at least five, within 2.5, so the clusters do not depend on table size.
+    """
+    points, table = read_table(spark, data_dir, "points"), fresh_table(spark, "density_clusters")
+    fw.cluster_table_by_density(points, "id", *XY, table, radius=2.5, min_points=5, min_share=0.001)
+    return spark.table(table)
+
+
+def fill_gaps_from_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the people whose measures are complete, fill everyone's gaps from their cluster, and store all."""
+    filled = fw.fill_gaps(read_table(spark, data_dir, "people"), "person_id", inputs.PERSONAL_MEASURES, 3)
+    completed = filled.select("person_id", "clust_id", *inputs.PERSONAL_MEASURES, "n_filled")
+    return save_table(completed, fresh_table(spark, "completed_people"))
+
+
+def cluster_publish_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster ``labelled_points`` afresh into a path, and then score and chart what is stored there.
+
+    The clustering is called twice, as a scheduler's retry would; the second call finds the result and fits nothing.
+    Every point comes back with its short legend, whether the clustered chart shows it, and the table's silhouette.
+    """
+    folder = result_folder(spark, "published")
+    for _ in range(2):
+        fw.cluster_table(inputs.labelled_points(spark, data_dir), "pk_col", *XY, 3, f"{folder}/clusters")
+    legends = inputs.legend_set(spark, data_dir, "short")
+    report = fw.publish_report(spark, f"{folder}/clusters", f"{folder}/report", legends, "Other")
+    return with_constants(report.points, report.score.select("silhouette"))
+
+
 def _fit_traits(spark: SparkSession, data_dir: str, k: int) -> fw.Fit:
     people = read_table(spark, data_dir, "people").selectExpr("*", "person_id AS pk_col")
-    n_traits = 8
-    return fw.fit_features(*fw.unpack_vectors(fw.complete_vectors(people, "traits", n_traits), n_traits), k)
+    vectors = fw.complete_vectors(people, "traits", inputs.N_TRAITS)
+    return fw.fit_features(*fw.unpack_vectors(vectors, inputs.N_TRAITS), k)

@@ -14,7 +14,7 @@ from flockwise.sources.dataset import read_table
 
 def kmeans_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Improve the hand-made labels by running k-means from them; each point comes with its final centre."""
-    fit = fw.kmeans(fw.usable(inputs.labelled_points(spark, data_dir)), init="clust_id")
+    fit = fw.kmeans_from(fw.usable(inputs.labelled_points(spark, data_dir)), "clust_id")
     return fit.with_centres().select("pk_col", "clust_id", *CENTRE_XY, F.lit(fit.steps).alias("n_steps"))
 
 

@@ -10,6 +10,8 @@ from flockwise.operators.points import usable
 from flockwise.sources.dataset import read_table
 
 PERSONAL_MEASURES = ("age", "height_cm", "weight_kg", "daily_steps")
+N_TRAITS = 8
+EMBEDDING_SIZE = 64
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,11 @@ def centre_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "centres").where(F.col("set_name") == name).drop("set_name")
 
 
+def legend_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One named set of ``legend_names``."""
+    return read_table(spark, data_dir, "legend_names").where(F.col("set_name") == name).drop("set_name")
+
+
 def requests(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The ``job_requests`` of one kind, and the tables that they may name."""
     sources = {name: read_table(spark, data_dir, name) for name in ("points", "people", "labelled_points")}

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 import flockwise as fw
-from flockwise.functions.geometry import CENTRE_XY
+from flockwise.functions.geometry import CENTRE_XY, XY
 from flockwise.functions.utc import utc_week
 from flockwise.jobs import inputs
-from flockwise.plans.storage import result_folder
+from flockwise.plans.reuse import reusable
+from flockwise.plans.storage import release, result_folder
 from flockwise.sources.dataset import read_table
 
 
@@ -35,6 +39,44 @@ def refit_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.refit_after_changes(inputs.labelled_points(spark, data_dir), read_table(spark, data_dir, "point_changes"))
 
 
+def refit_drifted_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the sites whose centres no longer fit their sightings, as new versions in a copy of ``site_centres``.
+
+    The refit runs twice, as a retried job would; the second run finds nothing to add.
+    """
+    store = fw.CentreStore(spark, result_folder(spark, "site_centres"), "site_id")
+    store.add(read_table(spark, data_dir, "site_centres"))
+    sightings = reusable(inputs.sightings(spark, data_dir, "site_id", "seen_at"))
+    report = fw.refit_drifted(store, sightings, "seen_at")
+    release(fw.refit_drifted(store, sightings, "seen_at"))
+    return report
+
+
+def cluster_weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one clustering of the sightings per week, and rehearse the recovery from a failed save.
+
+    The first run is stopped halfway through saving the last week. The same call is then repeated on what is stored,
+    and finishes only that week. Every point comes back with its week, its label and the run that published it.
+    """
+    sightings = inputs.sightings(spark, data_dir, f"{utc_week('seen_at')} AS week_start")
+    points = reusable(sightings.withColumnRenamed("position_id", "pk_col"))
+    folder, outages = result_folder(spark, "weekly_clusters"), set(points.selectExpr("max(week_start)").first())
+
+    def fail_once(week: date, _: DataFrame) -> None:
+        if week in outages:
+            outages.remove(week)
+            raise InterruptedError(f"a rehearsed failure while saving {week}")
+
+    def run() -> fw.ClusterSeries:
+        series = fw.ClusterSeries(spark, folder, "week_start")
+        series.catch_up(points, inputs.centre_set(spark, data_dir, "proposed"), audit=fail_once)
+        return series
+
+    with suppress(InterruptedError):
+        run()
+    return run().read().select("pk_col", "week_start", *XY, "clust_id", "run_no")
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres that differ between every site's last two versions."""
     before, after = fw.last_change(read_table(spark, data_dir, "site_centres"), "site_id")

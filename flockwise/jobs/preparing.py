@@ -41,3 +41,15 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each measure of ``people``, the rows that a clustering would lose and the scale of the rest."""
     return fw.profile_columns(read_table(spark, data_dir, "people"), inputs.PERSONAL_MEASURES)
+
+
+def embedding_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance along each principal axis of ``embeddings``, to see how much a chart of the first two would lose."""
+    size = inputs.EMBEDDING_SIZE
+    axes = fw.principal_axes(fw.complete_vectors(read_table(spark, data_dir, "embeddings"), "embedding", size), size)
+    return axes.as_table(spark).select("axis_no", "variance", "share")
+
+
+def neighbor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of ``points`` is from its fifth nearest neighbour, to spot strays and choose a density radius."""
+    return fw.neighbor_distance(inputs.points(spark, data_dir), 5)

@@ -1,5 +1,7 @@
 """What the jobs of :mod:`flockwise.jobs.preparing` return, stated in DuckDB SQL."""
 
+from flockwise.jobs.inputs_sql import POINTS
+
 _NUMBER = r"(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)?"
 _CELL = '("(?:[^"]|"")*"|[^",]*)'
 
@@ -47,3 +49,12 @@ SOURCE_PROFILE = " UNION ALL ".join(
     """
     for name in ("age", "height_cm", "weight_kg", "daily_steps")
 )
+
+NEIGHBOR_DISTANCES = f"""
+WITH usable AS ({POINTS}),
+reaches AS (
+    SELECT p.pk_col, sqrt(list_max(min(pow(p.x_val - q.x_val, 2) + pow(p.y_val - q.y_val, 2), 5))) AS reach
+    FROM usable p JOIN usable q ON p.pk_col != q.pk_col GROUP BY p.pk_col
+)
+SELECT * FROM usable LEFT JOIN reaches USING (pk_col)
+"""

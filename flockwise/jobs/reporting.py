@@ -17,7 +17,7 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled point with the short display name of its cluster, or ``Other``."""
-    names = read_table(spark, data_dir, "legend_names").where("set_name = 'short'")
+    names = inputs.legend_set(spark, data_dir, "short")
     return fw.name_clusters(inputs.labelled_points(spark, data_dir).drop(*XY), names, default="Other")
 
 

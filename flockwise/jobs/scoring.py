@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import flockwise as fw
+from flockwise.functions.geometry import XY
 from flockwise.jobs import inputs
 from flockwise.sources.dataset import read_table
 
@@ -50,9 +51,20 @@ def silhouette_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return fw.silhouette_by_cluster(inputs.labelled_points(spark, data_dir))
 
 
+def silhouette_many_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's exact silhouette by age and height when every home site, of which there are many, is a cluster."""
+    people = fw.as_labelled(read_table(spark, data_dir, "people"), "person_id", "age", "height_cm", "site_id")
+    return fw.silhouette_samples(people).selectExpr("pk_col AS person_id", "clust_id AS site_id", "a", "b", "s")
+
+
+def review_labels_by_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the hand-made labels against each point's ten nearest labelled neighbours, and propose missing ones."""
+    return fw.review_labels(inputs.labelled_points(spark, data_dir), 10).drop(*XY)
+
+
 def silhouette_many_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean silhouette of every label of ``embeddings``, over all 64 features."""
-    vectors = fw.complete_vectors(read_table(spark, data_dir, "embeddings"), "embedding", 64)
+    vectors = fw.complete_vectors(read_table(spark, data_dir, "embeddings"), "embedding", inputs.EMBEDDING_SIZE)
     return fw.vector_silhouette(vectors.withColumnRenamed("label", "clust_id")).withColumnRenamed("clust_id", "label")
 
 

@@ -48,6 +48,38 @@ SELECT clust_id, count(*) AS n, count(*) FILTER (s < -1e-9) AS n_negative,
 FROM ({SILHOUETTE_SAMPLES}) GROUP BY clust_id
 """
 
+_PEOPLE_BY_SITE = """
+SELECT person_id AS pk_col, age::DOUBLE AS x_val, height_cm::DOUBLE AS y_val, site_id AS clust_id FROM people
+WHERE age IS NOT NULL AND height_cm IS NOT NULL AND site_id IS NOT NULL
+"""
+
+SILHOUETTE_MANY_LABELS = f"""
+SELECT pk_col AS person_id, clust_id AS site_id, a, b, s
+FROM ({_samples(mean_distances(_PEOPLE_BY_SITE))}) WHERE b IS NOT NULL
+"""
+
+REVIEW_LABELS_BY_NEIGHBORS = f"""
+WITH usable AS (SELECT * FROM labelled_points WHERE {FINITE}),
+candidates AS (
+    SELECT p.pk_col, q.clust_id AS vote, sqrt(pow(p.x_val - q.x_val, 2) + pow(p.y_val - q.y_val, 2)) AS dist
+    FROM usable p JOIN usable q ON p.pk_col != q.pk_col AND q.clust_id IS NOT NULL
+),
+reaches AS (SELECT pk_col, list_max(min(dist, 10)) AS reach FROM candidates GROUP BY pk_col),
+tallies AS (
+    SELECT pk_col, reach, vote, count(*) AS n FROM candidates JOIN reaches USING (pk_col)
+    WHERE dist <= reach + 1e-9 GROUP BY ALL
+),
+polls AS (
+    SELECT pk_col, reach, sum(n)::BIGINT AS total, first(vote ORDER BY n DESC, vote) AS winner, max(n) AS most
+    FROM tallies GROUP BY ALL
+)
+SELECT pk_col, clust_id, reach, coalesce(total, 0) AS n_neighbors, winner AS voted_clust_id,
+    coalesce(most, 0) AS n_votes,
+    CASE WHEN clust_id IS NULL THEN 'unlabelled' WHEN winner != clust_id AND 2 * most > total THEN 'doubtful'
+        ELSE 'kept' END AS status
+FROM usable LEFT JOIN polls USING (pk_col)
+"""
+
 _VECTOR_DISTANCES = """
 WITH vectors AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings

@@ -221,3 +221,60 @@ def test_run_score_requests(tables):
             answer = "done", request.table[request.label].nunique(), score
         expected.append((row.request_id, *answer))
     assert_rows(tables.run(scoring.run_score_requests, "request_id"), expected)
+
+
+def test_reduce_and_cluster(tables):
+    result, (people, traits) = tables.run(clustering.reduce_and_cluster, "pk_col"), people_with_traits(tables)
+    assert result["pk_col"].tolist() == people["person_id"].tolist()
+    assert_standstill(xy(result), result["clust_id"], 3)
+    if len(result):
+        variances, axes = brute_force.principal_axes(traits)
+        assert_close(xy(result), (traits - traits.mean(axis=0)) @ axes[:2].T)
+        assert_close(result["kept_share"], variances[:2].sum() / traits.var(axis=0).sum())
+
+
+def test_embedding_axes(tables):
+    result, vectors = tables.run(preparing.embedding_axes, "axis_no"), tables.read("embeddings")["embedding"]
+    vectors = np.array([v for v in vectors if v is not None and len(v) == 64 and np.isfinite(v).all()], dtype=float)
+    variances = brute_force.principal_axes(vectors)[0] if len(vectors) else []
+    assert result["axis_no"].tolist() == list(range(1, 65))
+    assert_close(result["variance"], np.pad(variances, (0, 64 - len(variances))))
+    assert_close(result["share"], result["variance"] / result["variance"].sum())
+
+
+def test_density_clusters(tables):
+    result = tables.run(clustering.density_clusters, "pk_col")
+    assert_same_points(result, tables.points())
+    labels, roles = brute_force.density_clusters(xy(result), 2.5, max(5, math.ceil(len(result) / 1000)))
+    assert result["role"].tolist() == roles
+    assert_close(result["clust_id"], labels)
+
+
+def test_fill_gaps_from_clusters(tables):
+    measures, people = ["age", "height_cm", "weight_kg", "daily_steps"], tables.read("people")
+    result, given = tables.run(clustering.fill_gaps_from_clusters, "person_id"), xy(people, measures)
+    assert result["person_id"].tolist() == people["person_id"].tolist()
+    if not len(result):
+        return
+    is_known = np.isfinite(given)
+    is_complete, is_labelled = is_known.all(axis=1), is_known.any(axis=1)
+    assert result["clust_id"].notna().tolist() == is_labelled.tolist()
+    assert result["n_filled"].tolist() == ((~is_known).sum(axis=1) * is_labelled).tolist()
+
+    slots, scale = result["clust_id"].fillna(1).to_numpy(dtype=int) - 1, given[is_complete].std(axis=0)
+    assert_standstill(given[is_complete] / scale, slots[is_complete] + 1, 3)
+    centres = brute_force.means(given[is_complete], slots[is_complete], np.zeros((3, 4)))
+    distances = np.sqrt(np.where(is_known[:, None], ((given[:, None] - centres) / scale) ** 2, 0).sum(axis=2))
+    assert (distances[np.arange(len(slots)), slots] <= distances.min(axis=1) + 1e-9).all()
+    fillings = np.where(is_labelled[:, None], centres[slots], np.nan)
+    assert_close(xy(result, measures), np.where(is_known, given, fillings))
+
+
+def test_cluster_publish_and_report(tables):
+    result = tables.run(clustering.cluster_publish_and_report, "pk_col")
+    assert_same_points(result, tables.usable("labelled_points"))
+    assert_standstill(xy(result), result["clust_id"], 3)
+    legends = tables.read("legend_names").query("set_name == 'short'").dropna().set_index("clust_id")["legend"]
+    assert result["legend"].tolist() == [legends.get(label, "Other") for label in result["clust_id"]]
+    assert result["is_drawn"].tolist() == (~result.duplicated(["clust_id", "x_val"])).tolist()
+    assert_close(result["silhouette"], brute_force.mean_silhouette(xy(result), result["clust_id"]))

@@ -81,3 +81,33 @@ def silhouette(points: np.ndarray, labels, rows=slice(None)) -> tuple[np.ndarray
 def mean_silhouette(points: np.ndarray, labels) -> float:
     """NaN for fewer than two clusters."""
     return silhouette(points, labels)[2].mean() if len(set(labels)) > 1 else math.nan
+
+
+def density_clusters(points: np.ndarray, radius: float, needed: int) -> tuple[np.ndarray, list[str]]:
+    """The label, NaN for noise, and the role of points that come in order of their keys."""
+
+    def distances_from(row: int) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.sqrt(squared(points[row : row + 1], points)[0])
+
+    is_core = np.array([(distances_from(row) <= radius).sum() >= needed for row in range(len(points))], dtype=bool)
+    labels, n_clusters = np.full(len(points), np.nan), 0
+    for first in np.flatnonzero(is_core):
+        if np.isnan(labels[first]):
+            n_clusters += 1
+            labels[first], waiting = n_clusters, [first]
+            while waiting:
+                reached = np.flatnonzero((distances_from(waiting.pop()) <= radius) & is_core & np.isnan(labels))
+                labels[reached] = n_clusters
+                waiting.extend(reached)
+    for row in np.flatnonzero(~is_core):
+        distances = distances_from(row)[is_core]
+        if distances.min(initial=np.inf) <= radius:
+            labels[row] = labels[is_core][distances == distances.min()].min()
+    return labels, np.where(is_core, "core", np.where(np.isnan(labels), "noise", "border")).tolist()
+
+
+def principal_axes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Variances and axes by a singular value decomposition, which never forms the covariance matrix."""
+    _, lengths, axes = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    return lengths**2 / len(vectors), np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes])

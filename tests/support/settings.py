@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from flockwise.plans import limits
@@ -20,3 +21,19 @@ def changed_settings(spark, settings: dict):
 
 def lowered_limits(spark, **rows: int):
     return changed_settings(spark, {getattr(limits, name.upper()).key: value for name, value in rows.items()})
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Gives a function that tells how many Spark jobs this thread has started inside the block."""
+    context, name = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", name)
+
+    def n_jobs() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    try:
+        yield n_jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
