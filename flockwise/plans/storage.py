@@ -75,10 +75,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _tracked(stored.coalesce(n_tasks) if written.getFileCount() > 2 * n_tasks else stored, folder)
 
 
-def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
-    """Like :func:`materialize`, but a filter on ``column`` then reads only its own part."""
-    folder = fresh_folder(rows.sparkSession, "parts")
-    rows.write.partitionBy(column).parquet(folder)
+def materialize_columns(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that a later read takes only the columns and parts that it needs."""
+    folder = fresh_folder(rows.sparkSession, "columns")
+    rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
     return _tracked(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
 
 

@@ -16,7 +16,7 @@ from flockwise.functions.numeric import finite
 from flockwise.operators.fitting.centre_table import TableFit
 from flockwise.operators.fitting.kmeans import Fit, kmeans_from
 from flockwise.plans.bounded import small_table
-from flockwise.plans.storage import hadoop_path, materialize_partitioned, working_data
+from flockwise.plans.storage import hadoop_path, materialize_columns, working_data
 from flockwise.sources.publishing import publish, published
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ class ClusterSeries:
         added: list[date] = []
         with working_data():
             # Sorting the points out once spares every period a scan of all the others.
-            waiting = materialize_partitioned(waiting, self.period)
+            waiting = materialize_columns(waiting, self.period)
             for (day,) in sorted(waiting.select(period).distinct().collect()):
                 earlier = sorted(other for other in (*finished, *added) if other < day)
                 start = self._read("centres", _CENTRES, earlier[-1:]) if earlier else first_centres
