@@ -1,4 +1,4 @@
-"""Hashing, and ragged arrays held as flat values with one size per row."""
+"""Hashing, and cutting batches of texts into blocks of bounded size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from flockwise.kernels.ragged import as_lists, slices
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -28,29 +30,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each row starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
-    """The runs ``start, start + 1, ...`` of the given sizes, one after the other."""
-    offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-
-
-def row_sums(values: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
-    """The sum of each row, which is 0 for an empty one."""
-    sums = np.zeros(len(sizes), dtype)
-    sums[sizes > 0] = np.add.reduceat(values, offsets_of(sizes)[:-1][sizes > 0], dtype=dtype)
-    return sums
-
-
-def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    """The rows as an Arrow array of lists."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
-
-
 def matrix_as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix of 64-bit hashes as lists of signed integers, which is all that Spark has."""
     return as_lists(matrix.ravel().view(np.int64), np.full(len(matrix), matrix.shape[1]))
@@ -61,12 +40,6 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
 
 
-def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to about ``budget``. A row is never cut."""
-    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // budget, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(sizes)])
-
-
 def text_slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Runs of whole texts of about ``block_bytes``."""
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, block_bytes)

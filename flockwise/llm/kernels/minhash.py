@@ -13,7 +13,8 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 
-from flockwise.llm.kernels.arrays import GOLDEN, mix, offsets_of, ranges, row_sums
+from flockwise.kernels.ragged import offsets_of, row_sums
+from flockwise.llm.kernels.arrays import mix
 from flockwise.llm.kernels.words import split_words
 
 
@@ -60,16 +61,7 @@ class MinHash:
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct shingle hashes of all texts, and how many each text has."""
-        words, width = split_words(texts), self.shingle_words
-        # A text of fewer words is filled up, which makes its whole sequence one shingle.
-        filling = np.where(words.per_text > 0, np.maximum(width - words.per_text, 0), 0)
-        hashes = np.insert(words.hashes(), np.repeat(words.per_text.cumsum(), filling), 0)
-        rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
-        for place in range(width):
-            rolled *= GOLDEN
-            rolled += hashes[place : place + len(rolled)]
-        n_windows = np.maximum(words.per_text + filling - width + 1, 0)
-        windows = rolled[ranges(offsets_of(words.per_text + filling)[:-1], n_windows)]
+        windows, n_windows = split_words(texts).shingles(self.shingle_words)
         for of_text in np.split(windows, n_windows.cumsum()[:-1]):
             of_text.sort()
         is_new = np.ones(len(windows), bool)

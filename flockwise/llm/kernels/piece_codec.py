@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from flockwise.llm.kernels.arrays import as_lists, offsets_of, ranges, row_sums
+from flockwise.kernels.ragged import as_lists, offsets_of, ranges, row_sums
 from flockwise.llm.kernels.viterbi import INSIDE, Lattice, code_points
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flockwise.llm.kernels.arrays import GOLDEN, offsets_of
+from flockwise.kernels.ragged import offsets_of
+from flockwise.llm.kernels.arrays import GOLDEN
 from flockwise.llm.kernels.words import split_words
 
 # A seed sets three bits of a Bloom filter, whose numbers are read from it at these offsets.

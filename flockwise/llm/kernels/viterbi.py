@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from flockwise.llm.kernels.arrays import GOLDEN, mix, ranges, row_sums
+from flockwise.kernels.ragged import ranges, row_sums
+from flockwise.llm.kernels.arrays import GOLDEN, mix
 
 INSIDE = -1
 

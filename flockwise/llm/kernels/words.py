@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flockwise.llm.kernels.arrays import eight_bytes, mix, offsets_of, ranges, row_sums
+from flockwise.kernels.ragged import offsets_of, ranges, row_sums
+from flockwise.llm.kernels.arrays import GOLDEN, eight_bytes, mix
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SPACE = ord(" ")
@@ -36,6 +37,18 @@ class Words:
         hashes[long] += row_sums(mix(mix(parts) + skipped.view(np.uint64)), n_parts, np.uint64)
         return mix(hashes)
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every ``width`` words in a row, repeats included, and how many each text has."""
+        # A text of fewer words is filled up, which makes its whole sequence one shingle.
+        filling = np.where(self.per_text > 0, np.maximum(width - self.per_text, 0), 0)
+        hashes = np.insert(self.hashes(), np.repeat(self.per_text.cumsum(), filling), 0)
+        rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+        for place in range(width):
+            rolled *= GOLDEN
+            rolled += hashes[place : place + len(rolled)]
+        n_windows = np.maximum(self.per_text + filling - width + 1, 0)
+        return rolled[ranges(offsets_of(self.per_text + filling)[:-1], n_windows)], n_windows
+
     def _first_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return eight_bytes(self.data)[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.numeric import exprs
+from flockwise.kernels.ragged import as_lists
 from flockwise.llm.components import GroupLinker, PairTest, connected_components
 from flockwise.llm.frames import annotate, drop_rows, row_key
-from flockwise.llm.kernels.arrays import as_lists, matrix_as_lists, text_blocks
+from flockwise.llm.kernels.arrays import matrix_as_lists, text_blocks
 from flockwise.llm.kernels.minhash import MinHash, differing_bits, set_fingerprints
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import materialize, working_data

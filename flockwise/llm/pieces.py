@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from flockwise.kernels.ragged import slices
 from flockwise.llm.frames import annotate, share
-from flockwise.llm.kernels.arrays import slices, text_blocks
+from flockwise.llm.kernels.arrays import text_blocks
 from flockwise.llm.kernels.piece_codec import PieceCodec
 
 # Larger blocks repeat more of their words, but a task holds about thirty times a block.
