@@ -107,3 +107,12 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = llm.assign_shards(metadata, "size", ["lang", "source", F.log2("size")], n_shards=40)
     law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
     return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its SentencePiece tokens, and say how usual its links are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligned = llm.align_tokens(read_documents(spark, data_dir).select("doc_id", "text"), *files)
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')"))
+    scored = llm.score_links(digested.drop("text", "groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
