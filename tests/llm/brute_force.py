@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 
@@ -81,3 +82,25 @@ def overlap(text: str | None, item: str | None) -> tuple[int, int, int] | None:
             if changed <= (2 if width == 13 else 0):
                 found.append((start, changed))
     return (found[0][0], found[-1][0] + width, min(changed for _, changed in found)) if found else None
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Per node: smallest member, depth, that of its parent, members, children, leaves, saved bytes, digest of ends."""
+    members, children = defaultdict(list), defaultdict(set)
+    for number, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(number)
+    for node in filter(None, members):
+        children[node[:-1]].add(node)
+
+    def subtree(node: tuple) -> list[tuple]:
+        return [node, *(below for child in children[node] for below in subtree(child))]
+
+    def describe(node: tuple) -> tuple:
+        saved = sum((len(members[below]) - 1) * len(below[-1][1].encode()) for below in subtree(node) if below)
+        ends = ",".join(str(number) for number in members[node] if len(conversations[number]) == len(node))
+        counts = len(members[node]), len(children[node]), sum(not children[below] for below in subtree(node))
+        parent = members[node[:-1]][0] if node else None
+        return members[node][0], len(node), parent, *counts, saved, sha256(ends.encode()).hexdigest()
+
+    return sorted(map(describe, members))
