@@ -27,7 +27,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, on: Sequence[str], size: str = "1") -> None:
         self._rows, self._on = rows if is_stored(rows) else materialize(rows), list(on)
         total = self._rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
-        self._is_small = total <= BROADCAST_ROWS.of(rows.sparkSession)
+        self.is_empty, self._is_small = not total, total <= BROADCAST_ROWS.of(rows.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, which may have very many per key. ``how`` is ``inner`` or one of the left joins."""
