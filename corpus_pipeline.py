@@ -16,7 +16,10 @@ from flockwise.sources.dataset import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or unusual for its language and source. Null and empty texts go."""
+    """Drop what is too short, repetitive or unusual for its language and source. Null and empty texts go.
+
+    A measure right on its threshold passes, and repeated rows all stay or all go.
+    """
     return llm.filter_by_quality(docs)
 
 
@@ -29,19 +32,24 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the table ``benchmark``. Null and empty texts stay."""
+    """Drop every row, repeated or not, that holds a passage of ``benchmark``. Null and empty texts stay."""
     return llm.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a mark and adjust ``n_chars`` by the change. All rows stay, and so do nulls."""
+    """Replace every secret with a mark, and adjust any ``n_chars`` by the change. All rows stay, and so do nulls."""
     model, length = llm.train_secret_model(llm.starter_findings(spark)), F.expr("coalesce(length(text), 0)")
+    if "n_chars" not in docs.columns:
+        return llm.redact_secrets(docs, model)
     redacted = llm.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trip`` to every row. A null or empty text has no ids."""
+    """Add ``token_ids``, ``n_tokens`` and ``round_trip`` to every row, in place of any columns of those names.
+
+    A null or empty text has no ids, and repeated rows stay.
+    """
     return llm.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
