@@ -25,8 +25,9 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     whole text, without begin or end marks. ``round_trip`` says whether decoding them gives the text back; it is
     false where the model's normalisation loses something.
 
-    A null text is read as empty and has no ids. Rows are encoded one by one, so repeated rows stay and no rows
-    give no rows. Other columns are kept, but for those that the result replaces.
+    A null text is read as empty and has no ids. Texts of any length are encoded whole, though one unbroken run of very
+    many letters is slow. Rows are encoded one by one, so repeated rows stay and no rows give no rows. Other columns are
+    kept, but for those that the result replaces.
     """
     load_codec = share(docs.sparkSession, PieceCodec(Path(model_file).read_bytes()))
 

@@ -137,7 +137,8 @@ def judge_quality(
     from all of ``docs``, or from stored :func:`quality_thresholds`; no rule fails for a group that these lack.
 
     A null or empty text has no words and fails the base rule. A null language or source is a group of its own.
-    Repeated rows each count and get equal verdicts. Other columns are ignored, and no rows give no rows.
+    Texts of any length are measured whole. Repeated rows each count and get equal verdicts. Other columns are ignored,
+    and no rows give no rows.
     """
     return _verdicts(docs, rules, fence, thresholds).drop("row_key")
 

@@ -59,8 +59,8 @@ def write_archives(
     another file after ``archive_bytes`` of records.
 
     A null ``html`` is an empty payload, and a null ``url`` is ``about:blank``. A null id is smaller than any
-    other, and rows that tie for the largest id are all responses. Other columns are ignored. No rows give an
-    empty folder.
+    other, and rows that tie for the largest id are all responses. A page of any length is one record and is never cut.
+    Other columns are ignored. No rows give an empty folder.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = _new_folder(pages.sparkSession, folder)

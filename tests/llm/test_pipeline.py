@@ -44,3 +44,9 @@ def test_each_stage_takes_awkward_rows_and_empty_tables(spark, folder, name, n_r
     assert result.columns[: len(docs.columns)] == docs.columns
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     assert stage(spark, documents(spark, []), folder).collect() == []
+
+
+def test_secrets_are_redacted_in_a_table_without_character_counts(spark, folder):
+    # The password is made up for the test.
+    docs = frame(spark, [(1, "password=hunter22")], "doc_id bigint, text string")
+    assert corpus_pipeline.redact_secrets(spark, docs, folder).collect() == [(1, "password=[SECRET]")]
