@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import itemgetter
 
 _MARKERS = re.compile(r"[ \t]{0,3}>[> \t]*")
@@ -33,12 +34,28 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
     return "\n".join(passage for level, passage in passages if level == 0), passages
 
 
-def passage_keys(passage: str) -> Iterator[tuple[int, int]]:
-    """Hash and length of a passage and of each of its sentences, whatever their case and line breaks.
+def passage_keys(passages: list[tuple[int, str]], context_levels: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(level, agreement, hash, length)`` for every passage and sentence, whatever their case and line breaks.
 
-    The sentences let a reply be linked that quotes only a part.
+    The sentences let a reply be linked that quotes only a part. A whole passage is also hashed together with the
+    levels below it, of which ``agreement`` says how many, to tell apart the messages that say the same.
     """
-    paragraphs = [" ".join(part.split()) for part in _PARAGRAPH_END.split(passage.casefold())]
-    sentences = (sentence for paragraph in paragraphs for sentence in _SENTENCE_END.split(paragraph))
-    for text in dict.fromkeys([" ".join(filter(None, paragraphs)), *filter(None, sentences)]):
-        yield int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True), len(text)
+    cut = [(level, _paragraphs(text)) for level, text in passages]
+    wholes, by_level = [" ".join(filter(None, paragraphs)) for _, paragraphs in cut], defaultdict(list)
+    for (level, _), whole in zip(cut, wholes, strict=True):
+        by_level[level].append(whole)
+    contexts = {level: _hash(" ".join(texts)) for level, texts in by_level.items() if level}
+    for (level, paragraphs), whole in zip(cut, wholes, strict=True):
+        sentences = (sentence for paragraph in paragraphs for sentence in _SENTENCE_END.split(paragraph) if sentence)
+        yield from ((level, 0, _hash(sentence), len(sentence)) for sentence in sentences)
+        yield level, 0, (key := _hash(whole)), len(whole)
+        for below in takewhile(contexts.__contains__, range(level + 1, level + context_levels + 1)):
+            yield level, below - level, (key := _hash(f"{key}\n{contexts[below]}")), len(whole)
+
+
+def _paragraphs(text: str) -> list[str]:
+    return [" ".join(part.split()) for part in _PARAGRAPH_END.split(text.casefold())]
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockwise.functions.numeric import exprs
 from flockwise.llm.frames import annotate
 from flockwise.llm.kernels.arrays import text_blocks
 from flockwise.llm.kernels.quotes import parse_message, passage_keys
+from flockwise.plans.joins import Lookup, join_lookup
+from flockwise.plans.limits import GROUP_ROWS
 from flockwise.plans.ordering import with_offset, with_rank
 from flockwise.plans.storage import materialize, working_data
 
-_PARSED = "text string, quote_depth int, passages array<struct<level int, hash bigint, n_chars int>>"
+_PARSED = "text string, quote_depth int, passages array<struct<level int, agreement int, hash bigint, n_chars int>>"
 
 
-def link_quotations(messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|>\n") -> DataFrame:
+def link_quotations(
+    messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|>\n", context_levels: int = 3
+) -> DataFrame:
     """Place each of ``messages`` ``(message_id, scope, sent_at, role, text)`` in its conversation.
 
     Returns ``message_id``, ``scope``, ``sent_at``, ``role``, ``conversation_id`` (the id of its first message),
@@ -25,10 +30,11 @@ def link_quotations(messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|
     role and text in ``turn_format``. Positions count from 0 by depth and then by time, so every reply follows
     what it answers. A conversation stays a set of rows and may be of any size.
 
-    The original of a quoted passage is the first message of the same ``scope``, such as a list or a subject,
-    that wrote it. The parent is the earlier message most of whose text is quoted at the shallowest level that
-    has an original, so a reply to a lost message goes to the one before that. A tie goes to the later message.
-    A message that quotes nothing known starts a conversation.
+    The original of a quoted passage or sentence is the latest earlier message of the same ``scope``, such as a
+    list, that wrote it. The parent is sought at the shallowest level that has an original, so a reply to a lost
+    message goes to the one before that. There, a writer of a whole passage wins if its own quotes agree with the
+    deeper levels, the more of ``context_levels`` the better. Otherwise the original of the most text wins, and a tie
+    goes to the later message. A message that quotes nothing known starts a conversation.
 
     A null text is empty, a null role is written as ``unknown``, and a null scope is a scope of its own. Messages
     are ordered by time, nulls first, and then by id. Every row gets a place, even if its id is null or it is a
@@ -36,7 +42,7 @@ def link_quotations(messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|
     """
     given = ["message_id", "scope", "sent_at", "role"]
     with working_data() as keep:
-        parsed = annotate(messages.select(*given, "text"), "text", _PARSED, _parse)
+        parsed = annotate(messages.select(*given, "text"), "text", _PARSED, _parser(context_levels))
         parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
         # From here on a message is known by its number in time, so a link to a smaller number makes no cycle.
         order = ["sent_at", "message_id", "content", "row"]
@@ -48,33 +54,46 @@ def link_quotations(messages: DataFrame, *, turn_format: str = "<|%s|>\n%s<|end|
         tree = tree.withColumns({"root": F.coalesce("root", "node"), "depth": F.expr("coalesce(depth, 0)")})
         tree = with_rank(materialize(tree), "root", ["depth", "node"], "position")
 
-        ids = numbers.select("node", "message_id")
-        tree = tree.join(ids.toDF("root", "conversation_id"), "root")
-        tree = tree.join(ids.toDF("parent", "parent_id"), "parent", "left")
+        ids = Lookup(numbers.selectExpr("node AS wanted", "message_id"), ["wanted"])
+        for node, name in (("root", "conversation_id"), ("parent", "parent_id")):
+            tree = ids.attach_to(tree.withColumn("wanted", F.col(node)), "left").withColumnRenamed("message_id", name)
         columns = *given, "conversation_id", "parent_id", "depth", "position", "quote_depth", "text"
         placed = keep(materialize(parsed.join(tree, "row").select(*columns)))
     return placed.withColumn("chat_turn", F.format_string(turn_format, F.expr("coalesce(role, 'unknown')"), "text"))
 
 
-def _parse(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-    for texts in text_blocks(batches):
-        own_texts, passages = zip(*map(parse_message, texts.to_pylist()))
-        depths = [max((level for level, _ in found), default=0) for found in passages]
-        keys = [sorted({(level, *key) for level, text in found for key in passage_keys(text)}) for found in passages]
-        yield own_texts, depths, keys
+def _parser(context_levels: int) -> Callable[[Iterator[pa.Array]], Iterator[tuple]]:
+    def parse(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        for texts in text_blocks(batches):
+            own_texts, passages = zip(*map(parse_message, texts.to_pylist()))
+            depths = [max((level for level, _ in found), default=0) for found in passages]
+            yield own_texts, depths, [sorted(set(passage_keys(found, context_levels))) for found in passages]
+
+    return parse
 
 
 def _parents(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``(node, parent)``. Each passage has one original, so a phrase that everybody writes multiplies nothing."""
+    """``(node, parent)``. Each quote has one original, so a phrase that everybody writes multiplies nothing."""
+    passages = parsed.selectExpr("row", "xxhash64(scope) AS scope", "passages").join(numbers, "row")
+    keyed = passages.selectExpr("node", "scope", "inline(passages)").withColumn("hash", F.xxhash64("scope", "hash"))
+    totals = exprs("max(agreement) AS agreement", "sum(if(agreement = 0, n_chars, 0)) AS n_chars")
+    votes = _with_latest_writer(keyed.drop("scope")).groupBy("node", "parent", "level").agg(*totals)
+    return votes.groupBy("node").agg(F.expr("max(struct(-level, agreement, n_chars, parent)).parent AS parent"))
+
 
-    def passages(wanted: str) -> DataFrame:
-        chosen = parsed.selectExpr("row", "xxhash64(scope) AS scope", f"filter(passages, p -> {wanted}) AS passages")
-        return chosen.join(numbers, "row").selectExpr("node", "scope", "inline(passages)")
+def _with_latest_writer(passages: DataFrame) -> DataFrame:
+    """An as-of join of quoted passages to written ones, which adds the writer as ``parent``.
 
-    originals = materialize(passages("p.level = 0").groupBy("scope", "hash").agg(F.min("node").alias("parent")))
-    quoted = passages("p.level > 0").join(originals, ["scope", "hash"]).where("parent < node")
-    votes = quoted.groupBy("node", "parent", "level").agg(F.sum("n_chars").alias("n_chars"))
-    return votes.groupBy("node").agg(F.expr("max(struct(-level, n_chars, parent)).parent AS parent"))
+    Time is cut into eras of boundedly many messages, so a much-used phrase is spread over many tasks. A quote looks in
+    its own era first, and otherwise takes the last writer of the eras before.
+    """
+    rows = passages.selectExpr("*", f"node DIV {GROUP_ROWS.of(passages.sparkSession)} AS era")
+    writer, before = "max(if(level = 0, node, NULL))", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    eras = rows.groupBy("hash", "era").agg(*exprs(f"{writer} AS last", "max(level) > 0 AS is_quoted"))
+    carried = eras.selectExpr("*", f"max(last) OVER (PARTITION BY hash ORDER BY era {before}) AS earlier")
+    parent = f"coalesce({writer} OVER (PARTITION BY hash, era ORDER BY node {before}), earlier) AS parent"
+    joined = rows.join(carried.where("is_quoted AND earlier IS NOT NULL"), ["hash", "era"], "left")
+    return joined.selectExpr("*", parent).where("level > 0 AND parent IS NOT NULL")
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -84,6 +103,6 @@ def _roots(parents: DataFrame) -> DataFrame:
     jump = "node", "coalesce(higher, root)", "depth + coalesce(further, 0)", "at_top IS NOT FALSE"
     while not climbing.isEmpty():
         above = arrived.union(climbing).toDF("root", "higher", "further", "at_top")
-        jumped = materialize(climbing.join(above, "root", "left").selectExpr(*jump).toDF(*climbing.columns))
+        jumped = materialize(join_lookup(climbing, above, ["root"], "left").selectExpr(*jump).toDF(*climbing.columns))
         arrived, climbing = arrived.union(jumped.where("has_arrived")), jumped.where("NOT has_arrived")
     return arrived.drop("has_arrived")

@@ -70,11 +70,39 @@ def test_lost_parents_ties_scopes_and_later_originals(spark):
     ]
     linked = llm.link_quotations(frame(spark, rows, MESSAGES))
     assert listed(linked.where("depth > 0"), "message_id", "parent_id", "chat_turn") == [
-        (3, 1, "<|assistant|>\nAgreed.<|end|>\n"),
+        (3, 2, "<|assistant|>\nAgreed.<|end|>\n"),
         (8, 7, "<|user|>\nYes\nNo<|end|>\n"),
     ]
 
 
+def parent_by_reading_back(texts: list[str], number: int) -> int | None:
+    """Compare a message with every earlier one. Each level of each message is a single sentence here."""
+    quotes, *earlier = (dict(parse_message(text)[1]) for text in (texts[number], *texts[:number]))
+
+    def agreement(writer: dict, level: int) -> int:
+        return next((n for n in range(3) if writer.get(n + 1, "none") != quotes.get(level + n + 1)), 3)
+
+    for level in sorted(quotes.keys() - {0}):
+        if writers := [(agreement(other, level), no) for no, other in enumerate(earlier) if other[0] == quotes[level]]:
+            return max(writers)[1]
+    return None
+
+
+@pytest.mark.parametrize("sizes", [{}, {"group_rows": 16, "broadcast_rows": 16}], ids=["one era", "many eras"])
+def test_threads_with_the_same_replies_in_one_scope_are_told_apart(spark, limits, sizes):
+    limits(**sizes)
+    rng, stock = random.Random(0), ["Please send the log.", "Thanks.", "Here it is."]
+    texts = ["Why is it slow?", f"> Why is it slow?\n{stock[0]}", "Why is it red?", f"> Why is it red?\n{stock[0]}"]
+    texts += [f"{quoted(texts[3])}\n{stock[2]}", f"{quoted(texts[1])}\n{stock[2]}"]
+    for number in range(120):
+        reply = f"{quoted(rng.choice([*texts, *stock * 5]))}\n{rng.choice(stock)}"
+        texts.append(reply if number % 4 else f"{prose(5, number)}?")
+    rows = [(number, "list", number, "user", text) for number, text in enumerate(texts)]
+    parents = listed(llm.link_quotations(frame(spark, rows, MESSAGES)), "message_id", "parent_id")
+    assert parents[4:6] == [(4, 3), (5, 1)]
+    assert parents == [(number, parent_by_reading_back(texts, number)) for number in range(len(texts))]
+
+
 def test_awkward_rows(spark):
     long = prose(200_000, "long")
     rows = [(1, None, None, None, long), *[(2, None, 5, "user", f"> {long}\nok")] * 2, (3, "a", 1, "user", "")]
