@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,47 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.numeric import exprs
-from flockwise.kernels.batches import in_blocks, whole_groups
-from flockwise.llm.kernels.forest import PairTest, spanning_forest, unite
-from flockwise.plans.limits import GROUP_ROWS, task_count
-from flockwise.plans.storage import materialize, release
+from flockwise.kernels.batches import whole_groups
+from flockwise.llm.kernels.forest import PairTest, spanning_forest
+from flockwise.operators.components import components
+from flockwise.plans.joins import Lookup, join_lookup
+from flockwise.plans.limits import task_count
+from flockwise.plans.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(doc_id, component_id)`` for every document that ``links`` ``(doc_id, other_id)`` ties to a smaller id.
-
-    In each pass every node hooks onto its smallest neighbour and jumps to that one's, so chains halve. The
-    number of edges never grows, and a hub meets only partial aggregates and joins that Spark can split. Links that
-    are counted to be no more than a task may hold of one group skip the passes, with the same result.
-    """
-    ordered = links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS parent")
-    edges = materialize(ordered.where("node != parent").distinct())
-    if (n_edges := edges.count()) <= GROUP_ROWS.of(links.sparkSession):
-        united = edges.coalesce(1).mapInArrow(partial(_unite_all, n_edges), "doc_id bigint, component_id bigint")
-        return materialize(united)
-    while True:
-        lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("low")))
-        moved = materialize(
-            edges.join(lowest, "node")
-            .join(lowest.toDF("parent", "next"), "parent", "left")
-            .selectExpr("parent", "if(parent = low, node, low) AS one", "coalesce(next, parent) AS other", "node")
-            .where("one != other")
-            .groupBy(*exprs("greatest(one, other) AS high", "least(one, other) AS low"))
-            .agg(F.expr("bool_or(one != node OR other != parent) AS has_moved"))
-            .toDF("node", "parent", "has_moved")
-        )
-        if moved.where("has_moved").isEmpty():
-            release(edges, moved)
-            return lowest.toDF("doc_id", "component_id")
-        release(edges, lowest)
-        edges = moved
-
-
-def _unite_all(n_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges in in_blocks(batches, n_edges + 1):
-        ids, ends = np.unique([edges["node"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
-        smallest = ids[unite(np.arange(len(ids)), *ends.reshape(2, -1))]
-        yield pa.record_batch({"doc_id": ids[ids != smallest], "component_id": smallest[ids != smallest]})
+    """``(doc_id, component_id)`` for every document that ``links`` ``(doc_id, other_id)`` ties to a smaller id."""
+    return components(links).toDF("doc_id", "component_id")
 
 
 @dataclass(frozen=True)
@@ -61,12 +30,14 @@ class GroupLinker:
 
     ``payloads`` holds ``doc_id`` and what the test needs. ``make_test`` turns a block of such rows into a test
     on pairs of row numbers. ``loners`` picks, from a table of ids, those that are proven to link to none of the
-    others. A task holds at most about two parts of ``part_weight`` of any one group.
+    others. ``regroup`` puts ids into new groups ``(group, doc_id)`` such that any two that link share one. A task
+    holds at most about two parts of ``part_weight`` of any one group.
     """
 
     payloads: DataFrame
     make_test: Callable[[pa.Table], PairTest]
     loners: Callable[[DataFrame], DataFrame]
+    regroup: Callable[[DataFrame], DataFrame]
     part_weight: int
 
     def links(self, members: DataFrame) -> DataFrame:
@@ -77,7 +48,7 @@ class GroupLinker:
         """
         sizes = exprs("count(*) AS n", "min(doc_id) AS leader", f"{self._parts('sum(weight)')} AS n_parts")
         groups = materialize(members.groupBy("group").agg(*sizes).where("n > 1").drop("n"))
-        placed = materialize(members.join(groups, "group"))
+        placed = materialize(_with_groups(members, groups))
         parts = "if(doc_id = leader, sequence(0, n_parts - 1), array(pmod(hash(doc_id), n_parts)))"
         dealt = placed.selectExpr("group", "doc_id", f"explode({parts}) AS part")
         links = self._forests(dealt.selectExpr("xxhash64(group, part) AS tile", "doc_id", "doc_id AS component_id"))
@@ -90,16 +61,25 @@ class GroupLinker:
         if (divided := self._layouts(crowded)).isEmpty():
             return links
         # Documents that merely share a passage crowd groups too. They are ruled out first, in linear time.
-        undecided = materialize(crowded.join(divided, "group", "left_semi"))
+        undecided = materialize(join_lookup(crowded, divided, ["group"], "left_semi"))
         loners = self.loners(undecided.select("doc_id").distinct())
         undecided = materialize(undecided.join(loners, "doc_id", "left_anti"))
-        return links.union(self._forests(self._remaining_tiles(undecided)))
+        return links.union(self._forests(self._remaining_tiles(self._untangled(undecided))))
+
+    def _untangled(self, undecided: DataFrame) -> DataFrame:
+        """Groups with several parts of loose members would pair all those parts, so their members are regrouped."""
+        if (tangled := materialize(self._layouts(undecided).where("n_loose > 1"))).isEmpty():
+            return undecided
+        lookup = Lookup(tangled, ["group"])
+        members = materialize(lookup.attach_to(undecided, "left_semi").drop("group").distinct())
+        regrouped = self.regroup(members.select("doc_id")).join(members, "doc_id")
+        return materialize(lookup.attach_to(undecided, "left_anti").unionByName(regrouped))
 
     def _remaining_tiles(self, undecided: DataFrame) -> DataFrame:
         """Tiles in which every member outside its group's main component meets all others of the group."""
         part = "if(component_id = main, n_loose + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_loose))"
         return (
-            undecided.join(self._layouts(undecided), "group")
+            join_lookup(undecided, self._layouts(undecided), ["group"])
             .selectExpr("*", f"{part} AS part")
             .selectExpr("*", "explode(sequence(0, n_loose + if(part < n_loose, n_main, 0) - 1)) AS other")
             .selectExpr("xxhash64(group, least(part, other), greatest(part, other)) AS tile", "doc_id", "component_id")
@@ -133,3 +113,10 @@ class GroupLinker:
 
         filled = tiles.join(self.payloads, "doc_id").repartition(task_count(tiles.sparkSession), "tile")
         return filled.sortWithinPartitions("tile", "doc_id").mapInArrow(forests, "doc_id bigint, other_id bigint")
+
+
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join members to their groups. The sizes are known, so only the crowded groups need to be spread."""
+    crowded = Lookup(groups.where("n_parts > 1"), ["group"])
+    others = crowded.attach_to(members, "left_anti").join(groups.where("n_parts = 1"), "group")
+    return others if crowded.is_empty else others.unionByName(crowded.attach_to(members))

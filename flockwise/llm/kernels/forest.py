@@ -1,4 +1,4 @@
-"""Union-find over the rows of a block. ``roots`` holds the first row of every row's tree."""
+"""Linking the rows of a block by a test on pairs. ``roots`` holds the first row of every row's tree."""
 
 from __future__ import annotations
 
@@ -6,17 +6,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
+from flockwise.kernels.forest import unite
 
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The roots once each row of ``left`` is linked with that of ``right``."""
-    while (is_apart := roots[left] != roots[right]).any():
-        left, right, roots = roots[left[is_apart]], roots[right[is_apart]], roots.copy()
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def spanning_forest(sizes: np.ndarray, roots: np.ndarray, are_linked: PairTest) -> np.ndarray:

@@ -13,10 +13,14 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 
-from flockwise.kernels.ragged import offsets_of, row_sums
+from flockwise.kernels.ragged import offsets_of, ranges, row_sums, slices
 from flockwise.llm.kernels.arrays import mix
 from flockwise.llm.kernels.words import split_words
 
+_LEAST_HOLDERS = 16
+_MOST_BITS = 2_048
+_SEARCHED_AT_ONCE = 262_144
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -93,12 +97,37 @@ class MinHash:
         parities = np.bincount(places.ravel(), minlength=n_sets * bits).astype(np.uint8) & 1
         return np.packbits(parities).view(np.uint64).reshape(n_sets, self.sketch_words)
 
-    def are_linked(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """The exact test on two sorted, non-empty sets."""
-        if 100 * min(len(first), len(second)) < self.percent * max(len(first), len(second)):
-            return False
-        shared = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
-        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
+
+class SetBlock:
+    """The shingle sets of a block of texts, for the exact test on many pairs at once.
+
+    Shingles that many sets hold, as those of a form letter, become bitmaps. Those of a single set are left out, and
+    the rest are searched for.
+    """
+
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray) -> None:
+        self._sizes, rows = sizes, np.arange(len(sizes)).repeat(sizes)
+        ids = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        holders = np.bincount(ids)
+        common = np.flatnonzero(holders >= _LEAST_HOLDERS)
+        common = common[np.argsort(-holders[common])[:_MOST_BITS]]
+        bit_of = np.full(len(holders), -1, np.int16)
+        bit_of[common] = np.arange(len(common))
+        bits, flags = bit_of[ids], np.zeros((len(sizes), len(common) // 64 * 64 + 64), bool)
+        flags[rows[bits >= 0], bits[bits >= 0]] = True
+        self._bitmaps = np.packbits(flags, axis=1).view(np.uint64).T.copy()
+        is_listed = (bits < 0) & (holders > 1)[ids]
+        self._listed, self._n_listed = np.sort(rows[is_listed] << 32 | ids[is_listed]), row_sums(is_listed, sizes)
+        self._starts = offsets_of(self._n_listed)
+
+    def are_similar(self, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+        """Whether the Jaccard similarity of each pair of rows reaches ``percent``. An empty set is like no other."""
+        shared = sum(np.bitwise_count(word[left] & word[right]).astype(np.int64) for word in self._bitmaps)
+        for part in slices(self._n_listed[left], _SEARCHED_AT_ONCE):
+            sizes = self._n_listed[left[part]]
+            wanted = self._listed[ranges(self._starts[left[part]], sizes)] + ((right - left)[part] << 32).repeat(sizes)
+            shared[part] += row_sums(self._listed.take(self._listed.searchsorted(wanted), mode="clip") == wanted, sizes)
+        return (shared > 0) & (100 * shared >= percent * (self._sizes[left] + self._sizes[right] - shared))
 
 
 def set_fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from flockwise.kernels.ragged import as_lists
 from flockwise.llm.components import GroupLinker, PairTest, connected_components
 from flockwise.llm.frames import annotate, drop_rows, row_key
 from flockwise.llm.kernels.arrays import matrix_as_lists, text_blocks
-from flockwise.llm.kernels.minhash import MinHash, differing_bits, set_fingerprints
+from flockwise.llm.kernels.minhash import MinHash, SetBlock, differing_bits, set_fingerprints
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.storage import materialize, working_data
 
@@ -44,12 +44,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), *, part
         signatures = materialize(_signatures(texts, minhash))
         linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
         copies, distinct = _merge_equal_sets(linkable)
-        loners = partial(_loners, texts, minhash)
+        loners, regroup = (partial(step, texts, minhash) for step in (_loners, _by_rare_shingles))
+        linker = partial(GroupLinker, loners=loners, regroup=regroup, part_weight=part_rows)
 
         buckets = distinct.selectExpr("explode(bands) AS group", "doc_id", "1 AS weight")
-        by_sketch = GroupLinker(distinct.select("doc_id", "sketch"), partial(_sketch_test, minhash), loners, part_rows)
+        by_sketch = linker(distinct.select("doc_id", "sketch"), partial(_sketch_test, minhash))
         candidates = _candidate_groups(connected_components(by_sketch.links(buckets)), distinct)
-        by_sets = GroupLinker(materialize(_texts_of(texts, candidates)), partial(_set_test, minhash), loners, part_rows)
+        by_sets = linker(materialize(_texts_of(texts, candidates)), partial(_set_test, minhash))
         components = connected_components(by_sets.links(candidates).union(copies))
 
         grouped = signatures.join(components, "doc_id", "left")
@@ -89,7 +90,8 @@ def _merge_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = [f"first({name}) AS {name}" for name in ("n_shingles", "bands", "sketch")]
     distinct = materialize(keyed.groupBy("high", "low").agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n", *shared)))
     firsts = distinct.where("n > 1").selectExpr("high", "low", "doc_id AS other_id")
-    return keyed.join(firsts, ["high", "low"]).select("doc_id", "other_id"), distinct.drop("high", "low", "n")
+    copies = join_lookup(keyed.select("high", "low", "doc_id"), firsts, ["high", "low"])
+    return copies.select("doc_id", "other_id"), distinct.drop("high", "low", "n")
 
 
 def _candidate_groups(components: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -103,16 +105,33 @@ def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return join_lookup(texts, ids.select("doc_id"), ["doc_id"], "left_semi").distinct()
 
 
-def _loners(texts: DataFrame, minhash: MinHash, ids: DataFrame) -> DataFrame:
-    """Those of ``ids`` that have too many shingles to themselves to be linked with any of the others."""
-
+def _sets_of(texts: DataFrame, minhash: MinHash, ids: DataFrame) -> DataFrame:
     def shingle(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         for block in text_blocks(batches):
             shingles, sizes = minhash.shingles(block)
             yield sizes, as_lists(shingles.view(np.int64), sizes)
 
     sets = annotate(_texts_of(texts, ids), "text", "n bigint, shingles array<bigint>", shingle)
-    sets = materialize(sets.drop("text"))
+    return materialize(sets.drop("text").withColumn("set_no", F.monotonically_increasing_id()))
+
+
+def _by_rare_shingles(texts: DataFrame, minhash: MinHash, ids: DataFrame) -> DataFrame:
+    """``(group, doc_id)`` for the rarest shingles of each set: one more than it may have apart from a near copy.
+
+    Two linked sets always share one of these (Bayardo, Ma and Srikant, 2007). Equal groups are kept once.
+    """
+    held = _sets_of(texts, minhash, ids).selectExpr("doc_id", "set_no", "n", "explode(shingles) AS shingle")
+    rank = "row_number() OVER (PARTITION BY set_no ORDER BY count, shingle) AS rank"
+    ranked = join_lookup(held, held.groupBy("shingle").count(), ["shingle"]).selectExpr("*", rank)
+    is_rare = f"count > 1 AND 100 * (rank - 1) <= {100 - minhash.percent} * n"
+    rarest = materialize(ranked.where(is_rare).select("shingle", "doc_id").distinct())
+    groups = rarest.groupBy("shingle").agg(F.expr("bit_xor(xxhash64(doc_id)) AS group"))
+    return join_lookup(rarest, groups, ["shingle"]).select("group", "doc_id").distinct()
+
+
+def _loners(texts: DataFrame, minhash: MinHash, ids: DataFrame) -> DataFrame:
+    """Those of ``ids`` that have too many shingles to themselves to be linked with any of the others."""
+    sets = _sets_of(texts, minhash, ids)
     owners = sets.selectExpr("doc_id", "explode(shingles) AS shingle").groupBy("shingle")
     private = owners.agg(*exprs("min(doc_id) AS doc_id", "count(*) AS n")).where("n = 1").groupBy("doc_id").count()
     sizes = sets.groupBy("doc_id").agg(*exprs("sum(n) AS total", "min(n) AS smallest"))
@@ -126,17 +145,13 @@ def _sketch_test(minhash: MinHash, block: pa.Table) -> PairTest:
 
 
 def _set_test(minhash: MinHash, block: pa.Table) -> PairTest:
-    sets, folded = [], []
-    for texts in text_blocks(block["text"].chunks):
-        shingles, sizes = minhash.shingles(texts)
-        sets += np.split(shingles, sizes.cumsum()[:-1])
-        folded.append(minhash.odd_sketches(minhash.samples(shingles, sizes)))
-    sketches, most = np.concatenate(folded).T.copy(), minhash.most_differing_bits
-    has_words = np.array([len(shingles) > 0 for shingles in sets])
+    parts = [minhash.shingles(texts) for texts in text_blocks(block["text"].chunks)]
+    sketches = np.concatenate([minhash.odd_sketches(minhash.samples(*part)) for part in parts]).T.copy()
+    sets, most = SetBlock(*map(np.concatenate, zip(*parts, strict=True))), minhash.most_differing_bits
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        passed = (differing_bits(sketches, left, right) <= most) & has_words[left] & has_words[right]
-        passed[passed] = [minhash.are_linked(sets[one], sets[other]) for one, other in zip(left[passed], right[passed])]
+        passed = differing_bits(sketches, left, right) <= most
+        passed[passed] = sets.are_similar(left[passed], right[passed], minhash.percent)
         return passed
 
     return are_linked

@@ -9,7 +9,7 @@ import pytest
 from flockwise import llm
 from flockwise.llm import jobs
 from flockwise.llm.components import connected_components
-from flockwise.llm.kernels.minhash import differing_bits
+from flockwise.llm.kernels.minhash import SetBlock, differing_bits
 from flockwise.llm.kernels.words import split_words
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, awkward, documents, edited, listed, prose, sample_folder, sample_texts, words
@@ -49,6 +49,16 @@ def test_crowded_buckets_lose_no_link(spark, limits):
     assert groups_of(llm.near_duplicate_groups(documents(spark, texts), part_rows=12)) == expected
 
 
+def test_the_exact_test_on_many_pairs_equals_that_on_plain_sets():
+    rng, template = random.Random(2), words(120, "form")
+    letters = [[rng.choice("xyz") if no % 15 == 0 else word for no, word in enumerate(template)] for _ in range(60)]
+    texts = ["", "", prose(40, "pair"), edited(prose(40, "pair"), 0), *map(" ".join, letters)]
+    sets, (left, right) = [brute_force.shingle_set(text, 5) for text in texts], np.triu_indices(len(texts), 1)
+    expected = [100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) > 0 for i, j in zip(left, right)]
+    assert 10 < sum(expected) < 500
+    assert SetBlock(*llm.MinHash().shingles(pa.array(texts))).are_similar(left, right, 80).tolist() == expected
+
+
 def test_awkward_rows(spark):
     docs = awkward(spark)
     assert listed(llm.near_duplicate_groups(docs), "*") == [
