@@ -2,11 +2,15 @@
 
 A mask such as ``111010111`` hashes the words under its ones and ignores the others, so a replaced word spoils
 only some seeds. See Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005.
+
+Documents are joined to distinct *passages*, not to items, and a table of members says which items hold each passage.
+So items that are copies, or are made from one template, multiply no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,16 @@ from flockwise.functions.numeric import exprs
 from flockwise.llm.frames import drop_rows, row_key
 from flockwise.llm.kernels.arrays import matrix_as_lists, text_slices
 from flockwise.llm.kernels.spaced_seeds import FILTER_SHIFTS, SpacedSeeds
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import Lookup, join_lookup
 from flockwise.plans.storage import materialize
 
-_SEED_COLUMNS = "seed bigint, place bigint, n_words bigint, around array<bigint>"
+_SEED_COLUMNS = "seed bigint, place bigint, mask bigint, width bigint, around array<bigint>"
 
 # The Bloom filter of the benchmark's seeds grows up to 32 MB. Beyond that it only lets more seeds into the join.
 _FILTER_BITS_PER_SEED = 64
 _MOST_FILTER_BITS = 1 << 28
+# A row is joined with at most this many passages or items one by one. More are handled as a class.
+_CROWD = 8
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -34,24 +40,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
     ``docs`` has ``(doc_id, text)`` and ``benchmark`` has ``(item_id, text)``. They overlap where
     ``seeds.window`` words in a row agree but for at most ``seeds.substitutions``, ignoring case and
-    punctuation; none of these is missed. A shorter item must occur whole and unchanged, and one below
-    ``seeds.least_words`` is too short to tell. The word numbers span all matches in the document, the end
-    exclusive, and ``substitutions`` is that of the best match. A passage that several items share is reported
-    under the smallest of their ids.
+    punctuation. A shorter item must occur whole, with fewer substitutions (see :class:`SpacedSeeds`). None of these
+    is missed, and a passage that several items share is reported for each. The word numbers span all matches in the
+    document, the end exclusive, and ``substitutions`` is that of the best match.
 
-    A null or empty text overlaps nothing, and texts of any length are read whole. Repeated rows are reported
+    A text without words overlaps nothing, and texts of any length are read whole. Repeated rows are reported
     once, and null ids are passed on. Other columns are ignored. If either table is empty, so is the result.
     """
-    return _overlaps(docs, benchmark, seeds).drop("row_key")
+    matches, members = _matches(docs, benchmark, seeds)
+    return _spans(join_lookup(matches, members, ["passage"]), "item_id").drop("row_key")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """``(doc_id, contaminated, n_items, item_id, substitutions)`` for every row of ``docs``, repeated or not.
 
-    The last two describe the closest of its :func:`benchmark_overlaps`; a tie goes to the smallest item id.
+    The last two describe the closest of its :func:`benchmark_overlaps`; a tie goes to the smallest item id. The count
+    is exact, but a document that overlaps a great many items gets no row for each.
     """
-    found = exprs("count(*) AS n_items", "min(struct(substitutions, item_id)) AS closest")
-    by_row = _overlaps(docs, benchmark, seeds).groupBy("row_key").agg(*found)
+    by_row = _items_per_row(*_matches(docs, benchmark, seeds))
     return join_lookup(docs.select("doc_id", row_key("text")), by_row, ["row_key"], "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -63,31 +69,108 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows of ``docs`` without any :func:`benchmark_overlaps`, with all their columns."""
-    return drop_rows(docs, row_key("text"), _overlaps(docs, benchmark, seeds).select("row_key"))
+    matches, _ = _matches(docs, benchmark, seeds)
+    return drop_rows(docs, row_key("text"), matches.select("row_key"))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    # Items made from one template repeat their seeds; each setting of a seed joins only once.
-    tests = materialize(
-        _seeds_of(benchmark.select("item_id", "text"), seeds, None)
-        .selectExpr("seed", "around AS wanted", f"int(least(n_words, {seeds.window})) AS width", "item_id")
-        .groupBy("seed", "wanted", "width")
-        .agg(F.min("item_id").alias("item_id"))
-    )
+def _matches(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
+    """One row for each document and ``passage`` that overlap, and one for each passage and item that holds it."""
+    tests = materialize(_seeds_of(benchmark.select("item_id", "text"), seeds, range(1, seeds.window + 1), None))
+    widths = [width for (width,) in tests.select("width").distinct().collect()] or [seeds.window]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-    hits = _seeds_of(docs.select("doc_id", row_key("text"), "text"), seeds, bloom).join(tests, "seed")
-
+    hits = materialize(_seeds_of(docs.select("doc_id", row_key("text"), "text"), seeds, widths, bloom))
+
+    tests = tests.selectExpr("*", "xxhash64(seed, around) AS passage")
+    crowded = materialize(tests.select("seed", "passage").distinct().groupBy("seed").count().where(f"count > {_CROWD}"))
+    if crowded.isEmpty():
+        return _spans(_verified(hits, tests, seeds), "passage"), tests.select("passage", "item_id").distinct()
+    is_crowded = Lookup(crowded, ["seed"])
+    rare = is_crowded.attach_to(tests, "left_anti")
+    wanted, found = (_refined(is_crowded.attach_to(rows, "left_semi"), seeds) for rows in (tests, hits))
+    matches = _verified(hits, rare, seeds)
+    in_crowds = join_lookup(found.select(matches.columns), wanted.select("passage").distinct(), ["passage"])
+    members = rare.select("passage", "item_id").union(wanted.select("passage", "item_id")).distinct()
+    return _spans(matches.unionByName(in_crowds), "passage"), members
+
+
+def _verified(hits: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Compare the words around each hit with those of the few passages that have its seed."""
+    pairs = join_lookup(hits, tests.selectExpr("seed", "passage", "around AS wanted").distinct(), ["seed"])
     unequal = " + ".join(f"if(around[{i}] = wanted[{i}], 0L, {1 << i}L)" for i in range(seeds.lead + seeds.window))
-    changed = "bit_count(shiftright(unequal, i) & (shiftleft(1L, width) - 1))"
-    is_inside = "0 NOT IN (around[i], wanted[i], around[i + width - 1], wanted[i + width - 1])"
-    is_match = f"{is_inside} AND {changed} <= if(width = {seeds.window}, {seeds.substitutions}, 0)"
-    matches = hits.selectExpr("*", f"{unequal} AS unequal").selectExpr("*", f"explode(sequence(0, {seeds.lead})) AS i")
-    start = f"place - {seeds.lead} + i"
-    extent = f"min({start}) AS first_word", f"max({start} + width) AS end_word", f"min({changed}) AS substitutions"
-    return matches.where(is_match).groupBy("row_key", "doc_id", "item_id").agg(*exprs(*extent))
+    changed = "bit_count(shiftright(unequal, i) & (shiftleft(1L, int(width)) - 1)) AS substitutions"
+    windows = _windows(pairs.selectExpr("*", f"{unequal} AS unequal"), seeds).where(_is_inside("wanted"))
+    matches = windows.selectExpr("*", changed).where(_is_tolerated(seeds))
+    return matches.select("row_key", "doc_id", "passage", "first_word", "end_word", "substitutions")
+
+
+def _refined(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Extend each seed to every mask over its window that ignores no more words than may be replaced.
+
+    Some such mask ignores just the replaced words, so no match is lost. And since it covers all others, equal hashes
+    are a match already, so a shared opening alone joins nothing.
+    """
+    ignorable = (places for n in range(seeds.substitutions + 1) for places in combinations(range(seeds.window), n))
+    choices = ", ".join(f"{sum(1 << place for place in places)}L" for places in ignorable)
+    under_seed, beyond = f"shiftleft(mask, {seeds.lead} - i)", "shiftleft(1L, int(width))"
+    words = ", ".join(f"if(kept & {1 << no} != 0, around[i + {no}], 0L)" for no in range(seeds.window))
+    return (
+        _windows(rows.drop("passage"), seeds)
+        .where(f"{under_seed} < {beyond}")
+        .selectExpr("*", f"explode(array({choices})) AS ignored")
+        .selectExpr("*", "bit_count(ignored) AS substitutions", f"{beyond} - 1 - ignored AS kept")
+        .where(f"ignored < {beyond} AND ignored & {under_seed} = 0 AND {_is_tolerated(seeds)}")
+        .selectExpr("*", f"xxhash64(width, {words}) AS passage")
+    )
+
+
+def _windows(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """One row for each start ``i`` in ``around`` at which a window fits into the text."""
+    starts = rows.selectExpr("*", f"explode(sequence(0, {seeds.lead})) AS i").where(_is_inside("around"))
+    first = f"place - {seeds.lead} + i"
+    return starts.selectExpr("*", f"{first} AS first_word", f"{first} + width AS end_word")
+
+
+def _is_inside(words: str) -> str:
+    return f"{words}[i] != 0 AND {words}[i + width - 1] != 0"
+
+
+def _is_tolerated(seeds: SpacedSeeds) -> str:
+    return f"substitutions * {seeds.window} <= {seeds.substitutions} * width"
+
+
+def _spans(matches: DataFrame, by: str) -> DataFrame:
+    extent = "min(first_word) AS first_word", "max(end_word) AS end_word", "min(substitutions) AS substitutions"
+    return matches.groupBy("row_key", "doc_id", by).agg(*exprs(*extent))
+
+
+def _items_per_row(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """``(row_key, closest, n_items)``. Passages that the same items hold form one *circle* of items.
+
+    Wide circles are counted once for each combination of them that occurs, and narrow ones item by item.
+    """
+    members = materialize(members.selectExpr("*", "xxhash64(item_id) AS item"))
+    outline = exprs("bit_xor(item) AS circle", f"count(*) > {_CROWD} AS is_wide", "min(struct(item_id)) AS first")
+    circles = Lookup(members.groupBy("passage").agg(*outline), ["passage"])
+    members = materialize(circles.attach_to(members).select("circle", "is_wide", "item").distinct())
+    found = exprs(
+        "min(struct(substitutions, first.item_id)) AS closest",
+        "sort_array(collect_set(if(is_wide, circle, NULL))) AS wide",
+        "collect_set(if(is_wide, NULL, circle)) AS narrow",
+    )
+    met = materialize(circles.attach_to(matches).groupBy("row_key").agg(*found))
+
+    combined = met.select("wide").distinct().selectExpr("wide", "explode(wide) AS circle")
+    in_wide = join_lookup(combined, members, ["circle"]).groupBy("wide").agg(F.expr("count(DISTINCT item) AS n_wide"))
+    also_wide = members.where("is_wide").groupBy("item").agg(F.collect_set("circle").alias("also"))
+    narrow = members.where("NOT is_wide").join(also_wide, "item", "left")
+    listed = join_lookup(met.selectExpr("row_key", "wide", "explode(narrow) AS circle"), narrow, ["circle"])
+    others = listed.where("arrays_overlap(wide, also) IS NOT TRUE").groupBy("row_key")
+    met = met.join(others.agg(F.expr("count(DISTINCT item) AS n_narrow")), "row_key", "left")
+    n_items = "nvl(n_wide, 0) + nvl(n_narrow, 0) AS n_items"
+    return join_lookup(met, in_wide, ["wide"], "left").selectExpr("row_key", "closest", n_items)
 
 
-def _seeds_of(rows: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None) -> DataFrame:
+def _seeds_of(rows: DataFrame, seeds: SpacedSeeds, widths: Sequence[int], bloom: Broadcast | None) -> DataFrame:
     """One row per seed that passes ``bloom``. It carries the words around it, so no text has to be joined."""
     schema = StructType(rows.drop("text").schema.fields + StructType.fromDDL(_SEED_COLUMNS).fields).toNullable()
     names = schema.names
@@ -95,9 +178,9 @@ def _seeds_of(rows: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None) -> D
     def spaced_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in (batch[part] for part in text_slices(batch["text"], 1 << 20)):
-                found = seeds.find(block["text"], None if bloom is None else bloom.value)
-                columns = [found.hashes.view(np.int64), found.places, found.n_words, matrix_as_lists(found.around)]
-                yield pa.record_batch([*block.drop_columns("text").take(found.texts).columns, *columns], names=names)
+                hashes, texts, *about, around = seeds.find(block["text"], widths, bloom and bloom.value)
+                columns = [hashes.view(np.int64), *about, matrix_as_lists(around)]
+                yield pa.record_batch([*block.drop_columns("text").take(texts).columns, *columns], names=names)
 
     return rows.mapInArrow(spaced_seeds, schema)
 

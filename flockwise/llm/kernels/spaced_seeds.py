@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -22,12 +23,13 @@ _OTHER_SEPARATORS = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
 
 
 class Seeds(NamedTuple):
-    """For each seed: its text, its place and that text's length in words, and the word hashes around it."""
+    """For each seed: its text, its place there, its mask as bits, its window's width and the word hashes around it."""
 
     hashes: np.ndarray
     texts: np.ndarray
     places: np.ndarray
-    n_words: np.ndarray
+    masks: np.ndarray
+    widths: np.ndarray
     around: np.ndarray
 
 
@@ -35,50 +37,60 @@ class Seeds(NamedTuple):
 class SpacedSeeds:
     """Masks that hit every ``window`` of words with up to ``substitutions`` changes. Others are refused.
 
-    The first mask has no gaps. It also finds the items that are shorter than a window.
+    An item that is shorter is a window of its own length, with fewer substitutions in proportion: by default one in 7
+    to 12 words, and none in fewer. Items of under ``least_words`` are not looked for.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
     window: int = 13
     substitutions: int = 2
+    least_words: int = 1
 
     def __post_init__(self) -> None:
-        if "0" in self.masks[0] or not all(self.least_words <= len(mask) <= self.window <= 31 for mask in self.masks):
-            raise ValueError("the first mask must be the shortest and gapless, and all must fit a window of up to 31")
+        if not all(0 < len(mask) <= self.window <= 31 for mask in self.masks) or self.least_words < 1:
+            raise ValueError("all masks must fit a window of up to 31, and least_words must be positive")
         placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
         for changed in combinations(range(self.window), self.substitutions):
             if all(any(mask >> place & 1 for place in changed) for mask in placed):
                 raise ValueError("these masks would miss some windows with that many substitutions")
 
-    @property
-    def least_words(self) -> int:
-        return len(self.masks[0])
-
     @property
     def lead(self) -> int:
         """How far before a seed a window that holds it can start."""
-        return self.window - self.least_words
+        return self.window - min(map(len, self.masks))
+
+    def masks_for(self, width: int) -> Sequence[str]:
+        """A short window is cut into two more parts than it may have changes, so some two parts are always intact."""
+        if width == self.window:
+            return self.masks
+        n_parts = self.substitutions * width // self.window + 2
+        parts = [place * n_parts // width for place in range(width)]
+        return ["".join("01"[part in kept] for part in parts) for kept in combinations(range(n_parts), 2)]
+
+    def find(self, texts: pa.Array, widths: Sequence[int], bloom: np.ndarray | None) -> Seeds:
+        """The seeds for windows of these ``widths`` that pass a Bloom filter. Words beyond a text's ends hash to 0.
 
-    def find(self, texts: pa.Array, bloom: np.ndarray | None) -> Seeds:
-        """All seeds of ``texts``, or those that pass a Bloom filter. Words beyond a text's ends hash to 0."""
+        Without a filter the texts are items, and each gives all seeds of its own width.
+        """
         plain = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string()).fill_null("")), _OTHER_SEPARATORS, " ")
         words = split_words(plain, _ASCII_SEPARATORS)
         hashes, bounds = words.hashes(), offsets_of(words.per_text)
+        own_widths = np.minimum(words.per_text, self.window) * (words.per_text >= self.least_words)
         found = []
-        for number, mask in enumerate(self.masks):
-            seeds = np.full(max(len(hashes) - len(mask) + 1, 0), number + 1, np.uint64)
+        for width, mask in ((width, mask) for width in widths for mask in self.masks_for(width)):
+            bits = int(mask[::-1], 2)
+            seeds = np.full(max(len(hashes) - len(mask) + 1, 0), bits << 8 | width, np.uint64)
             for place in (place for place, is_used in enumerate(mask) if is_used == "1"):
                 seeds *= GOLDEN
                 seeds += hashes[place : place + len(seeds)]
             starts = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom)
             owners = np.searchsorted(bounds, starts, side="right") - 1
-            fits = starts + len(mask) <= bounds[owners + 1]
-            found.append((seeds[starts[fits]], starts[fits], owners[fits]))
-        seeds, starts, owners = map(np.concatenate, zip(*found))
+            fits = (starts + len(mask) <= bounds[owners + 1]) & ((own_widths[owners] == width) | (bloom is not None))
+            found.append((seeds[starts[fits]], starts[fits], owners[fits], *np.full((fits.sum(), 2), (bits, width)).T))
+        seeds, starts, owners, masks, widths = map(np.concatenate, zip(*found))
         near = starts[:, None] + np.arange(-self.lead, self.window)
         is_inside = (near >= bounds[owners, None]) & (near < bounds[owners + 1, None])
-        around = hashes.take(near, mode="clip") * is_inside
-        return Seeds(seeds, owners, starts - bounds[owners], words.per_text[owners], around)
+        return Seeds(seeds, owners, starts - bounds[owners], masks, widths, hashes.take(near, mode="clip") * is_inside)
 
 
 def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:

@@ -76,10 +76,10 @@ def overlap(text: str | None, item: str | None) -> tuple[int, int, int] | None:
     """First word, end word and fewest substitutions of all aligned windows that match, by trying every one."""
     words, wanted = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     width, found = min(len(wanted), 13), []
-    for start in range(len(words) - width + 1 if width >= 7 else 0):
+    for start in range(len(words) - width + 1 if width else 0):
         for other in range(len(wanted) - width + 1):
             changed = sum(a != b for a, b in zip(words[start : start + width], wanted[other : other + width]))
-            if changed <= (2 if width == 13 else 0):
+            if changed <= (2 if width == 13 else 1 if width >= 7 else 0):
                 found.append((start, changed))
     return (found[0][0], found[-1][0] + width, min(changed for _, changed in found)) if found else None
 

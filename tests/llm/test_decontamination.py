@@ -1,12 +1,12 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import pytest
 
 from flockwise import llm
-from flockwise.llm import jobs
+from flockwise.llm import decontamination, jobs
 from tests.llm import brute_force
 from tests.llm.corpus import (
     awkward,
@@ -47,7 +47,7 @@ def test_every_placing_of_two_substitutions_is_found_and_none_of_three(spark):
 
 
 def test_overlaps_equal_those_of_trying_every_alignment(spark):
-    rng, items, texts = random.Random(0), [prose(size, size) for size in (3, 7, 9, 12, 13, 14, 30)], []
+    rng, items, texts = random.Random(0), [prose(size, size) for size in (1, 3, 6, 7, 9, 12, 13, 14, 30)], []
     for number in range(150):
         leak = edited(rng.choice(items), *rng.sample(range(30), rng.randint(0, 7)))
         leak = rng.choice([leak, leak.upper(), leak.replace(" ", "” — “"), leak.replace(" ", ",\n")])
@@ -60,6 +60,46 @@ def test_overlaps_equal_those_of_trying_every_alignment(spark):
     assert listed(overlaps, "*") == expected
 
 
+def test_short_items_are_found_with_every_substitution_that_they_allow(spark):
+    items = {size: prose(size, size) for size in range(1, 13)}
+    cases = [(size, places) for size in items for places in [(), (0, size - 1), *zip(range(size))]]
+    docs = documents(spark, [f"before {edited(items[size], *places)}" for size, places in cases])
+    expected = [(no, size, len(places)) for no, (size, places) in enumerate(cases) if len(places) <= size // 7]
+    columns, benchmark = ("doc_id", "item_id", "substitutions"), frame(spark, items.items(), ITEMS)
+    assert listed(llm.benchmark_overlaps(docs, benchmark), *columns) == expected
+    with_a_floor = llm.benchmark_overlaps(docs, benchmark, llm.SpacedSeeds(least_words=5))
+    assert listed(with_a_floor, *columns) == [row for row in expected if row[1] >= 5]
+
+
+def test_items_made_from_templates_are_all_counted(spark):
+    short, long = prose(8, "short opening"), prose(11, "long opening")
+    items = [f"{opening} {prose(7, (opening, no))}" for opening in (short, long) for no in range(12)]
+    items += [*(f"{prose(6, 'brief')} {prose(3, no)}" for no in range(12)), *[prose(20, "copied")] * 3]
+    texts = [f"{opening} {prose(9, no)}" for opening in (short, long, prose(6, "brief")) for no in range(20, 23)]
+    texts += [edited(item, *places) for item in items[::6] for places in ((), (8,), (2, 9), (9, 10, 11))]
+    texts.append(" and ".join(items[10:15]))
+    both = product(enumerate(texts), enumerate(items))
+    pairs = [(no, item_no, *span) for (no, text), (item_no, item) in both if (span := brute_force.overlap(text, item))]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), ITEMS)
+    assert listed(llm.benchmark_overlaps(docs, benchmark), "*") == pairs
+
+    by_text = {no: [(row[4], row[1]) for row in rows] for no, rows in groupby(pairs, lambda row: row[0])}
+    flags = llm.flag_contaminated(docs, benchmark).where("contaminated")
+    expected = [(no, len(found), *min(found)) for no, found in by_text.items()]
+    assert listed(flags, "doc_id", "n_items", "substitutions", "item_id") == expected
+    assert {1, 3, 12, 14} <= {n_items for _, n_items, *_ in expected}
+
+
+def test_a_template_that_all_items_share_multiplies_no_rows(spark):
+    def n_rows_for(count: int) -> int:
+        items, texts = ([f"{prose(11, 'opening')} {side}{no} and so on" for no in range(count)] for side in "ab")
+        matches, _ = decontamination._matches(documents(spark, texts), frame(spark, enumerate(items), ITEMS), seeds)
+        return matches.count()
+
+    seeds = llm.SpacedSeeds()
+    assert 0 < n_rows_for(200) == 4 * n_rows_for(50)
+
+
 def test_a_passage_is_not_found_across_two_documents(spark):
     item = words(14, "item")
     docs = documents(spark, [" ".join(item[:8]), " ".join(item[8:])]).coalesce(1)
