@@ -1,4 +1,4 @@
-"""Encode a long text chunk by chunk and get the tokens of the whole.
+"""Encode a text chunk by chunk and get the tokens of the whole.
 
 A tokenizer first cuts a text into words from left to right, and then encodes each word by itself. Where it
 cuts next depends only on the text from the last cut onwards. So once two chunks cut at the same place, they
@@ -7,125 +7,119 @@ agree from there on, and only the words at the end of a chunk can be changed by
 
 from __future__ import annotations
 
-import re
 from bisect import bisect
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers import Encoding, Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from flockwise.kernels.ragged import offsets_of
+from flockwise.llm.kernels.vocabularies import ByteBpe, plain_tokenizer
 
 # Words at the end of a chunk that the following text could lengthen or cut differently.
 _OPEN_WORDS = 3
-
-# Byte-level words take a space only in front, never mix letters with punctuation, and look ahead only from white
-# space. So there is always a cut at these places, and neither side affects the other.
-_SURE_CUT = re.compile(r"(?=[ \n.,])(?:(?<=[A-Za-z])|(?<=[!-~])(?=[ \n]))")
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# A byte-level vocabulary spells the bytes that are not printable with the code points from 256 on.
-_STAND_INS = dict(zip(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), range(256, 512)))
-_REMEMBERED_TEXTS = 500_000
-_REMEMBERED_CHARS = 32
+# The bytes that continue a character in UTF-8.
+_CONTINUING = bytes(range(0x80, 0xC0))
 
 
 class _Chunk(NamedTuple):
     start: int
     end: int
     ids: list[int]
-    encoding: Encoding
+    encoding: Encoding | None = None
+
+
+class _AnyWords:
+    """Chunks of any tokenizer, with the offsets and words that its library reports."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return plain_tokenizer(self._definition)
+
+    def encode(self, text: str, start: int, end: int) -> _Chunk:
+        encoding = self._library.encode(text[start:end], add_special_tokens=False)
+        return _Chunk(start, end, encoding.ids, encoding)
+
+    def stable_cuts(self, text: str, chunk: _Chunk, start: int, end: int) -> dict[int, int]:
+        """The word starts in a span that no text outside it can move, each with the number of its token."""
 
+        def place(token: int) -> int:
+            return chunk.start + chunk.encoding.token_to_chars(token)[0]
 
-class _ByteLevelCounts(dict[str, int]):
-    """The number of tokens of any text under a byte-level tokenizer. It remembers a bounded number of short ones."""
+        tokens, word = range(1, len(chunk.ids)), chunk.encoding.token_to_word
+        first, beyond = (bisect(tokens, edge, key=place) for edge in (start, end))
+        firsts = [token for token in tokens[first:beyond] if word(token) != word(token - 1)]
+        return {place(token): token for token in firsts[:-_OPEN_WORDS]}
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, tokenizer.model
 
-    def __missing__(self, text: str) -> int:
-        if _ONE_WORD.fullmatch(text):
-            count = len(self._model.tokenize(text.encode().decode("latin-1").translate(_STAND_INS)))
-        else:
-            count = _count_at_once(self._tokenizer, text)
-        if len(self) >= _REMEMBERED_TEXTS:
-            self.clear()
-        if len(text) <= _REMEMBERED_CHARS:
-            self[text] = count
-        return count
+class _ByteLevelWords:
+    """Chunks of a byte-level BPE. Its tokens spell the text, so their offsets follow from the ids."""
 
+    def __init__(self, vocabulary: ByteBpe) -> None:
+        self._vocabulary = vocabulary
+        self._n_chars = np.array([len(spelling.translate(None, _CONTINUING)) for spelling in vocabulary.spellings])
 
-def _count_at_once(tokenizer: Tokenizer, text: str) -> int:
-    return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+    def encode(self, text: str, start: int, end: int) -> _Chunk:
+        return _Chunk(start, end, self._vocabulary.encode(text[start:end], read_specials=True))
 
+    def stable_cuts(self, text: str, chunk: _Chunk, start: int, end: int) -> dict[int, int]:
+        """See :meth:`_AnyWords.stable_cuts`."""
+        places, spellings = chunk.start + offsets_of(self._n_chars[chunk.ids])[:-1], self._vocabulary.spellings
+        inside = np.flatnonzero((places > start) & (places < end)).tolist()
+        starts = {int(places[token]): token for token in inside if spellings[chunk.ids[token]][0] not in _CONTINUING}
+        return {place: token for place, token in starts.items() if _always_parts(*text[place - 1 : place + 1])}
 
-def _has_sure_cuts(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer makes byte-level words, and no added token can span a sure cut or lie inside a word."""
-    words, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_byte_level = isinstance(words, ByteLevel) and words.use_regex and not words.add_prefix_space
-    looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
-    interferes = any(set(token.content) & set(" \n.,") or _ONE_WORD.fullmatch(token.content) for token in added)
-    return is_byte_level and tokenizer.normalizer is None and not looks_around and not interferes
+
+def _always_parts(before: str, after: str) -> bool:
+    """A byte-level word takes a space only in front, and nothing but letters after a letter."""
+    if after in " \n":
+        return not before.isspace()
+    return before.isalpha() and after.isprintable() and not after.isalpha()
 
 
 class SplicingEncoder:
-    """A tokenizer that is given about ``chunk_chars`` at a time, or one word if that is longer."""
+    """A tokenizer that is given about ``chunk_chars`` at a time, or as much as it takes to reach a stable cut."""
 
     def __init__(self, definition: str, chunk_chars: int, overlap_chars: int) -> None:
         if not 0 < overlap_chars < chunk_chars:
             raise ValueError("the overlap must be positive and shorter than a chunk")
         self._chunk_chars, self._overlap_chars = chunk_chars, overlap_chars
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        vocabulary, added = ByteBpe.of(definition), plain_tokenizer(definition).get_added_tokens_decoder().values()
+        self._words = _ByteLevelWords(vocabulary) if vocabulary else _AnyWords(definition)
         self._margin = max((len(token.content) for token in added), default=0)
-        self._counts = _ByteLevelCounts(self._tokenizer) if _has_sure_cuts(self._tokenizer) else None
 
     def count(self, text: str) -> tuple[int, int, int]:
         """The numbers of tokens, of chunks, and of times that an overlap was widened."""
-        if len(text) <= self._chunk_chars:
-            # A single chunk has no seam and needs no offsets, so a word met before need not be encoded again.
-            if self._counts is None:
-                return _count_at_once(self._tokenizer, text), 1, 0
-            return sum(map(self._counts.__getitem__, _SURE_CUT.split(text))), 1, 0
         runs = [(len(ids), widenings) for ids, widenings in self.runs(text)]
         return sum(n for n, _ in runs), len(runs), sum(widenings for _, widenings in runs)
 
     def runs(self, text: str) -> Iterator[tuple[list[int], int]]:
         """The ids of the whole text in consecutive runs, each with the number of widenings at its end."""
-        left, done = self._encode(text, 0, self._chunk_chars), 0
+        left, done = self._words.encode(text, 0, self._chunk_chars), 0
         seam, widenings = left.end - self._overlap_chars, 0
         while left.end < len(text):
-            right = self._encode(text, seam, left.end + self._chunk_chars - self._overlap_chars)
-            if splice := self._common_cut(left, right, done):
+            right = self._words.encode(text, seam, left.end + self._chunk_chars - self._overlap_chars)
+            if splice := self._common_cut(text, left, right, done):
                 yield left.ids[done : splice[0]], widenings
                 left, done = right, splice[1]
                 seam, widenings = left.end - self._overlap_chars, 0
             else:
-                left, widenings = self._encode(text, left.start, 2 * left.end - seam), widenings + 1
+                left, widenings = self._words.encode(text, left.start, 2 * left.end - seam), widenings + 1
         yield left.ids[done:], widenings
 
-    def _encode(self, text: str, start: int, end: int) -> _Chunk:
-        encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        return _Chunk(start, end, encoding.ids, encoding)
-
-    def _common_cut(self, left: _Chunk, right: _Chunk, done: int) -> tuple[int, int] | None:
+    def _common_cut(self, text: str, left: _Chunk, right: _Chunk, done: int) -> tuple[int, int] | None:
         """The token numbers at the last stable cut of both chunks, if they also encode the word before it alike."""
-        in_left, in_right = (self._stable_cuts(chunk, right.start, left.end) for chunk in (left, right))
+        # Either end of the overlap may have cut a special token in two.
+        span = right.start + self._margin, left.end - self._margin
+        in_left, in_right = (self._words.stable_cuts(text, chunk, *span) for chunk in (left, right))
         shared = sorted(in_left.keys() & in_right.keys())[-2:]
         if len(shared) < 2:
             return None
         (left_from, left_to), (right_from, right_to) = map(in_left.get, shared), map(in_right.get, shared)
         agree = left_to >= done and left.ids[left_from:left_to] == right.ids[right_from:right_to]
         return (left_to, right_to) if agree else None
-
-    def _stable_cuts(self, chunk: _Chunk, start: int, end: int) -> dict[int, int]:
-        """The word starts in an overlap that no text outside it can move, each with the number of its token."""
-
-        def place(token: int) -> int:
-            return chunk.start + chunk.encoding.token_to_chars(token)[0]
-
-        # Either end of the overlap may have cut a special token in two.
-        tokens, word = range(1, len(chunk.ids)), chunk.encoding.token_to_word
-        first, beyond = (bisect(tokens, edge, key=place) for edge in (start + self._margin, end - self._margin))
-        firsts = [token for token in tokens[first:beyond] if word(token) != word(token - 1)]
-        return {place(token): token for token in firsts[:-_OPEN_WORDS]}

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from flockwise.llm.frames import annotate
+from flockwise.llm.frames import annotate, share
 from flockwise.llm.kernels.arrays import text_blocks
 from flockwise.llm.kernels.splicing import SplicingEncoder
 
@@ -21,20 +21,19 @@ def count_tokens(
     """Add ``n_bytes``, ``n_tokens``, ``n_chunks`` and ``n_widenings`` for the column ``text``.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. The count is the one that library gives for
-    the whole text, without added special tokens, truncation or padding. A text of more than ``chunk_chars`` is
-    encoded in ``n_chunks`` pieces; ``n_widenings`` says how often an overlap was too short to splice in.
+    the whole text, without added special tokens, truncation or padding. Every text is encoded in ``n_chunks``
+    pieces of about ``chunk_chars``; ``n_widenings`` says how often an overlap was too short to splice in.
 
     A null text counts as empty. Rows are counted one by one, so repeated rows stay and no rows give no rows.
     Other columns are kept, but for those that the result replaces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    SplicingEncoder(definition, chunk_chars, overlap_chars)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    load_encoder = share(docs.sparkSession, SplicingEncoder(definition, chunk_chars, overlap_chars))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = SplicingEncoder(shared.value, chunk_chars, overlap_chars)
+        encoder = load_encoder()
         for block in text_blocks(batches):
             yield pc.binary_length(block).cast(pa.int64()), *zip(*map(encoder.count, block.to_pylist()))
 

@@ -52,7 +52,7 @@ def test_spliced_ids_equal_those_of_the_whole_text(name, chunk, overlap):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("added", [[], ["the the"], ["s."], ["hes"], [AddedToken("12", rstrip=True)]])
-def test_remembered_words_give_the_count_of_the_whole_text(name, added):
+def test_single_chunks_have_the_count_of_the_library_whatever_tokens_were_added(name, added):
     rng, library = random.Random(0), Tokenizer.from_file(str(jobs.tokenizer_file(name)))
     library.add_tokens(added)
     parts = [*"    \n\t\x1c\x85\xa0\u2028\0'sSéí×.,😀", "'ll", "the", "12", "!?", "<|endoftext|>", "<|", "a" * 40]
