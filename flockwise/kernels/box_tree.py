@@ -45,13 +45,11 @@ class Cuts:
     def n_leaves(self) -> int:
         return len(self.axes)
 
-    def leaf_of(self, points: np.ndarray, is_empty: np.ndarray | None = None) -> np.ndarray:
-        """The leaf whose region holds each point. A point that is led to an empty node takes its sibling."""
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf whose region holds each point."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
         for _ in range(self.n_leaves.bit_length() - 1):
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.values[nodes])
-            if is_empty is not None:
-                nodes ^= is_empty[nodes]
         return nodes - self.n_leaves
 
 
@@ -77,12 +75,22 @@ class BoxTree:
         return cls(cuts, heap(low, np.minimum), heap(high, np.maximum), heap(weights, np.add))
 
     def home_of(self, points: np.ndarray) -> np.ndarray:
-        """For each point, a leaf that is not empty and lies around or near it."""
-        return self.cuts.leaf_of(points, self.weights == 0)
+        """The leaf whose box is nearest to each point. For a point in a void, that need not be its region's leaf."""
+        axes, homes = np.ascontiguousarray(points.T), self.cuts.leaf_of(points)
+        gaps = self._distances(axes, np.arange(len(points)), homes + self.cuts.n_leaves)[0]
+        pending = _at_root(np.flatnonzero(gaps > 0))
+        while pending:
+            rows, nodes = pending.pop()
+            least, most = self._distances(axes, rows, nodes)
+            np.minimum.at(gaps, rows, least if nodes[0] >= self.cuts.n_leaves else most)
+            is_near = (least <= gaps[rows]) & (self.weights[nodes] > 0)
+            for found, leaves in self._descend(rows[is_near], nodes[is_near], pending):
+                homes[found] = leaves
+        return homes
 
     def leaves_within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a point and a leaf that comes within its radius, in bounded runs and in order of points."""
-        axes, pending = np.ascontiguousarray(points.T), _at_root(len(points))
+        axes, pending = np.ascontiguousarray(points.T), _at_root(np.arange(len(points)))
         while pending:
             rows, nodes = pending.pop()
             is_near = (self._distances(axes, rows, nodes)[0] <= radii[rows]) & (self.weights[nodes] > 0)
@@ -96,7 +104,7 @@ class BoxTree:
         A point drops out as soon as it has ``enough``, or can reach no more than ``too_little``. Only points whose
         weight is close to those marks go deep, so the work does not grow with the number of neighbours.
         """
-        axes, pending = np.ascontiguousarray(points.T), _at_root(len(points))
+        axes, pending = np.ascontiguousarray(points.T), _at_root(np.arange(len(points)))
         while pending:
             rows, nodes = pending.pop()
             (least, most), weights = self._distances(axes, rows, nodes), self.weights[nodes]
@@ -186,6 +194,6 @@ class PointTree:
             return np.sqrt(sum(map(np.square, offsets)))
 
 
-def _at_root(n_points: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    runs = np.array_split(np.arange(n_points), n_points // _PAIRS_AT_ONCE + 1)
-    return [(rows, np.ones(len(rows), np.intp)) for rows in reversed(runs) if len(rows)]
+def _at_root(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    runs = np.array_split(rows, len(rows) // _PAIRS_AT_ONCE + 1)
+    return [(run, np.ones(len(run), np.intp)) for run in reversed(runs) if len(run)]

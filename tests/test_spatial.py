@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import flockwise as fw
-from flockwise.kernels.box_tree import PointTree
+from flockwise.kernels.box_tree import BoxTree, Cuts, PointTree
 from flockwise.operators.components import components
 from flockwise.operators.spatial.cells import CellIndex
 from tests.support import brute_force
@@ -46,6 +46,15 @@ def test_a_point_tree_answers_like_all_pairs(sources, points, count, radius):
     assert np.array_equal(tree.weigh(points, radius, marks, marks - 1) >= count, exact >= count)
 
 
+def test_a_point_in_a_void_starts_in_the_leaf_whose_box_is_nearest():
+    sources, points = blobs(512, [(0, 0), (90, 10), (30, 80)])[0], np.random.default_rng(0).uniform(-20, 110, (300, 2))
+    cuts, slots = Cuts.at_medians(sources, 5)
+    low, high = sources[slots].min(axis=1), sources[slots].max(axis=1)
+    gaps = np.linalg.norm(points[:, None] - points[:, None].clip(low, high), axis=2)
+    homes = BoxTree.above(cuts, low.T, high.T, np.ones(32)).home_of(points)
+    assert_close(gaps[np.arange(300), homes], gaps.min(axis=1))
+
+
 def test_a_search_with_very_many_answers_comes_in_bounded_runs():
     points = np.random.default_rng(0).uniform(size=(2_000, 2))
     runs = [rows for rows, _, _ in PointTree(points, np.ones(2_000)).within(points, np.full(2_000, 2.0))]
