@@ -9,7 +9,10 @@ def reusable(rows: DataFrame) -> DataFrame:
     """Run the shuffles behind ``rows`` once, and let every later job start from their output.
 
     Nothing else is written. The lineage stays, so what a lost executor held is computed again; ``rows`` must
-    therefore be the same on every run.
+    therefore be the same on every run. Later filters and column choices cannot pass this point, so apply them first.
+
+    Spark has no public call for this. It is the library's only use of ``internalCreateDataFrame``, and
+    :func:`flockwise.plans.storage.materialize` can stand in for it at the cost of one more write.
     """
     spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)

@@ -135,3 +135,17 @@ def test_a_reusable_table_reads_its_source_once(spark, tmp_path):
     distinct = reusable(spark.read.parquet(str(tmp_path / "source")).selectExpr("id % 7").distinct())
     (tmp_path / "source").rename(tmp_path / "elsewhere")
     assert (distinct.count(), len(distinct.collect())) == (7, 7)
+
+
+def test_a_reusable_table_is_computed_again_when_its_shuffle_output_is_lost(spark):
+    n_scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        n_scans.add(1)
+        yield from batches
+
+    rows = reusable(spark.range(0, 100, 1, 1).mapInArrow(counted, "id bigint").groupBy(F.expr("id % 7")).count())
+    first = sorted(rows.collect())
+    assert (sorted(rows.collect()), n_scans.value) == (first, 1)
+    rows._jdf.logicalPlan().rdd().cleanShuffleDependencies(True)
+    assert (sorted(rows.collect()), n_scans.value) == (first, 2)
