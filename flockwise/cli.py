@@ -1,4 +1,4 @@
-"""The command line: cluster a table, score one, or run a ready-made job."""
+"""The command line: cluster a table, score or chart one, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -61,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--label", default="clust_id", help="the label column")
     score.set_defaults(command=_score)
 
+    report = commands.add_parser("report", help="store the score and the chart data of a stored result")
+    report.add_argument("result", help="the name or path of the result")
+    report.add_argument("--into", required=True, help="the new folder for the report")
+    report.add_argument("--legends", nargs="*", default=[], help="the names of the clusters, from the first on")
+    report.set_defaults(command=_report)
+
     run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="the folder that holds the Parquet tables")
@@ -92,6 +98,10 @@ def _score(arguments: argparse.Namespace) -> None:
     fw.score_table(_source(arguments), arguments.pk, arguments.label, arguments.x, arguments.y).show()
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    fw.publish_report(_session(), arguments.result, arguments.into, dict(enumerate(arguments.legends, 1))).score.show()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     result = JOBS[arguments.job](_session(), arguments.data_dir)
     if arguments.output:

@@ -164,6 +164,12 @@ def test_command_line_clusters_a_csv_file_and_scores_the_result(spark, tmp_path,
     assert "silhouette_score" in output.out
 
 
+def test_command_line_reports_on_a_stored_result(spark, tmp_path):
+    fw.save_clusters(points_at(spark, [0, 9], [1, 2]), str(tmp_path / "result"))
+    cli.main(["report", str(tmp_path / "result"), "--into", str(tmp_path / "report"), "--legends", "Near"])
+    assert labels_of(fw.read_report(spark, str(tmp_path / "report")).points, "legend") == ["Near", "Other"]
+
+
 def test_a_second_process_finds_the_result_and_fits_nothing(tmp_path):
     (tmp_path / "in.csv").write_text("id,a,b\n1,0,0\n2,0,0\n3,9,9\n")
     command = [sys.executable, *"-m flockwise cluster in.csv --format=csv --pk=id --x=a --y=b --into=kept".split()]
