@@ -138,14 +138,14 @@ def test_a_reusable_table_reads_its_source_once(spark, tmp_path):
 
 
 def test_a_reusable_table_is_computed_again_when_its_shuffle_output_is_lost(spark):
-    n_scans = spark.sparkContext.accumulator(0)
+    n_tasks = spark.sparkContext.accumulator(0)
 
     def counted(batches):
-        n_scans.add(1)
+        n_tasks.add(1)
         yield from batches
 
-    rows = reusable(spark.range(0, 100, 1, 1).mapInArrow(counted, "id bigint").groupBy(F.expr("id % 7")).count())
+    rows = reusable(spark.range(0, 100, 1, 2).mapInArrow(counted, "id bigint").groupBy(F.expr("id % 7")).count())
     first = sorted(rows.collect())
-    assert (sorted(rows.collect()), n_scans.value) == (first, 1)
+    assert (sorted(rows.collect()), n_tasks.value) == (first, 2)
     rows._jdf.logicalPlan().rdd().cleanShuffleDependencies(True)
-    assert (sorted(rows.collect()), n_scans.value) == (first, 2)
+    assert (sorted(rows.collect()), n_tasks.value) == (first, 4)
