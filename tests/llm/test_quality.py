@@ -103,3 +103,23 @@ def test_measuring_needs_neither_python_nor_a_shuffle(spark, capsys):
     plan = capsys.readouterr().out
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
     assert plan.count("sort_array") == 2
+
+
+def test_verdicts_equal_those_from_exact_quartiles_wherever_the_sketch_can_tell(spark):
+    rng, rows = random.Random(3), []
+    for source, usual in (("short words", 4), ("long words", 12)):
+        for _ in range(120):
+            length, n_words = rng.choice([usual] * 8 + [rng.randint(2, 18)]), rng.choice([12, 80])
+            sizes = [length + rng.randint(0, 2) for _ in range(n_words)]
+            rows.append((len(rows), " ".join("".join(rng.choices("abcdefgh", k=size)) for size in sizes), "en", source))
+    rule = llm.Rule("word_length", "word_chars / n_words", 0.6, two_sided=True)
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    kept = np.array([verdict for _, verdict in listed(llm.judge_quality(docs, [rule]), "doc_id", "kept")])
+
+    lengths = [list(map(len, text.split())) for _, text, *_ in rows]
+    ratios, n_words = (np.reshape(list(map(measure, lengths)), (2, -1)) for measure in (np.mean, len))
+    low, high = np.quantile(ratios, [0.25, 0.75], axis=1, method="inverted_cdf", keepdims=True)
+    margin = 4 * np.maximum(high - low, 0.6) * np.sqrt(np.maximum(1, 50 / n_words))
+    beyond = (np.maximum(ratios - high, low - ratios) - margin).ravel()
+    assert (beyond > 0.1).sum() > 10
+    assert kept[beyond < -0.1].all() and not kept[beyond > 0.1].any()

@@ -135,3 +135,18 @@ def test_candidates_can_be_labelled_and_trained_on_despite_nulls(spark):
 
 def test_no_rows_give_no_rows(spark, model):
     assert llm.scan_secrets(llm.redact_secrets(documents(spark, []), model), model).isEmpty()
+
+
+def test_the_forward_pass_equals_a_convolution_done_character_by_character():
+    network, value = char_cnn.Network.untrained(np.random.default_rng(1)), "aB3dE5fé"
+    before, after = "my key is ".rjust(char_cnn.CONTEXT_CHARS, "\0"), " ok".ljust(12, "\0")
+    text = "\0\0" + before + value.ljust(40, "\0") + after + "\0\0"
+
+    def filters_at(place: int) -> np.ndarray:
+        seen = np.concatenate([network.embedding[min(ord(char), 127)] for char in text[place : place + 5]])
+        return np.maximum(seen @ network.kernel + network.kernel_bias, 0)
+
+    active = np.array([filters_at(place) for place in range(len(text) - 4)])
+    front, inside = active[: len(before)], active[len(before) :][: len(value)]
+    expected = np.vdot([front.max(axis=0), inside.mean(axis=0), active[-12:].max(axis=0)], network.output)
+    assert network.logits([Finding("any", "my key is ", value, " ok")]) == pytest.approx([expected], rel=1e-4)

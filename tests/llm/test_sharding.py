@@ -81,3 +81,11 @@ def test_no_rows_give_no_rows_and_unclear_targets_are_refused(spark):
     assert llm.assign_shards(documents(spark, []), "n_chars", ["lang"], n_shards=3).isEmpty()
     with pytest.raises(ValueError, match="either"):
         llm.assign_shards(documents(spark, []), "n_chars", ["lang"])
+
+
+def test_a_text_dimension_is_split_where_the_sorted_values_reach_each_share_of_the_bytes(spark):
+    rng = np.random.default_rng(1)
+    names, sizes = sorted({prose(2, seed) for seed in range(200)}), rng.integers(1, 50, 200)
+    expected = np.ceil((sizes.cumsum() - sizes / 2) / (sizes.sum() / 3)) - 1
+    table = frame(spark, list(zip(names, sizes, strict=True))[::-1], "name string, size int")
+    assert fetch(llm.assign_shards(table, "size", ["name"], n_shards=3), "name")["shard"].tolist() == expected.tolist()
