@@ -1,7 +1,8 @@
 """A bounded set of weighted points that stands in for a table of any size.
 
 Every row is counted into a cell of a grid over the data. Where a few cells hold most of the error, as
-when an outlier has stretched the grid, those cells get a finer grid of their own.
+when an outlier has stretched the grid, those cells get a finer grid of their own. Each pass hands out a fixed
+share of the cells that are still free, so no summary outgrows its bound and none needs to be cut down.
 """
 
 from __future__ import annotations
@@ -9,48 +10,38 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY, distance
 from flockwise.functions.numeric import exprs, steady_mean, variance
-from flockwise.kernels.batches import sorted_by
+from flockwise.kernels.batches import coordinates, sorted_by
 from flockwise.kernels.cloud import Cloud
-from flockwise.plans.bounded import collect_if_small, small_table
+from flockwise.plans.bounded import small_table
 from flockwise.plans.joins import join_few, with_constants
-from flockwise.plans.ordering import with_offset
 from flockwise.plans.storage import cached, materialize, working_data
 
-_MOST_CELLS_HELD = 2_000_000
+_GRID, _MOST_CELLS = 256, 2_000_000
 # Refining stops once the error of the summary is below about this share of what it is used to measure.
 _PRECISION = 1 / 256
+# An error that has overflowed counts as merely huge, so that the shares of all cells still add up to 1.
+_SCATTER = "least(scatter, 1e280D)"
 # At most this far have a cell's rows been moved, all together, by putting them at its mean.
-_SHIFT = "sqrt(n * scatter)"
+_SHIFT = f"sqrt(n * {_SCATTER})"
 
 
-def summarize(points: DataFrame, by: Sequence[str] = (), *, squared: bool = True, grid: int = 256) -> DataFrame:
+def summarize(
+    points: DataFrame, by: Sequence[str] = (), *, squared: bool = True, grid: int = _GRID, most_cells: int = _MOST_CELLS
+) -> DataFrame:
     """Per group, cells with their mean ``x_val`` and ``y_val``, row count ``n`` and squared error ``scatter``.
 
     ``squared`` tunes the cells for sums of squared distances, as in k-means; otherwise they suit sums
-    of plain distances, as in the silhouette. Passes go on until the cells are precise enough, and each adds
-    at most about ``grid`` by ``grid`` cells per group. ``points`` is read at least twice and should be cached.
+    of plain distances, as in the silhouette. Passes go on until the cells are precise enough or none is free. Each
+    adds at most ``grid`` by ``grid`` cells per group, times the share of ``most_cells`` that is still unused. Every row
+    counts in exactly one cell. ``points`` is read at least twice and should be cached.
     """
-    error = "scatter" if squared else _SHIFT
-    rows, keys, finished = points.select(*by, *XY), list(by), None
-    coarse = _boxes(rows, keys).selectExpr("*", "1D AS share")
-    while True:
-        rows, keys = _subdivide(rows, coarse, keys, grid), [*by, "cell"]
-        cells = _cells(rows.where("has_moved"), keys)
-        cells = materialize(cells if finished is None else cells.unionByName(finished))
-        uneven = _too_coarse_for_squares(cells, by) if squared else _too_coarse_for_distances(cells, by)
-        if uneven.isEmpty():
-            break
-        shares = _attach(cells, uneven, by).selectExpr("*", f"coalesce(nanvl({error} / total, 1D), 0D) AS share")
-        # Cells well under the limit are split too, or they would cross it as soon as the total falls.
-        is_coarse = F.col("share") > _PRECISION / 8
-        coarse = shares.where(is_coarse)
-        finished = shares.where(~is_coarse).select(*cells.columns)
-    return cells.select(*by, *XY, "n", "scatter")
+    return _refined_cells(points, by, squared, grid, most_cells).select(*by, *XY, "n", "scatter")
 
 
 def summary_cloud(points: DataFrame) -> Cloud:
@@ -59,16 +50,17 @@ def summary_cloud(points: DataFrame) -> Cloud:
         return cloud_of(summarize(points))
 
 
-def cloud_of(cells: DataFrame, most: int = _MOST_CELLS_HELD) -> Cloud:
-    """Fetch the summary of one group. Of more than ``most`` cells, neighbours in rank are merged first."""
-    held = collect_if_small(cells, most)
-    if held is None:
-        side = math.isqrt(most)
-        per_cell = math.ceil(cells.count() / side**2)
-        strips = with_offset(cells, XY).selectExpr(*XY, "n", f"offset DIV {per_cell * side} AS strip")
-        merged = with_offset(strips, ["strip", "y_val", "x_val"]).groupBy(F.expr(f"offset DIV {per_cell}"))
-        held = merged.agg(*exprs(*(f"{steady_mean(name, 'n')} AS {name}" for name in XY), "sum(n) AS n")).toArrow()
-    return Cloud.of(sorted_by(held, [*XY, "n"]))
+def summary_boxes(points: DataFrame) -> list[np.ndarray]:
+    """The lower and the upper corners of the summary's cells: boundedly many small boxes that cover all points."""
+    corners = [[f"{name}_{end}" for name in XY] for end in ("min", "max")]
+    with working_data():
+        boxes = _refined_cells(points, (), True, _GRID, _MOST_CELLS).select(*corners[0], *corners[1]).toArrow()
+    return [coordinates(boxes, names) for names in corners]
+
+
+def cloud_of(cells: DataFrame) -> Cloud:
+    """Fetch what :func:`summarize` gave for one group."""
+    return Cloud.of(sorted_by(cells.toArrow(), [*XY, "n"]))
 
 
 def point_summary(points: DataFrame, size: int = 5_000) -> DataFrame:
@@ -79,9 +71,30 @@ def point_summary(points: DataFrame, size: int = 5_000) -> DataFrame:
     return small_table(points.sparkSession, rows, "x_val double, y_val double, weight double")
 
 
+def _refined_cells(points: DataFrame, by: Sequence[str], squared: bool, grid: int, most_cells: int) -> DataFrame:
+    error, too_coarse = (_SCATTER, _too_coarse_for_squares) if squared else (_SHIFT, _too_coarse_for_distances)
+    grid = min(grid, math.isqrt(most_cells))
+
+    def side_for(own_error: str) -> str:
+        # Cells well under the limit are split too, or they would cross it as soon as the total falls.
+        side = f"floor({grid} * sqrt({own_error} / total * (1 - n_cells / {most_cells})))"
+        return f"if({own_error} > total * {_PRECISION / 8}D, {side}, 1)"
+
+    rows, keys, finished = points.select(*by, *XY), list(by), None
+    coarse = _boxes(rows, keys).selectExpr("*", f"{grid}L AS side")
+    while True:
+        rows, keys = _subdivide(rows, coarse, keys), [*by, "cell"]
+        cells = _cells(rows.where("has_moved"), keys)
+        cells = materialize(cells if finished is None else cells.unionByName(finished))
+        if (uneven := too_coarse(cells, by).where(f"{side_for('largest')} > 1")).isEmpty():
+            return cells
+        sized = _attach(cells, uneven, by).selectExpr("*", f"{side_for(error)} AS side")
+        coarse, finished = sized.where("side > 1"), sized.where("side <= 1").select(*cells.columns)
+
+
 def _too_coarse_for_squares(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     """The groups with one dominant cell. If the error is spread over many, a few centres cost far more than it."""
-    errors = cells.groupBy(*group).agg(*exprs("sum(scatter) AS total", "max(scatter) AS largest"))
+    errors = cells.groupBy(*group).agg(*_totals(_SCATTER))
     return errors.where(f"largest > total * {_PRECISION}D")
 
 
@@ -96,11 +109,15 @@ def _too_coarse_for_distances(cells: DataFrame, group: Sequence[str]) -> DataFra
     return (
         cells.selectExpr("*", f"n * {distance(XY, middle)} AS spread")
         .groupBy(*group)
-        .agg(*exprs(f"sum({_SHIFT}) AS total", f"max({_SHIFT}) AS largest", "sum(spread) AS spread"))
+        .agg(*_totals(_SHIFT), F.expr("sum(spread) AS spread"))
         .where(f"sqrt(largest * total) > spread * {_PRECISION}D")
     )
 
 
+def _totals(error: str) -> list[Column]:
+    return exprs(f"sum({error}) AS total", f"max({error}) AS largest", "count(*) AS n_cells")
+
+
 def _boxes(rows: DataFrame, keys: Sequence[str], *more: str) -> DataFrame:
     bounds = (f"{end}({name}) AS {name}_{end}" for name in XY for end in ("min", "max"))
     return rows.groupBy(*keys).agg(*exprs("count(*) AS n", *bounds, *more))
@@ -111,11 +128,11 @@ def _cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _boxes(rows, keys, *means, f"count(*) * {variance(*XY)} AS scatter")
 
 
-def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str], grid: int) -> DataFrame:
+def _subdivide(rows: DataFrame, coarse: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move the rows of coarse cells into finer ones. A cell with two locations always splits."""
     boxes = coarse.selectExpr(
         *keys,
-        f"ceil({grid} * sqrt(share)) AS side",
+        "side",
         *(f"{name}_min" for name in XY),
         *(f"{name}_max / 2 - {name}_min / 2 AS {name}_half" for name in XY),
     )

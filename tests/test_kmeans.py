@@ -117,11 +117,14 @@ def test_outliers_of_many_magnitudes_cost_the_elbow_no_k(spark):
         assert_centres_fit(places, curve[curve["k"] == k], k)
 
 
-def test_a_summary_too_large_to_fetch_is_merged_first(spark):
-    places = blobs(900, [(0, 0), (40, 0)])[0]
-    cloud = cloud_of(points_at(spark, places).selectExpr("x_val", "y_val", "2L AS n"), most=50)
-    assert 40 < len(cloud) <= 50
-    assert_close(cloud.n @ cloud.coords, 2 * places.sum(axis=0))
+@pytest.mark.parametrize("strays", [[], [(1e6, 0), (0, -1e12)]], ids=["even", "stretched twice"])
+def test_a_summary_fills_its_bound_without_outgrowing_it(spark, strays):
+    places = np.vstack([np.random.default_rng(0).uniform(0, 40, (900, 2)), *strays])
+    cloud = cloud_of(summarize(points_at(spark, places), most_cells=50))
+    # A later pass has fewer than 49 cells to hand out, which makes a grid of six by six.
+    assert (36 if strays else 40) < len(cloud) <= 50
+    assert cloud.n.sum() == len(places)
+    assert_close(cloud.n @ cloud.coords, places.sum(axis=0))
 
 
 @pytest.mark.parametrize("squared", [True, False])
