@@ -7,14 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flockwise.kernels.box_tree import PointTree
 from flockwise.kernels.distance_sums import Members, exact_sums
-from flockwise.kernels.nearest import nearest_few
+from flockwise.kernels.patches import Patches
 from flockwise.kernels.ragged import offsets_of, ranges, row_sums, slices
 
 _PAIRS_AT_ONCE = 65_536
 # A cluster with at least this many members, and a full slab of pairs, is worth a call of its own.
 _LEAST_MEMBERS_ALONE = 32
+# A patch with so few points or candidates is cheaper to measure than to halve again.
+_FEW_POINTS, _FEW_CANDIDATES = 16, 4
+# A cluster is only ruled out by more than this share of its distance, which is far beyond any rounding.
+_MARGIN = 1e-9
 
 
 class Clusters:
@@ -38,6 +41,20 @@ class Clusters:
             sums[rows] = row_sums(distances * self.weights[members], sizes, float)
         return sums
 
+    def mean_distances(self, spots: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return self.distance_sums(spots, codes) / self.totals[codes]
+
+    def tangents(self, spots: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each spot's mean distance to its cluster, and the gradient of that distance at the spot."""
+        heights, slopes = np.zeros(len(spots)), np.zeros(len(spots), complex)
+        for part in slices(self.sizes[codes], _PAIRS_AT_ONCE):
+            members = ranges(self.starts[codes[part]], sizes := self.sizes[codes[part]])
+            offsets, weights = spots[part].repeat(sizes) - self.points[members], self.weights[members]
+            distances = np.abs(offsets)
+            heights[part] = row_sums(distances * weights, sizes, float)
+            slopes[part] = row_sums(offsets * (weights / (distances + (distances == 0))), sizes, complex)
+        return heights / self.totals[codes], slopes / self.totals[codes]
+
 
 class Rivals(NamedTuple):
     """Pairs of a point and a cluster that may be its next best. The distance is NaN where it is still unknown."""
@@ -53,45 +70,89 @@ class Rivals(NamedTuple):
 class RivalSearch:
     """Finds the cluster with the least mean distance to a point, while measuring few of them.
 
-    That mean distance is at least the distance to the cluster's mean, and at most the root mean square distance,
-    which follows from the mean and the ``spread``. Clusters come in order of label. Those without members in
-    ``clusters`` are too large to be here, and are only named if they cannot be ruled out.
+    That distance is convex, so its tangent plane at the middle of a box lies below it. A cluster whose plane is above
+    two other clusters at all four corners is behind both in the whole box, and at most one of them is a point's own.
+    The points are halved again and again, and each half inherits only the clusters that are left (after Kanungo et
+    al., 2002). This also tells apart clusters that cover the same ground.
+
+    Clusters come in order of label. Those without members in ``clusters`` are too large to be here, and are only named
+    if they cannot be ruled out. They are at least as far as their mean, and at most as far as the root mean square
+    distance, which follows from the mean and the ``spread``.
     """
 
     def __init__(self, clusters: Clusters, means: np.ndarray, spreads: np.ndarray, tie: float) -> None:
-        self._clusters, self._means, self._tie = clusters, means, tie
-        self._lifted, self._tree = np.column_stack([means, spreads]), PointTree(means, np.ones(len(means)))
+        self._means, self._spreads, self._tie, self._is_here = _as_spots(means), spreads, tie, clusters.sizes > 0
+        gaps = clusters.starts[:-1][~self._is_here]
+        stand_ins = np.insert(clusters.points, gaps, self._means[~self._is_here]), np.insert(clusters.weights, gaps, 1)
+        self._clusters = Clusters(*stand_ins, np.maximum(clusters.sizes, 1))
+        self._unseen_spreads = np.where(self._is_here, 0, spreads)
 
     def find(self, points: np.ndarray, own: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Rivals]:
         """Tighter ``bounds`` on each point's least mean distance to a cluster but its ``own``, and the rivals left."""
-        bounds = np.minimum(bounds, self._guess(points, own))
-        nothing = Rivals(*np.zeros((2, 0), np.intp), np.zeros(0))
+        bounds, nothing = bounds.copy(), Rivals(*np.zeros((2, 0), np.intp), np.zeros(0))
         rivals = Rivals(*map(np.concatenate, zip(nothing, *self._contenders(points, own, bounds), strict=True)))
         return bounds, rivals.take(np.argsort(rivals.rows, kind="stable"))
 
-    def _guess(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """The mean distance to the cluster whose upper bound is least, or that bound if its members are not here."""
-        codes, d2 = nearest_few(np.column_stack([points, np.zeros(len(points))]), self._lifted, 2)
-        codes, d2 = (np.where(codes[0] == own, ranked[1], ranked[0]) for ranked in (codes, d2))
-        bounds, rows = np.sqrt(d2), np.flatnonzero(np.isfinite(d2) & (self._clusters.sizes[codes] > 0))
-        # Rounding must not bring a bound below the distance to the very mean that gave it.
-        gaps = np.sqrt(np.square(points[rows] - self._means[codes[rows]]).sum(axis=1))
-        bounds[rows] = np.maximum(self._measure(points, rows, codes[rows]).mean_distances, gaps)
-        return bounds
+    def may_matter(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """For each cluster, whether it may be next best to any point in the boxes with these corners."""
+        is_left = np.zeros(len(self._means), bool)
+        for patches in self._final_patches(lows, highs, np.full(len(lows), np.inf), 1):
+            is_left[patches.codes] = True
+        return is_left
 
     def _contenders(self, points: np.ndarray, own: np.ndarray, bounds: np.ndarray) -> Iterator[Rivals]:
         """``bounds`` are lowered in place as distances become known."""
-        for rows, codes, gaps in self._tree.within(points, bounds + self._tie):
-            is_other, is_here = codes != own[rows], self._clusters.sizes[codes] > 0
-            measured = self._measure(points, rows[is_other & is_here], codes[is_other & is_here])
-            np.minimum.at(bounds, measured.rows, measured.mean_distances)
-            yield _unbeaten(measured.take(measured.mean_distances <= bounds[measured.rows] + self._tie))
-            is_open = is_other & ~is_here & (gaps <= bounds[rows] + self._tie)
-            yield Rivals(rows, codes, np.full(len(rows), np.nan)).take(is_open)
-
-    def _measure(self, points: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> Rivals:
-        sums = self._clusters.distance_sums(points[rows, 0] + 1j * points[rows, 1], codes)
-        return Rivals(rows, codes, sums / self._clusters.totals[codes])
+        spots, guesses = _as_spots(points), bounds.copy()
+        for patches in self._final_patches(points, points, bounds, _FEW_POINTS):
+            for rows, codes in patches.pairs(_PAIRS_AT_ONCE):
+                rows, codes = rows[codes != own[rows]], codes[codes != own[rows]]
+                gaps, is_here = np.abs(spots[rows] - self._means[codes]), self._is_here[codes]
+                np.fmin.at(guesses, rows, at_most := np.hypot(gaps, self._spreads[codes]))
+                is_near = is_here & (gaps <= guesses[rows] + self._tie)
+                measured = self._measure(spots, rows[is_near], codes[is_near])
+                np.fmin.at(bounds, rows[~is_here], at_most[~is_here])
+                np.fmin.at(bounds, measured.rows, measured.mean_distances)
+                yield _unbeaten(measured.take(measured.mean_distances <= bounds[measured.rows] + self._tie))
+                is_open = ~is_here & (gaps <= bounds[rows] + self._tie)
+                yield Rivals(rows, codes, np.full(len(rows), np.nan)).take(is_open)
+
+    def _final_patches(self, lows: np.ndarray, highs: np.ndarray, bounds: np.ndarray, few: int) -> Iterator[Patches]:
+        """Every box in one patch, with the clusters that may matter there. Going deep first bounds the memory."""
+        waiting = [Patches.whole(len(lows), len(self._means))] if len(lows) and len(self._means) else []
+        while waiting:
+            # A distance that overflows makes a comparison false, which rules nothing out.
+            with np.errstate(over="ignore", invalid="ignore"):
+                patches = self._thinned(waiting.pop(), lows, highs, bounds)
+            goes_on = (patches.sizes > few) & (patches.n_codes > _FEW_CANDIDATES) & patches.have_extent(lows)
+            yield patches.take(~goes_on)
+            halves = patches.take(goes_on).halved(lows)
+            waiting += map(halves.take, slices(halves.n_codes, _PAIRS_AT_ONCE))
+
+    def _thinned(self, patches: Patches, lows: np.ndarray, highs: np.ndarray, bounds: np.ndarray) -> Patches:
+        """Rule out the clusters that are behind a patch's two leaders, or beyond the ``bounds`` of all its rows."""
+        ends, codes = (patches.reduce(np.minimum, lows), patches.reduce(np.maximum, highs)), patches.codes
+        corners = np.array([across[:, 0] + 1j * up[:, 1] for across in ends for up in ends])
+        middles, owners = corners[0] / 2 + corners[3] / 2, np.arange(len(patches.sizes)).repeat(patches.n_codes)
+        heights, slopes = self._clusters.tangents(middles[owners], codes)
+        slack = self._tie + _MARGIN * (heights + np.abs(corners[3] - corners[0])[owners])
+        floors = heights - slack + ((corners - middles)[:, owners] * slopes.conj()).real
+
+        ranked = codes[np.lexsort((np.hypot(heights, self._unseen_spreads[codes]), owners))]
+        firsts = offsets_of(patches.n_codes)[:-1]
+        leaders = np.tile([ranked[firsts], ranked[firsts + (patches.n_codes > 1)]], len(corners))
+        ceilings = np.maximum(*(self._at_most(corners.ravel(), leader) for leader in leaders)).reshape(corners.shape)
+        is_behind = (floors > ceilings[:, owners]).all(axis=0)
+        return patches.keeping(~(is_behind | (floors.min(axis=0) > patches.reduce(np.maximum, bounds)[owners])))
+
+    def _at_most(self, spots: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return np.hypot(self._clusters.mean_distances(spots, codes), self._unseen_spreads[codes])
+
+    def _measure(self, spots: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> Rivals:
+        return Rivals(rows, codes, self._clusters.mean_distances(spots[rows], codes))
+
+
+def _as_spots(points: np.ndarray) -> np.ndarray:
+    return points[:, 0] + 1j * points[:, 1]
 
 
 def _unbeaten(tied: Rivals) -> Rivals:

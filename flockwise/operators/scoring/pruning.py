@@ -5,12 +5,17 @@ cluster is, only clusters whose means lie within that distance can be nearer. Cl
 point visits only the cells that hold such means, and each cell answers with its best alone.
 
 A small cluster lies in its cell with all its members. A large one is only named there, and the points that could not
-rule it out then visit it. Clusters that all cover the same ground cannot be told apart by any such bound. They still
-cost the arithmetic of all pairs, but their rows follow the number of cells and of large clusters, not of labels.
+rule it out then visit it.
+
+Where small clusters all cover the same ground, every cell is within reach of every point. But few of those clusters
+are then best or second best anywhere, so the rest are knocked out before the index is built. Large clusters that cover
+the same ground cannot be, and each still costs a row per point.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,12 +24,17 @@ from flockwise.functions.geometry import CENTRE_XY, XY, squared_distance
 from flockwise.functions.numeric import exprs, steady_mean
 from flockwise.kernels.batches import coordinates, counts, members_of, places
 from flockwise.kernels.many_clusters import Clusters, RivalSearch
-from flockwise.kernels.ragged import lists_by_row
+from flockwise.kernels.ragged import lists_by_row, slices
 from flockwise.operators.scoring.distances import LOCATION, Locations
 from flockwise.operators.spatial.cells import CellIndex
+from flockwise.operators.summary import summary_boxes
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.limits import TILE_ROWS
-from flockwise.plans.storage import materialize, working_data
+from flockwise.plans.storage import materialize, release, working_data
+
+_SIZE = "size(members) + 1"
+# Visiting this many cells costs a point less than knocking clusters out would.
+_FEW_CELLS = 4
 
 
 def deciding_distances(locations: DataFrame, tie: float) -> DataFrame:
@@ -51,19 +61,51 @@ def rivals_of(locations: DataFrame, tie: float) -> DataFrame:
 
     def answer(queries: pa.Table, cell: pa.Table) -> list:
         cell = cell.sort_by("clust_id")
-        labels, members = cell["clust_id"].combine_chunks(), members_of(cell)
-        clusters = Clusters(places(members), counts(members), pc.list_value_length(cell["members"]).to_numpy())
-        search = RivalSearch(clusters, coordinates(cell), cell["spread"].to_numpy(), tie)
+        labels, search = cell["clust_id"].combine_chunks(), _search_among(cell, tie)
         own = pc.index_in(queries["clust_id"], labels).fill_null(-1).to_numpy()
         bounds, (rows, codes, distances) = search.find(coordinates(queries), own, queries["_reach"].to_numpy())
         found = {"other_clust_id": labels.take(codes), "mean_dist": pa.array(distances, from_pandas=True)}
         return [bounds, lists_by_row(rows, queries.num_rows, **found)]
 
-    index = CellIndex(_packed_clusters(locations), size="size(members) + 1")
+    index = CellIndex(possible_rivals(locations, tie), size=_SIZE)
     layout = locations.selectExpr("array(struct(clust_id AS other_clust_id, 0D AS mean_dist)) AS rivals").schema
     return index.search_outward(locations, answer, layout).selectExpr(*LOCATION, "n", "inline(rivals)")
 
 
+def possible_rivals(locations: DataFrame, tie: float) -> DataFrame:
+    """One packed row for each of at least those clusters that are next best, within ``tie``, to any location.
+
+    Clusters compete in bounded blocks, over a bounded set of boxes that cover all locations. Those that are left meet
+    in new blocks, for as long as that halves their members. No location travels.
+    """
+    clusters, cell_rows = _packed_clusters(locations), TILE_ROWS.of(locations.sparkSession)
+    if (size := _size_of(clusters)) <= _FEW_CELLS * cell_rows:
+        return clusters
+    boxes = locations.sparkSession.sparkContext.broadcast(summary_boxes(locations))
+
+    def knock_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.list_value_length(batch["members"]).to_numpy() + 1, _FEW_CELLS * cell_rows):
+                yield batch[part].filter(_search_among(pa.table(batch[part]), tie).may_matter(*boxes.value))
+
+    while True:
+        left = materialize(clusters.mapInArrow(knock_out, clusters.schema))
+        release(clusters)
+        clusters, earlier_size, size = left, size, _size_of(left)
+        if size <= _FEW_CELLS * cell_rows or 2 * size > earlier_size:
+            return clusters
+
+
+def _size_of(clusters: DataFrame) -> int:
+    return clusters.selectExpr(f"coalesce(sum({_SIZE}), 0)").first()[0]
+
+
+def _search_among(packed: pa.Table, tie: float) -> RivalSearch:
+    members = members_of(packed)
+    clusters = Clusters(places(members), counts(members), pc.list_value_length(packed["members"]).to_numpy())
+    return RivalSearch(clusters, coordinates(packed), packed["spread"].to_numpy(), tie)
+
+
 def _packed_clusters(locations: DataFrame) -> DataFrame:
     """One row per cluster: its mean, the root mean square ``spread`` around that, and if it is small its members."""
     means = (f"{steady_mean(name, 'n')} AS {centre}" for name, centre in zip(XY, CENTRE_XY, strict=True))

@@ -13,6 +13,7 @@ from flockwise.kernels.cloud import Cloud
 from flockwise.kernels.distance_sums import exact_sums, rough_sums, split_by_label
 from flockwise.kernels.hull import convex_hull
 from flockwise.kernels.lloyd import Rules, Run
+from flockwise.kernels.many_clusters import Clusters, RivalSearch
 from flockwise.kernels.many_fits import Groups, fit_groups, seed_groups
 from flockwise.kernels.nearest import nearest_few
 from flockwise.kernels.seeding import padded
@@ -146,3 +147,48 @@ def test_blocks_never_split_a_group(sizes, batch_rows):
     blocks = list(whole_groups(batches, ["key"], 4))
     assert [size for _, found in blocks for size in found] == sizes
     assert [key for block, _ in blocks for key in block["key"].to_pylist()] == keys
+
+
+def rival_search(points: np.ndarray, codes: np.ndarray, largest_held: float = np.inf) -> RivalSearch:
+    """A search among the clusters of points that come in order of their ``codes``."""
+    sizes = np.bincount(codes)
+    means = np.column_stack([np.bincount(codes, axis) for axis in points.T]) / sizes[:, None]
+    spreads = np.sqrt(np.bincount(codes, np.square(points - means[codes]).sum(axis=1)) / sizes)
+    held = (points @ [1, 1j])[(sizes <= largest_held)[codes]]
+    return RivalSearch(Clusters(held, np.ones(len(held)), sizes * (sizes <= largest_held)), means, spreads, 1e-9)
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.integers(0, 10**6), st.integers(2, 120), st.sampled_from([0, 3, 100]), st.sampled_from([3, 12, np.inf]))
+def test_no_next_best_cluster_is_ever_ruled_out(seed, k, apart, largest_held):
+    rng = np.random.default_rng(seed)
+    codes = np.sort(np.append(np.arange(k), rng.integers(k, size=300)))
+    points = apart * rng.random((k, 2))[codes] + rng.standard_t(rng.choice([1, 30]), (len(codes), 2))
+    points = points.round(rng.choice([0, 12]))
+    others = brute_force.mean_distances(points, points, codes)
+    others[np.arange(len(codes)), codes] = np.inf
+    best = np.argmax(others <= others.min(axis=1, keepdims=True) + 1e-9, axis=1)
+
+    search = rival_search(points, codes, largest_held)
+    bounds, rivals = search.find(points, codes, np.full(len(codes), np.inf))
+    assert set(enumerate(best)) <= set(zip(rivals.rows, rivals.codes, strict=True))
+    assert (bounds >= others.min(axis=1) - 1e-9).all()
+    measured = rivals.take(~np.isnan(rivals.mean_distances))
+    assert_close(measured.mean_distances, others[measured.rows, measured.codes])
+    assert search.may_matter(np.floor(4 * points) / 4, np.ceil(4 * points) / 4)[best].all()
+
+
+def test_clusters_on_the_same_ground_cost_in_proportion_to_their_points(monkeypatch):
+    def counted(measure):
+        return lambda self, spots, codes: measured.append(self.sizes[codes].sum()) or measure(self, spots, codes)
+
+    def n_distances(n: int) -> int:
+        points, codes = np.random.default_rng(n).normal(size=(n, 2)), np.arange(n) // 10
+        measured.clear()
+        rival_search(points, codes).find(points, codes, np.full(n, np.inf))
+        return sum(measured)
+
+    measured = []
+    for name in ("distance_sums", "tangents"):
+        monkeypatch.setattr(Clusters, name, counted(getattr(Clusters, name)))
+    assert n_distances(32_000) < 10 * n_distances(4_000)

@@ -5,7 +5,7 @@ import pytest
 
 import flockwise as fw
 from flockwise.operators.scoring.distances import locations_of, mean_distances
-from flockwise.operators.scoring.pruning import rivals_of
+from flockwise.operators.scoring.pruning import possible_rivals, rivals_of
 from flockwise.operators.scoring.tiles import tile_work
 from flockwise.operators.scoring.vectors import block_sums
 from tests.support import brute_force
@@ -130,6 +130,15 @@ def test_rows_per_point_do_not_grow_with_the_number_of_labels(spark, limits, k):
     assert rivals_of(locations_of(points_at(spark, places, labels)).checkpoint(), 1e-9).count() < 1.3 * len(places)
 
 
+def test_clusters_on_the_same_ground_are_mostly_knocked_out_and_score_as_all_pairs_do(spark, limits):
+    limits(tile_rows=512)
+    places, labels = np.vstack([blobs(5_999, [(40, 170)], spread=10)[0], (9e3, 0)]), np.arange(6_000) % 750
+    labelled = points_at(spark, places, labels).checkpoint()
+    assert possible_rivals(locations_of(labelled), 1e-9).count() < 750 / 3
+    result = fetch(fw.silhouette_samples(labelled), "pk_col")
+    assert_close(result[["a", "b", "s"]].T, brute_force.silhouette(places, labels), atol=1e-11, rtol=1e-11)
+
+
 def test_many_text_labels_score_like_few_in_the_textbook_way(spark, limits):
     places, labels = blobs(90, np.random.default_rng(0).uniform(0, 30, (30, 2)))
     labelled = points_at(spark, places, labels).selectExpr("x_val", "y_val", "concat('é', clust_id) AS clust_id")
