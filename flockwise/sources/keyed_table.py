@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flockwise.plans.bounded import collect_if_small
 from flockwise.plans.limits import BROADCAST_ROWS
 from flockwise.plans.storage import hadoop_path, materialize
 from flockwise.sources.versions import Version, list_versions, write_version
@@ -30,13 +31,25 @@ class KeyedTable:
     After ``compact_after`` updates the next one is merged with the recent ones, which keeps reads short. Older
     data is only rewritten once the updates on top of it reach half its size. Passing a micro-batch's number as
     ``version`` makes a write safe to repeat: a version that exists is not written again.
+
+    ``combine`` replaces the rule that the newest row wins. It reduces rows to one per key, and must give the same
+    however they were reduced before. An update that depends on the stored row then needs no lookup.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        *,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._combine = combine
         self._schema: StructType | None = None
         self._remembered: list[Version] | None = None
 
@@ -67,17 +80,16 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         return self._overlay([self._load(version) for version in current])
 
-    def with_stored(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+    def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add ``stored`` to ``rows``, which have one row per key: the table's row for that key, or null.
 
-        The table is read as :func:`narrowing_to` says, and ``among``, a test on keys, can rule out more of it.
-        Before the first write, ``stored`` has the columns of ``rows``.
+        The table is read as :func:`narrowing_to` says. Before the first write, ``stored`` is laid out like ``rows``.
         """
         rows, current = materialize(rows), self._current()
         if not current:
             return rows.withColumn("stored", F.lit(None).cast(rows.schema.toNullable()))
         narrow = narrowing_to(rows, self.keys)
-        found = self._overlay([narrow(self._load(version).where(among)) for version in current])
+        found = self._overlay([narrow(self._load(version)) for version in current])
         return rows.join(found.selectExpr(*self.keys, "struct(*) AS stored"), self.keys, "left")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
@@ -124,6 +136,9 @@ class KeyedTable:
         numbered = (rows.withColumn("_no", F.lit(no)) for no, rows in enumerate(changes))
         all_changes = reduce(DataFrame.unionByName, numbered)
         unchanged = whole.join(all_changes, self.keys, "left_anti").select(*whole.columns)
+        if self._combine:
+            changed = whole.join(all_changes, self.keys, "left_semi").unionByName(all_changes.drop("_no"))
+            return unchanged.unionByName(self._combine(changed))
         if len(changes) == 1:
             return unchanged.unionByName(changes[0])
         newest = all_changes.groupBy(*self.keys).agg(F.max_by(F.struct(*whole.columns), "_no").alias("_row"))
@@ -133,21 +148,26 @@ class KeyedTable:
 def narrowing_to(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that leaves a stored table at least those of its rows whose ``keys`` occur in ``rows``.
 
-    A few values of the first key are named in the scan, which then skips all other pages. More are named by
+    A key with few values has them named in the scan, which then skips all other pages. More are named by
     their range. Unless ``rows`` are too many to broadcast, nothing else of the table goes on to a shuffle.
     """
-    key = F.col(keys[0])
-    n_rows, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-    values = [value for (value,) in rows.select(key).distinct().collect()] if n_rows <= _MOST_KEYS_NAMED else []
-    is_wanted = _is_among(key, values) if values else key.between(low, high)
-    if dict(rows.dtypes)[keys[0]] not in _EXACT_IN_PYTHON:
-        is_wanted = F.lit(True)
+    exact = [key for key in keys if dict(rows.dtypes)[key] in _EXACT_IN_PYTHON]
+    outlines = (F.struct(F.min(key), F.max(key), F.approx_count_distinct(key, 0.1)) for key in exact)
+    n_rows, *outlines = rows.agg(F.count("*"), *outlines).first()
+    tests = (_occurs_in(rows, key, *outline) for key, outline in zip(exact, outlines, strict=True))
+    is_wanted = reduce(Column.__and__, tests, F.lit(True))
     if n_rows > BROADCAST_ROWS.of(rows.sparkSession):
         return lambda stored: stored.where(is_wanted)
     wanted = F.broadcast(rows.select(*keys))
     return lambda stored: stored.where(is_wanted).join(wanted, list(keys), "left_semi").select(*stored.columns)
 
 
+def _occurs_in(rows: DataFrame, key: str, low: object, high: object, about_n_values: int) -> Column:
+    may_be_few = about_n_values <= 2 * _MOST_KEYS_NAMED
+    held = collect_if_small(rows.select(key).distinct(), _MOST_KEYS_NAMED) if may_be_few and low != high else None
+    return F.col(key).between(low, high) if held is None else _is_among(F.col(key), held[key].to_pylist())
+
+
 def _is_among(key: Column, values: Sequence) -> Column:
     """A balanced tree of comparisons. Parquet would judge pages by only the ends of a long ``IN`` list."""
     half = len(values) // 2

@@ -6,7 +6,6 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flockwise.functions.geometry import CENTRE_XY, XY
@@ -46,13 +45,14 @@ class HourlyCounts(LiveTable):
 class DriftAlerts(LiveTable):
     """The sites and UTC days whose sightings lie far, on average, from the site's centres of that time.
 
-    A micro-batch adds to the figures of the days that it touches, and raises, updates or withdraws their alerts.
+    A micro-batch adds to the figures of the days that it touches, and raises, updates or withdraws their alerts. The
+    figures are stored by day, so it reads none of the other days, however late a sighting is.
     """
 
     def __init__(self, site_centres: DataFrame, folder: str, min_points: int = 5, max_mean_dist: float = 12.0) -> None:
         super().__init__(site_centres.sparkSession, folder)
         self._site_centres, self._min_points, self._max_mean_dist = site_centres, min_points, max_mean_dist
-        self._days = KeyedTable(self.spark, f"{folder}/days", ["site_id", "seen_day"])
+        self._days = KeyedTable(self.spark, f"{folder}/days", ["seen_day", "site_id"])
         self._alerts = KeyedTable(self.spark, f"{folder}/alerts", ["site_id", "seen_day"])
 
     def read(self) -> DataFrame:
@@ -76,10 +76,9 @@ class DriftAlerts(LiveTable):
             .agg(*exprs("count(dist) AS n", "sum(dist) AS total_dist"))
             .where("n > 0")
         )
-        first_day = sightings.selectExpr(utc_day("min(seen_at)")).first()[0]
         sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n", "total_dist"))
-        known = days.with_stored(added, F.col("seen_day") >= first_day)
-        touched = materialize(known.selectExpr(*days.keys, *sums, f"{self._is_alert('stored.')} AS was_open"))
+        known = days.with_stored(added)
+        touched = materialize(known.selectExpr(*alerts.keys, *sums, f"{self._is_alert('stored.')} AS was_open"))
         judged = touched.selectExpr("*", "total_dist / n AS mean_dist", f"{self._is_alert('')} AS is_open")
         # The figures are written last, so a replay that finds them missing computes the same alerts.
         alerts.upsert(judged.where("is_open OR was_open").drop("total_dist", "was_open"), batch_no)

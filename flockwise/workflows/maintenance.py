@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY
-from flockwise.functions.numeric import finite
+from flockwise.functions.numeric import exprs, finite
 from flockwise.operators.assign import assign_nearest, label_usable
 from flockwise.operators.centres import centroids
 from flockwise.operators.fitting.kmeans import kmeans_from
@@ -19,8 +19,6 @@ from flockwise.plans.storage import materialize, working_data
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.models import load_model, save_model
 
-IS_NEWER = "stored.stamp IS NULL OR stamp > stored.stamp"
-
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change that counts for every key, with its ``stamp`` and whether it leaves a point (``is_live``)."""
@@ -59,12 +57,13 @@ class StoredClustering:
     """Labelled points together with their centres, so that changed points are labelled without a refit.
 
     Every row remembers the change that last set it, and a deleted key stays behind as a marker. Changes
-    can therefore be merged twice, or in batches in any order, with the same result.
+    can therefore be merged twice, or in batches in any order, with the same result. A key's rows are only compared
+    when the table is read or compacted, so a merge costs what it changes, however large the table is.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._model_folder = spark, f"{folder}/centres"
-        self._rows = KeyedTable(spark, f"{folder}/points", ["pk_col"])
+        self._rows = KeyedTable(spark, f"{folder}/points", ["pk_col"], combine=_newest_rows)
 
     @classmethod
     def create(cls, labelled: DataFrame, folder: str) -> StoredClustering:
@@ -80,12 +79,17 @@ class StoredClustering:
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what the table holds for their key."""
         with working_data():
-            newer = self._rows.with_stored(latest_changes(changes)).where(IS_NEWER)
-            labelled = label_usable(newer, load_model(self._spark, self._model_folder))
-            is_original = "stored.is_original IS TRUE AS is_original"
-            self._rows.upsert(labelled.selectExpr("pk_col", *XY, "clust_id", "stamp", "is_live", is_original))
+            labelled = label_usable(latest_changes(changes), load_model(self._spark, self._model_folder))
+            rows = labelled.selectExpr("pk_col", *XY, "clust_id", "stamp", "is_live", "false AS is_original")
+            self._rows.upsert(rows)
 
     def read(self) -> DataFrame:
         """The labelled points, with their ``origin``: ``kept``, ``updated`` or ``inserted``."""
         origin = "CASE WHEN stamp IS NULL THEN 'kept' WHEN is_original THEN 'updated' ELSE 'inserted' END AS origin"
         return self._rows.read().where("is_live").selectExpr("pk_col", *XY, "clust_id", origin)
+
+
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """Each key's row with the latest stamp, where none is earliest, and whether the first table had the key."""
+    newest = exprs("max(struct(stamp, x_val, y_val, clust_id, is_live)) AS row", "bool_or(is_original) AS is_original")
+    return rows.groupBy("pk_col").agg(*newest).select("pk_col", "row.*", "is_original")

@@ -157,6 +157,37 @@ def test_a_thousand_scattered_keys_read_about_as_much_of_a_store_ten_times_as_la
         assert cost(400_000) < 1.2 * cost(40_000)
 
 
+def test_late_and_new_days_read_little_more_of_a_history_ten_times_as_long(spark, tmp_path):
+    def cost(n_days: int) -> int:
+        # Two days fill a page, so that the wanted days lie on equally many pages of either history.
+        keys = "date_from_unix_date(int(id DIV 1024)) AS seen_day", "id % 1024 AS site_id"
+        history = spark.range(0, 1_024 * n_days, 1, 1).selectExpr(*keys, "id", "sin(id) AS total")
+        table = fw.KeyedTable(spark, str(tmp_path / str(n_days)), ["seen_day", "site_id"])
+        table.replace(history)
+        before, wanted = bytes_read(spark), history.where(f"id DIV 1024 IN (0, {n_days - 1})")
+        assert table.with_stored(wanted).where("stored.total = total").count() == 2_048
+        return bytes_read(spark) - before
+
+    with changed_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        # A larger file has more page indexes and checksums to read, but no more pages.
+        assert cost(400) < 1.6 * cost(40)
+
+
+def test_merging_scattered_changes_reads_about_as_much_of_a_table_ten_times_as_large(spark, tmp_path):
+    def cost(n_keys: int) -> int:
+        points = spark.range(n_keys).selectExpr("id AS pk_col", "sin(id) AS x_val", "cos(id) AS y_val", "1 AS clust_id")
+        stored = fw.StoredClustering.create(points, str(tmp_path / str(n_keys)))
+        edits = "pk_col AS change_id", "false AS is_delete", "timestamp_seconds(1) AS changed_at"
+        before = bytes_read(spark)
+        stored.merge(points.where(f"pk_col % {n_keys // 1_000} = 0").selectExpr("*", *edits))
+        read = bytes_read(spark) - before
+        assert dict(stored.read().groupBy("origin").count().collect()) == {"updated": 1_000, "kept": n_keys - 1_000}
+        return read
+
+    with changed_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        assert cost(400_000) < 1.2 * cost(40_000)
+
+
 def test_keyed_state_reports_what_enters_leaves_and_stays(spark, tmp_path):
     first = [("a", 1), ("a", 3), ("a", 3), ("b", 5), ("c", 7), ("c", 8)]
     second = [("a", 2), ("a", 0), ("b", 5), ("c", 6), ("d", 2**62 + 1)]

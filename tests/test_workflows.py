@@ -99,6 +99,16 @@ def test_keyed_table_compacts_and_ignores_repeated_or_unfinished_writes(spark, t
     assert [version.number for version in list_versions(spark, str(tmp_path)) if version.kind == "whole"] == [0, 3]
 
 
+def test_combined_rows_count_once_through_every_compaction(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = fw.KeyedTable(spark, str(tmp_path), ["key"], compact_after=2, combine=add_up)
+    for version in (0, 1, 2, 2, 3, 4):
+        table.upsert(frame(spark, [(0, 10), (version + 1, 1)], "key int, n bigint"), version)
+    assert sorted(table.read().collect()) == [(0, 50), *((key, 1) for key in range(1, 6))]
+
+
 def test_small_updates_are_merged_without_rewriting_a_large_table(spark, tmp_path):
     table = fw.KeyedTable(spark, str(tmp_path), ["key"], compact_after=2).for_sole_writer()
     table.replace(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"))
