@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,10 @@ from flockwise.llm.kernels.forest import PairTest, spanning_forest
 from flockwise.operators.components import components
 from flockwise.plans.joins import Lookup, join_lookup
 from flockwise.plans.limits import task_count
-from flockwise.plans.storage import materialize
+from flockwise.plans.storage import materialize, release, working_data
+
+# Tangled groups are dealt again for as long as that merges this share of their components.
+_WORTH_DEALING = 0.05
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,7 +48,8 @@ class GroupLinker:
         """Links that connect ``members`` ``(group, doc_id, weight)`` just as all passing pairs of a group would.
 
         A crowded group is dealt into parts, and its first member joins every part. That settles a group of
-        near copies in linear time. Whatever is still apart afterwards is settled by :meth:`_remaining_tiles`.
+        near copies in linear time, and :meth:`_dealt_again` does the same for one that hangs together by chains.
+        Whatever is still apart afterwards is settled by :meth:`_remaining_tiles`.
         """
         sizes = exprs("count(*) AS n", "min(doc_id) AS leader", f"{self._parts('sum(weight)')} AS n_parts")
         groups = materialize(members.groupBy("group").agg(*sizes).where("n > 1").drop("n"))
@@ -64,8 +69,31 @@ class GroupLinker:
         undecided = materialize(join_lookup(crowded, divided, ["group"], "left_semi"))
         loners = self.loners(undecided.select("doc_id").distinct())
         undecided = materialize(undecided.join(loners, "doc_id", "left_anti"))
+        undecided = self._dealt_again(undecided)
+        links = links.union(undecided.select("doc_id", "component_id"))
         return links.union(self._forests(self._remaining_tiles(self._untangled(undecided))))
 
+    def _dealt_again(self, undecided: DataFrame) -> DataFrame:
+        """The members with fewer components, after groups with several loose parts have met in fresh random tiles.
+
+        Of form letters, each is near only a small share of the others. But once chains have formed, a letter needs a
+        single link to join one, so each deal leaves a fixed share of the loose ones, at the cost of one row a member.
+        """
+        for deal in count():
+            with working_data() as keep:
+                if (tangled := self._layouts(undecided).where("n_loose > 1")).isEmpty():
+                    return undecided
+                tile = f"xxhash64(group, pmod(xxhash64({deal}, group, doc_id), (n_main + n_loose + 1) DIV 2)) AS tile"
+                tiles = join_lookup(undecided, tangled, ["group"]).selectExpr(tile, "doc_id", "component_id")
+                merges = connected_components(self._forests(tiles)).toDF("component_id", "into")
+                has_paid = merges.count() >= _WORTH_DEALING * tiles.select("component_id").distinct().count()
+                merged = join_lookup(undecided, merges, ["component_id"], "left")
+                merged = merged.withColumn("component_id", F.coalesce("into", "component_id")).drop("into")
+                earlier, undecided = undecided, keep(materialize(merged))
+            release(earlier)
+            if not has_paid:
+                return undecided
+
     def _untangled(self, undecided: DataFrame) -> DataFrame:
         """Groups with several parts of loose members would pair all those parts, so their members are regrouped."""
         if (tangled := materialize(self._layouts(undecided).where("n_loose > 1"))).isEmpty():

@@ -8,7 +8,7 @@ import pytest
 
 from flockwise import llm
 from flockwise.llm import jobs
-from flockwise.llm.components import connected_components
+from flockwise.llm.components import GroupLinker, connected_components
 from flockwise.llm.kernels.minhash import SetBlock, differing_bits
 from flockwise.llm.kernels.words import split_words
 from tests.llm import brute_force
@@ -49,6 +49,22 @@ def test_crowded_buckets_lose_no_link(spark, limits):
     assert groups_of(llm.near_duplicate_groups(documents(spark, texts), part_rows=12)) == expected
 
 
+def test_form_letters_are_grouped_as_by_all_pairs_without_pairing_all_parts(spark, monkeypatch):
+    # Made-up form letters with ten fields, of which near copies share at least six.
+    rng, template, tile_rows, forests = random.Random(3), words(200, "form"), [], GroupLinker._forests
+    letters = [[rng.choice("wxyz") if no % 20 == 9 else word for no, word in enumerate(template)] for _ in range(900)]
+    texts = [" ".join(letter) for letter in letters]
+
+    def counted(linker, tiles):
+        tile_rows.append(tiles.count() if "text" in linker.payloads.columns else 0)
+        return forests(linker, tiles)
+
+    monkeypatch.setattr(GroupLinker, "_forests", counted)
+    found = groups_of(llm.near_duplicate_groups(documents(spark, texts), part_rows=30))
+    assert found == brute_force.near_duplicate_groups(dict(enumerate(texts)), 5)
+    assert sum(tile_rows) < 12 * len(texts)
+
+
 def test_the_exact_test_on_many_pairs_equals_that_on_plain_sets():
     rng, template = random.Random(2), words(120, "form")
     letters = [[rng.choice("xyz") if no % 15 == 0 else word for no, word in enumerate(template)] for _ in range(60)]
