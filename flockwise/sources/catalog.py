@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.plans.storage import hadoop_path, result_folder
-from flockwise.sources.publishing import publish
+from flockwise.sources.publishing import finish_publishing, publish
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ def is_taken(spark: SparkSession, table: str) -> bool:
 def read_result(spark: SparkSession, table: str) -> DataFrame:
     """The rows stored under a name or path, by this session or an earlier one."""
     if _is_path(table):
+        finish_publishing(spark, table)
         return spark.read.parquet(table)
     _find_table(spark, table)
     return spark.table(table)
@@ -124,9 +125,12 @@ def _find_table(spark: SparkSession, table: str) -> bool:
 
 def _is_finished(spark: SparkSession, folder: str) -> bool:
     files, path = hadoop_path(spark, folder)
-    if files.exists(path) and not files.exists(path.suffix("/_SUCCESS")):
+    if not files.exists(path):
+        return False
+    finish_publishing(spark, folder)
+    if not files.exists(path.suffix("/_SUCCESS")):
         raise ValueError(f"{folder} exists but holds no finished result")
-    return files.exists(path)
+    return True
 
 
 def _folder_in_warehouse(spark: SparkSession, table: str) -> str | None:

@@ -1,49 +1,135 @@
 """Folders that appear whole or not at all.
 
-Content is written beside its place under a name that readers skip, and then renamed. That is a single step on
-HDFS, on local disks and on object stores with real folders. A store that renames by copying can show part of a
-folder for as long as the copy takes.
+Content is written beside its place under a name that readers skip, and then renamed. That is a single step on HDFS,
+on local disks and on object stores with real folders. Other stores rename file by file and can be interrupted halfway.
+So an empty *note* stands beside a folder while it moves, and whoever opens the target next completes the move.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import re
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from flockwise.plans.storage import hadoop_path
 
+log = logging.getLogger(__name__)
+
 # Spark and Hadoop skip names that start with one of these.
 _HIDDEN = ("_", ".")
+# A note is named after the staged folder, and digests of the target's name and of the names of all files.
+_NOTE = re.compile(r"(?P<staged>_staged-\w+)-(?P<target>\w+)-(?P<content>\w+)")
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], object]) -> bool:
     """Let ``write`` fill a new folder, and give that folder the path ``target``.
 
-    If ``write`` fails, ``target`` stays free and the same call can simply be repeated. Returns ``False``, and changes
-    nothing, if ``target`` exists or another job publishes it first.
+    If ``write`` fails, ``target`` stays free and the same call can simply be repeated. Returns ``False``, and adds
+    nothing of its own, if ``target`` exists or another job publishes it first.
     """
     files, final = hadoop_path(spark, target)
     if files.exists(final):
+        finish_publishing(spark, target)
         return False
     name = f"_staged-{uuid.uuid4().hex}"
-    staged = spark._jvm.org.apache.hadoop.fs.Path(files.makeQualified(final).getParent(), name)
+    staged = _beside(spark, files.makeQualified(final), name)
     files.mkdirs(staged)
     try:
         write(staged.toString())
-        if not files.exists(final) and not files.rename(staged, final) and not files.exists(final):
-            raise OSError(f"could not publish {target}")
-        # Renaming onto a folder that has just appeared moves ours inside it.
-        if files.exists(inside := final.suffix(f"/{name}")):
-            staged = inside
-        return not files.exists(staged)
-    finally:
+        note = staged.suffix(f"-{_digest(final.getName())}-{_digest(*_sizes_in(files, staged))}")
+        files.createNewFile(note)
+    except BaseException:
         files.delete(staged, True)
+        raise
+    # If this raises, some files may have moved, so the others and the note must stay.
+    is_moved = not files.exists(final) and (_rename(files, staged, final) or _complete(spark, files, note, final))
+    # Renaming onto a folder that has just appeared moves ours inside it.
+    is_inside = files.exists(inside := final.suffix(f"/{name}"))
+    files.delete(note, False)
+    files.delete(inside if is_inside else staged, True)
+    if not files.exists(final):
+        raise OSError(f"could not publish {target}")
+    return is_moved and not is_inside
 
 
 def published(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what has been published directly inside ``folder``, in order."""
+    """The names of what has been published directly inside ``folder``, in order. Each is complete."""
     files, path = hadoop_path(spark, folder)
-    names = (entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else ()
-    return sorted(name for name in names if not name.startswith(_HIDDEN))
+    names = [entry.getPath().getName() for entry in _entries(files, path)]
+    moving = {note["target"] for note in map(_NOTE.fullmatch, names) if note}
+    visible = sorted(name for name in names if not name.startswith(_HIDDEN))
+    for name in visible:
+        if _digest(name) in moving:
+            finish_publishing(spark, f"{folder}/{name}")
+    return visible
+
+
+def finish_publishing(spark: SparkSession, target: str) -> None:
+    """Complete ``target`` if the job that published it died while its files were moving. Nothing is deleted.
+
+    Raises:
+        OSError: if it is incomplete and cannot be completed.
+    """
+    files, final = hadoop_path(spark, target)
+    if files.exists(final):
+        is_note = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"_staged-*-{_digest(final.getName())}-*")
+        for note in files.listStatus(files.makeQualified(final).getParent(), is_note):
+            _complete(spark, files, note.getPath(), final)
+
+
+def _complete(spark: SparkSession, files, note, final) -> bool:
+    """Move what is still staged, but only if that and what has arrived are exactly the files of the note."""
+    parts = _NOTE.fullmatch(note.getName())
+    staged = _beside(spark, note, parts["staged"])
+    # In this order, a file that moves meanwhile is seen twice and never missed.
+    waiting, arrived = _sizes_in(files, staged), _sizes_in(files, final)
+    if not files.exists(final) or _digest(*waiting | arrived) != parts["content"]:
+        return False
+    for name, size in waiting.items():
+        place = final.suffix(name)
+        if name not in arrived:
+            files.mkdirs(place.getParent())
+            _rename(files, staged.suffix(name), place)
+        if not files.exists(place) or files.getFileStatus(place).getLen() != size:
+            raise OSError(f"could not complete {place.toString()} from {staged.toString()}")
+    return True
+
+
+def _rename(files, source, target) -> bool:
+    try:
+        return files.rename(source, target)
+    except Py4JJavaError:
+        log.warning("renaming %s failed", source.toString(), exc_info=True)
+        return False
+
+
+def _sizes_in(files, folder, prefix: str = "") -> dict[str, int]:
+    """The size of every file at any depth, by its path from ``folder`` on."""
+    sizes = {}
+    for entry in _entries(files, folder):
+        name = f"{prefix}/{entry.getPath().getName()}"
+        sizes |= _sizes_in(files, entry.getPath(), name) if entry.isDirectory() else {name: entry.getLen()}
+    return sizes
+
+
+def _entries(files, folder) -> list:
+    """What a folder holds; nothing if it is missing, or another job moves it away just now."""
+    try:
+        return list(files.listStatus(folder))
+    except Py4JJavaError:
+        if files.exists(folder):
+            raise
+        return []
+
+
+def _beside(spark: SparkSession, path, name: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), name)
+
+
+def _digest(*names: str) -> str:
+    return hashlib.sha256("\0".join(sorted(names)).encode()).hexdigest()[:32]

@@ -12,7 +12,7 @@ from flockwise.operators.describing import name_clusters
 from flockwise.operators.scoring.silhouette import silhouette_score
 from flockwise.plans.storage import working_data
 from flockwise.sources.catalog import read_result
-from flockwise.sources.publishing import publish
+from flockwise.sources.publishing import finish_publishing, publish
 
 
 class Report(NamedTuple):
@@ -50,4 +50,5 @@ def publish_report(
 
 def read_report(spark: SparkSession, folder: str) -> Report:
     """A report that :func:`publish_report` has stored."""
+    finish_publishing(spark, folder)
     return Report(*(spark.read.parquet(f"{folder}/{name}") for name in Report._fields))
