@@ -58,7 +58,7 @@ from flockwise.operators.points import (
     unpack_vectors,
     usable,
 )
-from flockwise.operators.reduction import PrincipalAxes, principal_axes
+from flockwise.operators.reduction import PrincipalAxes, leading_axes, principal_axes
 from flockwise.operators.scoring.estimates import silhouette_estimate, silhouette_per_group, silhouette_samples_estimate
 from flockwise.operators.scoring.indices import label_agreement, silhouette_squared, validity_indices
 from flockwise.operators.scoring.silhouette import (
@@ -182,6 +182,7 @@ __all__ = [
     "label_usable",
     "last_change",
     "latest_versions",
+    "leading_axes",
     "learn_cluster_names",
     "load_model",
     "mark_drawn",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import flockwise as fw
+from flockwise.functions.geometry import XY
 from flockwise.jobs import inputs
 from flockwise.sources.catalog import fresh_namespace, fresh_table, save_table, table_in
 from flockwise.sources.dataset import read_table
@@ -50,6 +51,17 @@ def embedding_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return axes.as_table(spark).select("axis_no", "variance", "share")
 
 
+def embedding_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every row of ``embeddings`` on a chart of the two leading axes, by a plan that suits any width.
+
+    ``residual`` is how far the embedding lies from that plane, so a large one marks a row that the chart misplaces.
+    """
+    size = inputs.EMBEDDING_SIZE
+    vectors = fw.complete_vectors(read_table(spark, data_dir, "embeddings"), "embedding", size)
+    axes = fw.leading_axes(vectors, size)
+    return axes.project(vectors).select("vec_id", *XY, axes.residual().alias("residual"))
+
+
 def neighbor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of ``points`` is from its fifth nearest neighbour, to spot strays and choose a density radius."""
     return fw.neighbor_distance(inputs.points(spark, data_dir), 5)

@@ -11,46 +11,57 @@ _TIE = 1e-12
 
 
 class Moments(NamedTuple):
-    """The number of vectors, their mean, and the summed outer products of their offsets from that mean."""
+    """The number of vectors, their mean, and the summed ``squares`` and outer ``products`` of their offsets from it.
+
+    With ``directions``, the matrix of products is never formed, but only what it makes of those columns.
+    """
 
     n: float
+    squares: float
     mean: np.ndarray
     products: np.ndarray
 
     @classmethod
-    def none(cls, size: int) -> Moments:
-        return cls(0.0, np.zeros(size), np.zeros((size, size)))
+    def none(cls, size: int, directions: np.ndarray | None = None) -> Moments:
+        return cls(0.0, 0.0, np.zeros(size), np.zeros((size, size) if directions is None else directions.shape))
 
     @classmethod
-    def of(cls, vectors: np.ndarray) -> Moments:
+    def of(cls, vectors: np.ndarray, directions: np.ndarray | None = None) -> Moments:
         """Offsets from the first vector keep all digits far from the origin, and are exactly 0 where none differs."""
         offsets = vectors - vectors[0]
         offsets -= (shift := offsets.mean(axis=0))
-        return cls(float(len(vectors)), vectors[0] + shift, offsets.T @ offsets)
+        products = offsets.T @ _along(offsets, directions)
+        return cls(float(len(vectors)), np.vdot(offsets, offsets), vectors[0] + shift, products)
 
     @classmethod
     def from_bytes(cls, data: bytes, size: int) -> Moments:
         values = np.frombuffer(data)
-        return cls(values[0], values[1 : size + 1], values[size + 1 :].reshape(size, size))
+        return cls(*values[:2], values[2 : size + 2], values[size + 2 :].reshape(size, -1))
 
     def to_bytes(self) -> bytes:
-        return np.concatenate([[self.n], self.mean, self.products.ravel()]).tobytes()
+        return np.concatenate([[self.n, self.squares], self.mean, self.products.ravel()]).tobytes()
 
-    def merge(self, other: Moments) -> Moments:
+    def merge(self, other: Moments, directions: np.ndarray | None = None) -> Moments:
         """The moments of both sets of vectors together."""
         if not other.n:
             return self
         share, step = other.n / (self.n + other.n), other.mean - self.mean
-        between = np.outer(step * (self.n * share), step)
-        return Moments(self.n + other.n, self.mean + share * step, self.products + other.products + between)
+        pull = step * (self.n * share)
+        products = self.products + other.products + np.outer(pull, _along(step, directions))
+        return Moments(self.n + other.n, self.squares + other.squares + pull @ step, self.mean + share * step, products)
 
     def axes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The variance along each principal axis, largest first, and the axes as rows.
-
-        Each axis has length 1, and the first of its largest entries is positive.
-        """
+        """The variance along each principal axis, largest first, and the :func:`oriented` axes as rows."""
         variances, columns = np.linalg.eigh(self.products / max(self.n, 1))
-        axes = columns.T[::-1]
-        sizes = np.abs(axes)
-        leading = np.argmax(sizes >= (1 - _TIE) * sizes.max(axis=1, keepdims=True), axis=1, keepdims=True)
-        return np.maximum(variances[::-1], 0), axes * np.sign(np.take_along_axis(axes, leading, axis=1)) + 0.0
+        return np.maximum(variances[::-1], 0), oriented(columns.T[::-1])
+
+
+def oriented(axes: np.ndarray) -> np.ndarray:
+    """Every row with the sign that makes the first of its largest entries positive."""
+    sizes = np.abs(axes)
+    leading = np.argmax(sizes >= (1 - _TIE) * sizes.max(axis=1, keepdims=True), axis=1, keepdims=True)
+    return axes * np.sign(np.take_along_axis(axes, leading, axis=1)) + 0.0
+
+
+def _along(vectors: np.ndarray, directions: np.ndarray | None) -> np.ndarray:
+    return vectors if directions is None else vectors @ directions

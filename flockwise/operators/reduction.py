@@ -2,46 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY
 from flockwise.functions.numeric import literal
-from flockwise.kernels.moments import Moments
+from flockwise.kernels.leading import leading_pairs
+from flockwise.kernels.moments import Moments, oriented
 from flockwise.plans.bounded import small_table
 
 # A covariance matrix of this many features takes 32 MB.
-_MOST_FEATURES = 2_048
+MOST_AXES = 2_048
+# Longer sums are too much for generated code, and are left to NumPy.
+_MOST_TERMS = 512
 # The moments of all tasks are merged in this many groups, and only those are fetched.
 _MERGED_PARTS = 8
-_AXES = "axis_no int, variance double, share double, loadings array<double>, origin array<double>"
+_AXES = (
+    "axis_no int, variance double, share double, loadings array<double>, origin array<double>, total_variance double"
+)
 
 
 @dataclass(frozen=True)
 class PrincipalAxes:
-    """The mean of some vectors, all their principal ``axes`` as rows, and the population variance along each."""
+    """The mean of some vectors, their first or all principal ``axes`` as rows, and the population variance along each.
+
+    Axes have length 1. ``total_variance`` is that of the whole vectors.
+    """
 
     origin: np.ndarray
     variances: np.ndarray
     axes: np.ndarray
+    total_variance: float
 
     @classmethod
     def from_table(cls, table: DataFrame) -> PrincipalAxes:
         """Read what :meth:`as_table` gave, so that later rows can be placed on the same chart."""
-        rows = table.orderBy("axis_no").limit(_MOST_FEATURES).select("origin", "variance", "loadings").collect()
-        origins, variances, axes = map(np.array, zip(*rows, strict=True))
-        return cls(origins[0], variances, axes)
+        rows = table.orderBy("axis_no").limit(MOST_AXES).select("origin", "variance", "loadings", "total_variance")
+        origins, variances, axes, totals = map(np.array, zip(*rows.collect(), strict=True))
+        return cls(origins[0], variances, axes, totals[0])
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per axis: its ``variance``, that variance's ``share`` of the total, and its ``loadings``."""
+        common = {"origin": self.origin, "total_variance": self.total_variance}
         rows = (
-            {"axis_no": no, "variance": along, "share": self._share(along), "loadings": axis, "origin": self.origin}
+            {"axis_no": no, "variance": along, "share": self._share(along), "loadings": axis, **common}
             for no, (along, axis) in enumerate(zip(self.variances, self.axes, strict=True), 1)
         )
         return small_table(spark, rows, _AXES)
@@ -53,46 +63,87 @@ class PrincipalAxes:
     def project(self, vectors: DataFrame, names: Sequence[str] = XY) -> DataFrame:
         """Add one column per name: the place of ``vector`` along the first axis, the second and so on.
 
-        It is a projection in generated code, so it also works on a stream. Names beyond the last axis get 0.
+        Nothing is shuffled, so it also works on a stream. Names beyond the last axis get 0.
         """
-        places = [_dot(self._offsets, axis) for axis in self.axes[: len(names)]] + ["0D"] * len(names)
-        return vectors.withColumns({name: F.expr(place) for name, place in zip(names, places, strict=False)})
+        places = [self._place_along(axis) for axis in self.axes[: len(names)]] + [F.lit(0.0)] * len(names)
+        return vectors.withColumns(dict(zip(names, places, strict=False)))
+
+    def residual(self, count: int = len(XY)) -> Column:
+        """The distance from ``vector`` to its place along the first ``count`` axes: what a chart does not show."""
+        axes = self.axes[:count]
+        return self._from_offsets(lambda offsets: np.linalg.norm(offsets - offsets @ axes.T @ axes, axis=1))
+
+    def _place_along(self, axis: np.ndarray) -> Column:
+        if len(axis) > _MOST_TERMS:
+            # Unlike a matrix product, this rounds a row alike wherever it lies in its batch.
+            return self._from_offsets(lambda offsets: (offsets * axis).sum(axis=1))
+        return F.expr(_dot([f"(get(vector, {no}) - {literal(mean)})" for no, mean in enumerate(self.origin)], axis))
 
-    @property
-    def _offsets(self) -> list[str]:
-        return [f"(get(vector, {no}) - {literal(mean)})" for no, mean in enumerate(self.origin)]
+    def _from_offsets(self, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+        origin = self.origin
+
+        def apply(vectors: pa.Array) -> pa.Array:
+            return pa.array(compute(_as_matrix(vectors, len(origin)) - origin))
+
+        # This keeps Spark from moving the call before the filter that lets only complete vectors through.
+        return F.arrow_udf(apply, "double").asNondeterministic()("vector")
 
     def _share(self, variance: float) -> float | None:
-        total = self.variances.sum()
-        return float(variance / total) if total else None
+        return min(float(variance / self.total_variance), 1.0) if self.total_variance else None
 
 
 def principal_axes(vectors: DataFrame, size: int) -> PrincipalAxes:
     """The exact principal axes of the column ``vector``, as :func:`flockwise.complete_vectors` gives it.
 
     The table is read once and not shuffled: every task hands on a single covariance matrix. Features are not scaled,
-    and equal vectors each count. Without rows, nothing varies.
+    and equal vectors each count. Without rows, nothing varies. :func:`leading_axes` takes wider vectors.
+    """
+    if not 1 <= size <= MOST_AXES:
+        raise ValueError(f"all axes can be found for 1 to {MOST_AXES} features, not {size}; see leading_axes")
+    total = _moments(vectors, np.zeros(size))
+    variances, axes = total.axes()
+    return PrincipalAxes(total.mean, variances, axes, variances.sum())
+
+
+def leading_axes(vectors: DataFrame, size: int, count: int = len(XY)) -> PrincipalAxes:
+    """The first ``count`` of :func:`principal_axes`, for vectors of any width.
+
+    No covariance matrix is formed, so memory and arithmetic grow with ``size`` and not with its square. Instead the
+    table is scanned several times, until the axes hold to about 12 digits: seldom more than five times where a few
+    axes stand out, and some dozen times for pure noise. Cache ``vectors`` if they are costly to compute.
     """
-    if not 1 <= size <= _MOST_FEATURES:
-        raise ValueError(f"vectors must have 1 to {_MOST_FEATURES} features, not {size}")
+    if size < 1 or not 1 <= count <= MOST_AXES:
+        raise ValueError(f"give at least one feature, and ask for 1 to {MOST_AXES} axes")
+    total = _moments(vectors, np.zeros(size), np.zeros((size, 0)))
+    n = max(total.n, 1)
+    variances, axes = leading_pairs(lambda block: _moments(vectors, total.mean, block).products / n, size, count)
+    return PrincipalAxes(total.mean, variances, oriented(axes), total.squares / n)
+
+
+def _moments(vectors: DataFrame, origin: np.ndarray, directions: np.ndarray | None = None) -> Moments:
+    """The moments of all offsets from ``origin``, in one scan."""
+    size = len(origin)
 
     def merged(parts: Iterable[Moments]) -> Moments:
-        return reduce(Moments.merge, parts, Moments.none(size))
+        return reduce(lambda total, part: total.merge(part, directions), parts, Moments.none(size, directions))
 
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Moments]:
         return (Moments.from_bytes(data.as_py(), size) for batch in batches for data in batch["moments"])
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch["vector"].flatten().to_numpy().reshape(-1, size) for batch in batches if batch.num_rows)
-        yield pa.record_batch({"moments": [merged(map(Moments.of, blocks)).to_bytes()]})
+        blocks = (_as_matrix(batch["vector"], size) - origin for batch in batches if batch.num_rows)
+        yield pa.record_batch({"moments": [merged(Moments.of(block, directions) for block in blocks).to_bytes()]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"moments": [merged(unpacked(batches)).to_bytes()]})
 
     per_task = vectors.select("vector").mapInArrow(measure, "moments binary")
     parts = per_task.withColumn("part", F.spark_partition_id() % _MERGED_PARTS).groupBy("part")
-    total = merged(unpacked(parts.applyInArrow(merge, "moments binary").toArrow().sort_by("moments").to_batches()))
-    return PrincipalAxes(total.mean, *total.axes())
+    return merged(unpacked(parts.applyInArrow(merge, "moments binary").toArrow().sort_by("moments").to_batches()))
+
+
+def _as_matrix(vectors: pa.Array, size: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, size)
 
 
 def _dot(values: Sequence[str], weights: np.ndarray) -> str:

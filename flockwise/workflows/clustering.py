@@ -20,7 +20,7 @@ from flockwise.operators.points import (
     require_key,
     table_of,
 )
-from flockwise.operators.reduction import PrincipalAxes, principal_axes
+from flockwise.operators.reduction import MOST_AXES, PrincipalAxes, leading_axes, principal_axes
 from flockwise.operators.scoring.silhouette import silhouette_score
 from flockwise.operators.spatial.density import density_clusters
 from flockwise.plans.storage import cached, working_data
@@ -58,7 +58,8 @@ def cluster_vector_table(
     """Like :func:`cluster_table`, for a column of ``size`` features that is first reduced to two coordinates.
 
     ``x_val`` and ``y_val`` are each vector's place along the two principal axes, so the result can be scored and
-    charted like any other. Rows without exactly ``size`` finite features are dropped.
+    charted like any other. Rows without exactly ``size`` finite features are dropped. Vectors may have any width:
+    where a covariance matrix would be too large, the same two axes are found in several scans.
 
     Returns:
         The axes, or ``None`` if the table exists.
@@ -69,7 +70,7 @@ def cluster_vector_table(
     require_k(k)
     require_key(rows, pk)
     vectors = complete_vectors(rows, vector, size)
-    axes = principal_axes(vectors, size)
+    axes = principal_axes(vectors, size) if size <= MOST_AXES else leading_axes(vectors, size)
     with working_data():
         points = prepare_points(axes.project(vectors), pk, *XY, check_key=False)
         return axes if save_clusters(cluster_labels(points, k, seed), table) else None

@@ -233,6 +233,18 @@ def test_reduce_and_cluster(tables):
         assert_close(result["kept_share"], variances[:2].sum() / traits.var(axis=0).sum())
 
 
+def test_embedding_map(tables):
+    result, rows = tables.run(preparing.embedding_map, "vec_id"), tables.read("embeddings")
+    given = zip(rows["vec_id"], rows["embedding"])
+    complete = {key: vector for key, vector in given if np.shape(vector) == (64,) and np.isfinite(vector).all()}
+    assert result["vec_id"].tolist() == list(complete)
+    if complete:
+        vectors = np.array(list(complete.values()), dtype=float)
+        places = (vectors - vectors.mean(axis=0)) @ brute_force.principal_axes(vectors)[1].T
+        assert_close(xy(result), places[:, :2])
+        assert_close(result["residual"], np.linalg.norm(places[:, 2:], axis=1))
+
+
 def test_embedding_axes(tables):
     result, vectors = tables.run(preparing.embedding_axes, "axis_no"), tables.read("embeddings")["embedding"]
     vectors = np.array([v for v in vectors if v is not None and len(v) == 64 and np.isfinite(v).all()], dtype=float)

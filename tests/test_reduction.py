@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 import flockwise as fw
+from flockwise.kernels.leading import leading_pairs
 from flockwise.sources.catalog import fresh_table
 from tests.support import brute_force
-from tests.support.checks import assert_close, fetch, xy
+from tests.support.checks import assert_close, assert_standstill, fetch, xy
 from tests.support.frames import frame
 
 NAN = float("nan")
@@ -47,6 +48,54 @@ def test_stored_axes_place_later_rows_on_the_same_chart(spark, tmp_path):
     assert axes.project(vectors_of(spark, [[7.0]])).select("x_val", "y_val").collect() == [(5, 0)]
 
 
+@pytest.mark.parametrize(("size", "offset"), [(1, 0), (3, 0), (150, 0), (150, 1e9)])
+def test_leading_axes_equal_the_first_of_all_axes(spark, size, offset):
+    values = offset + np.random.default_rng(size).normal(size=(300, size))
+    vectors = vectors_of(spark, values).repartition(3)
+    first, every = fw.leading_axes(vectors, size), fw.principal_axes(vectors, size)
+    assert_close(first.variances, every.variances[:2], rtol=1e-6)
+    assert_close(first.axes, every.axes[:2], 1e-5 if offset else 1e-9)
+    assert_close(fw.PrincipalAxes.from_table(first.as_table(spark)).kept_share(), every.kept_share(), rtol=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("variances", "most_scans"),
+    [(0.9 ** np.arange(2_000), 5), (np.linspace(1, 0, 2_000), 100), (np.ones(2_000), 1), (np.zeros(2_000), 1)],
+    ids=["falling", "flat", "equal", "none"],
+)
+def test_leading_pairs_settle_in_few_scans_of_narrow_blocks(variances, most_scans):
+    widths = []
+
+    def times(block: np.ndarray) -> np.ndarray:
+        widths.append(block.shape[1])
+        return variances[:, None] * block
+
+    found, axes = leading_pairs(times, len(variances), 2)
+    assert_close(found, variances[:2])
+    assert_close(axes * variances, axes * found[:, None])
+    assert_close(axes @ axes.T, np.eye(2))
+    assert len(widths) <= most_scans
+    assert max(widths) < 50
+
+
+def test_vectors_too_wide_for_a_covariance_matrix_are_clustered(spark):
+    rng, size, table = np.random.default_rng(0), 3_072, fresh_table(spark, "t")
+    values = rng.normal(size=(90, size)) + rng.normal(size=(3, size)).repeat([20, 30, 40], axis=0)
+    incomplete = frame(spark, [(-1, None), (-2, [1.0]), (-3, [NAN] * size)], "pk_col bigint, vector array<double>")
+    axes = fw.cluster_vector_table(vectors_of(spark, values).union(incomplete), "pk_col", "vector", size, 3, table)
+    result, (variances, directions) = fetch(spark.table(table), "pk_col"), brute_force.principal_axes(values)
+    assert_close(axes.kept_share(), variances[:2].sum() / variances.sum())
+    assert_close(xy(result), (values - values.mean(axis=0)) @ directions[:2].T)
+    assert_standstill(xy(result), result["clust_id"], 3)
+
+
+def test_constant_wide_vectors_lie_at_the_origin_of_the_chart(spark):
+    vectors = vectors_of(spark, [np.linspace(0.1, 1e9 / 3, 600)] * 20).repartition(3)
+    axes = fw.leading_axes(vectors, 600)
+    assert axes.kept_share() is None
+    assert axes.project(vectors).select("x_val", "y_val", axes.residual()).distinct().collect() == [(0, 0, 0)]
+
+
 def test_gaps_are_filled_by_the_measures_that_a_row_has(spark):
     complete = [(1, 0, 0.0, 7), (2, 0, 0.0, 7), (3, 10, 1000.0, 7)]
     rows = [*complete, (4, 9, NAN, 500), (5, None, 100.0, None), (6, None, float("inf"), None)]
