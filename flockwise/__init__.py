@@ -75,7 +75,7 @@ from flockwise.operators.scoring.vectors import vector_silhouette
 from flockwise.operators.spatial.density import density_clusters
 from flockwise.operators.spatial.neighbors import neighbor_distance, review_labels
 from flockwise.operators.summary import point_summary
-from flockwise.operators.versions import assign_as_of, last_change, latest_versions
+from flockwise.operators.versions import assign_as_of, compare_versions, last_change, latest_versions
 from flockwise.sources.catalog import read_result, save_clusters
 from flockwise.sources.centre_store import CentreStore, ConcurrentUpdateError
 from flockwise.sources.generator import demo_boxes, generate_points
@@ -97,7 +97,7 @@ from flockwise.workflows.clustering import (
     install_demo,
     score_table,
 )
-from flockwise.workflows.drift import refit_drifted
+from flockwise.workflows.drift import refit_drifted, revert_worse
 from flockwise.workflows.maintenance import StoredClustering, refit_after_changes, relabel_table
 from flockwise.workflows.reports import Report, publish_report, read_report
 from flockwise.workflows.requests import run_cluster_requests, run_score_requests
@@ -156,6 +156,7 @@ __all__ = [
     "cluster_vector_table",
     "clustered_series",
     "cohesion",
+    "compare_versions",
     "complete_vectors",
     "consensus_clusters",
     "demo_boxes",
@@ -206,6 +207,7 @@ __all__ = [
     "refit_drifted",
     "refit_per_group",
     "relabel_table",
+    "revert_worse",
     "review_labels",
     "run_cluster_requests",
     "run_score_requests",

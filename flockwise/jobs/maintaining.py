@@ -52,6 +52,24 @@ def refit_drifted_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def compare_site_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every version of ``site_centres`` fitted the sightings of its time, beside the version it replaced."""
+    sightings = inputs.sightings(spark, data_dir, "site_id", "seen_at")
+    return fw.compare_versions(sightings, read_table(spark, data_dir, "site_centres"), "site_id", "seen_at")
+
+
+def revert_worse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the latest change of the sites that it made fit over a tenth worse, in a copy of ``site_centres``.
+
+    Every site's centres are read back as they then stand, with whether they were ``reverted``.
+    """
+    store = fw.CentreStore(spark, result_folder(spark, "site_centres"), "site_id")
+    store.add(read_table(spark, data_dir, "site_centres"))
+    report = fw.revert_worse(store, inputs.sightings(spark, data_dir, "site_id", "seen_at"), "seen_at")
+    outcomes = report.selectExpr("site_id", "reverted_from IS NOT NULL AS reverted")
+    return fw.latest_versions(store.read(), "site_id").drop("age").join(outcomes, "site_id")
+
+
 def cluster_weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one clustering of the sightings per week, and rehearse the recovery from a failed save.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockwise.functions.geometry import CENTRE_XY
-from flockwise.functions.numeric import exprs, finite
+from flockwise.functions.geometry import CENTRE_XY, XY
+from flockwise.functions.numeric import exprs, finite, steady_mean
 from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
 from flockwise.plans.joins import Lookup
@@ -40,6 +40,29 @@ def assign_as_of(points: DataFrame, centres: DataFrame, group: str, time: str) -
     return CentreHistory(centres, group).assign(points, time)
 
 
+def predecessors(centres: DataFrame, group: str) -> DataFrame:
+    """For every version but a group's first, the centres that it replaced, under its own ``valid_from``."""
+    following = F.lead("valid_from").over(Window.partitionBy(group).orderBy("valid_from"))
+    ends = centres.select(group, "valid_from").distinct().withColumn("_end", following).where("_end IS NOT NULL")
+    return centres.join(ends, [group, "valid_from"]).withColumn("valid_from", F.col("_end")).drop("_end")
+
+
+def compare_versions(points: DataFrame, centres: DataFrame, group: str, time: str) -> DataFrame:
+    """Say whether each version did better than the one it replaced would have done, on the points of its own time.
+
+    Every version gets a row with those points ``n``, when one was ``last_seen``, their ``mean_dist`` to its nearest
+    centre, and their ``prev_mean_dist`` under the version before. A mean is null without points or usable centres.
+    The points are looked up twice where they lie, and only partial sums per version are shuffled for the result.
+    """
+    under_own = assign_as_of(points.select(group, time, *XY), centres, group, time)
+    under_own = under_own.withColumnsRenamed({"valid_from": "_own_from", "dist": "_own_dist"})
+    under_both = assign_as_of(under_own, predecessors(centres, group), group, time)
+    means = f"{steady_mean('_own_dist')} AS mean_dist", f"{steady_mean('dist')} AS prev_mean_dist"
+    versions = under_both.groupBy(group, F.col("_own_from").alias("valid_from"))
+    figures = versions.agg(*exprs("count(*) AS n", f"max({time}) AS last_seen", *means))
+    return centres.select(group, "valid_from").distinct().join(figures, [group, "valid_from"], "left").fillna(0, ["n"])
+
+
 class CentreHistory:
     """All versions, packed once for any number of :func:`assign_as_of` lookups.
 

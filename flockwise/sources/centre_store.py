@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.functions.geometry import CENTRE_XY
 from flockwise.sources.publishing import publish, published
 
+_SNAPSHOTS = "_snapshots"
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job has added to a store since this one looked at it."""
@@ -21,6 +25,8 @@ class CentreStore:
 
     def __init__(self, spark: SparkSession, folder: str, group: str) -> None:
         self.spark, self.folder, self.group = spark, folder, group
+        # Listed in this order, a snapshot never holds an addition that this object does not know.
+        self._n_compacted = int(max(published(spark, f"{folder}/{_SNAPSHOTS}"), default=0))
         self._additions = published(spark, folder)
 
     @property
@@ -32,17 +38,37 @@ class CentreStore:
         """All versions."""
         if not self._additions:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return self.spark.read.parquet(*(f"{self.folder}/{name}" for name in self._additions))
+        snapshot = [f"{_SNAPSHOTS}/{self._n_compacted:010d}"] if self._n_compacted else []
+        parts = snapshot + self._additions[self._n_compacted :]
+        return self.spark.read.parquet(*(f"{self.folder}/{part}" for part in parts))
 
     def add(self, versions: DataFrame) -> None:
-        """Store further versions, and keep all earlier ones.
+        """Store further versions, and keep all earlier ones. Nothing is stored if this raises.
 
         Raises:
-            ConcurrentUpdateError: if another job has added some meanwhile. Nothing is stored then.
+            ConcurrentUpdateError: if another job has added some meanwhile.
+            ValueError: if a group already has a version that starts at the same time, since the two would merge.
         """
-        name = f"{self.n_additions:010d}"
-        rows = versions.select(self.group, "valid_from", "clust_id", *CENTRE_XY).hint("rebalance")
-        write = rows.sortWithinPartitions(self.group).write.mode("append").parquet
+        name, rows = f"{self.n_additions:010d}", versions.select(self.group, "valid_from", "clust_id", *CENTRE_XY)
+
+        def write(folder: str) -> None:
+            if self._additions and not self.read().join(rows, [self.group, "valid_from"], "left_semi").isEmpty():
+                raise ValueError(f"{self.folder} already holds one of these versions")
+            self._write(rows, folder)
+
         if not publish(self.spark, f"{self.folder}/{name}", write):
             raise ConcurrentUpdateError(f"{self.folder} has changed; open it again and repeat the job")
         self._additions.append(name)
+
+    def compact(self) -> None:
+        """Copy all additions into one snapshot, so that later reads open a few large files instead of many small ones.
+
+        The additions stay, so it is safe while other jobs read or add.
+        """
+        if self.n_additions > max(self._n_compacted, 1):
+            snapshot = f"{self.folder}/{_SNAPSHOTS}/{self.n_additions:010d}"
+            publish(self.spark, snapshot, partial(self._write, self.read()))
+            self._n_compacted = self.n_additions
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance").sortWithinPartitions(self.group).write.mode("append").parquet(folder)

@@ -1,8 +1,9 @@
-"""Finding the groups whose centres no longer fit their points, and refitting only those."""
+"""Finding the groups whose centres no longer fit their points, and refitting or reverting only those."""
 
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from flockwise.functions.numeric import exprs, finite, literal, steady_sum
 from flockwise.operators.assign import assign_from_array
 from flockwise.operators.centres import pack_centres
 from flockwise.operators.fitting.per_group import refit_per_group
-from flockwise.operators.versions import latest_versions
+from flockwise.operators.versions import compare_versions, latest_versions, predecessors
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.reuse import reusable
 from flockwise.plans.storage import materialize, working_data
@@ -20,6 +21,8 @@ from flockwise.sources.centre_store import CentreStore
 
 log = logging.getLogger(__name__)
 
+_NEXT_START = "last_seen + INTERVAL 1 SECOND"
+
 
 def refit_drifted(
     store: CentreStore, points: DataFrame, time: str, min_points: int = 5, max_mean_dist: float = 12.0
@@ -45,7 +48,7 @@ def refit_drifted(
             log.info("refitting %d group(s)", n_drifted)
             strays = materialize(join_lookup(recent.select(group, time, *XY), drifted, [group], "left_semi"))
             fits = refit_per_group(strays, current.join(drifted, group, "left_semi"), group)
-            starts = drifted.selectExpr(group, "last_seen + INTERVAL 1 SECOND AS valid_from")
+            starts = drifted.selectExpr(group, f"{_NEXT_START} AS valid_from")
             versions = materialize(fits.join(starts, group))
             new_sizes, after = _fit_of(_labelled(strays, versions, group), group, time)
             sizes = sizes.join(drifted, group, "left_anti").unionByName(new_sizes)
@@ -59,6 +62,34 @@ def refit_drifted(
         return keep(materialize(report.selectExpr(group, "clust_id", "valid_from", *CENTRE_XY, *outcome, now)))
 
 
+def revert_worse(
+    store: CentreStore, points: DataFrame, time: str, min_points: int = 5, max_ratio: float = 1.1
+) -> DataFrame:
+    """Undo every group's latest change if it made the fit worse, and report on every group.
+
+    The latest version is worse if it has met at least ``min_points``, and they lie on average over ``max_ratio`` times
+    as far from it as from the version before, or if only the one before has usable centres. That one is then added
+    again, whole, from one second after the last point on. History is kept, and a rerun adds nothing.
+
+    Returns each latest version as :func:`flockwise.compare_versions` judges it, with ``reverted_from``, the start of
+    the version that undoes it, or null.
+    """
+    group = store.group
+    with working_data() as keep:
+        recent = materialize(latest_versions(store.read(), group, 2).drop("age"))
+        latest = recent.groupBy(group).agg(F.max("valid_from").alias("valid_from"))
+        judged = compare_versions(points, recent, group, time).join(latest, [group, "valid_from"], "left_semi")
+        is_farther = f"nvl(mean_dist, {literal(math.inf)}) > {literal(max_ratio)} * prev_mean_dist"
+        undone = f"if(n >= {int(min_points)} AND {is_farther}, {_NEXT_START}, NULL) AS reverted_from"
+        report = materialize(judged.selectExpr("*", undone))
+        worse = report.where("reverted_from IS NOT NULL")
+        if n_worse := worse.count():
+            log.info("reverting %d group(s)", n_worse)
+            restored = predecessors(recent, group).join(worse, [group, "valid_from"])
+            store.add(restored.withColumn("valid_from", F.col("reverted_from")))
+        return keep(report)
+
+
 def _latest(store: CentreStore) -> DataFrame:
     return latest_versions(store.read(), store.group).where(finite(*CENTRE_XY)).drop("age")
 
