@@ -12,7 +12,7 @@ from flockwise.functions.numeric import finite
 from flockwise.operators.centres import Centres, TooManyCentresError, centres_as_points
 from flockwise.operators.nearest import with_nearest
 from flockwise.operators.points import column_of
-from flockwise.operators.spatial.searches import nearest_label
+from flockwise.operators.spatial.searches import nearest_label, nearest_labels
 from flockwise.plans.joins import join_lookup
 
 
@@ -56,15 +56,30 @@ def assign_from_array(points: DataFrame, centres: str) -> DataFrame:
 def borderline_points(points: DataFrame, centres: DataFrame | Centres, ratio: float = 0.9) -> DataFrame:
     """The points whose nearest centre is at least ``ratio`` times as far away as the second nearest.
 
-    Adds ``clust_id`` and ``dist`` for the first, and ``other_clust_id`` and ``other_dist`` for the second.
+    Adds ``clust_id`` and ``dist`` for the first, and ``other_clust_id`` and ``other_dist`` for the second. Centres
+    too many to broadcast are joined by spatial cell, with the same result.
     """
-    held = Centres.of(centres)
     points = points.drop("clust_id", "dist")
+    try:
+        both = _two_nearest(points, Centres.of(centres))
+    except TooManyCentresError:
+        both = _two_nearest_by_cell(points, centres)
+    return both.where(F.col("dist") >= ratio * F.col("other_dist"))
+
+
+def _two_nearest(points: DataFrame, held: Centres) -> DataFrame:
     ranked = with_nearest(points if len(held) > 1 else points.where("false"), held.coords, runner_up=True)
     first = [f"{held.id_at('_slot')} AS clust_id", "sqrt(_d2) AS dist"]
     second = [f"{held.id_at('_other_slot')} AS other_clust_id", "sqrt(_other_d2) AS other_dist"]
-    both = ranked.selectExpr("*", *first, *second).drop("_slot", "_d2", "_other_slot", "_other_d2")
-    return both.where(F.col("dist") >= ratio * F.col("other_dist"))
+    return ranked.selectExpr("*", *first, *second).drop("_slot", "_d2", "_other_slot", "_other_d2")
+
+
+def _two_nearest_by_cell(points: DataFrame, centres: DataFrame) -> DataFrame:
+    found = nearest_labels(points.where(finite(*XY)).select(*XY).distinct(), centres_as_points(centres), 2)
+    first = ["nearest[0].clust_id AS clust_id", "sqrt(nearest[0].d2) AS dist"]
+    second = ["get(nearest, 1).clust_id AS other_clust_id", "sqrt(get(nearest, 1).d2) AS other_dist"]
+    both = found.selectExpr(*XY, *first, *second)
+    return join_lookup(points, both, XY).select(*map(column_of, points.columns), *both.drop(*XY).columns)
 
 
 def _assign_by_cell(rows: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:

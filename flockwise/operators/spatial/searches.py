@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import XY
 from flockwise.kernels.batches import coordinates, counts, encode
 from flockwise.kernels.box_tree import PointTree
-from flockwise.kernels.nearest import nearest
+from flockwise.kernels.nearest import nearest, nearest_few
 from flockwise.kernels.ragged import as_lists, lists_by_row, row_sums
 from flockwise.operators.spatial.cells import CellIndex, cell_lists, over_points
 from flockwise.plans.storage import materialize
@@ -35,6 +35,27 @@ def nearest_label(places: DataFrame, labelled: DataFrame, features: Sequence[str
     return best.selectExpr(*places.columns, "_best.clust_id", "sqrt(_best._d2) AS dist")
 
 
+def nearest_labels(places: DataFrame, labelled: DataFrame, count: int, features: Sequence[str] = XY) -> DataFrame:
+    """Add ``nearest``: the squared distance ``d2`` and the ``clust_id`` of the ``count`` nearest rows of ``labelled``.
+
+    They are in rising order of both, and fewer if there are no more. Without labelled rows the result is empty.
+    """
+
+    def closest(queries: pa.Table, sources: pa.Table) -> list:
+        sources, found = sources.sort_by("clust_id"), min(count, sources.num_rows)
+        slots, d2 = nearest_few(coordinates(queries, features), coordinates(sources, features), count)
+        rows, labels = np.arange(queries.num_rows).repeat(found), sources["clust_id"].take(slots[:found].T.ravel())
+        ranks = lists_by_row(rows, queries.num_rows, d2=d2[:found].T.ravel(), clust_id=labels.combine_chunks())
+        return [np.sqrt(d2[-1]), ranks]
+
+    # Spark applies this limit in every task before the shuffle, so a location that many rows share floods none.
+    rank = F.row_number().over(Window.partitionBy(*features).orderBy("clust_id"))
+    index = CellIndex(labelled.withColumn("_rank", rank).where(f"_rank <= {int(count)}").drop("_rank"), features)
+    layout = labelled.selectExpr("array(struct(0D AS d2, clust_id)) AS nearest").schema
+    merged = F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {int(count)}) AS nearest")
+    return index.search_outward(places, closest, layout).groupBy(*places.columns).agg(merged)
+
+
 def nearest_distances(places: DataFrame, index: CellIndex, count: int) -> DataFrame:
     """Add ``distances``: to the ``count`` nearest points of ``index`` in rising order, or to all if it has fewer.
 

@@ -12,7 +12,7 @@ from flockwise.kernels.box_tree import BoxTree, Cuts, PointTree
 from flockwise.operators.components import components
 from flockwise.operators.spatial.cells import CellIndex
 from tests.support import brute_force
-from tests.support.checks import assert_close, fetch
+from tests.support.checks import assert_close, assert_same_table, fetch
 from tests.support.frames import blobs, centres_at, frame, labels_of, points_at
 from tests.support.settings import counting_jobs
 
@@ -143,3 +143,13 @@ def test_components_of_a_shuffled_path_and_a_hub_with_text_ids(spark, limits, si
     links = frame(spark, [*zip(path, path[1:]), *(("z", spoke) for spoke in spokes), ("x", "x")], "a string, b string")
     expected = dict.fromkeys(sorted(path)[1:], "p00") | dict.fromkeys([*spokes[1:], "z"], "s0")
     assert dict(components(links).collect()) == expected
+
+
+@pytest.mark.parametrize("sizes", [{"broadcast_rows": 500, "tile_rows": 32}, PLANS["shares"]], ids=["cells", "shares"])
+def test_borderline_points_are_the_same_when_the_centres_are_joined_by_cell(spark, limits, sizes):
+    points = points_at(spark, awkward_places(800, 3))
+    centres = centres_at(spark, [*awkward_places(600, 4), *[(1.0, 1.0)] * 300, (None, 0)])
+    broadcast = fw.borderline_points(points, centres, 0.5).toArrow()
+    assert 0 < broadcast.num_rows < points.count()
+    limits(**sizes)
+    assert_same_table(fw.borderline_points(points, centres, 0.5).toArrow(), broadcast)
