@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import CENTRE_XY, XY, distance, squared_distance
 from flockwise.functions.numeric import exprs, finite, steady_mean, steady_sum
-from flockwise.kernels.lloyd import CIRCLING, CONVERGED
+from flockwise.kernels.lloyd import CIRCLING, CONVERGED, MAX_ITER
 from flockwise.operators.centres import centres_as_points, centroids
-from flockwise.operators.points import column_of
+from flockwise.operators.points import Field, column_of
 from flockwise.operators.spatial.searches import nearest_label
 from flockwise.plans.joins import join_lookup
 from flockwise.plans.ordering import with_offset
@@ -44,13 +44,21 @@ class TableFit:
         return joined.withColumn("dist", F.expr(distance(XY, CENTRE_XY)))
 
 
-def fit_from_centres(points: DataFrame, centres: DataFrame, *, has_labels: bool = False) -> TableFit:
+def fit_from_centres(
+    points: DataFrame,
+    centres: DataFrame,
+    *,
+    has_labels: bool = False,
+    weight: Field | None = None,
+    max_iter: int | None = None,
+) -> TableFit:
     """Centres keep their ids, and one without members stays put.
 
     With ``has_labels``, the first step is compared with the points' own ``clust_id``.
     """
     given = points.selectExpr(*XY, "clust_id", "1L AS n").selectExpr(_MARK).first()[0] if has_labels else None
-    return _fit(points, centres.where(finite(*CENTRE_XY)).select("clust_id", *CENTRE_XY), lambda moved: moved, given)
+    start = centres.where(finite(*CENTRE_XY)).select("clust_id", *CENTRE_XY)
+    return _fit(points, start, lambda moved: moved, given, weight, max_iter)
 
 
 def fit_with_refills(labelled: DataFrame, k: int) -> TableFit:
@@ -59,12 +67,20 @@ def fit_with_refills(labelled: DataFrame, k: int) -> TableFit:
     # Missing centres start as copies of the last, get no members and are refilled.
     slots = labelled.sparkSession.range(k)
     ids = slots.selectExpr("int(id + 1) AS clust_id", f"least(id, {means.count() - 1}) AS offset")
-    return _fit(labelled, join_lookup(ids, means, ["offset"]).drop("offset"), _refilled, None)
-
-
-def _fit(points: DataFrame, start: DataFrame, adjust: Callable[[DataFrame], DataFrame], given: object) -> TableFit:
+    return _fit(labelled, join_lookup(ids, means, ["offset"]).drop("offset"), _refilled)
+
+
+def _fit(
+    points: DataFrame,
+    start: DataFrame,
+    adjust: Callable[[DataFrame], DataFrame],
+    given: object = None,
+    weight: Field | None = None,
+    max_iter: int | None = None,
+) -> TableFit:
+    weighted = points.select(*XY, (F.lit(1) if weight is None else column_of(weight)).cast("double").alias("weight"))
     with working_data() as keep:
-        locations = materialize(points.groupBy(*XY).agg(F.expr("count(*) AS n")))
+        locations = materialize(weighted.groupBy(*XY).agg(*exprs("count(*) AS n", f"{steady_sum('weight')} AS weight")))
         centres, marks = materialize(start), [given]
         while True:
             with working_data() as keep_for_next:
@@ -73,23 +89,25 @@ def _fit(points: DataFrame, start: DataFrame, adjust: Callable[[DataFrame], Data
             release(centres)
             mark = moved.selectExpr("coalesce(sum(mark), 0)").first()[0]
             # Exact steps never return to earlier labels, but points a rounding error apart can trade places forever.
-            if mark in marks:
+            if mark in marks or len(marks) == max_iter:
                 break
             marks.append(mark)
             centres = materialize(adjust(moved).select("clust_id", *CENTRE_XY))
             release(labels, moved)
-        final = keep(moved).selectExpr("clust_id", *CENTRE_XY, "n", "double(n) AS weight", "sse")
+        final = keep(moved).select("clust_id", *CENTRE_XY, "n", "weight", "sse")
         labels = keep(materialize(labels.select(*XY, "clust_id")))
-    return TableFit(points, final, labels, len(marks), CONVERGED if mark == marks[-1] else CIRCLING)
+    status = CONVERGED if mark == marks[-1] else CIRCLING if mark in marks else MAX_ITER
+    return TableFit(points, final, labels, len(marks), status)
 
 
 def _moved(centres: DataFrame, labels: DataFrame) -> DataFrame:
     """Every centre at the mean of its members, with their number, their squared error and the farthest of them."""
     clusters = labels.groupBy("clust_id").agg(
         *exprs(
-            *(f"{steady_mean(name, 'n')} AS {name}" for name in XY),
+            *(f"{steady_mean(name, 'weight')} AS {name}" for name in XY),
             "sum(n) AS n",
-            f"{steady_sum('n * dist * dist')} AS error",
+            f"{steady_sum('weight')} AS weight",
+            f"{steady_sum('weight * dist * dist')} AS error",
             "if(count(*) > 1, max(struct(dist, x_val, y_val)), NULL) AS farthest",
             f"{_MARK} AS mark",
         )
@@ -98,7 +116,8 @@ def _moved(centres: DataFrame, labels: DataFrame) -> DataFrame:
         "clust_id",
         *(f"coalesce({name}, clust_{name}) AS clust_{name}" for name in XY),
         "coalesce(n, 0) AS n",
-        f"if(farthest IS NULL, 0D, greatest(error - n * {squared_distance(XY, CENTRE_XY)}, 0D)) AS sse",
+        "coalesce(weight, 0D) AS weight",
+        f"if(farthest IS NULL, 0D, greatest(error - weight * {squared_distance(XY, CENTRE_XY)}, 0D)) AS sse",
         "farthest",
         "mark",
     )

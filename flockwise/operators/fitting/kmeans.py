@@ -196,18 +196,20 @@ def cluster_labels(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataF
         return fit_with_refills(random_partition(points, k, seed), k).labelled
 
 
-def kmeans_from(points: DataFrame, start: Field | DataFrame) -> Fit | TableFit:
+def kmeans_from(
+    points: DataFrame, start: Field | DataFrame, *, weight: Field | None = None, max_iter: int | None = None
+) -> Fit | TableFit:
     """K-means from a column of labels or a table of centres, whose ids are kept, however many there are.
 
     It is :func:`kmeans` with that ``init``. Centres too many to hold stay in a table, and give the same result.
     """
     try:
-        return kmeans(points, init=start)
+        return kmeans(points, init=start, weight=weight, max_iter=max_iter)
     except TooManyCentresError:
         if isinstance(start, DataFrame):
-            return fit_from_centres(points, start)
+            return fit_from_centres(points, start, weight=weight, max_iter=max_iter)
         labelled = points.withColumn("clust_id", column_of(start))
-        return fit_from_centres(labelled, centroids(labelled), has_labels=True)
+        return fit_from_centres(labelled, centroids(labelled), has_labels=True, weight=weight, max_iter=max_iter)
 
 
 def cluster_rows(rows: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:

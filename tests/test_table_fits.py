@@ -43,6 +43,17 @@ def test_labels_that_stand_still_take_one_step_in_a_table(spark, limits):
     assert_same_table(in_table.centres.toArrow(), in_memory.centres.toArrow())
 
 
+@pytest.mark.parametrize(("max_iter", "status"), [(1, "max_iter"), (None, "converged")])
+def test_weights_and_a_limit_on_steps_act_alike_in_a_table(spark, limits, max_iter, status):
+    points = points_at(spark, [0, 4, 4, 7, 9, 20, 50], [5, 8, 5, 8, 8, 8, 2]).selectExpr("*", "1 / pk_col AS `my w`")
+    in_memory = fw.kmeans_from(points, "clust_id", weight="my w", max_iter=max_iter)
+    limits(broadcast_rows=2)
+    in_table = fw.kmeans_from(points, "clust_id", weight="my w", max_iter=max_iter)
+    assert (type(in_table), in_table.steps, in_table.status) == (fw.TableFit, in_memory.steps, status)
+    assert_same_table(in_table.centres.toArrow(), in_memory.centres.toArrow())
+    assert_same_table(in_table.labelled.toArrow(), in_memory.labelled.toArrow())
+
+
 @pytest.mark.parametrize("rules", [Rules(), Rules("stop"), Rules("refill"), Rules("refill", tolerance=1e-2)], ids=repr)
 def test_groups_in_a_table_take_the_steps_of_a_plain_fit(spark, limits, caplog, rules):
     limits(held_centres=0, group_rows=300)
