@@ -109,8 +109,8 @@ def leading_axes(vectors: DataFrame, size: int, count: int = len(XY)) -> Princip
     """The first ``count`` of :func:`principal_axes`, for vectors of any width.
 
     No covariance matrix is formed, so memory and arithmetic grow with ``size`` and not with its square. Instead the
-    table is scanned several times, until the axes hold to about 12 digits: seldom more than five times where a few
-    axes stand out, and some dozen times for pure noise. Cache ``vectors`` if they are costly to compute.
+    table is scanned several times, until the axes hold to about 12 digits: a handful of times where a few
+    axes stand out, and dozens of times for pure noise. Cache ``vectors`` if they are costly to compute.
     """
     if size < 1 or not 1 <= count <= MOST_AXES:
         raise ValueError(f"give at least one feature, and ask for 1 to {MOST_AXES} axes")
