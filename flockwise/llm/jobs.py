@@ -62,14 +62,19 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets of every document, with counts and a digest of those that the fixed rules find."""
+    """List the secrets of every document, with counts and a digest of those that the fixed rules find.
+
+    A rule's span is its whole match, so that of an assignment includes the name.
+    """
     model = llm.train_secret_model(llm.starter_findings(spark))
     scanned = llm.scan_secrets(read_documents(spark, data_dir).select("doc_id", "text"), model)
+    as_match = f"struct(s.match_start AS start, array_position(array{KINDS}, s.kind) AS rank, s.end, s.kind)"
+    matched = scanned.withColumn("secrets", F.expr(f"sort_array(transform(secrets, s -> {as_match}))"))
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    return scanned.selectExpr(
+    return matched.selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS if kind != MODEL_KIND),
         f"""sha2({listed(f"filter(secrets, s -> s.kind != '{MODEL_KIND}')")}, 256) AS base_sha256""",

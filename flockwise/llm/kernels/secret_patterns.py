@@ -22,11 +22,12 @@ class Pattern(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A stretch of a text in code points, the end exclusive."""
+    """A stretch of a text in code points, the end exclusive, and where the match that holds it starts."""
 
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 class Finding(NamedTuple):
@@ -69,18 +70,18 @@ def matches(texts: pa.Array, patterns: Iterable[Pattern]) -> Iterator[tuple[int,
             text = texts[row].as_py()
             for match in re.finditer(regex, text):
                 if match.end(1) - match.start(1) >= least_chars:
-                    yield row, text, Span(kind, *match.span(1))
+                    yield row, text, Span(kind, *match.span(1), match.start())
 
 
 def finding_at(text: str, span: Span) -> Finding:
-    kind, start, end = span
+    kind, start, end, _ = span
     return Finding(kind, text[max(start - CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + CONTEXT_CHARS])
 
 
 def redact(text: str, spans: Iterable[Span], mark: str) -> str:
     """Replace ``spans``, which come by start, with ``mark``. Those that overlap share one."""
     parts, done = [], 0
-    for _, start, end in spans:
+    for _, start, end, _ in spans:
         if start >= done:
             parts += [text[done:start], mark]
         done = max(done, end)

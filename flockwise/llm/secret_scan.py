@@ -74,22 +74,28 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Add ``secrets``: the ``(kind, start, end, probability)`` of every secret in the column ``text``.
+    """Add ``secrets``: the ``(kind, start, end, probability, match_start)`` of every secret in the column ``text``.
 
     Places count code points, the end exclusive. Spans come by start, and then in the order of ``KINDS``. Those
     of the fixed rules are always reported and have no probability. The network reads every candidate whole,
     and adds those that reach their threshold and lie inside no other span.
 
+    ``start`` is that of the secret itself. ``match_start`` is that of a rule's whole match, which for an assignment
+    begins with its name. For all other kinds the two are equal.
+
     A null or empty text has no secrets. Rows are scanned one by one, so repeated rows stay and no rows give no
     rows. Other columns are kept, but for one named ``secrets``.
     """
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         for texts in text_blocks(batches):
-            found = _secrets_in(texts, model)
-            yield ([[(*span, chance) for span, chance in found.get(row, ())] for row in range(len(texts))],)
+            found = [[] for _ in range(len(texts))]
+            for row, secrets in _secrets_in(texts, model).items():
+                found[row] = [{**span._asdict(), "probability": chance} for span, chance in secrets]
+            yield (found,)
 
-    return annotate(docs, "text", "secrets array<struct<kind string, start int, end int, probability double>>", scan)
+    schema = "secrets array<struct<kind string, start int, end int, probability double, match_start int>>"
+    return annotate(docs, "text", schema, scan)
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = "[SECRET]") -> DataFrame:
@@ -115,7 +121,7 @@ def _secrets_in(texts: pa.Array, model: SecretModel) -> dict[int, list[tuple[Spa
     chances = model.probabilities([finding_at(text, span) for _, text, span in candidates])
     for (row, _, span), chance in zip(candidates, chances.tolist()):
         if chance >= model.threshold(span.kind):
-            likely[row].append((span._replace(kind=MODEL_KIND), chance))
+            likely[row].append((span._replace(kind=MODEL_KIND, match_start=span.start), chance))
     return {row: _combined(sure[row], likely[row]) for row in {*sure, *likely}}
 
 

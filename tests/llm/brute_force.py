@@ -64,9 +64,10 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     return scores
 
 
-def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
+def rule_spans(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
+    """What the fixed rules find. An assignment spans its value as ``group`` 2, and its whole match as 0."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

@@ -37,13 +37,32 @@ def model(spark) -> llm.SecretModel:
 def test_sample_documents_have_their_rule_spans_and_no_others(spark):
     found = by_id(jobs.secret_scan(spark, sample_folder()))
     for number, text in sample_texts().items():
-        spans = brute_force.rule_spans(text)
+        spans = brute_force.rule_spans(text, group=0)
         joined = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")}
         digest = hashlib.sha256(joined.encode()).hexdigest()
         assert found[number] == {"doc_id": number, **counts, "base_sha256": digest, "spans": joined}
 
 
+def test_the_job_lists_an_assignment_from_the_start_of_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        "😀 Password = 'hunter22'": "assign:2:22",
+        f'token="{"3fa9" * 6}"': "assign:0:31,hex:7:31",
+        f"api_key:AKIA{'Z' * 16}": "assign:0:28,access:8:28",
+        f"{'0' * 23}apikey=abcdef": "hex:0:24,assign:23:36",
+        "token=token: abcdefgh": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(jobs.secret_scan(spark, str(tmp_path)))
+    for number, joined in enumerate(expected.values()):
+        row = found[number]
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("model")) == joined
+        assert row["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == joined.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_rule_spans_of_tangled_texts(spark, model):
     rng = random.Random(0)
     parts = ["token", "PassWD", "api_key", "ſecret", "toKen", "=", ":", " ", '"', "😀", "\n", "AKIA", "ABCD1234"]
