@@ -9,7 +9,7 @@ learning as they read it.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import pairwise
@@ -32,7 +32,9 @@ _PRIOR_COUNT = 0.4
 _ODDS_STEPS = 16
 # A slot is trusted more with each of these counts that it reaches.
 _TRUST_COUNTS = 4 ** np.arange(N_GATES - 1)
-_NEWTON_STEPS = 8
+# Training bits are tallied by the nearest of these stored odds. They lie closest where a change weighs most.
+_LEVELS = np.array([-124, -103, -84, -67, -52, -39, -28, -19, -12, -5, 0, 5, 12, 19, 28, 39, 52, 67, 84, 103, 124])
+_SETTLED_STEP = 1e-4
 _PULL_TO_EQUAL = 20.0
 _MAP_BUCKETS = 8
 _LARGEST_STEP = 0.05
@@ -60,10 +62,6 @@ class Stream(NamedTuple):
         data = np.insert(words.data[is_kept], np.repeat(offsets_of(sizes), 8), _END)
         return cls(data, offsets_of(sizes + 8)[:-1] + 8, sizes + 1, stems_of(data))
 
-    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The *window* of each place, with its byte as the highest of eight above the seven before it, and its stem."""
-        return eight_bytes(self.data)[places - 7], self.stems[places]
-
     def by_token(self, costs: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ``costs`` of the bytes, added up for each of the stream's ``words`` and for each text's end."""
         before = np.concatenate([[0], costs.cumsum(dtype=np.float64)])
@@ -109,13 +107,20 @@ class Contexts:
         if len(self.slot_bits) != len(self.orders) or not all(8 <= bits <= 22 for bits in self._all_bits):
             raise ValueError("give each order a table of 8 to 22 bits")
 
+    @property
+    def n_predictors(self) -> int:
+        return len(self._all_bits)
+
     @property
     def n_cells(self) -> int:
         # The second half of a byte uses one of the 16 slots after that of the first.
         return SLOT_CELLS * (sum(1 << bits for bits in self._all_bits) + SLOT_CELLS)
 
     def cells(self, windows: np.ndarray, stems: np.ndarray) -> np.ndarray:
-        """The cells of the bytes that end ``windows``, by half byte and by predictor."""
+        """The cells of the bytes that end ``windows``, by half byte and by predictor.
+
+        A *window* holds its byte as the highest of eight, above the seven before it.
+        """
         byte, earlier = (windows >> 56).view(np.int64), windows << 8
         unread_bits, spare_bits, tables = self._layout
         slots = earlier >> unread_bits
@@ -139,13 +144,17 @@ class Contexts:
         orders, bits = np.array([(*self.orders, 1), self._all_bits])
         return np.array([64 - 8 * orders, 64 - bits, offsets_of(1 << bits)[:-1]], np.uint64)[:, :, None]
 
-    def count(self, stream: Stream, counts: np.ndarray) -> None:
-        """Add every byte of ``stream`` to the ``counts`` of its cells."""
+    def cells_of(self, stream: Stream) -> Iterator[np.ndarray]:
+        """The cells of every byte of ``stream``, in parts that fit the processor's cache."""
         windows, stems = eight_bytes(stream.data), stream.stems[7:]
         is_text = np.ones(len(windows), bool)
         is_text[0] = is_text[(stream.starts + stream.sizes)[:, None] - np.arange(1, 8)] = False
         for part in (slice(first, first + 8_192) for first in range(0, len(windows), 8_192)):
-            cells = self.cells(windows[part][is_text[part]], stems[part][is_text[part]])
+            yield self.cells(windows[part][is_text[part]], stems[part][is_text[part]])
+
+    def count(self, stream: Stream, counts: np.ndarray) -> None:
+        """Add every byte of ``stream`` to the ``counts`` of its cells."""
+        for cells in self.cells_of(stream):
             np.add.at(counts, cells.ravel(), counts.dtype.type(1))
 
 
@@ -260,22 +269,72 @@ class ContextMixer:
         return np.log(halves[:, 0::2] * halves[:, 1::2])
 
 
-def learn_first_weights(odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    """The weights, by predictor, gate and bit, that give the shortest code to bytes with these ``odds`` and ``gates``.
+def levels_of(odds: np.ndarray) -> np.ndarray:
+    """Packed ``odds`` as the numbers of their nearest levels, packed alike."""
+    nearest = np.abs(np.arange(256, dtype=np.uint8).view(np.int8)[:, None] - _LEVELS).argmin(axis=1)
+    return nearest.astype(np.uint8).take(odds.view(np.uint8)).view(np.uint32)
+
 
-    Each set is a logistic regression, solved by Newton steps and drawn toward equal weights where bytes are few.
+@dataclass(frozen=True)
+class Cases:
+    """Numbers all that the mixer sees of a bit, so that the bits of a corpus can be counted by *case*.
+
+    The first digit of a case is its set of weights, by gate and bit. The others are the levels of its predictors.
+    Cases that share their first two digits form a section.
+    """
+
+    contexts: Contexts
+
+    @property
+    def n_possible(self) -> int:
+        return 8 * N_GATES * len(_LEVELS) ** self.contexts.n_predictors
+
+    def of(self, stream: Stream, levels: np.ndarray, trust: np.ndarray) -> Iterator[np.ndarray]:
+        """The case of every bit of ``stream``, in parts, given the ``levels`` of cells and the ``trust`` of slots."""
+        dtype, bits = np.min_scalar_type(-self.n_possible), np.arange(8, dtype=np.uint8).view(np.uint32)[:, None]
+        for cells in self.contexts.cells_of(stream):
+            # Like its levels, the sets of a half byte's four bits are packed into one integer.
+            sets = trust.take(cells[0, -1] >> 4) * np.uint32(0x08080808) + bits
+            cases = sets.view(np.uint8).astype(dtype)
+            for digits in levels.take(cells, mode="clip").view(np.uint8).swapaxes(0, 1):
+                cases *= len(_LEVELS)
+                cases += digits
+            yield cases.ravel()
+
+    def sections(self, cases: np.ndarray) -> np.ndarray:
+        return cases // len(_LEVELS) ** (self.contexts.n_predictors - 1)
+
+    def measure(self, cases: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[int, np.ndarray]:
+        """The set that one section's ``cases`` use, and in one row their nats, slope and curve under its weights."""
+        sets, *digits = np.unravel_index(cases, (8 * N_GATES, *[len(_LEVELS)] * self.contexts.n_predictors))
+        inputs = (_LEVELS / _ODDS_STEPS).take(digits)
+        nats = np.logaddexp(0, -weights[sets[0]] @ inputs)
+        misses = -np.expm1(-nats)
+        slope, curve = inputs @ (counts * misses), inputs * (counts * misses * (1 - misses)) @ inputs.T
+        return int(sets[0]), np.concatenate([[(counts * nats).sum()], slope, curve.ravel()])
+
+
+def learn_first_weights(measure: Callable[[np.ndarray], Iterator[tuple]], n_predictors: int) -> np.ndarray:
+    """The weights, by predictor, gate and bit, that give the shortest code to a corpus.
+
+    ``measure`` gives :meth:`Cases.measure` of all its sections. Each set is a logistic regression, solved by Newton
+    steps and drawn toward equal weights where bytes are few. A step that makes the code no shorter is halved.
     """
-    inputs = _unpacked(odds).transpose(2, 1, 0) / _ODDS_STEPS
-    n_predictors = inputs.shape[2]
-    weights = np.zeros((N_GATES, 8, n_predictors, 1))
-    for gate, bit in np.ndindex(N_GATES, 8):
-        own, seen = weights[gate, bit], inputs[bit, gates == gate].astype(np.float64)
-        for _ in range(_NEWTON_STEPS):
-            misses = 1 / (1 + np.exp(seen @ own))
-            slope = seen.mT @ misses - _PULL_TO_EQUAL * (own - 1 / n_predictors)
-            curve = seen.mT @ (seen * misses * (1 - misses)) + _PULL_TO_EQUAL * np.eye(n_predictors)
-            own += np.linalg.solve(curve, slope)
-    return weights[..., 0].transpose(2, 0, 1).astype(np.float32)
+    weights = np.full((8 * N_GATES, n_predictors), 1 / n_predictors)
+    steps, least = np.zeros_like(weights), np.full((len(weights), 1), np.inf)
+    while True:
+        sums = np.zeros((len(weights), 1 + n_predictors + n_predictors**2))
+        for number, terms in measure(tried := weights + steps):
+            sums[number] += terms
+        nats, slopes, curves = np.split(sums, [1, 1 + n_predictors], axis=1)
+        away = tried - 1 / n_predictors
+        nats += _PULL_TO_EQUAL / 2 * (away**2).sum(axis=1, keepdims=True)
+        curves = curves.reshape(-1, n_predictors, n_predictors) + _PULL_TO_EQUAL * np.eye(n_predictors)
+        onward = np.linalg.solve(curves, (slopes - _PULL_TO_EQUAL * away)[..., None])[..., 0]
+        weights, steps = np.where(nats < least, [tried, onward], [weights, steps / 2])
+        least = np.minimum(nats, least)
+        if np.abs(steps).max() < _SETTLED_STEP:
+            return weights.T.reshape(n_predictors, N_GATES, 8).astype(np.float32)
 
 
 def _unpacked(odds: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,30 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.numeric import exprs, literal
-from flockwise.kernels.ragged import as_lists, ranges, row_sums
+from flockwise.kernels.ragged import as_lists, row_sums
 from flockwise.llm.frames import annotate, share
-from flockwise.llm.kernels.arrays import mix, text_blocks
+from flockwise.llm.kernels.arrays import text_blocks
 from flockwise.llm.kernels.context_mixing import (
     SLOT_CELLS,
+    Cases,
     ContextMixer,
     Contexts,
     Stream,
     WordPredictor,
     learn_first_weights,
+    levels_of,
     predictions,
 )
 from flockwise.llm.kernels.words import split_words
 from flockwise.plans.bounded import arrow_schema
 from flockwise.plans.joins import salted_join
 from flockwise.plans.limits import GROUP_ROWS
-from flockwise.plans.storage import materialize, release, working_data
+from flockwise.plans.storage import materialize, working_data
 
 # Counts are shuffled and added up in sections of this many cells.
 _SECTION_CELLS = 8_192
-# A task hands on its word counts when it has gathered this many.
-_HELD_WORDS = 1_000_000
-# The bytes for the first weights come from about this many texts.
-_SAMPLED_TEXTS = 2_048
+# A task hands on its counts of words or cases when it has gathered this many.
+_HELD_KEYS = 1_000_000
+# Up to this many possible cases are counted in a table. More are counted by sorting, so many parts at a time.
+_TABLE_CASES = 1 << 24
+_SORTED_PARTS = 64
 # A block that is scored holds enough texts to keep the mixer's lanes busy beside a long one.
 _SCORED_BYTES = 3 << 20
 _SCORES = (
@@ -56,19 +60,16 @@ class LanguageModel:
     n_texts: int
 
 
-def train_language_model(
-    docs: DataFrame, contexts: Contexts = Contexts(), *, sample_bytes: int = 65_536
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, contexts: Contexts = Contexts()) -> LanguageModel:
     """Count every byte and word of the column ``text``. Null is empty, and a repeated row counts each time.
 
-    The mixer's few first weights are then fitted to at most ``sample_bytes`` bytes, drawn by hash from all over the
-    corpus. Each is predicted without its own count, so the weights suit text that the model has not seen.
+    The mixer's first weights are then fitted to every bit of every text, tallied by its predictors' odds in 21 levels
+    each. A byte is predicted without its own count, so the weights suit text that the model has not seen.
 
     The model does not depend on partitioning. Without rows it finds all bytes alike.
     """
     texts = docs.select("text")
-    sample = _sample_bytes(texts, n_texts := texts.count(), sample_bytes)
-    return LanguageModel(_learn_mixer(texts, contexts, sample), materialize(_count_words(texts)), n_texts)
+    return LanguageModel(_learn_mixer(texts, contexts), materialize(_count_words(texts)), texts.count())
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, word_share: float = 0.5, common_bits: int = 20) -> DataFrame:
@@ -117,48 +118,73 @@ def _rare_word_gains(scored: DataFrame, word_counts: DataFrame, by_word: WordPre
     return known.groupBy("row").agg(*exprs("count(*) AS n_rare", "sum(log10(2 * n + 1)) AS rare_gain", saved))
 
 
+def _added(keys: np.ndarray, counts: np.ndarray, found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of two tallies, each with rising keys. The first one's ``counts`` are used up."""
+    if not len(keys):
+        return found.astype(np.int64), n.astype(np.int64)
+    places = keys.searchsorted(found)
+    is_new = keys.take(places, mode="clip") != found
+    counts[places[~is_new]] += n[~is_new]
+    return np.insert(keys, places[is_new], found[is_new]), np.insert(counts, places[is_new], n[is_new])
+
+
+def _tallies(blocks: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rising keys with their counts, in tallies of bounded size that add up to all ``blocks`` of keys."""
+    keys = counts = np.zeros(0, np.int64)
+    for block in blocks:
+        keys, counts = _added(keys, counts, *np.unique(block, return_counts=True))
+        if len(keys) > _HELD_KEYS:
+            yield keys, counts
+            keys = counts = np.zeros(0, np.int64)
+    yield keys, counts
+
+
+def _case_tallies(parts: Iterable[np.ndarray], n_possible: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like :func:`_tallies`, for small ``parts`` of keys that lie below ``n_possible``."""
+    if n_possible > _TABLE_CASES:
+        yield from _tallies(map(np.concatenate, batched(parts, _SORTED_PARTS)))
+        return
+    counts, n_bits = np.zeros(n_possible, np.uint32), 0
+    for part in parts:
+        np.add.at(counts, part, counts.dtype.type(1))
+        n_bits += len(part)
+        # Counts are handed on long before they could overflow.
+        if n_bits > 1 << 31:
+            yield (found := np.flatnonzero(counts)), counts[found].astype(np.int64)
+            counts[found] = n_bits = 0
+    yield (found := np.flatnonzero(counts)), counts[found].astype(np.int64)
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = counts = np.zeros(0, np.int64)
-        for block in text_blocks(batch["text"] for batch in batches):
-            found, n = np.unique(split_words(block).hashes().view(np.int64), return_counts=True)
-            places = words.searchsorted(found)
-            is_new = places == words.searchsorted(found, side="right")
-            counts[places[~is_new]] += n[~is_new]
-            words = np.insert(words, places[is_new], found[is_new])
-            counts = np.insert(counts, places[is_new], n[is_new])
-            if len(words) > _HELD_WORDS:
-                yield pa.record_batch({"word": words, "n": counts})
-                words = counts = np.zeros(0, np.int64)
-        yield pa.record_batch({"word": words, "n": counts})
+        blocks = text_blocks(batch["text"] for batch in batches)
+        for words, counts in _tallies(split_words(block).hashes().view(np.int64) for block in blocks):
+            yield pa.record_batch({"word": words, "n": counts})
 
     return texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _sample_bytes(texts: DataFrame, n_texts: int, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows and stems of up to ``n_bytes`` bytes. Distinct texts are drawn by hash, and then their bytes."""
-    drawn = materialize(texts.where(f"pmod(xxhash64(text), {n_texts // _SAMPLED_TEXTS + 1}) = 0").distinct())
-    one_in = (drawn.selectExpr("sum(octet_length(text) + 2)").first()[0] or 0) // n_bytes + 1
+def _learn_mixer(texts: DataFrame, contexts: Contexts) -> ContextMixer:
+    # The sections make up the model, whose size is set by ``contexts`` and not by the data.
+    sections, n_slots = _predict_sections(texts, contexts).toArrow(), _SECTION_CELLS // SLOT_CELLS
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batch["text"] for batch in batches):
-            stream = Stream.of(words := split_words(block))
-            seeds = row_sums(words.hashes(), words.per_text, np.uint64).repeat(stream.sizes)
-            draws = mix(seeds + ranges(0, stream.sizes).view(np.uint64)).view(np.int64)
-            chosen = np.flatnonzero(draws % one_in == 0)
-            windows, stems = stream.at(ranges(stream.starts, stream.sizes)[chosen])
-            yield pa.record_batch([draws[chosen], windows.view(np.int64), stems.view(np.int32)], names=columns)
+    def joined(column: str, width: int, dtype: type) -> np.ndarray:
+        table = np.zeros((-(-contexts.n_cells // _SECTION_CELLS), width), dtype)
+        for number, packed in zip(sections["section"].to_pylist(), sections[column], strict=True):
+            table[number] = np.frombuffer(pa.decompress(packed.as_py(), table[number].nbytes, "zstd"), dtype)
+        return table.ravel()
 
-    columns = ["draw", "window", "stem"]
-    sample = drawn.mapInArrow(draw, "draw bigint, window bigint, stem int").orderBy(*columns).limit(n_bytes).toArrow()
-    release(drawn)
-    return sample["window"].to_numpy().view(np.uint64), sample["stem"].to_numpy().view(np.uint32)
+    unseen = joined("unseen_levels", _SECTION_CELLS, np.uint32), joined("unseen_trust", n_slots, np.uint8)
+    cases, load_unseen = Cases(contexts), share(texts.sparkSession, unseen)
+    del unseen
+    with working_data():
+        weights = _fit_weights(materialize(_count_cases(texts, cases, load_unseen)), cases)
+    odds, trust = joined("odds", _SECTION_CELLS, np.uint32), joined("trust", n_slots, np.uint8)
+    return ContextMixer(contexts, odds, trust, weights)
 
 
-def _learn_mixer(texts: DataFrame, contexts: Contexts, sample: tuple[np.ndarray, np.ndarray]) -> ContextMixer:
-    n_sections = -(-contexts.n_cells // _SECTION_CELLS)
-    sampled, numbers = np.unique(contexts.cells(*sample).astype(np.int32), return_inverse=True)
-    bounds = sampled.searchsorted(_SECTION_CELLS * np.arange(n_sections + 1))
+def _predict_sections(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """What each section of the counts predicts, compressed: for scoring, and for a counted byte taken as unseen."""
 
     def sections_of(counts: np.ndarray) -> pa.RecordBatch:
         cells = np.flatnonzero(counts)
@@ -182,25 +208,54 @@ def _learn_mixer(texts: DataFrame, contexts: Contexts, sample: tuple[np.ndarray,
         counts = np.zeros(_SECTION_CELLS, np.int64)
         for batch in batches:
             np.add.at(counts, batch["cells"].flatten().to_numpy(), batch["n"].flatten().to_numpy())
-        section = key[0].as_py()
-        slots, places = np.divmod(sampled[bounds[section] : bounds[section + 1]] % _SECTION_CELLS, SLOT_CELLS)
-        odds, trust = predictions(counts.reshape(-1, SLOT_CELLS)[slots], left_out=1)
-        parts = *predictions(counts), np.column_stack([odds[SLOT_CELLS * np.arange(len(slots)) + places], trust])
-        yield pa.record_batch([pa.array(key), *([part.tobytes()] for part in parts)], schema=arrow_layout)
+        unseen_odds, unseen_trust = predictions(counts, left_out=1)
+        parts = *predictions(counts), levels_of(unseen_odds), unseen_trust
+        packed = ([pa.compress(part.tobytes(), "zstd", asbytes=True)] for part in parts)
+        yield pa.record_batch([pa.array(key), *packed], schema=arrow_layout)
 
     counted = texts.mapInArrow(count_contexts, "section int, cells array<smallint>, n array<bigint>")
-    arrow_layout = arrow_schema(layout := "section int, odds binary, trust binary, unseen binary")
-    sections = counted.groupBy("section").applyInArrow(predict, layout)
-    unseen = np.zeros((len(sampled), 2), np.uint32)
-    odds = np.zeros((n_sections, _SECTION_CELLS), np.uint32)
-    trust = np.zeros((n_sections, _SECTION_CELLS // SLOT_CELLS), np.uint8)
-    # The sections make up the model, whose size is set by ``contexts`` and not by the data.
-    for row in zip(*sections.toArrow().columns, strict=True):
-        number, section_odds, section_trust, section_unseen = (value.as_py() for value in row)
-        odds[number], trust[number] = np.frombuffer(section_odds, np.uint32), np.frombuffer(section_trust, np.uint8)
-        unseen[bounds[number] : bounds[number + 1]] = np.frombuffer(section_unseen, np.uint32).reshape(-1, 2)
-    first_weights = learn_first_weights(unseen[numbers, 0], unseen[numbers[0, -1], 1])
-    return ContextMixer(contexts, odds.ravel(), trust.ravel(), first_weights)
+    layout = "section int, odds binary, trust binary, unseen_levels binary, unseen_trust binary"
+    arrow_layout = arrow_schema(layout)
+    return counted.groupBy("section").applyInArrow(predict, layout)
+
+
+def _count_cases(texts: DataFrame, cases: Cases, load_unseen: Callable[[], tuple]) -> DataFrame:
+    """How many bits of ``texts`` fall in each case, as one row per section."""
+
+    def sections_of(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        sections, sizes = np.unique(cases.sections(found), return_counts=True)
+        return pa.record_batch({"section": sections, "cases": as_lists(found, sizes), "n": as_lists(counts, sizes)})
+
+    def count_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unseen, blocks = load_unseen(), text_blocks(batch["text"] for batch in batches)
+        parts = (part for block in blocks for part in cases.of(Stream.of(split_words(block)), *unseen))
+        for tally in _tallies(map(np.concatenate, batched(parts, _SORTED_PARTS))):
+            yield sections_of(*tally)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for row in zip(batch["cases"], batch["n"], strict=True):
+                found, counts = _added(found, counts, *(column.values.to_numpy() for column in row))
+        yield sections_of(found, counts)
+
+    layout = "section bigint, cases array<bigint>, n array<bigint>"
+    return texts.mapInArrow(count_cases, layout).groupBy("section").applyInArrow(add_up, layout)
+
+
+def _fit_weights(counted: DataFrame, cases: Cases) -> np.ndarray:
+    def measure(weights: np.ndarray) -> Iterator[tuple]:
+        def measure_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = zip(batch["cases"], batch["n"], strict=True)
+                found = (cases.measure(*(column.values.to_numpy() for column in row), weights) for row in rows)
+                yield pa.record_batch([batch["section"], *map(list, zip(*found))], names=["section", "number", "terms"])
+
+        measured = counted.mapInArrow(measure_sections, "section bigint, number bigint, terms array<double>")
+        # There are few sections, whatever the data. Adding them in a fixed order makes the sums round alike.
+        return (row[1:] for row in sorted(measured.collect()))
+
+    return learn_first_weights(measure, cases.contexts.n_predictors)
 
 
 def _score_with_common_words(

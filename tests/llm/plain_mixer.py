@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 from itertools import batched
 
 from tests.llm.brute_force import lower_words
 
 # Two to the power of 64, divided by the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
+LEVELS = sorted({sign * steps / 16 for steps in (0, 5, 12, 19, 28, 39, 52, 67, 84, 103, 124) for sign in (-1, 1)})
 
 
 class PlainMixer:
@@ -36,12 +38,28 @@ class PlainMixer:
                 term ^= term >> 15
             stem, n_letters = (0, 0) if byte in b" \n" else ((stem + term) % 2**32, n_letters + 1)
 
-    def odds(self, slot: int, byte: int, bit: int) -> float:
+    def odds(self, slot: int, byte: int, bit: int, left_out: int = 0) -> float:
         """The log odds of the bit that came, in steps of a sixteenth."""
         counts, half = (self.counts[slot], byte // 16) if bit < 4 else (self.counts[slot + 1 + byte // 16], byte % 16)
         unread = 3 - bit % 4
         own, other = (sum(counts[no] for no in range(16) if (no ^ half) >> unread == flip) for flip in (0, 1))
-        return max(-127, min(127, round(16 * math.log((own + 0.4) / (other + 0.4))))) / 16
+        return max(-127, min(127, round(16 * math.log((own - left_out + 0.4) / (other + 0.4))))) / 16
+
+    def cases(self, training: list[str]) -> dict[tuple[int, int], Counter]:
+        """By gate and bit, how often the predictors gave each set of rounded odds without the byte's own count."""
+
+        @cache
+        def rounded(slot: int, byte: int, bit: int) -> float:
+            odds = self.odds(slot, byte, bit, left_out=1)
+            return min(LEVELS, key=lambda level: abs(level - odds))
+
+        cases = defaultdict(Counter)
+        for text in training:
+            for byte, slots in self.read(text):
+                gate = sum(sum(self.counts[slots[-1]]) > 4**power for power in range(7))
+                for bit in range(8):
+                    cases[gate, bit][tuple(rounded(slot, byte, bit) for slot in slots)] += 1
+        return cases
 
     def score(self, text: str, first_weights) -> float:
         """The log10 probability of a text."""

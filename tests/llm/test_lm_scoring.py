@@ -104,6 +104,21 @@ def test_learnt_first_weights_suit_unseen_texts_too_short_to_adapt_to(spark):
     assert learnt.bits(unseen).sum() < 0.98 * replace(learnt, first_weights=EQUAL_WEIGHTS).bits(unseen).sum()
 
 
+@pytest.mark.parametrize(
+    ("contexts", "n_texts"), [(SMALL, 4_000), (llm.Contexts(tuple(range(1, 8)), (10,) * 7, word_bits=10), 100)]
+)
+def test_first_weights_are_the_best_for_every_bit_of_every_training_row(spark, contexts, n_texts):
+    training = [*(prose(4, seed) for seed in range(n_texts)), *["Über often"] * 50, ""]
+    weights = llm.train_language_model(documents(spark, training), contexts).mixer.first_weights
+    plain = PlainMixer(training, contexts.orders, (*contexts.slot_bits, contexts.word_bits))
+    for (gate, bit), cases in plain.cases(training).items():
+        odds, n, own = np.array(list(cases)), np.array(list(cases.values())), weights[:, gate, bit]
+        misses = 1 / (1 + np.exp(odds @ own))
+        slope = (n * misses) @ odds - 20 * (own - 1 / len(own))
+        curve = (n * misses * (1 - misses) * odds.T) @ odds + 20 * np.eye(len(own))
+        assert np.abs(np.linalg.solve(curve, slope)).max() < 1e-3
+
+
 def score_byte_by_byte(mixer: ContextMixer, training: list[str], text: str, share: float) -> float:
     """Predict each byte from the training tokens that start like the current one, and reweigh after each."""
 
