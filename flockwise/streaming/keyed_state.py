@@ -1,7 +1,8 @@
 """Updating by key in a stream, at a cost that follows the micro-batch and not the number of keys ever seen.
 
 The rows live in Spark's state store, which is looked up by key and never scanned. Calling Python once per key would
-be slow, so a few neighbouring integer keys share one entry, a *page*.
+be slow, so a few neighbouring integer keys share one entry, a *page*. For every page, Spark converts each column to
+pandas by itself, which costs more than the update. So a page's rows travel in a single column, as *parts*.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from flockwise.kernels.batches import in_blocks
 from flockwise.plans.bounded import arrow_schema
@@ -32,35 +33,50 @@ def newest_per_key(feed: DataFrame, key: str, order: Sequence[str], keep: int =
 
     Every task keeps only its own last rows of a key before the shuffle, so a busy key floods no task.
     """
-    schema = arrow_schema(feed.schema)
+    schema, names = arrow_schema(feed.schema), pd.Index([*feed.columns, "change"])
 
     def newest(rows: pa.RecordBatch) -> np.ndarray:
         return _newest(rows, key, order, keep)
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _ROWS_THINNED_AT_ONCE):
-            yield from (rows.take(newest(rows)) for rows in block.to_batches())
+            yield from (_parts(rows.take(newest(rows))) for rows in block.to_batches())
 
     def update(_: tuple, frames: Iterable[pd.DataFrame], page: GroupState) -> Iterator[pd.DataFrame]:
         stored = [pa.ipc.read_record_batch(pa.py_buffer(page.get[0]), schema)] if page.exists else []
-        arrived = (pa.record_batch([frame[name].to_numpy() for name in schema.names], schema) for frame in frames)
+        arrived = (_rows(frame["part"].tolist(), schema) for frame in frames)
         rows = pa.concat_batches([*stored, *(part.take(newest(part)) for part in arrived)])
         was_kept, is_kept = np.arange(len(rows)) < sum(map(len, stored)), np.zeros(len(rows), bool)
         is_kept[newest(rows)] = True
         if (is_kept != was_kept).any():
             page.update((rows.filter(is_kept).serialize().to_pybytes(),))
-            columns = {name: np.asarray(rows[name]) for name in schema.names}
-            columns["change"] = is_kept.astype(np.int32) - was_kept
-            is_shown = (is_kept | was_kept) & np.isin(columns[key], columns[key][is_kept != was_kept])
-            yield pd.DataFrame({name: values[is_shown] for name, values in columns.items()}, copy=False)
+            keys, change = np.asarray(rows[key]), is_kept.astype(np.int32) - was_kept
+            is_shown = (is_kept | was_kept) & np.isin(keys, keys[change != 0])
+            # Pandas builds and joins frames of one type much faster, and Spark restores each column's own.
+            shown = [np.asarray(values)[is_shown] for values in (*rows.columns, change)]
+            yield pd.DataFrame(np.array(shown, dtype=object).T, columns=names, dtype=object)
 
     is_integer = isinstance(feed.schema[key].dataType, IntegralType)
     page_no = f"shiftright(bigint({key}), {_PAGE_BITS})" if is_integer else f"xxhash64({key})"
-    pages = feed.mapInArrow(thin_out, feed.schema).selectExpr("*", f"{page_no} AS _page").groupBy("_page")
+    paged = feed.selectExpr("*", f"{page_no} AS _page")
+    lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in feed.schema])
+    pages = paged.mapInArrow(thin_out, StructType([paged.schema["_page"], StructField("part", lists)])).groupBy("_page")
     layout = feed.selectExpr("*", "0 AS change").schema.toNullable()
     return pages.applyInPandasWithState(update, layout, "rows binary", "append", GroupStateTimeout.NoTimeout)
 
 
+def _parts(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each run of equal ``_page``. Its ``part`` holds the other columns of that run as lists."""
+    runs, rest = pc.run_end_encode(rows["_page"]), rows.drop_columns(["_page"])
+    lists = [pa.ListArray.from_arrays(np.append(0, runs.run_ends), values) for values in rest.columns]
+    return pa.record_batch({"_page": runs.values, "part": pa.StructArray.from_arrays(lists, rest.schema.names)})
+
+
+def _rows(parts: Sequence[dict[str, np.ndarray]], schema: pa.Schema) -> pa.RecordBatch:
+    """The rows of some parts, in their order."""
+    return pa.record_batch([np.concatenate([part[name] for part in parts]) for name in schema.names], schema)
+
+
 def _newest(rows: pa.RecordBatch, key: str, order: Sequence[str], keep: int) -> np.ndarray:
     """The numbers of the rows to keep. The sort is stable, so of copies the first one stays."""
     ranked = pc.sort_indices(rows, [(name, "descending") for name in (key, *order)]).to_numpy()

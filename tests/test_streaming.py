@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 import flockwise as fw
 from flockwise.jobs import inputs, streaming, streaming_sql
@@ -36,6 +38,15 @@ def bytes_read(spark) -> int:
     return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
 
 
+def changes_after(rows, folder, key: str) -> set[tuple]:
+    """Deliver ``rows``, and give what they change among the rows with the highest ``no`` of every key."""
+    changes, writer = [], newest_per_key(deliver(rows, folder / "feed"), key, ["no"]).writeStream
+    writer = writer.trigger(availableNow=True).foreachBatch(lambda batch, _: changes.extend(batch.collect()))
+    writer.start(checkpointLocation=str(folder / "checkpoint")).awaitTermination()
+    assert len(changes) == len(set(changes))
+    return set(changes)
+
+
 def run_through_a_crash(job_in, history, folder):
     """Deliver three overlapping, unordered parts. The job dies after writing the second but before noting that."""
     parts = [history.where(f"pmod(hash(x_val, loaded_at), 4) IN ({no}, {no + 1})") for no in range(3)]
@@ -201,6 +212,30 @@ def test_keyed_state_reports_what_enters_leaves_and_stays(spark, tmp_path):
     assert batches[1] == [("a", 1, -1), ("a", 2, 1), ("a", 3, 0), ("d", 2**62 + 1, 1)]
 
 
+def test_a_page_reaches_python_in_two_columns_however_wide_the_feed(spark, tmp_path, capsys):
+    feed = deliver(spark.range(9).selectExpr("id", *(f"id AS value_{no}" for no in range(6))), tmp_path / "feed")
+    newest_per_key(feed, "id", ["value_0"]).explain()
+    (columns,) = re.findall(r"WithState update\((.*?)\)", capsys.readouterr().out)
+    assert len(columns.split(",")) == 2
+
+
+@pytest.mark.parametrize(("kind", "keys"), [("string", [None, "", "a"]), ("bigint", [-(2**63), 2**63 - 2, 2**63 - 1])])
+def test_keyed_state_keeps_odd_keys_and_values_exactly(spark, tmp_path, kind, keys):
+    def changes(*rows):
+        return changes_after(frame(spark, rows, f"key {kind}, no bigint, x double, flag boolean"), tmp_path, "key")
+
+    first = [(keys[0], 2**62, 5e-324, None), (keys[1], 1, None, True), (keys[2], -1, float("inf"), False)]
+    later, late = (keys[0], 2**62 + 1, 0.1, True), (keys[2], -2, 0.0, True)
+    assert changes(*first, *first) == {(*row, 1) for row in first}
+    assert changes() == set()
+    assert changes(later, late, first[1]) == {(*first[0], -1), (*later, 1)}
+
+
+def test_keyed_state_refuses_a_null_integer_key(spark, tmp_path):
+    with pytest.raises(StreamingQueryException, match="converting to int64"):
+        changes_after(frame(spark, [(None, 1), (2, 1)], "key bigint, no bigint"), tmp_path, "key")
+
+
 @pytest.mark.parametrize(("job", "feed"), [(fw.LatestClusters, "positions"), (fw.RunningCentroids, "point_changes")])
 def test_without_usable_centres_a_keyed_stream_runs_and_stays_empty(spark, data_dir, job, feed):
     centres = centres_at(spark, [(None, 1)])
