@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from flockwise.functions.geometry import CENTRE_XY, XY, distance, fields, silhouette_of, squared_distance
 from flockwise.functions.numeric import exprs
 from flockwise.operators.centres import cluster_moments
-from flockwise.plans.joins import join_lookup
+from flockwise.plans.joins import Lookup, join_lookup
+from flockwise.plans.limits import BROADCAST_ROWS, GROUP_ROWS, task_count
 from flockwise.plans.reuse import reusable
+from flockwise.plans.storage import materialize_columns
 
 # Below this, a squared error or a distance between means counts as zero.
 _NEGLIGIBLE = 1e-9
+# Every task that meets a cluster shuffles its partial moments, which are as wide as about five points. A group of a few
+# clusters needs this many points per task for that to be cheaper than shuffling the points.
+_POINTS_WORTH_SUMMING = 16
 
 
 def silhouette_squared(labelled: DataFrame, group: str) -> DataFrame:
@@ -20,11 +25,9 @@ def silhouette_squared(labelled: DataFrame, group: str) -> DataFrame:
 
     A point's mean squared distance to a cluster is its squared distance to the mean plus the variance.
     """
-    labelled = reusable(labelled.select(group, "clust_id", *XY))
-    clusters = _clusters_per_group(cluster_moments(labelled, [group, "clust_id"]), group)
     mean_d2 = f"{squared_distance(XY, fields('c', CENTRE_XY))} + c.variance"
     return (
-        join_lookup(labelled, clusters, [group], size="size(clusters)")
+        _with_clusters(labelled.select(group, "clust_id", *XY), group)
         .selectExpr(
             group,
             "bigint(size(clusters)) AS k",
@@ -97,6 +100,31 @@ def label_agreement(rows: DataFrame, label: str, other_label: str) -> DataFrame:
     )
 
 
+def _with_clusters(labelled: DataFrame, group: str) -> DataFrame:
+    """Give every point that has a group the moments of all that group's ``clusters``.
+
+    The points of a small group are shuffled to one task, which sums and joins them. Those of a large group are summed
+    where they lie and then look the sums up, so no large group comes together in one task.
+    """
+
+    def clusters_of(points: DataFrame) -> DataFrame:
+        return _clusters_per_group(cluster_moments(points, [group, "clust_id"]), group)
+
+    spark = labelled.sparkSession
+    labelled = materialize_columns(labelled.where(f"{group} IS NOT NULL"))
+    sizes = reusable(labelled.groupBy(group).agg(F.count("*").alias("_n")))
+    is_small = F.col("_n") <= min(_POINTS_WORTH_SUMMING * task_count(spark), GROUP_ROWS.of(spark))
+    large_groups = Lookup(sizes.where(~is_small).select(group), [group])
+
+    # A task hashes the clusters of its points, so more tasks are taken before those could outgrow a broadcast.
+    n_small = sizes.where(is_small).selectExpr("coalesce(sum(_n), 0)").first()[0]
+    n_tasks = max(task_count(spark), n_small // BROADCAST_ROWS.of(spark) + 1)
+    small = large_groups.attach_to(labelled, "left_anti").repartition(n_tasks, group)
+    large = large_groups.attach_to(labelled, "left_semi")
+    joined = small.join(clusters_of(small).hint("shuffle_hash"), group)
+    return joined.unionByName(join_lookup(large, clusters_of(large), [group], size="size(clusters)"))
+
+
 def _clusters_per_group(clusters: DataFrame, group: str) -> DataFrame:
     described = ", ".join(name for name in clusters.columns if name != group)
     return clusters.groupBy(group).agg(F.expr(f"sort_array(collect_list(struct({described}))) AS clusters"))

@@ -9,7 +9,7 @@ from flockwise.operators.scoring.pruning import possible_rivals, rivals_of
 from flockwise.operators.scoring.tiles import tile_work
 from flockwise.operators.scoring.vectors import block_sums
 from tests.support import brute_force
-from tests.support.checks import assert_close, fetch
+from tests.support.checks import assert_close, assert_rows, fetch
 from tests.support.frames import blobs, frame, labels_of, points_at
 
 RECTANGLE = [(0, 0), (0, 3), (4, 0), (4, 3)]
@@ -162,6 +162,29 @@ def test_coinciding_clusters_have_defined_ratings(spark):
     assert fw.validity_indices(labelled, "site").collect() == [(1, 4, 2, None, None)]
 
 
+@pytest.mark.parametrize("group_rows", [100, 3, 1], ids=["small groups", "both", "large groups"])
+def test_squared_silhouette_treats_odd_rows_alike_in_groups_of_any_size(spark, limits, group_rows):
+    limits(group_rows=group_rows)
+    sites = {
+        None: [(1, 0), (2, 1)],
+        "one cluster": [(1, 0), (1, 2)],
+        "repeats": [(1, 0), (1, 0), (1, 3), (2, 5)],
+        "unlabelled": [(1, 0), (1, 2), (None, 4)],
+        "unplaced": [(1, 0), (1, 2), (1, None), (2, 4)],
+    }
+    rows = [(site, label, x, 0) for site, points in sites.items() for label, x in points]
+    labelled = frame(spark, rows, "site string, clust_id int, x_val double, y_val double")
+    two_and_one = [14 / 16, 2 / 4, 1]
+    expected = [
+        ("one cluster", 2, 1, None),
+        ("repeats", 4, 2, np.mean([22 / 25, 22 / 25, -2 / 6, 1])),
+        ("unlabelled", 3, 2, np.mean(two_and_one[:2])),
+        ("unplaced", 4, 2, np.mean(two_and_one)),
+    ]
+    assert_rows(fetch(fw.silhouette_squared(labelled, "site"), "site"), expected)
+    assert fw.silhouette_squared(labelled.where("false"), "site").collect() == []
+
+
 def test_agreement_ignores_how_labels_are_named(spark):
     rows = frame(spark, [(1, "b"), (1, "b"), (2, "a"), (3, "c")], "one int, other string")
     assert fw.label_agreement(rows, "one", "other").collect() == [(4, 1.0, 1.0, 1.0)]
