@@ -71,10 +71,15 @@ class CentreHistory:
     """
 
     def __init__(self, centres: DataFrame, group: str) -> None:
-        versions = reusable(pack_centres(centres, [group, "valid_from"], keep=finite(*CENTRE_XY)))
-        longest = versions.groupBy(group).count().selectExpr("coalesce(max(count), 0)").first()[0]
-        is_long = longest > _VERSIONS_PER_ERA
-        versions = with_rank(versions, group, ["valid_from"], "no") if is_long else versions.selectExpr("*", "0L AS no")
+        keys, is_usable = [group, "valid_from"], finite(*CENTRE_XY)
+        centres = reusable(centres.select(*keys, "clust_id", *CENTRE_XY))
+        lengths = centres.select(*keys).distinct().groupBy(group).count()
+        longest = lengths.selectExpr("coalesce(max(count), 0)").first()[0]
+        if longest > _VERSIONS_PER_ERA:
+            versions = with_rank(reusable(pack_centres(centres, keys, is_usable)), group, ["valid_from"], "no")
+        else:
+            # Every group is a single era, so one shuffle is enough to pack both its versions and that era.
+            versions = pack_centres(centres.repartition(group), keys, is_usable).selectExpr("*", "0L AS no")
 
         def packed(rows: DataFrame, span: int, entry: str, size: str) -> DataFrame:
             totals = exprs(f"sort_array(collect_list({entry})) AS _entries", f"sum({size}) AS _size")

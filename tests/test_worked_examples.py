@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
+
+import pytest
 
 import flockwise as fw
 from flockwise.operators.versions import CentreHistory
@@ -47,6 +50,31 @@ def test_bunched_versions_are_spread_over_small_eras(spark):
     assert sorted(labelled.select("site_id", "second", "clust_id").collect()) == [*expected, (2, 10**9, 1)]
 
 
+def test_short_histories_are_packed_in_one_shuffle(spark):
+    rows = [(site, start, no, no) for site in range(3) for start in range(16) for no in (1, 2)]
+    eras = CentreHistory(versions_at(spark, rows).localCheckpoint(), "site_id").eras
+    assert eras.rdd.toDebugString().count(b"ShuffledRowRDD") == 1
+    assert eras.selectExpr("size(_entries)").collect() == [(16,)] * 3
+
+
+@pytest.mark.parametrize(("n_versions", "broadcast_rows"), [(16, 1_000), (16, 1), (17, 1)])
+def test_odd_rows_are_labelled_alike_by_short_and_long_histories(spark, limits, n_versions, broadcast_rows):
+    limits(broadcast_rows=broadcast_rows, group_rows=2)
+    odd = [(None, 0, 1, 0), (2, None, 1, 0), (3, 0, 2, 1), (3, 0, 2, 1), (3, 0, 1, float("nan")), (4, 0, None, 3)]
+    centres = versions_at(spark, [*((1, no, no, 0) for no in range(n_versions)), *odd])
+    points = sightings_at(spark, [(1, None, 0), (None, 1, 0), (2, 2, 0), (3, 3, 0), (3, 3, 0), (4, 4, 0), (1, 99, 2)])
+
+    def labels(points, centres):
+        labelled = fw.assign_as_of(points, centres, "site_id", "seen_at")
+        return Counter(labelled.selectExpr("site_id", "unix_seconds(valid_from)", "clust_id", "dist").collect())
+
+    unlabelled = {(site, None, None, None): 1 for site in (None, 1, 2)}
+    last = n_versions - 1
+    assert labels(points, centres) == {**unlabelled, (3, 0, 2, 1): 2, (4, 0, None, 3): 1, (1, last, last, 2): 1}
+    assert labels(points.where("site_id = 3"), centres.where("false")) == {(3, None, None, None): 2}
+    assert labels(points.where("false"), centres) == {}
+
+
 def test_drift_is_measured_from_the_last_period_with_points(spark):
     rows = [(1, 1, 0, 0), (1, 1, 2, 0), (1, 4, 4, 4), (2, 2, 9, 9)]
     labelled = frame(spark, rows, "clust_id int, week int, x_val double, y_val double")
