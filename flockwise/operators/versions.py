@@ -86,7 +86,7 @@ class CentreHistory:
             return rows.groupBy(group, F.expr(f"no DIV {span} AS _node")).agg(*totals)
 
         self.eras = packed(versions, _VERSIONS_PER_ERA, "struct(valid_from, centres)", "size(centres) + 1")
-        self._leaves, self._levels = Lookup(self.eras, [group, "_node"], size="_size"), []
+        self._leaves, self._levels = Lookup(self.eras, [group, "_node"], size="_size", pool_keys=True), []
         span = _VERSIONS_PER_ERA
         while span < longest:
             starts = packed(versions.where(f"no % {span} = 0"), span * _CHILDREN, "valid_from", "1")

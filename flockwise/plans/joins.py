@@ -15,6 +15,8 @@ from flockwise.plans.storage import is_stored, materialize
 _SALTED_KEYS = 100_000
 # A fetched table becomes part of the plan, which should stay small.
 _FEW_ROWS = 10_000
+# Pools of keys are so small that salting them copies about one lookup row for this many rows joined, at most.
+_ROWS_PER_COPY = 64
 
 
 class Lookup:
@@ -22,18 +24,21 @@ class Lookup:
 
     A small one is broadcast, and a large one is joined by :func:`salted_join`. If rows hold arrays, ``size``
     says how many rows each counts for. A table that is stored already is read where it lies.
+
+    ``pool_keys`` suits rows that bring most keys to every task, which would shuffle nearly one count per row.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], size: str = "1") -> None:
+    def __init__(self, rows: DataFrame, on: Sequence[str], size: str = "1", *, pool_keys: bool = False) -> None:
         self._rows, self._on = rows if is_stored(rows) else materialize(rows), list(on)
         total = self._rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
         self.is_empty, self._is_small = not total, total <= BROADCAST_ROWS.of(rows.sparkSession)
+        self._n_pools = total * _ROWS_PER_COPY // GROUP_ROWS.of(rows.sparkSession) + 1 if pool_keys else None
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, which may have very many per key. ``how`` is ``inner`` or one of the left joins."""
         if self._is_small:
             return rows.join(F.broadcast(self._rows), self._on, how)
-        return salted_join(rows, self._rows, self._on, how, GROUP_ROWS.of(rows.sparkSession))
+        return salted_join(rows, self._rows, self._on, how, GROUP_ROWS.of(rows.sparkSession), self._n_pools)
 
 
 def join_lookup(
@@ -61,17 +66,20 @@ def with_constants(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in totals.schema})
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, rows_per_part: int) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, rows_per_part: int, n_pools: int | None = None
+) -> DataFrame:
     """A shuffle join that deals the rows of every frequent key out over several tasks.
 
     Each such key is cut into parts of about ``rows_per_part``, and only its lookup rows are copied.
+    With ``n_pools``, the keys are hashed into so many pools, each of which is counted and cut as if it were one key.
     """
     spark = rows.sparkSession
     if how in ("inner", "left_semi"):
         # Spark would add this filter to the join's input only, and could then no longer share its shuffles.
         rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in on))
     # Hot keys are known by their hash, which has a fixed size and lets a null key be hot as well.
-    key = F.xxhash64(*on).alias("_key")
+    key = (F.pmod(F.xxhash64(*on), n_pools) if n_pools else F.xxhash64(*on)).alias("_key")
     hot = F.broadcast(
         rows.groupBy(key)
         .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_part}), {4 * task_count(spark)})) AS _parts"))

@@ -83,6 +83,22 @@ def test_finding_the_hot_keys_repeats_no_shuffle(spark, limits, capsys, how):
     assert re.search(r"ReusedExchange \[id#", plan_of(joined, capsys, "simple"))
 
 
+def test_a_busy_site_is_found_and_spread_without_a_count_per_site(spark, limits, unmerged_partitions, capsys):
+    limits(broadcast_rows=100, group_rows=2_000)
+    centre = "0 AS valid_from", "int(id) AS clust_id", "3D AS clust_x_val", "4D AS clust_y_val"
+    point = "if(id % 4 = 0, id DIV 4 % 2000, 0) AS site", "id AS seen_at", "0D AS x_val", "0D AS y_val"
+    points, centres = spark.range(0, 64_000, 1, 8).selectExpr(*point), spark.range(2_000)
+    labelled = fw.assign_as_of(points, centres.selectExpr("id AS site", *centre), "site", "seen_at")
+    labelled = labelled.selectExpr("clust_id = site AND dist = 5", "spark_partition_id()")
+    is_right, tasks = zip(*labelled.collect(), strict=True)
+    assert is_right == (True,) * 64_000
+    assert np.bincount(tasks).max() < 0.6 * len(tasks)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(labelled, capsys))
+    *others, largest = sorted(map(float, shuffled))
+    assert largest == 64_000
+    assert max(others) < 4_000
+
+
 def test_small_groups_are_scored_after_one_shuffle_and_a_large_one_where_it_lies(spark, limits, capsys):
     limits(broadcast_rows=100)
     site, places = "if(id < 900, id DIV 6, -1) AS site", ("sin(id) AS x_val", "cos(id) AS y_val")
